@@ -26,6 +26,9 @@ ROLLING_METRICS = tuple(metric for metric in AMOUNT_METRICS if metric != "alcoho
 SUMMED_IN_NOTE = ("coffee_cups", "alcohol_units")
 SUMMED_IN_DAY = ("exercise_min", "coffee_cups", "alcohol_units")
 
+# Nobody gets through a day without these, so a 0 can only mean that the day does not mention them.
+EVERYDAY_METRICS = ("sleep_hours", "steps", "water_ml", "screen_time_min")
+
 # More than one person does in a day. The tables keep such amounts; forecasts and advice clamp them.
 PLAUSIBLE_MAXIMUM = {
     "sleep_hours": 16,
@@ -38,6 +41,8 @@ PLAUSIBLE_MAXIMUM = {
     "junk_food": 1,
 }
 
+LOWEST_SCORE, HIGHEST_SCORE = 0, 100
+
 FRAME_DAYS = 7
 ROLLING_FEATURES = tuple(f"{metric}_roll7_{kind}" for metric in ROLLING_METRICS for kind in ("mean", "delta"))
 FEATURES = (*METRICS, *ROLLING_FEATURES, "exercise_flag", "streak_exercise", "sleep_deficit_7d", "is_weekend")

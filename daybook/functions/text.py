@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 THAI_DIGITS = "๐๑๒๓๔๕๖๗๘๙"
 ASCII_DIGITS = "0123456789"
 
-# Regex class bodies: the Thai combining vowels and tone marks, and the symbols that survive.
-THAI_MARKS = r"\x{0E31}\x{0E34}-\x{0E3A}\x{0E47}-\x{0E4E}"
+# Regex class bodies: the Thai combining vowels and tone marks, the symbols that survive, and white space.
+THAI_MARKS = r"\u0E31\u0E34-\u0E3A\u0E47-\u0E4E"
 KEPT_SYMBOLS = r"_.:%/+\-"
+WHITE_SPACE = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
+THAI_CHARACTER = r"[\u0E01-\u0E4E]"
 WORD_CHARACTER = rf"[\p{{L}}{THAI_MARKS}]"
 
-_WHITE_SPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
-
 # The lower case of sigma depends on its neighbours, and that of the dotted I is two characters.
 _SIGMA, _DOTTED_I = "Σ", "İ"
 _CAPITALS = "".join(
@@ -24,12 +24,12 @@ _CAPITALS = "".join(
 
 def strip_white_space(note: Column) -> Column:
     """The note without outer white space of any script; null becomes the empty string."""
-    return F.btrim(F.coalesce(note, F.lit("")), F.lit(_WHITE_SPACE))
+    return F.regexp_extract(F.coalesce(note, F.lit("")), f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
 
 
 def lower_case(text: Column) -> Column:
     """Full Unicode lower case, without locale."""
-    return _lower_and_translate(text, "", "")
+    return lower_and_translate(text, "", "")
 
 
 def ascii_digits(text: Column) -> Column:
@@ -37,30 +37,52 @@ def ascii_digits(text: Column) -> Column:
     return F.translate(text, THAI_DIGITS, ASCII_DIGITS)
 
 
+def strip_symbols(text: Column) -> Column:
+    """A space for each character that is not a letter, number, Thai mark, kept symbol or white space."""
+    return F.regexp_replace(text, rf"[\P{{L}}&&[^\p{{N}}{THAI_MARKS}{KEPT_SYMBOLS}{WHITE_SPACE}]]", " ")
+
+
+def collapse_white_space(text: Column) -> Column:
+    """One space for each run of white space."""
+    return F.regexp_replace(text, f"[{WHITE_SPACE}]+", " ")
+
+
 def blank_symbols(text: Column, keep_thai_marks: bool = True) -> Column:
-    """One space for each run of characters that are not letters, numbers or kept symbols."""
+    """``strip_symbols`` and ``collapse_white_space`` in one pass."""
     marks = THAI_MARKS if keep_thai_marks else ""
     return F.regexp_replace(text, rf"[\P{{L}}&&[^\p{{N}}{marks}{KEPT_SYMBOLS}]]+", " ")
 
 
+def searchable(note: Column, keep_thai_marks: bool = True) -> Column:
+    """The text that patterns are matched against: lower case, ASCII digits, no symbols, never null.
+
+    Without ``keep_thai_marks`` Thai vowel and tone marks become spaces too, which breaks most Thai
+    keywords apart; the option exists to reproduce results that were computed that way.
+    """
+    folded = lower_and_translate(note, THAI_DIGITS, ASCII_DIGITS)
+    return F.coalesce(blank_symbols(folded, keep_thai_marks), F.lit(""))
+
+
 def normalize(note: Column, keep_thai_marks: bool = True) -> Column:
-    """The text that patterns are matched against: stripped, lower case, ASCII digits, no symbols.
+    """The ``searchable`` form of the stripped note. Stripping changes no match, so matching skips it.
 
-    There is no second strip, so ``Hi!`` ends as ``hi`` and a space. Without ``keep_thai_marks``
-    Thai vowel and tone marks become spaces too, which breaks most Thai keywords apart; the option
-    exists to reproduce results that were computed that way.
+    There is no second strip, so ``Hi!`` ends as ``hi`` and a space.
     """
-    folded = _lower_and_translate(strip_white_space(note), THAI_DIGITS, ASCII_DIGITS)
-    return blank_symbols(folded, keep_thai_marks)
+    return searchable(strip_white_space(note), keep_thai_marks)
+
+
+def drop_thai_marks(text: Column) -> Column:
+    """Turn text that was normalised with Thai marks into the text normalised without."""
+    return F.regexp_replace(text, f"[ {THAI_MARKS}]+", " ")
 
 
 def script_of(text: Column) -> Column:
     """Which alphabets a normalised text uses: thai, latin, mixed or none."""
-    thai, latin = text.rlike(r"[\x{0E01}-\x{0E4E}]"), text.rlike("[a-z]")
+    thai, latin = text.rlike(THAI_CHARACTER), text.rlike("[a-z]")
     return F.when(thai, F.when(latin, "mixed").otherwise("thai")).when(latin, "latin").otherwise("none")
 
 
-def _lower_and_translate(text: Column, characters: str, replacements: str) -> Column:
+def lower_and_translate(text: Column, characters: str, replacements: str) -> Column:
     """Lower-case and swap further characters in one pass.
 
     Spark's ``lower`` stalls each JVM for many seconds while it loads its case tables, so it is

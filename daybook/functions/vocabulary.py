@@ -1,8 +1,11 @@
 """The words and units that extraction looks for."""
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 
+from daybook.functions.text import THAI_MARKS
+
 # Regexes for a pattern's number, and for what may stand between its keyword and that number.
 INTEGER = r"[0-9]+"
 DECIMAL = r"[0-9]+(?:\.[0-9]+)?"
@@ -76,6 +79,15 @@ class Vocabulary:
         )
         return Vocabulary(patterns, keywords(JUNK, self.junk_cues))
 
+    def without_marked_keywords(self) -> "Vocabulary":
+        """A copy without the keywords and cues that cannot occur in text that has lost its Thai marks."""
+
+        def unmarked(words: tuple[str, ...]) -> tuple[str, ...]:
+            return tuple(word for word in words if not re.search(f"[{THAI_MARKS}]", word))
+
+        patterns = tuple(replace(pattern, keywords=unmarked(pattern.keywords)) for pattern in self.patterns)
+        return Vocabulary(patterns, unmarked(self.junk_cues))
+
 
 def _distinct(words: Iterable[str]) -> tuple[str, ...]:
     return tuple(dict.fromkeys(words))

@@ -1,27 +1,27 @@
 """Jobs that fit, test and save models. Test rows never take part in a fit."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from daybook.columns import FEATURES, USER_DAY
 from daybook.models import dataset, forecast, intent, linear, logistic, per_diary, segments
-from daybook.models.dataset import LABEL, REGRESSION, SCORE
+from daybook.models.dataset import IN_TEST, IN_TRAINING, LABEL, REGRESSION, SCORE
 from daybook.models.linear import TOP_FEATURES_DDL, LinearModel
 from daybook.operators import daily
 from daybook.operators.notes import with_text
 from daybook.runtime import checkpoint
 from daybook.sources.tables import small_table, write_table
 
-_TRAIN, _TEST = "split_name = 'train'", "split_name = 'test'"
-
 
-def train_baseline(notes: DataFrame, output: str) -> DataFrame:
+def train_baseline(notes: DataFrame, output: str, targets: Sequence[str] = (SCORE, LABEL)) -> DataFrame:
     """Choose, fit and test one pooled model for the score and one for the label; write their ``scores``.
 
     Each model is saved in a folder named after its target, with ``top_features`` or ``label_codes``.
     """
     training = _store_training_set(notes, output)
     results = []
-    for row in dataset.describe_targets(training).collect():
+    for row in dataset.describe_targets(training, targets).collect():
         folder = f"{output}/{row.target}"
         r2 = _regression_r2(training, folder) if row.task == REGRESSION else None
         accuracy = _classifier_accuracy(training, row.target, folder) if row.task != REGRESSION else None
@@ -33,8 +33,8 @@ def train_baseline(notes: DataFrame, output: str) -> DataFrame:
 def train_regression(notes: DataFrame, output: str) -> DataFrame:
     """Fit and save the pooled linear ``model``, and return its predictions for the scored test days."""
     scored = _store_training_set(notes, output).where(f"{SCORE} IS NOT NULL")
-    model = _saved(linear.fit(scored.where(_TRAIN)), notes, output)
-    return linear.predict(model, scored.where(_TEST)).select(*USER_DAY, SCORE, "predicted")
+    model = _saved(linear.fit(scored.where(IN_TRAINING)), notes, output)
+    return linear.predict(model, scored.where(IN_TEST)).select(*USER_DAY, SCORE, "predicted")
 
 
 def score_unrated_days(notes: DataFrame, output: str, model_folder: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ def score_unrated_days(notes: DataFrame, output: str, model_folder: str | None =
     days = dataset.model_days(notes)
     if model_folder is None:
         days = write_table(days, output, "days")
-        model_folder = output if _saved(linear.fit(days.where(_TRAIN)), notes, output) else None
+        model_folder = output if _saved(linear.fit(days.where(IN_TRAINING)), notes, output) else None
     model = LinearModel.load(notes.sparkSession, model_folder) if model_folder else None
     predictions = linear.predict(model, days.where(f"{SCORE} IS NULL")).select(*USER_DAY, "predicted")
     return write_table(predictions, output, "predictions")
@@ -54,10 +54,10 @@ def score_unrated_days(notes: DataFrame, output: str, model_folder: str | None =
 def train_classifier(notes: DataFrame, output: str) -> DataFrame:
     """Fit and save the pooled logistic ``model``; write test ``predictions`` and their ``accuracy``."""
     labelled = _store_training_set(notes, output).where(f"{LABEL} IS NOT NULL")
-    classifier = logistic.fit(labelled.where(_TRAIN), LABEL)
+    classifier = logistic.fit(labelled.where(IN_TRAINING), LABEL)
     if classifier:
         classifier.save(output)
-        tested = classifier.predict(labelled.where(_TEST))
+        tested = classifier.predict(labelled.where(IN_TEST))
     else:
         tested = labelled.where("false").selectExpr("*", f"{LABEL} AS predicted_label", "double(NULL) AS probability")
     predictions = write_table(tested.select(*USER_DAY, LABEL, "predicted_label", "probability"), output, "predictions")
@@ -91,7 +91,7 @@ def segment_people(notes: DataFrame, output: str) -> DataFrame:
 def classify_intents(notes: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
     """Fit and save the intent ``model``; write every note's intent to ``intents``, and the test ``accuracy``."""
     verdicts = write_table(intent.final_verdicts(reviews), output, "verdicts")
-    examples = notes.join(verdicts.where(_TRAIN), "note_id").select("note_id", "note", "intent").distinct()
+    examples = notes.join(verdicts.where(IN_TRAINING), "note_id").select("note_id", "note", "intent").distinct()
     classifier = intent.fit(checkpoint(with_text(examples).select("text", "intent")))
     if classifier:
         classifier.save(output)
@@ -104,7 +104,7 @@ def classify_intents(notes: DataFrame, reviews: DataFrame, output: str) -> DataF
         output,
         "intents",
     )
-    write_table(logistic.accuracy(intents.where(_TEST), "intent", "predicted_intent"), output, "accuracy")
+    write_table(logistic.accuracy(intents.where(IN_TEST), "intent", "predicted_intent"), output, "accuracy")
     return intents
 
 
@@ -120,7 +120,7 @@ def _saved(model: LinearModel | None, notes: DataFrame, folder: str) -> LinearMo
 
 
 def _regression_r2(training: DataFrame, folder: str) -> float | None:
-    sides = linear.summarize(training, FEATURES, SCORE, part=_TEST)
+    sides = linear.summarize(training, FEATURES, SCORE, part=IN_TEST)
     train, test = sides.get(0), sides.get(1)
     if train is None:
         return None
@@ -132,8 +132,8 @@ def _regression_r2(training: DataFrame, folder: str) -> float | None:
 
 def _classifier_accuracy(training: DataFrame, target: str, folder: str) -> float | None:
     labelled = training.where(f"{target} IS NOT NULL")
-    classifier = logistic.fit(labelled.where(_TRAIN), target)
+    classifier = logistic.fit(labelled.where(IN_TRAINING), target)
     if classifier is None:
         return None
     classifier.save(folder)
-    return logistic.accuracy(classifier.predict(labelled.where(_TEST)), target).first().accuracy
+    return logistic.accuracy(classifier.predict(labelled.where(IN_TEST)), target).first().accuracy

@@ -1,5 +1,7 @@
 """The input of the wellbeing models, and the choice between regression and classification."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from daybook.operators.uploads import file_records
 
 SCORE, LABEL = "wellbeing", "wellbeing_label"
 REGRESSION, CLASSIFICATION = "regression", "classification"
+IN_TRAINING, IN_TEST = "split_name = 'train'", "split_name = 'test'"
 
 # Numbers with no more distinct values than this are classes, not a scale.
 MOST_NUMERIC_CLASSES = 3
@@ -41,17 +44,17 @@ def task_of(is_numeric: str, n_distinct: str) -> str:
     return f"if({is_numeric} AND {n_distinct} > {MOST_NUMERIC_CLASSES}, '{REGRESSION}', '{CLASSIFICATION}')"
 
 
-def describe_targets(training: DataFrame) -> DataFrame:
+def describe_targets(training: DataFrame, targets: Sequence[str] = (SCORE, LABEL)) -> DataFrame:
     """For the score and the label: the number of distinct values, the task, and the days on each side."""
-    targets = ", ".join(
+    descriptions = ", ".join(
         f"""struct({quote(target)} AS target,
                    count(DISTINCT {target}) AS n_distinct,
                    {task_of(str(target == SCORE), f"count(DISTINCT {target})")} AS task,
-                   count_if({target} IS NOT NULL AND split_name = 'train') AS n_train,
-                   count_if({target} IS NOT NULL AND split_name = 'test') AS n_test)"""
-        for target in (SCORE, LABEL)
+                   count_if({target} IS NOT NULL AND {IN_TRAINING}) AS n_train,
+                   count_if({target} IS NOT NULL AND {IN_TEST}) AS n_test)"""
+        for target in targets
     )
-    return training.agg(*exprs(f"array({targets}) AS targets")).selectExpr("inline(targets)")
+    return training.agg(*exprs(f"array({descriptions}) AS targets")).selectExpr("inline(targets)")
 
 
 def round_measures(results: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def encode_labels(training: DataFrame, target: str = LABEL) -> DataFrame:
     labels = (
         training.where(f"{target} IS NOT NULL")
         .groupBy(target)
-        .agg(*exprs("count_if(split_name = 'train') AS n_train", "count_if(split_name = 'test') AS n_test"))
+        .agg(*exprs(f"count_if({IN_TRAINING}) AS n_train", f"count_if({IN_TEST}) AS n_test"))
         .selectExpr("*", f"{quote(target)} AS target", "1L AS n_equal")
     )
     return count_below(labels, "target", target).selectExpr(target, "int(n_below) AS label_code", "n_train", "n_test")

@@ -4,10 +4,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 
-from daybook.columns import FRAME_DAYS, METRICS, PLAUSIBLE_MAXIMUM, USER
+from daybook.columns import FRAME_DAYS, HIGHEST_SCORE, LOWEST_SCORE, METRICS, PLAUSIBLE_MAXIMUM, USER
 from daybook.functions.dates import is_weekend
 from daybook.functions.sql import SO_FAR, exprs, over, trailing
-from daybook.operators.notes import HIGHEST_SCORE, LOWEST_SCORE
 
 TEST_SHARE = 0.25
 

@@ -1,23 +1,22 @@
 """Tells notes that report something from plans, questions and chatter."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, SQLTransformer
+from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.sql import DataFrame
 
 from daybook.functions.splits import split_of
-from daybook.functions.sql import exprs, quote
+from daybook.functions.sql import exprs
 from daybook.models.logistic import Classifier, class_labels, code_table, with_codes
 
-# Thai has no spaces between words, so it is cut into overlapping runs of four characters.
-# Other scripts give whole words, and all numbers are one token.
-_THAI = r"[\x{0E01}-\x{0E4E}]"
-_OTHER = r"[\p{L}0&&[^\x{0E01}-\x{0E4E}]]"
-_TOKEN = rf"(?=({_THAI}{{2,4}}|{_OTHER}+))(?:{_THAI}|{_OTHER}+)"
+# Thai has no spaces between words, so it is cut into rough syllables: a leading vowel, up to three
+# consonants, then vowels and tone marks. Other scripts give whole words, and a number its last digit.
+_THAI_SYLLABLE = r"[\u0E40-\u0E44]?[\u0E01-\u0E2E]{1,3}[\u0E30-\u0E3A\u0E47-\u0E4E]*"
+_TOKEN = rf"[a-z]+|{_THAI_SYLLABLE}|[0-9](?![0-9])|[\p{{L}}&&\P{{IsThai}}]+"
 
 _HASH_BUCKETS = 1 << 14
-_PENALTY = 1e-4
-_MAX_ITERATIONS = 25
+_PENALTY = 0.05
+_MAX_ITERATIONS = 15
 
 
 def final_verdicts(reviews: DataFrame) -> DataFrame:
@@ -38,13 +37,10 @@ def fit(train: DataFrame) -> Classifier | None:
     if not labels:
         return None
     codes = code_table(train, "intent", labels)
-    tokens = f"regexp_extract_all(regexp_replace(text, '[0-9]+', ' 0 '), {quote(_TOKEN)}, 1)"
     stages = [
-        SQLTransformer(statement=f"SELECT *, {tokens} AS tokens FROM __THIS__"),
+        RegexTokenizer(inputCol="text", outputCol="tokens", pattern=_TOKEN, gaps=False, toLowercase=False),
         HashingTF(inputCol="tokens", outputCol="counts", numFeatures=_HASH_BUCKETS),
-        IDF(inputCol="counts", outputCol="weights"),
-        Normalizer(inputCol="weights", outputCol="features"),
-        LogisticRegression(labelCol="label_code", family="multinomial", regParam=_PENALTY, standardization=False, maxIter=_MAX_ITERATIONS),
+        IDF(inputCol="counts", outputCol="features", minDocFreq=2),
+        LogisticRegression(labelCol="label_code", regParam=_PENALTY, maxIter=_MAX_ITERATIONS),
     ]
-    fitted: PipelineModel = Pipeline(stages=stages).fit(with_codes(train, "intent", codes))
-    return Classifier(fitted, codes)
+    return Classifier(Pipeline(stages=stages).fit(with_codes(train, "intent", codes)), codes)

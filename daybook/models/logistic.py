@@ -5,19 +5,25 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import PCA, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.columns import FEATURES
 from daybook.functions.sql import exprs, is_finite
-from daybook.models.linear import summarize
 from daybook.sources.tables import small_table, write_table
 
 # A model holds coefficients per class, and its label codes are broadcast.
 MAX_CLASSES = 10_000
+
+# Each iteration is a pass over the data. Past this tolerance only the rarest classes still move.
 MAX_ITERATIONS = 1000
+TOLERANCE = 1e-3
+
+# Along an axis with a smaller sum of squares, the penalty holds the coefficient at zero anyway.
+_LEAST_SPREAD = 1e-4
 
 
 @dataclass(frozen=True)
@@ -64,7 +70,7 @@ def with_codes(train: DataFrame, target: str, codes: DataFrame) -> DataFrame:
     return train.join(F.broadcast(codes.withColumnRenamed("label", target)), target)
 
 
-def fit(train: DataFrame, target: str, features: Sequence[str] = FEATURES) -> Classifier | None:
+def fit(train: DataFrame, target: str, features: Sequence[str] = FEATURES, tolerance: float = TOLERANCE) -> Classifier | None:
     """Minimise the summed log loss plus half the squared raw coefficients; None under two classes.
 
     The features are first rotated onto their principal axes. A rotation changes neither the
@@ -76,22 +82,30 @@ def fit(train: DataFrame, target: str, features: Sequence[str] = FEATURES) -> Cl
     if len(labels) < 2:
         return None
     codes = code_table(train, target, labels)
-    coded = with_codes(train, target, codes)
-    summary = summarize(coded, features, "label_code")[0]
-    axes = [
-        " + ".join(f"{weight!r}D * double({name})" for name, weight in zip(features, axis, strict=True))
-        for axis in summary.principal_axes().T.tolist()
-    ] or ["0D"]
-    names = [f"axis_{number}" for number in range(len(axes))]
-    rotated = ", ".join(f"{axis} AS {name}" for axis, name in zip(axes, names, strict=True))
-    prepare = [
-        SQLTransformer(statement=f"SELECT *, {rotated} FROM __THIS__"),
-        VectorAssembler(inputCols=names, outputCol="features", handleInvalid="keep"),
-    ]
+    assembler = VectorAssembler(inputCols=list(features), outputCol="raw_features", handleInvalid="keep")
+    points = assembler.transform(with_codes(train, target, codes))
+    rotation = PCA(k=len(features), inputCol="raw_features", outputCol="axes").fit(points)
+    rotated = rotation.transform(points)
+    n_rows, variances = rotated.select(Summarizer.metrics("count", "variance").summary(F.col("axes"))).first()[0]
+    varying = [axis for axis, variance in enumerate(variances) if n_rows * variance > _LEAST_SPREAD] or [0]
+    slicer = VectorSlicer(inputCol="axes", outputCol="features", indices=varying)
     estimator = LogisticRegression(
-        labelCol="label_code", regParam=1 / summary.n_rows, standardization=False, maxIter=MAX_ITERATIONS
+        labelCol="label_code", regParam=1 / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance
     )
-    return Classifier(PipelineModel([*prepare, estimator.fit(PipelineModel(prepare).transform(coded))]), codes)
+    return Classifier(PipelineModel([assembler, rotation, slicer, estimator.fit(slicer.transform(rotated))]), codes)
+
+
+def raw_coefficients(classifier: Classifier) -> DataFrame:
+    """Per label, the coefficient of each original feature of a ``fit``. Of two labels, only the second has any."""
+    assembler, rotation, slicer, model = classifier.stages.stages
+    weights = model.coefficientMatrix.toArray() @ rotation.pc.toArray()[:, slicer.getIndices()].T
+    rows = [
+        (code, feature, weight)
+        for code, own in enumerate(weights.tolist(), start=model.numClasses - len(weights))
+        for feature, weight in zip(assembler.getInputCols(), own, strict=True)
+    ]
+    table = small_table(classifier.codes.sparkSession, rows, "label_code int, feature string, coefficient double")
+    return table.join(classifier.codes, "label_code").select("label", "feature", "coefficient")
 
 
 def accuracy(predictions: DataFrame, actual: str, predicted: str = "predicted_label") -> DataFrame:

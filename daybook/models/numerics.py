@@ -42,6 +42,10 @@ class Summary:
     def n_rows(self) -> int:
         return round(self.triangle[0, 0] ** 2)
 
+    def feature_variances(self) -> np.ndarray:
+        """The population variance of each feature."""
+        return np.sum(self.triangle[1:, 1:-1] ** 2, axis=0) / self.n_rows
+
     def least_squares(self) -> tuple[float, np.ndarray]:
         """The intercept and, among the best fits, the coefficients of smallest norm in raw units."""
         basis = self.principal_axes()

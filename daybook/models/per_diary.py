@@ -13,6 +13,7 @@ from daybook.columns import FEATURES
 from daybook.models.dataset import CLASSIFICATION, LABEL, MOST_NUMERIC_CLASSES, REGRESSION, SCORE, round_measures
 from daybook.models.linear import TOP_FEATURES, TOP_FEATURES_DDL
 from daybook.models.numerics import Summary, largest_coefficients, logistic_classes
+from daybook.runtime import task_count
 
 _RESULT_DDL = (
     "user_id bigint, target string, task string, n_train bigint, n_test bigint, r2 double, accuracy double, "
@@ -62,4 +63,5 @@ def fit_each_diary(training: DataFrame) -> DataFrame:
         return pa.Table.from_pylist([result], arrow_schema)
 
     days = training.selectExpr("user_id", "date", *FEATURES, SCORE, LABEL, "split_name = 'test' AS in_test")
-    return round_measures(days.groupBy("user_id").applyInArrow(fit_diary, schema))
+    diaries = days.repartition(task_count(training.sparkSession), "user_id").groupBy("user_id")
+    return round_measures(diaries.applyInArrow(fit_diary, schema))

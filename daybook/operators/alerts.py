@@ -7,6 +7,7 @@ from daybook.functions.sql import BEFORE, SO_FAR, exprs, one_row_each, over, quo
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily, insights
 from daybook.rules import WARNING_NAMES
+from daybook.runtime import task_count
 
 # The metrics that the warnings look at.
 WARNING_METRICS = ("sleep_hours", "steps", "coffee_cups", "water_ml")
@@ -46,43 +47,36 @@ def first_over_limit(coffees: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def known_days(arrivals: DataFrame) -> DataFrame:
-    """Per person and ``received_on``, the newest logged days as they stood that night, as an array.
+    """Per person and night with arrivals, the newest logged ``days`` as they stood on ``checked_on``.
 
-    ``arrivals`` holds what each day of arrival added to each logged day. The newest days so far
-    are found by a chain of running maxima, like an insertion sort: each link keeps the newest day
-    that has reached it and passes on the one that lost. The links share one sort, so the work is
-    linear in the arrivals, where joining each night to its past would be quadratic.
+    ``arrivals`` holds what each day of arrival, ``received_on``, added to each logged day, in one
+    row or several. One fold over a person's nights carries only ``DAYS_THAT_MATTER`` days along,
+    so no night is joined to its whole past, and the calendar bounds the arrays.
     """
     so_far = over(USER_DAY, SO_FAR, "received_on")
     totals = ", ".join(f"{daily.day_value(metric)} {so_far} AS {metric}" for metric in WARNING_METRICS)
-    chain = arrivals.repartition("user_id").selectExpr(
-        "user_id", "received_on", "date", f"struct(date, received_on, {totals}) AS offered"
-    )
-    order = "received_on, date"
-    links = [f"newest_{place}" for place in range(DAYS_THAT_MATTER)]
-    for link in links:
-        chain = chain.selectExpr("*", f"max(offered) {over(USER, BEFORE, order)} AS held").selectExpr(
-            "* EXCEPT (offered, held)",
-            f"greatest(offered, held) AS {link}",
-            "if(offered.date <> held.date, least(offered, held), NULL) AS offered",
-        )
-    return (
-        chain.selectExpr("*", f"lead(received_on) {over(USER, order=order)} AS next_arrival")
-        .where("next_arrival IS DISTINCT FROM received_on")
-        .selectExpr(
-            "user_id",
-            "received_on AS checked_on",
-            "next_arrival IS NULL AS is_last_check",
-            f"array_compact(array({', '.join(links)})) AS days",
-        )
+    nights = (
+        arrivals.repartition("user_id")
+        .groupBy(*USER_DAY, "received_on")
+        .agg(*exprs(*(f"{daily.day_value(metric)} AS {metric}" for metric in WARNING_METRICS)))
+        .selectExpr("user_id", "received_on AS checked_on", f"struct(date, {totals}) AS day")
+        .groupBy("user_id", "checked_on")
+        .agg(*exprs(f"{_newest_days('collect_list(day)')} AS days"))
+        .groupBy("user_id")
+        .agg(*exprs("sort_array(collect_list(struct(checked_on, days))) AS nights", "max(checked_on) AS last_night"))
     )
+    unchanged = "filter(element_at(checks, -1).days, day -> NOT array_contains(night.days.date, day.date))"
+    check = f"struct(night.checked_on AS checked_on, {_newest_days(f'concat(night.days, {unchanged})')} AS days)"
+    checks = f"""aggregate(slice(nights, 2, size(nights)), slice(nights, 1, 1),
+                           (checks, night) -> array_append(checks, {check}))"""
+    return nights.selectExpr("user_id", "last_night", f"inline({checks})")
 
 
 def new_warnings(checks: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """From ``known_days``, the warnings that hold at a check and did not at the person's previous one."""
     keys = ("user_id", "checked_on")
     unused = (f"0D AS {metric}" for metric in METRICS if metric not in WARNING_METRICS)
-    days = checks.repartition("user_id").selectExpr(*keys, "inline(days)", *unused)
+    days = checks.repartition(task_count(checks.sparkSession), "user_id").selectExpr(*keys, "inline(days)", *unused)
     flags = insights.add_flags(insights.week_stats(daily.add_features(days, keys, limits), keys, limits=limits), limits)
     changes = flags.selectExpr(
         "user_id",
@@ -92,3 +86,7 @@ def new_warnings(checks: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
     )
     per_warning = one_row_each({"rule_name": quote(name), "is_new": name} for name in WARNING_NAMES)
     return changes.selectExpr("user_id", "notified_on", per_warning, "last_date").where("is_new").drop("is_new")
+
+
+def _newest_days(days: str) -> str:
+    return f"slice(sort_array({days}, false), 1, {DAYS_THAT_MATTER})"

@@ -36,9 +36,6 @@ SPELLED_KEYWORDS = (
 _WORD_SHARDS = 64
 _WORDS_TRACKED = 4096
 
-# Normalisation removes this character, so it can mark a place in normalised text.
-_READ = "#"
-
 
 def extraction_coverage(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
     """By script and metric, how many notes name the habit and how many of those yield a value."""
@@ -65,16 +62,11 @@ def extraction_coverage(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) ->
 def vocabulary_candidates(notes: DataFrame) -> DataFrame:
     """The words on both sides of numbers that no built-in pattern reads, with how often they occur."""
     around = quote(rf"(?<!{WORD_CHARACTER})({WORD_CHARACTER}*+) ?{DECIMAL}(?= ?({WORD_CHARACTER}*))")
+    before, after = (f"if(has_number, regexp_extract_all(text, {around}, {group}), NULL)" for group in (1, 2))
     unread = (
-        with_text(notes)
-        .where("text RLIKE '[0-9]'")
-        .selectExpr("note_id", "user_id", f"{_without_read_numbers('text')} AS rest")
-        .selectExpr(
-            "note_id",
-            "user_id",
-            f"regexp_extract_all(rest, {around}, 1) AS word_before",
-            f"regexp_extract_all(rest, {around}, 2) AS word_after",
-        )
+        _without_read_numbers(with_text(notes))
+        .selectExpr("*", "text RLIKE '[0-9]' AS has_number")
+        .selectExpr("note_id", "user_id", f"{before} AS word_before", f"{after} AS word_after")
         .selectExpr("note_id", "user_id", "posexplode(arrays_zip(word_before, word_after)) AS (place, words)")
         .selectExpr("note_id", "user_id", "place", "words.*")
         .distinct()
@@ -204,14 +196,16 @@ def _with_script(notes: DataFrame) -> DataFrame:
     return with_text(notes).withColumn("script", script_of(F.col("text")))
 
 
-def _without_read_numbers(text: str) -> str:
-    """SQL for the text with each number that a built-in pattern reads replaced by a mark.
+def _without_read_numbers(texts: DataFrame) -> DataFrame:
+    """Replace each number of ``text`` that a built-in pattern reads by ``<``, which no normalised text holds.
 
-    Each pattern in turn puts the mark before its numbers. An open gap passes over earlier marks,
-    so the patterns that allow only a space go first.
+    Each pattern in turn brackets what it reads after a keyword, and only the opening brackets
+    of real matches are kept. An open gap passes over them, so patterns without one go first.
     """
     for pattern in sorted(BUILT_IN.patterns, key=lambda pattern: pattern.gap == ANY_GAP):
         unit = f" ?{matching.any_of(pattern.units)}" if pattern.units else ""
-        match = f"({matching.any_of(pattern.keywords)}{pattern.gap})({pattern.number}{unit})"
-        text = f"regexp_replace({text}, {quote(match)}, '$1{_READ}$2')"
-    return f"regexp_replace({text}, {quote(_READ + DECIMAL)}, '{_READ}')"
+        match = f"({matching.any_of(pattern.keywords)}{pattern.gap})({pattern.number}{unit})?"
+        marked = f"replace(replace(regexp_replace(text, {quote(match)}, '$1<$2>'), '<>'), '>')"
+        named = matching.contains_any("text", pattern.keywords)
+        texts = texts.withColumn("text", F.expr(f"if({named}, {marked}, text)"))
+    return texts.withColumn("text", F.regexp_replace("text", f"<{DECIMAL}", "<"))

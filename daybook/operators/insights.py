@@ -11,7 +11,7 @@ from daybook.columns import METRICS, USER, Keys
 from daybook.functions.sql import ALL_ROWS, exprs, one_row_each, over, quote, trailing
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily
-from daybook.operators.notes import compare_extraction
+from daybook.operators.notes import compare_markless
 from daybook.rules import RULES, report_text
 
 REPORT_DAYS = 7
@@ -103,10 +103,10 @@ def markless_reports(notes: DataFrame) -> DataFrame:
     Both readings of a note travel in one row, so the log is scanned and shuffled once.
     """
     both = daily.per_day(
-        compare_extraction(notes, keep_thai_marks=False),
+        compare_markless(notes),
         USER,
         *(f"coalesce({daily.day_value(metric)}, 0) AS markless_{metric}" for metric in METRICS),
-        *(f"coalesce({daily.day_value(metric, f'standard.{metric}')}, 0) AS standard_{metric}" for metric in METRICS),
+        *(f"coalesce({daily.day_value(metric, f'standard_{metric}')}, 0) AS standard_{metric}" for metric in METRICS),
     )
     per_reading = one_row_each(
         {"reading": quote(reading), **{metric: f"{reading}_{metric}" for metric in METRICS}}

@@ -1,19 +1,17 @@
 """Note-level work: dates, validation and metric extraction. Only validation shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from daybook.columns import METRICS, require_columns
+from daybook.columns import HIGHEST_SCORE, LOWEST_SCORE, METRICS, require_columns
 from daybook.functions import dates, matching
 from daybook.functions.sql import one_row_each, quote
-from daybook.functions.text import normalize
+from daybook.functions.text import drop_thai_marks, searchable
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 
-LOWEST_SCORE, HIGHEST_SCORE = 0, 100
-
 
 def with_date(notes: DataFrame, date_format: str | None = None) -> DataFrame:
     """Add ``date`` and ``date_status`` from ``note_date``, which is text, a date or a timestamp."""
@@ -25,22 +23,17 @@ def with_date(notes: DataFrame, date_format: str | None = None) -> DataFrame:
 
 
 def with_text(notes: DataFrame, keep_thai_marks: bool = True) -> DataFrame:
-    """Set ``text`` to the normalised ``note``.
+    """Set ``text`` to the searchable form of ``note``.
 
     The text comes out of a generator because Catalyst cannot push a filter through one. From a
     plain projection, a filter on a metric would get a copy of the normalisation per keyword.
     """
-    return notes.withColumn("text", F.explode(F.array(normalize(F.col("note"), keep_thai_marks))))
+    return notes.withColumn("text", F.explode(F.array(searchable(F.col("note"), keep_thai_marks))))
 
 
-def with_metrics(
-    notes: DataFrame,
-    vocabulary: Vocabulary = BUILT_IN,
-    keep_thai_marks: bool = True,
-    metrics: Sequence[str] = METRICS,
-) -> DataFrame:
+def with_metrics(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN, keep_thai_marks: bool = True) -> DataFrame:
     """Add the metrics that each ``note`` states. Works on streams too."""
-    values = (f"{matching.metric_value('text', metric, vocabulary)} AS {metric}" for metric in metrics)
+    values = (f"{matching.metric_value('text', metric, vocabulary)} AS {metric}" for metric in METRICS)
     return with_text(notes, keep_thai_marks).selectExpr("* EXCEPT (text)", *values)
 
 
@@ -49,12 +42,23 @@ def parse_notes(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN, keep_thai_m
     return with_metrics(with_date(notes), vocabulary, keep_thai_marks)
 
 
-def compare_extraction(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN, keep_thai_marks: bool = True) -> DataFrame:
-    """Parse with other settings. ``standard`` holds the usual metrics, and ``differs`` compares them."""
-    metrics = f"struct({', '.join(METRICS)})"
-    standard = parse_notes(notes).selectExpr("*", f"{metrics} AS standard").drop(*METRICS)
-    changed = with_metrics(standard, vocabulary, keep_thai_marks)
-    return changed.selectExpr("*", f"NOT ({metrics} <=> standard) AS differs")
+def compare_markless(notes: DataFrame) -> DataFrame:
+    """Parse with Thai marks lost. ``standard_<metric>`` holds the usual values, and ``differs`` compares them."""
+    texts = with_text(with_date(notes)).withColumn("markless", F.explode(F.array(drop_thai_marks(F.col("text")))))
+    vocabulary = BUILT_IN.without_marked_keywords()
+    return _beside_standard(
+        texts,
+        {
+            metric: f"if(markless = text, standard_{metric}, {matching.metric_value('markless', metric, vocabulary)})"
+            for metric in METRICS
+        },
+    )
+
+
+def compare_vocabulary(notes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Parse with another vocabulary, and compare with the built-in one as ``compare_markless`` does."""
+    values = {metric: matching.metric_value("text", metric, vocabulary) for metric in METRICS}
+    return _beside_standard(with_text(with_date(notes)), values)
 
 
 def metric_mentions(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
@@ -91,3 +95,13 @@ def validate_notes(notes: DataFrame) -> DataFrame:
 def malformed_notes(notes: DataFrame) -> DataFrame:
     """The rows whose date was filled in but cannot be read, with their raw values."""
     return with_date(notes).where("date_status = 'malformed'").drop("date")
+
+
+def _beside_standard(texts: DataFrame, values: Mapping[str, str]) -> DataFrame:
+    standard = (f"{matching.metric_value('text', metric, BUILT_IN)} AS standard_{metric}" for metric in METRICS)
+    same = " AND ".join(f"{metric} <=> standard_{metric}" for metric in METRICS)
+    return (
+        texts.selectExpr("*", *standard)
+        .selectExpr("*", *(f"{value} AS {metric}" for metric, value in values.items()))
+        .selectExpr("*", f"NOT ({same}) AS differs")
+    )

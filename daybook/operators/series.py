@@ -5,14 +5,13 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from daybook.columns import FRAME_DAYS, METRICS, ROLLING_METRICS, USER, Keys
+from daybook.columns import EVERYDAY_METRICS, FRAME_DAYS, METRICS, ROLLING_METRICS, USER, Keys
 from daybook.functions.dates import is_weekend
 from daybook.functions.sql import SO_FAR, ALL_ROWS, exprs, one_row_each, over, quote, trailing
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators.daily import RATING_GIVEN, day_value, per_day
 from daybook.operators.insights import REPORT_DAYS
 
-CARRIED_METRICS = ("sleep_hours", "steps", "water_ml", "screen_time_min")
 SMOOTHED_METRICS = ("sleep_hours", "steps", "water_ml")
 OUTLIER_METRICS = ("sleep_hours", "steps", "exercise_min", "water_ml", "screen_time_min")
 
@@ -70,11 +69,11 @@ def calendar_features(days: DataFrame, keys: Keys = USER, limits: Limits = DEFAU
 
 def carry_forward(parsed: DataFrame, keys: Keys = USER, max_age_days: int = 7) -> DataFrame:
     """Logged days on which an unmentioned metric takes its last stated value, if that is recent."""
-    stated = per_day(parsed, keys, *(f"{day_value(metric)} AS stated_{metric}" for metric in CARRIED_METRICS))
+    stated = per_day(parsed, keys, *(f"{day_value(metric)} AS stated_{metric}" for metric in EVERYDAY_METRICS))
     recent = over(keys, f"RANGE {max_age_days:d} PRECEDING")
-    filled = stated.selectExpr("*", *(f"last(stated_{metric}, true) {recent} AS {metric}" for metric in CARRIED_METRICS))
-    n_carried = " + ".join(f"int(stated_{metric} IS NULL AND {metric} IS NOT NULL)" for metric in CARRIED_METRICS)
-    return filled.select(*keys, "date", *CARRIED_METRICS, *exprs(f"{n_carried} AS n_carried"))
+    filled = stated.selectExpr("*", *(f"last(stated_{metric}, true) {recent} AS {metric}" for metric in EVERYDAY_METRICS))
+    n_carried = " + ".join(f"int(stated_{metric} IS NULL AND {metric} IS NOT NULL)" for metric in EVERYDAY_METRICS)
+    return filled.select(*keys, "date", *EVERYDAY_METRICS, *exprs(f"{n_carried} AS n_carried"))
 
 
 def unusual_days(days: DataFrame, keys: Keys = USER, min_values: int = 14, fence: float = 3.0) -> DataFrame:

@@ -92,16 +92,16 @@ def wearable_step_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_edits_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the note log, merge the edits into it batch by batch, and return the surviving notes."""
-    return _load_and_edit(NoteStore(spark, work_folder(spark, "notes")), spark, data_dir)
+    store = NoteStore(spark, work_folder(spark, "notes"))
+    store.load(read_notes(spark, data_dir))
+    for edits in deliveries(spark, data_dir, "note_edits"):
+        store.apply(edits)
+    return store.read()
 
 
 def daily_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the feature table, refresh it after each batch of edits, and return it."""
-    return _load_and_edit(FeatureStore(spark, work_folder(spark, "refresh")), spark, data_dir)
-
-
-def _load_and_edit(store: NoteStore | FeatureStore, spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feature table, bring it up to date with the edits, and return it."""
+    store = FeatureStore(spark, work_folder(spark, "refresh"))
     store.load(read_notes(spark, data_dir))
-    for edits in deliveries(spark, data_dir, "note_edits"):
-        store.apply(edits)
+    store.apply(read_table(spark, data_dir, "note_edits"))
     return store.read()

@@ -72,15 +72,15 @@ FROM ({stats})
 """
 
 
-def _messages_of(stats: str) -> str:
+def _messages_of(stats: str, limits: Mapping[str, str] = DEFAULTS) -> str:
     return f"""
 SELECT *, ['highlight', 'warning', 'tip'][1 + rule_no // 4] AS section, {_MESSAGES}[rule_no] AS message
 FROM (SELECT *, list_position(split('{RULES}', ', '), rule_name) AS rule_no
-      FROM ({flags_of(stats)}) UNPIVOT (fired FOR rule_name IN ({RULES})))
+      FROM ({flags_of(stats, limits)}) UNPIVOT (fired FOR rule_name IN ({RULES})))
 """
 
 
-def reports_of(features: str, n_days: int = 7) -> str:
+def reports_of(features: str, n_days: int = 7, limits: Mapping[str, str] = DEFAULTS) -> str:
     """Each person's report with the size and ends of its window."""
     return f"""
 SELECT user_id, n_days, first_date, last_date,
@@ -88,7 +88,7 @@ SELECT user_id, n_days, first_date, last_date,
 FROM (SELECT user_id, n_days, first_date, last_date, min(rule_no) AS place,
              CASE section WHEN 'highlight' THEN '✅ จุดเด่น: ' WHEN 'warning' THEN '⚠️ ควรระวัง: ' ELSE '🎯 แนะนำถัดไป: ' END
                  || string_agg(message, ' · ' ORDER BY rule_no) FILTER (fired) AS line
-      FROM ({_messages_of(stats_of(newest(features, n_days)))})
+      FROM ({_messages_of(stats_of(newest(features, n_days), limits=limits), limits)})
       GROUP BY user_id, n_days, first_date, last_date, section)
 GROUP BY user_id, n_days, first_date, last_date
 """

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.jobs import training
-from daybook.models import dataset, linear
+from daybook.models import dataset, linear, suggestions
 from daybook.operators import daily
 from daybook.runtime import work_folder
 from daybook.sources.tables import read_notes, read_table, small_table
@@ -36,7 +36,7 @@ def wellbeing_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features with the largest coefficients in the linear model."""
-    model = linear.fit(training_set(spark, data_dir).where("split_name = 'train'"))
+    model = linear.fit(training_set(spark, data_dir).where(dataset.IN_TRAINING))
     return small_table(spark, model.top_features() if model else [], linear.TOP_FEATURES_DDL)
 
 
@@ -65,6 +65,12 @@ def wellbeing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_forecast(read_notes(spark, data_dir), work_folder(spark, "forecast"))
 
 
+def personal_goal_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each person, the goals within reach, ranked by the wellbeing that they promise."""
+    rated = daily.rated_days(read_notes(spark, data_dir))
+    return suggestions.suggest_goals(rated, read_table(spark, data_dir, "user_goals"))
+
+
 def lifestyle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster people into four lifestyles."""
     return training.segment_people(read_notes(spark, data_dir), work_folder(spark, "segments"))

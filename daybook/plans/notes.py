@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.columns import METRICS
 from daybook.functions.text import normalize
 from daybook.jobs import note_log
-from daybook.operators import audit, notes
+from daybook.operators import audit, notes, tolerant
 from daybook.operators.terms import load_vocabulary
 from daybook.runtime import work_folder
 from daybook.sources.tables import read_notes, read_table
@@ -40,13 +40,19 @@ def parse_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_notes_markless(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics when Thai marks are lost, and which notes that changes."""
-    return notes.compare_extraction(read_notes(spark, data_dir), keep_thai_marks=False).select(*_PARSED, "differs")
+    return notes.compare_markless(read_notes(spark, data_dir)).select(*_PARSED, "differs")
 
 
 def custom_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metrics with the extra synonyms and units of ``vocabulary_terms``, and which notes that changes."""
     vocabulary = load_vocabulary(read_table(spark, data_dir, "vocabulary_terms"))
-    return notes.compare_extraction(read_notes(spark, data_dir), vocabulary).select(*_PARSED, "differs")
+    return notes.compare_vocabulary(read_notes(spark, data_dir), vocabulary).select(*_PARSED, "differs")
+
+
+def slang_tolerant_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that each note means, despite slang, typos, negation and free word order."""
+    vocabulary = load_vocabulary(read_table(spark, data_dir, "vocabulary_terms"))
+    return tolerant.tolerant_metrics(read_notes(spark, data_dir), vocabulary)
 
 
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -195,20 +195,23 @@ WHERE EXISTS (SELECT 1 FROM (SELECT metric, unnest(split(keywords, '|')) AS keyw
               WHERE other.metric <> found.metric AND contains(gap_text, keyword))
 """
 
+# Per pattern, a list with one entry for each number of the text: a mark if the pattern reads it.
+_READ_MARKS = [
+    rf"regexp_extract_all(regexp_replace(text, '{regex}', ' #\0', 'g'), '(#?)[^#0-9]*{_DECIMAL}', 1)"
+    for regex in _REGEXES.values()
+]
+
 VOCABULARY_CANDIDATES = f"""
-WITH cut AS (
-    SELECT note_id, user_id, regexp_split_to_array(text, '{_DECIMAL}') AS pieces,
-           regexp_extract_all(text, '{_DECIMAL}') AS numbers
-    FROM ({prepared(DISTINCT_NOTES)})
-), numbers AS (
-    SELECT note_id, user_id, unnest(pieces[:-2]) AS lead_in, unnest(numbers) AS number, unnest(pieces[2:]) AS follow_up
-    FROM cut
+WITH numbers AS (
+    SELECT note_id, user_id, unnest(pieces[:-2]) AS lead_in, unnest(pieces[2:]) AS follow_up,
+           {" || ".join(f"unnest({marks})" for marks in _READ_MARKS)} AS marks
+    FROM (SELECT *, regexp_split_to_array(text, '{_DECIMAL}') AS pieces FROM ({prepared(DISTINCT_NOTES)}))
 )
 SELECT regexp_extract(lead_in, '({_WORD}*) ?$', 1) AS word_before,
        regexp_extract(follow_up, '^ ?({_WORD}*)', 1) AS word_after,
        count(*) AS n_numbers, count(DISTINCT user_id) AS n_users, min(note_id) AS example_note_id
 FROM numbers
-WHERE NOT regexp_matches(lead_in || number || follow_up, '{_ANY_MATCH}')
+WHERE marks = ''
 GROUP BY ALL
 """
 

@@ -36,6 +36,12 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/daybook/{label}-{uuid.uuid4().hex}"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to use where adaptive execution cannot judge the work by its bytes."""
+    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return max(spark.sparkContext.defaultParallelism, int(configured or 0))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, for results that are read more than once."""
     spark = rows.sparkSession

@@ -33,14 +33,24 @@ def watch_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_note_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """A note log from trusted CSV files that share one header, with every column as text.
+    """A note log from trusted CSV files that share a header with ``date`` and ``note``.
 
-    Unlike ``read_upload_folder`` this reads record by record, so files may be of any size. Turn
-    ``multi_line`` off if no note has a line break, and Spark can split large files too.
+    Without a ``user_id`` column the log is one diary, of user 0. In an optional ``wellbeing``
+    column, numbers are scores and words are labels. Unlike ``read_upload_folder`` this reads record
+    by record, so files may be of any size. Turn ``multi_line`` off if no note has a line break,
+    and Spark can split large files too.
     """
-    notes = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
-    require_columns(notes, "date", "note")
-    return notes.withColumnRenamed("date", "note_date")
+    raw = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
+    require_columns(raw, "date", "note")
+    rating = "wellbeing" if "wellbeing" in raw.columns else "string(NULL)"
+    return raw.selectExpr(
+        *(["bigint(note_id) AS note_id"] if "note_id" in raw.columns else []),
+        "bigint(user_id) AS user_id" if "user_id" in raw.columns else "0L AS user_id",
+        "date AS note_date",
+        "note",
+        f"nanvl(try_cast({rating} AS double), NULL) AS wellbeing",
+        f"if(try_cast({rating} AS double) IS NULL, {rating}, NULL) AS wellbeing_label",
+    )
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:

@@ -15,6 +15,7 @@ ARRIVAL_TIMES = {
     "note_edits": "edited_at",
     "wearable_readings": "received_at",
 }
+_TEXT_TABLES = ("diary_notes", "diary_files", "note_edits")
 
 
 def deliveries(spark: SparkSession, data_dir: str, name: str, count: int = DEFAULT_DELIVERIES) -> list[DataFrame]:
@@ -30,5 +31,6 @@ def deliveries(spark: SparkSession, data_dir: str, name: str, count: int = DEFAU
         " AND ".join([f"{arrival} > {start}" if start else "true", f"{arrival} <= {end}" if end else "true"])
         for start, end in pairwise([None, *cuts, None])
     )
-    spread_rows = spread(rows)
-    return [spread_rows.where(period) for period in periods]
+    if name in _TEXT_TABLES:
+        rows = spread(rows)
+    return [rows.where(period) for period in periods]

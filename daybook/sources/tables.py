@@ -27,8 +27,10 @@ SCHEMAS = {
     "vocabulary_terms": "term_id bigint, pattern_name string, term_kind string, term string, factor double",
 }
 
-# Spark gives a scan task no less than this by default, though matching that much text takes seconds.
+# Spark gives a scan task at least the first amount by default, and matching that much text takes
+# seconds. The second is about the least text that pays for a task of its own.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_WORTH_A_TASK_BYTES = 256 << 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,13 +49,15 @@ def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it is too small to occupy them. Large scans are left alone."""
+    """Deal a scan of text out to more cores if it is too small to occupy them. Large scans are left alone."""
     spark = scan.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = scan.inputFiles()
-    if len(files) >= cores or sum(storage.file_size(spark, file) for file in files) >= cores * _SMALLEST_SPLIT_BYTES:
+    if len(files) >= cores:
         return scan
-    return scan.repartition(cores)
+    size = sum(storage.file_size(spark, file) for file in files)
+    tasks = min(cores, size // _WORTH_A_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > max(len(files), size // _SMALLEST_SPLIT_BYTES) else scan
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -1,11 +1,35 @@
 """Exactly-once writes of micro-batches to stored tables."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from daybook.functions.sql import exprs, quote
 from daybook.sources.stored import AppendTable, UpsertTable
 
 
+@dataclass(frozen=True)
+class Period:
+    """The span of a timestamp column in some rows. Its ends are null if there are no rows."""
+
+    column: str
+    first: str | None
+    last: str | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "Period":
+        """Measure the span."""
+        return cls(column, *rows.agg(*exprs(f"string(min({column}))", f"string(max({column}))")).first())
+
+    def covers(self, column: str, margin_hours: int = 0) -> str:
+        """SQL that is true where a column lies within the span, widened by a margin on both sides."""
+        if self.first is None:
+            return "false"
+        first, last = (f"TIMESTAMP_NTZ {quote(end)}" for end in (self.first, self.last))
+        margin = f"INTERVAL {margin_hours:d} HOURS"
+        return f"{column} >= {first} - {margin} AND {column} <= {last} + {margin}"
+
+
 def store_updates(table: UpsertTable, updates: DataFrame, batch: int) -> DataFrame:
     """Write the output of a streaming aggregation, and return the stored rows.
 
@@ -16,21 +40,11 @@ def store_updates(table: UpsertTable, updates: DataFrame, batch: int) -> DataFra
     return table.write(updates, batch)
 
 
-def append_unseen(table: AppendTable, rows: DataFrame, batch: int, key: str, period: str) -> DataFrame:
+def append_unseen(table: AppendTable, rows: DataFrame, batch: int, key: str, period: Period) -> DataFrame:
     """Append the rows whose ``key`` the table lacks, each once, and return them.
 
     Copies of a row are equal in every column, so only stored rows from the batch's own ``period``
     can repeat it. Parquet statistics skip the rest, however long ago the first copy came.
     """
-    seen = table.read(before=batch).where(period).select(key)
+    seen = table.read(before=batch).where(period.covers(period.column)).select(key)
     return table.write(rows.distinct().join(seen, key, "left_anti"), batch)
-
-
-def period_of(rows: DataFrame, column: str, applied_to: str | None = None, margin_hours: int = 0) -> str:
-    """A SQL condition for the span of a timestamp column in ``rows``, widened by a margin."""
-    first, last = rows.agg(*exprs(f"string(min({column}))", f"string(max({column}))")).first()
-    if first is None:
-        return "false"
-    margin = f"INTERVAL {margin_hours:d} HOURS"
-    start, end = f"TIMESTAMP_NTZ {quote(first)} - {margin}", f"TIMESTAMP_NTZ {quote(last)} + {margin}"
-    return f"{applied_to or column} >= {start} AND {applied_to or column} <= {end}"

@@ -13,7 +13,7 @@ from daybook.operators.notes import parse_notes, with_date, with_metrics, with_t
 from daybook.runtime import cached
 from daybook.sources.stored import AppendTable, UpsertTable
 from daybook.sources.tables import SCHEMAS
-from daybook.streaming.batches import append_unseen, period_of, store_updates
+from daybook.streaming.batches import Period, append_unseen, store_updates
 from daybook.streaming.job import StreamJob
 
 
@@ -30,7 +30,7 @@ class ParsedNoteStream(StreamJob):
         return with_date(notes)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        period = period_of(rows, "received_at")
+        period = Period.of(rows, "received_at")
         append_unseen(self.quarantine, rows.where("date IS NULL"), batch, "note_id", period)
         parsed = with_metrics(rows.where("date IS NOT NULL"))
         narrow = parsed.select("note_id", "user_id", "date", "received_at", *METRICS)
@@ -102,10 +102,11 @@ class WorkoutHeartRates(StreamJob):
         with cached(rows):
             workouts = rows.where("workout IS NOT NULL").select("workout.*")
             readings = rows.where("reading IS NOT NULL").select("reading.*")
-            new_workouts = append_unseen(self.workouts, workouts, batch, "note_id", period_of(workouts, "received_at"))
-            new_readings = append_unseen(self.readings, readings, batch, "reading_id", period_of(readings, "measured_at"))
-        all_readings = self.readings.read(batch + 1).where(period_of(new_workouts, "received_at", "measured_at", lookback))
-        old_workouts = self.workouts.read(batch).where(period_of(new_readings, "measured_at", "received_at", lookback))
+            received, measured = Period.of(workouts, "received_at"), Period.of(readings, "measured_at")
+            new_workouts = append_unseen(self.workouts, workouts, batch, "note_id", received)
+            new_readings = append_unseen(self.readings, readings, batch, "reading_id", measured)
+        all_readings = self.readings.read(before=batch + 1).where(received.covers("measured_at", lookback))
+        old_workouts = self.workouts.read(before=batch).where(measured.covers("received_at", lookback))
         pairs = wearables.readings_before_workouts(new_workouts, all_readings).unionByName(
             wearables.readings_before_workouts(old_workouts, new_readings)
         )

@@ -14,7 +14,7 @@ from daybook.operators.notes import parse_notes
 from daybook.runtime import cached, checkpoint
 from daybook.sources.deliveries import DEFAULT_DELIVERIES
 from daybook.sources.stored import AppendTable, UpsertTable
-from daybook.streaming.batches import append_unseen, period_of
+from daybook.streaming.batches import Period, append_unseen
 from daybook.streaming.job import StreamJob
 
 _ONE_DAY = dt.timedelta(days=1)
@@ -35,7 +35,7 @@ class CoffeeAlerts(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows.where("date IS NOT NULL AND coffee_cups > 0")) as coffees:
-            fresh = append_unseen(self.coffees, coffees, batch, "note_id", period_of(coffees, "received_at"))
+            fresh = append_unseen(self.coffees, coffees, batch, "note_id", Period.of(coffees, "received_at"))
         touched = fresh.select(*USER_DAY).distinct()
         earlier = self.coffees.read(before=batch).join(touched, list(USER_DAY), "left_semi")
         totals = (
@@ -62,9 +62,9 @@ class WarningNotifications(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        day = "date date, received_on date, " + ", ".join(f"{metric} double" for metric in alerts.WARNING_METRICS)
+        day = "date date, " + ", ".join(f"{metric} double" for metric in alerts.WARNING_METRICS)
         notification = "user_id bigint, notified_on date, rule_name string, last_date date"
-        self.arrivals = AppendTable(spark, f"{folder}/arrivals", f"user_id bigint, {day}")
+        self.arrivals = AppendTable(spark, f"{folder}/arrivals", f"user_id bigint, received_on date, {day}")
         self.known = UpsertTable(spark, f"{folder}/known", f"user_id bigint, days array<struct<{day}>>", USER)
         self.notifications = AppendTable(spark, f"{folder}/notifications", notification)
 
@@ -85,15 +85,13 @@ class WarningNotifications(StreamJob):
         if last_day < first_day:
             return
         due = self.arrivals.read().where(f"received_on >= DATE '{first_day}' AND received_on <= DATE '{last_day}'")
-        remembered = (
-            self.known.lookup(due.select("user_id").distinct())
-            .selectExpr("user_id", "inline(days)")
-            .selectExpr("* EXCEPT (received_on)", f"date_sub(DATE '{first_day}', 1) AS received_on")
+        remembered = self.known.lookup(due.select("user_id").distinct()).selectExpr(
+            "user_id", f"date_sub(DATE '{first_day}', 1) AS received_on", "inline(days)"
         )
         checks = checkpoint(alerts.known_days(due.unionByName(remembered)))
         unsent = alerts.new_warnings(checks).where(f"notified_on >= DATE '{_first_open_day(self.notifications)}'")
         self.notifications.write(unsent, last_day.toordinal())
-        self.known.write(checks.where("is_last_check"), last_day.toordinal())
+        self.known.write(checks.where("checked_on = last_night"), last_day.toordinal())
         self.known.compact_if_due()
 
     def backfill(self, data_dir: str, n_deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:

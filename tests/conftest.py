@@ -3,7 +3,8 @@ import os
 import pytest
 
 from daybook.runtime import build_session
-from tests.support import connect
+from tests.awkward import awkward_tables
+from tests.support import connect, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,16 @@ def duck(data_dir):
     return connect(data_dir)
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=7))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture
 def folder(tmp_path):
     return str(tmp_path / "output")

@@ -3,12 +3,16 @@
 import datetime as dt
 import math
 from contextlib import contextmanager
+from unittest import mock
 
 import duckdb
-from pyspark.sql.pandas.types import from_arrow_schema
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.columns import DAYS_DDL, METRICS
+from daybook.sources import storage
 from daybook.sources.tables import SCHEMAS, small_table
 
 MONDAY = dt.date(2024, 1, 1)
@@ -28,6 +32,14 @@ def table(spark, name, rows):
     return small_table(spark, [[row.get(column) for column in columns] for row in rows], SCHEMAS[name])
 
 
+def write_tables(folder, tables):
+    """Store rows by table name as a folder of input tables; the other tables are empty."""
+    for name, ddl in SCHEMAS.items():
+        rows = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(StructType.fromDDL(ddl)))
+        pq.write_table(rows, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def note(note_id, offset, text, user_id=1, **others):
     """A row of the note log, received on the day that it is about unless stated otherwise."""
     row = {"note_id": note_id, "user_id": user_id, "note_date": str(day(offset)), "note": text}
@@ -83,6 +95,22 @@ def setting(spark, key, value):
         spark.conf.set(key, before)
 
 
+class Stopped(Exception):
+    """Stands in for the loss of the application in the middle of a job."""
+
+
+def stop_before_finishing(table_name):
+    """A block in which a batch of the named table is written but never marked as finished."""
+    touch = storage.touch
+
+    def interrupted(spark, file):
+        if f"/{table_name}/_finished/" in file:
+            raise Stopped(file)
+        touch(spark, file)
+
+    return mock.patch.object(storage, "touch", interrupted)
+
+
 def connect(data_dir):
     """DuckDB with a view of every input table."""
     connection = duckdb.connect()

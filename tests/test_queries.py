@@ -2,6 +2,7 @@
 
 import pytest
 
+from daybook.cli import QUERIES
 from daybook.plans import (
     days,
     days_sql,
@@ -13,12 +14,14 @@ from daybook.plans import (
     notes_sql,
     population,
     population_sql,
+    steps,
+    steps_sql,
     streams,
     streams_sql,
     uploads,
     uploads_sql,
 )
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, connect
 
 STATEMENTS = {
     notes.validate_notes: notes_sql.VALIDATE_NOTES,
@@ -86,9 +89,79 @@ STATEMENTS = {
     streams.stream_csv_inbox: streams_sql.NEWEST_FILE_REPORTS,
 }
 
+STEP_STATEMENTS = {
+    steps.parse_date: steps_sql.PARSE_DATE,
+    steps.text_fold: steps_sql.TEXT_FOLD,
+    steps.thai_digits: steps_sql.THAI_DIGITS,
+    steps.strip_symbols: steps_sql.STRIP_SYMBOLS,
+    steps.collapse_whitespace: steps_sql.COLLAPSE_WHITESPACE,
+    steps.extract_sleep: steps_sql.EXTRACT_SLEEP,
+    steps.extract_steps: steps_sql.EXTRACT_STEPS,
+    steps.extract_exercise: steps_sql.EXTRACT_EXERCISE,
+    steps.extract_water_ml: steps_sql.EXTRACT_WATER_ML,
+    steps.extract_water_litres: steps_sql.EXTRACT_WATER_LITRES,
+    steps.extract_screen_minutes: steps_sql.EXTRACT_SCREEN_MINUTES,
+    steps.extract_screen_hours: steps_sql.EXTRACT_SCREEN_HOURS,
+    steps.extract_coffee: steps_sql.EXTRACT_COFFEE,
+    steps.extract_alcohol: steps_sql.EXTRACT_ALCOHOL,
+    steps.extract_junk_food: steps_sql.EXTRACT_JUNK_FOOD,
+    steps.note_metrics: steps_sql.NOTE_METRICS,
+    steps.fill_defaults: steps_sql.FILL_DEFAULTS,
+    steps.exercise_flag: steps_sql.EXERCISE_FLAG,
+    steps.weekend_flag: steps_sql.WEEKEND_FLAG,
+    steps.order_days: steps_sql.ORDER_DAYS,
+    steps.rolling_mean: steps_sql.ROLLING_MEAN,
+    steps.rolling_delta: steps_sql.ROLLING_DELTA,
+    steps.exercise_streak: steps_sql.EXERCISE_STREAK,
+    steps.sleep_deficit: steps_sql.SLEEP_DEFICIT,
+    steps.last_n_days: steps_sql.LAST_N_DAYS,
+    steps.short_sleep_pairs: steps_sql.SHORT_SLEEP_PAIRS,
+    steps.week_day_counts: steps_sql.WEEK_DAY_COUNTS,
+    steps.latest_sleep_deficit: steps_sql.LATEST_SLEEP_DEFICIT,
+    steps.highlight_streak: steps_sql.HIGHLIGHT_STREAK,
+    steps.highlight_sleep: steps_sql.HIGHLIGHT_SLEEP,
+    steps.highlight_low_caffeine: steps_sql.HIGHLIGHT_LOW_CAFFEINE,
+    steps.warn_short_sleep: steps_sql.WARN_SHORT_SLEEP,
+    steps.warn_low_activity: steps_sql.WARN_LOW_ACTIVITY,
+    steps.warn_caffeine_spike: steps_sql.WARN_CAFFEINE_SPIKE,
+    steps.warn_low_water: steps_sql.WARN_LOW_WATER,
+    steps.tip_sleep: steps_sql.TIP_SLEEP,
+    steps.tip_steps: steps_sql.TIP_STEPS,
+    steps.tip_exercise: steps_sql.TIP_EXERCISE,
+    steps.tip_water: steps_sql.TIP_WATER,
+    steps.insight_report: steps_sql.INSIGHT_REPORT,
+    steps.custom_thresholds: steps_sql.CUSTOM_THRESHOLDS,
+    steps.labelled_days: steps_sql.LABELLED_DAYS,
+    steps.feature_matrix: steps_sql.FEATURE_MATRIX,
+    steps.train_test_split: steps_sql.TRAIN_TEST_SPLIT,
+    steps.label_cardinality: steps_sql.LABEL_CARDINALITY,
+}
+
 every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
 
 @every_query
 def test_on_sample_tables(spark, data_dir, duck, query):
     assert assert_matches_sql(query(spark, data_dir), duck, STATEMENTS[query]) > 0
+
+
+@pytest.mark.parametrize("step", STEP_STATEMENTS, ids=lambda step: step.__name__)
+def test_single_steps(spark, data_dir, duck, step):
+    assert assert_matches_sql(step(spark, data_dir), duck, STEP_STATEMENTS[step]) > 0
+
+
+@every_query
+def test_on_awkward_tables(spark, awkward_dir, query):
+    assert assert_matches_sql(query(spark, awkward_dir), connect(awkward_dir), STATEMENTS[query]) > 0
+
+
+@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query not in STEP_STATEMENTS])
+def test_on_empty_tables(spark, empty_dir, name):
+    query = QUERIES[name]
+    result = query(spark, empty_dir)
+    if query in STATEMENTS:
+        assert_matches_sql(result, connect(empty_dir), STATEMENTS[query])
+    elif "target" in result.columns:
+        assert all(row.n_train == 0 and row.r2 is None and row.accuracy is None for row in result.collect())
+    else:
+        assert result.collect() == []
