@@ -119,6 +119,10 @@ COMMANDS = {
         lambda run: csv_diaries.UploadedDays(run.spark, run.output, run.vocabulary()).add(run.files()),
         ("--terms",),
     ),
+    "csv-train": Command(
+        "fit and test a wellbeing model for every CSV diary in a folder",
+        lambda run: training.train_each_file(run.files(), run.output),
+    ),
     "validate": Command(
         "check a note log and quarantine malformed dates",
         lambda run: note_log.validate(run.table("input"), run.output, run.options.strict),

@@ -8,8 +8,8 @@ from daybook.columns import FEATURES, USER_DAY
 from daybook.models import dataset, forecast, intent, linear, logistic, per_diary, segments
 from daybook.models.dataset import IN_TEST, IN_TRAINING, LABEL, REGRESSION, SCORE
 from daybook.models.linear import TOP_FEATURES_DDL, LinearModel
-from daybook.operators import daily
-from daybook.operators.notes import with_text
+from daybook.operators import daily, uploads
+from daybook.operators.notes import with_metrics, with_text
 from daybook.runtime import checkpoint
 from daybook.sources.tables import small_table, write_table
 
@@ -33,7 +33,7 @@ def train_baseline(notes: DataFrame, output: str, targets: Sequence[str] = (SCOR
 def train_regression(notes: DataFrame, output: str) -> DataFrame:
     """Fit and save the pooled linear ``model``, and return its predictions for the scored test days."""
     scored = _store_training_set(notes, output).where(f"{SCORE} IS NOT NULL")
-    model = _saved(linear.fit(scored.where(IN_TRAINING)), notes, output)
+    model = _fit_and_save(scored.where(IN_TRAINING), output)
     return linear.predict(model, scored.where(IN_TEST)).select(*USER_DAY, SCORE, "predicted")
 
 
@@ -42,10 +42,10 @@ def score_unrated_days(notes: DataFrame, output: str, model_folder: str | None =
 
     Without that folder, a model is first fitted and saved in ``output``.
     """
-    days = dataset.model_days(notes)
+    days = dataset.model_days(daily.rated_days(notes))
     if model_folder is None:
         days = write_table(days, output, "days")
-        model_folder = output if _saved(linear.fit(days.where(IN_TRAINING)), notes, output) else None
+        model_folder = output if _fit_and_save(days.where(IN_TRAINING), output) else None
     model = LinearModel.load(notes.sparkSession, model_folder) if model_folder else None
     predictions = linear.predict(model, days.where(f"{SCORE} IS NULL")).select(*USER_DAY, "predicted")
     return write_table(predictions, output, "predictions")
@@ -67,17 +67,22 @@ def train_classifier(notes: DataFrame, output: str) -> DataFrame:
 
 def train_each_diary(notes: DataFrame, output: str) -> DataFrame:
     """Fit one model per person; write their ``scores`` and the ``top_features`` of each regression."""
-    fitted = write_table(per_diary.fit_each_diary(dataset.training_set(notes)), output, "scores")
-    write_table(fitted.selectExpr("user_id", "inline(top_features)"), output, "top_features")
-    return fitted.drop("top_features")
+    return _store_diary_models(per_diary.fit_each_diary(daily.rated_days(notes)), "user_id", output)
+
+
+def train_each_file(files: DataFrame, output: str) -> DataFrame:
+    """``train_each_diary`` with every usable CSV file that has ratings as a diary of its own."""
+    rated = daily.rollup_with_ratings(with_metrics(uploads.rated_records(uploads.check_files(files))), ["file_id"])
+    return _store_diary_models(per_diary.fit_each_diary(rated, "file_id"), "file_id", output)
 
 
 def train_forecast(notes: DataFrame, output: str) -> DataFrame:
     """Fit and save the next-day ``model`` on the earlier dates, and return its forecasts for the latest."""
     pairs = write_table(forecast.day_pairs(daily.rated_days(notes)), output, "pairs")
     is_test = f"date >= DATE '{forecast.first_test_date(pairs)}'"
-    model = _saved(linear.fit(pairs.where(f"NOT {is_test}"), forecast.PREDICTORS), notes, output)
-    return linear.predict(model, pairs.where(is_test)).select(*USER_DAY, "previous_wellbeing", SCORE, "predicted")
+    model = _fit_and_save(pairs.where(f"NOT {is_test}"), output, forecast.PREDICTORS, forecast.TARGET)
+    forecasts = linear.predict(model, pairs.where(is_test))
+    return forecasts.selectExpr(*USER_DAY, "previous_wellbeing", SCORE, f"{forecast.on_scale('predicted')} AS predicted")
 
 
 def segment_people(notes: DataFrame, output: str) -> DataFrame:
@@ -110,12 +115,21 @@ def classify_intents(notes: DataFrame, reviews: DataFrame, output: str) -> DataF
 
 def _store_training_set(notes: DataFrame, output: str) -> DataFrame:
     """Fitting reads its input several times, and the stored table records what a model has seen."""
-    return write_table(dataset.training_set(notes), output, "training_set")
+    return write_table(dataset.training_set(daily.rated_days(notes)), output, "training_set")
+
+
+def _store_diary_models(fitted: DataFrame, key: str, output: str) -> DataFrame:
+    scores = write_table(fitted, output, "scores")
+    write_table(scores.selectExpr(key, "inline(top_features)"), output, "top_features")
+    return scores.drop("top_features")
 
 
-def _saved(model: LinearModel | None, notes: DataFrame, folder: str) -> LinearModel | None:
+def _fit_and_save(
+    train: DataFrame, folder: str, features: Sequence[str] = FEATURES, target: str = SCORE
+) -> LinearModel | None:
+    model = linear.fit(train, features, target)
     if model:
-        model.save(notes.sparkSession, folder)
+        model.save(train.sparkSession, folder)
     return model
 
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from daybook.columns import FEATURES, USER, Keys
 from daybook.functions.splits import split_of
 from daybook.functions.sql import exprs, quote
-from daybook.operators import daily
+from daybook.operators import daily, uploads
 from daybook.operators.ranking import count_below
-from daybook.operators.uploads import file_records
 
 SCORE, LABEL = "wellbeing", "wellbeing_label"
 REGRESSION, CLASSIFICATION = "regression", "classification"
@@ -19,12 +18,10 @@ IN_TRAINING, IN_TEST = "split_name = 'train'", "split_name = 'test'"
 # Numbers with no more distinct values than this are classes, not a scale.
 MOST_NUMERIC_CLASSES = 3
 
-_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
-
-def model_days(notes: DataFrame, keys: Keys = USER) -> DataFrame:
+def model_days(rated: DataFrame, keys: Keys = USER) -> DataFrame:
     """Every logged day with its 24 features as unscaled doubles, its ratings and its side of the split."""
-    return daily.add_features(daily.rated_days(notes, keys), keys).selectExpr(
+    return daily.add_features(rated, keys).selectExpr(
         *keys,
         "date",
         *(f"double({name}) AS {name}" for name in FEATURES),
@@ -34,9 +31,9 @@ def model_days(notes: DataFrame, keys: Keys = USER) -> DataFrame:
     )
 
 
-def training_set(notes: DataFrame, keys: Keys = USER) -> DataFrame:
-    """The rated ``model_days``. Unrated days are dropped last, so they still feed windows and streaks."""
-    return model_days(notes, keys).where(f"{SCORE} IS NOT NULL OR {LABEL} IS NOT NULL")
+def training_set(rated: DataFrame, keys: Keys = USER) -> DataFrame:
+    """The ``model_days`` with a rating. The others are dropped last, so they still feed frames and streaks."""
+    return model_days(rated, keys).where(f"{SCORE} IS NOT NULL OR {LABEL} IS NOT NULL")
 
 
 def task_of(is_numeric: str, n_distinct: str) -> str:
@@ -77,33 +74,18 @@ def encode_labels(training: DataFrame, target: str = LABEL) -> DataFrame:
 
 
 def select_file_tasks(checked: DataFrame) -> DataFrame:
-    """For each usable file, whether its wellbeing column calls for regression, classification or nothing.
-
-    One word anywhere in the column, even in an undated record, makes the whole column text.
-    """
-    days = (
-        file_records(checked, keep_empty_files=True)
+    """For each usable file, whether its wellbeing column calls for regression, classification or nothing."""
+    files = (
+        uploads.rated_records(checked)
         .groupBy("file_id", "date")
+        .agg(*exprs(*(f"if(date IS NULL, NULL, {daily.day_rating(name)}) AS {name}" for name in (SCORE, LABEL))))
+        .groupBy("file_id")
         .agg(
             *exprs(
-                "max_by(wellbeing, record_no) FILTER (WHERE wellbeing IS NOT NULL AND date IS NOT NULL) AS rating",
-                f"bool_and(wellbeing RLIKE {quote(_NUMBER)}) AS all_numbers",
+                f"count({SCORE}) + count({LABEL}) AS n_rated_days",
+                f"count(DISTINCT {SCORE}) + count(DISTINCT {LABEL}) AS n_distinct",
+                f"CASE WHEN count({SCORE}) > 0 THEN true WHEN count({LABEL}) > 0 THEN false END AS is_numeric",
             )
         )
     )
-    files = days.groupBy("file_id").agg(
-        *exprs(
-            "count(rating) AS n_rated_days",
-            "if(count(rating) > 0, bool_and(all_numbers), NULL) AS is_numeric",
-            "count(DISTINCT rating) AS n_texts",
-            "count(DISTINCT if(all_numbers, double(rating), NULL)) AS n_numbers",
-        )
-    )
-    n_distinct = "if(is_numeric, n_numbers, n_texts)"
-    return files.selectExpr(
-        "file_id",
-        "n_rated_days",
-        f"{n_distinct} AS n_distinct",
-        "is_numeric",
-        f"if(n_rated_days = 0, 'none', {task_of('is_numeric', n_distinct)}) AS task",
-    )
+    return files.selectExpr("*", f"if(n_rated_days = 0, 'none', {task_of('is_numeric', 'n_distinct')}) AS task")

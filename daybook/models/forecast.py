@@ -13,6 +13,7 @@ TEST_SHARE = 0.25
 # A person's mean score is trusted halfway after this many scores.
 _HALF_TRUST_SCORES = 2
 
+TARGET = "next_score"
 PREDICTORS = (
     "today_score",
     "recent_level",
@@ -24,19 +25,24 @@ PREDICTORS = (
 )
 
 
+def on_scale(score: str) -> str:
+    """SQL for a score clamped to the rating scale."""
+    return f"if({score} IS NULL, NULL, least(greatest({score}, {LOWEST_SCORE}), {HIGHEST_SCORE}))"
+
+
 def day_pairs(rated: DataFrame) -> DataFrame:
     """One row per two consecutive scored calendar days, dated by the second.
 
     The predictors use only the first day and those before it: the person's own level of rating,
-    their recent scores, and how their habits lately differ from their usual ones. Inputs are
-    clamped to plausible ranges so that one typo cannot tilt the fit; the target is not.
+    their recent scores, and how their habits lately differ from their usual ones. They and
+    ``TARGET`` are clamped to plausible ranges, so that one typo cannot tilt the fit.
     """
     so_far, recent = over(USER, SO_FAR), over(USER, trailing(FRAME_DAYS))
     clamped = rated.selectExpr(
         "user_id",
         "date",
         "wellbeing",
-        f"if(wellbeing IS NULL, NULL, least(greatest(wellbeing, {LOWEST_SCORE}), {HIGHEST_SCORE})) AS score",
+        f"{on_scale('wellbeing')} AS score",
         *(f"double(least({metric}, {PLAUSIBLE_MAXIMUM[metric]})) AS {metric}" for metric in METRICS),
     )
     trust = f"count(score) {so_far} / (count(score) {so_far} + {_HALF_TRUST_SCORES})"
@@ -46,6 +52,7 @@ def day_pairs(rated: DataFrame) -> DataFrame:
         f"lead(date) {over(USER)} AS next_date",
         "wellbeing AS previous_wellbeing",
         f"lead(wellbeing) {over(USER)} AS next_wellbeing",
+        f"lead(score) {over(USER)} AS {TARGET}",
         "score AS today_score",
         f"avg(score) {recent} AS recent_level",
         f"{trust} AS trust",

@@ -18,7 +18,7 @@ from daybook.functions.splits import fold_of
 from daybook.functions.sql import ALL_ROWS, exprs, over
 from daybook.models.dataset import SCORE
 from daybook.models.numerics import Summary, largest_coefficients
-from daybook.runtime import cached
+from daybook.runtime import checkpoint
 from daybook.sources.tables import small_table, write_table
 
 TOP_FEATURES = 10
@@ -120,18 +120,19 @@ def predict(model: LinearModel | None, rows: DataFrame) -> DataFrame:
 
 def grouped_cross_validation(training: DataFrame) -> DataFrame:
     """Test the model on people it has never seen. One summary per fold serves every fit and every test."""
-    scored = training.where(f"{SCORE} IS NOT NULL").selectExpr("user_id", f"{fold_of('user_id')} AS fold", *FEATURES, SCORE)
-    with cached(scored):
-        folds = summarize(scored, FEATURES, SCORE, part="fold")
-        n_users = dict(scored.groupBy("fold").agg(*exprs("count(DISTINCT user_id)")).collect())
+    with_folds = training.selectExpr("user_id", f"{fold_of('user_id')} AS fold", *FEATURES, SCORE)
+    scored = checkpoint(with_folds.where(f"{SCORE} IS NOT NULL"))
+    summaries = summarize(scored, FEATURES, SCORE, part="fold")
+    sizes = scored.groupBy("fold").agg(*exprs("count(DISTINCT user_id) AS n_users", "count(*) AS n_days")).collect()
     results = []
-    for fold, test in sorted(folds.items()):
-        others = [summary for other, summary in folds.items() if other != fold]
+    for fold, n_users, n_days in sorted(sizes):
+        test = summaries.get(fold)
+        others = [summary.triangle for other, summary in summaries.items() if other != fold]
         r2 = rmse = None
-        if others:
-            model = Summary.merge([summary.triangle for summary in others]).least_squares()
+        if test and others:
+            model = Summary.merge(others).least_squares()
             r2, rmse = test.r_squared(*model), math.sqrt(test.squared_error(*model) / test.n_rows)
-        results.append((fold, n_users[fold], sum(summary.n_rows for summary in others), test.n_rows, r2, rmse))
+        results.append((fold, n_users, sum(size.n_days for size in sizes) - n_days, n_days, r2, rmse))
     ddl = "fold int, n_users bigint, n_train bigint, n_test bigint, r2 double, rmse double"
     return small_table(training.sparkSession, results, ddl)
 
@@ -141,13 +142,10 @@ def within_user_regression(rated: DataFrame) -> DataFrame:
 
     Subtracting each person's means gives the same slopes as one indicator column per person.
     """
-    diary = over(USER, ALL_ROWS)
-    deviations = rated.where(f"{SCORE} IS NOT NULL").selectExpr(
-        "user_id", *(f"{name} - avg({name}) {diary} AS {name}" for name in (*METRICS, SCORE))
-    )
-    with cached(deviations):
-        model = fit(deviations, METRICS)
-        size = deviations.agg(*exprs("count(*)", "count(DISTINCT user_id)")).first()
+    from_own_mean = (f"{name} - avg({name}) {over(USER, ALL_ROWS)} AS {name}" for name in (*METRICS, SCORE))
+    deviations = checkpoint(rated.where(f"{SCORE} IS NOT NULL").selectExpr("user_id", *from_own_mean))
+    model = fit(deviations, METRICS)
+    size = deviations.agg(*exprs("count(*)", "count(DISTINCT user_id)")).first()
     slopes = zip(METRICS, model.coefficients, strict=True) if model else ()
     ddl = "metric string, coefficient double, n_days bigint, n_users bigint"
     return small_table(rated.sparkSession, [(*slope, *size) for slope in slopes], ddl)

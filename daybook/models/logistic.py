@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import FEATURES
 from daybook.functions.sql import exprs, is_finite
+from daybook.sources import storage
 from daybook.sources.tables import small_table, write_table
 
 # A model holds coefficients per class, and its label codes are broadcast.
@@ -40,7 +41,7 @@ class Classifier:
 
     def save(self, folder: str) -> None:
         """Write ``model`` and ``label_codes`` into a folder."""
-        self.stages.write().overwrite().save(f"{folder}/model")
+        self.stages.write().overwrite().save(storage.claim(self.codes.sparkSession, folder, "model"))
         write_table(self.codes, folder, "label_codes")
 
     def predict(self, rows: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""One wellbeing model per person, fitted side by side across the cluster.
+"""One wellbeing model per diary, fitted side by side across the cluster.
 
 A group has at most one row per calendar day, so even the busiest account fits easily in a task.
 """
@@ -10,23 +10,32 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.columns import FEATURES
-from daybook.models.dataset import CLASSIFICATION, LABEL, MOST_NUMERIC_CLASSES, REGRESSION, SCORE, round_measures
+from daybook.models.dataset import (
+    CLASSIFICATION,
+    IN_TEST,
+    LABEL,
+    MOST_NUMERIC_CLASSES,
+    REGRESSION,
+    SCORE,
+    round_measures,
+    training_set,
+)
 from daybook.models.linear import TOP_FEATURES, TOP_FEATURES_DDL
 from daybook.models.numerics import Summary, largest_coefficients, logistic_classes
 from daybook.runtime import task_count
 
 _RESULT_DDL = (
-    "user_id bigint, target string, task string, n_train bigint, n_test bigint, r2 double, accuracy double, "
+    "target string, task string, n_train bigint, n_test bigint, r2 double, accuracy double, "
     f"top_features array<struct<{TOP_FEATURES_DDL}>>"
 )
 
 
-def fit_each_diary(training: DataFrame) -> DataFrame:
-    """Choose, fit and test each person's model on their own days, preferring scores to labels.
+def fit_each_diary(rated: DataFrame, key: str = "user_id") -> DataFrame:
+    """Choose, fit and test each diary's model on its own days, preferring scores to labels.
 
-    Someone who cannot be fitted or tested keeps their row, with null measures.
+    A diary that cannot be fitted or tested keeps its row, with null measures.
     """
-    schema = StructType.fromDDL(_RESULT_DDL)
+    schema = StructType([rated.schema[key], *StructType.fromDDL(_RESULT_DDL)])
     arrow_schema = to_arrow_schema(schema)
 
     def regress(features: np.ndarray, scores: np.ndarray, in_fit: np.ndarray, in_test: np.ndarray) -> dict:
@@ -46,13 +55,13 @@ def fit_each_diary(training: DataFrame) -> DataFrame:
 
     def fit_diary(days: pa.Table) -> pa.Table:
         target = SCORE if days[SCORE].null_count < len(days) else LABEL
-        rated = days.filter(days[target].is_valid()).sort_by("date")
-        features = np.column_stack([rated[name].to_numpy() for name in FEATURES])
-        ratings, in_test = rated[target].to_numpy(), rated["in_test"].to_numpy()
+        used = days.filter(days[target].is_valid()).sort_by("date")
+        features = np.column_stack([used[name].to_numpy() for name in FEATURES])
+        ratings, in_test = used[target].to_numpy(), used["in_test"].to_numpy()
         in_fit = ~in_test & np.isfinite(features).all(axis=1)
         is_scale = target == SCORE and len(np.unique(ratings)) > MOST_NUMERIC_CLASSES
         result = {
-            "user_id": days["user_id"][0].as_py(),
+            key: days[key][0].as_py(),
             "target": target,
             "task": REGRESSION if is_scale else CLASSIFICATION,
             "n_train": int(np.sum(~in_test)),
@@ -62,6 +71,6 @@ def fit_each_diary(training: DataFrame) -> DataFrame:
             result |= (regress if is_scale else classify)(features, ratings, in_fit, in_test)
         return pa.Table.from_pylist([result], arrow_schema)
 
-    days = training.selectExpr("user_id", "date", *FEATURES, SCORE, LABEL, "split_name = 'test' AS in_test")
-    diaries = days.repartition(task_count(training.sparkSession), "user_id").groupBy("user_id")
-    return round_measures(diaries.applyInArrow(fit_diary, schema))
+    training = training_set(rated.repartition(task_count(rated.sparkSession), key), [key])
+    inputs = training.selectExpr("* EXCEPT (split_name)", f"{IN_TEST} AS in_test")
+    return round_measures(inputs.groupBy(key).applyInArrow(fit_diary, schema))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from daybook.functions.splits import SEED
 from daybook.functions.sql import exprs
 from daybook.limits import DEFAULT_LIMITS, Limits
-from daybook.runtime import checkpoint
+from daybook.runtime import checkpoint, task_count
 from daybook.sources.tables import small_table
 
 SHARES = ("sleep_share", "steps_share", "exercise_share", "coffee_share", "water_share", "alcohol_share", "junk_share")
@@ -39,8 +39,7 @@ def assign_segments(profiles: DataFrame, n_segments: int = 4) -> DataFrame:
     alone, so that a rerun gives the same grouping whatever the order and files of the input.
     """
     spark = profiles.sparkSession
-    laid_out = profiles.repartition(spark.sparkContext.defaultParallelism, "user_id").sortWithinPartitions("user_id")
-    people = checkpoint(laid_out)
+    people = checkpoint(profiles.repartition(task_count(spark), F.xxhash64("user_id")).sortWithinPartitions("user_id"))
     examples = people.select(*SHARES).distinct().limit(n_segments + 1).collect()
     if len(examples) <= n_segments:
         ddl = ", ".join(f"{name} double" for name in SHARES) + ", segment int"

@@ -25,6 +25,11 @@ def day_value(metric: str, source: str | None = None) -> str:
     return f"{'sum' if metric in SUMMED_IN_DAY else 'max'}({source or metric})"
 
 
+def day_rating(rating: str, order: str = "note_id") -> str:
+    """The SQL aggregate for the last rating of a kind that a day's notes give; null if they give none."""
+    return f"max_by({rating}, {order}) FILTER (WHERE {RATING_GIVEN[rating]})"
+
+
 def per_day(dated: DataFrame, keys: Keys, *aggregates: str) -> DataFrame:
     """Aggregate notes per diary and day. Notes without a valid date drop out."""
     return dated.where("date IS NOT NULL").groupBy(*keys, "date").agg(*exprs(*aggregates))
@@ -42,10 +47,10 @@ def rollup_with_ratings(parsed: DataFrame, keys: Keys = USER) -> DataFrame:
     have no id. A rating column that the log lacks is null throughout.
     """
     ratings = []
-    for (rating, given), data_type in zip(RATING_GIVEN.items(), ("double", "string"), strict=True):
+    for rating, data_type in (("wellbeing", "double"), ("wellbeing_label", "string")):
         order = "note_id" if "note_id" in parsed.columns else rating
-        latest = f"max_by({rating}, {order}) FILTER (WHERE {given})" if rating in parsed.columns else "NULL"
-        ratings.append(f"cast({latest} AS {data_type}) AS {rating}")
+        value = day_rating(rating, order) if rating in parsed.columns else "NULL"
+        ratings.append(f"cast({value} AS {data_type}) AS {rating}")
     return per_day(parsed, keys, *_metrics_or_zero(), *ratings)
 
 

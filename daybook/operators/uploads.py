@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame
 
 from daybook.columns import require_columns
 from daybook.functions import csv_text, dates
+from daybook.functions.sql import quote
 
 UPLOAD_COLUMNS = ("file_id", "user_id", "file_name", "csv_text", "uploaded_at")
 
 # A file is a diary of its own. Its owner and time follow from its id and are carried along.
 FILE = ("file_id", "user_id", "uploaded_at")
 
+_DAY = dates.parse_day("entry.note_date")
+_NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
+
 
 def check_files(files: DataFrame) -> DataFrame:
     """Add each file's ``status``, its ``header`` and its ``entries`` of date, note and wellbeing text.
@@ -30,7 +34,7 @@ def check_files(files: DataFrame) -> DataFrame:
         "exists(body, fields -> size(fields) > size(header)) AS has_extra_fields",
         f"transform(body, fields -> {entry}) AS parsed_entries",
     )
-    date_status = dates.date_status("entry.note_date", dates.parse_day("entry.note_date"))
+    date_status = dates.date_status("entry.note_date", _DAY)
     status = f"""CASE WHEN NOT is_valid_utf8(csv_text) THEN 'bad_encoding'
                       WHEN header IS NULL THEN 'empty'
                       WHEN NOT (array_contains(header, 'date') AND array_contains(header, 'note')) THEN 'missing_column'
@@ -59,25 +63,34 @@ def rejected_files(checked: DataFrame) -> DataFrame:
     return checked.where("status <> 'ok'").selectExpr(*UPLOAD_COLUMNS, "status AS reason")
 
 
-def file_records(checked: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """One typed row per record of the usable files. Empty fields are null.
+def file_records(checked: DataFrame) -> DataFrame:
+    """One typed row per record of the usable files. Empty fields are null."""
+    entries = checked.where("status = 'ok'").selectExpr(*FILE, "posexplode(entries) AS (place, entry)")
+    return entries.selectExpr(*FILE, "place + 1L AS record_no", f"{_DAY} AS date", "entry.note", "entry.wellbeing")
+
+
+def rated_records(checked: DataFrame) -> DataFrame:
+    """The records as notes with a score or a label; a file without records gives one undated row.
 
-    With ``keep_empty_files``, a file that is only a header gives one row of nulls.
+    One word anywhere in a file's wellbeing column, even in an undated record, makes all of it labels.
     """
-    generator = "posexplode_outer" if keep_empty_files else "posexplode"
+    all_numbers = f"forall(entries, entry -> entry.wellbeing IS NULL OR entry.wellbeing RLIKE {quote(_NUMBER)})"
     return (
         checked.where("status = 'ok'")
-        .selectExpr(*FILE, f"{generator}(entries) AS (place, entry)")
+        .selectExpr(*FILE, "entries", f"{all_numbers} AS is_numeric")
+        .selectExpr(*FILE, "is_numeric", "posexplode_outer(entries) AS (note_id, entry)")
         .selectExpr(
             *FILE,
-            "place + 1L AS record_no",
-            f"{dates.parse_day('entry.note_date')} AS date",
-            "nullif(entry.note, '') AS note",
-            "nullif(entry.wellbeing, '') AS wellbeing",
+            "note_id",
+            f"{_DAY} AS date",
+            "entry.note",
+            "if(is_numeric, double(entry.wellbeing), NULL) AS wellbeing",
+            "if(is_numeric, NULL, entry.wellbeing) AS wellbeing_label",
         )
     )
 
 
 def _field(name: str) -> str:
-    """SQL for the text of a record's first field with that header name, or null."""
-    return csv_text.unquote(f"get(fields, int(array_position(header, '{name}')) - 1)")
+    """SQL for the text of a record's first field with that header name; null if it is empty or absent."""
+    text = csv_text.unquote(f"get(fields, int(array_position(header, '{name}')) - 1)")
+    return f"if({text} = '', NULL, {text})"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.jobs import note_log
 from daybook.operators import daily, goals, history, insights
+from daybook.plans.notes import slang_tolerant_extraction
 from daybook.rules import RULE_NAMES
 from daybook.runtime import work_folder
 from daybook.sources.tables import read_notes, read_table
@@ -51,6 +52,11 @@ def weekly_insights_markless(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.markless_reports(read_notes(spark, data_dir))
 
 
+def weekly_insights_tolerant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports from what notes mean, so that slang counts and plans, negations and repeats do not."""
+    return insights.weekly_reports(daily.add_features(daily.rollup(slang_tolerant_extraction(spark, data_dir))))
+
+
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many people six of the rules would reach under other limits."""
     return insights.threshold_sweep(week_stats(spark, data_dir), SWEPT_THRESHOLDS)

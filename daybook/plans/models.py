@@ -11,7 +11,7 @@ from daybook.sources.tables import read_notes, read_table, small_table
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated days with their 24 features and a repeatable 75/25 split."""
-    return dataset.training_set(read_notes(spark, data_dir))
+    return dataset.training_set(daily.rated_days(read_notes(spark, data_dir)))
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from daybook.columns import METRICS
 from daybook.functions.text import normalize
 from daybook.jobs import note_log
-from daybook.operators import audit, notes, tolerant
+from daybook.operators import audit, notes, repair, tolerant
 from daybook.operators.terms import load_vocabulary
 from daybook.runtime import work_folder
 from daybook.sources.tables import read_notes, read_table
@@ -19,6 +19,11 @@ def validate_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     return note_log.validate(read_table(spark, data_dir, "diary_notes"), work_folder(spark, "validation"))
 
 
+def date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day that each malformed date probably means, so that quarantined notes can be recovered."""
+    return repair.propose_dates(read_table(spark, data_dir, "diary_notes"))
+
+
 def normalize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text that patterns see, with Thai marks kept and with them lost."""
     return read_notes(spark, data_dir).select(

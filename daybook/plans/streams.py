@@ -1,4 +1,7 @@
-"""The streaming jobs, each backfilled from the stored tables in arrival order."""
+"""The streaming jobs, each backfilled from the stored tables in arrival order.
+
+The number of deliveries changes no result. Jobs that write several tables per batch take fewer.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +14,7 @@ from daybook.streaming.notifications import CoffeeAlerts, WarningNotifications
 
 def stream_parse_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated note with its metrics, appended exactly once despite redelivery."""
-    return ParsedNoteStream(spark, work_folder(spark, "parsed-notes")).backfill(data_dir)
+    return ParsedNoteStream(spark, work_folder(spark, "parsed-notes")).backfill(data_dir, n_deliveries=2)
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,23 +24,23 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's current streak, sleep deficit and rolling means."""
-    return LatestFeatureStream(spark, work_folder(spark, "latest-features")).backfill(data_dir)
+    return LatestFeatureStream(spark, work_folder(spark, "latest-features")).backfill(data_dir, n_deliveries=2)
 
 
 def stream_weekly_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's report, kept current as notes and their corrections arrive."""
-    return WeeklyReportStream(spark, work_folder(spark, "live-reports")).backfill(data_dir)
+    return WeeklyReportStream(spark, work_folder(spark, "live-reports")).backfill(data_dir, n_deliveries=2)
 
 
 def stream_warning_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warnings that newly applied, judged each night on what had arrived by then."""
-    return WarningNotifications(spark, work_folder(spark, "warnings")).backfill(data_dir)
+    return WarningNotifications(spark, work_folder(spark, "warnings")).backfill(data_dir, n_deliveries=2)
 
 
 def stream_goal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes that took a day's coffee over the person's limit."""
     goals = read_table(spark, data_dir, "user_goals")
-    return CoffeeAlerts(spark, work_folder(spark, "coffee-alerts"), goals).backfill(data_dir)
+    return CoffeeAlerts(spark, work_folder(spark, "coffee-alerts"), goals).backfill(data_dir, n_deliveries=2)
 
 
 def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +50,9 @@ def stream_arrival_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_workout_heart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Workout notes paired with the wearer's heart rates from the six hours before."""
-    return WorkoutHeartRates(spark, work_folder(spark, "heart-rates")).backfill(data_dir)
+    return WorkoutHeartRates(spark, work_folder(spark, "heart-rates")).backfill(data_dir, n_deliveries=2)
 
 
 def stream_csv_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report of each person's newest usable upload."""
-    return CsvInbox(spark, work_folder(spark, "csv-inbox")).backfill(data_dir)
+    return CsvInbox(spark, work_folder(spark, "csv-inbox")).backfill(data_dir, n_deliveries=2)

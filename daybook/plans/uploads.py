@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs import csv_diaries
+from daybook.jobs import csv_diaries, training
 from daybook.models.dataset import select_file_tasks
 from daybook.operators.uploads import check_files
 from daybook.runtime import work_folder
@@ -38,3 +38,8 @@ def diary_reupload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded diary's ratings call for regression, classification or no model."""
     return select_file_tasks(check_files(read_uploads(spark, data_dir)))
+
+
+def diary_csv_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and test a wellbeing model for every uploaded diary that has ratings."""
+    return training.train_each_file(read_uploads(spark, data_dir), work_folder(spark, "file-models"))

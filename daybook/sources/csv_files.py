@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook.columns import require_columns
+from daybook.sources import storage
 
 # RFC 4180. Spark's defaults escape with a backslash and trim fields on writing.
 _DIALECT = {
@@ -55,7 +56,7 @@ def read_note_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Write CSV files with headers to ``<folder>/<name>`` in place of an earlier export; return that path."""
-    path = f"{folder}/{name}"
+    path = storage.claim(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").options(**_DIALECT).csv(path)
     return path
 

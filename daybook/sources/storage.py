@@ -24,6 +24,24 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> str:
+    """The path ``<folder>/<name>``, once it is certain that writing there replaces only a job's own output.
+
+    The first run leaves a marker beside the table. Anything that is there without one is left alone.
+    """
+    path, marker = f"{folder}/{name}", f"{folder}/_written/{name}"
+    if not _exists(spark, marker):
+        if _exists(spark, path):
+            raise FileExistsError(f"{path} was not written by a daybook job and will not be replaced")
+        touch(spark, marker)
+    return path
+
+
+def _exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _open(spark, location)
+    return file_system.exists(path)
+
+
 def _open(spark: SparkSession, location: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from daybook.columns import require_columns
 from daybook.sources import storage
 
 NOTE_CONTENT_DDL = "note_date string, note string, wellbeing double, wellbeing_label string"
@@ -26,6 +27,7 @@ SCHEMAS = {
     "intent_reviews": "review_id bigint, note_id bigint, intent string",
     "vocabulary_terms": "term_id bigint, pattern_name string, term_kind string, term string, factor double",
 }
+_OPTIONAL_COLUMNS = ("wellbeing", "wellbeing_label", "file_name")
 
 # Spark gives a scan task at least the first amount by default, and matching that much text takes
 # seconds. The second is about the least text that pays for a task of its own.
@@ -35,7 +37,14 @@ _WORTH_A_TASK_BYTES = 256 << 10
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table stored at ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_as(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_as(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Parquet files with the schema of an input table. Only the ratings and file names may be absent."""
+    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
+    require_columns(spark.read.parquet(path), *(column for column in rows.columns if column not in _OPTIONAL_COLUMNS))
+    return rows
 
 
 def read_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +70,8 @@ def spread(scan: DataFrame) -> DataFrame:
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write the table ``<folder>/<name>`` in place of an earlier one, and return its stored rows."""
-    path = f"{folder}/{name}"
+    """Write the table ``<folder>/<name>`` in place of an earlier run's, and return its stored rows."""
+    path = storage.claim(rows.sparkSession, folder, name)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

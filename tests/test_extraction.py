@@ -6,8 +6,9 @@ import pytest
 
 from daybook.columns import METRICS
 from daybook.functions.vocabulary import BUILT_IN, Term
-from daybook.operators import audit, notes
+from daybook.operators import audit, notes, repair
 from daybook.operators.terms import load_vocabulary
+from daybook.sources.tables import read_notes
 from tests.support import assert_same_rows, column, day, diary, note, note_log, setting, table
 
 DEFAULTS = dict.fromkeys(METRICS) | {"coffee_cups": 0, "alcohol_units": 0, "junk_food": 0}
@@ -155,9 +156,31 @@ def test_other_date_formats_and_typed_dates(spark):
 
 
 @pytest.mark.parametrize("absent", ["note_date", "note"])
-def test_required_columns(spark, absent):
-    with pytest.raises(ValueError, match=absent):
-        notes.validate_notes(diary(spark, "x").drop(absent))
+def test_required_columns(spark, folder, absent):
+    incomplete = diary(spark, "x").drop(absent)
+    with pytest.raises(ValueError, match="missing required"):
+        notes.validate_notes(incomplete)
+    incomplete.write.parquet(f"{folder}/diary_notes.parquet")
+    with pytest.raises(ValueError, match="missing required"):
+        read_notes(spark, folder)
+
+
+def test_malformed_dates_are_read_near_their_arrival(spark):
+    expected = {
+        "๒๐๒๔-๐๒-๒๙": ("2024-02-29", "year_first"),
+        "2567-02-29": ("2024-02-29", "year_first"),
+        "2024/3/1 Evening": ("2024-03-01", "year_first"),
+        "20240215": ("2024-02-15", "compact"),
+        "01/03/2567": ("2024-03-01", "day_first"),
+        "02/25/2024": ("2024-02-25", "month_first"),
+        "02/12/2024": ("2024-02-12", "month_first"),
+        " Yesterday!": ("2024-03-01", "relative"),
+        "วันนี้": ("2024-03-02", "relative"),
+    }
+    hopeless = dict.fromkeys(("2024-02-30", "2024-02", "01/01/1999", "soon"), (None, None))
+    rows = [note(0, 61, "", note_date=typed) for typed in (*expected, *hopeless, "2024-03-01", None)]
+    found = repair.propose_dates(note_log(spark, *rows, *rows)).selectExpr("note_date", "string(proposed_date)", "layout")
+    assert_same_rows(found.collect(), [(typed, *reading) for typed, reading in (expected | hopeless).items()])
 
 
 def test_cross_topic_numbers(spark):

@@ -39,6 +39,15 @@ def test_a_rerun_replaces_the_table_and_nothing_else(spark, folder, job):
     assert bystander.exists()
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, folder):
+    theirs = Path(folder, "reports", "annual.txt")
+    theirs.parent.mkdir(parents=True)
+    theirs.write_text("not the job's")
+    with pytest.raises(FileExistsError, match="reports"):
+        note_log.build_reports(diary(spark, "a"), folder)
+    assert theirs.exists()
+
+
 def test_the_csv_export_loses_no_digit(spark, folder):
     log = diary(spark, "sleep 7.1 h water 1.1 l", "sleep 0.000001 h water 123456789012 ml", "sleep 6.2 h")
     exported = note_log.export_features(log, folder)

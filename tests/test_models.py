@@ -11,10 +11,11 @@ from daybook.columns import FEATURES, METRICS
 from daybook.jobs import training
 from daybook.models import dataset, linear, logistic, numerics, segments, suggestions
 from daybook.models.linear import LinearModel
+from daybook.operators.daily import rated_days
 from daybook.operators.notes import with_text
 from daybook.plans import models, models_sql, steps
 from daybook.sources.tables import read_notes, read_table, small_table
-from tests.support import assert_same_rows, column, connect, goal, logged, note, note_log, setting, table
+from tests.support import assert_same_rows, column, connect, day, goal, logged, note, note_log, setting, table, upload
 
 COLUMNS = list(FEATURES)
 DAY = ["user_id", "date"]
@@ -94,7 +95,7 @@ def test_regression_equals_the_pseudo_inverse(spark, tables):
 
 
 def test_collinear_features_share_a_planted_coefficient_across_many_tasks(spark, small_data_dir):
-    days = dataset.model_days(read_notes(spark, small_data_dir)).repartition(13)
+    days = dataset.model_days(rated_days(read_notes(spark, small_data_dir))).repartition(13)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "10"):
         model = linear.fit(days.withColumn("wellbeing", F.expr("10 + 5 * sleep_hours + 0.002 * steps")))
     assert model.intercept == pytest.approx(10)
@@ -118,7 +119,7 @@ def test_the_saved_model_scores_the_unrated_days(spark, data_dir, folder):
     training.train_regression(notes, folder)
     assert LinearModel.load(spark, folder).features == FEATURES
     _, predict = pseudo_inverse_fit(sides(rated(data_dir, "wellbeing"))[0])
-    expected = predict(in_order(dataset.model_days(notes).where("wellbeing IS NULL")))
+    expected = predict(in_order(dataset.model_days(rated_days(notes)).where("wellbeing IS NULL")))
     for scored in (training.score_unrated_days(notes, f"{folder}-later", folder), models.score_unrated_days(spark, data_dir)):
         assert in_order(scored).predicted.to_numpy() == pytest.approx(expected)
 
@@ -187,12 +188,12 @@ def test_up_to_three_distinct_scores_are_classes(spark, folder, scores, expected
 
 
 def test_numeric_classes_are_coded_in_numeric_order(spark):
-    codes = dataset.encode_labels(dataset.training_set(rated_log(spark, [100.0, 5.0, 10.0])), "wellbeing")
-    assert column(codes, "wellbeing", "label_code") == [5, 10, 100]
+    days = dataset.training_set(rated_days(rated_log(spark, [100.0, 5.0, 10.0])))
+    assert column(dataset.encode_labels(days, "wellbeing"), "wellbeing", "label_code") == [5, 10, 100]
 
 
 def test_logistic_coefficients_are_given_in_the_original_features(spark):
-    days = dataset.training_set(rated_log(spark, ["bad", "good"], "wellbeing_label"))
+    days = dataset.training_set(rated_days(rated_log(spark, ["bad", "good"], "wellbeing_label")))
     rows = logistic.raw_coefficients(logistic.fit(days, "wellbeing_label")).collect()
     weights = {row.feature: row.coefficient for row in rows if row.label == "good"}
     assert len(rows) == len(weights) == len(FEATURES)
@@ -219,6 +220,23 @@ def test_each_diary_gets_the_model_that_it_would_get_alone(spark, tables, folder
     assert spark.read.parquet(f"{folder}/top_features").count() == 10 * fitted
 
 
+def test_each_file_is_fitted_for_its_own_task(spark, folder):
+    def csv_text(ratings):
+        records = (f"{day(n)},sleep {3 + 2 * (n % len(ratings))} h,{ratings[n % len(ratings)]}" for n in range(120))
+        return "\n".join(["date,note,wellbeing", *records])
+
+    texts = [csv_text([10, 20, 30, 40]), csv_text([10, 20, 30, "fine"]), csv_text([""]), "not a diary"]
+    files = table(spark, "diary_files", [upload(number, text) for number, text in enumerate(texts)])
+    found = training.train_each_file(files, folder).orderBy("file_id").drop("n_train", "n_test").collect()
+    assert found == [(0, "wellbeing", "regression", 1, None), (1, "wellbeing_label", "classification", None, 1)]
+
+
+def test_two_labels_on_identical_days_give_the_commoner_one(spark, folder):
+    rows = [note(n, 0, None, user_id=n, wellbeing_label="ok" if n % 3 else "bad") for n in range(60)]
+    predictions = training.train_classifier(note_log(spark, *rows), folder)
+    assert {row.predicted_label for row in predictions.collect()} == {"ok"}
+
+
 def test_a_diary_with_a_new_label_every_day_can_be_fitted():
     features = np.random.default_rng(0).normal(size=(300, len(FEATURES))) * np.geomspace(1, 3000, len(FEATURES))
     assert list(numerics.logistic_classes(features, np.arange(300), features)) == list(range(300))

@@ -8,9 +8,10 @@ from daybook.columns import METRICS
 from daybook.functions.vocabulary import BUILT_IN, Term
 from daybook.models.intent import final_verdicts
 from daybook.operators.tolerant import tolerant_metrics
-from daybook.plans import notes
+from daybook.plans import insights, notes
+from daybook.rules import MESSAGE_SEPARATOR, SECTION_PREFIXES
 from daybook.sources.tables import read_table
-from tests.support import diary, note, note_log
+from tests.support import diary, note, note_log, write_tables
 from tests.test_extraction import DEFAULTS
 
 # Ways of writing an amount: the metric, the amounts to draw from, and phrases with the factor of their unit.
@@ -96,6 +97,13 @@ def test_a_repeated_row_counts_once(spark):
     assert [found.alcohol_units for found in tolerant_metrics(note_log(spark, row, row)).collect()] == [2]
 
 
+def test_reports_can_be_built_on_what_notes_mean(spark, tmp_path):
+    text = "slept 8 hrs, 9k steps, 40 min jog, 2 litres of water, no coffee. tomorrow: coffee 9 cups"
+    data_dir = write_tables(tmp_path, {"diary_notes": [note(offset, offset, text) for offset in range(7)]})
+    (line,) = insights.weekly_insights_tolerant(spark, data_dir).first().report.split("\n")
+    assert line.startswith(SECTION_PREFIXES["highlight"]) and line.count(MESSAGE_SEPARATOR) == 2
+
+
 def test_planted_amounts_are_recovered(spark):
     rng = random.Random(5)
     cases = {}
