@@ -96,7 +96,7 @@ def segment_people(notes: DataFrame, output: str) -> DataFrame:
 def classify_intents(notes: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
     """Fit and save the intent ``model``; write every note's intent to ``intents``, and the test ``accuracy``."""
     verdicts = write_table(intent.final_verdicts(reviews), output, "verdicts")
-    examples = notes.join(verdicts.where(IN_TRAINING), "note_id").select("note_id", "note", "intent").distinct()
+    examples = notes.dropDuplicates(["note_id"]).join(verdicts.where(IN_TRAINING), "note_id")
     classifier = intent.fit(checkpoint(with_text(examples).select("text", "intent")))
     if classifier:
         classifier.save(output)

@@ -1,13 +1,14 @@
 """Judgements that depend on the order in which notes arrived."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from daybook.columns import FRAME_DAYS, METRICS, USER, USER_DAY
 from daybook.functions.sql import BEFORE, SO_FAR, exprs, one_row_each, over, quote
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily, insights
 from daybook.rules import WARNING_NAMES
-from daybook.runtime import task_count
+from daybook.runtime import checkpoint, task_count
 
 # The metrics that the warnings look at.
 WARNING_METRICS = ("sleep_hours", "steps", "coffee_cups", "water_ml")
@@ -15,34 +16,39 @@ WARNING_METRICS = ("sleep_hours", "steps", "coffee_cups", "water_ml")
 # The oldest day of the report window has a rolling frame of its own.
 DAYS_THAT_MATTER = insights.REPORT_DAYS + FRAME_DAYS - 1
 
-_MINUTE = "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', received_at)"
+# Ever finer stretches of the order of arrival: a minute, then a block of ids sent at one moment.
+_STRETCHES = (
+    "timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', received_at)",
+    "struct(received_at, shiftright(note_id, 12) AS id_block)",
+)
 
 
 def first_over_limit(coffees: DataFrame, days: DataFrame) -> DataFrame:
     """Per person and day, the first of ``coffees`` that lifts the total over the day's limit.
 
-    ``days`` gives each day's ``coffee_limit`` and the ``earlier_cups`` counted before these notes.
-    Totals per minute of arrival find the minute that crosses, and only its notes are put in
-    order, so no task has to sort all notes of a crowded day.
+    ``days`` gives each day's ``coffee_limit`` and the ``cups_before`` these notes. Totals per
+    stretch of arrivals narrow down where the limit is crossed, and only the notes of the last
+    stretch are put in order, so no task has to sort all notes of a crowded day.
     """
-    timed = coffees.selectExpr("*", f"{_MINUTE} AS minute")
-    earlier_minutes = f"coalesce(sum(cups) {over(USER_DAY, BEFORE, 'minute')}, 0)"
-    crossings = (
-        timed.groupBy(*USER_DAY, "minute")
-        .agg(*exprs("sum(coffee_cups) AS cups"))
-        .join(days, list(USER_DAY))
-        .selectExpr("*", f"earlier_cups + {earlier_minutes} AS cups_before")
-        .where("cups_before <= coffee_limit AND cups_before + cups > coffee_limit")
-    )
-    minute = [*USER_DAY, "minute"]
-    in_order = over(minute, SO_FAR, "received_at, note_id")
+    for stretch in _STRETCHES:
+        coffees = coffees.withColumn("stretch", F.expr(stretch))
+        earlier = f"cups_before + coalesce(sum(cups) {over(USER_DAY, BEFORE, 'stretch')}, 0)"
+        crossings = checkpoint(
+            coffees.groupBy(*USER_DAY, "stretch")
+            .agg(*exprs("sum(coffee_cups) AS cups"))
+            .join(days, list(USER_DAY))
+            .withColumn("cups_before", F.expr(earlier))
+            .where("cups_before <= coffee_limit AND cups_before + cups > coffee_limit")
+            .drop("cups")
+        )
+        narrowed = coffees.join(crossings, [*USER_DAY, "stretch"])
+        coffees, days = narrowed.select(*coffees.columns), crossings.drop("stretch")
+    in_order = over(USER_DAY, SO_FAR, "note_id")
     return (
-        timed.join(crossings, minute)
-        .selectExpr("*", f"cups_before + sum(coffee_cups) {in_order} AS cups_so_far")
+        narrowed.selectExpr("*", f"cups_before + sum(coffee_cups) {in_order} AS cups_so_far")
         .where("cups_so_far > coffee_limit")
-        .selectExpr("*", f"row_number() {in_order} AS place")
-        .where("place = 1")
-        .select(*USER_DAY, "note_id", "received_at", "cups_so_far", "coffee_limit")
+        .groupBy(*USER_DAY, "received_at", "coffee_limit")
+        .agg(*exprs("min(note_id) AS note_id", "min(cups_so_far) AS cups_so_far"))
     )
 
 

@@ -1,13 +1,12 @@
 """Streams that tell people something once. They expect notes in the order of ``received_at``."""
 
 import datetime as dt
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import USER, USER_DAY
 from daybook.functions.sql import exprs
-from daybook.limits import DEFAULT_LIMITS, PersonalLimits
+from daybook.limits import PersonalLimits
 from daybook.operators import alerts, daily
 from daybook.operators.goals import with_goals
 from daybook.operators.notes import parse_notes
@@ -27,6 +26,8 @@ class CoffeeAlerts(StreamJob):
         super().__init__(spark, folder)
         note = "user_id bigint, date date, note_id bigint, received_at timestamp_ntz"
         self.coffees = AppendTable(spark, f"{folder}/coffees", f"{note}, coffee_cups double")
+        total = "user_id bigint, date date, cups_before double, cups double"
+        self.totals = UpsertTable(spark, f"{folder}/totals", total, USER_DAY)
         self.alerts = AppendTable(spark, f"{folder}/alerts", f"{note}, cups_so_far double, coffee_limit double")
         self._goals = goals
 
@@ -36,16 +37,16 @@ class CoffeeAlerts(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows.where("date IS NOT NULL AND coffee_cups > 0")) as coffees:
             fresh = append_unseen(self.coffees, coffees, batch, "note_id", Period.of(coffees, "received_at"))
-        touched = fresh.select(*USER_DAY).distinct()
-        earlier = self.coffees.read(before=batch).join(touched, list(USER_DAY), "left_semi")
-        totals = (
-            earlier.unionByName(touched, allowMissingColumns=True)
-            .groupBy(*USER_DAY)
-            .agg(*exprs("coalesce(sum(coffee_cups), 0) AS earlier_cups"))
+        arrived = fresh.groupBy(*USER_DAY).agg(*exprs("sum(coffee_cups) AS new_cups"))
+        stored = self.totals.lookup(fresh.select(*USER_DAY).distinct(), before=batch)
+        totals = arrived.join(stored, list(USER_DAY), "left").selectExpr(
+            *USER_DAY, "coalesce(cups, 0) AS cups_before", "coalesce(cups, 0) + new_cups AS cups"
+        )
+        days = with_goals(self.totals.write(totals, batch), self._goals, ["coffee_cups"]).selectExpr(
+            *USER_DAY, "cups_before", f"{PersonalLimits().sql('coffee_cups')} AS coffee_limit"
         )
-        limit = PersonalLimits(**asdict(DEFAULT_LIMITS)).sql("coffee_cups")
-        days = with_goals(totals, self._goals, ["coffee_cups"]).selectExpr("*", f"{limit} AS coffee_limit")
         self.alerts.write(alerts.first_over_limit(fresh, days), batch)
+        self.totals.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.alerts.read()

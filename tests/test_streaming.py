@@ -113,6 +113,13 @@ def test_a_redelivered_coffee_raises_no_alert(spark, folder):
     assert job.result().collect() == [(1, day(0), 2, moment(9), 3, 2)]
 
 
+def test_the_crossing_note_is_found_in_a_crowded_minute(spark, folder):
+    job = CoffeeAlerts(spark, folder, table(spark, "user_goals", [goal(1, "coffee_cups", 14_000.5, 0)]))
+    moments = (moment(0), moment(0).replace(second=30))
+    deliver(job, [note(number, 0, "coffee 1 cup", received_at=moments[number % 2]) for number in range(20_000)])
+    assert job.result().collect() == [(1, day(0), 8001, moments[1], 14_001, 14_000.5)]
+
+
 def test_a_day_is_only_judged_once_it_is_over(spark, folder):
     job = WarningNotifications(spark, folder)
     deliver(job, [note(1, 0, "sleep 5 h"), note(2, 1, "nothing on sleep yet")])
