@@ -1,6 +1,7 @@
 """The command line: ``python -m daybook <command> --input ... --output ...``."""
 
 import argparse
+import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,6 +12,7 @@ from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.jobs import csv_diaries, note_log, training
 from daybook.jobs.corrections import FeatureStore, NoteStore
 from daybook.limits import LIMIT_NAMES, Limits
+from daybook.operators import daily
 from daybook.operators.insights import REPORT_DAYS
 from daybook.operators.terms import load_vocabulary
 from daybook.plans import days, insights, models, notes, population, steps, streams, uploads
@@ -58,21 +60,37 @@ class Run:
     def vocabulary(self) -> Vocabulary:
         return load_vocabulary(self.table("terms")) if self.options.terms else BUILT_IN
 
-    def follow(self, job: StreamJob, *streams: DataFrame) -> None:
-        job.start(*streams, every=self.options.every).awaitTermination()
+    def settings(self) -> dict:
+        return {"limits": self.limits(), "vocabulary": self.vocabulary()}
 
-    def follow_notes(self, job: StreamJob, *other_folders: str) -> None:
+    def rated_days(self) -> DataFrame:
+        return daily.rated_days(self.notes(), vocabulary=self.vocabulary())
+
+    def follow(self, job: StreamJob, *other_folders: str) -> None:
         folders = zip((self.options.input, *other_folders), job.inputs, strict=True)
-        self.follow(job, *(watch_table(self.spark, folder, name) for folder, name in folders))
+        inputs = (watch_table(self.spark, folder, name, self.options.max_files) for folder, name in folders)
+        job.start(*inputs, every=self.options.every).awaitTermination()
 
 
 @dataclass(frozen=True)
 class Command:
     """What a command does, and the options that it takes besides ``--input`` and ``--output``."""
 
-    help: str
-    action: Callable[[Run], object]
-    options: tuple[str, ...] = ()
+    action: Callable[[Run], None]
+    options: tuple[str, ...]
+
+
+COMMANDS: dict[str, Command] = {}
+
+
+def command(name: str, *options: str) -> Callable:
+    """Register a function as a command. Its docstring is the help text."""
+
+    def register(action: Callable[[Run], None]) -> Callable[[Run], None]:
+        COMMANDS[name] = Command(action, options)
+        return action
+
+    return register
 
 
 def _limit(setting: str) -> tuple[str, float]:
@@ -95,191 +113,231 @@ _OPTIONS = {
     "--goals": {"required": True, "help": "Parquet personal goals"},
     "--model": {"help": "output folder of an earlier train-regression; without it, a model is fitted first"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; without it, stop once caught up"},
+    "--max-files": {"type": int, "help": "most new files per micro-batch"},
+    "--check-through": {"type": dt.date.fromisoformat, "metavar": "DAY", "help": "treat this day as over at the end"},
 }
-_TUNING = ("--limit", "--terms")
-
-COMMANDS = {
-    "csv-report": Command(
-        "features, preview and report for every CSV diary in a folder",
-        lambda run: csv_diaries.report_files(
-            run.files(), run.output, run.options.window_days, run.limits(), run.vocabulary()
-        ),
-        ("--window-days", *_TUNING),
-    ),
-    "csv-validate": Command(
-        "say of every CSV diary in a folder whether it can be used",
-        lambda run: csv_diaries.validate_files(run.files(), run.output),
-    ),
-    "csv-import": Command(
-        "add the new CSV diaries of a folder to a note table",
-        lambda run: csv_diaries.ImportedNotes(run.spark, run.output).add(run.files()),
-    ),
-    "csv-upsert": Command(
-        "upsert the CSV diaries of a folder into a daily table",
-        lambda run: csv_diaries.UploadedDays(run.spark, run.output, run.vocabulary()).add(run.files()),
-        ("--terms",),
-    ),
-    "csv-train": Command(
-        "fit and test a wellbeing model for every CSV diary in a folder",
-        lambda run: training.train_each_file(run.files(), run.output),
-    ),
-    "validate": Command(
-        "check a note log and quarantine malformed dates",
-        lambda run: note_log.validate(run.table("input"), run.output, run.options.strict),
-        ("--strict",),
-    ),
-    "features": Command(
-        "build the daily feature table of a note log",
-        lambda run: note_log.build_features(run.notes(), run.output, run.limits(), run.vocabulary(), run.options.strict),
-        ("--format", "--strict", *_TUNING),
-    ),
-    "export": Command(
-        "save the daily feature table as CSV",
-        lambda run: note_log.export_features(run.notes(), run.output, run.limits(), run.vocabulary()),
-        ("--format", *_TUNING),
-    ),
-    "report": Command(
-        "write each person's report",
-        lambda run: note_log.build_reports(
-            run.notes(), run.output, run.options.window_days, run.limits(), run.vocabulary(), run.options.strict
-        ),
-        ("--format", "--window-days", "--strict", *_TUNING),
-    ),
-    "history": Command(
-        "write the rules for every logged day",
-        lambda run: note_log.build_history(run.notes(), run.output, run.limits(), run.vocabulary()),
-        ("--format", *_TUNING),
-    ),
-    "cards": Command(
-        "write each person's dashboard cards",
-        lambda run: note_log.build_cards(run.notes(), run.output, run.vocabulary()),
-        ("--format", "--terms"),
-    ),
-    "wearables": Command(
-        "join logged days with device readings",
-        lambda run: note_log.merge_wearables(run.notes(), run.table("readings"), run.output, run.vocabulary()),
-        ("--format", "--readings", "--terms"),
-    ),
-    "load-notes": Command(
-        "add notes to a stored note log",
-        lambda run: NoteStore(run.spark, run.output).load(run.table("input")),
-    ),
-    "edit-notes": Command(
-        "merge edits into a stored note log",
-        lambda run: NoteStore(run.spark, run.output).apply(run.table("input")),
-    ),
-    "load-features": Command(
-        "add notes to a stored feature table",
-        lambda run: FeatureStore(run.spark, run.output).load(run.table("input")),
-    ),
-    "refresh-features": Command(
-        "bring a stored feature table up to date with edits",
-        lambda run: FeatureStore(run.spark, run.output).apply(run.table("input")),
-    ),
-    "train": Command(
-        "choose, fit and test the pooled wellbeing models",
-        lambda run: training.train_baseline(run.notes(), run.output),
-        ("--format",),
-    ),
-    "train-regression": Command(
-        "fit and save the pooled linear model",
-        lambda run: training.train_regression(run.notes(), run.output),
-        ("--format",),
-    ),
-    "train-classifier": Command(
-        "fit, save and test the pooled logistic model",
-        lambda run: training.train_classifier(run.notes(), run.output),
-        ("--format",),
-    ),
-    "train-per-diary": Command(
-        "fit and test one model per person",
-        lambda run: training.train_each_diary(run.notes(), run.output),
-        ("--format",),
-    ),
-    "train-forecast": Command(
-        "fit and save the next-day model",
-        lambda run: training.train_forecast(run.notes(), run.output),
-        ("--format",),
-    ),
-    "score": Command(
-        "predict the days that have no score",
-        lambda run: training.score_unrated_days(run.notes(), run.output, run.options.model),
-        ("--format", "--model"),
-    ),
-    "segments": Command(
-        "cluster people into lifestyles",
-        lambda run: training.segment_people(run.notes(), run.output),
-        ("--format",),
-    ),
-    "intents": Command(
-        "classify notes as logs, plans, questions or chatter",
-        lambda run: training.classify_intents(run.table("input"), run.table("reviews"), run.output),
-        ("--reviews",),
-    ),
-    "watch-csv": Command(
-        "keep the report of each person's newest CSV diary in an inbox",
-        lambda run: run.follow(
-            CsvInbox(run.spark, run.output), csv_files.watch_upload_folder(run.spark, run.options.input)
-        ),
-        ("--every",),
-    ),
-    "watch-notes": Command(
-        "parse arriving notes into a table, each once",
-        lambda run: run.follow_notes(ParsedNoteStream(run.spark, run.output)),
-        ("--every",),
-    ),
-    "watch-arrivals": Command(
-        "count arriving notes and their faults by the hour",
-        lambda run: run.follow_notes(ArrivalMonitor(run.spark, run.output)),
-        ("--every",),
-    ),
-    "watch-days": Command(
-        "keep the daily metrics current",
-        lambda run: run.follow_notes(DailyRollupStream(run.spark, run.output)),
-        ("--every",),
-    ),
-    "watch-features": Command(
-        "keep each person's latest features current",
-        lambda run: run.follow_notes(LatestFeatureStream(run.spark, run.output)),
-        ("--every",),
-    ),
-    "watch-reports": Command(
-        "keep the reports current as notes and edits arrive",
-        lambda run: run.follow_notes(WeeklyReportStream(run.spark, run.output), run.options.edits),
-        ("--edits", "--every"),
-    ),
-    "watch-warnings": Command(
-        "notify people of warnings that newly apply",
-        lambda run: run.follow_notes(WarningNotifications(run.spark, run.output)),
-        ("--every",),
-    ),
-    "watch-coffee": Command(
-        "alert people who go over their coffee limit",
-        lambda run: run.follow_notes(CoffeeAlerts(run.spark, run.output, run.table("goals"))),
-        ("--goals", "--every"),
-    ),
-    "watch-workouts": Command(
-        "pair workout notes with heart rates",
-        lambda run: run.follow_notes(WorkoutHeartRates(run.spark, run.output), run.options.readings),
-        ("--readings", "--every"),
-    ),
-    "query": Command(
-        "run a named query on a folder of input tables and store its result",
-        lambda run: write_table(QUERIES[run.options.name](run.spark, run.options.input), run.output, run.options.name),
-        ("name",),
-    ),
-}
+_SETTINGS = ("--limit", "--terms")
+_STREAMING = ("--every", "--max-files", *_SETTINGS)
+
+
+@command("csv-report", "--window-days", *_SETTINGS)
+def _csv_report(run: Run) -> None:
+    """Write features, a preview and a report for every CSV diary in a folder."""
+    csv_diaries.report_files(run.files(), run.output, run.options.window_days, **run.settings())
+
+
+@command("csv-validate")
+def _csv_validate(run: Run) -> None:
+    """Say of every CSV diary in a folder whether it can be used."""
+    csv_diaries.validate_files(run.files(), run.output)
+
+
+@command("csv-import")
+def _csv_import(run: Run) -> None:
+    """Add the new CSV diaries of a folder to a note table."""
+    csv_diaries.ImportedNotes(run.spark, run.output).add(run.files())
+
+
+@command("csv-upsert", "--terms")
+def _csv_upsert(run: Run) -> None:
+    """Upsert the CSV diaries of a folder into a daily table."""
+    csv_diaries.UploadedDays(run.spark, run.output, run.vocabulary()).add(run.files())
+
+
+@command("csv-train", "--terms")
+def _csv_train(run: Run) -> None:
+    """Fit and test a wellbeing model for every CSV diary in a folder."""
+    training.train_each_file(run.files(), run.output, run.vocabulary())
+
+
+@command("validate", "--strict")
+def _validate(run: Run) -> None:
+    """Check a note log and quarantine malformed dates."""
+    note_log.validate(run.table("input"), run.output, run.options.strict)
+
+
+@command("features", "--format", "--strict", *_SETTINGS)
+def _features(run: Run) -> None:
+    """Build the daily feature table of a note log."""
+    note_log.build_features(run.notes(), run.output, strict=run.options.strict, **run.settings())
+
+
+@command("export", "--format", *_SETTINGS)
+def _export(run: Run) -> None:
+    """Save the daily feature table as CSV."""
+    note_log.export_features(run.notes(), run.output, **run.settings())
+
+
+@command("report", "--format", "--window-days", "--strict", *_SETTINGS)
+def _report(run: Run) -> None:
+    """Write each person's report."""
+    options = run.options
+    note_log.build_reports(run.notes(), run.output, options.window_days, strict=options.strict, **run.settings())
+
+
+@command("history", "--format", *_SETTINGS)
+def _history(run: Run) -> None:
+    """Write the rules for every logged day."""
+    note_log.build_history(run.notes(), run.output, **run.settings())
+
+
+@command("cards", "--format", "--terms")
+def _cards(run: Run) -> None:
+    """Write each person's dashboard cards."""
+    note_log.build_cards(run.notes(), run.output, run.vocabulary())
+
+
+@command("wearables", "--format", "--terms", "--readings")
+def _wearables(run: Run) -> None:
+    """Join logged days with device readings."""
+    note_log.merge_wearables(run.notes(), run.table("readings"), run.output, run.vocabulary())
+
+
+@command("load-notes")
+def _load_notes(run: Run) -> None:
+    """Add notes to a stored note log."""
+    NoteStore(run.spark, run.output).load(run.table("input"))
+
+
+@command("edit-notes")
+def _edit_notes(run: Run) -> None:
+    """Merge edits into a stored note log."""
+    NoteStore(run.spark, run.output).apply(run.table("input"))
+
+
+@command("load-features", *_SETTINGS)
+def _load_features(run: Run) -> None:
+    """Add notes to a stored feature table."""
+    FeatureStore(run.spark, run.output, **run.settings()).load(run.table("input"))
+
+
+@command("refresh-features", *_SETTINGS)
+def _refresh_features(run: Run) -> None:
+    """Bring a stored feature table up to date with edits; give the settings that it was loaded with."""
+    FeatureStore(run.spark, run.output, **run.settings()).apply(run.table("input"))
+
+
+@command("train", "--format", "--terms")
+def _train(run: Run) -> None:
+    """Choose, fit and test the pooled wellbeing models."""
+    training.train_baseline(run.rated_days(), run.output)
+
+
+@command("train-regression", "--format", "--terms")
+def _train_regression(run: Run) -> None:
+    """Fit and save the pooled linear model."""
+    training.train_regression(run.rated_days(), run.output)
+
+
+@command("train-classifier", "--format", "--terms")
+def _train_classifier(run: Run) -> None:
+    """Fit, save and test the pooled logistic model."""
+    training.train_classifier(run.rated_days(), run.output)
+
+
+@command("train-per-diary", "--format", "--terms")
+def _train_per_diary(run: Run) -> None:
+    """Fit and test one model per person."""
+    training.train_each_diary(run.rated_days(), run.output)
+
+
+@command("train-forecast", "--format", "--terms")
+def _train_forecast(run: Run) -> None:
+    """Fit and save the next-day model."""
+    training.train_forecast(run.rated_days(), run.output)
+
+
+@command("segments", "--format", "--terms")
+def _segments(run: Run) -> None:
+    """Cluster people into lifestyles."""
+    training.segment_people(run.rated_days(), run.output)
+
+
+@command("score", "--format", "--terms", "--model")
+def _score(run: Run) -> None:
+    """Predict the days that have no score."""
+    training.score_unrated_days(run.rated_days(), run.output, run.options.model)
+
+
+@command("intents", "--reviews")
+def _intents(run: Run) -> None:
+    """Classify notes as logs, plans, questions or chatter."""
+    training.classify_intents(spread(run.table("input")), run.table("reviews"), run.output)
+
+
+@command("watch-csv", "--every", *_SETTINGS)
+def _watch_csv(run: Run) -> None:
+    """Keep the report of each person's newest CSV diary in an inbox."""
+    files = csv_files.watch_upload_folder(run.spark, run.options.input)
+    CsvInbox(run.spark, run.output, **run.settings()).start(files, every=run.options.every).awaitTermination()
+
+
+@command("watch-notes", *_STREAMING)
+def _watch_notes(run: Run) -> None:
+    """Parse arriving notes into a table, each once."""
+    run.follow(ParsedNoteStream(run.spark, run.output, **run.settings()))
+
+
+@command("watch-arrivals", *_STREAMING)
+def _watch_arrivals(run: Run) -> None:
+    """Count arriving notes and their faults by the hour."""
+    run.follow(ArrivalMonitor(run.spark, run.output, **run.settings()))
+
+
+@command("watch-days", *_STREAMING)
+def _watch_days(run: Run) -> None:
+    """Keep the daily metrics current."""
+    run.follow(DailyRollupStream(run.spark, run.output, **run.settings()))
+
+
+@command("watch-features", *_STREAMING)
+def _watch_features(run: Run) -> None:
+    """Keep each person's latest features current."""
+    run.follow(LatestFeatureStream(run.spark, run.output, **run.settings()))
+
+
+@command("watch-reports", "--edits", *_STREAMING)
+def _watch_reports(run: Run) -> None:
+    """Keep the reports current as notes and edits arrive."""
+    run.follow(WeeklyReportStream(run.spark, run.output, **run.settings()), run.options.edits)
+
+
+@command("watch-workouts", "--readings", *_STREAMING)
+def _watch_workouts(run: Run) -> None:
+    """Pair workout notes with heart rates."""
+    run.follow(WorkoutHeartRates(run.spark, run.output, **run.settings()), run.options.readings)
+
+
+@command("watch-coffee", "--goals", *_STREAMING)
+def _watch_coffee(run: Run) -> None:
+    """Alert people who go over their coffee limit."""
+    run.follow(CoffeeAlerts(run.spark, run.output, run.table("goals"), **run.settings()))
+
+
+@command("watch-warnings", "--check-through", *_STREAMING)
+def _watch_warnings(run: Run) -> None:
+    """Notify people of warnings that newly apply."""
+    job = WarningNotifications(run.spark, run.output, **run.settings())
+    run.follow(job)
+    if run.options.check_through:
+        job.check_through(run.options.check_through)
+
+
+@command("query", "name")
+def _query(run: Run) -> None:
+    """Run a named query on a folder of input tables and store its result."""
+    write_table(QUERIES[run.options.name](run.spark, run.options.input), run.output, run.options.name)
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="daybook", description="Spark analytics for lifestyle diaries.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, command in COMMANDS.items():
-        options = commands.add_parser(name, help=command.help, description=command.help)
+    for name, job in COMMANDS.items():
+        options = commands.add_parser(name, help=job.action.__doc__, description=job.action.__doc__)
         options.add_argument("--input", required=True, help="file or folder to read")
         options.add_argument("--output", required=True, help="folder in which the job's tables are written")
-        for option in command.options:
+        for option in job.options:
             options.add_argument(option, **_OPTIONS[option])
     return parser
 

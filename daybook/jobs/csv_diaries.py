@@ -7,7 +7,7 @@ from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily, insights, uploads
 from daybook.operators.notes import with_metrics
-from daybook.runtime import cached
+from daybook.runtime import cached, checkpoint
 from daybook.sources.csv_files import write_csv
 from daybook.sources.stored import AppendTable, UpsertTable
 from daybook.sources.tables import SCHEMAS, write_table
@@ -18,8 +18,7 @@ REJECTED_DDL = f"{SCHEMAS['diary_files']}, reason string"
 def validate_files(files: DataFrame, output: str) -> DataFrame:
     """Write ``rejected`` and ``verdicts``, which has one row per file."""
     with cached(uploads.check_files(files)) as checked:
-        write_table(uploads.rejected_files(checked), output, "rejected")
-        return write_table(uploads.file_verdicts(checked), output, "verdicts")
+        return _write_verdicts(checked, output)
 
 
 def report_files(
@@ -29,19 +28,23 @@ def report_files(
     limits: Limits = DEFAULT_LIMITS,
     vocabulary: Vocabulary = BUILT_IN,
 ) -> DataFrame:
-    """Treat each file as a diary. Write ``rejected``, ``reports``, and as CSV ``daily_features`` and ``preview``."""
+    """Treat each usable file as a diary, and write one row for it to ``reports``.
+
+    Also writes ``verdicts`` and ``rejected``, and as CSV all ``daily_features`` and a ``preview``
+    of each diary's newest days.
+    """
     daily.check_window(window_days)
-    keys = ("file_id", "user_id")
+    keys = ["file_id", "user_id"]
     with cached(uploads.check_files(files)) as checked:
-        write_table(uploads.rejected_files(checked), output, "rejected")
-        write_table(checked.select("file_id", "file_name", "status"), output, "files")
+        _write_verdicts(checked, output)
         days = daily.rollup(with_metrics(uploads.file_records(checked), vocabulary), keys)
-        features = write_table(daily.add_features(days, keys, limits), output, "days")
+        features = checkpoint(daily.add_features(days, keys, limits))
     write_csv(daily.feature_table(features, keys), output, "daily_features")
     write_csv(daily.feature_table(daily.last_n_days(features, daily.PREVIEW_DAYS, keys), keys), output, "preview")
-    latest = daily.latest_features(features, keys).select(*keys, "n_days", "last_date", "streak_exercise", "sleep_deficit_7d")
     reports = insights.weekly_reports(features, keys, window_days, limits).select(*keys, "report")
-    return write_table(latest.join(reports, list(keys)), output, "reports")
+    summary = daily.latest_features(features, keys).join(reports, keys)
+    columns = [*keys, "n_days", "last_date", "streak_exercise", "sleep_deficit_7d", "report"]
+    return write_table(summary.select(*columns), output, "reports")
 
 
 class ImportedNotes:
@@ -85,6 +88,11 @@ class UploadedDays:
         return self.days.read().drop("uploaded_at")
 
 
+def _write_verdicts(checked: DataFrame, output: str) -> DataFrame:
+    write_table(uploads.rejected_files(checked), output, "rejected")
+    return write_table(uploads.file_verdicts(checked), output, "verdicts")
+
+
 def _not_in(table: AppendTable, files: DataFrame) -> DataFrame:
     return files.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily, history, insights, series, wearables
-from daybook.operators.notes import malformed_notes, parse_notes, validate_notes
+from daybook.operators.notes import malformed_notes, validate_notes
 from daybook.rules import RULE_NAMES
 from daybook.sources.csv_files import read_csv, write_csv
 from daybook.sources.tables import write_table
@@ -81,5 +81,5 @@ def build_cards(notes: DataFrame, output: str, vocabulary: Vocabulary = BUILT_IN
 
 def merge_wearables(notes: DataFrame, readings: DataFrame, output: str, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
     """Write ``merged_days``: logged days joined with device readings."""
-    merged = wearables.merge_with_diary(daily.rollup(parse_notes(notes, vocabulary)), readings)
+    merged = wearables.merge_with_diary(daily.logged_days(notes, vocabulary=vocabulary), readings)
     return write_table(merged, output, "merged_days")

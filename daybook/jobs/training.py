@@ -1,10 +1,14 @@
-"""Jobs that fit, test and save models. Test rows never take part in a fit."""
+"""Jobs that fit, test and save models. Test rows never take part in a fit.
+
+The wellbeing jobs take ``daily.rated_days``: all logged days, with their ratings where there are any.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from daybook.columns import FEATURES, USER_DAY
+from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.models import dataset, forecast, intent, linear, logistic, per_diary, segments
 from daybook.models.dataset import IN_TEST, IN_TRAINING, LABEL, REGRESSION, SCORE
 from daybook.models.linear import TOP_FEATURES_DDL, LinearModel
@@ -14,12 +18,12 @@ from daybook.runtime import checkpoint
 from daybook.sources.tables import small_table, write_table
 
 
-def train_baseline(notes: DataFrame, output: str, targets: Sequence[str] = (SCORE, LABEL)) -> DataFrame:
+def train_baseline(rated: DataFrame, output: str, targets: Sequence[str] = (SCORE, LABEL)) -> DataFrame:
     """Choose, fit and test one pooled model for the score and one for the label; write their ``scores``.
 
     Each model is saved in a folder named after its target, with ``top_features`` or ``label_codes``.
     """
-    training = _store_training_set(notes, output)
+    training = _store_training_set(rated, output)
     results = []
     for row in dataset.describe_targets(training, targets).collect():
         folder = f"{output}/{row.target}"
@@ -27,33 +31,33 @@ def train_baseline(notes: DataFrame, output: str, targets: Sequence[str] = (SCOR
         accuracy = _classifier_accuracy(training, row.target, folder) if row.task != REGRESSION else None
         results.append((row.target, row.task, row.n_train, row.n_test, r2, accuracy))
     ddl = "target string, task string, n_train bigint, n_test bigint, r2 double, accuracy double"
-    return write_table(dataset.round_measures(small_table(notes.sparkSession, results, ddl)), output, "scores")
+    return write_table(dataset.round_measures(small_table(rated.sparkSession, results, ddl)), output, "scores")
 
 
-def train_regression(notes: DataFrame, output: str) -> DataFrame:
+def train_regression(rated: DataFrame, output: str) -> DataFrame:
     """Fit and save the pooled linear ``model``, and return its predictions for the scored test days."""
-    scored = _store_training_set(notes, output).where(f"{SCORE} IS NOT NULL")
+    scored = _store_training_set(rated, output).where(f"{SCORE} IS NOT NULL")
     model = _fit_and_save(scored.where(IN_TRAINING), output)
     return linear.predict(model, scored.where(IN_TEST)).select(*USER_DAY, SCORE, "predicted")
 
 
-def score_unrated_days(notes: DataFrame, output: str, model_folder: str | None = None) -> DataFrame:
+def score_unrated_days(rated: DataFrame, output: str, model_folder: str | None = None) -> DataFrame:
     """Write ``predictions`` for the days without a score, from the linear model saved in ``model_folder``.
 
     Without that folder, a model is first fitted and saved in ``output``.
     """
-    days = dataset.model_days(daily.rated_days(notes))
+    days = dataset.model_days(rated)
     if model_folder is None:
         days = write_table(days, output, "days")
         model_folder = output if _fit_and_save(days.where(IN_TRAINING), output) else None
-    model = LinearModel.load(notes.sparkSession, model_folder) if model_folder else None
+    model = LinearModel.load(rated.sparkSession, model_folder) if model_folder else None
     predictions = linear.predict(model, days.where(f"{SCORE} IS NULL")).select(*USER_DAY, "predicted")
     return write_table(predictions, output, "predictions")
 
 
-def train_classifier(notes: DataFrame, output: str) -> DataFrame:
+def train_classifier(rated: DataFrame, output: str) -> DataFrame:
     """Fit and save the pooled logistic ``model``; write test ``predictions`` and their ``accuracy``."""
-    labelled = _store_training_set(notes, output).where(f"{LABEL} IS NOT NULL")
+    labelled = _store_training_set(rated, output).where(f"{LABEL} IS NOT NULL")
     classifier = logistic.fit(labelled.where(IN_TRAINING), LABEL)
     if classifier:
         classifier.save(output)
@@ -65,29 +69,30 @@ def train_classifier(notes: DataFrame, output: str) -> DataFrame:
     return predictions
 
 
-def train_each_diary(notes: DataFrame, output: str) -> DataFrame:
+def train_each_diary(rated: DataFrame, output: str) -> DataFrame:
     """Fit one model per person; write their ``scores`` and the ``top_features`` of each regression."""
-    return _store_diary_models(per_diary.fit_each_diary(daily.rated_days(notes)), "user_id", output)
+    return _store_diary_models(per_diary.fit_each_diary(rated), "user_id", output)
 
 
-def train_each_file(files: DataFrame, output: str) -> DataFrame:
+def train_each_file(files: DataFrame, output: str, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
     """``train_each_diary`` with every usable CSV file that has ratings as a diary of its own."""
-    rated = daily.rollup_with_ratings(with_metrics(uploads.rated_records(uploads.check_files(files))), ["file_id"])
+    records = uploads.rated_records(uploads.check_files(files))
+    rated = daily.rollup_with_ratings(with_metrics(records, vocabulary), ["file_id"])
     return _store_diary_models(per_diary.fit_each_diary(rated, "file_id"), "file_id", output)
 
 
-def train_forecast(notes: DataFrame, output: str) -> DataFrame:
+def train_forecast(rated: DataFrame, output: str) -> DataFrame:
     """Fit and save the next-day ``model`` on the earlier dates, and return its forecasts for the latest."""
-    pairs = write_table(forecast.day_pairs(daily.rated_days(notes)), output, "pairs")
+    pairs = write_table(forecast.day_pairs(rated), output, "pairs")
     is_test = f"date >= DATE '{forecast.first_test_date(pairs)}'"
     model = _fit_and_save(pairs.where(f"NOT {is_test}"), output, forecast.PREDICTORS, forecast.TARGET)
-    forecasts = linear.predict(model, pairs.where(is_test))
-    return forecasts.selectExpr(*USER_DAY, "previous_wellbeing", SCORE, f"{forecast.on_scale('predicted')} AS predicted")
+    predicted = f"{forecast.on_scale('predicted')} AS predicted"
+    return linear.predict(model, pairs.where(is_test)).selectExpr(*USER_DAY, "previous_wellbeing", SCORE, predicted)
 
 
-def segment_people(notes: DataFrame, output: str) -> DataFrame:
+def segment_people(days: DataFrame, output: str) -> DataFrame:
     """Write everyone's profile and lifestyle to ``segments``, and each lifestyle's mean profile to ``centres``."""
-    assigned = segments.assign_segments(segments.habit_profiles(daily.logged_days(notes)))
+    assigned = segments.assign_segments(segments.habit_profiles(days))
     stored = write_table(assigned, output, "segments")
     write_table(segments.segment_centres(stored), output, "centres")
     return stored
@@ -113,9 +118,9 @@ def classify_intents(notes: DataFrame, reviews: DataFrame, output: str) -> DataF
     return intents
 
 
-def _store_training_set(notes: DataFrame, output: str) -> DataFrame:
+def _store_training_set(rated: DataFrame, output: str) -> DataFrame:
     """Fitting reads its input several times, and the stored table records what a model has seen."""
-    return write_table(dataset.training_set(daily.rated_days(notes)), output, "training_set")
+    return write_table(dataset.training_set(rated), output, "training_set")
 
 
 def _store_diary_models(fitted: DataFrame, key: str, output: str) -> DataFrame:

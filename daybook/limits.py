@@ -36,6 +36,10 @@ class Limits:
         """The SQL expression for one limit."""
         return f"{float(getattr(self, name))!r}D"
 
+    def personal(self) -> "PersonalLimits":
+        """These limits as the fallback for personal goals."""
+        return PersonalLimits(**asdict(self))
+
 
 class PersonalLimits(Limits):
     """Limits read from each row's ``goal_<name>`` columns, with the shared value where those are null."""

@@ -71,7 +71,9 @@ def with_codes(train: DataFrame, target: str, codes: DataFrame) -> DataFrame:
     return train.join(F.broadcast(codes.withColumnRenamed("label", target)), target)
 
 
-def fit(train: DataFrame, target: str, features: Sequence[str] = FEATURES, tolerance: float = TOLERANCE) -> Classifier | None:
+def fit(
+    train: DataFrame, target: str, features: Sequence[str] = FEATURES, tolerance: float = TOLERANCE
+) -> Classifier | None:
     """Minimise the summed log loss plus half the squared raw coefficients; None under two classes.
 
     The features are first rotated onto their principal axes. A rotation changes neither the

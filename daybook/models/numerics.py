@@ -82,7 +82,9 @@ class Summary:
         return 1 - error / spread if spread > nothing else float(error <= nothing)
 
 
-def largest_coefficients(names: Sequence[str], coefficients: Sequence[float], count: int) -> list[tuple[str, int, float]]:
+def largest_coefficients(
+    names: Sequence[str], coefficients: Sequence[float], count: int
+) -> list[tuple[str, int, float]]:
     """Name, rank and value of the largest magnitudes. Those equal at six digits go by name."""
     ordered = sorted(zip(names, coefficients, strict=True), key=lambda pair: (-float(f"{abs(pair[1]):.5e}"), pair[0]))
     return [(name, rank, float(value)) for rank, (name, value) in enumerate(ordered[:count], start=1)]

@@ -55,4 +55,5 @@ def assign_segments(profiles: DataFrame, n_segments: int = 4) -> DataFrame:
 
 def segment_centres(segmented: DataFrame) -> DataFrame:
     """Each segment's size and mean profile."""
-    return segmented.groupBy("segment").agg(*exprs("count(*) AS n_users", *(f"avg({name}) AS {name}" for name in SHARES)))
+    means = (f"avg({name}) AS {name}" for name in SHARES)
+    return segmented.groupBy("segment").agg(*exprs("count(*) AS n_users", *means))

@@ -108,21 +108,21 @@ def check_window(n_days: int) -> None:
         raise ValueError(f"the window length must be at least 1 day, got {n_days}")
 
 
-def logged_days(notes: DataFrame, keys: Keys = USER) -> DataFrame:
-    """The rollup of a raw note log, with the built-in vocabulary."""
-    return rollup(parse_notes(notes), keys)
+def logged_days(notes: DataFrame, keys: Keys = USER, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
+    """The rollup of a raw note log."""
+    return rollup(parse_notes(notes, vocabulary), keys)
 
 
-def rated_days(notes: DataFrame, keys: Keys = USER) -> DataFrame:
+def rated_days(notes: DataFrame, keys: Keys = USER, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
     """All logged days of a raw note log, each with its ratings if it has any."""
-    return rollup_with_ratings(parse_notes(notes), keys)
+    return rollup_with_ratings(parse_notes(notes, vocabulary), keys)
 
 
 def daily_features(
     notes: DataFrame, keys: Keys = USER, limits: Limits = DEFAULT_LIMITS, vocabulary: Vocabulary = BUILT_IN
 ) -> DataFrame:
     """The logged days of a raw note log with all their features."""
-    return add_features(rollup(parse_notes(notes, vocabulary), keys), keys, limits)
+    return add_features(logged_days(notes, keys, vocabulary), keys, limits)
 
 
 def _metrics_or_zero() -> list[str]:

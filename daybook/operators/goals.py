@@ -1,14 +1,13 @@
 """Personal goals, which replace the shared limits from the day they become valid."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.columns import USER
 from daybook.functions.sql import SO_FAR, ALL_ROWS, exprs, is_finite, one_row_each, over, quote
-from daybook.limits import DAILY_GOAL_NAMES, DEFAULT_LIMITS, GOAL_NAMES, Limits, PersonalLimits
+from daybook.limits import DAILY_GOAL_NAMES, DEFAULT_LIMITS, GOAL_NAMES, Limits
 from daybook.operators.daily import add_features
 from daybook.operators.insights import add_flags, week_stats
 from daybook.rules import RULE_NAMES
@@ -37,7 +36,7 @@ def with_goals(days: DataFrame, goals: DataFrame, names: Sequence[str] = GOAL_NA
 
 def goal_attainment(days: DataFrame, goals: DataFrame, defaults: Limits = DEFAULT_LIMITS) -> DataFrame:
     """Per person, month and daily goal, the days that met the goal in force on that day."""
-    limits = PersonalLimits(**asdict(defaults))
+    limits = defaults.personal()
     met = {name: f"{name} {'<=' if name in CEILING_GOALS else '>='} {limits.sql(name)}" for name in DAILY_GOAL_NAMES}
     months = (
         with_goals(days, goals, DAILY_GOAL_NAMES)
@@ -59,7 +58,7 @@ def goal_attainment(days: DataFrame, goals: DataFrame, defaults: Limits = DEFAUL
 
 def personal_flags(days: DataFrame, goals: DataFrame, defaults: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The rules of the latest week, with the goals of the newest logged day applied to the whole diary."""
-    limits = PersonalLimits(**asdict(defaults))
+    limits = defaults.personal()
     goal_columns = [f"goal_{name}" for name in GOAL_NAMES]
     newest = {column: F.expr(f"last({column}) {over(USER, ALL_ROWS)}") for column in goal_columns}
     features = add_features(with_goals(days, goals).withColumns(newest), limits=limits)

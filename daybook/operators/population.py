@@ -57,7 +57,9 @@ def population_summary(days: DataFrame) -> DataFrame:
 
 def peer_percentiles(stats: DataFrame) -> DataFrame:
     """Each person's exact rank and percentile among everyone, for five figures of their latest week."""
-    per_measure = one_row_each({"measure": quote(name), "amount": f"round(double({name}), 6)"} for name in PEER_MEASURES)
+    per_measure = one_row_each(
+        {"measure": quote(name), "amount": f"round(double({name}), 6)"} for name in PEER_MEASURES
+    )
     return with_standing(checkpoint(stats.selectExpr("user_id", per_measure)), "measure", "amount").selectExpr(
         "user_id",
         "measure",
@@ -71,6 +73,7 @@ def wellbeing_correlations(rated: DataFrame) -> DataFrame:
     """Pearson and exact Spearman correlation of each metric with the same day's score.
 
     Days are first reduced to counts of equal (amount, score) pairs, and only those are ranked.
+    The broadcast means are one row per metric.
     """
     per_metric = one_row_each({"metric": quote(metric), "amount": f"double({metric})"} for metric in METRICS)
     pairs = checkpoint(
@@ -79,21 +82,12 @@ def wellbeing_correlations(rated: DataFrame) -> DataFrame:
         .groupBy("metric", "amount", "wellbeing")
         .agg(*exprs("count(*) AS n"))
     )
-    per_side = one_row_each(
-        {"side": quote(side), "scale": f"metric || ' {side}'", "value": side} for side in ("amount", "wellbeing")
-    )
-    # The average rank of a tie, less the mean of all ranks.
-    centred_rank = "n_below + (n_equal - n_total) / 2"
-    ranked = (
-        with_standing(pairs.selectExpr("*", per_side), "scale", "value", weight="n")
-        .groupBy("metric", "amount", "wellbeing", "n")
-        .agg(*exprs(*(f"max(if(side = '{side}', {centred_rank}, NULL)) AS {side}_rank" for side in ("amount", "wellbeing"))))
-    )
     means = pairs.groupBy("metric").agg(
         *exprs("sum(n * amount) / sum(n) AS mean_amount", "sum(n * wellbeing) / sum(n) AS mean_wellbeing")
     )
     correlations = (
-        ranked.join(F.broadcast(means), "metric")
+        _with_centred_ranks(pairs)
+        .join(F.broadcast(means), "metric")
         .groupBy("metric")
         .agg(
             *exprs(
@@ -166,11 +160,11 @@ def frequent_habit_sets(rated: DataFrame, min_support: float = 0.01, limits: Lim
 
 def metric_quantiles(days: DataFrame) -> DataFrame:
     """Monthly norms of the stated daily values, from mergeable quantile summaries."""
-    fractions = ", ".join(f"{fraction}D" for fraction in QUANTILES.values())
+    fractions = f"array({', '.join(f'{fraction}D' for fraction in QUANTILES.values())})"
     summaries = ", ".join(
         f"""struct({quote(metric)} AS metric,
                    count_if({metric} > 0) AS n_days,
-                   percentile_approx(if({metric} > 0, {metric}, NULL), array({fractions}), {QUANTILE_ACCURACY}) AS cuts)"""
+                   percentile_approx(if({metric} > 0, {metric}, NULL), {fractions}, {QUANTILE_ACCURACY}) AS cuts)"""
         for metric in AMOUNT_METRICS
     )
     return (
@@ -208,6 +202,15 @@ def active_diarists(dated: DataFrame) -> DataFrame:
     )
 
 
+def _with_centred_ranks(pairs: DataFrame) -> DataFrame:
+    """Add ``amount_rank`` and ``wellbeing_rank``: the average rank of a tie, less the mean of all ranks."""
+    sides = ("amount", "wellbeing")
+    per_side = one_row_each({"side": quote(side), "scale": f"metric || ' {side}'", "value": side} for side in sides)
+    ranks = (f"max(if(side = '{side}', n_below + (n_equal - n_total) / 2, NULL)) AS {side}_rank" for side in sides)
+    standings = with_standing(pairs.selectExpr("*", per_side), "scale", "value", weight="n")
+    return standings.groupBy(*pairs.columns).agg(*exprs(*ranks))
+
+
 def _weighted_correlation(x: str, y: str) -> str:
     """The SQL aggregate for two centred values with weight ``n``; null if either is constant."""
     spreads = f"sqrt(sum(n * {x} * {x})) * sqrt(sum(n * {y} * {y}))"

@@ -13,7 +13,7 @@ DAYS_AGO = {"today": 0, "วันนี้": 0, "yesterday": 1, "เมื่
 # A reading is only believed this close to the day on which the note was received.
 MOST_DAYS_LATE, MOST_DAYS_AHEAD = 366, 7
 
-# Per layout, in order of preference: its regex and the groups of year, month and day.
+# Per layout, likeliest first: its regex and the groups of year, month and day.
 _YEAR_LAST = r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})(?![0-9])"
 _LAYOUTS = {
     "year_first": (r"^([0-9]{4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})(?![0-9])", (1, 2, 3)),

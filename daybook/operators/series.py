@@ -71,7 +71,7 @@ def carry_forward(parsed: DataFrame, keys: Keys = USER, max_age_days: int = 7) -
     """Logged days on which an unmentioned metric takes its last stated value, if that is recent."""
     stated = per_day(parsed, keys, *(f"{day_value(metric)} AS stated_{metric}" for metric in EVERYDAY_METRICS))
     recent = over(keys, f"RANGE {max_age_days:d} PRECEDING")
-    filled = stated.selectExpr("*", *(f"last(stated_{metric}, true) {recent} AS {metric}" for metric in EVERYDAY_METRICS))
+    filled = stated.selectExpr("*", *(f"last(stated_{name}, true) {recent} AS {name}" for name in EVERYDAY_METRICS))
     n_carried = " + ".join(f"int(stated_{metric} IS NULL AND {metric} IS NOT NULL)" for metric in EVERYDAY_METRICS)
     return filled.select(*keys, "date", *EVERYDAY_METRICS, *exprs(f"{n_carried} AS n_carried"))
 

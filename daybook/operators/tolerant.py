@@ -127,7 +127,8 @@ def _with_neighbours(tokens: DataFrame) -> DataFrame:
     in_order, before = (over(["note_id"], frame, "place") for frame in ("", BEFORE))
 
     def in_phrase(name: str, distance: int) -> str:
-        return f"if(lead(phrase_start, {distance}) {in_order} = phrase_start, lead({name}, {distance}) {in_order}, NULL)"
+        same_phrase = f"lead(phrase_start, {distance}) {in_order} = phrase_start"
+        return f"if({same_phrase}, lead({name}, {distance}) {in_order}, NULL)"
 
     neighbours = tokens.selectExpr(
         "*",

@@ -52,6 +52,7 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
     return checked.selectExpr(
         "file_id",
         "user_id",
+        "file_name",
         "status",
         "if(status = 'ok', bigint(size(entries)), NULL) AS n_records",
         "if(status = 'ok', array_contains(header, 'wellbeing'), NULL) AS has_wellbeing",

@@ -1,19 +1,12 @@
 """DuckDB statements of the queries on logged days."""
 
-from collections.abc import Iterable
-
-from daybook.plans.notes_sql import DISTINCT_NOTES, METRICS, parsed
+from daybook.plans.notes_sql import DISTINCT_NOTES, METRICS, each, parsed
 
 METRIC_NAMES = METRICS.split(", ")
 ROLLING_NAMES = METRIC_NAMES[:6]
 DIARY = "PARTITION BY user_id ORDER BY date"
 
 
-def each(names: Iterable[str], template: str, separator: str = ", ") -> str:
-    """The template once per name, with ``{0}`` standing for the name."""
-    return separator.join(template.format(name) for name in names)
-
-
 def rollup_of(parsed_notes: str, keys: str = "user_id") -> str:
     """The logged days of parsed notes."""
     return f"""
@@ -94,7 +87,8 @@ GROUP BY today.user_id, today.date
 """
 
 UNUSUAL_DAYS = f"""
-SELECT user_id, date, metric, amount, quantile_cont(amount, 0.25) OVER own AS q1, quantile_cont(amount, 0.75) OVER own AS q3,
+SELECT user_id, date, metric, amount,
+       quantile_cont(amount, 0.25) OVER own AS q1, quantile_cont(amount, 0.75) OVER own AS q3,
        CASE WHEN amount > q3 THEN 'high' ELSE 'low' END AS direction
 FROM ({DAILY_ROLLUP}) UNPIVOT (amount FOR metric IN (sleep_hours, steps, exercise_min, water_ml, screen_time_min))
 WHERE amount > 0
@@ -116,9 +110,7 @@ SELECT user_id, min(date) AS first_date, max(date) AS last_date, count(*) AS n_d
 FROM days GROUP BY user_id
 """
 
-_LEVEL = (
-    "list_reduce(list({0}) FILTER ({0} > 0) OVER diary, lambda level, amount: 0.25 * amount + 0.75 * level) AS {0}_level"
-)
+_LEVEL = "list_reduce(list({0}) FILTER ({0} > 0) OVER diary, lambda level, x: 0.25 * x + 0.75 * level) AS {0}_level"
 
 SMOOTHED_TRENDS = f"""
 SELECT user_id, date, {each(("sleep_hours", "steps", "water_ml"), _LEVEL)}

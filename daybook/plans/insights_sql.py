@@ -2,8 +2,8 @@
 
 from collections.abc import Mapping
 
-from daybook.plans.days_sql import DAILY_FEATURES, DAILY_ROLLUP, DIARY, each, features_of, rollup_of
-from daybook.plans.notes_sql import parsed
+from daybook.plans.days_sql import DAILY_FEATURES, DAILY_ROLLUP, DIARY, features_of, rollup_of
+from daybook.plans.notes_sql import each, parsed
 
 WARNINGS = "warn_short_sleep, warn_low_activity, warn_caffeine_spike, warn_low_water"
 TIPS = "tip_sleep, tip_steps, tip_exercise, tip_water"
@@ -62,7 +62,8 @@ def newest(features: str, n_days: int = 7) -> str:
 def flags_of(stats: str, limits: Mapping[str, str] = DEFAULTS) -> str:
     """The figures with the eleven rules."""
     return f"""
-SELECT *, max_streak >= {limits["streak_days"]} AS highlight_streak, mean_sleep >= {limits["sleep_hours"]} AS highlight_sleep,
+SELECT *, max_streak >= {limits["streak_days"]} AS highlight_streak,
+       mean_sleep >= {limits["sleep_hours"]} AS highlight_sleep,
        mean_coffee <= {limits["coffee_cups"]} AS highlight_low_caffeine,
        short_sleep_pairs >= 1 AS warn_short_sleep, low_step_days >= 2 AS warn_low_activity,
        coffee_spike_days >= 1 AS warn_caffeine_spike, low_water_days >= 3 AS warn_low_water,
@@ -125,7 +126,8 @@ WITH trials AS (
     SELECT rule_name, unnest(thresholds)::DOUBLE AS threshold
     FROM (VALUES ('highlight_streak', [2, 3, 5, 7]), ('highlight_sleep', [6, 6.5, 7, 7.5, 8]),
                  ('highlight_low_caffeine', [0, 1, 2, 3]), ('tip_steps', [5000, 6000, 7000, 8000, 10000]),
-                 ('tip_exercise', [75, 150, 225, 300]), ('tip_water', [1500, 1800, 2000, 2200])) AS t(rule_name, thresholds)
+                 ('tip_exercise', [75, 150, 225, 300]),
+                 ('tip_water', [1500, 1800, 2000, 2200])) AS t(rule_name, thresholds)
 ), outcomes AS (
     SELECT rule_name, threshold, usually,
            CASE rule_name WHEN 'highlight_streak' THEN max_streak >= threshold
@@ -143,12 +145,15 @@ FROM outcomes GROUP BY rule_name, threshold
 """
 
 _OWN_LIMITS = {name: f"coalesce(own_{name}, {default})" for name, default in DEFAULTS.items()}
+_OWN_FEATURES = features_of(
+    "FROM logged JOIN own USING (user_id)", _OWN_LIMITS["exercise_min"], _OWN_LIMITS["sleep_hours"]
+)
 
 PERSONAL_GOAL_INSIGHTS = f"""
 WITH logged AS ({DAILY_ROLLUP}),
      own AS (SELECT user_id, {each(DEFAULTS, goal_in_force("'{0}'", "last_day") + " AS own_{0}")}
              FROM (SELECT user_id, max(date) AS last_day FROM logged GROUP BY user_id) AS days),
-     features AS ({features_of("FROM logged JOIN own USING (user_id)", _OWN_LIMITS["exercise_min"], _OWN_LIMITS["sleep_hours"])}),
+     features AS ({_OWN_FEATURES}),
      stats AS ({stats_of(newest("FROM features JOIN own USING (user_id)"), limits=_OWN_LIMITS)})
 SELECT user_id, list_count([{each(DEFAULTS, "own_{0}")}]) AS n_goals, {RULES}
 FROM ({flags_of("FROM stats JOIN own USING (user_id)", _OWN_LIMITS)})
@@ -159,11 +164,12 @@ WITH days AS (
     FROM ({DAILY_ROLLUP}) UNPIVOT (amount FOR goal_name IN (sleep_hours, steps, water_ml, exercise_min, coffee_cups))
 ), judged AS (
     SELECT *, {goal_in_force("days.goal_name", "date")} AS own,
-           CASE goal_name {" ".join(f"WHEN '{name}' THEN {value}" for name, value in DEFAULTS.items())} END AS shared
+           CASE goal_name {" ".join(f"WHEN '{name}' THEN {value}" for name, value in DEFAULTS.items())} END AS shared,
+           coalesce(own, shared) AS goal
     FROM days
 )
 SELECT user_id, date_trunc('month', date)::DATE AS month_start, goal_name, count(*) AS n_days,
-       count(*) FILTER (if(goal_name = 'coffee_cups', amount <= coalesce(own, shared), amount >= coalesce(own, shared))) AS n_met,
+       count(*) FILTER (if(goal_name = 'coffee_cups', amount <= goal, amount >= goal)) AS n_met,
        count(own) AS n_personal
 FROM judged GROUP BY ALL
 """
@@ -181,11 +187,13 @@ SELECT user_id, as_of AS date, n_days, {RULES} FROM ({flags_of(stats_of(_EVERY_W
 
 WARNING_EPISODES = f"""
 WITH days AS (
-    SELECT user_id, rule_name, date, fired, lead(date) OVER own AS next_date, sum((NOT fired)::INTEGER) OVER own AS quiet_days
+    SELECT user_id, rule_name, date, fired, lead(date) OVER own AS next_date,
+           sum((NOT fired)::INTEGER) OVER own AS quiet_days
     FROM ({INSIGHT_HISTORY}) UNPIVOT (fired FOR rule_name IN ({WARNINGS}))
     WINDOW own AS (PARTITION BY user_id, rule_name ORDER BY date)
 )
-SELECT user_id, rule_name, (row_number() OVER (PARTITION BY user_id, rule_name ORDER BY quiet_days))::INTEGER AS episode_no,
+SELECT user_id, rule_name,
+       (row_number() OVER (PARTITION BY user_id, rule_name ORDER BY quiet_days))::INTEGER AS episode_no,
        min(date) AS start_date, max(date) AS end_date, count(*) AS n_days, last(next_date ORDER BY date) AS cleared_on
 FROM days WHERE fired GROUP BY user_id, rule_name, quiet_days
 """

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.jobs import training
 from daybook.models import dataset, linear, suggestions
-from daybook.operators import daily
+from daybook.plans.days import attach_wellbeing, daily_rollup
 from daybook.runtime import work_folder
 from daybook.sources.tables import read_notes, read_table, small_table
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rated days with their 24 features and a repeatable 75/25 split."""
-    return dataset.training_set(daily.rated_days(read_notes(spark, data_dir)))
+    return dataset.training_set(attach_wellbeing(spark, data_dir))
 
 
 def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,17 +21,17 @@ def encode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wellbeing_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose, fit, save and test the pooled models for the score and for the label."""
-    return training.train_baseline(read_notes(spark, data_dir), work_folder(spark, "baseline"))
+    return training.train_baseline(attach_wellbeing(spark, data_dir), work_folder(spark, "baseline"))
 
 
 def per_diary_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose, fit and test a separate model for every person."""
-    return training.train_each_diary(read_notes(spark, data_dir), work_folder(spark, "diary-models"))
+    return training.train_each_diary(attach_wellbeing(spark, data_dir), work_folder(spark, "diary-models"))
 
 
 def wellbeing_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the linear model, and predict the held-out days."""
-    return training.train_regression(read_notes(spark, data_dir), work_folder(spark, "regression"))
+    return training.train_regression(attach_wellbeing(spark, data_dir), work_folder(spark, "regression"))
 
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def wellbeing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the logistic model, and predict the labels of the held-out days."""
-    return training.train_classifier(read_notes(spark, data_dir), work_folder(spark, "classifier"))
+    return training.train_classifier(attach_wellbeing(spark, data_dir), work_folder(spark, "classifier"))
 
 
 def score_unrated_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the saved linear model to every logged day that has no score."""
-    return training.score_unrated_days(read_notes(spark, data_dir), work_folder(spark, "scoring"))
+    return training.score_unrated_days(attach_wellbeing(spark, data_dir), work_folder(spark, "scoring"))
 
 
 def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,23 +57,22 @@ def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def within_user_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each habit goes with wellbeing within a person, whatever their own level of rating."""
-    return linear.within_user_regression(daily.rated_days(read_notes(spark, data_dir)))
+    return linear.within_user_regression(attach_wellbeing(spark, data_dir))
 
 
 def wellbeing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast next-day scores for the latest quarter of the dates, from a fit on the earlier ones."""
-    return training.train_forecast(read_notes(spark, data_dir), work_folder(spark, "forecast"))
+    return training.train_forecast(attach_wellbeing(spark, data_dir), work_folder(spark, "forecast"))
 
 
 def personal_goal_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each person, the goals within reach, ranked by the wellbeing that they promise."""
-    rated = daily.rated_days(read_notes(spark, data_dir))
-    return suggestions.suggest_goals(rated, read_table(spark, data_dir, "user_goals"))
+    return suggestions.suggest_goals(attach_wellbeing(spark, data_dir), read_table(spark, data_dir, "user_goals"))
 
 
 def lifestyle_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster people into four lifestyles."""
-    return training.segment_people(read_notes(spark, data_dir), work_folder(spark, "segments"))
+    return training.segment_people(daily_rollup(spark, data_dir), work_folder(spark, "segments"))
 
 
 def note_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

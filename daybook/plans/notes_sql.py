@@ -1,5 +1,7 @@
 """DuckDB statements of the queries on single notes. They share no code with the Spark side."""
 
+from collections.abc import Iterable
+
 METRICS = "sleep_hours, steps, exercise_min, coffee_cups, water_ml, screen_time_min, alcohol_units, junk_food"
 
 THAI_MARKS = r"\x{0E31}\x{0E34}-\x{0E3A}\x{0E47}-\x{0E4E}"
@@ -37,10 +39,16 @@ _PATTERN_TABLE = "(VALUES {}) AS patterns(pattern_name, metric, keywords, gap, n
 )
 
 
+def each(names: Iterable[str], template: str, separator: str = ", ") -> str:
+    """The template once per name, with ``{0}`` standing for the name."""
+    return separator.join(template.format(name) for name in names)
+
+
 def folded(note: str) -> str:
-    """The stripped, lower-case text."""
+    """The stripped, lower-case text. DuckDB needs help with the dotted I and the final sigma."""
     stripped = f"regexp_replace(coalesce({note}, ''), '^[{WHITE_SPACE}]+|[{WHITE_SPACE}]+$', '', 'g')"
-    return rf"lower(regexp_replace(replace({stripped}, 'İ', 'I' || chr(775)), '(\p{{Lu}}|\p{{Ll}})Σ(\PL|$)', '\1ς\2', 'g'))"
+    dotted = f"replace({stripped}, 'İ', 'I' || chr(775))"
+    return rf"lower(regexp_replace({dotted}, '(\p{{Lu}}|\p{{Ll}})Σ(\PL|$)', '\1ς\2', 'g'))"
 
 
 def normalized(note: str, marks: str = THAI_MARKS) -> str:
@@ -114,9 +122,12 @@ NORMALIZE_NOTES = f"""
 SELECT note_id, {normalized("note")} AS norm_text, {normalized("note", marks="")} AS markless_text FROM diary_notes
 """
 
+_AMOUNTS_BY_PATTERN = " UNION ALL ".join(
+    f"SELECT note_id, '{name}' AS pattern_name, {amounts_of(name)} AS amounts FROM notes" for name in _PATTERNS
+)
+
 METRIC_MENTIONS = f"""
-WITH notes AS ({prepared()}),
-     found AS ({" UNION ALL ".join(f"SELECT note_id, '{name}' AS pattern_name, {amounts_of(name)} AS amounts FROM notes" for name in _PATTERNS)})
+WITH notes AS ({prepared()}), found AS ({_AMOUNTS_BY_PATTERN})
 SELECT note_id, pattern_name, generate_subscripts(amounts, 1)::INTEGER AS match_no, unnest(amounts) AS amount FROM found
 """
 
@@ -150,7 +161,8 @@ WITH terms AS (
 ), named AS (
     SELECT DISTINCT note_id, text, pattern_name FROM notes JOIN words ON term_kind = 'keyword' AND contains(text, word)
 ), matches AS (
-    SELECT note_id, pattern_name, generate_subscripts(numbers, 1) AS match_no, unnest(numbers) AS number, unnest(units) AS unit
+    SELECT note_id, pattern_name, generate_subscripts(numbers, 1) AS match_no,
+           unnest(numbers) AS number, unnest(units) AS unit
     FROM (SELECT *, regexp_extract_all(text, regex, 1) AS numbers, regexp_extract_all(text, regex, 2) AS units
           FROM named JOIN regexes USING (pattern_name))
 ), amounts AS (
@@ -158,7 +170,7 @@ WITH terms AS (
     FROM matches LEFT JOIN words ON words.pattern_name = matches.pattern_name AND term_kind = 'unit' AND word = unit
 ), per_note AS (
     SELECT note_id,
-           {", ".join(f"arg_max(amount, match_no) FILTER (pattern_name = '{name}') AS last_{name}" for name in _PATTERNS)},
+           {each(_PATTERNS, "arg_max(amount, match_no) FILTER (pattern_name = '{0}') AS last_{0}")},
            sum(amount) FILTER (pattern_name = 'coffee') AS cups,
            sum(amount) FILTER (pattern_name = 'alcohol') AS drinks
     FROM amounts GROUP BY note_id
@@ -189,7 +201,8 @@ GROUP BY script, metric
 
 CROSS_TOPIC_NUMBERS = f"""
 SELECT note_id, pattern_name, match_no, user_id, amount, gap_text
-FROM (SELECT *, generate_subscripts(amounts, 1)::INTEGER AS match_no, unnest(amounts) AS amount, unnest(gaps) AS gap_text
+FROM (SELECT *, generate_subscripts(amounts, 1)::INTEGER AS match_no,
+             unnest(amounts) AS amount, unnest(gaps) AS gap_text
       FROM ({_PER_NOTE_AND_PATTERN})) AS found
 WHERE EXISTS (SELECT 1 FROM (SELECT metric, unnest(split(keywords, '|')) AS keyword FROM {_PATTERN_TABLE}) AS other
               WHERE other.metric <> found.metric AND contains(gap_text, keyword))
@@ -218,7 +231,7 @@ GROUP BY ALL
 MISSPELLED_KEYWORDS = f"""
 SELECT keyword, word, count(*) AS n_uses, count(DISTINCT note_id) AS n_notes, count(DISTINCT user_id) AS n_users
 FROM (SELECT note_id, user_id, unnest(regexp_extract_all(text, '[a-z]+')) AS word FROM ({prepared(DISTINCT_NOTES)}))
-JOIN (SELECT unnest(split('sleep steps exercise workout coffee water screen alcohol beer wine junk soda', ' ')) AS keyword)
+JOIN unnest(split('sleep steps exercise workout coffee water screen alcohol beer wine junk soda', ' ')) AS t(keyword)
   ON length(word) >= 4 AND NOT contains(word, keyword) AND levenshtein(word, keyword) = 1
 GROUP BY ALL
 """

@@ -1,18 +1,20 @@
 """DuckDB statements of the queries over everyone, and the exact figures behind the estimates."""
 
-from daybook.plans.days_sql import ATTACH_WELLBEING, DAILY_ROLLUP, METRIC_NAMES, each
+from daybook.plans.days_sql import ATTACH_WELLBEING, DAILY_ROLLUP, METRIC_NAMES
 from daybook.plans.insights_sql import WEEK_STATS
-from daybook.plans.notes_sql import METRICS
+from daybook.plans.notes_sql import METRICS, each
 
 POPULATION_SUMMARY = f"""
 SELECT coalesce(month, 'all') AS year_month, coalesce(kind, 'all') AS day_type, count(DISTINCT user_id) AS n_users,
        count(*) AS n_days, {each(METRIC_NAMES, "avg({0}) AS mean_{0}")}
-FROM (SELECT *, strftime(date, '%Y-%m') AS month, if(isodow(date) >= 6, 'weekend', 'weekday') AS kind FROM ({DAILY_ROLLUP}))
+FROM (SELECT *, strftime(date, '%Y-%m') AS month, if(isodow(date) >= 6, 'weekend', 'weekday') AS kind
+      FROM ({DAILY_ROLLUP}))
 GROUP BY CUBE (month, kind) HAVING count(*) > 0
 """
 
 PEER_PERCENTILES = f"""
-SELECT user_id, measure, round(figure, 6) AS amount, rank() OVER (PARTITION BY measure ORDER BY amount DESC) AS peer_rank,
+SELECT user_id, measure, round(figure, 6) AS amount,
+       rank() OVER (PARTITION BY measure ORDER BY amount DESC) AS peer_rank,
        percent_rank() OVER (PARTITION BY measure ORDER BY amount) AS percentile
 FROM ({WEEK_STATS}) UNPIVOT (figure FOR measure IN (max_streak, mean_sleep, mean_steps, total_exercise, mean_water))
 """

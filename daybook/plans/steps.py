@@ -16,6 +16,7 @@ from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.models import dataset, linear, logistic
 from daybook.models.dataset import LABEL, SCORE
 from daybook.operators import daily, insights, notes
+from daybook.plans.days import attach_wellbeing, daily_rollup
 from daybook.plans.insights import week_stats
 from daybook.plans.models import training_set
 from daybook.rules import RULES
@@ -150,7 +151,7 @@ def sleep_deficit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_n_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged days of each person's report window."""
-    return daily.last_n_days(daily.logged_days(read_notes(spark, data_dir)), insights.REPORT_DAYS)
+    return daily.last_n_days(daily_rollup(spark, data_dir), insights.REPORT_DAYS)
 
 
 def short_sleep_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +264,7 @@ def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regression_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test score of the pooled model of the wellbeing score."""
-    return training.train_baseline(read_notes(spark, data_dir), work_folder(spark, "score-model"), [SCORE])
+    return training.train_baseline(attach_wellbeing(spark, data_dir), work_folder(spark, "score-model"), [SCORE])
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -276,7 +277,7 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test score of the pooled model of the wellbeing label."""
-    return training.train_baseline(read_notes(spark, data_dir), work_folder(spark, "label-model"), [LABEL])
+    return training.train_baseline(attach_wellbeing(spark, data_dir), work_folder(spark, "label-model"), [LABEL])
 
 
 def _rewritten(spark: SparkSession, data_dir: str, step: Callable[[Column], Column]) -> DataFrame:

@@ -1,9 +1,9 @@
 """DuckDB statements of the single steps."""
 
-from daybook.plans.days_sql import DAILY_FEATURES, DAILY_ROLLUP, DIARY, METRIC_NAMES, ROLLING_NAMES, each, features_of
+from daybook.plans.days_sql import DAILY_FEATURES, DAILY_ROLLUP, DIARY, METRIC_NAMES, ROLLING_NAMES, features_of
 from daybook.plans.insights_sql import DEFAULTS, WEEK_STATS, WEEKLY_INSIGHTS, flags_of, newest, reports_of
 from daybook.plans.models_sql import TRAINING_SET
-from daybook.plans.notes_sql import METRICS, PARSE_NOTES, THAI_MARKS, WHITE_SPACE, amounts_of, folded, prepared
+from daybook.plans.notes_sql import METRICS, PARSE_NOTES, THAI_MARKS, WHITE_SPACE, amounts_of, each, folded, prepared
 
 
 def _rewritten(text: str) -> str:

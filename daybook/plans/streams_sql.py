@@ -1,8 +1,8 @@
 """DuckDB statements of what each stream's table holds once all input has arrived."""
 
-from daybook.plans.days_sql import DAILY_FEATURES, DAILY_FEATURES_REFRESH, ROLLING_NAMES, each, features_of, rollup_of
+from daybook.plans.days_sql import DAILY_FEATURES, DAILY_FEATURES_REFRESH, ROLLING_NAMES, features_of, rollup_of
 from daybook.plans.insights_sql import WARNINGS, flags_of, goal_in_force, newest, reports_of, stats_of
-from daybook.plans.notes_sql import DISTINCT_NOTES, METRICS, parsed
+from daybook.plans.notes_sql import DISTINCT_NOTES, METRICS, each, parsed
 from daybook.plans.uploads_sql import DIARY_CSV_TO_REPORT, DIARY_CSV_VALIDATION
 
 DISTINCT_PARSED_NOTES = f"""
@@ -19,7 +19,8 @@ EDITED_WEEKLY_REPORTS = f"SELECT * EXCLUDE (n_days) FROM ({reports_of(DAILY_FEAT
 
 # Each nightly check is a diary of its own, made of the rows received by then.
 _CHECKED_DIARIES = f"""
-WITH notes AS (SELECT user_id, date, received_at::DATE AS received_on, {METRICS} FROM ({parsed()}) WHERE date IS NOT NULL)
+WITH notes AS (SELECT user_id, date, received_at::DATE AS received_on, {METRICS}
+               FROM ({parsed()}) WHERE date IS NOT NULL)
 SELECT {{'person': user_id, 'night': checks.received_on}} AS user_id, date, {METRICS}
 FROM (SELECT DISTINCT user_id, received_on FROM notes) AS checks JOIN notes USING (user_id)
 WHERE notes.received_on <= checks.received_on

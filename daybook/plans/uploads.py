@@ -17,7 +17,8 @@ def diary_csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diary_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every upload whether it can be used, and quarantine those that cannot."""
-    return csv_diaries.validate_files(read_uploads(spark, data_dir), work_folder(spark, "file-verdicts"))
+    verdicts = csv_diaries.validate_files(read_uploads(spark, data_dir), work_folder(spark, "file-verdicts"))
+    return verdicts.drop("file_name")
 
 
 def diary_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:

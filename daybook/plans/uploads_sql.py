@@ -1,8 +1,8 @@
 """DuckDB statements of the queries on uploaded CSV diaries."""
 
-from daybook.plans.days_sql import each, features_of, rollup_of
+from daybook.plans.days_sql import features_of, rollup_of
 from daybook.plans.insights_sql import reports_of
-from daybook.plans.notes_sql import METRICS, day_of, parsed
+from daybook.plans.notes_sql import METRICS, day_of, each, parsed
 
 # One row per field. Record 0 is the header.
 _CELLS = r"""
@@ -21,7 +21,8 @@ WITH cut AS (
 SELECT file_id, record_no, row_number() OVER (PARTITION BY file_id, record_no ORDER BY place) AS column_no,
        regexp_full_match(token, '"([^"]|"")*') AS is_open,
        if(prefix(written, '"'),
-          replace(regexp_extract(written, '^"((?:[^"]|"")*)', 1), '""', '"') || regexp_replace(written, '^"([^"]|"")*"?', ''),
+          replace(regexp_extract(written, '^"((?:[^"]|"")*)', 1), '""', '"')
+              || regexp_replace(written, '^"([^"]|"")*"?', ''),
           written) AS cell
 FROM numbered
 """
@@ -62,7 +63,8 @@ FROM files JOIN records USING (file_id) WHERE status = 'ok'
 """
 
 # The logged days of each file, which stands in for the person.
-_FILE_DAYS = rollup_of(parsed(f"(SELECT file_id AS user_id, date::VARCHAR AS note_date, note FROM ({DIARY_CSV_IMPORT}))"))
+_FILE_NOTES = f"(SELECT file_id AS user_id, date::VARCHAR AS note_date, note FROM ({DIARY_CSV_IMPORT}))"
+_FILE_DAYS = rollup_of(parsed(_FILE_NOTES))
 
 DIARY_CSV_TO_REPORT = f"""
 WITH features AS ({features_of(_FILE_DAYS)}), reports AS ({reports_of("FROM features")})

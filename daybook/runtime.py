@@ -37,7 +37,7 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks to use where adaptive execution cannot judge the work by its bytes."""
+    """How many tasks to use where adaptive execution cannot tell the work from its bytes."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
     return max(spark.sparkContext.defaultParallelism, int(configured or 0))
 

@@ -67,9 +67,10 @@ class AppendTable:
     def superseded_folders(self) -> list[str]:
         """The folders that a snapshot has replaced and that a retention job may remove.
 
-        The last batch is not among them, because a restarted job reads it again.
+        The last batch and what it built on are not among them, because a restarted job reads those again.
         """
-        needed = {*self._parts(), f"batch-{self.next_batch() - 1}"}
+        last = self.next_batch() - 1
+        needed = {*self._parts(), *self._parts(before=last), f"batch-{last}"}
         parts = (f"{kind}-{number}" for kind, numbers in self._finished().items() for number in numbers)
         return [f"{self.path}/{part}" for part in parts if part not in needed]
 

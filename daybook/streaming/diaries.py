@@ -16,12 +16,12 @@ class DailyRollupStream(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY)
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        return daily.logged_days(notes)
+        return daily.logged_days(notes, vocabulary=self.vocabulary)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         store_updates(self.days, rows, batch)
@@ -37,8 +37,8 @@ class LatestFeatureStream(DailyRollupStream):
     A late note can join or break streaks anywhere, so touched diaries are recomputed from their days.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         means = ", ".join(f"{metric}_roll7_mean double" for metric in ROLLING_METRICS)
         streaks = "streak_exercise bigint, best_streak bigint"
         ddl = f"user_id bigint, n_days bigint, last_date date, {streaks}, sleep_deficit_7d double, {means}"
@@ -47,7 +47,7 @@ class LatestFeatureStream(DailyRollupStream):
     def process(self, rows: DataFrame, batch: int) -> None:
         super().process(rows, batch)
         diaries = self.days.lookup(self.days.read_batch(batch).select("user_id"))
-        self.latest.write(daily.latest_features(daily.add_features(diaries)), batch)
+        self.latest.write(daily.latest_features(daily.add_features(diaries, limits=self.limits)), batch)
         self.latest.compact_if_due()
 
     def result(self) -> DataFrame:
@@ -59,10 +59,10 @@ class WeeklyReportStream(StreamJob):
 
     inputs = ("diary_notes", "note_edits")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         ddl = "user_id bigint, first_date date, last_date date, report string"
-        self.notes = ParsedNotes(spark, f"{folder}/parsed_notes")
+        self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", self.vocabulary)
         self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY)
         self.reports = UpsertTable(spark, f"{folder}/reports", ddl, USER)
 
@@ -72,8 +72,8 @@ class WeeklyReportStream(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         self.notes.merge(rows, batch)
         people = self.days.write(self.notes.changed_days(batch), batch).select("user_id").distinct()
-        reports = insights.weekly_reports(daily.add_features(self.days.lookup(people)))
-        self.reports.replace(people, reports, batch)
+        features = daily.add_features(self.days.lookup(people), limits=self.limits)
+        self.reports.replace(people, insights.weekly_reports(features, limits=self.limits), batch)
         for table in (self.notes.table, self.days, self.reports):
             table.compact_if_due()
 

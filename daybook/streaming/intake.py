@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from daybook.columns import METRICS, METRICS_DDL, USER
 from daybook.functions import matching
 from daybook.functions.sql import exprs
-from daybook.functions.vocabulary import BUILT_IN
 from daybook.jobs.csv_diaries import REJECTED_DDL
 from daybook.operators import daily, insights, uploads, wearables
 from daybook.operators.notes import parse_notes, with_date, with_metrics, with_text
@@ -20,8 +19,8 @@ from daybook.streaming.job import StreamJob
 class ParsedNoteStream(StreamJob):
     """Appends each dated note once to ``parsed_notes``, and each undated one to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         ddl = f"note_id bigint, user_id bigint, date date, received_at timestamp_ntz, {METRICS_DDL}"
         self.notes = AppendTable(spark, f"{folder}/parsed_notes", ddl)
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['diary_notes']}, date_status string")
@@ -32,7 +31,7 @@ class ParsedNoteStream(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         period = Period.of(rows, "received_at")
         append_unseen(self.quarantine, rows.where("date IS NULL"), batch, "note_id", period)
-        parsed = with_metrics(rows.where("date IS NOT NULL"))
+        parsed = with_metrics(rows.where("date IS NOT NULL"), self.vocabulary)
         narrow = parsed.select("note_id", "user_id", "date", "received_at", *METRICS)
         append_unseen(self.notes, narrow, batch, "note_id", period)
 
@@ -45,14 +44,15 @@ class ArrivalMonitor(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         counts = "n_rows bigint, n_undated bigint, n_late bigint, n_ahead bigint, n_unparsed bigint"
         self.hours = UpsertTable(spark, f"{folder}/hours", f"hour_start timestamp_ntz, {counts}", ["hour_start"])
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        judged = with_text(with_date(notes)).selectExpr("*", f"{matching.yields_anything('text', BUILT_IN)} AS parsed")
-        counts = judged.groupBy(F.window("received_at", "1 hour")).agg(
+        parsed = matching.yields_anything("text", self.vocabulary)
+        outcomes = with_text(with_date(notes)).selectExpr("*", f"{parsed} AS parsed")
+        counts = outcomes.groupBy(F.window("received_at", "1 hour")).agg(
             *exprs(
                 "count(*) AS n_rows",
                 "count_if(date IS NULL) AS n_undated",
@@ -81,8 +81,8 @@ class WorkoutHeartRates(StreamJob):
 
     inputs = ("diary_notes", "wearable_readings")
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         workout = "note_id bigint, user_id bigint, received_at timestamp_ntz, exercise_min double"
         pulse = "measured_at timestamp_ntz, heart_rate int"
         pair = f"note_id bigint, reading_id bigint, user_id bigint, exercise_min double, {pulse}"
@@ -91,9 +91,10 @@ class WorkoutHeartRates(StreamJob):
         self.pairs = AppendTable(spark, f"{folder}/pairs", pair)
 
     def prepare(self, notes: DataFrame, readings: DataFrame) -> DataFrame:
-        workouts = wearables.workout_notes(parse_notes(notes))
+        workouts = wearables.workout_notes(parse_notes(notes, self.vocabulary), self.limits)
+        pulses = readings.where("heart_rate > 0")
         return workouts.selectExpr("struct(note_id, user_id, received_at, exercise_min) AS workout").unionByName(
-            readings.where("heart_rate > 0").selectExpr("struct(reading_id, user_id, measured_at, heart_rate) AS reading"),
+            pulses.selectExpr("struct(reading_id, user_id, measured_at, heart_rate) AS reading"),
             allowMissingColumns=True,
         )
 
@@ -121,8 +122,8 @@ class CsvInbox(StreamJob):
 
     inputs = ("diary_files",)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         newest = "struct<uploaded_at timestamp_ntz, file_id bigint, last_date date, report string>"
         ddl = f"user_id bigint, n_files bigint, n_rejected bigint, newest {newest}"
         self.reports = UpsertTable(spark, f"{folder}/reports", ddl, USER)
@@ -134,8 +135,9 @@ class CsvInbox(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) as checked:
             self.rejected.write(uploads.rejected_files(checked), batch)
-            days = daily.rollup(with_metrics(uploads.file_records(checked)), uploads.FILE)
-            reports = insights.weekly_reports(daily.add_features(days, uploads.FILE), uploads.FILE)
+            days = daily.rollup(with_metrics(uploads.file_records(checked), self.vocabulary), uploads.FILE)
+            features = daily.add_features(days, uploads.FILE, self.limits)
+            reports = insights.weekly_reports(features, uploads.FILE, limits=self.limits)
             candidates = reports.selectExpr("user_id", "struct(uploaded_at, file_id, last_date, report) AS newest")
             tallies = checked.selectExpr("user_id", "1L AS n_files", "bigint(status <> 'ok') AS n_rejected")
             updated = (

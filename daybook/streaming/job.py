@@ -8,6 +8,8 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from daybook.functions.vocabulary import BUILT_IN, Vocabulary
+from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.sources.deliveries import DEFAULT_DELIVERIES, deliveries
 from daybook.sources.tables import SCHEMAS
 
@@ -25,9 +27,13 @@ class StreamJob(ABC):
     inputs: tuple[str, ...] = ("diary_notes",)
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, *, limits: Limits = DEFAULT_LIMITS, vocabulary: Vocabulary = BUILT_IN
+    ) -> None:
         self.spark = spark
         self.folder = folder
+        self.limits = limits
+        self.vocabulary = vocabulary
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

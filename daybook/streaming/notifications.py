@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import USER, USER_DAY
 from daybook.functions.sql import exprs
-from daybook.limits import PersonalLimits
 from daybook.operators import alerts, daily
 from daybook.operators.goals import with_goals
 from daybook.operators.notes import parse_notes
@@ -22,8 +21,8 @@ _ONE_DAY = dt.timedelta(days=1)
 class CoffeeAlerts(StreamJob):
     """Appends to ``alerts`` the first note that takes a day's coffee over the person's limit."""
 
-    def __init__(self, spark: SparkSession, folder: str, goals: DataFrame) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, goals: DataFrame, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         note = "user_id bigint, date date, note_id bigint, received_at timestamp_ntz"
         self.coffees = AppendTable(spark, f"{folder}/coffees", f"{note}, coffee_cups double")
         total = "user_id bigint, date date, cups_before double, cups double"
@@ -32,7 +31,7 @@ class CoffeeAlerts(StreamJob):
         self._goals = goals
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        return parse_notes(notes).select(*USER_DAY, "note_id", "received_at", "coffee_cups")
+        return parse_notes(notes, self.vocabulary).select(*USER_DAY, "note_id", "received_at", "coffee_cups")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows.where("date IS NOT NULL AND coffee_cups > 0")) as coffees:
@@ -43,7 +42,7 @@ class CoffeeAlerts(StreamJob):
             *USER_DAY, "coalesce(cups, 0) AS cups_before", "coalesce(cups, 0) + new_cups AS cups"
         )
         days = with_goals(self.totals.write(totals, batch), self._goals, ["coffee_cups"]).selectExpr(
-            *USER_DAY, "cups_before", f"{PersonalLimits().sql('coffee_cups')} AS coffee_limit"
+            *USER_DAY, "cups_before", f"{self.limits.personal().sql('coffee_cups')} AS coffee_limit"
         )
         self.alerts.write(alerts.first_over_limit(fresh, days), batch)
         self.totals.compact_if_due()
@@ -61,8 +60,8 @@ class WarningNotifications(StreamJob):
     are numbered by the last day that they cover.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
+        super().__init__(spark, folder, **settings)
         day = "date date, " + ", ".join(f"{metric} double" for metric in alerts.WARNING_METRICS)
         notification = "user_id bigint, notified_on date, rule_name string, last_date date"
         self.arrivals = AppendTable(spark, f"{folder}/arrivals", f"user_id bigint, received_on date, {day}")
@@ -75,8 +74,8 @@ class WarningNotifications(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         # A straggler from a day that is already checked joins the first open day.
         received_on = f"greatest(date(received_at), DATE '{_first_open_day(self.known)}') AS received_on"
-        arrived = self.arrivals.write(daily.logged_days(rows.selectExpr("*", received_on), (*USER, "received_on")), batch)
-        newest = _newest_arrival(arrived)
+        arrived = daily.logged_days(rows.selectExpr("*", received_on), (*USER, "received_on"), self.vocabulary)
+        newest = _newest_arrival(self.arrivals.write(arrived, batch))
         if newest and newest > dt.date.min:
             self.check_through(newest - _ONE_DAY)
 
@@ -90,8 +89,8 @@ class WarningNotifications(StreamJob):
             "user_id", f"date_sub(DATE '{first_day}', 1) AS received_on", "inline(days)"
         )
         checks = checkpoint(alerts.known_days(due.unionByName(remembered)))
-        unsent = alerts.new_warnings(checks).where(f"notified_on >= DATE '{_first_open_day(self.notifications)}'")
-        self.notifications.write(unsent, last_day.toordinal())
+        unsent = f"notified_on >= DATE '{_first_open_day(self.notifications)}'"
+        self.notifications.write(alerts.new_warnings(checks, self.limits).where(unsent), last_day.toordinal())
         self.known.write(checks.where("checked_on = last_night"), last_day.toordinal())
         self.known.compact_if_due()
 

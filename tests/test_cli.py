@@ -8,7 +8,15 @@ from daybook.cli import COMMANDS, main
 from daybook.jobs.csv_diaries import ImportedNotes
 from daybook.streaming.intake import CsvInbox
 
-WEEK = "date,note,wellbeing\r\n" + "".join(f'2024-05-0{number},"นอน 8 ชม., workout 30 min",7{number}\r\n' for number in range(1, 8))
+RECORDS = [f'2024-05-0{number},"นอน 8 ชม., workout 30 min",7{number}' for number in range(1, 8)]
+WEEK = "\r\n".join(["date,note,wellbeing", *RECORDS])
+
+TABLE_OPTIONS = {
+    "--readings": "wearable_readings",
+    "--reviews": "intent_reviews",
+    "--edits": "note_edits",
+    "--goals": "user_goals",
+}
 
 
 @pytest.fixture
@@ -27,7 +35,8 @@ def test_csv_report(spark, inbox, folder):
     (report,) = spark.read.parquet(f"{folder}/reports").collect()
     assert (report.user_id, report.n_days, report.streak_exercise, report.sleep_deficit_7d) == (12, 7, 7, -7)
     assert "9,000" in report.report and "≥ 150" in report.report
-    assert {row.reason for row in spark.read.parquet(f"{folder}/rejected").select("reason").collect()} == {"bad_encoding", "missing_column"}
+    reasons = spark.read.parquet(f"{folder}/rejected").select("reason").collect()
+    assert {row.reason for row in reasons} == {"bad_encoding", "missing_column"}
     assert [spark.read.csv(f"{folder}/{name}", header=True).count() for name in ("daily_features", "preview")] == [7, 3]
 
 
@@ -69,10 +78,11 @@ def test_every_command_writes_rows(spark, small_data_dir, inbox, tmp_path, folde
         arguments = ["week_stats", "--input", small_data_dir]
     elif "csv" in command:
         arguments = ["--input", inbox]
+    elif command in ("edit-notes", "refresh-features"):
+        arguments = ["--input", as_folder("note_edits")]
     else:
-        arguments = ["--input", as_folder("note_edits" if command in ("edit-notes", "refresh-features") else "diary_notes")]
-    others = {"--readings": "wearable_readings", "--reviews": "intent_reviews", "--edits": "note_edits", "--goals": "user_goals"}
-    for option in others.keys() & set(COMMANDS[command].options):
-        arguments += [option, as_folder(others[option])]
+        arguments = ["--input", as_folder("diary_notes")]
+    for option in TABLE_OPTIONS.keys() & set(COMMANDS[command].options):
+        arguments += [option, as_folder(TABLE_OPTIONS[option])]
     main([command, *arguments, "--output", folder])
     assert any(Path(folder).rglob("part-*"))

@@ -10,7 +10,18 @@ from daybook.jobs.corrections import FeatureStore, NoteStore
 from daybook.operators import daily, uploads
 from daybook.sources import csv_files, stored
 from tests import support
-from tests.support import Stopped, assert_same_rows, column, day, diary, edit, note, stop_before_finishing, table, upload
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    column,
+    day,
+    diary,
+    edit,
+    note,
+    stop_before_finishing,
+    table,
+    upload,
+)
 
 
 def files(spark, *rows):
@@ -24,7 +35,8 @@ def edits(spark, *rows):
 def test_malformed_dates_are_quarantined_raw_and_fail_a_strict_run(spark, folder):
     log = support.note_log(spark, note(1, 0, "a"), note(2, 0, "B!", note_date="soon"), note(3, 0, "c", note_date=None))
     assert note_log.build_reports(log, folder).count() == 1
-    assert spark.read.parquet(f"{folder}/quarantine").select("note_id", "note_date", "note").collect() == [(2, "soon", "B!")]
+    set_aside = spark.read.parquet(f"{folder}/quarantine")
+    assert set_aside.select("note_id", "note_date", "note").collect() == [(2, "soon", "B!")]
     with pytest.raises(note_log.MalformedDateError, match="soon"):
         note_log.validate(log, folder, strict=True)
     assert note_log.validate(log.where("note_id <> 2"), folder, strict=True).count() == 2

@@ -11,9 +11,10 @@ from daybook.columns import FEATURES, METRICS
 from daybook.jobs import training
 from daybook.models import dataset, linear, logistic, numerics, segments, suggestions
 from daybook.models.linear import LinearModel
-from daybook.operators.daily import rated_days
+from daybook.operators.daily import logged_days, rated_days
 from daybook.operators.notes import with_text
 from daybook.plans import models, models_sql, steps
+from daybook.plans.days import attach_wellbeing
 from daybook.sources.tables import read_notes, read_table, small_table
 from tests.support import assert_same_rows, column, connect, day, goal, logged, note, note_log, setting, table, upload
 
@@ -65,7 +66,8 @@ def exact_logistic(train, test, target):
     for _ in range(500):
         p = chances(x)
         gradient = ((p - np.eye(len(classes))[codes]).T @ x).ravel() + penalty * weights
-        blocks = [[(x.T * p[:, a] * ((a == b) - p[:, b])) @ x for b in range(len(classes))] for a in range(len(classes))]
+        every = range(len(classes))
+        blocks = [[(x.T * p[:, a] * ((a == b) - p[:, b])) @ x for b in every] for a in every]
         step = np.linalg.solve((np.block(blocks) + np.diag(penalty))[free, free], gradient[free])
         distance = math.sqrt(abs(step @ gradient[free]))
         weights[free] -= step / (1 + distance)
@@ -74,13 +76,11 @@ def exact_logistic(train, test, target):
     raise AssertionError("the direct solution did not converge")
 
 
-def rated_log(spark, ratings, rating_column="wellbeing"):
+def rated_diary(spark, ratings, rating_column="wellbeing"):
     """A made-up diary in which sleep follows the place of the day's rating among the ratings."""
-    rows = [
-        note(number, number, f"sleep {3 + 2 * (number % len(ratings))} h", **{rating_column: ratings[number % len(ratings)]})
-        for number in range(120)
-    ]
-    return note_log(spark, *rows)
+    places = [number % len(ratings) for number in range(120)]
+    rows = [note(n, n, f"sleep {3 + 2 * place} h") | {rating_column: ratings[place]} for n, place in enumerate(places)]
+    return rated_days(note_log(spark, *rows))
 
 
 def test_regression_equals_the_pseudo_inverse(spark, tables):
@@ -95,7 +95,7 @@ def test_regression_equals_the_pseudo_inverse(spark, tables):
 
 
 def test_collinear_features_share_a_planted_coefficient_across_many_tasks(spark, small_data_dir):
-    days = dataset.model_days(rated_days(read_notes(spark, small_data_dir))).repartition(13)
+    days = dataset.model_days(attach_wellbeing(spark, small_data_dir)).repartition(13)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "10"):
         model = linear.fit(days.withColumn("wellbeing", F.expr("10 + 5 * sleep_hours + 0.002 * steps")))
     assert model.intercept == pytest.approx(10)
@@ -115,12 +115,13 @@ def test_degenerate_summaries():
 
 
 def test_the_saved_model_scores_the_unrated_days(spark, data_dir, folder):
-    notes = read_notes(spark, data_dir)
-    training.train_regression(notes, folder)
+    days = attach_wellbeing(spark, data_dir)
+    training.train_regression(days, folder)
     assert LinearModel.load(spark, folder).features == FEATURES
     _, predict = pseudo_inverse_fit(sides(rated(data_dir, "wellbeing"))[0])
-    expected = predict(in_order(dataset.model_days(rated_days(notes)).where("wellbeing IS NULL")))
-    for scored in (training.score_unrated_days(notes, f"{folder}-later", folder), models.score_unrated_days(spark, data_dir)):
+    expected = predict(in_order(dataset.model_days(days).where("wellbeing IS NULL")))
+    from_earlier_run = training.score_unrated_days(days, f"{folder}-later", model_folder=folder)
+    for scored in (from_earlier_run, models.score_unrated_days(spark, data_dir)):
         assert in_order(scored).predicted.to_numpy() == pytest.approx(expected)
 
 
@@ -148,7 +149,7 @@ def test_the_classifier_reaches_the_optimum_and_loads_again(spark, tables, folde
     notes = read_notes(spark, tables)
     if labels:
         notes = notes.withColumn("wellbeing_label", F.expr(f"if(wellbeing_label IN {labels}, wellbeing_label, NULL)"))
-    found = in_order(training.train_classifier(notes, folder))
+    found = in_order(training.train_classifier(rated_days(notes), folder))
     days = spark.read.parquet(f"{folder}/training_set").where("wellbeing_label IS NOT NULL")
     predicted, probability = exact_logistic(*sides(in_order(days)), "wellbeing_label")
     assert np.mean(found.predicted_label == predicted) >= 0.95
@@ -160,7 +161,7 @@ def test_the_classifier_reaches_the_optimum_and_loads_again(spark, tables, folde
 
 
 def test_the_baseline_reports_both_targets(spark, data_dir, folder):
-    score, label = training.train_baseline(read_notes(spark, data_dir), folder).orderBy("target").collect()
+    score, label = training.train_baseline(attach_wellbeing(spark, data_dir), folder).orderBy("target").collect()
     train, test = sides(rated(data_dir, "wellbeing"))
     r2 = round(r_squared(test.wellbeing, pseudo_inverse_fit(train)[1](test)), 3)
     assert score == ("wellbeing", "regression", len(train), len(test), r2, None)
@@ -182,18 +183,19 @@ def test_the_baseline_reports_both_targets(spark, data_dir, folder):
     ],
 )
 def test_up_to_three_distinct_scores_are_classes(spark, folder, scores, expected):
-    log = rated_log(spark, scores)
-    for result in (training.train_baseline(log, folder, ["wellbeing"]), training.train_each_diary(log, f"{folder}-own")):
+    days = rated_diary(spark, scores)
+    pooled = training.train_baseline(days, folder, ["wellbeing"])
+    for result in (pooled, training.train_each_diary(days, f"{folder}-own")):
         assert result.select("task", "r2", "accuracy").collect() == [expected]
 
 
 def test_numeric_classes_are_coded_in_numeric_order(spark):
-    days = dataset.training_set(rated_days(rated_log(spark, [100.0, 5.0, 10.0])))
+    days = dataset.training_set(rated_diary(spark, [100.0, 5.0, 10.0]))
     assert column(dataset.encode_labels(days, "wellbeing"), "wellbeing", "label_code") == [5, 10, 100]
 
 
 def test_logistic_coefficients_are_given_in_the_original_features(spark):
-    days = dataset.training_set(rated_days(rated_log(spark, ["bad", "good"], "wellbeing_label")))
+    days = dataset.training_set(rated_diary(spark, ["bad", "good"], "wellbeing_label"))
     rows = logistic.raw_coefficients(logistic.fit(days, "wellbeing_label")).collect()
     weights = {row.feature: row.coefficient for row in rows if row.label == "good"}
     assert len(rows) == len(weights) == len(FEATURES)
@@ -201,7 +203,7 @@ def test_logistic_coefficients_are_given_in_the_original_features(spark):
 
 
 def test_each_diary_gets_the_model_that_it_would_get_alone(spark, tables, folder):
-    found = {row.user_id: row for row in training.train_each_diary(read_notes(spark, tables), folder).collect()}
+    found = {row.user_id: row for row in training.train_each_diary(attach_wellbeing(spark, tables), folder).collect()}
     days = rated(tables, "user_id")
     assert set(found) == set(days.user_id)
     for user_id, diary in days.groupby("user_id"):
@@ -213,7 +215,8 @@ def test_each_diary_gets_the_model_that_it_would_get_alone(spark, tables, folder
             r2 = r_squared(test.wellbeing, pseudo_inverse_fit(train)[1](test))
             assert row.r2 == pytest.approx(r2, rel=1e-4, abs=6e-4)
         elif task == "classification" and train[target].nunique() > 1 and len(test):
-            assert row.accuracy == pytest.approx(np.mean(exact_logistic(train, test, target)[0] == test[target]), abs=6e-4)
+            predicted, _ = exact_logistic(train, test, target)
+            assert row.accuracy == pytest.approx(np.mean(predicted == test[target]), abs=6e-4)
         else:
             assert row.accuracy is None and row.r2 in (None, 0, 1)
     fitted = sum(row.task == "regression" and row.n_train > 0 for row in found.values())
@@ -228,12 +231,15 @@ def test_each_file_is_fitted_for_its_own_task(spark, folder):
     texts = [csv_text([10, 20, 30, 40]), csv_text([10, 20, 30, "fine"]), csv_text([""]), "not a diary"]
     files = table(spark, "diary_files", [upload(number, text) for number, text in enumerate(texts)])
     found = training.train_each_file(files, folder).orderBy("file_id").drop("n_train", "n_test").collect()
-    assert found == [(0, "wellbeing", "regression", 1, None), (1, "wellbeing_label", "classification", None, 1)]
+    same_days = dataset.training_set(rated_diary(spark, ["10", "20", "30", "fine"], "wellbeing_label"))
+    train, test = sides(in_order(same_days))
+    accuracy = round(np.mean(exact_logistic(train, test, "wellbeing_label")[0] == test.wellbeing_label), 3)
+    assert found == [(0, "wellbeing", "regression", 1, None), (1, "wellbeing_label", "classification", None, accuracy)]
 
 
 def test_two_labels_on_identical_days_give_the_commoner_one(spark, folder):
     rows = [note(n, 0, None, user_id=n, wellbeing_label="ok" if n % 3 else "bad") for n in range(60)]
-    predictions = training.train_classifier(note_log(spark, *rows), folder)
+    predictions = training.train_classifier(rated_days(note_log(spark, *rows)), folder)
     assert {row.predicted_label for row in predictions.collect()} == {"ok"}
 
 
@@ -259,23 +265,25 @@ def test_the_forecast_beats_both_naive_guesses_on_the_latest_dates(spark, large_
 
 def test_a_forecast_sees_nothing_of_its_own_day_or_later(spark, data_dir, folder):
     notes = read_notes(spark, data_dir)
-    before = training.train_forecast(notes, folder)
+    before = training.train_forecast(rated_days(notes), folder)
     first = before.agg(F.min("date")).first()[0]
     is_later = f"trim(note_date) >= '{first}'"
     changes = {"wellbeing": f"if({is_later}, wellbeing / 2, wellbeing)", "note": f"if({is_later}, 'sleep 1 h', note)"}
-    after = training.train_forecast(notes.withColumns({name: F.expr(new) for name, new in changes.items()}), f"{folder}-2")
-    assert_same_rows(*(rows.where(F.col("date") == first).select("user_id", "predicted").collect() for rows in (after, before)))
+    changed = notes.withColumns({name: F.expr(new) for name, new in changes.items()})
+    after = training.train_forecast(rated_days(changed), f"{folder}-changed")
+    on_first_day = (rows.where(F.col("date") == first).select("user_id", "predicted") for rows in (after, before))
+    assert_same_rows(*(rows.collect() for rows in on_first_day))
 
 
 def test_segments_are_a_fixed_point_and_repeatable(spark, data_dir, folder):
     notes = read_notes(spark, data_dir)
-    people = training.segment_people(notes, folder).orderBy("user_id").toPandas()
+    people = training.segment_people(logged_days(notes), folder).orderBy("user_id").toPandas()
     shares = list(segments.SHARES)
     centres = spark.read.parquet(f"{folder}/centres").orderBy("segment").toPandas()[shares].to_numpy()
     assert len(centres) == 4 and centres == pytest.approx(people.groupby("segment")[shares].mean().to_numpy())
     nearest = np.linalg.norm(people[shares].to_numpy()[:, None] - centres, axis=2).argmin(axis=1)
     assert np.mean(nearest == people.segment) >= 0.98
-    again = training.segment_people(notes.repartition(3), f"{folder}-again")
+    again = training.segment_people(logged_days(notes.repartition(3)), f"{folder}-again")
     assert column(again, "segment", "user_id") == list(people.segment)
 
 
@@ -283,7 +291,8 @@ def test_segments_are_a_fixed_point_and_repeatable(spark, data_dir, folder):
 def test_few_profiles_leave_no_segment_empty(spark, n_profiles):
     rows = [(user_id, min(user_id, n_profiles - 1) / 10, *[0.0] * 6) for user_id in range(200)]
     ddl = "user_id bigint, " + ", ".join(f"{name} double" for name in segments.SHARES)
-    assigned = segments.assign_segments(small_table(spark, rows, ddl)).select("sleep_share", "segment").distinct().collect()
+    people = segments.assign_segments(small_table(spark, rows, ddl))
+    assigned = people.select("sleep_share", "segment").distinct().collect()
     assert len(assigned) == n_profiles and {row.segment for row in assigned} == set(range(min(n_profiles, 4)))
 
 
@@ -299,7 +308,8 @@ def test_intents_are_learned_from_the_training_notes_only(spark, data_dir, folde
     predictions = found.select("note_id", "predicted_intent").collect()
     loaded = logistic.Classifier.load(spark, folder).predict(with_text(notes))
     assert_same_rows(loaded.select("note_id", "predicted_label").distinct().collect(), predictions)
-    blind = training.classify_intents(notes, reviews.join(found.where(dataset.IN_TEST), "note_id", "anti"), f"{folder}-2")
+    without_test_notes = reviews.join(found.where(dataset.IN_TEST), "note_id", "anti")
+    blind = training.classify_intents(notes, without_test_notes, f"{folder}-blind")
     assert_same_rows(blind.select("note_id", "predicted_intent").collect(), predictions)
 
 
@@ -313,8 +323,9 @@ def test_suggestions_follow_what_helps_each_person(spark):
     rng = np.random.default_rng(4)
 
     def person(user_id, score, n_days=300):
-        habits = {"sleep_hours": rng.choice([5.0, 6, 7, 8], n_days), "steps": rng.choice([3000.0, 5000, 7000, 9000], n_days)}
-        return logged(spark, user_id=user_id, **habits).selectExpr("*", f"double({score}) AS wellbeing")
+        hours, counts = rng.choice([5.0, 6, 7, 8], n_days), rng.choice([3000.0, 5000, 7000, 9000], n_days)
+        habits = logged(spark, user_id=user_id, sleep_hours=hours, steps=counts)
+        return habits.selectExpr("*", f"double({score}) AS wellbeing")
 
     days = (
         person(1, "20 + 8 * sleep_hours")

@@ -3,6 +3,8 @@
 import random
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from daybook.operators import population as statistics
 from daybook.operators.ranking import with_standing
 from daybook.plans import notes, notes_sql, population, population_sql
@@ -48,7 +50,7 @@ def test_active_people_are_within_five_percent(spark, large_data_dir):
     estimates = sorted(population.approx_active_diarists(spark, large_data_dir).collect())
     assert [row[:2] for row in estimates] == [row[:2] for row in exact]
     for estimated, counted in zip(estimates, exact, strict=True):
-        assert all(abs(guess - count) <= max(2, 0.05 * count) for guess, count in zip(estimated[2:], counted[2:], strict=True))
+        assert estimated[2:] == pytest.approx(counted[2:], rel=0.05, abs=2)
 
 
 def test_frequent_unparsed_words_are_all_found(spark, large_data_dir):

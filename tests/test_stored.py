@@ -46,7 +46,8 @@ def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, folder
 def test_later_batches_replace_and_remove_keys(spark, folder):
     table = UpsertTable(spark, folder, DDL, ["id"])
     table.write(rows(spark, (1, 0, "a"), (2, 0, "b"), (3, 0, "c")), 0)
-    table.replace(small_table(spark, [(1,), (2,), (4,)], "id int"), small_table(spark, [(1, 0, "A"), (4, 0, "D")], DDL), 1)
+    affected = small_table(spark, [(1,), (2,), (4,)], "id int")
+    table.replace(affected, small_table(spark, [(1, 0, "A"), (4, 0, "D")], DDL), 1)
     assert content(table.read()) == [(1, "A"), (3, "c"), (4, "D")]
     wanted = small_table(spark, [(1,), (2,)], "id int")
     assert content(table.lookup(wanted)) == [(1, "A")]
@@ -56,7 +57,12 @@ def test_later_batches_replace_and_remove_keys(spark, folder):
 def test_precedence_outlasts_arrival_order_and_compaction(spark, folder, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER_BATCHES", 2)
     table = UpsertTable(spark, folder, DDL, ["id"], precedence=["version"])
-    batches = ([(1, 5, None), (2, 2, "new"), (2, 1, "old")], [(3, None, "c")], [(3, 1, "C")], [(1, 4, "stale"), (2, 0, "x")])
+    batches = (
+        [(1, 5, None), (2, 2, "new"), (2, 1, "old")],
+        [(3, None, "c")],
+        [(3, 1, "C")],
+        [(1, 4, "stale"), (2, 0, "stale")],
+    )
     for number, batch in enumerate(batches):
         table.merge(rows(spark, *batch), number)
         table.compact_if_due()
@@ -65,6 +71,17 @@ def test_precedence_outlasts_arrival_order_and_compaction(spark, folder, monkeyp
     assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-2", "batch-3"}
 
 
+def test_folders_are_superseded_only_once_no_replay_can_need_them(spark, folder):
+    table = AppendTable(spark, folder, DDL)
+    for batch in range(2):
+        table.write(rows(spark, (batch, 0, "a")), batch)
+    table.compact()
+    assert table.superseded_folders() == []
+    table.write(rows(spark, (2, 0, "a")), 2)
+    assert table.superseded_folders() == [f"{folder}/batch-0", f"{folder}/batch-1"]
+    assert content(table.read()) == [(0, "a"), (1, "a"), (2, "a")]
+
+
 def test_work_goes_to_the_checkpoint_folder_of_the_session():
     session = SimpleNamespace(conf={runtime.CHECKPOINT_SETTING: "hdfs:///shared/"}, sparkContext=None)
     first, second = (runtime.work_folder(session, "job") for _ in range(2))

@@ -95,7 +95,8 @@ def test_undated_notes_are_quarantined_once(spark, folder):
     undated = [note(1, 0, "a", note_date=None), note(2, 0, "b", note_date="soon")]
     deliver(job, undated + undated)
     deliver(job, [note(3, 300, "c"), *undated])
-    assert sorted(job.quarantine.read().select("note", "date_status").collect()) == [("a", "missing"), ("b", "malformed")]
+    set_aside = job.quarantine.read().select("note", "date_status")
+    assert sorted(set_aside.collect()) == [("a", "missing"), ("b", "malformed")]
 
 
 def test_a_person_without_notes_loses_their_report(spark, folder):
