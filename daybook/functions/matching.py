@@ -16,6 +16,8 @@ TAIL, NUMBER, UNIT = 1, 2, 3
 # Up to this many words, one substring search each is cheaper than a regex scan.
 _FEW_WORDS = 16
 
+_SUBJECT = "subject"
+
 
 def any_of(words: Iterable[str]) -> str:
     """A regex for any of the literal words that prefers the longest."""
@@ -63,17 +65,20 @@ def last_amount(text: str, pattern: Pattern) -> str:
 
 def metric_value(text: str, metric: str, vocabulary: Vocabulary) -> str:
     """What a note says about a metric. Sums and the junk food flag default to 0, the rest to null."""
-    if metric == "junk_food":
-        return f"int({contains_any(text, vocabulary.junk_cues)})"
     patterns = vocabulary.patterns_of(metric)
-    if metric in SUMMED_IN_NOTE:
-        return " + ".join([*(_total_amount(text, pattern) for pattern in patterns), "0D"])
-    return f"coalesce({', '.join([*(last_amount(text, pattern) for pattern in reversed(patterns)), 'double(NULL)'])})"
+    if metric == "junk_food":
+        value = f"int({contains_any(_SUBJECT, vocabulary.junk_cues)})"
+    elif metric in SUMMED_IN_NOTE:
+        value = " + ".join([*(_total_amount(_SUBJECT, pattern) for pattern in patterns), "0D"])
+    else:
+        by_precedence = [last_amount(_SUBJECT, pattern) for pattern in reversed(patterns)]
+        value = f"coalesce({', '.join([*by_precedence, 'double(NULL)'])})"
+    return _applied_to(text, value)
 
 
 def has_match(text: str, patterns: Iterable[Pattern]) -> str:
     """True if one of the patterns matches, even with an amount of 0."""
-    return "(" + " OR ".join(f"size({captures(text, pattern)}) > 0" for pattern in patterns) + ")"
+    return _applied_to(text, " OR ".join(f"size({captures(_SUBJECT, pattern)}) > 0" for pattern in patterns))
 
 
 def yields_anything(text: str, vocabulary: Vocabulary) -> str:
@@ -81,6 +86,15 @@ def yields_anything(text: str, vocabulary: Vocabulary) -> str:
     return f"({has_match(text, vocabulary.patterns)} OR {contains_any(text, vocabulary.junk_cues)})"
 
 
+def _applied_to(text: str, expression: str) -> str:
+    """Evaluate an expression of ``_SUBJECT`` on the text, as the body of a lambda.
+
+    Spark generates no code for lambda bodies. The time goes into the searches themselves, and
+    generated code for dozens of them is no faster, but too large for the JVM to compile well.
+    """
+    return f"transform(array({text}), {_SUBJECT} -> {expression})[0]"
+
+
 def _total_amount(text: str, pattern: Pattern) -> str:
     return f"aggregate({amounts(text, pattern)}, 0D, (total, amount) -> total + amount) * {float(pattern.scale)!r}D"
 

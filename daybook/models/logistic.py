@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.columns import FEATURES
-from daybook.functions.sql import exprs, is_finite
+from daybook.functions.sql import exprs
 from daybook.sources import storage
 from daybook.sources.tables import small_table, write_table
 
@@ -26,6 +26,9 @@ TOLERANCE = 1e-3
 # Along an axis with a smaller sum of squares, the penalty holds the coefficient at zero anyway.
 _LEAST_SPREAD = 1e-4
 
+# Squares of larger amounts overflow, so days that hold one cannot take part in a fit.
+_LARGEST = 1e140
+
 
 @dataclass(frozen=True)
 class Classifier:
@@ -80,7 +83,7 @@ def fit(
     penalty nor the optimum, but it removes the collinearity that would cost L-BFGS hundreds of
     passes. ``train`` is read several times, so it should be cached or stored.
     """
-    train = train.where(" AND ".join([f"{target} IS NOT NULL", *map(is_finite, features)]))
+    train = train.where(" AND ".join([f"{target} IS NOT NULL", *(f"abs({name}) < {_LARGEST}" for name in features)]))
     labels = class_labels(train, target)
     if len(labels) < 2:
         return None

@@ -12,6 +12,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Relative to a column's magnitude, variation below this is rounding noise.
 _NOISE = 1e-10
+_DAMPING, _REFINEMENTS = 1e-14, 4
 _NEWTON_STEPS = 200
 
 
@@ -47,27 +48,27 @@ class Summary:
         return np.sum(self.triangle[1:, 1:-1] ** 2, axis=0) / self.n_rows
 
     def least_squares(self) -> tuple[float, np.ndarray]:
-        """The intercept and, among the best fits, the coefficients of smallest norm in raw units."""
-        basis = self.principal_axes()
-        rotated = self.triangle[1:, 1:-1] @ basis
-        lengths = np.linalg.norm(rotated, axis=0)
-        coefficients = basis @ (np.linalg.lstsq(rotated / lengths, self.triangle[1:, -1])[0] / lengths)
-        means = self.triangle[0, 1:] / self.triangle[0, 0]
-        return float(means[-1] - means[:-1] @ coefficients), coefficients
+        """The intercept and, among the best fits, the coefficients of smallest norm in raw units.
 
-    def principal_axes(self) -> np.ndarray:
-        """Orthonormal columns that span the directions in which the features vary, uncorrelated.
-
-        Which directions count is decided with every feature on its own scale.
+        The fit uses an independent subset of the features, each on its own scale, so that an absurd
+        amount in one cannot drown the others. The weight is then shared with the dependent ones.
         """
-        centred = self.triangle[1:, 1:-1]
         scale = np.maximum(np.abs(self.triangle[:, 1:-1]).max(axis=0), abs(self.triangle[0, 0]))
-        varies = np.abs(centred).max(axis=0) > _NOISE * scale
-        _, strengths, directions = np.linalg.svd(centred[:, varies] / scale[varies], full_matrices=False)
-        span = np.linalg.qr((directions[strengths > _NOISE] * scale[varies]).T)[0]
-        axes = np.zeros((len(scale), span.shape[1]))
-        axes[varies] = span @ np.linalg.svd(centred[:, varies] @ span, full_matrices=False)[2].T
-        return axes
+        centred = self.triangle[1:, 1:-1] / scale
+        free = _independent_columns(centred)
+        solved = np.linalg.lstsq(centred[:, free], np.column_stack([centred[:, ~free], self.triangle[1:, -1]]))[0]
+        coefficients = np.zeros(len(scale))
+        if self._target_spread > self._target_noise:
+            coefficients[free] = solved[:, -1] / scale[free]
+
+        # Each column is a change of coefficients that changes no prediction.
+        neutral = np.eye(len(scale))[:, ~free]
+        recipes = np.where(np.abs(solved[:, :-1]) > _NOISE, solved[:, :-1], 0.0)
+        neutral[free] = -recipes * scale[~free] / scale[free, None]
+        coefficients = _shortened(coefficients, neutral)
+
+        means = self.triangle[0, 1:] / self.triangle[0, 0]
+        return float(means[-1] - means[:-1] @ coefficients), coefficients
 
     def squared_error(self, intercept: float, coefficients: Sequence[float]) -> float:
         """The sum of squared errors of a linear model over the summarised rows."""
@@ -77,9 +78,20 @@ class Summary:
         """The share of variance explained. None under two rows; for a constant target, 1 if hit, else 0."""
         if self.n_rows < 2:
             return None
-        error, spread = self.squared_error(intercept, coefficients), float(np.sum(self.triangle[1:, -1] ** 2))
-        nothing = _NOISE**2 * max(float(np.sum(self.triangle[:, -1] ** 2)), self.n_rows)
-        return 1 - error / spread if spread > nothing else float(error <= nothing)
+        error = self.squared_error(intercept, coefficients)
+        if self._target_spread > self._target_noise:
+            return 1 - error / self._target_spread
+        return float(error <= self._target_noise)
+
+    @property
+    def _target_spread(self) -> float:
+        """The sum of squares around the target's mean."""
+        return float(np.sum(self.triangle[1:, -1] ** 2))
+
+    @property
+    def _target_noise(self) -> float:
+        """The largest sum of squares that rounding alone explains."""
+        return _NOISE**2 * max(float(np.sum(self.triangle[:, -1] ** 2)), self.n_rows)
 
 
 def largest_coefficients(
@@ -122,6 +134,29 @@ def logistic_classes(train: np.ndarray, codes: np.ndarray, test: np.ndarray) ->
     return np.argmax(weights[:, 0] + (test - centre) / scale @ weights[:, 1:].T, axis=1)
 
 
+def _independent_columns(matrix: np.ndarray) -> np.ndarray:
+    """A mask of columns that span all others, each the one that the earlier picks explain least."""
+    chosen, unexplained = np.zeros(matrix.shape[1], dtype=bool), matrix
+    while (lengths := np.linalg.norm(unexplained, axis=0)).max() > _NOISE:
+        pick = lengths.argmax()
+        chosen[pick] = True
+        direction = unexplained[:, pick] / lengths[pick]
+        unexplained = unexplained - np.outer(direction, direction @ unexplained)
+    return chosen
+
+
+def _shortened(vector: np.ndarray, directions: np.ndarray) -> np.ndarray:
+    """The shortest vector that can be reached along the directions.
+
+    Damping keeps the system solvable when the directions are nearly parallel, and repeating undoes its bias.
+    """
+    overlaps = directions.T @ directions
+    damped = overlaps + _DAMPING * np.diag(overlaps.diagonal())
+    for _ in range(_REFINEMENTS):
+        vector = vector - directions @ np.linalg.solve(damped, directions.T @ vector)
+    return vector
+
+
 def _newton_step(design: np.ndarray, chances: np.ndarray, penalty: np.ndarray, gradient: np.ndarray) -> np.ndarray:
     """Solve for the step without forming the Hessian, whose size is quadratic in the number of classes."""
     damped = penalty + _NOISE

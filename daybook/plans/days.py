@@ -9,7 +9,7 @@ from daybook.operators import daily, series, wearables
 from daybook.operators.notes import parse_notes, with_date
 from daybook.runtime import work_folder
 from daybook.sources.deliveries import deliveries
-from daybook.sources.tables import read_notes, read_table
+from daybook.sources.tables import read_notes, read_table, spread
 
 
 def daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +103,5 @@ def daily_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the feature table, bring it up to date with the edits, and return it."""
     store = FeatureStore(spark, work_folder(spark, "refresh"))
     store.load(read_notes(spark, data_dir))
-    store.apply(read_table(spark, data_dir, "note_edits"))
+    store.apply(spread(read_table(spark, data_dir, "note_edits")))
     return store.read()

@@ -106,6 +106,17 @@ def test_collinear_features_share_a_planted_coefficient_across_many_tasks(spark,
     ]
 
 
+@pytest.mark.parametrize("n_digits", [12, 30, 200, 400])
+def test_one_absurd_amount_does_not_spoil_everyones_model(spark, folder, n_digits):
+    typo = note(0, 0, f"sleep 3 h water {'9' * n_digits} ml", user_id=2, wellbeing=1.0, wellbeing_label="bad")
+    labelled = F.expr("if(wellbeing > 2, 'good', 'bad')")
+    others = rated_diary(spark, [1.0, 2.0, 3.0, 4.0]).withColumn("wellbeing_label", labelled)
+    days = others.unionByName(rated_days(note_log(spark, typo)))
+    scores = training.train_baseline(days, folder).orderBy("target").select("r2", "accuracy").collect()
+    assert spark.read.parquet(f"{folder}/training_set").where("user_id = 2").first().split_name == "train"
+    assert scores == [(1, None), (None, 1)]
+
+
 def test_degenerate_summaries():
     constant = numerics.Summary.of(np.array([[7.1, 1e-15, 70.0], [7.1, -1e-15, 70.0], [np.inf, 0, 1]]))
     intercept, coefficients = constant.least_squares()
