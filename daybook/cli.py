@@ -66,17 +66,18 @@ class Run:
     def rated_days(self) -> DataFrame:
         return daily.rated_days(self.notes(), vocabulary=self.vocabulary())
 
-    def follow(self, job: StreamJob, *other_folders: str) -> None:
+    def follow(self, job: StreamJob, *other_folders: str) -> DataFrame:
         folders = zip((self.options.input, *other_folders), job.inputs, strict=True)
         inputs = (watch_table(self.spark, folder, name, self.options.max_files) for folder, name in folders)
         job.start(*inputs, every=self.options.every).awaitTermination()
+        return job.result()
 
 
 @dataclass(frozen=True)
 class Command:
-    """What a command does, and the options that it takes besides ``--input`` and ``--output``."""
+    """What a command does, and the options that it takes besides those of every command."""
 
-    action: Callable[[Run], None]
+    action: Callable[[Run], DataFrame]
     options: tuple[str, ...]
 
 
@@ -86,7 +87,7 @@ COMMANDS: dict[str, Command] = {}
 def command(name: str, *options: str) -> Callable:
     """Register a function as a command. Its docstring is the help text."""
 
-    def register(action: Callable[[Run], None]) -> Callable[[Run], None]:
+    def register(action: Callable[[Run], DataFrame]) -> Callable[[Run], DataFrame]:
         COMMANDS[name] = Command(action, options)
         return action
 
@@ -121,212 +122,227 @@ _STREAMING = ("--every", "--max-files", *_SETTINGS)
 
 
 @command("csv-report", "--window-days", *_SETTINGS)
-def _csv_report(run: Run) -> None:
+def _csv_report(run: Run) -> DataFrame:
     """Write features, a preview and a report for every CSV diary in a folder."""
-    csv_diaries.report_files(run.files(), run.output, run.options.window_days, **run.settings())
+    return csv_diaries.report_files(run.files(), run.output, run.options.window_days, **run.settings())
 
 
 @command("csv-validate")
-def _csv_validate(run: Run) -> None:
+def _csv_validate(run: Run) -> DataFrame:
     """Say of every CSV diary in a folder whether it can be used."""
-    csv_diaries.validate_files(run.files(), run.output)
+    return csv_diaries.validate_files(run.files(), run.output)
 
 
 @command("csv-import")
-def _csv_import(run: Run) -> None:
+def _csv_import(run: Run) -> DataFrame:
     """Add the new CSV diaries of a folder to a note table."""
-    csv_diaries.ImportedNotes(run.spark, run.output).add(run.files())
+    table = csv_diaries.ImportedNotes(run.spark, run.output)
+    table.add(run.files())
+    return table.read()
 
 
 @command("csv-upsert", "--terms")
-def _csv_upsert(run: Run) -> None:
+def _csv_upsert(run: Run) -> DataFrame:
     """Upsert the CSV diaries of a folder into a daily table."""
-    csv_diaries.UploadedDays(run.spark, run.output, run.vocabulary()).add(run.files())
+    table = csv_diaries.UploadedDays(run.spark, run.output, run.vocabulary())
+    table.add(run.files())
+    return table.read()
 
 
 @command("csv-train", "--terms")
-def _csv_train(run: Run) -> None:
+def _csv_train(run: Run) -> DataFrame:
     """Fit and test a wellbeing model for every CSV diary in a folder."""
-    training.train_each_file(run.files(), run.output, run.vocabulary())
+    return training.train_each_file(run.files(), run.output, run.vocabulary())
 
 
 @command("validate", "--strict")
-def _validate(run: Run) -> None:
+def _validate(run: Run) -> DataFrame:
     """Check a note log and quarantine malformed dates."""
-    note_log.validate(run.table("input"), run.output, run.options.strict)
+    return note_log.validate(run.table("input"), run.output, run.options.strict)
 
 
 @command("features", "--format", "--strict", *_SETTINGS)
-def _features(run: Run) -> None:
+def _features(run: Run) -> DataFrame:
     """Build the daily feature table of a note log."""
-    note_log.build_features(run.notes(), run.output, strict=run.options.strict, **run.settings())
+    return note_log.build_features(run.notes(), run.output, strict=run.options.strict, **run.settings())
 
 
 @command("export", "--format", *_SETTINGS)
-def _export(run: Run) -> None:
+def _export(run: Run) -> DataFrame:
     """Save the daily feature table as CSV."""
-    note_log.export_features(run.notes(), run.output, **run.settings())
+    return note_log.export_features(run.notes(), run.output, **run.settings())
 
 
 @command("report", "--format", "--window-days", "--strict", *_SETTINGS)
-def _report(run: Run) -> None:
+def _report(run: Run) -> DataFrame:
     """Write each person's report."""
     options = run.options
-    note_log.build_reports(run.notes(), run.output, options.window_days, strict=options.strict, **run.settings())
+    return note_log.build_reports(run.notes(), run.output, options.window_days, strict=options.strict, **run.settings())
 
 
 @command("history", "--format", *_SETTINGS)
-def _history(run: Run) -> None:
+def _history(run: Run) -> DataFrame:
     """Write the rules for every logged day."""
-    note_log.build_history(run.notes(), run.output, **run.settings())
+    return note_log.build_history(run.notes(), run.output, **run.settings())
 
 
 @command("cards", "--format", "--terms")
-def _cards(run: Run) -> None:
+def _cards(run: Run) -> DataFrame:
     """Write each person's dashboard cards."""
-    note_log.build_cards(run.notes(), run.output, run.vocabulary())
+    return note_log.build_cards(run.notes(), run.output, run.vocabulary())
 
 
 @command("wearables", "--format", "--terms", "--readings")
-def _wearables(run: Run) -> None:
+def _wearables(run: Run) -> DataFrame:
     """Join logged days with device readings."""
-    note_log.merge_wearables(run.notes(), run.table("readings"), run.output, run.vocabulary())
+    return note_log.merge_wearables(run.notes(), run.table("readings"), run.output, run.vocabulary())
 
 
 @command("load-notes")
-def _load_notes(run: Run) -> None:
+def _load_notes(run: Run) -> DataFrame:
     """Add notes to a stored note log."""
-    NoteStore(run.spark, run.output).load(run.table("input"))
+    table = NoteStore(run.spark, run.output)
+    table.load(run.table("input"))
+    return table.read()
 
 
 @command("edit-notes")
-def _edit_notes(run: Run) -> None:
+def _edit_notes(run: Run) -> DataFrame:
     """Merge edits into a stored note log."""
-    NoteStore(run.spark, run.output).apply(run.table("input"))
+    table = NoteStore(run.spark, run.output)
+    table.apply(run.table("input"))
+    return table.read()
 
 
 @command("load-features", *_SETTINGS)
-def _load_features(run: Run) -> None:
+def _load_features(run: Run) -> DataFrame:
     """Add notes to a stored feature table."""
-    FeatureStore(run.spark, run.output, **run.settings()).load(run.table("input"))
+    table = FeatureStore(run.spark, run.output, **run.settings())
+    table.load(run.table("input"))
+    return table.read()
 
 
 @command("refresh-features", *_SETTINGS)
-def _refresh_features(run: Run) -> None:
+def _refresh_features(run: Run) -> DataFrame:
     """Bring a stored feature table up to date with edits; give the settings that it was loaded with."""
-    FeatureStore(run.spark, run.output, **run.settings()).apply(run.table("input"))
+    table = FeatureStore(run.spark, run.output, **run.settings())
+    table.apply(run.table("input"))
+    return table.read()
 
 
 @command("train", "--format", "--terms")
-def _train(run: Run) -> None:
+def _train(run: Run) -> DataFrame:
     """Choose, fit and test the pooled wellbeing models."""
-    training.train_baseline(run.rated_days(), run.output)
+    return training.train_baseline(run.rated_days(), run.output)
 
 
 @command("train-regression", "--format", "--terms")
-def _train_regression(run: Run) -> None:
+def _train_regression(run: Run) -> DataFrame:
     """Fit and save the pooled linear model."""
-    training.train_regression(run.rated_days(), run.output)
+    return training.train_regression(run.rated_days(), run.output)
 
 
 @command("train-classifier", "--format", "--terms")
-def _train_classifier(run: Run) -> None:
+def _train_classifier(run: Run) -> DataFrame:
     """Fit, save and test the pooled logistic model."""
-    training.train_classifier(run.rated_days(), run.output)
+    return training.train_classifier(run.rated_days(), run.output)
 
 
 @command("train-per-diary", "--format", "--terms")
-def _train_per_diary(run: Run) -> None:
+def _train_per_diary(run: Run) -> DataFrame:
     """Fit and test one model per person."""
-    training.train_each_diary(run.rated_days(), run.output)
+    return training.train_each_diary(run.rated_days(), run.output)
 
 
 @command("train-forecast", "--format", "--terms")
-def _train_forecast(run: Run) -> None:
+def _train_forecast(run: Run) -> DataFrame:
     """Fit and save the next-day model."""
-    training.train_forecast(run.rated_days(), run.output)
+    return training.train_forecast(run.rated_days(), run.output)
 
 
 @command("segments", "--format", "--terms")
-def _segments(run: Run) -> None:
+def _segments(run: Run) -> DataFrame:
     """Cluster people into lifestyles."""
-    training.segment_people(run.rated_days(), run.output)
+    return training.segment_people(run.rated_days(), run.output)
 
 
 @command("score", "--format", "--terms", "--model")
-def _score(run: Run) -> None:
+def _score(run: Run) -> DataFrame:
     """Predict the days that have no score."""
-    training.score_unrated_days(run.rated_days(), run.output, run.options.model)
+    return training.score_unrated_days(run.rated_days(), run.output, run.options.model)
 
 
 @command("intents", "--reviews")
-def _intents(run: Run) -> None:
+def _intents(run: Run) -> DataFrame:
     """Classify notes as logs, plans, questions or chatter."""
-    training.classify_intents(spread(run.table("input")), run.table("reviews"), run.output)
+    return training.classify_intents(spread(run.table("input")), run.table("reviews"), run.output)
 
 
 @command("watch-csv", "--every", *_SETTINGS)
-def _watch_csv(run: Run) -> None:
+def _watch_csv(run: Run) -> DataFrame:
     """Keep the report of each person's newest CSV diary in an inbox."""
     files = csv_files.watch_upload_folder(run.spark, run.options.input)
-    CsvInbox(run.spark, run.output, **run.settings()).start(files, every=run.options.every).awaitTermination()
+    job = CsvInbox(run.spark, run.output, **run.settings())
+    job.start(files, every=run.options.every).awaitTermination()
+    return job.result()
 
 
 @command("watch-notes", *_STREAMING)
-def _watch_notes(run: Run) -> None:
+def _watch_notes(run: Run) -> DataFrame:
     """Parse arriving notes into a table, each once."""
-    run.follow(ParsedNoteStream(run.spark, run.output, **run.settings()))
+    return run.follow(ParsedNoteStream(run.spark, run.output, **run.settings()))
 
 
 @command("watch-arrivals", *_STREAMING)
-def _watch_arrivals(run: Run) -> None:
+def _watch_arrivals(run: Run) -> DataFrame:
     """Count arriving notes and their faults by the hour."""
-    run.follow(ArrivalMonitor(run.spark, run.output, **run.settings()))
+    return run.follow(ArrivalMonitor(run.spark, run.output, **run.settings()))
 
 
 @command("watch-days", *_STREAMING)
-def _watch_days(run: Run) -> None:
+def _watch_days(run: Run) -> DataFrame:
     """Keep the daily metrics current."""
-    run.follow(DailyRollupStream(run.spark, run.output, **run.settings()))
+    return run.follow(DailyRollupStream(run.spark, run.output, **run.settings()))
 
 
 @command("watch-features", *_STREAMING)
-def _watch_features(run: Run) -> None:
+def _watch_features(run: Run) -> DataFrame:
     """Keep each person's latest features current."""
-    run.follow(LatestFeatureStream(run.spark, run.output, **run.settings()))
+    return run.follow(LatestFeatureStream(run.spark, run.output, **run.settings()))
 
 
 @command("watch-reports", "--edits", *_STREAMING)
-def _watch_reports(run: Run) -> None:
+def _watch_reports(run: Run) -> DataFrame:
     """Keep the reports current as notes and edits arrive."""
-    run.follow(WeeklyReportStream(run.spark, run.output, **run.settings()), run.options.edits)
+    return run.follow(WeeklyReportStream(run.spark, run.output, **run.settings()), run.options.edits)
 
 
 @command("watch-workouts", "--readings", *_STREAMING)
-def _watch_workouts(run: Run) -> None:
+def _watch_workouts(run: Run) -> DataFrame:
     """Pair workout notes with heart rates."""
-    run.follow(WorkoutHeartRates(run.spark, run.output, **run.settings()), run.options.readings)
+    return run.follow(WorkoutHeartRates(run.spark, run.output, **run.settings()), run.options.readings)
 
 
 @command("watch-coffee", "--goals", *_STREAMING)
-def _watch_coffee(run: Run) -> None:
+def _watch_coffee(run: Run) -> DataFrame:
     """Alert people who go over their coffee limit."""
-    run.follow(CoffeeAlerts(run.spark, run.output, run.table("goals"), **run.settings()))
+    return run.follow(CoffeeAlerts(run.spark, run.output, run.table("goals"), **run.settings()))
 
 
 @command("watch-warnings", "--check-through", *_STREAMING)
-def _watch_warnings(run: Run) -> None:
+def _watch_warnings(run: Run) -> DataFrame:
     """Notify people of warnings that newly apply."""
     job = WarningNotifications(run.spark, run.output, **run.settings())
     run.follow(job)
     if run.options.check_through:
         job.check_through(run.options.check_through)
+    return job.result()
 
 
 @command("query", "name")
-def _query(run: Run) -> None:
+def _query(run: Run) -> DataFrame:
     """Run a named query on a folder of input tables and store its result."""
-    write_table(QUERIES[run.options.name](run.spark, run.options.input), run.output, run.options.name)
+    return write_table(QUERIES[run.options.name](run.spark, run.options.input), run.output, run.options.name)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -337,6 +353,7 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=job.action.__doc__, description=job.action.__doc__)
         options.add_argument("--input", required=True, help="file or folder to read")
         options.add_argument("--output", required=True, help="folder in which the job's tables are written")
+        options.add_argument("--show", type=int, metavar="ROWS", help="print the first rows of the result")
         for option in job.options:
             options.add_argument(option, **_OPTIONS[option])
     return parser
@@ -345,4 +362,6 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
-    COMMANDS[options.command].action(Run(build_session(), options))
+    result = COMMANDS[options.command].action(Run(build_session(), options))
+    if options.show:
+        result.show(options.show, truncate=False, vertical=True)

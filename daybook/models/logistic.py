@@ -51,7 +51,8 @@ class Classifier:
         """Add the most probable ``predicted_label`` and its ``probability``."""
         scored = self.stages.transform(rows).withColumn("label_code", F.expr("int(prediction)"))
         best = F.array_max(vector_to_array(F.col("probability"))).alias("probability")
-        named = scored.join(F.broadcast(self.codes), "label_code")
+        # An inner join would add a null filter on the code, and that would run the model a second time.
+        named = scored.join(F.broadcast(self.codes), "label_code", "left")
         return named.select(*rows.columns, F.col("label").alias("predicted_label"), best)
 
 

@@ -162,16 +162,15 @@ FROM ({flags_of("FROM stats JOIN own USING (user_id)", _OWN_LIMITS)})
 GOAL_ATTAINMENT = f"""
 WITH days AS (
     FROM ({DAILY_ROLLUP}) UNPIVOT (amount FOR goal_name IN (sleep_hours, steps, water_ml, exercise_min, coffee_cups))
-), judged AS (
+), with_goals AS (
     SELECT *, {goal_in_force("days.goal_name", "date")} AS own,
-           CASE goal_name {" ".join(f"WHEN '{name}' THEN {value}" for name, value in DEFAULTS.items())} END AS shared,
-           coalesce(own, shared) AS goal
+           CASE goal_name {" ".join(f"WHEN '{name}' THEN {value}" for name, value in DEFAULTS.items())} END AS shared
     FROM days
 )
 SELECT user_id, date_trunc('month', date)::DATE AS month_start, goal_name, count(*) AS n_days,
        count(*) FILTER (if(goal_name = 'coffee_cups', amount <= goal, amount >= goal)) AS n_met,
        count(own) AS n_personal
-FROM judged GROUP BY ALL
+FROM (SELECT *, coalesce(own, shared) AS goal FROM with_goals) GROUP BY ALL
 """
 
 _EVERY_WINDOW = f"""

@@ -22,7 +22,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_id`` is a hash of the path and the content, so it is stable between runs and changes
     when a file is corrected. A file below a folder named ``user_id=<n>`` belongs to that user.
-    Any other file gets an owner of its own, derived from its path.
+    Any other file gets an owner of its own, derived from its path. Spark skips files of no bytes.
     """
     return _as_uploads(spark.read.format("binaryFile").options(**_WHOLE_FILES).load(folder))
 

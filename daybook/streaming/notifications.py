@@ -1,4 +1,7 @@
-"""Streams that tell people something once. They expect notes in the order of ``received_at``."""
+"""Streams that tell people something once.
+
+They expect batches in the order of ``received_at``, then ``note_id``. Order within a batch is free.
+"""
 
 import datetime as dt
 

@@ -68,7 +68,7 @@ def test_an_unknown_limit_is_refused(capsys):
 
 
 @pytest.mark.parametrize("command", COMMANDS)
-def test_every_command_writes_rows(spark, small_data_dir, inbox, tmp_path, folder, command):
+def test_every_command_writes_rows(spark, small_data_dir, inbox, tmp_path, folder, capsys, command):
     def as_folder(name):
         (tmp_path / name).mkdir()
         (tmp_path / name / "part.parquet").write_bytes(Path(small_data_dir, f"{name}.parquet").read_bytes())
@@ -84,5 +84,6 @@ def test_every_command_writes_rows(spark, small_data_dir, inbox, tmp_path, folde
         arguments = ["--input", as_folder("diary_notes")]
     for option in TABLE_OPTIONS.keys() & set(COMMANDS[command].options):
         arguments += [option, as_folder(TABLE_OPTIONS[option])]
-    main([command, *arguments, "--output", folder])
+    main([command, *arguments, "--output", folder, "--show", "1"])
+    assert "RECORD 0" in capsys.readouterr().out
     assert any(Path(folder).rglob("part-*"))
