@@ -1,6 +1,7 @@
 """Jobs that fit, test and save models. Test rows never take part in a fit.
 
 The wellbeing jobs take ``daily.rated_days``: all logged days, with their ratings where there are any.
+A run with too few ratings to fit saves no model, and leaves that of an earlier run in place.
 """
 
 from collections.abc import Sequence

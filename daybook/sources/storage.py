@@ -5,11 +5,18 @@ from pyspark.sql import SparkSession
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it does not exist."""
+    """The names directly inside a folder; none if it does not exist.
+
+    They leave the JVM as one string, since a call per name takes seconds for a long-lived stream.
+    """
     file_system, path = _open(spark, folder)
     if not file_system.exists(path):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
+    if not paths:
+        return []
+    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return f",{in_braces[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
 
 
 def file_size(spark: SparkSession, uri: str) -> int:

@@ -53,11 +53,12 @@ class AppendTable:
     def compact(self) -> None:
         """Fold all batches into one snapshot, so that later reads open fewer files and rows.
 
-        Nothing is deleted, as readers may still be at work; see ``superseded_folders``.
+        It may run beside the writer. Nothing is deleted, as readers may still be at work; see
+        ``superseded_folders``.
         """
         parts = self._parts()
         if len(parts) > 1:
-            self._store(self._snapshot(parts), f"snapshot-{self.next_batch() - 1}")
+            self._store(self._snapshot(parts), parts[-1].replace("batch", "snapshot"))
 
     def compact_if_due(self) -> None:
         """Compact once ``COMPACT_AFTER_BATCHES`` batches have piled up."""

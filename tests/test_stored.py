@@ -8,7 +8,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from daybook import runtime
-from daybook.sources import stored
+from daybook.sources import storage, stored
 from daybook.sources.stored import AppendTable, UpsertTable
 from daybook.sources.tables import small_table
 
@@ -82,6 +82,33 @@ def test_folders_are_superseded_only_once_no_replay_can_need_them(spark, folder)
     assert content(table.read()) == [(0, "a"), (1, "a"), (2, "a")]
 
 
+def test_a_batch_that_lands_during_compaction_is_kept(spark, folder, monkeypatch):
+    writer, compactor = (AppendTable(spark, folder, DDL) for _ in range(2))
+    for batch in range(2):
+        writer.write(rows(spark, (batch, 0, "a")), batch)
+    list_names = storage.list_names
+
+    def list_then_write(*arguments):
+        names = list_names(*arguments)
+        monkeypatch.undo()
+        writer.write(rows(spark, (2, 0, "meanwhile")), 2)
+        return names
+
+    monkeypatch.setattr(storage, "list_names", list_then_write)
+    compactor.compact()
+    assert content(writer.read()) == [(0, "a"), (1, "a"), (2, "meanwhile")]
+
+
+def test_listing_a_large_folder_with_an_odd_name(spark, tmp_path):
+    crowded = tmp_path / "a, b"
+    assert storage.list_names(spark, str(crowded)) == storage.list_names(spark, str(tmp_path)) == []
+    crowded.mkdir()
+    names = {"x,y", *(f"batch-{number}" for number in range(5000))}
+    for name in names:
+        (crowded / name).touch()
+    assert set(storage.list_names(spark, str(crowded))) == names
+
+
 def test_work_goes_to_the_checkpoint_folder_of_the_session():
     session = SimpleNamespace(conf={runtime.CHECKPOINT_SETTING: "hdfs:///shared/"}, sparkContext=None)
     first, second = (runtime.work_folder(session, "job") for _ in range(2))

@@ -2,10 +2,13 @@
 
 import random
 from itertools import batched
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from daybook.functions.vocabulary import BUILT_IN, Term
+from daybook.limits import Limits
 from daybook.plans import days_sql, streams_sql
 from daybook.sources import stored
 from daybook.sources.tables import read_table
@@ -131,6 +134,21 @@ def test_a_day_is_only_judged_once_it_is_over(spark, folder):
     assert sorted(job.result().collect()) == [third_dry_day, (1, day(3), "warn_short_sleep", day(3))]
 
 
+def test_a_running_stream_applies_its_own_limits_and_vocabulary(spark, folder):
+    vocabulary = BUILT_IN.extended([Term("exercise", "rowing")])
+    job = LatestFeatureStream(spark, folder, limits=Limits(exercise_min=10), vocabulary=vocabulary)
+    inbox = Path(f"{folder}-inbox")
+    inbox.mkdir()
+    query = job.start(watch_table(spark, str(inbox), "diary_notes", max_files=1), every="100 milliseconds")
+    try:
+        for offset in range(2):
+            table(spark, "diary_notes", [note(offset, offset, "rowing 10 min")]).write.parquet(str(inbox), "append")
+            query.processAllAvailable()
+            assert job.result().first().streak_exercise == offset + 1
+    finally:
+        query.stop()
+
+
 def test_starting_a_stream_leaves_the_session_as_it_was(spark, folder):
     before = spark.conf.getAll
     deliver(ArrivalMonitor(spark, folder), [note(1, 0, "a")])
