@@ -19,8 +19,8 @@ from daybook.llm.text import Words, character_ngrams, chunks, mix, run_sums, to_
 KEEP_SCORE = 0.3
 
 _BUCKET_BITS = 19
-_NGRAM_ORDERS = (2, 3, 4)
-_LEARNING_RATE = 0.25
+_NGRAM_ORDERS = (3, 4)
+_LEARNING_RATE = 0.5
 # A small sample gets more epochs, until it has had this many steps.
 _FEWEST_STEPS = 4000
 
