@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from daybook.llm.text import Words, mix, offsets_of, word_hashes
+from daybook.llm.text import Words, mix, offsets_of, run_sums, word_hashes
 
 _SHINGLES_AT_ONCE = 512
 
@@ -45,20 +45,22 @@ class MinHash:
     def n_hashes(self) -> int:
         return self.n_bands * self.band_hashes
 
-    def sketch(self, texts: pa.Array) -> list[pa.Array]:
-        """For each text: the size of its set, a fingerprint of the set, and a signature of one byte per hash."""
+    def hashed_sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set as sorted 64-bit hashes."""
         words = Words.split(pc.ascii_lower(texts))
         windows, offsets = self._windows(words)
         by_code = np.append(word_hashes(words.distinct), np.uint64(0))
         shingles = np.zeros(offsets[-1], np.uint64)
         for codes in windows:
             shingles = mix(shingles + by_code[codes])
+        return _sets(shingles, offsets)
+
+    def sketch(self, texts: pa.Array) -> list[pa.Array]:
+        """For each text: the size of its set, a fingerprint of the set, and a signature of one byte per hash."""
         # Multiplying by an odd number permutes the odd 32-bit numbers.
         multipliers = mix(np.arange(1, self.n_hashes + 1, dtype=np.uint64)).astype(np.uint32) | 1
         sizes, fingerprints, signatures = [], [], []
-        for start, end in pairwise(offsets):
-            ordered = np.sort(shingles[start:end])
-            members = np.delete(ordered, np.flatnonzero(ordered[1:] == ordered[:-1]))
+        for members in self.hashed_sets(texts):
             odd, least = members.astype(np.uint32)[:, None] | 1, np.full_like(multipliers, 2**32 - 1)
             for first in range(0, len(odd), _SHINGLES_AT_ONCE):
                 least = np.minimum(least, (odd[first : first + _SHINGLES_AT_ONCE] * multipliers).min(axis=0))
@@ -88,33 +90,42 @@ class MinHash:
         can only keep a pair.
         """
         stops = [*range(self.batch_hashes, self.n_hashes, self.batch_hashes), self.n_hashes]
-        allowed, chance = self.miss_probability / 2 / len(stops), self._exact_threshold
+        allowed, chance = self.miss_probability / 2 / len(stops), self.exact_threshold
         fewest = {}
         for n in stops:
             masses = (math.comb(n + 1, m) * chance**m * (1 - chance) ** (n + 1 - m) for m in range(n))
             fewest[n] = sum(posterior < allowed for posterior in accumulate(masses))
         return fewest
 
-    def reaches_threshold(self, part: np.ndarray, whole: np.ndarray) -> np.ndarray:
-        """Whether ``part / whole`` is at least the threshold, in whole numbers."""
-        return part * self._exact_threshold.denominator >= whole * self._exact_threshold.numerator
+    def is_similar(self, shared: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        """Whether two sets with ``shared`` shingles, whose sizes add up to ``both_sizes``, reach the threshold."""
+        numerator, denominator = self.exact_threshold.as_integer_ratio()
+        return (shared > 0) & (shared * denominator >= (both_sizes - shared) * numerator)
+
+    def linked(self, texts: pa.Array, parcels: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+        """For ``pairs`` (two rows) of parcels, whether any text of one is linked to any of the other.
 
-    def linked(self, texts: pa.Array, others: pa.Array) -> np.ndarray:
-        """Whether each text is linked to the other one in its row, judged on their words and not on hashes."""
-        both = pa.concat_arrays([texts, others]).dictionary_encode()
-        windows, offsets = self._windows(Words.split(pc.ascii_lower(both.dictionary)))
+        ``parcels`` has the offsets of runs of texts. They are judged on their words and not on hashes.
+        """
+        windows, offsets = self._windows(Words.split(pc.ascii_lower(texts)))
         spelled = np.column_stack(windows)
         as_bytes = pa.binary(spelled.shape[1] * spelled.itemsize)
-        shingles = pa.Array.from_buffers(as_bytes, len(spelled), [None, pa.py_buffer(spelled)])
-        numbers = shingles.dictionary_encode().indices.to_numpy()
-        sets = [np.unique(numbers[start:end]) for start, end in pairwise(offsets)]
-        pairs = [(sets[left], sets[right]) for left, right in both.indices.to_numpy().reshape(2, -1).T]
-        shared = np.array([len(np.intersect1d(left, right, assume_unique=True)) for left, right in pairs])
-        united = np.array([len(left) + len(right) for left, right in pairs]) - shared
-        return (shared > 0) & self.reaches_threshold(shared, united)
+        shingles = pa.Array.from_buffers(as_bytes, len(spelled), [None, pa.py_buffer(spelled)]).dictionary_encode()
+        sets = _sets(shingles.indices.to_numpy(), offsets)
+        members, sizes = np.concatenate(sets), np.array(list(map(len, sets)))
+        starts, is_marked = offsets_of(sizes), np.zeros(len(shingles.dictionary), bool)
+
+        def reaches(text: int, first: int, end: int) -> bool:
+            is_marked[sets[text]] = True
+            shared = run_sums(is_marked[members[starts[first] : starts[end]]], starts[first : end + 1] - starts[first])
+            is_marked[sets[text]] = False
+            return self.is_similar(shared, sizes[text] + sizes[first:end]).any()
+
+        spans = np.column_stack([parcels[:-1], parcels[1:]])
+        return np.array([any(reaches(text, *other) for text in range(*one)) for one, other in spans[pairs.T]])
 
     @property
-    def _exact_threshold(self) -> Fraction:
+    def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10_000)
 
     def _windows(self, words: Words) -> tuple[list[np.ndarray], np.ndarray]:
@@ -136,3 +147,9 @@ def surviving(signatures: np.ndarray, left: np.ndarray, right: np.ndarray, fewes
         if not len(alive):
             break
     return alive
+
+
+def _sets(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """The distinct values of each run, sorted."""
+    runs = (np.sort(values[start:end]) for start, end in pairwise(offsets))
+    return [np.delete(run, np.flatnonzero(run[1:] == run[:-1])) for run in runs]

@@ -8,28 +8,23 @@ no more than its size, candidates are taken in three steps:
 2. Each is compared with the leader of its buckets, which connects almost every group.
 3. Buckets that still hold several groups are compared across groups, in tiles of bounded size.
 
-A pair is skipped only if it is connected already, so the groups are those that all candidates would give.
+A pair is skipped only if it is connected already, or if counting proves that it shares too few
+shingles. The groups are therefore those that all candidates would give.
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.components import connected_components
-from daybook.llm.frames import broadcast_if_few, join_salted, look_up, salts_of, spare_name, stage
-from daybook.llm.minhash import MinHash, surviving
-from daybook.llm.text import offsets_of, spans, whole_text, with_text_columns
-from daybook.runtime import task_count
-
-_PAIR_DDL = "doc_id bigint, other_id bigint"
-_TILE_SIDE = 256
-_TILE_ROWS_IN_A_GROUP = 50_000
-_PAIRS_AT_ONCE = 1 << 17
+from daybook.llm.frames import broadcast_if_few, join_salted, salts_of, spare_name, stage
+from daybook.llm.minhash import MinHash
+from daybook.llm.mixed_buckets import links_across_groups
+from daybook.llm.text import whole_text, with_text_columns
+from daybook.llm.verification import PAIR_DDL, confirm, prune
 
 
 def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -37,7 +32,7 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A null or
     wordless text has no shingles and is linked with nothing. A row without an id is kept, with a null
-    component. Rows that repeat an id are one document, but each gets its row.
+    component. A repeated row is the same document, and gets its row again.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sketched = with_text_columns(texts, minhash.sketch, "n_shingles bigint, fingerprint binary, signature binary")
@@ -56,7 +51,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ids ``near_duplicate_groups`` keeps."""
-    return _select(docs, near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id"), "left_anti")
+    dropped = spare_name(docs)
+    ids = stage(near_duplicate_groups(docs, minhash).where("NOT kept").select("doc_id").toDF(dropped), "dropped")
+    return docs.join(broadcast_if_few(ids, ids.count()), F.col("doc_id") == F.col(dropped), "left_anti")
 
 
 def _link(distinct: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -65,11 +62,12 @@ def _link(distinct: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     # Whoever shares a bucket is in one of these pairs, so no other text or signature is needed again.
     sharing = led.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
     sketches = stage(distinct.join(sharing, "doc_id", "left_semi"), "candidate-sketches")
-    texts = stage(_select(texts, sketches.select("doc_id"), "left_semi"), "candidate-texts")
+    ids = broadcast_if_few(sketches.select("doc_id"), sketches.count())
+    texts = stage(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
 
-    roots = connected_components(_confirm(_prune(led, sketches, minhash), texts, minhash))
-    across = _survivors_across_groups(_in_components(sketches, roots), minhash)
-    return connected_components(roots.union(_confirm(across, texts, minhash)))
+    roots = connected_components(confirm(prune(led, sketches, minhash), texts, minhash))
+    grouped = stage(_in_components(sketches, roots), "grouped-sketches")
+    return connected_components(roots.union(links_across_groups(grouped, texts, minhash)))
 
 
 def _pairs_with_leaders(sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -95,128 +93,13 @@ def _pairs_with_leaders(sketches: DataFrame, minhash: MinHash) -> DataFrame:
                 nulls = pa.nulls(len(columns["doc_id"]), pa.int64())
                 yield pa.record_batch(dict.fromkeys(("doc_id", "other_id", "bucket", "lone_bands"), nulls) | columns)
 
-    local = sketches.mapInArrow(lead_locally, f"{_PAIR_DDL}, bucket bigint, lone_bands bigint")
+    local = sketches.mapInArrow(lead_locally, f"{PAIR_DDL}, bucket bigint, lone_bands bigint")
     # Finished pairs only pass through the window, under negative numbers that no bucket has.
     leader = F.first("doc_id").over(Window.partitionBy("bucket").orderBy("lone_bands", "doc_id"))
     pairs = local.select("doc_id", F.coalesce("other_id", leader).alias("other_id"))
     return pairs.where("doc_id != other_id").distinct()
 
 
-def _prune(pairs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs that neither their sizes nor the posterior of their similarity rule out."""
-    fewest = minhash.fewest_matches()
-
-    def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes = np.sort([batch["n_shingles"].to_numpy(), batch["other_n_shingles"].to_numpy()], axis=0)
-            rows = np.flatnonzero(minhash.reaches_threshold(*sizes))
-            signatures = minhash.matrix(pa.concat_arrays([batch["signature"], batch["other_signature"]]))
-            rows = rows[surviving(signatures, rows, rows + len(batch), fewest)]
-            yield batch.select(["doc_id", "other_id"]).take(rows)
-
-    return _with_both_sides(pairs, sketches).mapInArrow(test, _PAIR_DDL)
-
-
-def _confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in spans(sum(pc.binary_length(batch[side]).to_numpy() for side in ("text", "other_text"))):
-                rows = batch[span]
-                yield rows.select(["doc_id", "other_id"]).filter(minhash.linked(rows["text"], rows["other_text"]))
-
-    return _with_both_sides(stage(pairs, "surviving-pairs"), texts).mapInArrow(compare, _PAIR_DDL)
-
-
-def _survivors_across_groups(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """Of all candidate pairs with two different ``component_id``, those that the Bayesian test leaves."""
-    fewest = minhash.fewest_matches()
-    tiles = stage(_tiles(sketches, minhash), "tiles")
-    n_groups = max(tiles.count() // _TILE_ROWS_IN_A_GROUP, 4 * task_count(sketches.sparkSession))
-    tile = ["bucket", "low", "high"]
-
-    def test(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in [*tile, "block"]])
-        column = {name: rows[name].to_numpy() for name in rows.column_names if name != "signature"}
-        signatures = minhash.matrix(rows["signature"])
-        buckets, found = minhash.buckets(signatures), []
-        for pairs in _pairs_in_tiles(np.array([column[name] for name in tile]), column["block"]):
-            apart = np.not_equal(*column["component_id"][pairs])
-            pairs = pairs[:, apart & minhash.reaches_threshold(*np.sort(column["n_shingles"][pairs], axis=0))]
-            pairs = pairs[:, surviving(signatures, *pairs, fewest)]
-            # A pair meets in every band that it shares, and the first of them reports it.
-            first_band = np.equal(*buckets[pairs]).argmax(axis=1)
-            found.append(pairs[:, first_band == column["bucket"][pairs[0]] % minhash.n_bands])
-        return pa.table(list(column["doc_id"][np.concatenate(found, axis=1)]), ["doc_id", "other_id"])
-
-    group = F.pmod(F.xxhash64(*tile), F.lit(n_groups))
-    filled = look_up(tiles, sketches, "doc_id", "bucket").withColumn("group", group)
-    return filled.groupBy("group").applyInArrow(test, _PAIR_DDL)
-
-
-def _tiles(sketches: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each ``bucket`` with several groups, the documents of the tile between its blocks ``low`` and ``high``.
-
-    The largest group gets the last blocks, and tiles among those are left out.
-    """
-
-    def list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.select(["doc_id", "component_id"]).take(np.repeat(np.arange(len(batch)), minhash.n_bands))
-            yield rows.append_column("bucket", pa.array(minhash.buckets(minhash.matrix(batch["signature"])).ravel()))
-
-    members = stage(sketches.mapInArrow(list_buckets, "doc_id bigint, component_id bigint, bucket bigint"), "buckets")
-    mixed = (
-        members.groupBy("bucket", "component_id")
-        .agg(F.count("*").alias("n"), salts_of("doc_id"))
-        .groupBy("bucket")
-        .agg(
-            F.max(F.struct("n", "component_id"))["component_id"].alias("largest"),
-            F.ceil((F.sum("n") - F.max("n")) / _TILE_SIDE).alias("outer_blocks"),
-            F.ceil(F.max("n") / _TILE_SIDE).alias("inner_blocks"),
-            F.bit_or("salt_bits").alias("salt_bits"),
-        )
-        .where("outer_blocks > 0")
-    )
-    block = "if(component_id = largest, outer_blocks + pmod(draw, inner_blocks), pmod(draw, outer_blocks)) AS block"
-    partners = "explode(sequence(0, outer_blocks - 1 + if(component_id = largest, 0, inner_blocks))) AS partner"
-    return (
-        join_salted(members, mixed, "bucket", "doc_id")
-        .withColumn("draw", F.xxhash64("doc_id"))
-        .selectExpr("doc_id", "bucket", block, partners)
-        .selectExpr("doc_id", "bucket", "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    )
-
-
-def _pairs_in_tiles(tiles: np.ndarray, blocks: np.ndarray) -> Iterator[np.ndarray]:
-    """For rows sorted by tile and block, the pairs of row numbers to compare, a bounded number at a time."""
-    rows, (_, low, high) = np.arange(len(blocks)), tiles
-    tile_of = np.concatenate([[0], np.cumsum((tiles[:, 1:] != tiles[:, :-1]).any(axis=0))])
-    tile_end = np.searchsorted(tile_of, tile_of, side="right")
-    high_start = np.searchsorted(2 * tile_of + (blocks == high), 2 * tile_of + 1)
-    first_partner = np.where(low == high, rows + 1, np.where(blocks == low, high_start, tile_end))
-    for span in spans(tile_end - first_partner, _PAIRS_AT_ONCE):
-        counts = tile_end[span] - first_partner[span]
-        offsets = offsets_of(counts)
-        partners = np.arange(offsets[-1]) + np.repeat(first_partner[span] - offsets[:-1], counts)
-        yield np.array([np.repeat(rows[span], counts), partners])
-
-
-def _with_both_sides(pairs: DataFrame, table: DataFrame) -> DataFrame:
-    """Add the columns of ``table`` for ``doc_id`` and, with the prefix ``other_``, for ``other_id``."""
-    others = table.toDF(*("other_id" if name == "doc_id" else f"other_{name}" for name in table.columns))
-    wanted = others.join(pairs.groupBy("other_id").agg(salts_of("doc_id")), "other_id")
-    return join_salted(look_up(pairs, table, "doc_id", "other_id"), wanted, "other_id", "doc_id")
-
-
 def _in_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")
-
-
-def _select(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    """A semi or anti join on ``doc_id`` that leaves the texts where they are if the ids are few."""
-    listed = spare_name(docs)
-    ids = stage(ids.toDF(listed), "ids")
-    return docs.join(broadcast_if_few(ids, ids.count()), F.col("doc_id") == F.col(listed), how)
