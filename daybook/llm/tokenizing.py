@@ -1,5 +1,6 @@
 """Turn documents into pieces of token ids that fit a training sequence."""
 
+import re
 import struct
 from collections.abc import Iterator, Sequence
 from pathlib import Path
@@ -18,8 +19,12 @@ PIECE_DDL = "doc_id bigint, piece int, start bigint, length bigint, token_ids bi
 
 _ID_BYTES = 4
 _CACHED_WORDS = 600_000
-# A tokenizer that encodes this alike as a whole and word by word is taken to keep words and marks apart.
-_PROBE = " The quick,  brown\tfox's\r\n\ntokenisations... don't\x0bcost $12.50;\x0cdéjà vu, é ́ ΟΔΟΣ 中文 it?! "
+# A plain word is a run of Latin-1 letters, and then perhaps of marks.
+_LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
+_MARKS = '.,;:!?#$%&*)"'
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]+)([{_MARKS}]*)")
+# A tokenizer that encodes this alike as a whole and word by word is taken to fold case and keep words apart.
+_PROBE = f" The quick,  brown\tfox's\r\n\n{_LETTERS}{_MARKS} don't\x0bcost $12.50;\x0cDéjà vu... \u0301 ΟΔΟΣ 中文 it?! "
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id: int) -> DataFrame:
@@ -52,43 +57,47 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
     return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, PIECE_DDL)
 
 
-class _Encoder:
-    """Gives the tokenizer's own ids, but asks it only once for each word if it drops white space."""
+class _Encoder(dict):
+    """Gives the tokenizer's own ids. If that drops white space, this is a cache of them by word."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
-        self._by_word = b"".join(map(self._word, _PROBE.split())) == self._text(_PROBE)
+        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._model, self._by_word = tokenizer.model, False
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if tokenizer.normalizer and tokenizer.pre_tokenizer and not any(map(_PLAIN_WORD.fullmatch, added)):
+            split = tokenizer.pre_tokenizer.pre_tokenize_str
+            self._alphabet = {ord(letter): split(letter)[0][0] for letter in _LETTERS}
+            self._by_word = b"".join(self[word] for word in _PROBE.split()) == self._text(_PROBE)
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         if not self._by_word:
             return [self._text(text) for text in texts.to_pylist()]
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
+        if len(self) > _CACHED_WORDS:
+            self.clear()
         words = Words.split(texts)
-        ids = pa.array(list(map(self._word, words.distinct.to_numpy(zero_copy_only=False))), pa.large_binary())
+        ids = pa.array(list(map(self.__getitem__, words.distinct.to_numpy(zero_copy_only=False))), pa.large_binary())
         return join_runs(ids, words.codes, words.offsets).to_pylist()
 
+    def __missing__(self, word: str) -> bytes:
+        """Normalising and splitting take two thirds of the tokenizer's time, and are trivial for a plain word."""
+        plain = _PLAIN_WORD.fullmatch(word)
+        if not plain:
+            ids = self._text(word)
+        elif plain[2]:
+            ids = self[plain[1]] + self[plain[2]]
+        elif not word.islower():
+            ids = self[word.lower()]
+        else:
+            tokens = self._model.tokenize(word if word.isascii() else word.translate(self._alphabet))
+            ids = _pack([token.id for token in tokens])
+        self[word] = ids
+        return ids
+
     def _text(self, text: str) -> bytes:
         return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word(self, word: str) -> bytes:
-        ids = self._known.get(word)
-        if ids is None:
-            stem = word.rstrip(".,;:!?")
-            if stem != word and stem[-1:].isascii() and stem[-1:].isalpha():
-                ids = self._word(stem) + self._word(word[len(stem) :])
-            elif word.isascii() and word.isalpha() and word.islower():
-                # There is nothing to normalise or split, which is two thirds of the tokenizer's time.
-                ids = _pack([token.id for token in self._model.tokenize(word)])
-            else:
-                ids = self._text(word)
-            self._known[word] = ids
-        return ids
-
 
 def _pack(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
