@@ -7,7 +7,7 @@ import re
 from collections.abc import Collection, Iterable
 
 from daybook.columns import SUMMED_IN_NOTE
-from daybook.functions.sql import quote
+from daybook.functions.sql import let, quote
 from daybook.functions.vocabulary import ANY_GAP, Pattern, Vocabulary
 
 # Capture groups of a pattern's regex. The tail is all of a match that follows its keyword.
@@ -92,7 +92,7 @@ def _applied_to(text: str, expression: str) -> str:
     Spark generates no code for lambda bodies. The time goes into the searches themselves, and
     generated code for dozens of them is no faster, but too large for the JVM to compile well.
     """
-    return f"transform(array({text}), {_SUBJECT} -> {expression})[0]"
+    return let(expression, **{_SUBJECT: text})
 
 
 def _total_amount(text: str, pattern: Pattern) -> str:

@@ -4,73 +4,86 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from string import ascii_lowercase
 
 from daybook.functions.vocabulary import Vocabulary
 
-FILLER, NEGATION, PAUSE, LINE_BREAK, BOUNDARY = "filler", "negation", "pause", "line_break", "boundary"
-WISH_AHEAD, WISH_BEHIND, FOREIGN_UNIT, OTHER = "wish_ahead", "wish_behind", "foreign_unit", "other"
+# Every token has a kind of one character, so that a note has a shape that regexes can work on.
+KEYWORD, UNIT, HOUR_UNIT, NAMED_UNIT, FOREIGN_UNIT, TYPO = "K", "u", "H", "U", "f", "T"
+DIGITS, SPELLED, ARTICLE, HALF, RANGE = "#", "n", "a", "h", "~"
+NEGATION, DEGREE, ONLY, WISH, ACHIEVED, ASKING, QUESTION_END = "N", "d", "o", "W", "A", "Q", "?"
+AND, OR, PAUSE, LINE_BREAK, BOUNDARY = "&", "|", ",", "/", ";"
+FILLER, VERB, OTHER = "_", "v", "w"
 
 # Everyday ways of naming each habit.
 _KEYWORDS = {
-    "sleep_hours": "sleep, slept, sleeping, nap, napped, snooze, shuteye, zzz, งีบ",
+    "sleep_hours": "sleep, slept, sleeping, nap, napped, snooze, shuteye, zzz, งีบ, นอนไม่หลับ",
     "steps": "steps, walk, walked, walking",
     "exercise_min": (
-        "exercise, exercised, workout, worked out, gym, run, ran, running, jog, jogged, jogging, swim, swam, "
-        "swimming, yoga, cardio, cycling, biked, hiit, ออกกำลัง, ว่ายน้ำ, ฟิตเนส, เวท, จ๊อกกิ้ง, แอโรบิก"
+        "exercise, exercised, workout, worked out, work out, gym, run, ran, running, jog, jogged, jogging, swim, "
+        "swam, swimming, yoga, cardio, cycling, biked, hiit, ออกกำลัง, ว่ายน้ำ, ฟิตเนส, เวท, จ๊อกกิ้ง, แอโรบิก"
     ),
     "coffee_cups": "coffee, latte, espresso, americano, cappuccino, mocha, อเมริกาโน่, คาปูชิโน่, มอคค่า, โอเลี้ยง",
     "water_ml": "water, h2o, aqua",
     "screen_time_min": "screen, screentime, phone, laptop, tv, telly, gaming, scrolling, ทีวี, โทรศัพท์, เล่นเกม, คอม",
     "alcohol_units": "alcohol, booze, cocktail, whisky, whiskey, vodka, cider, ค็อกเทล, วิสกี้, โซจู",
-    "junk_food": "fast food, fries, crisps, donut, burger, pizza, candy, cola, ชานม, น้ำอัดลม, น้ำหวาน, ไก่ทอด",
+    "junk_food": (
+        "junk food, fast food, fries, crisps, donut, burger, pizza, candy, cola, ชานม, น้ำอัดลม, น้ำหวาน, ไก่ทอด"
+    ),
 }
 
 # Units, and what one of each is worth in the metrics that it can measure.
+_HOURS = "h, hr, hour, ชม, ชม., ชั่วโมง"
 _UNITS = {
-    "h, hr, hour, ชม, ชม., ชั่วโมง": {"sleep_hours": 1, "exercise_min": 60, "screen_time_min": 60},
+    _HOURS: {"sleep_hours": 1, "exercise_min": 60, "screen_time_min": 60},
     "m, min, minute, นาที": {"sleep_hours": 1 / 60, "exercise_min": 1, "screen_time_min": 1},
     "ml, cc, มล, มล., ซีซี": {"water_ml": 1},
     "l, litre, liter, ลิตร": {"water_ml": 1000},
     "cup, glass, แก้ว, ถ้วย": {"coffee_cups": 1, "water_ml": 250, "alcohol_units": 1},
     "bottle, ขวด": {"water_ml": 500, "alcohol_units": 1},
     "drink, pint, can, beer, cocktail, กระป๋อง": {"alcohol_units": 1},
-    "mug, coffee, latte, espresso": {"coffee_cups": 1},
+    "mug, coffee, latte, espresso, americano, cappuccino, mocha": {"coffee_cups": 1},
     "shot, ช็อต": {"coffee_cups": 1, "alcohol_units": 1},
     "step, pace, ก้าว": {"steps": 1},
 }
 
-_NUMBER_WORDS = (
-    "one two three four five six seven eight nine ten eleven twelve",
-    "หนึ่ง สอง สาม สี่ ห้า หก เจ็ด แปด เก้า สิบ สิบเอ็ด สิบสอง",
-)
-_TENS_WORDS = ("twenty thirty forty fifty sixty", "ยี่สิบ สามสิบ สี่สิบ ห้าสิบ หกสิบ")
+_NUMBERS = {
+    (ARTICLE, 1.0): "a, an, another",
+    (SPELLED, 2.0): "a couple, couple of",
+    (HALF, 0.5): "half, half a, half an, a half, and a half, ½, 1/2, ครึ่ง",
+}
 
-_ROLES = {
-    FILLER: (
-        "a, an, the, my, any, of, x, for, about, around, only, total, time, have, had, eat, get, do, touch, "
-        "ได้, กิน, ดื่ม, แตะ, มี, ไป, ประมาณ, แค่"
+_WORDS = {
+    FILLER: "the, my, any, of, x, for, about, around, total, time, more, daily, ประมาณ, เลย",
+    VERB: "have, had, eat, ate, drank, get, got, do, go, touch, ได้, กิน, ดื่ม, แตะ, มี, ไป",
+    NEGATION: (
+        "no, not, zero, never, neither, without, skip, skipped, avoided, didn't, didnt, don't, dont, haven't, "
+        "couldn't, ไม่, งด, อด"
     ),
-    NEGATION: "no, not, zero, never, without, skip, skipped, avoided, didn't, didn’t, didnt, ไม่, งด, อด",
-    # Words that make what follows them, or what came before, a plan or a question.
-    WISH_AHEAD: (
-        "tomorrow, plan, goal, aim, want, hope, will, should, going to, gonna, need to, "
-        "พรุ่งนี้, ตั้งใจจะ, ว่าจะ, อยาก, เป้า, ควร, ทำไม"
+    DEGREE: "well, much, enough, long, properly, ค่อย, พอ, เยอะ",
+    ONLY: "only, just, except, แค่",
+    WISH: (
+        "tomorrow, plan, goal, target, aim, want, hope, will, should, going to, gonna, need to, "
+        "พรุ่งนี้, ตั้งใจจะ, ว่าจะ, อยาก, เป้า, เป้าหมาย, ควร, ทำไม"
     ),
-    WISH_BEHIND: "?, from now on, ไหม, มั้ย, หรือเปล่า, ให้ได้",
+    ACHIEVED: "hit, reached, met, beat, smashed, achieved, ครบ, ตาม, ทะลุ",
+    ASKING: "how, why, what, is, are, am i, do i, did i, can i, was that, was it, does",
+    QUESTION_END: "?, from now on, ไหม, มั้ย, หรือเปล่า, ให้ได้",
     FOREIGN_UNIT: (
         "km, mile, miles, kg, kcal, set, sets, reps, laps, am, pm, baht, %, "
         "กม, กม., กิโล, เมตร, เซ็ต, รอบ, ครั้ง, โมง, ทุ่ม, บาท"
     ),
-    PAUSE: ",, and, but, then, plus, และ, แต่",
+    RANGE: "-, –, ~, to, ถึง",
+    AND: "and, &, และ",
+    OR: "or, nor, หรือ",
+    PAUSE: ",, but, then, plus, แต่",
     LINE_BREAK: "\n",
     BOUNDARY: "., ;, !, |, •, /, +",
-    # Ordinary words that contain a keyword or a cue, or that are one slip of the finger from one.
+    # Ordinary words that contain a keyword, a cue or a number, or that are one slip of the finger from a keyword.
     OTHER: (
         "sheep, steep, sweep, sleet, sleek, sleepy, seep, swept, sweeping, stops, stems, stews, waiter, wafer, wager, "
-        "late, later, latter, phony, prone, walker, waking, sneeze, ruining, fires, flies, fried, cinder, "
-        "tomorrow's, ของพรุ่งนี้, "
-        "น้ำปลา, น้ำตาล, น้ำหนัก, น้ำมัน, น้ำแข็ง, อาบน้ำ, ห้องน้ำ, จอด, จอง, เจอ, ขนมปัง, ขนมจีน, เดินทาง, ตื่นเต้น, ตลอด, ทอด"
+        "late, later, latter, phony, prone, walker, waking, sneeze, ruining, cinder, tomorrow's, ของพรุ่งนี้, "
+        "coffee shop, coffee table, coffee machine, ถึงเป้า, น้ำปลา, น้ำตาล, น้ำหนัก, น้ำมัน, น้ำแข็ง, อาบน้ำ, "
+        "ห้องน้ำ, จอด, จอง, เจอ, ขนมปัง, ขนมจีน, เดินทาง, ตื่นเต้น, ตลอด, ทอด, เรียบร้อย"
     ),
 }
 
@@ -79,37 +92,44 @@ _SHORTEST_MISSPELLED = 5
 
 @dataclass
 class Meaning:
-    """What a token can stand for. One token may be both a keyword and a unit, as ``steps`` is."""
+    """What a token stands for. One token may be both a keyword and a unit, as ``steps`` is."""
 
+    kind: str = OTHER
     metric: str | None = None
     worth: dict[str, float] = field(default_factory=dict)
     number: float | None = None
-    role: str | None = None
 
 
 def lexicon(vocabulary: Vocabulary) -> dict[str, Meaning]:
-    """The slang above and all words of a vocabulary, with English plurals and likely typos."""
+    """The slang above and all words of a vocabulary, with English plurals and keywords with two letters swapped."""
     meanings: dict[str, Meaning] = defaultdict(Meaning)
-    for role, words in _ROLES.items():
-        for word in words.split(", "):
-            meanings[word].role = role
-    for lists, first, step in ((_NUMBER_WORDS, 1, 1), (_TENS_WORDS, 20, 10)):
-        for words in lists:
-            for place, word in enumerate(words.split()):
-                meanings[word].number = float(first + place * step)
+    for kind, words in _WORDS.items():
+        meanings |= {word: Meaning(kind) for word in words.split(", ")}
+    for (kind, number), words in _NUMBERS.items():
+        meanings |= {word: Meaning(kind, number=number) for word in words.split(", ")}
     for word, metric in _keywords(vocabulary):
-        for form in _forms(word):
-            meanings[form].metric = metric
+        meanings |= {form: Meaning(KEYWORD, metric) for form in _forms(word)}
     for word, worth in _units(vocabulary):
-        for form in _forms(word):
-            meanings[form].worth |= worth
-    for word in ", ".join(_KEYWORDS.values()).split(", "):
-        if is_plain_word(word) and len(word) >= _SHORTEST_MISSPELLED:
-            for typo in _typos(word):
-                meanings.setdefault(typo, meanings[word])
+        for meaning in (meanings[form] for form in _forms(word)):
+            meaning.worth |= worth
+            is_hour = meaning.worth.get("sleep_hours") == 1
+            meaning.kind, meaning.number = NAMED_UNIT if meaning.metric else HOUR_UNIT if is_hour else UNIT, None
+    for word, metric in misspellable().items():
+        for cut in range(1, len(word) - 1):
+            meanings.setdefault(word[:cut] + word[cut + 1] + word[cut] + word[cut + 2 :], Meaning(TYPO, metric))
     return dict(meanings)
 
 
+def misspellable() -> dict[str, str]:
+    """The keywords whose typos are understood, with their metrics. A cue has no number to bear a typo out."""
+    return {
+        word: metric
+        for metric, words in _KEYWORDS.items()
+        for word in words.split(", ")
+        if metric != "junk_food" and is_plain_word(word) and len(word) >= _SHORTEST_MISSPELLED
+    }
+
+
 def is_plain_word(token: str) -> bool:
     """Whether a token is a single English word."""
     return re.fullmatch("[a-z]+", token) is not None
@@ -131,14 +151,3 @@ def _forms(word: str) -> list[str]:
     if not is_plain_word(word) or len(word) == 1:
         return [word]
     return [word, word + ("es" if word.endswith("s") else "s")]
-
-
-def _typos(word: str) -> Iterator[str]:
-    """The spellings with one letter added, dropped, changed or swapped. People rarely miss the first."""
-    for cut in range(1, len(word) + 1):
-        head, rest = word[:cut], word[cut:]
-        yield head + rest[1:]
-        yield head + rest[1::-1] + rest[2:]
-        for letter in ascii_lowercase:
-            yield head + letter + rest
-            yield head + letter + rest[1:]

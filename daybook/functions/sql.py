@@ -43,6 +43,13 @@ def one_row_each(records: Iterable[Mapping[str, str]]) -> str:
     return f"inline(array({', '.join(f'named_struct({struct})' for struct in structs)}))"
 
 
+def let(result: str, **values: str) -> str:
+    """``result`` with names for ``values``, each computed once. The optimiser would inline aliases into lambdas."""
+    for name, value in reversed(values.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result
+
+
 def is_finite(value: str) -> str:
     """True for an ordinary number. Spark orders NaN above infinity, so one comparison excludes both."""
     return f"(abs({value}) < double('inf'))"

@@ -1,188 +1,228 @@
 """Reads the amounts that people meant, where the strict patterns read only what they typed.
 
-Notes are cut into tokens, a broadcast lexicon gives the tokens their meanings, and windows over
-each note pair every number with the habit that it belongs to. Unlike strict extraction, this
-accepts slang, typos and either word order, honours negation, skips plans, questions and
-impossible amounts, and adds up several mentions of one habit.
+A note is cut into tokens with meanings. Their kinds spell its shape, in which regexes mark plans,
+questions and negations. Each number then goes to the nearby habit that its unit and size fit. Unlike
+strict extraction, this accepts slang, typos, ranges, spelled numbers and either word order, skips
+impossible amounts, and adds up several mentions of one habit. It all happens inside the note's row.
 """
 
+import json
 import re
-from collections.abc import Iterable
+import zlib
+from collections.abc import Iterable, Mapping
 from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.columns import METRICS, PLAUSIBLE_MAXIMUM, SUMMED_IN_NOTE
-from daybook.functions import slang
+from daybook.functions import numbers, slang
 from daybook.functions.matching import any_of
-from daybook.functions.sql import BEFORE, SO_FAR, exprs, over, quote
+from daybook.functions.sql import let, quote
 from daybook.functions.text import ASCII_DIGITS, THAI_CHARACTER, THAI_DIGITS, lower_and_translate
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.operators.notes import with_date
-from daybook.sources.tables import small_table
 
-_NOTE = ("note_id", "user_id", "date")
 _WIDE_DIGITS = "０１２３４５６７８９"
-_SPLIT_SARA_AM, _SARA_AM = "\u0E4D\u0E32", "\u0E33"
+
+# Thai vowels typed as two characters, a unit before its "one", and a duration written like a time of day.
+_SPELLINGS = {
+    "ํ([่-๋]?)า": "$1ำ",
+    "เเ": "แ",
+    "(แก้ว|ถ้วย|ขวด|กระป๋อง|ชั่วโมง)(?:นึง|เดียว|หนึ่ง(?![ก-ไ]))": " 1$1",
+    "([0-9]):([0-5][0-9]) ?(?:h(?:ou)?rs?|h|ชม|ชั่วโมง)(?![a-z])": "$1h$2,",
+}
 
 _WORD = r"[a-z][\p{IsLatin}\p{No}]*"
-_CLOCK_TIME = r"[0-9]+:[0-9]{2}"
-_NUMBER = r"(?:[0-9]{1,3}(?:,[0-9]{3})++(?![0-9])|[0-9]+)(?:\.[0-9]+)?(?:k(?![a-z]))?"
+_TIME_OR_DATE = r"[0-9]+:[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_MEANING_DDL = "struct<kind string, metric string, worth map<string, double>, number double>"
+
+# Rewrites of a note's shape, in order; ``functions.slang`` has the kinds. Each keeps the length, and \G
+# carries one along a run of tokens. They add x (ignored), k (denied), + (and a half) and m (minutes).
+_GRAMMAR = (
+    # A goal that was hit is no wish.
+    (r"(A_*+[KU]?)W|W(?=A)", "$1_"),
+    # A wish runs to the end of its sentence, and so does a question from its question word.
+    (r"W|Q(?=[^;/?]{0,99}+\?)|\G(?!^)(?<!\?)[^;/]", "x"),
+    # Without a question word, it is the last statement that is asked about.
+    (r"[KUT](?=[^KUT;/?]*+(?:(?<=[#n])U[^KUT;/?]*+)?\?)|\G(?!^)[^;/?]", "x"),
+    # "Not much sleep", "didn't sleep well" and "no coffee, only one cup" deny nothing.
+    (r"N(?=[_v]*+(?:d|[KU]++(?:[_v]*+d|,?o[_v]*+[#nah])))", "_"),
+    # A negation runs along a list, up to a habit with an amount. A comma continues only a list that "or" ends.
+    (r"(N[_vau~]*+|\G(?!^)(?:[|&][_a]*+|,(?=[KU_a,]*+\|)[|_a]*+)?(?!.[_v]*+[#n]))[KU]", "$1k"),
+    # A number word that runs into an unknown one is part of it, and an article counts only before a unit.
+    (r"n(?=w)|a(?![uUH])", "_"),
+    (r"(?<=[#n])h|(?<=[#na][uUH])h(?![uUH])", "+"),
+    (r"(?<=#H)#(?=[,&;/?KT]|U#|$)", "m"),
+)
+_SKIPPED = "_vdoAQ+m"
+_PAUSES = "|,&/"
+_ENDINGS = ";?x"
 
 # A number without a unit can be a step count from here up, or, next to its keyword, one of these.
 _FEWEST_STEPS = 100
 _COUNTED_WITHOUT_UNIT = ("sleep_hours", "coffee_cups", "alcohol_units")
 
-# How many tokens a keyword reaches ahead to its number.
+# How many tokens a keyword reaches ahead to its number, and how many times its start a range may end at.
 _KEYWORD_REACH = 6
+_WIDEST_RANGE = 3
 
 
 def tolerant_metrics(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
-    """One row per distinct note with its date and the eight metrics, with the defaults of strict extraction."""
-    values = []
-    for metric in METRICS:
-        combine = "max" if metric in ("steps", "junk_food") else "sum"
-        value = f"{combine}(if(reading.metric = {quote(metric)}, reading.amount, NULL))"
-        values.append(f"coalesce({value}, 0)" if metric in (*SUMMED_IN_NOTE, "junk_food") else value)
-    return (
-        _tokens(notes, vocabulary)
-        .transform(_with_clauses)
-        .transform(_with_neighbours)
-        .transform(_with_readings)
-        .groupBy(*_NOTE)
-        .agg(*exprs(*(f"{value} AS {metric}" for metric, value in zip(METRICS, values, strict=True))))
-        .withColumn("junk_food", F.expr("int(junk_food)"))
-    )
+    """One row per distinct note with its date and the eight metrics. Only these numbers are shuffled."""
+    return with_meant_metrics(with_date(notes), vocabulary).select("note_id", "user_id", "date", *METRICS).distinct()
 
 
-def _tokens(notes: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """One row per token that is not a filler, with its meaning. Every note ends in a boundary token."""
+def with_meant_metrics(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
+    """Add the metrics that each ``note`` means, with the defaults of strict extraction. Works on streams too."""
+    text = lower_and_translate(F.coalesce("note", F.lit("")), f"{THAI_DIGITS}{_WIDE_DIGITS}’", f"{ASCII_DIGITS * 2}'")
+    for typed, meant in _SPELLINGS.items():
+        text = F.regexp_replace(text, typed, meant)
     meanings = slang.lexicon(vocabulary)
-    lexicon = small_table(
-        notes.sparkSession,
-        ((token, sense.metric, sense.worth or None, sense.number, sense.role) for token, sense in meanings.items()),
-        "token string, metric string, worth map<string, double>, word_number double, role string",
-    )
-    text = lower_and_translate(
-        F.expr(f"concat(replace(coalesce(note, ''), '{_SPLIT_SARA_AM}', '{_SARA_AM}'), ' ;')"),
-        THAI_DIGITS + _WIDE_DIGITS,
-        ASCII_DIGITS * 2,
-    )
-    digits = "try_cast(replace(replace(token, ','), 'k', 'e3') AS double)"
-    return (
-        with_date(notes)
-        .select(*_NOTE, F.regexp_extract_all(text, F.lit(_token_regex(meanings)), 0).alias("tokens"))
-        .dropDuplicates(["note_id"])
-        .selectExpr(*_NOTE, "posexplode(tokens) AS (place, token)")
-        .join(F.broadcast(lexicon), "token", "left")
-        .where(f"role IS DISTINCT FROM '{slang.FILLER}' OR metric IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"if(left(token, 1) BETWEEN '0' AND '9', {digits}, word_number) AS number",
-            f"role <=> '{slang.FOREIGN_UNIT}' OR (worth IS NOT NULL AND metric IS NULL) AS is_plain_unit",
-        )
+    shape = "array_join(tokens.kind, '')"
+    for pattern, replacement in _GRAMMAR:
+        shape = f"regexp_replace({shape}, {quote(pattern)}, {quote(replacement)})"
+    metrics = let(
+        f"struct({', '.join(f'{_combined(metric)} AS {metric}' for metric in METRICS)})",
+        tokens=f"transform(regexp_extract_all(text, {quote(_token_regex(meanings))}, 0), word -> {_meaning(meanings)})",
+        kinds=f"split({shape}, '')",
+        marked=f"transform(tokens, (token, i) -> {_as_marked()})",
+        said=f"filter(marked, token -> NOT contains('{_SKIPPED}', token.kind))",
+        terms=f"filter(transform(said, (token, i) -> {_as_term()}), term -> term IS NOT NULL)",
+        readings=f"filter(transform(terms, (term, i) -> {_reading()}), reading -> reading IS NOT NULL)",
     )
+    # As in strict extraction, the generator keeps a filter on a metric from repeating the work.
+    return notes.withColumn("text", text).selectExpr("* EXCEPT (text)", f"inline(array({metrics}))")
 
 
 def _token_regex(known: Iterable[str]) -> str:
     """Known phrases first, then numbers, English words, and stretches of unknown Thai."""
     phrases = sorted(token for token in known if not slang.is_plain_word(token))
-    english = [phrase for phrase in phrases if phrase.isascii() and phrase[-1].isalpha()]
-    others = [phrase for phrase in phrases if not (phrase.isascii() and phrase[-1].isalpha())]
-    by_initial = "|".join(
-        re.escape(initial) + any_of(phrase[1:] for phrase in group)
-        for initial, group in groupby(others, key=lambda phrase: phrase[0])
-    )
-    unknown_thai = f"(?:(?!{by_initial}){THAI_CHARACTER})++"
-    return f"(?! )(?:(?=[a-z]){any_of(english)}(?![a-z])|{_CLOCK_TIME}|{_NUMBER}|{by_initial}|{_WORD}|{unknown_thai})"
-
-
-def _with_clauses(tokens: DataFrame) -> DataFrame:
-    """Add where each token's clause and phrase begin, and ``is_wish`` inside plans and questions.
-
-    Pauses and line breaks start a new phrase. They may also fall in the middle of a statement,
-    so their tokens are dropped here.
-    """
-    in_order, so_far = (over(["note_id"], frame, "place") for frame in ("", SO_FAR))
-
-    def has_role(*roles: str) -> str:
-        return f"role IN ({', '.join(map(quote, roles))})"
-
-    def latest(*roles: str) -> str:
-        return f"max(if({has_role(*roles)}, place, -1)) {so_far}"
-
-    endings = (slang.BOUNDARY, slang.LINE_BREAK, slang.WISH_BEHIND)
-    next_ending = f"lead(if({has_role(*endings)}, role, NULL)) IGNORE NULLS {in_order}"
-    return tokens.selectExpr(
-        "*",
-        f"{latest(slang.BOUNDARY, slang.WISH_BEHIND)} AS clause_start",
-        f"{latest(slang.PAUSE, *endings)} AS phrase_start",
-        f"{latest(slang.WISH_AHEAD)} > {latest(*endings)} OR {next_ending} <=> '{slang.WISH_BEHIND}' AS is_wish",
-    ).where(f"role IS NULL OR NOT {has_role(slang.PAUSE, slang.LINE_BREAK)}")
-
-
-def _with_neighbours(tokens: DataFrame) -> DataFrame:
-    """Add the last ``keyword`` before each token, and the unit and keyword that follow it."""
-    in_order, before = (over(["note_id"], frame, "place") for frame in ("", BEFORE))
-
-    def in_phrase(name: str, distance: int) -> str:
-        same_phrase = f"lead(phrase_start, {distance}) {in_order} = phrase_start"
-        return f"if({same_phrase}, lead({name}, {distance}) {in_order}, NULL)"
-
-    neighbours = tokens.selectExpr(
-        "*",
-        f"metric IS NOT NULL AND {in_phrase('role', -1)} <=> '{slang.NEGATION}' AS is_negated",
-        f"worth IS NOT NULL AND {in_phrase('number', -1)} IS NOT NULL AS is_unit",
-        f"lead(worth) {in_order} AS unit",
-        f"{in_phrase('is_plain_unit', 1)} IS TRUE AS has_plain_unit",
-        f"{in_phrase('metric', 1)} AS unit_metric",
-        f"{in_phrase('number', 2)} IS NOT NULL AS unit_has_number",
-        f"{in_phrase('metric', 2)} AS metric_ahead",
-        f"coalesce({in_phrase('number', 3)}, {in_phrase('number', 4)}) IS NOT NULL AS ahead_has_number",
-        f"coalesce(max(if(number IS NULL, NULL, place)) {before}, -1) AS last_number_place",
-    )
-    keyword = "if(metric IS NULL, NULL, struct(place, metric, is_negated, is_unit))"
-    return neighbours.selectExpr("*", f"last({keyword}, true) {before} AS keyword")
-
-
-def _with_readings(tokens: DataFrame) -> DataFrame:
-    """Add ``reading``: the metric and amount that a token states, if any.
+    english = [phrase for phrase in phrases if phrase.isascii() and phrase[-1].isalnum()]
+    others = _by_initial(phrase for phrase in phrases if phrase not in english)
+    unknown_thai = f"(?:(?!{others}|{numbers.THAI_NUMBER}){THAI_CHARACTER})++"
+    whole = f"(?=[!-~]){_by_initial(english)}(?![a-z]|(?<=[0-9])[0-9/])"
+    return f"(?! )(?:{whole}|{_TIME_OR_DATE}|(?![a-z0-9]){others}|{numbers.NUMBER}|{_WORD}|{unknown_thai})"
+
+
+def _by_initial(phrases: Iterable[str]) -> str:
+    """A regex for any of the sorted phrases that tries only those with the right first character."""
+    groups = groupby(phrases, key=lambda phrase: phrase[0])
+    return f"(?:{'|'.join(re.escape(initial) + any_of(phrase[1:] for phrase in group) for initial, group in groups)})"
+
+
+def _meaning(meanings: Mapping[str, slang.Meaning]) -> str:
+    """SQL for what ``word`` means. Spark searches a map key by key, so the lexicon is many small ones."""
+    shelves = [{} for _ in range(len(meanings) // 2)]
+    for word, meaning in meanings.items():
+        shelves[zlib.crc32(word.encode()) % len(shelves)][word] = vars(meaning) | {"worth": meaning.worth or None}
+    lexicon = _constant(shelves, f"array<map<string, {_MEANING_DDL}>>")
+    keywords = {
+        initial: [{"spelling": word, "metric": metric} for word, metric in group]
+        for initial, group in groupby(sorted(slang.misspellable().items()), key=lambda item: item[0][0])
+    }
+    # People rarely miss the first letter.
+    alike = f"{_constant(keywords, 'map<string, array<struct<spelling string, metric string>>>')}[left(word, 1)]"
+    typo_of = f"get(filter({alike}, keyword -> levenshtein(word, keyword.spelling, 1) = 1), 0).metric"
+    return f"""coalesce(
+        {lexicon}[int(crc32(word) % {len(shelves)})][word],
+        CASE WHEN word RLIKE {quote(f"^{numbers.NUMBER}$")}
+             THEN {_token("if(word RLIKE '^[0-9]', '#', 'n')", number=numbers.value_of("word"))}
+             ELSE {let(_token("if(meant IS NULL, 'w', 'T')", metric="meant"), meant=typo_of)} END)"""
+
+
+def _as_marked() -> str:
+    """SQL for token ``i`` with its kind after the grammar, and with a half or minutes that follow it added."""
+    minutes = "get(kinds, i + 2) = 'm' AND get(tokens, i + 2).number < 60"
+    more = f"""CASE WHEN '+' IN (get(kinds, i + 1), get(kinds, i + 2)) THEN 0.5D
+                    WHEN {minutes} THEN get(tokens, i + 2).number / 60 ELSE 0D END"""
+    ignored, marked = _token("'x'"), _token("kinds[i]", "token.metric", "token.worth", f"token.number + {more}")
+    return f"if(kinds[i] = 'x', {ignored}, {marked})"
+
+
+def _as_term() -> str:
+    """SQL for token ``i`` with whether it ``opens`` a phrase; null for pauses. A range becomes its middle."""
+
+    def is_range(start: int, end: int) -> str:
+        first, last = f"get(said, i + {start})", f"get(said, i + {end})"
+        same_units = " = ".join(f"string(get(said, i + {place + 1}).worth)" for place in (start, end))
+        return f"""(contains('~|', get(said, i + {end - 1}).kind) AND {same_units if end - start > 2 else "true"}
+                    AND {first}.number < {last}.number AND {last}.number <= {_WIDEST_RANGE} * {first}.number)"""
+
+    start = f"""CASE WHEN {is_range(-2, 0)} THEN said[i - 2].number
+                     WHEN {is_range(-3, 0)} THEN said[i - 3].number ELSE token.number END"""
+    return f"""CASE WHEN contains('~{_PAUSES}', token.kind) THEN NULL
+                    WHEN token.number IS NOT NULL AND ({is_range(0, 2)} OR {is_range(0, 3)}) THEN NULL
+                    ELSE struct(token.kind AS kind, token.metric AS metric, token.worth AS worth,
+                                (token.number + {start}) / 2 AS number,
+                                contains('{_PAUSES}', get(said, i - 1).kind) IS TRUE AS opens) END"""
+
+
+def _reading() -> str:
+    """SQL for the metric and amount that term ``i`` states, if any.
 
     A number may belong to a unit that names the habit (``8000 steps``), to the keyword behind it
     (``workout 30 min``) or to the keyword ahead (``30 min workout``). It goes to the first of these
     that its unit and size fit, preferring those that have no other number to go with.
     """
-    in_reach = f"keyword.place > clause_start AND place - keyword.place <= {_KEYWORD_REACH} AND NOT keyword.is_negated"
+    is_ending = f"contains('{_ENDINGS}', other.kind)"
     counted = ", ".join(map(quote, _COUNTED_WITHOUT_UNIT))
-    needs_no_unit = f"""is_unanswered AND NOT has_plain_unit
-                        AND if(keyword.metric = 'steps', number >= {_FEWEST_STEPS},
-                               keyword.metric IN ({counted}) AND place - keyword.place <= 2)"""
-    worth_behind = f"if({in_reach}, coalesce(unit[keyword.metric], if({needs_no_unit}, 1D, NULL)), NULL)"
-    return (
-        tokens.selectExpr("*", "keyword.place > last_number_place AND NOT keyword.is_unit AS is_unanswered")
-        .selectExpr(
-            "*",
-            f"{_reading('unit_metric', 'unit[unit_metric]')} AS named",
-            f"{_reading('keyword.metric', worth_behind)} AS behind",
-            f"{_reading('metric_ahead', 'unit[metric_ahead]')} AS ahead",
-        )
-        .selectExpr(
-            *_NOTE,
-            """CASE WHEN is_wish THEN NULL
-                    WHEN is_negated THEN struct(metric, 0D AS amount)
-                    WHEN metric = 'junk_food' THEN struct(metric, 1D AS amount)
-                    ELSE coalesce(if(unit_has_number, NULL, named),
-                                  if(is_unanswered AND keyword.place > phrase_start, behind, NULL),
-                                  if(ahead_has_number, NULL, ahead),
-                                  named, behind, ahead)
-               END AS reading""",
-        )
+    needs_no_unit = f"""is_unanswered AND contains('uHf', get(phrase, 0).kind) IS NOT TRUE AND term.kind <> 'a'
+                        AND if(keyword.metric = 'steps', term.number >= {_FEWEST_STEPS},
+                               keyword.metric IN ({counted}) AND distance <= 2)"""
+    worth_behind = f"if(keyword.kind = 'k', NULL, coalesce(unit[keyword.metric], if({needs_no_unit}, 1D, NULL)))"
+    in_same_phrase = "NOT term.opens AND NOT array_contains(slice(back, 1, distance - 1).opens, true)"
+    bound = let(
+        f"""coalesce(if(get(phrase, 1).number IS NULL, named, NULL),
+                     if(is_unanswered AND {in_same_phrase}, behind, NULL),
+                     if(coalesce(get(phrase, 2).number, get(phrase, 3).number) IS NULL, ahead, NULL),
+                     named, behind, ahead)""",
+        forth="slice(terms, i + 2, 4)",
+        phrase=f"slice(forth, 1, {_first('forth', f'other.opens OR {is_ending}')} - 1)",
+        back=f"reverse(slice(terms, greatest(i - {_KEYWORD_REACH}, 0) + 1, least(i, {_KEYWORD_REACH})))",
+        distance=_first("back", f"other.metric IS NOT NULL OR {is_ending}"),
+        keyword="get(back, distance - 1)",
+        unit="get(forth, 0).worth",
+        is_unanswered="""NOT exists(slice(back, 1, distance - 1), other -> other.number IS NOT NULL) AND NOT
+            (keyword.worth IS NOT NULL AND NOT keyword.opens AND get(terms, i - distance - 1).number IS NOT NULL)""",
+        named=_amount("get(phrase, 0).metric", "unit[get(phrase, 0).metric]"),
+        behind=_amount("keyword.metric", worth_behind),
+        ahead=_amount("get(phrase, 1).metric", "unit[get(phrase, 1).metric]"),
     )
+    return f"""CASE WHEN term.kind = 'k' THEN struct(term.metric AS metric, 0D AS amount)
+                    WHEN term.metric = 'junk_food' THEN struct(term.metric AS metric, 1D AS amount)
+                    WHEN term.number IS NOT NULL THEN {bound} END"""
+
 
+def _first(terms: str, condition: str) -> str:
+    """SQL for the place, from 1, of the first ``other`` term that meets a condition, or else the one past the end."""
+    return f"int(array_position(array_append(transform({terms}, other -> {condition}), true), true))"
 
-def _reading(metric: str, worth: str) -> str:
-    """SQL for the metric with the token's number in its unit; null if the unit or the size does not fit."""
+
+def _amount(metric: str, worth: str) -> str:
+    """SQL for the metric with the term's number in its unit; null if the unit or the size does not fit."""
     ceilings = ", ".join(f"{quote(name)}, {ceiling}D" for name, ceiling in PLAUSIBLE_MAXIMUM.items())
-    amount = f"number * {worth}"
-    return f"if({amount} <= map({ceilings})[{metric}], struct({metric} AS metric, {amount} AS amount), NULL)"
+    amount = f"term.number * {worth}"
+    fits = f"{amount} <= map({ceilings})[{metric}] AND ({metric} <> 'steps' OR {amount} >= {_FEWEST_STEPS})"
+    return f"if({fits}, struct({metric} AS metric, {amount} AS amount), NULL)"
+
+
+def _combined(metric: str) -> str:
+    """SQL for a metric from all the note's ``readings``."""
+    amounts = f"filter(readings, reading -> reading.metric = {quote(metric)}).amount"
+    if metric == "junk_food":
+        return f"int(coalesce(array_max({amounts}), 0))"
+    if metric == "steps":
+        return f"array_max({amounts})"
+    nothing = "0D" if metric in SUMMED_IN_NOTE else "double(NULL)"
+    return f"aggregate({amounts}, {nothing}, (total, amount) -> coalesce(total, 0) + amount)"
+
+
+def _token(kind: str, metric: str = "NULL", worth: str = "NULL", number: str = "NULL") -> str:
+    return f"""struct({kind} AS kind, string({metric}) AS metric,
+                      cast({worth} AS map<string, double>) AS worth, double({number}) AS number)"""
+
+
+def _constant(value: object, ddl: str) -> str:
+    """SQL for a nested value, which the optimiser folds into one literal."""
+    return f"from_json({quote(json.dumps(value, ensure_ascii=False))}, {quote(ddl)})"

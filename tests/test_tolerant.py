@@ -87,6 +87,115 @@ def test_plans_and_questions_report_nothing(spark):
     assert_means(spark, cases)
 
 
+def test_everyday_notes_without_habits_yield_nothing(spark):
+    texts = (
+        "dont feel well",
+        "crisis at work",
+        "crisp morning air",
+        "bought a candle and a purge valve, then a pizzazz shirt",
+        "he fires 2 people a year",
+        "met at a coffee shop at 10:30",
+        "took a step back",
+        "wait a minute, meeting moved to 2024-05-06",
+        "twenty five people came for half an hour",
+        "the ward has 7 sheep",
+        "ทำงานเรียบร้อย สามารถกลับบ้านห้าโมงครึ่ง",
+        "เดินห้างกับเพื่อนสองคน",
+    )
+    assert_means(spark, dict.fromkeys(texts, {}))
+
+
+def test_a_negation_runs_along_its_list(spark):
+    denied = ("no soda or fries", "no junk food or soda", "no pizza, candy, or cola", "neither soda nor a burger")
+    cases = {
+        **dict.fromkeys((*denied, "avoided fries and candy", "ไม่ได้กินขนมหรือน้ำอัดลม", "didn’t have a coffee"), {}),
+        "no coffee, pizza for dinner": {"junk_food": 1},
+        "no beer and had fries": {"junk_food": 1},
+        "no soda but fries": {"junk_food": 1},
+        "no junk and water 2 l": {"water_ml": 2000},
+        "no soda sleep 7 h": {"sleep_hours": 7},
+    }
+    assert_means(spark, cases)
+
+
+def test_a_negation_does_not_override_a_stated_amount(spark):
+    cases = {
+        "didn't sleep well, only 5 hours": {"sleep_hours": 5},
+        "not much sleep, 4 h": {"sleep_hours": 4},
+        "couldn't sleep, just 3 hrs": {"sleep_hours": 3},
+        "not enough water, 800 ml": {"water_ml": 800},
+        "no coffee except 1 cup": {"coffee_cups": 1},
+        "ไม่ค่อยได้นอน แค่ 4 ชม.": {"sleep_hours": 4},
+    }
+    assert_means(spark, cases)
+
+
+def test_spelled_numbers_are_combined(spark):
+    cases = {
+        "workout twenty five min": {"exercise_min": 25},
+        "forty-five minutes of yoga": {"exercise_min": 45},
+        "eight thousand five hundred steps": {"steps": 8500},
+        "walked 12 thousand steps": {"steps": 12_000},
+        "a thousand steps": {"steps": 1000},
+        "วิ่งสี่สิบห้านาที": {"exercise_min": 45},
+        "โยคะยี่สิบเอ็ดนาที": {"exercise_min": 21},
+        "เดินแปดพันก้าว": {"steps": 8000},
+        "เดินหนึ่งหมื่นสองพันห้าร้อยก้าว": {"steps": 12_500},
+        "เดิน 9 พันก้าว": {"steps": 9000},
+    }
+    assert_means(spark, cases)
+
+
+def test_a_range_counts_as_its_middle(spark):
+    hours = ("sleep 6-7 h", "slept 6 to 7 hours", "6 or 7 hrs of sleep", "sleep 6h – 7h", "นอน 6 ถึง 7 ชั่วโมง")
+    cases = {
+        **dict.fromkeys(hours, {"sleep_hours": 6.5}),
+        "2-3 coffees": {"coffee_cups": 2.5},
+        "steps 8000 - 2 coffees": {"steps": 8000, "coffee_cups": 2},
+    }
+    assert_means(spark, cases)
+
+
+def test_fractions_articles_and_trailing_minutes(spark):
+    hours = ("นอน 7 ชั่วโมงครึ่ง", "slept 7h30", "sleep 7:30 h", "slept seven and a half hours", "7½ hours of sleep")
+    cases = {
+        **dict.fromkeys(hours, {"sleep_hours": 7.5}),
+        "water 1,5 l": {"water_ml": 1500},
+        "water 0,75 litres": {"water_ml": 750},
+        "water 1,500 ml": {"water_ml": 1500},
+        "1/2 l of water": {"water_ml": 500},
+        "slept 6 hours 45 coffee 2 cups": {"sleep_hours": 6.75, "coffee_cups": 2},
+        "sleep 7 h 2 coffees": {"sleep_hours": 7, "coffee_cups": 2},
+        "had a coffee": {"coffee_cups": 1},
+        "a glass of wine and a beer": {"alcohol_units": 2},
+        "a couple of lattes": {"coffee_cups": 2},
+        "half an hour workout": {"exercise_min": 30},
+        "an hour and a half of tv": {"screen_time_min": 90},
+        "วิ่งครึ่งชั่วโมง": {"exercise_min": 30},
+        "กาแฟแก้วนึง": {"coffee_cups": 1},
+        "กาเเฟ 2 เเก้ว": {"coffee_cups": 2},
+    }
+    assert_means(spark, cases)
+
+
+def test_a_goal_that_was_hit_or_a_closing_question_wipes_nothing(spark):
+    cases = {
+        "hit my goal 10000 steps": {"steps": 10_000},
+        "reached the step goal: 8000 steps": {"steps": 8000},
+        "goal met, water 2 l": {"water_ml": 2000},
+        "เดินครบเป้า 9000 ก้าว": {"steps": 9000},
+        "sleep 7 h coffee 2 cups steps 9000 how am i doing?": {"sleep_hours": 7, "coffee_cups": 2, "steps": 9000},
+        "3 beers, why do i do this?": {"alcohol_units": 3},
+        "slept 8 h, 4 coffees too many?": {"sleep_hours": 8},
+        "is sleep 6 h enough? water 2 l": {"water_ml": 2000},
+    }
+    assert_means(spark, cases)
+
+
+def test_a_very_long_note_is_read_to_its_end(spark):
+    assert_means(spark, {"no soda, or is it how one walks " * 4000 + ". 2 beers": {"alcohol_units": 2}})
+
+
 def test_own_terms_extend_and_override_the_lexicon(spark):
     vocabulary = BUILT_IN.extended([Term("sleep", "in bed"), Term("coffee", "mug", 1.5)])
     assert_means(spark, {"in bed 7 hrs": {"sleep_hours": 7}, "coffee 2 mugs": {"coffee_cups": 3}}, vocabulary)
