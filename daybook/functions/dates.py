@@ -1,24 +1,56 @@
-"""Strict reading of the dates that people type."""
+"""Reading the dates that people type."""
 
 from daybook.functions.sql import quote
+from daybook.functions.text import ASCII_DIGITS, THAI_DIGITS, WHITE_SPACE
+
+ISO, DAY_FIRST, MONTH_FIRST = "iso", "day_first", "month_first"
 
 # The range also rules out Buddhist-era years such as 2568, which would parse as a far future.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
+BUDDHIST_ERA_OFFSET = 543
 
 _TIME_OF_DAY = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
 _ISO_DAY = rf"\A *[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}(?:{_TIME_OF_DAY})? *\z"
 
+# Per numeric layout, likeliest first: its regex and the groups of year, month and day.
+_YEAR_LAST = "([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})"
+NUMERIC_LAYOUTS = {
+    "year_first": ("([0-9]{4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})", (1, 2, 3)),
+    "compact": ("([0-9]{4})([0-9]{2})([0-9]{2})", (1, 2, 3)),
+    DAY_FIRST: (_YEAR_LAST, (3, 2, 1)),
+    MONTH_FIRST: (_YEAR_LAST, (3, 1, 2)),
+}
+
 
-def parse_day(text: str, date_format: str | None = None) -> str:
+def parse_day(text: str, layout: str = ISO) -> str:
     """SQL for the day that ``text`` names, or null. Never raises, and drops any time of day.
 
-    The text must be ``YYYY-MM-DD`` with an optional time, unless a Spark ``date_format`` is given.
+    Under ``iso`` the text must be ``YYYY-MM-DD`` with an optional time. ``day_first`` and ``month_first``
+    accept every numeric layout, and say how to read those that end in the year. Any other ``layout``
+    is a Spark date format.
+    """
+    if layout == ISO:
+        is_iso = f"{text} RLIKE {quote(_ISO_DAY)} AND left(trim({text}), 4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
+        return f"CASE WHEN {is_iso} THEN try_cast(left(trim({text}), 10) AS date) END"
+    if layout in (DAY_FIRST, MONTH_FIRST):
+        others = (numeric_day(text, name) for name in ("year_first", "compact", layout))
+        return f"coalesce({parse_day(text)}, {', '.join(others)})"
+    day = f"try_to_date(trim({text}), {quote(layout)})"
+    return f"CASE WHEN year({day}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR} THEN {day} END"
+
+
+def numeric_day(text: str, layout: str) -> str:
+    """SQL for the day in one of the ``NUMERIC_LAYOUTS``, or null.
+
+    Thai digits and Buddhist-era years are understood, and whatever follows the date is ignored.
     """
-    if date_format:
-        day = f"try_to_date(trim({text}), {quote(date_format)})"
-        return f"CASE WHEN year({day}) BETWEEN {FIRST_YEAR} AND {LAST_YEAR} THEN {day} END"
-    in_range = f"left(trim({text}), 4) BETWEEN '{FIRST_YEAR}' AND '{LAST_YEAR}'"
-    return f"CASE WHEN {text} RLIKE {quote(_ISO_DAY)} AND {in_range} THEN try_cast(left(trim({text}), 10) AS date) END"
+    regex, groups = NUMERIC_LAYOUTS[layout]
+    typed, whole = f"translate({text}, '{THAI_DIGITS}', '{ASCII_DIGITS}')", rf"\A[{WHITE_SPACE}]*{regex}(?![0-9])"
+    year, month, day = (f"regexp_extract({typed}, {quote(whole)}, {group})" for group in groups)
+    year = f"try_cast({year} AS int)"
+    in_range = f"{year} BETWEEN {FIRST_YEAR} AND {LAST_YEAR + BUDDHIST_ERA_OFFSET}"
+    common_year = f"string({year} - if({year} > {LAST_YEAR}, {BUDDHIST_ERA_OFFSET}, 0))"
+    return f"CASE WHEN {in_range} THEN try_cast(concat_ws('-', {common_year}, {month}, {day}) AS date) END"
 
 
 def date_status(text: str, day: str) -> str:

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.columns import FEATURES, FEATURES_DDL, METRICS, METRICS_DDL, USER_DAY
-from daybook.functions.vocabulary import BUILT_IN, Vocabulary
+from daybook.columns import FEATURES, FEATURES_DDL, METRICS, METRICS_DDL, USER, USER_DAY
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily
 from daybook.operators.edits import PRECEDENCE, PRECEDENCE_DDL, edited_versions, first_versions
-from daybook.operators.notes import parse_notes
+from daybook.operators.extractors import STRICT, Extractor
+from daybook.operators.notes import malformed_notes
+from daybook.operators.repair import as_corrections, with_repairs
 from daybook.runtime import checkpoint
 from daybook.sources.stored import UpsertTable
-from daybook.sources.tables import NOTE_CONTENT_DDL
+from daybook.sources.tables import NOTE_CONTENT_DDL, SCHEMAS
 
 
 class NoteStore:
@@ -38,28 +39,39 @@ class NoteStore:
 
 
 class ParsedNotes:
-    """The metrics of every note's versions. A changed day is rolled up again from these, not from text."""
+    """The metrics of every note, by id and by day. A changed day is rolled up again from these, not from text."""
 
-    def __init__(self, spark: SparkSession, path: str, vocabulary: Vocabulary = BUILT_IN) -> None:
-        ddl = f"note_id bigint, user_id bigint, date date, {METRICS_DDL}, {PRECEDENCE_DDL}"
-        self.table = UpsertTable(spark, path, ddl, ["note_id"], PRECEDENCE)
-        self._vocabulary = vocabulary
+    def __init__(self, spark: SparkSession, path: str, extractor: Extractor = STRICT) -> None:
+        ddl = f"note_id bigint, user_id bigint, date date, {METRICS_DDL}"
+        self.table = UpsertTable(spark, f"{path}/by_id", f"{ddl}, {PRECEDENCE_DDL}", ["note_id"], PRECEDENCE)
+        self.by_day = UpsertTable(spark, f"{path}/by_day", ddl, [*USER_DAY, "note_id"], found_by=USER_DAY)
+        self._extractor = extractor
 
     def merge(self, versions: DataFrame, batch: int) -> None:
         """Parse and store one batch of note versions."""
-        self.table.merge(parse_notes(versions, self._vocabulary), batch)
+        self.table.merge(self._extractor.parse(versions), batch)
 
     def changed_days(self, batch: int) -> DataFrame:
-        """The rollup, as of a batch, of each day that its notes entered or left; ``removed`` if now empty."""
+        """The rollup, as of a batch, of each day that its notes entered or left; ``removed`` if now empty.
+
+        This files the batch's notes under their days, so call it for every batch in turn.
+        """
         arrived = self.table.read_batch(batch)
         if batch == self.table.batches()[0]:
-            return daily.rollup(arrived.where("NOT removed")).selectExpr("*", "false AS removed")
-        earlier = self.table.versions(arrived.select("note_id"), before=batch)
-        touched = checkpoint(arrived.unionByName(earlier).where("date IS NOT NULL").select(*USER_DAY).distinct())
-        candidates = self.table.versions(touched, before=batch + 1).select("note_id")
-        days = daily.rollup(self.table.lookup(candidates, before=batch + 1))
+            filed = self.by_day.write(arrived.where("date IS NOT NULL AND NOT removed"), batch)
+            return daily.rollup(filed).selectExpr("*", "false AS removed")
+        before, after = (self.table.lookup(arrived, end).where("date IS NOT NULL") for end in (batch, batch + 1))
+        left = before.join(after, self.by_day.keys, "left_anti").selectExpr("*", "true AS removed")
+        moved = self.by_day.write(after.selectExpr("*", "false AS removed").unionByName(left), batch)
+        days = daily.rollup(self.by_day.lookup(moved, before=batch + 1))
+        touched = moved.select(*USER_DAY).distinct()
         return touched.join(days, list(USER_DAY), "left").selectExpr("*", "n_notes IS NULL AS removed")
 
+    def compact_if_due(self) -> None:
+        """Compact both tables."""
+        self.table.compact_if_due()
+        self.by_day.compact_if_due()
+
 
 class FeatureStore:
     """The daily feature table, in ``daily_features``, refreshed only for the people whom edits touch.
@@ -69,11 +81,11 @@ class FeatureStore:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS, vocabulary: Vocabulary = BUILT_IN
+        self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS, extractor: Extractor = STRICT
     ) -> None:
         ddl = f"user_id bigint, date date, {FEATURES_DDL}"
-        self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", vocabulary)
-        self.features = UpsertTable(spark, f"{folder}/daily_features", ddl, USER_DAY)
+        self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", extractor)
+        self.features = UpsertTable(spark, f"{folder}/daily_features", ddl, USER_DAY, found_by=USER)
         self._limits = limits
 
     def load(self, notes: DataFrame) -> None:
@@ -95,7 +107,7 @@ class FeatureStore:
             days = self.notes.changed_days(batch)
             rows = self._revised_rows(checkpoint(days)) if batch else daily.add_features(days, limits=self._limits)
             self.features.write(rows, batch)
-        self.notes.table.compact_if_due()
+        self.notes.compact_if_due()
         self.features.compact_if_due()
 
     def _revised_rows(self, days: DataFrame) -> DataFrame:
@@ -105,7 +117,7 @@ class FeatureStore:
         stored metrics, and compared with what is stored.
         """
         row = f"struct({', '.join(FEATURES)})"
-        stored = self.features.lookup(days.select("user_id")).selectExpr(*USER_DAY, f"{row} AS stored")
+        stored = self.features.lookup(days).selectExpr(*USER_DAY, f"{row} AS stored")
         diaries = (
             stored.join(days, list(USER_DAY), "full")
             .where("removed IS NOT TRUE")
@@ -114,3 +126,43 @@ class FeatureStore:
         revised = daily.add_features(diaries, limits=self._limits).where(f"NOT ({row} <=> stored)")
         upserts = daily.feature_table(revised).selectExpr("*", "false AS removed")
         return upserts.unionByName(days.where("removed").select(*USER_DAY, "removed"), allowMissingColumns=True)
+
+
+class DateRecovery:
+    """A feature store whose notes with malformed dates wait in ``quarantine`` until they are repaired.
+
+    A repair is an edit of its note, kept in ``corrections``. A note leaves the quarantine last, and
+    applying an edit again changes nothing, so a release may be stopped and repeated at any point.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, limits: Limits = DEFAULT_LIMITS, extractor: Extractor = STRICT
+    ) -> None:
+        held, correction = f"{SCHEMAS['diary_notes']}, reason string", f"{SCHEMAS['note_edits']}, typed_date string"
+        self.store = FeatureStore(spark, folder, limits, extractor)
+        self.quarantine = UpsertTable(spark, f"{folder}/quarantine", held, ["note_id"])
+        self.corrections = UpsertTable(spark, f"{folder}/corrections", correction, ["note_id"])
+        self._date_layout = extractor.date_layout
+
+    def load(self, notes: DataFrame) -> None:
+        """Add notes as they were first received, and quarantine those whose date is malformed."""
+        malformed = malformed_notes(notes, self._date_layout).withColumnRenamed("date_status", "reason")
+        self.quarantine.merge(malformed, self.quarantine.next_batch())
+        self.store.load(notes)
+
+    def release(self) -> None:
+        """Count every quarantined note that can be repaired under its day. The others stay, with the reason."""
+        repairs = checkpoint(with_repairs(self.quarantine.read()))
+        self.store.apply(self.corrections.write(as_corrections(repairs), self.corrections.next_batch()))
+        judged = repairs.where("status <> reason").drop("reason")
+        self.quarantine.write(
+            judged.selectExpr("*", "status AS reason", "status = 'repaired' AS removed"), self.quarantine.next_batch()
+        )
+        self.quarantine.compact_if_due()
+        self.corrections.compact_if_due()
+
+    def read(self) -> DataFrame:
+        """The current feature table, with each day's number of released notes as ``n_recovered``."""
+        released = self.corrections.read().selectExpr("user_id", "date(note_date) AS date")
+        counts = daily.per_day(released, USER, "count(*) AS n_recovered")
+        return self.store.read().join(counts, list(USER_DAY), "left").fillna(0, ["n_recovered"])

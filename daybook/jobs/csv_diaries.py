@@ -1,12 +1,15 @@
 """Jobs over uploaded CSV diaries. A faulty file is set aside and never stops the others."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import METRICS_DDL, USER_DAY
-from daybook.functions.vocabulary import BUILT_IN, Vocabulary
+from daybook.functions.dates import ISO
+from daybook.functions.sql import exprs
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily, insights, uploads
-from daybook.operators.notes import with_metrics
+from daybook.operators.extractors import STRICT, Extractor
 from daybook.runtime import cached, checkpoint
 from daybook.sources.csv_files import write_csv
 from daybook.sources.stored import AppendTable, UpsertTable
@@ -14,10 +17,12 @@ from daybook.sources.tables import SCHEMAS, write_table
 
 REJECTED_DDL = f"{SCHEMAS['diary_files']}, reason string"
 
+_DIARY = ["file_id", "user_id"]
+
 
-def validate_files(files: DataFrame, output: str) -> DataFrame:
+def validate_files(files: DataFrame, output: str, date_layout: str = ISO) -> DataFrame:
     """Write ``rejected`` and ``verdicts``, which has one row per file."""
-    with cached(uploads.check_files(files)) as checked:
+    with cached(uploads.check_files(files, date_layout)) as checked:
         return _write_verdicts(checked, output)
 
 
@@ -26,7 +31,7 @@ def report_files(
     output: str,
     window_days: int = insights.REPORT_DAYS,
     limits: Limits = DEFAULT_LIMITS,
-    vocabulary: Vocabulary = BUILT_IN,
+    extractor: Extractor = STRICT,
 ) -> DataFrame:
     """Treat each usable file as a diary, and write one row for it to ``reports``.
 
@@ -34,32 +39,58 @@ def report_files(
     of each diary's newest days.
     """
     daily.check_window(window_days)
-    keys = ["file_id", "user_id"]
-    with cached(uploads.check_files(files)) as checked:
+    with cached(uploads.check_files(files, extractor.date_layout)) as checked:
         _write_verdicts(checked, output)
-        days = daily.rollup(with_metrics(uploads.file_records(checked), vocabulary), keys)
-        features = checkpoint(daily.add_features(days, keys, limits))
-    write_csv(daily.feature_table(features, keys), output, "daily_features")
-    write_csv(daily.feature_table(daily.last_n_days(features, daily.PREVIEW_DAYS, keys), keys), output, "preview")
-    reports = insights.weekly_reports(features, keys, window_days, limits).select(*keys, "report")
-    summary = daily.latest_features(features, keys).join(reports, keys)
-    columns = [*keys, "n_days", "last_date", "streak_exercise", "sleep_deficit_7d", "report"]
+        features = checkpoint(_features(checked, limits, extractor))
+    write_csv(daily.feature_table(features, _DIARY), output, "daily_features")
+    write_csv(daily.feature_table(daily.last_n_days(features, daily.PREVIEW_DAYS, _DIARY), _DIARY), output, "preview")
+    reports = insights.weekly_reports(features, _DIARY, window_days, limits).select(*_DIARY, "report")
+    summary = daily.latest_features(features, _DIARY).join(reports, _DIARY)
+    columns = [*_DIARY, "n_days", "last_date", "streak_exercise", "sleep_deficit_7d", "report"]
     return write_table(summary.select(*columns), output, "reports")
 
 
+def report_spreadsheets(
+    files: DataFrame,
+    output: str,
+    limits: Limits = DEFAULT_LIMITS,
+    extractor: Extractor = Extractor(date_layout=uploads.GUESS),
+) -> DataFrame:
+    """Report on diaries whose dates a spreadsheet has rewritten, with one row in ``reports`` for every file.
+
+    The layout of the dates is worked out per file unless the extractor declares one. Beside each
+    ``report`` stands the ``markless_report`` of an extraction that loses Thai marks. Also writes
+    ``rejected`` and, as CSV, all ``daily_features``.
+    """
+    with cached(uploads.check_files(files, extractor.date_layout)) as checked:
+        write_table(uploads.rejected_files(checked), output, "rejected")
+        features = checkpoint(_features(checked, limits, extractor))
+        write_csv(daily.feature_table(features, _DIARY), output, "daily_features")
+        span = exprs("count(*) AS n_days", "min(date) AS first_date", "max(date) AS last_date")
+        summary = uploads.converted_dates(checked).join(features.groupBy(*_DIARY).agg(*span), _DIARY, "left")
+        markless = _features(checked, limits, replace(extractor, kind="markless"))
+        for name, days in (("report", features), ("markless_report", markless)):
+            reports = insights.weekly_reports(days, _DIARY, limits=limits).selectExpr(*_DIARY, f"report AS {name}")
+            summary = summary.join(reports, _DIARY, "left")
+        (n_days,) = exprs("if(status = 'ok', coalesce(n_days, 0), NULL)")
+        return write_table(summary.withColumn("n_days", n_days), output, "reports")
+
+
 class ImportedNotes:
     """The records of all files imported so far, in ``notes``, and the faulty files, in ``rejected``."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, date_layout: str = ISO) -> None:
         ddl = "file_id bigint, record_no bigint, user_id bigint, date date, note string, wellbeing string"
         self.notes = AppendTable(spark, f"{folder}/notes", ddl)
         self.rejected = AppendTable(spark, f"{folder}/rejected", REJECTED_DDL)
+        self._date_layout = date_layout
 
     def add(self, files: DataFrame) -> None:
         """Import the files that are not in the tables yet, so that a rerun adds none twice."""
-        with cached(uploads.check_files(_not_in(self.notes, files))) as checked:
+        with cached(uploads.check_files(_not_in(self.notes, files), self._date_layout)) as checked:
             _set_aside(checked, self.rejected)
             self.notes.write(uploads.file_records(checked), self.notes.next_batch())
+        self.notes.compact_if_due()
 
     def read(self) -> DataFrame:
         """The imported records."""
@@ -69,17 +100,17 @@ class ImportedNotes:
 class UploadedDays:
     """Each person's logged days, in ``days``, where a re-sent diary corrects the days that it holds."""
 
-    def __init__(self, spark: SparkSession, folder: str, vocabulary: Vocabulary = BUILT_IN) -> None:
+    def __init__(self, spark: SparkSession, folder: str, extractor: Extractor = STRICT) -> None:
         ddl = f"user_id bigint, date date, file_id bigint, n_notes bigint, {METRICS_DDL}, uploaded_at timestamp_ntz"
         self.days = UpsertTable(spark, f"{folder}/days", ddl, USER_DAY, precedence=("uploaded_at", "file_id"))
         self.rejected = AppendTable(spark, f"{folder}/rejected", REJECTED_DDL)
-        self._vocabulary = vocabulary
+        self._extractor = extractor
 
     def add(self, files: DataFrame) -> None:
         """Apply files. The latest upload wins a day, whatever the order of the runs and however often."""
-        with cached(uploads.check_files(files)) as checked:
+        with cached(uploads.check_files(files, self._extractor.date_layout)) as checked:
             _set_aside(checked, self.rejected)
-            days = daily.rollup(with_metrics(uploads.file_records(checked), self._vocabulary), uploads.FILE)
+            days = daily.rollup(self._extractor.with_metrics(uploads.file_records(checked)), uploads.FILE)
             self.days.merge(days, self.days.next_batch())
         self.days.compact_if_due()
 
@@ -88,6 +119,11 @@ class UploadedDays:
         return self.days.read().drop("uploaded_at")
 
 
+def _features(checked: DataFrame, limits: Limits, extractor: Extractor) -> DataFrame:
+    days = daily.rollup(extractor.with_metrics(uploads.file_records(checked)), _DIARY)
+    return daily.add_features(days, _DIARY, limits)
+
+
 def _write_verdicts(checked: DataFrame, output: str) -> DataFrame:
     write_table(uploads.rejected_files(checked), output, "rejected")
     return write_table(uploads.file_verdicts(checked), output, "verdicts")
@@ -99,3 +135,4 @@ def _not_in(table: AppendTable, files: DataFrame) -> DataFrame:
 
 def _set_aside(checked: DataFrame, rejected: AppendTable) -> None:
     rejected.write(_not_in(rejected, uploads.rejected_files(checked)), rejected.next_batch())
+    rejected.compact_if_due()

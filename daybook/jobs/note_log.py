@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from daybook.functions.vocabulary import BUILT_IN, Vocabulary
+from daybook.functions.dates import ISO
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily, history, insights, series, wearables
+from daybook.operators.extractors import STRICT, Extractor
 from daybook.operators.notes import malformed_notes, validate_notes
 from daybook.rules import RULE_NAMES
 from daybook.sources.csv_files import read_csv, write_csv
@@ -15,38 +16,38 @@ class MalformedDateError(ValueError):
     """Raised in strict mode when a note has a date that cannot be read."""
 
 
-def quarantine(notes: DataFrame, output: str, strict: bool = False) -> None:
+def quarantine(notes: DataFrame, output: str, strict: bool = False, date_layout: str = ISO) -> None:
     """Write the notes with malformed dates to ``quarantine``; in strict mode, fail if there are any."""
-    set_aside = write_table(malformed_notes(notes), output, "quarantine")
+    set_aside = write_table(malformed_notes(notes, date_layout), output, "quarantine")
     example = set_aside.select("note_date").first() if strict else None
     if example:
         raise MalformedDateError(f"malformed dates such as {example.note_date!r}; see {output}/quarantine")
 
 
-def validate(notes: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def validate(notes: DataFrame, output: str, strict: bool = False, date_layout: str = ISO) -> DataFrame:
     """Write ``quarantine`` and ``validation``, which has one verdict per note."""
-    quarantine(notes, output, strict)
-    return write_table(validate_notes(notes), output, "validation")
+    quarantine(notes, output, strict, date_layout)
+    return write_table(validate_notes(notes, date_layout), output, "validation")
 
 
 def build_features(
     notes: DataFrame,
     output: str,
     limits: Limits = DEFAULT_LIMITS,
-    vocabulary: Vocabulary = BUILT_IN,
+    extractor: Extractor = STRICT,
     strict: bool = False,
 ) -> DataFrame:
     """Write ``quarantine`` and ``daily_features``."""
-    quarantine(notes, output, strict)
-    features = daily.daily_features(notes, limits=limits, vocabulary=vocabulary)
+    quarantine(notes, output, strict, extractor.date_layout)
+    features = daily.daily_features(notes, limits=limits, extractor=extractor)
     return write_table(daily.feature_table(features), output, "daily_features")
 
 
 def export_features(
-    notes: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS, vocabulary: Vocabulary = BUILT_IN
+    notes: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS, extractor: Extractor = STRICT
 ) -> DataFrame:
     """Write ``daily_features_csv`` and return what reads back from it."""
-    features = daily.feature_table(daily.daily_features(notes, limits=limits, vocabulary=vocabulary))
+    features = daily.feature_table(daily.daily_features(notes, limits=limits, extractor=extractor))
     return read_csv(notes.sparkSession, write_csv(features, output, "daily_features_csv"), features.schema)
 
 
@@ -55,31 +56,31 @@ def build_reports(
     output: str,
     window_days: int = insights.REPORT_DAYS,
     limits: Limits = DEFAULT_LIMITS,
-    vocabulary: Vocabulary = BUILT_IN,
+    extractor: Extractor = STRICT,
     strict: bool = False,
 ) -> DataFrame:
     """Write ``quarantine`` and ``reports``, which has one report per person."""
     daily.check_window(window_days)
-    quarantine(notes, output, strict)
-    features = daily.daily_features(notes, limits=limits, vocabulary=vocabulary)
+    quarantine(notes, output, strict, extractor.date_layout)
+    features = daily.daily_features(notes, limits=limits, extractor=extractor)
     return write_table(insights.weekly_reports(features, n_days=window_days, limits=limits), output, "reports")
 
 
 def build_history(
-    notes: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS, vocabulary: Vocabulary = BUILT_IN
+    notes: DataFrame, output: str, limits: Limits = DEFAULT_LIMITS, extractor: Extractor = STRICT
 ) -> DataFrame:
     """Write ``insight_history``: the rules on every logged day."""
-    flags = history.insight_history(daily.daily_features(notes, limits=limits, vocabulary=vocabulary), limits=limits)
+    flags = history.insight_history(daily.daily_features(notes, limits=limits, extractor=extractor), limits=limits)
     return write_table(flags.select("user_id", "date", "n_days", *RULE_NAMES), output, "insight_history")
 
 
-def build_cards(notes: DataFrame, output: str, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
+def build_cards(notes: DataFrame, output: str, extractor: Extractor = STRICT) -> DataFrame:
     """Write ``dashboard_cards``."""
-    cards = series.dashboard_cards(daily.daily_features(notes, vocabulary=vocabulary))
+    cards = series.dashboard_cards(daily.daily_features(notes, extractor=extractor))
     return write_table(cards, output, "dashboard_cards")
 
 
-def merge_wearables(notes: DataFrame, readings: DataFrame, output: str, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
+def merge_wearables(notes: DataFrame, readings: DataFrame, output: str, extractor: Extractor = STRICT) -> DataFrame:
     """Write ``merged_days``: logged days joined with device readings."""
-    merged = wearables.merge_with_diary(daily.logged_days(notes, vocabulary=vocabulary), readings)
+    merged = wearables.merge_with_diary(daily.logged_days(notes, extractor=extractor), readings)
     return write_table(merged, output, "merged_days")

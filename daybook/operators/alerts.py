@@ -62,9 +62,9 @@ def known_days(arrivals: DataFrame) -> DataFrame:
     so_far = over(USER_DAY, SO_FAR, "received_on")
     totals = ", ".join(f"{daily.day_value(metric)} {so_far} AS {metric}" for metric in WARNING_METRICS)
     nights = (
-        arrivals.repartition("user_id")
-        .groupBy(*USER_DAY, "received_on")
+        arrivals.groupBy(*USER_DAY, "received_on")
         .agg(*exprs(*(f"{daily.day_value(metric)} AS {metric}" for metric in WARNING_METRICS)))
+        .repartition("user_id")
         .selectExpr("user_id", "received_on AS checked_on", f"struct(date, {totals}) AS day")
         .groupBy("user_id", "checked_on")
         .agg(*exprs(f"{_newest_days('collect_list(day)')} AS days"))

@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame
 from daybook.columns import FEATURES, FRAME_DAYS, METRICS, ROLLING_METRICS, SUMMED_IN_DAY, USER, Keys
 from daybook.functions.dates import is_weekend
 from daybook.functions.sql import SO_FAR, exprs, is_finite, over, trailing
-from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.limits import DEFAULT_LIMITS, Limits
-from daybook.operators.notes import parse_notes
+from daybook.operators.extractors import STRICT, Extractor
 
 PREVIEW_DAYS = 3
 
@@ -40,6 +39,11 @@ def rollup(parsed: DataFrame, keys: Keys = USER) -> DataFrame:
     return per_day(parsed, keys, "count(*) AS n_notes", *_metrics_or_zero())
 
 
+def merge_days(rollups: DataFrame, keys: Keys = USER) -> DataFrame:
+    """The rollup of all notes, from the rollups of parts of them."""
+    return per_day(rollups, keys, "sum(n_notes) AS n_notes", *_metrics_or_zero())
+
+
 def rollup_with_ratings(parsed: DataFrame, keys: Keys = USER) -> DataFrame:
     """Logged days with their metrics and ratings, in one aggregation instead of a join.
 
@@ -108,21 +112,21 @@ def check_window(n_days: int) -> None:
         raise ValueError(f"the window length must be at least 1 day, got {n_days}")
 
 
-def logged_days(notes: DataFrame, keys: Keys = USER, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
+def logged_days(notes: DataFrame, keys: Keys = USER, extractor: Extractor = STRICT) -> DataFrame:
     """The rollup of a raw note log."""
-    return rollup(parse_notes(notes, vocabulary), keys)
+    return rollup(extractor.parse(notes), keys)
 
 
-def rated_days(notes: DataFrame, keys: Keys = USER, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
+def rated_days(notes: DataFrame, keys: Keys = USER, extractor: Extractor = STRICT) -> DataFrame:
     """All logged days of a raw note log, each with its ratings if it has any."""
-    return rollup_with_ratings(parse_notes(notes, vocabulary), keys)
+    return rollup_with_ratings(extractor.parse(notes), keys)
 
 
 def daily_features(
-    notes: DataFrame, keys: Keys = USER, limits: Limits = DEFAULT_LIMITS, vocabulary: Vocabulary = BUILT_IN
+    notes: DataFrame, keys: Keys = USER, limits: Limits = DEFAULT_LIMITS, extractor: Extractor = STRICT
 ) -> DataFrame:
     """The logged days of a raw note log with all their features."""
-    return add_features(logged_days(notes, keys, vocabulary), keys, limits)
+    return add_features(logged_days(notes, keys, extractor), keys, limits)
 
 
 def _metrics_or_zero() -> list[str]:

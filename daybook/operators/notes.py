@@ -13,11 +13,11 @@ from daybook.functions.text import drop_thai_marks, searchable
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 
 
-def with_date(notes: DataFrame, date_format: str | None = None) -> DataFrame:
+def with_date(notes: DataFrame, layout: str = dates.ISO) -> DataFrame:
     """Add ``date`` and ``date_status`` from ``note_date``, which is text, a date or a timestamp."""
     require_columns(notes, "note_date", "note")
     is_text = isinstance(notes.schema["note_date"].dataType, StringType)
-    day = dates.parse_day("note_date", date_format) if is_text else "date(note_date)"
+    day = dates.parse_day("note_date", layout) if is_text else "date(note_date)"
     dated = notes.withColumn("date", F.expr(day))
     return dated.withColumn("date_status", F.expr(dates.date_status("string(note_date)", "date")))
 
@@ -75,10 +75,10 @@ def metric_mentions(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> Data
     )
 
 
-def validate_notes(notes: DataFrame) -> DataFrame:
+def validate_notes(notes: DataFrame, layout: str = dates.ISO) -> DataFrame:
     """One row per note with its number of copies and the state of its date, text and score."""
     score = "nanvl(wellbeing, NULL)" if "wellbeing" in notes.columns else "double(NULL)"
-    checked = with_date(notes).selectExpr(
+    checked = with_date(notes, layout).selectExpr(
         "note_id",
         "user_id",
         "date",
@@ -92,9 +92,9 @@ def validate_notes(notes: DataFrame) -> DataFrame:
     return counted.select("note_id", "user_id", "n_copies", "date", "date_status", "empty_note", "score_status")
 
 
-def malformed_notes(notes: DataFrame) -> DataFrame:
+def malformed_notes(notes: DataFrame, layout: str = dates.ISO) -> DataFrame:
     """The rows whose date was filled in but cannot be read, with their raw values."""
-    return with_date(notes).where("date_status = 'malformed'").drop("date")
+    return with_date(notes, layout).where("date_status = 'malformed'").drop("date")
 
 
 def _beside_standard(texts: DataFrame, values: Mapping[str, str]) -> DataFrame:

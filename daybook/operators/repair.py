@@ -1,51 +1,59 @@
-"""Proposes a day for notes whose date was quarantined as malformed."""
+"""Finds the day of notes whose date was quarantined as malformed."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from daybook.functions.dates import NUMERIC_LAYOUTS, numeric_day
 from daybook.functions.sql import quote
 from daybook.functions.text import normalize
 from daybook.operators.notes import malformed_notes
 
-BUDDHIST_ERA_OFFSET = 543
 DAYS_AGO = {"today": 0, "วันนี้": 0, "yesterday": 1, "เมื่อวาน": 1, "เมื่อวานนี้": 1, "เมื่อวานซืน": 2}
 
 # A reading is only believed this close to the day on which the note was received.
 MOST_DAYS_LATE, MOST_DAYS_AHEAD = 366, 7
 
-# Per layout, likeliest first: its regex and the groups of year, month and day.
-_YEAR_LAST = r"^([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4})(?![0-9])"
-_LAYOUTS = {
-    "year_first": (r"^([0-9]{4})[-/.]([0-9]{1,2})[-/.]([0-9]{1,2})(?![0-9])", (1, 2, 3)),
-    "compact": (r"^([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])", (1, 2, 3)),
-    "day_first": (_YEAR_LAST, (3, 2, 1)),
-    "month_first": (_YEAR_LAST, (3, 1, 2)),
-}
 
+def with_repairs(notes: DataFrame) -> DataFrame:
+    """Add ``repaired_date``, the ``layout`` it was read in, and a ``status``.
 
-def propose_dates(notes: DataFrame) -> DataFrame:
-    """One row per note with a malformed date, with the ``proposed_date`` and the ``layout`` it was read in.
-
-    Thai digits, Buddhist-era years, trailing words and words such as ``yesterday`` are understood.
-    Both columns are null when no reading is a real day near the note's arrival.
+    Thai digits, Buddhist-era years, trailing words and words such as ``yesterday`` are understood. The
+    status is ``repaired``, or else ``too_far`` if no reading is near the note's arrival, or ``unreadable``.
     """
     days_ago = ", ".join(f"{quote(word)}, {days}" for word, days in DAYS_AGO.items())
-    readings = {name: _day_in(regex, groups) for name, (regex, groups) in _LAYOUTS.items()}
-    readings["relative"] = f"date_sub(received_on, map({days_ago})[typed])"
-    candidates = ", ".join(f"struct({day} AS proposed_date, {quote(name)} AS layout)" for name, day in readings.items())
-    believable = f"datediff(received_on, reading.proposed_date) BETWEEN -{MOST_DAYS_AHEAD} AND {MOST_DAYS_LATE}"
+    readings = {name: numeric_day("typed", name) for name in NUMERIC_LAYOUTS}
+    readings["relative"] = f"date_sub(date(received_at), map({days_ago})[typed])"
+    candidates = ", ".join(f"struct({day} AS repaired_date, {quote(name)} AS layout)" for name, day in readings.items())
+    believable = f"datediff(date(received_at), reading.repaired_date) BETWEEN -{MOST_DAYS_AHEAD} AND {MOST_DAYS_LATE}"
+    status = "CASE WHEN best IS NOT NULL THEN 'repaired' WHEN size(readings) > 0 THEN 'too_far' ELSE 'unreadable' END"
     return (
-        malformed_notes(notes)
-        .selectExpr("note_id", "user_id", "note_date", "date(received_at) AS received_on")
-        .distinct()
-        .withColumn("typed", F.trim(normalize(F.col("note_date"))))
-        .selectExpr("*", f"get(filter(array({candidates}), reading -> {believable}), 0) AS best")
-        .select("note_id", "user_id", "note_date", "best.*")
+        notes.withColumn("typed", F.trim(normalize(F.col("note_date"))))
+        .selectExpr("*", f"filter(array({candidates}), reading -> reading.repaired_date IS NOT NULL) AS readings")
+        .selectExpr("*", f"get(filter(readings, reading -> {believable}), 0) AS best")
+        .selectExpr("* EXCEPT (typed, readings, best)", f"{status} AS status", "best.*")
     )
 
 
-def _day_in(regex: str, groups: tuple[int, int, int]) -> str:
-    year, month, day = (f"int(nullif(regexp_extract(typed, {quote(regex)}, {group}), ''))" for group in groups)
-    is_buddhist = f"{year} > year(received_on) + {BUDDHIST_ERA_OFFSET // 2}"
-    common_year = f"{year} - if({is_buddhist}, {BUDDHIST_ERA_OFFSET}, 0)"
-    return f"try_cast(concat(string({common_year}), '-', string({month}), '-', string({day})) AS date)"
+def repair_dates(notes: DataFrame) -> DataFrame:
+    """One row per note with a malformed date, as ``with_repairs`` reads it."""
+    malformed = malformed_notes(notes).select("note_id", "user_id", "note_date", "received_at").distinct()
+    return with_repairs(malformed).drop("received_at")
+
+
+def as_corrections(repairs: DataFrame) -> DataFrame:
+    """The repaired notes as rows of an edit log, with the date as it was typed in ``typed_date``.
+
+    A repair dates from the note's arrival and has the lowest id, so any edit by its owner beats it.
+    """
+    return repairs.where("status = 'repaired'").selectExpr(
+        f"{-(2**63)}L AS edit_id",
+        "note_id",
+        "user_id",
+        "false AS is_deleted",
+        "string(repaired_date) AS note_date",
+        "note",
+        "wellbeing",
+        "wellbeing_label",
+        "received_at AS edited_at",
+        "note_date AS typed_date",
+    )

@@ -1,5 +1,6 @@
 """Views of one diary's series of logged days: runs, gaps, levels and outliers."""
 
+import math
 from collections.abc import Iterator
 
 import pandas as pd
@@ -113,7 +114,9 @@ def smoothed_levels(days: DataFrame, weight: float = 0.25) -> DataFrame:
         for batch in batches:
             rows = pd.concat([*seed, batch], ignore_index=True)
             weighted = rows.groupby("user_id", sort=False)[levels].ewm(alpha=weight, adjust=False, ignore_na=True)
-            rows[levels] = weighted.mean().droplevel("user_id")
+            # pandas skips an amount that overflowed, but the recurrence stays infinite from there on.
+            overflowed = rows[levels].eq(math.inf).groupby(rows["user_id"], sort=False).cummax()
+            rows[levels] = weighted.mean().droplevel("user_id").mask(overflowed, math.inf)
             yield rows.iloc[len(seed) :]
             seed = [rows.iloc[-1:]]
 

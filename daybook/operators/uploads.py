@@ -4,22 +4,25 @@ from pyspark.sql import DataFrame
 
 from daybook.columns import require_columns
 from daybook.functions import csv_text, dates
-from daybook.functions.sql import quote
+from daybook.functions.sql import let, quote
 
 UPLOAD_COLUMNS = ("file_id", "user_id", "file_name", "csv_text", "uploaded_at")
 
 # A file is a diary of its own. Its owner and time follow from its id and are carried along.
 FILE = ("file_id", "user_id", "uploaded_at")
 
-_DAY = dates.parse_day("entry.note_date")
+# The date layout that is worked out for each file.
+GUESS = "guess"
+
 _NUMBER = r"\A *[+-]?[0-9]+(?:\.[0-9]+)? *\z"
 
 
-def check_files(files: DataFrame) -> DataFrame:
+def check_files(files: DataFrame, date_layout: str = dates.ISO) -> DataFrame:
     """Add each file's ``status``, its ``header`` and its ``entries`` of date, note and wellbeing text.
 
     The status is ``ok`` or the first fault found: ``bad_encoding``, ``empty``, ``missing_column``,
     ``unclosed_quote``, ``extra_fields`` or ``bad_date``. Short records and missing dates are ok.
+    Under the layout ``guess``, a file is read month first if that makes all its dates valid, else day first.
     """
     require_columns(files, *UPLOAD_COLUMNS)
     cut = files.selectExpr(*UPLOAD_COLUMNS, f"{csv_text.records('csv_text')} AS records").selectExpr(
@@ -32,15 +35,14 @@ def check_files(files: DataFrame) -> DataFrame:
     named = cut.selectExpr(
         "* EXCEPT (body)",
         "exists(body, fields -> size(fields) > size(header)) AS has_extra_fields",
-        f"transform(body, fields -> {entry}) AS parsed_entries",
-    )
-    date_status = dates.date_status("entry.note_date", _DAY)
+        f"transform(body, fields -> {entry}) AS typed_entries",
+    ).selectExpr("*", f"{_dated('typed_entries', date_layout)} AS parsed_entries")
     status = f"""CASE WHEN NOT is_valid_utf8(csv_text) THEN 'bad_encoding'
                       WHEN header IS NULL THEN 'empty'
                       WHEN NOT (array_contains(header, 'date') AND array_contains(header, 'note')) THEN 'missing_column'
                       WHEN is_cut_off THEN 'unclosed_quote'
                       WHEN has_extra_fields THEN 'extra_fields'
-                      WHEN exists(parsed_entries, entry -> {date_status} = 'malformed') THEN 'bad_date'
+                      WHEN {_has_bad_date("parsed_entries")} THEN 'bad_date'
                       ELSE 'ok' END"""
     # The generator stops a filter on the status from being pushed down, which would cut each file again.
     verdict = f"inline(array(struct({status} AS status, parsed_entries AS entries)))"
@@ -59,6 +61,13 @@ def file_verdicts(checked: DataFrame) -> DataFrame:
     )
 
 
+def converted_dates(checked: DataFrame) -> DataFrame:
+    """One row per file with its status and, if it is ok, how many of its dates were not ``YYYY-MM-DD``."""
+    converted = f"filter(entries, entry -> entry.date IS NOT NULL AND {dates.parse_day('entry.note_date')} IS NULL)"
+    n_converted = f"if(status = 'ok', bigint(size({converted})), NULL) AS n_converted"
+    return checked.selectExpr("file_id", "user_id", "status", n_converted)
+
+
 def rejected_files(checked: DataFrame) -> DataFrame:
     """The files that cannot be used, whole, with the ``reason``."""
     return checked.where("status <> 'ok'").selectExpr(*UPLOAD_COLUMNS, "status AS reason")
@@ -67,7 +76,7 @@ def rejected_files(checked: DataFrame) -> DataFrame:
 def file_records(checked: DataFrame) -> DataFrame:
     """One typed row per record of the usable files. Empty fields are null."""
     entries = checked.where("status = 'ok'").selectExpr(*FILE, "posexplode(entries) AS (place, entry)")
-    return entries.selectExpr(*FILE, "place + 1L AS record_no", f"{_DAY} AS date", "entry.note", "entry.wellbeing")
+    return entries.selectExpr(*FILE, "place + 1L AS record_no", "entry.date", "entry.note", "entry.wellbeing")
 
 
 def rated_records(checked: DataFrame) -> DataFrame:
@@ -83,7 +92,7 @@ def rated_records(checked: DataFrame) -> DataFrame:
         .selectExpr(
             *FILE,
             "note_id",
-            f"{_DAY} AS date",
+            "entry.date",
             "entry.note",
             "if(is_numeric, double(entry.wellbeing), NULL) AS wellbeing",
             "if(is_numeric, NULL, entry.wellbeing) AS wellbeing_label",
@@ -91,6 +100,19 @@ def rated_records(checked: DataFrame) -> DataFrame:
     )
 
 
+def _dated(entries: str, layout: str) -> str:
+    """SQL for the entries with the ``date`` that each names."""
+    if layout == GUESS:
+        choice = f"if({_has_bad_date('month_first')}, {_dated(entries, dates.DAY_FIRST)}, month_first)"
+        return let(choice, month_first=_dated(entries, dates.MONTH_FIRST))
+    typed = ", ".join(f"entry.{name} AS {name}" for name in ("note_date", "note", "wellbeing"))
+    return f"transform({entries}, entry -> struct({typed}, {dates.parse_day('entry.note_date', layout)} AS date))"
+
+
+def _has_bad_date(entries: str) -> str:
+    return f"exists({entries}, entry -> {dates.date_status('entry.note_date', 'entry.date')} = 'malformed')"
+
+
 def _field(name: str) -> str:
     """SQL for the text of a record's first field with that header name; null if it is empty or absent."""
     text = csv_text.unquote(f"get(fields, int(array_position(header, '{name}')) - 1)")

@@ -58,19 +58,24 @@ def step_agreement(merged: DataFrame) -> DataFrame:
     """Per person, how far written steps are from measured ones, and on how many days within a tenth."""
     return (
         merged.where("diary_steps > 0 AND device_steps > 0")
-        .selectExpr("user_id", "device_steps", "diary_steps - device_steps AS difference")
+        .selectExpr("*", "diary_steps - device_steps AS difference")
         .groupBy("user_id")
         .agg(
             *exprs(
                 "count(*) AS n_days",
                 "avg(difference) AS mean_difference",
                 "avg(abs(difference)) AS mean_abs_difference",
-                "count_if(10 * abs(difference) <= device_steps) AS n_close",
+                f"count_if({is_close('diary_steps')}) AS n_close",
             )
         )
     )
 
 
+def is_close(written_steps: str) -> str:
+    """SQL that is true where written steps are within a tenth of ``device_steps``."""
+    return f"(10 * abs({written_steps} - device_steps) <= device_steps)"
+
+
 def workout_notes(parsed: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The notes that report a workout on the day they were received."""
     same_day = parsed.where("date = date(received_at)")

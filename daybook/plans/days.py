@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import FEATURES, USER_DAY
 from daybook.jobs import note_log
-from daybook.jobs.corrections import FeatureStore, NoteStore
+from daybook.jobs.corrections import DateRecovery, FeatureStore, NoteStore
 from daybook.operators import daily, series, wearables
 from daybook.operators.notes import parse_notes, with_date
 from daybook.runtime import work_folder
@@ -105,3 +105,11 @@ def daily_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store.load(read_notes(spark, data_dir))
     store.apply(spread(read_table(spark, data_dir, "note_edits")))
     return store.read()
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the feature table, release the quarantined notes under their repaired dates, and return it."""
+    recovery = DateRecovery(spark, work_folder(spark, "recovery"))
+    recovery.load(read_notes(spark, data_dir))
+    recovery.release()
+    return recovery.read()

@@ -21,7 +21,7 @@ def validate_notes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day that each malformed date probably means, so that quarantined notes can be recovered."""
-    return repair.propose_dates(read_table(spark, data_dir, "diary_notes"))
+    return repair.repair_dates(read_table(spark, data_dir, "diary_notes"))
 
 
 def normalize_notes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ def diary_csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_diaries.report_files(read_uploads(spark, data_dir), work_folder(spark, "file-reports"))
 
 
+def spreadsheet_diary_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how each upload writes its dates, and report on it with and without Thai marks."""
+    return csv_diaries.report_spreadsheets(read_uploads(spark, data_dir), work_folder(spark, "spreadsheets"))
+
+
 def diary_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say of every upload whether it can be used, and quarantine those that cannot."""
     verdicts = csv_diaries.validate_files(read_uploads(spark, data_dir), work_folder(spark, "file-verdicts"))

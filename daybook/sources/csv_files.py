@@ -1,10 +1,15 @@
 """Folders of UTF-8 CSV files."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from daybook.columns import require_columns
+from daybook.functions import csv_text
+from daybook.runtime import work_folder
 from daybook.sources import storage
+from daybook.sources.tables import SCHEMAS, small_table
 
 # RFC 4180. Spark's defaults escape with a backslash and trim fields on writing.
 _DIALECT = {
@@ -15,6 +20,7 @@ _DIALECT = {
 }
 _WHOLE_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 _WHOLE_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^=/]*(?:/|$))")
 
 
 def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -22,15 +28,30 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_id`` is a hash of the path and the content, so it is stable between runs and changes
     when a file is corrected. A file below a folder named ``user_id=<n>`` belongs to that user.
-    Any other file gets an owner of its own, derived from its path. Spark skips files of no bytes.
+    Any other file gets an owner of its own, derived from its path.
+    """
+    files = spark.read.format("binaryFile").options(**_WHOLE_FILES).load(folder)
+    return _as_uploads(files).unionByName(_skipped_uploads(spark, folder))
+
+
+def watch_upload_folder(spark: SparkSession, folder: str, relay: str) -> DataFrame:
+    """``read_upload_folder`` as a stream. Spark reads each path once, so corrections need a new name.
+
+    The files that Spark skips come through the folder ``relay``; see ``relay_skipped_uploads``.
     """
-    return _as_uploads(spark.read.format("binaryFile").options(**_WHOLE_FILES).load(folder))
+    relay_skipped_uploads(spark, folder, relay)
+    files = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_DDL).options(**_WHOLE_FILES).load(folder)
+    return _as_uploads(files).unionByName(spark.readStream.schema(SCHEMAS["diary_files"]).parquet(relay))
 
 
-def watch_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """``read_upload_folder`` as a stream. Spark reads each path once, so corrections need a new name."""
-    reader = spark.readStream.format("binaryFile").schema(_WHOLE_FILE_DDL)
-    return _as_uploads(reader.options(**_WHOLE_FILES).load(folder))
+def relay_skipped_uploads(spark: SparkSession, folder: str, relay: str) -> None:
+    """Append to ``relay`` the skipped files that it lacks. Call it now and then while the stream runs."""
+    skipped = _skipped_uploads(spark, folder)
+    if storage.list_names(spark, relay):
+        skipped = skipped.join(spark.read.schema(skipped.schema).parquet(relay), "file_id", "left_anti")
+        if skipped.isEmpty():
+            return
+    skipped.write.mode("append").parquet(relay)
 
 
 def read_note_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -39,10 +60,17 @@ def read_note_csv(spark: SparkSession, path: str, multi_line: bool = True) -> Da
     Without a ``user_id`` column the log is one diary, of user 0. In an optional ``wellbeing``
     column, numbers are scores and words are labels. Unlike ``read_upload_folder`` this reads record
     by record, so files may be of any size. Turn ``multi_line`` off if no note has a line break,
-    and Spark can split large files too.
+    and Spark can split large files too. A short record ends in nulls. One with a surplus field fails
+    the job, since part of its note would be lost.
     """
-    raw = spark.read.options(**_DIALECT).csv(path, multiLine=multi_line, enforceSchema=False)
-    require_columns(raw, "date", "note")
+    options = _DIALECT | {"multiLine": multi_line, "enforceSchema": False, "columnNameOfCorruptRecord": "_misfit"}
+    named = spark.read.options(**options).csv(path)
+    require_columns(named, "date", "note")
+    fits = f"_misfit IS NULL OR size({csv_text.fields('_misfit')}) <= {len(named.columns)}"
+    # Naming all columns keeps Spark from skipping some, which would also skip its count of the fields.
+    message = "concat('a record has more fields than the header: ', to_json(struct(*)))"
+    raw = spark.read.options(**options).csv(path, f"{named.schema.toDDL()}, _misfit string")
+    raw = raw.selectExpr("*", f"if({fits}, true, raise_error({message})) AS _fits").where("_fits")
     rating = "wellbeing" if "wellbeing" in raw.columns else "string(NULL)"
     return raw.selectExpr(
         *(["bigint(note_id) AS note_id"] if "note_id" in raw.columns else []),
@@ -66,6 +94,23 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_DIALECT).csv(path, enforceSchema=False, mode="FAILFAST")
 
 
+def _skipped_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that Spark's readers pass over: those of no bytes, and those with hidden names.
+
+    No reader opens a name that starts with a dot or an underscore, so such files are read from copies.
+    """
+    root, copies, skipped = storage.full_path(spark, folder), work_folder(spark, "hidden-uploads"), []
+    for path, size, modified in storage.list_files(spark, folder):
+        if path.lower().endswith(".csv") and (size == 0 or _HIDDEN.search(path.removeprefix(f"{root}/"))):
+            skipped.append((len(skipped), path, modified))
+            storage.copy(spark, path, f"{copies}/copy={skipped[-1][0]}/diary.csv")
+    if not skipped:
+        return small_table(spark, [], SCHEMAS["diary_files"])
+    contents = spark.read.format("binaryFile").load(copies).select("copy", "content")
+    files = small_table(spark, skipped, "copy int, path string, modified bigint").join(contents, "copy", "left")
+    return _as_uploads(files.selectExpr("path", "timestamp_millis(modified) AS modificationTime", "content"))
+
+
 def _as_uploads(files: DataFrame) -> DataFrame:
     owner = "try_cast(nullif(regexp_extract(path, '/user_id=(-?[0-9]+)/', 1), '') AS bigint)"
     return files.selectExpr(

@@ -1,8 +1,15 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import re
+from collections.abc import Iterator
+from itertools import count
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# How Hadoop prints the status of a file or folder.
+_STATUS = re.compile(r"(?s)Status\{path=(.*?); isDirectory=(?:true|false; length=(\d+)).*?; modification_time=(\d+)")
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside a folder; none if it does not exist.
@@ -15,8 +22,36 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.listStatus(path))
     if not paths:
         return []
-    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
-    return f",{in_braces[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+    return f",{_as_text(spark, paths)[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:]
+
+
+def list_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, int]]:
+    """The path, size and modification time in milliseconds of every file under a folder, a level at a time."""
+    for depth in count():
+        file_system, pattern = _open(spark, folder + "/*" * depth)
+        found = _STATUS.findall(_as_text(spark, file_system.globStatus(pattern)))
+        yield from ((path, int(size), int(modified)) for path, size, modified in found if size)
+        if all(size for _, size, _ in found):
+            return
+
+
+def full_path(spark: SparkSession, location: str) -> str:
+    """A location as listings spell it, with its scheme."""
+    file_system, path = _open(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def folder_size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files under a folder."""
+    file_system, path = _open(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def copy(spark: SparkSession, file: str, new_file: str) -> None:
+    """Copy a file to a path that does not exist yet."""
+    source, target = _open(spark, file), _open(spark, new_file)
+    utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    utilities.copy(*source, *target, False, False, spark._jsc.hadoopConfiguration())
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
@@ -51,6 +86,10 @@ def claim(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def _as_text(spark: SparkSession, array: JavaObject | None) -> str:
+    return getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(array)
+
+
 def _exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _open(spark, location)
     return file_system.exists(path)

@@ -1,36 +1,58 @@
 """Parquet tables that are updated in numbered batches.
 
-A batch is written to a folder of its own and counts only once its marker file exists. A write
-that was cut short is therefore invisible, and a batch that is replayed is skipped. Earlier
-batches are never rewritten, so writing costs as much as the batch, whatever the table's size.
+A batch is a partitioned write to a folder of its own, and counts only once its marker file exists.
+A write that was cut short is therefore invisible, and a batch that is replayed is skipped. Rows lie
+in buckets, sorted within each, so a batch reads and compacts only the buckets that it touches.
 A table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Container, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.columns import Keys
-from daybook.functions.sql import over
+from daybook.functions.sql import exprs, over
+from daybook.runtime import task_count
 from daybook.sources import storage
 from daybook.sources.tables import small_table
 
+BUCKETS_SETTING = "spark.daybook.buckets"
 COMPACT_AFTER_BATCHES = 32
 
+# A bucket is rewritten whole only once its later parts weigh this share of its first.
+_REWRITE_SHARE = 0.25
+_SALTS = 16
+
+# A delta replaces all parts of its buckets but the first, and a snapshot replaces all.
+_KINDS = ("batch", "delta", "snapshot")
+
 
 class AppendTable:
-    """A table whose batches add rows."""
+    """A table whose batches add rows. With a ``time`` column, its buckets are stretches of days."""
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, ddl: str, time: str | None = None) -> None:
         self.spark = spark
         self.path = path
+        self.time = time
         self._schema = StructType.fromDDL(ddl)
+        self._order = [time] if time else []
+        self._buckets_of: dict[str, list[int]] = {}
+
+    @cached_property
+    def n_buckets(self) -> int:
+        """Fixed at first use, by ``spark.daybook.buckets`` or else by the size of the cluster."""
+        if not storage.list_names(self.spark, f"{self.path}/_buckets"):
+            chosen = self.spark.conf.get(BUCKETS_SETTING, None) or task_count(self.spark)
+            storage.touch(self.spark, f"{self.path}/_buckets/{int(chosen)}")
+        return int(storage.list_names(self.spark, f"{self.path}/_buckets")[0])
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, ascending."""
-        return self._finished()["batch"]
+        return [number for number, kind in self._finished() if kind == "batch"]
 
     def next_batch(self) -> int:
         """The number after the last finished batch."""
@@ -46,62 +68,86 @@ class AppendTable:
         """The rows that one finished batch wrote."""
         return self._scan([f"batch-{batch}"])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a batch."""
-        return self._scan(self._parts(before))
+    def read(self, before: int | None = None, days: range | None = None) -> DataFrame:
+        """The table now, or as it was before a batch; with ``days`` since 1970, just the buckets that hold them."""
+        buckets = days and range(days[0] // self._bucket_days, days[-1] // self._bucket_days + 1)
+        return self._current(self._folders(before, buckets).values())
 
-    def compact(self) -> None:
-        """Fold all batches into one snapshot, so that later reads open fewer files and rows.
+    def compact(self, more_than: int = 1) -> None:
+        """Fold the parts of each bucket that has ``more_than`` so many, so that later reads open fewer.
 
         It may run beside the writer. Nothing is deleted, as readers may still be at work; see
         ``superseded_folders``.
         """
-        parts = self._parts()
-        if len(parts) > 1:
-            self._store(self._snapshot(parts), parts[-1].replace("batch", "snapshot"))
+        last, due = self.next_batch() - 1, defaultdict(list)
+        for folders in self._folders(last + 1).values():
+            if len(folders) > more_than:
+                first, *later = (storage.folder_size(self.spark, f"{self.path}/{folder}") for folder in folders)
+                if sum(later) >= _REWRITE_SHARE * first:
+                    due["snapshot"].append(folders)
+                elif len(later) > 1:
+                    due["delta"].append(folders[1:])
+        for kind, buckets in due.items():
+            if (last, kind) not in self._finished():
+                self._store(self._current(buckets), f"{kind}-{last}")
 
     def compact_if_due(self) -> None:
-        """Compact once ``COMPACT_AFTER_BATCHES`` batches have piled up."""
-        if len(self._parts()) > COMPACT_AFTER_BATCHES:
-            self.compact()
+        """Compact the buckets in which ``COMPACT_AFTER_BATCHES`` batches have piled up."""
+        self.compact(COMPACT_AFTER_BATCHES)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a snapshot has replaced and that a retention job may remove.
+        """The folders that compaction has replaced and that a retention job may remove.
 
         The last batch and what it built on are not among them, because a restarted job reads those again.
         """
         last = self.next_batch() - 1
-        needed = {*self._parts(), *self._parts(before=last), f"batch-{last}"}
-        parts = (f"{kind}-{number}" for kind, numbers in self._finished().items() for number in numbers)
-        return [f"{self.path}/{part}" for part in parts if part not in needed]
-
-    def _snapshot(self, parts: list[str]) -> DataFrame:
-        return self._scan(parts)
-
-    def _finished(self) -> dict[str, list[int]]:
-        markers = [name.partition("-") for name in storage.list_names(self.spark, f"{self.path}/_finished")]
-        return {
-            wanted: sorted(int(number) for kind, _, number in markers if kind == wanted)
-            for wanted in ("snapshot", "batch")
-        }
-
-    def _parts(self, before: int | None = None) -> list[str]:
-        """The newest snapshot, if any, and the batches after it."""
-        finished = {
-            kind: [number for number in numbers if before is None or number < before]
-            for kind, numbers in self._finished().items()
-        }
-        folded = max(finished["snapshot"], default=-1)
-        snapshot = [f"snapshot-{folded}"] if finished["snapshot"] else []
-        return snapshot + [f"batch-{number}" for number in finished["batch"] if number > folded]
-
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
+        needed = {folder for before in (None, last) for folders in self._folders(before).values() for folder in folders}
+        parts = (f"{kind}-{number}" for number, kind in self._finished() if number < last)
+        folders = (f"{part}/bucket={bucket}" for part in parts for bucket in self._buckets(part))
+        return [f"{self.path}/{folder}" for folder in folders if folder not in needed]
+
+    @property
+    def _bucket_days(self) -> int:
+        return max(365 // self.n_buckets, 1)
+
+    def _bucket(self) -> str:
+        return f"coalesce(floor(unix_date(date({self.time})) / {self._bucket_days}), 0)" if self.time else "0"
+
+    def _finished(self) -> list[tuple[int, str]]:
+        markers = (name.partition("-") for name in storage.list_names(self.spark, f"{self.path}/_finished"))
+        return sorted((int(number), kind) for kind, _, number in markers if kind in _KINDS)
+
+    def _buckets(self, part: str) -> list[int]:
+        if part not in self._buckets_of:
+            names = (name.partition("bucket=") for name in storage.list_names(self.spark, f"{self.path}/{part}"))
+            self._buckets_of[part] = sorted(int(number) for _, _, number in names if number)
+        return self._buckets_of[part]
+
+    def _folders(self, before: int | None = None, buckets: Container[int] | None = None) -> dict[int, list[str]]:
+        """The folders that make up each bucket, oldest first."""
+        folders = defaultdict(list)
+        for number, kind in self._finished():
+            for bucket in self._buckets(f"{kind}-{number}") if before is None or number < before else ():
+                if buckets is None or bucket in buckets:
+                    n_kept = {"batch": None, "delta": 1, "snapshot": 0}[kind]
+                    folders[bucket] = [*folders[bucket][:n_kept], f"{kind}-{number}/bucket={bucket}"]
+        return folders
+
+    def _current(self, buckets: Collection[list[str]]) -> DataFrame:
+        return self._scan([folder for folders in buckets for folder in folders])
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return small_table(self.spark, [], self._schema.toDDL())
-        return self.spark.read.schema(self._schema).parquet(*(f"{self.path}/{part}" for part in parts))
+        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _store(self, rows: DataFrame, part: str) -> None:
-        rows.selectExpr(*self._schema.names).write.mode("overwrite").parquet(f"{self.path}/{part}")
+        rows = rows.select(*self._schema.names).to(self._schema).withColumn("bucket", F.expr(self._bucket()))
+        if self._order:
+            # Unlike a plain repartition, a rebalance splits a crowded bucket over several tasks.
+            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._order)
+        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{part}")
         storage.touch(self.spark, f"{self.path}/_finished/{part}")
 
 
@@ -110,13 +156,17 @@ class UpsertTable(AppendTable):
 
     A batch holds a key at most once, and removes it by setting the column ``removed``. Of a key's
     versions, the one with the greatest ``precedence`` columns is current, and after that the one
-    of the latest batch. With a precedence, batches may therefore be applied in any order.
+    of the latest batch. With a precedence, batches may therefore be applied in any order. Rows are
+    bucketed by the keys that lookups will give, ``found_by``, which default to all.
     """
 
-    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Keys, precedence: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, ddl: str, keys: Keys, precedence: Sequence[str] = (), found_by: Keys = ()
+    ) -> None:
         super().__init__(spark, path, f"{ddl}, removed boolean, batch_no bigint")
-        self.keys = list(keys)
-        self._newest_first = ", ".join(f"{column} DESC NULLS LAST" for column in (*precedence, "batch_no"))
+        self.keys = self._order = list(keys)
+        self._found_by = list(found_by or keys)
+        self._rank = [*precedence, "batch_no"]
 
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         return super().write(self._stamped(rows, batch), batch)
@@ -131,32 +181,46 @@ class UpsertTable(AppendTable):
         return self.write(affected.join(found, self.keys, "left").selectExpr("*", "found IS NULL AS removed"), batch)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._visible(self._current(self._parts(before)))
+        return self._visible(super().read(before))
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The current rows that agree with a row of ``wanted``, whose columns are some of the keys."""
-        return self._visible(self._newest(self.versions(wanted, before)))
+    def lookup(self, wanted: DataFrame, before: int | None = None, keys: Keys = ()) -> DataFrame:
+        """The current rows whose ``found_by`` keys, or further ``keys``, are in ``wanted``, which is read twice.
 
-    def versions(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Every stored version, current or not, that agrees with a row of ``wanted`` on its columns."""
-        return self._scan(self._parts(before)).join(wanted, wanted.columns, "left_semi")
-
-    def _snapshot(self, parts: list[str]) -> DataFrame:
-        return self._current(parts)
-
-    def _current(self, parts: list[str]) -> DataFrame:
-        """The oldest part is usually most of the table, so only its rows that changed are sorted."""
-        oldest = self._scan(parts[:1])
-        if len(parts) <= 1:
+        Only the buckets of those keys are opened, and their range reaches the Parquet scan. Where one
+        key finds many rows, the join is salted so that they do not meet in one task.
+        """
+        keys, leading = list(keys or self._found_by), self.keys[0]
+        wanted = wanted.select(*(F.col(key).cast(self._schema[key].dataType) for key in keys))
+        extent = exprs(f"collect_set({self._bucket()})", f"min({leading})", f"max({leading})")
+        buckets, least, greatest = wanted.agg(*extent).first() if self._folders(before) else ((), None, None)
+        versions = super()._current(self._folders(before, set(buckets)).values())
+        versions = versions.where(F.col(leading).between(least, greatest))
+        if keys != self.keys:
+            versions = versions.withColumn("salt", F.pmod(F.hash(*self.keys), F.lit(_SALTS)))
+            wanted = wanted.distinct().selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+        found = versions.join(wanted, wanted.columns, "left_semi").select(self._schema.names)
+        return self._visible(self._newest(found))
+
+    def _bucket(self) -> str:
+        return f"pmod(xxhash64({', '.join(self._found_by)}), {self.n_buckets})"
+
+    def _current(self, buckets: Collection[list[str]]) -> DataFrame:
+        """A bucket's first part is usually most of it. It is never sorted, and only its keys are read again."""
+        oldest = self._scan([folders[0] for folders in buckets])
+        if all(len(folders) == 1 for folders in buckets):
             return oldest
-        later = self._scan(parts[1:])
-        changed = later.select(*self.keys)
-        contested = oldest.join(changed, self.keys, "left_semi").unionByName(later)
-        merged = oldest.join(changed, self.keys, "left_anti").unionByName(self._newest(contested))
-        return merged.selectExpr(*self._schema.names)
+        later = self._scan([folder for folders in buckets for folder in folders[1:]])
+        changes = self._newest(later) if self._rank == ["batch_no"] else self._unbeaten(self._newest(later), oldest)
+        return self._unbeaten(oldest, later).union(changes)
+
+    def _unbeaten(self, versions: DataFrame, rivals: DataFrame) -> DataFrame:
+        own, rival = (f"struct({', '.join(f'{side}.{name}' for name in self._rank)})" for side in ("own", "rival"))
+        beaten = " AND ".join([*(f"own.{key} = rival.{key}" for key in self.keys), f"{own} < {rival}"])
+        return versions.alias("own").join(rivals.alias("rival"), F.expr(beaten), "left_anti")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        ranked = versions.selectExpr("*", f"row_number() {over(self.keys, order=self._newest_first)} AS recency")
+        newest_first = ", ".join(f"{column} DESC NULLS LAST" for column in self._rank)
+        ranked = versions.selectExpr("*", f"row_number() {over(self.keys, order=newest_first)} AS recency")
         return ranked.where("recency = 1").drop("recency")
 
     @staticmethod

@@ -1,5 +1,6 @@
 """Exactly-once writes of micro-batches to stored tables."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,24 +11,33 @@ from daybook.sources.stored import AppendTable, UpsertTable
 
 @dataclass(frozen=True)
 class Period:
-    """The span of a timestamp column in some rows. Its ends are null if there are no rows."""
+    """The span of a timestamp column in some rows. Without rows its ends are null."""
 
     column: str
     first: str | None
     last: str | None
+    first_day: int | None
+    last_day: int | None
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "Period":
         """Measure the span."""
-        return cls(column, *rows.agg(*exprs(f"string(min({column}))", f"string(max({column}))")).first())
+        ends = (f"min({column})", f"max({column})")
+        measures = [*(f"string({end})" for end in ends), *(f"unix_date(date({end}))" for end in ends)]
+        return cls(column, *rows.agg(*exprs(*measures)).first())
 
-    def covers(self, column: str, margin_hours: int = 0) -> str:
-        """SQL that is true where a column lies within the span, widened by a margin on both sides."""
+    @property
+    def ends(self) -> list[str]:
+        """SQL for the first and the last moment."""
+        return [f"cast({quote(end) if end else 'NULL'} AS timestamp_ntz)" for end in (self.first, self.last)]
+
+    def rows_of(self, table: AppendTable, before: int, margin_hours: int = 0) -> DataFrame:
+        """The rows whose time lies within the span, widened by a margin. Other days' folders are not opened."""
         if self.first is None:
-            return "false"
-        first, last = (f"TIMESTAMP_NTZ {quote(end)}" for end in (self.first, self.last))
-        margin = f"INTERVAL {margin_hours:d} HOURS"
-        return f"{column} >= {first} - {margin} AND {column} <= {last} + {margin}"
+            return table.read(before, days=range(0))
+        (first, last), margin, reach = self.ends, f"INTERVAL {margin_hours:d} HOURS", math.ceil(margin_hours / 24)
+        rows = table.read(before, days=range(self.first_day - reach, self.last_day + reach + 1))
+        return rows.where(f"{table.time} >= {first} - {margin} AND {table.time} <= {last} + {margin}")
 
 
 def store_updates(table: UpsertTable, updates: DataFrame, batch: int) -> DataFrame:
@@ -44,7 +54,7 @@ def append_unseen(table: AppendTable, rows: DataFrame, batch: int, key: str, per
     """Append the rows whose ``key`` the table lacks, each once, and return them.
 
     Copies of a row are equal in every column, so only stored rows from the batch's own ``period``
-    can repeat it. Parquet statistics skip the rest, however long ago the first copy came.
+    can repeat it, however long ago the first copy came.
     """
-    seen = table.read(before=batch).where(period.covers(period.column)).select(key)
+    seen = period.rows_of(table, before=batch).select(key)
     return table.write(rows.distinct().join(seen, key, "left_anti"), batch)

@@ -2,30 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.columns import DAYS_DDL, ROLLING_METRICS, USER, USER_DAY
+from daybook.columns import DAYS_DDL, METRICS, ROLLING_METRICS, USER, USER_DAY
 from daybook.jobs.corrections import ParsedNotes
 from daybook.operators import daily, insights
 from daybook.operators.edits import edited_versions, first_versions
+from daybook.operators.extractors import Extractor
+from daybook.operators.notes import parse_notes
+from daybook.runtime import checkpoint
 from daybook.sources.stored import UpsertTable
-from daybook.streaming.batches import store_updates
 from daybook.streaming.job import StreamJob
 
 
 class DailyRollupStream(StreamJob):
-    """Keeps the rollup in ``days`` current. A streaming aggregation emits just the days that changed."""
+    """Keeps the rollup in ``days`` current.
 
-    output_mode = "update"
+    Each batch's sums and maxima are merged into the stored days that it touches, so the stream itself
+    holds no state, and no note is too late.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
         super().__init__(spark, folder, **settings)
-        self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY)
+        self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY, found_by=USER)
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        return daily.logged_days(notes, vocabulary=self.vocabulary)
+        return parse_notes(notes, self.vocabulary).select(*USER_DAY, *METRICS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        store_updates(self.days, rows, batch)
-        self.days.compact_if_due()
+        arrived = checkpoint(daily.rollup(rows))
+        self.days.write(daily.merge_days(arrived.unionByName(self.days.lookup(arrived, batch, USER_DAY))), batch)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -46,9 +50,8 @@ class LatestFeatureStream(DailyRollupStream):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         super().process(rows, batch)
-        diaries = self.days.lookup(self.days.read_batch(batch).select("user_id"))
+        diaries = self.days.lookup(self.days.read_batch(batch))
         self.latest.write(daily.latest_features(daily.add_features(diaries, limits=self.limits)), batch)
-        self.latest.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.latest.read()
@@ -62,8 +65,8 @@ class WeeklyReportStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
         super().__init__(spark, folder, **settings)
         ddl = "user_id bigint, first_date date, last_date date, report string"
-        self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", self.vocabulary)
-        self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY)
+        self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", Extractor(vocabulary=self.vocabulary))
+        self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY, found_by=USER)
         self.reports = UpsertTable(spark, f"{folder}/reports", ddl, USER)
 
     def prepare(self, notes: DataFrame, edits: DataFrame) -> DataFrame:
@@ -74,8 +77,7 @@ class WeeklyReportStream(StreamJob):
         people = self.days.write(self.notes.changed_days(batch), batch).select("user_id").distinct()
         features = daily.add_features(self.days.lookup(people), limits=self.limits)
         self.reports.replace(people, insights.weekly_reports(features, limits=self.limits), batch)
-        for table in (self.notes.table, self.days, self.reports):
-            table.compact_if_due()
+        self.notes.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.reports.read()

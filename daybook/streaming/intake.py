@@ -22,8 +22,9 @@ class ParsedNoteStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
         super().__init__(spark, folder, **settings)
         ddl = f"note_id bigint, user_id bigint, date date, received_at timestamp_ntz, {METRICS_DDL}"
-        self.notes = AppendTable(spark, f"{folder}/parsed_notes", ddl)
-        self.quarantine = AppendTable(spark, f"{folder}/quarantine", f"{SCHEMAS['diary_notes']}, date_status string")
+        self.notes = AppendTable(spark, f"{folder}/parsed_notes", ddl, "received_at")
+        undated = f"{SCHEMAS['diary_notes']}, date_status string"
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine", undated, "received_at")
 
     def prepare(self, notes: DataFrame) -> DataFrame:
         return with_date(notes)
@@ -65,7 +66,6 @@ class ArrivalMonitor(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         store_updates(self.hours, rows, batch)
-        self.hours.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.hours.read()
@@ -86,8 +86,9 @@ class WorkoutHeartRates(StreamJob):
         workout = "note_id bigint, user_id bigint, received_at timestamp_ntz, exercise_min double"
         pulse = "measured_at timestamp_ntz, heart_rate int"
         pair = f"note_id bigint, reading_id bigint, user_id bigint, exercise_min double, {pulse}"
-        self.workouts = AppendTable(spark, f"{folder}/workouts", workout)
-        self.readings = AppendTable(spark, f"{folder}/readings", f"reading_id bigint, user_id bigint, {pulse}")
+        self.workouts = AppendTable(spark, f"{folder}/workouts", workout, "received_at")
+        reading = f"reading_id bigint, user_id bigint, {pulse}"
+        self.readings = AppendTable(spark, f"{folder}/readings", reading, "measured_at")
         self.pairs = AppendTable(spark, f"{folder}/pairs", pair)
 
     def prepare(self, notes: DataFrame, readings: DataFrame) -> DataFrame:
@@ -106,8 +107,8 @@ class WorkoutHeartRates(StreamJob):
             received, measured = Period.of(workouts, "received_at"), Period.of(readings, "measured_at")
             new_workouts = append_unseen(self.workouts, workouts, batch, "note_id", received)
             new_readings = append_unseen(self.readings, readings, batch, "reading_id", measured)
-        all_readings = self.readings.read(before=batch + 1).where(received.covers("measured_at", lookback))
-        old_workouts = self.workouts.read(before=batch).where(measured.covers("received_at", lookback))
+        all_readings = received.rows_of(self.readings, batch + 1, lookback)
+        old_workouts = measured.rows_of(self.workouts, batch, lookback)
         pairs = wearables.readings_before_workouts(new_workouts, all_readings).unionByName(
             wearables.readings_before_workouts(old_workouts, new_readings)
         )
@@ -148,7 +149,6 @@ class CsvInbox(StreamJob):
                 .agg(*exprs("sum(n_files) AS n_files", "sum(n_rejected) AS n_rejected", "max(newest) AS newest"))
             )
             self.reports.write(updated, batch)
-        self.reports.compact_if_due()
 
     def result(self) -> DataFrame:
         return self.reports.read().select("user_id", "n_files", "n_rejected", "newest.*").drop("uploaded_at")

@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.sources.deliveries import DEFAULT_DELIVERIES, deliveries
-from daybook.sources.tables import SCHEMAS
+from daybook.sources.stored import AppendTable
+from daybook.sources.tables import SCHEMAS, read_table
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -26,6 +27,7 @@ class StreamJob(ABC):
 
     inputs: tuple[str, ...] = ("diary_notes",)
     output_mode = "append"
+    needs_arrival_order = False
 
     def __init__(
         self, spark: SparkSession, folder: str, *, limits: Limits = DEFAULT_LIMITS, vocabulary: Vocabulary = BUILT_IN
@@ -53,7 +55,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_compact)
             .option("checkpointLocation", f"{self.folder}/progress")
             .trigger(**trigger)
         )
@@ -65,7 +67,16 @@ class StreamJob(ABC):
         self.start(*streams).awaitTermination()
 
     def backfill(self, data_dir: str, n_deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
-        """Feed a new job the stored input tables through its inbox, in arrival order, and return the result."""
+        """Feed a new job the stored input tables in several batches, and return the result.
+
+        A job that ignores order streams the tables' own files, if they have enough for that. Otherwise
+        their rows go through its inbox in the order of their arrival.
+        """
+        n_files = {name: len(read_table(self.spark, data_dir, name).inputFiles()) for name in self.inputs}
+        if not self.needs_arrival_order and min(n_files.values()) >= max(n_deliveries, 2):
+            sizes = {name: -(-count // n_deliveries) for name, count in n_files.items()}
+            self.catch_up(*(watch_table(self.spark, f"{data_dir}/{name}.parquet", name, sizes[name]) for name in sizes))
+            return self.result()
         inboxes = {name: f"{self.folder}/inbox/{name}" for name in self.inputs}
         for delivery in zip_longest(*(deliveries(self.spark, data_dir, name, n_deliveries) for name in inboxes)):
             for rows, inbox in zip(delivery, inboxes.values(), strict=True):
@@ -74,6 +85,12 @@ class StreamJob(ABC):
             self.catch_up(*(watch_table(self.spark, inbox, name) for name, inbox in inboxes.items()))
         return self.result()
 
+    def _process_and_compact(self, rows: DataFrame, batch: int) -> None:
+        self.process(rows, batch)
+        for table in vars(self).values():
+            if isinstance(table, AppendTable):
+                table.compact_if_due()
+
 
 def watch_table(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the schema of an input table."""

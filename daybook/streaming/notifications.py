@@ -1,11 +1,12 @@
 """Streams that tell people something once.
 
-They expect batches in the order of ``received_at``, then ``note_id``. Order within a batch is free.
+They expect batches in the order of ``received_at``. Order within a batch and among equal times is free.
 """
 
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from daybook.columns import USER, USER_DAY
 from daybook.functions.sql import exprs
@@ -19,18 +20,26 @@ from daybook.streaming.batches import Period, append_unseen
 from daybook.streaming.job import StreamJob
 
 _ONE_DAY = dt.timedelta(days=1)
+_EPOCH = dt.date(1970, 1, 1)
 
 
 class CoffeeAlerts(StreamJob):
-    """Appends to ``alerts`` the first note that takes a day's coffee over the person's limit."""
+    """Keeps in ``alerts`` the first note that takes a day's coffee over the person's limit.
+
+    A day has one alert. It is revised only by a note that was sent at the same moment with a smaller id.
+    ``totals`` holds each day's cups before its last batch, before that batch's ``newest`` moment, and now.
+    """
+
+    needs_arrival_order = True
 
     def __init__(self, spark: SparkSession, folder: str, goals: DataFrame, **settings) -> None:
         super().__init__(spark, folder, **settings)
         note = "user_id bigint, date date, note_id bigint, received_at timestamp_ntz"
-        self.coffees = AppendTable(spark, f"{folder}/coffees", f"{note}, coffee_cups double")
-        total = "user_id bigint, date date, cups_before double, cups double"
+        self.coffees = AppendTable(spark, f"{folder}/coffees", f"{note}, coffee_cups double", "received_at")
+        total = "user_id bigint, date date, cups_before double, cups_earlier double, cups double, newest timestamp_ntz"
         self.totals = UpsertTable(spark, f"{folder}/totals", total, USER_DAY)
-        self.alerts = AppendTable(spark, f"{folder}/alerts", f"{note}, cups_so_far double, coffee_limit double")
+        alert = f"{note}, cups_so_far double, coffee_limit double"
+        self.alerts = UpsertTable(spark, f"{folder}/alerts", alert, USER_DAY)
         self._goals = goals
 
     def prepare(self, notes: DataFrame) -> DataFrame:
@@ -39,16 +48,25 @@ class CoffeeAlerts(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows.where("date IS NOT NULL AND coffee_cups > 0")) as coffees:
             fresh = append_unseen(self.coffees, coffees, batch, "note_id", Period.of(coffees, "received_at"))
-        arrived = fresh.groupBy(*USER_DAY).agg(*exprs("sum(coffee_cups) AS new_cups"))
+        period = Period.of(fresh, "received_at")
+        first, last = period.ends
         stored = self.totals.lookup(fresh.select(*USER_DAY).distinct(), before=batch)
-        totals = arrived.join(stored, list(USER_DAY), "left").selectExpr(
-            *USER_DAY, "coalesce(cups, 0) AS cups_before", "coalesce(cups, 0) + new_cups AS cups"
+        # Where a batch ended among notes sent together, those that came already are judged again with the rest.
+        reopened = stored.where(f"newest = {first}")
+        tied = period.rows_of(self.coffees, before=batch).where(f"received_at = {first}")
+        notes = checkpoint(fresh.unionByName(tied.join(reopened, list(USER_DAY), "left_semi")))
+        sums = ("sum(coffee_cups) AS added", f"sum(if(received_at < {last}, coffee_cups, 0)) AS added_earlier")
+        totals = (
+            daily.per_day(notes, USER, *sums)
+            .join(stored, list(USER_DAY), "left")
+            .withColumn("cups_before", F.expr(f"coalesce(if(newest = {first}, cups_earlier, cups), 0)"))
+            .withColumns({"cups": F.expr("cups_before + added"), "cups_earlier": F.expr("cups_before + added_earlier")})
+            .withColumn("newest", F.expr(last))
         )
         days = with_goals(self.totals.write(totals, batch), self._goals, ["coffee_cups"]).selectExpr(
             *USER_DAY, "cups_before", f"{self.limits.personal().sql('coffee_cups')} AS coffee_limit"
         )
-        self.alerts.write(alerts.first_over_limit(fresh, days), batch)
-        self.totals.compact_if_due()
+        self.alerts.write(alerts.first_over_limit(notes, days), batch)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -63,11 +81,14 @@ class WarningNotifications(StreamJob):
     are numbered by the last day that they cover.
     """
 
+    needs_arrival_order = True
+
     def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
         super().__init__(spark, folder, **settings)
         day = "date date, " + ", ".join(f"{metric} double" for metric in alerts.WARNING_METRICS)
         notification = "user_id bigint, notified_on date, rule_name string, last_date date"
-        self.arrivals = AppendTable(spark, f"{folder}/arrivals", f"user_id bigint, received_on date, {day}")
+        arrival = f"user_id bigint, received_on date, {day}"
+        self.arrivals = AppendTable(spark, f"{folder}/arrivals", arrival, "received_on")
         self.known = UpsertTable(spark, f"{folder}/known", f"user_id bigint, days array<struct<{day}>>", USER)
         self.notifications = AppendTable(spark, f"{folder}/notifications", notification)
 
@@ -77,7 +98,7 @@ class WarningNotifications(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         # A straggler from a day that is already checked joins the first open day.
         received_on = f"greatest(date(received_at), DATE '{_first_open_day(self.known)}') AS received_on"
-        arrived = daily.logged_days(rows.selectExpr("*", received_on), (*USER, "received_on"), self.vocabulary)
+        arrived = daily.rollup(parse_notes(rows.selectExpr("*", received_on), self.vocabulary), (*USER, "received_on"))
         newest = _newest_arrival(self.arrivals.write(arrived, batch))
         if newest and newest > dt.date.min:
             self.check_through(newest - _ONE_DAY)
@@ -87,7 +108,8 @@ class WarningNotifications(StreamJob):
         first_day = _first_open_day(self.known)
         if last_day < first_day:
             return
-        due = self.arrivals.read().where(f"received_on >= DATE '{first_day}' AND received_on <= DATE '{last_day}'")
+        arrivals = self.arrivals.read(days=range((first_day - _EPOCH).days, (last_day - _EPOCH).days + 1))
+        due = arrivals.where(f"received_on >= DATE '{first_day}' AND received_on <= DATE '{last_day}'")
         remembered = self.known.lookup(due.select("user_id").distinct()).selectExpr(
             "user_id", f"date_sub(DATE '{first_day}', 1) AS received_on", "inline(days)"
         )
@@ -95,7 +117,6 @@ class WarningNotifications(StreamJob):
         unsent = f"notified_on >= DATE '{_first_open_day(self.notifications)}'"
         self.notifications.write(alerts.new_warnings(checks, self.limits).where(unsent), last_day.toordinal())
         self.known.write(checks.where("checked_on = last_night"), last_day.toordinal())
-        self.known.compact_if_due()
 
     def backfill(self, data_dir: str, n_deliveries: int = DEFAULT_DELIVERIES) -> DataFrame:
         """A stored table has ended, so its last day is checked too."""

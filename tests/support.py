@@ -87,12 +87,15 @@ def column(rows, name, order="date"):
 
 @contextmanager
 def setting(spark, key, value):
-    before = spark.conf.get(key)
+    before = spark.conf.get(key, None)
     spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 class Stopped(Exception):

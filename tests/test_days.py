@@ -1,5 +1,7 @@
 """Logged days, their features and the views of their series, with hand-derived values."""
 
+import math
+
 import pytest
 
 from daybook.limits import Limits
@@ -103,6 +105,13 @@ def test_levels_follow_the_recurrence_through_long_diaries(spark, batch_rows):
         assert column(series.smoothed_levels(days).where("user_id = 1"), "steps_level") == pytest.approx(expected)
 
 
+def test_a_level_stays_infinite_after_an_overflowed_amount(spark):
+    days = logged(spark, water_ml=[4, math.inf, 0, 4, 4]).union(logged(spark, user_id=2, water_ml=[4]))
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        levels = series.smoothed_levels(days).orderBy("user_id", "date").collect()
+    assert [row.water_ml_level for row in levels] == [4, *[math.inf] * 4, 4]
+
+
 def test_adherence(spark):
     log = note_log(
         spark,

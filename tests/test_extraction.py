@@ -179,8 +179,8 @@ def test_malformed_dates_are_read_near_their_arrival(spark):
     }
     hopeless = dict.fromkeys(("2024-02-30", "2024-02", "01/01/1999", "soon"), (None, None))
     rows = [note(0, 61, "", note_date=typed) for typed in (*expected, *hopeless, "2024-03-01", None)]
-    proposals = repair.propose_dates(note_log(spark, *rows, *rows))
-    found = proposals.selectExpr("note_date", "string(proposed_date)", "layout")
+    proposals = repair.repair_dates(note_log(spark, *rows, *rows))
+    found = proposals.selectExpr("note_date", "string(repaired_date)", "layout")
     assert_same_rows(found.collect(), [(typed, *reading) for typed, reading in (expected | hopeless).items()])
 
 

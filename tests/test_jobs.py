@@ -3,12 +3,18 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
 from daybook.columns import FEATURES
 from daybook.jobs import csv_diaries, note_log
-from daybook.jobs.corrections import FeatureStore, NoteStore
+from daybook.jobs.corrections import DateRecovery, FeatureStore, NoteStore
 from daybook.operators import daily, uploads
+from daybook.operators.extractors import Extractor
+from daybook.plans.days import quarantine_recovery
+from daybook.plans.notes import date_repairs
+from daybook.plans.uploads import diary_csv_to_report, spreadsheet_diary_run
 from daybook.sources import csv_files, stored
+from daybook.sources.tables import read_notes
 from tests import support
 from tests.support import (
     Stopped,
@@ -74,6 +80,73 @@ def test_notes_survive_a_csv_round_trip(spark, folder):
     assert column(csv_files.read_note_csv(spark, path), "note", "note_date") == texts
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_short_records_are_read_and_a_surplus_field_fails(spark, tmp_path, multi_line):
+    start = 'date,note,wellbeing\r\n2024-01-01,"a, b, c, d"\r\n\r\n2024-01-02\r\n'
+    (tmp_path / "short.csv").write_text(start)
+    (tmp_path / "long.csv").write_text(f"{start}2024-01-03,{'sleep 7 h ' * 500},, coffee 2 cups")
+    short, long = (csv_files.read_note_csv(spark, f"{tmp_path}/{name}.csv", multi_line) for name in ("short", "long"))
+    assert column(short, "note", "note_date") == ["a, b, c, d", None]
+    with pytest.raises(PySparkException, match="more fields than the header"):
+        long.select("note_date").collect()
+
+
+def test_the_layout_of_each_spreadsheet_is_worked_out_unless_it_is_declared(spark, folder):
+    dates = (
+        ["1/2/2024", "1/13/2024"],
+        ["1/2/2024", "13.01.2567 evening", "๒๐๒๔-๐๑-๐๕", "20240106", "2024-01-07", "2024/1/8", "2024/1/8"],
+        ["1/2/2024"],
+        ["13/1/2024", "1/13/2024"],
+        ["2024-01-01", "yesterday"],
+        [""],
+    )
+    texts = ("\n".join(["date,note", *(f"{typed},เดิน 9000" for typed in own)]) for own in dates)
+    diaries = files(spark, *(upload(number, text) for number, text in enumerate(texts)))
+    found = csv_diaries.report_spreadsheets(diaries, folder).orderBy("file_id").collect()
+    assert [row[2:7] for row in found] == [
+        ("ok", 2, 2, day(1), day(12)),
+        ("ok", 6, 6, day(4), day(31)),
+        ("ok", 1, 1, day(1), day(1)),
+        *[("bad_date", None, None, None, None)] * 2,
+        ("ok", 0, 0, None, None),
+    ]
+    assert "7,000" in found[0].markless_report and "7,000" not in found[0].report and found[5].report is None
+    assert spark.read.parquet(f"{folder}/rejected").count() == 2
+    declared = csv_diaries.report_spreadsheets(diaries, folder, extractor=Extractor(date_layout="day_first"))
+    assert column(declared, "last_date", "file_id")[:3] == [None, day(31), day(31)]
+
+
+def test_files_with_standard_dates_keep_their_report_in_a_spreadsheet_run(spark, data_dir):
+    runs = (query(spark, data_dir) for query in (diary_csv_to_report, spreadsheet_diary_run))
+    standard, lenient = (set(run.select("file_id", "n_days", "last_date", "report").collect()) for run in runs)
+    assert standard < lenient
+
+
+def test_recovery_equals_a_rebuild_with_the_repaired_dates(spark, large_data_dir):
+    repaired = date_repairs(spark, large_data_dir).where("status = 'repaired'").select("note_id", "repaired_date")
+    log = read_notes(spark, large_data_dir).distinct().join(repaired, "note_id", "left")
+    redated = log.selectExpr("user_id", "note", "coalesce(string(repaired_date), note_date) AS note_date")
+    found = quarantine_recovery(spark, large_data_dir).collect()
+    assert_same_rows([row[:-1] for row in found], daily.feature_table(daily.daily_features(redated)).collect())
+    assert sum(row.n_recovered for row in found) == repaired.count() > 0
+
+
+@pytest.mark.parametrize("unfinished", ["daily_features", "quarantine"])
+def test_a_stopped_release_recovers_no_note_twice(spark, folder, unfinished):
+    typed = {1: str(day(0)), 2: "yesterday", 3: "02/01/2567", 4: "soon", 5: "01/01/1999", 6: None}
+    log = support.note_log(spark, *(note(number, 1, "coffee 1 cup", note_date=text) for number, text in typed.items()))
+    recovery = DateRecovery(spark, folder)
+    recovery.load(log.union(log))
+    with stop_before_finishing(unfinished), pytest.raises(Stopped):
+        recovery.release()
+    recovery.load(log)
+    recovery.release()
+    found = recovery.read().orderBy("date").select("date", "coffee_cups", "coffee_cups_roll7_mean", "n_recovered")
+    assert found.collect() == [(day(0), 2, 2, 1), (day(1), 1, 1.5, 1)]
+    assert column(recovery.quarantine.read(), "reason", "note_id") == ["unreadable", "too_far"]
+    assert column(recovery.corrections.read(), "typed_date", "note_id") == ["yesterday", "02/01/2567"]
+
+
 def test_the_first_fault_names_a_file(spark):
     statuses = {
         None: "empty",

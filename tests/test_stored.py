@@ -11,6 +11,8 @@ from daybook import runtime
 from daybook.sources import storage, stored
 from daybook.sources.stored import AppendTable, UpsertTable
 from daybook.sources.tables import small_table
+from daybook.streaming.batches import Period
+from tests.support import setting
 
 DDL = "id int, version int, value string"
 
@@ -24,6 +26,18 @@ def content(result):
     return sorted((row.id, row.value) for row in result.collect())
 
 
+def folders_of(result):
+    return {"/".join(Path(file).parts[-3:-1]) for file in result.inputFiles()}
+
+
+def large_table(spark, folder):
+    """A table with 32 buckets, as a later run without that setting opens it."""
+    with setting(spark, stored.BUCKETS_SETTING, "32"):
+        many = spark.range(200_000).selectExpr("int(id) AS id", "0 AS version", "string(id) AS value")
+        UpsertTable(spark, folder, DDL, ["id"]).write(many, 0)
+    return UpsertTable(spark, folder, DDL, ["id"])
+
+
 def test_a_replayed_batch_is_skipped(spark, folder):
     table = AppendTable(spark, folder, DDL)
     assert content(table.read()) == []
@@ -57,6 +71,7 @@ def test_later_batches_replace_and_remove_keys(spark, folder):
 def test_precedence_outlasts_arrival_order_and_compaction(spark, folder, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER_BATCHES", 2)
     table = UpsertTable(spark, folder, DDL, ["id"], precedence=["version"])
+    table.n_buckets = 1
     batches = (
         [(1, 5, None), (2, 2, "new"), (2, 1, "old")],
         [(3, None, "c")],
@@ -68,7 +83,34 @@ def test_precedence_outlasts_arrival_order_and_compaction(spark, folder, monkeyp
         table.compact_if_due()
     assert content(table.read()) == [(2, "new"), (3, "C")]
     assert content(table.read(before=2)) == [(2, "new"), (3, "c")]
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot-2", "batch-3"}
+    assert folders_of(table.read()) == {"snapshot-2/bucket=0", "batch-3/bucket=0"}
+
+
+def test_a_lookup_reads_a_small_share_of_a_large_table(spark, folder, capsys):
+    table = large_table(spark, folder)
+    found = table.lookup(small_table(spark, [(7,)], "id int"))
+    assert content(found) == [(7, "7")] and len(folders_of(found)) == 1 and len(folders_of(table.read())) == 32
+    found.explain("formatted")
+    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in capsys.readouterr().out
+
+
+def test_compaction_merges_small_changes_and_leaves_the_rest_alone(spark, folder):
+    table = large_table(spark, folder)
+    base = folders_of(table.read())
+    for batch in (1, 2, 3):
+        table.write(rows(spark, (7, 0, f"change {batch}")), batch)
+    table.compact()
+    (added,) = folders_of(table.read()) - base
+    assert added.startswith("delta-3/") and folders_of(table.read()) > base
+    assert table.read().count() == 200_000 and content(table.read().where("id = 7")) == [(7, "change 3")]
+
+
+def test_reading_some_days_opens_only_their_buckets(spark, folder):
+    with setting(spark, stored.BUCKETS_SETTING, "365"):
+        table = AppendTable(spark, folder, "id bigint, at timestamp_ntz", time="at")
+        table.write(spark.range(-5, 15).selectExpr("id", "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 DAY * id AS at"), 0)
+    found = Period.of(table.read().where("id IN (-1, 0)"), "at").rows_of(table, before=1, margin_hours=24)
+    assert sorted(row.id for row in found.collect()) == [-2, -1, 0, 1] and len(folders_of(found)) == 4
 
 
 def test_folders_are_superseded_only_once_no_replay_can_need_them(spark, folder):
@@ -78,7 +120,7 @@ def test_folders_are_superseded_only_once_no_replay_can_need_them(spark, folder)
     table.compact()
     assert table.superseded_folders() == []
     table.write(rows(spark, (2, 0, "a")), 2)
-    assert table.superseded_folders() == [f"{folder}/batch-0", f"{folder}/batch-1"]
+    assert table.superseded_folders() == [f"{folder}/batch-0/bucket=0", f"{folder}/batch-1/bucket=0"]
     assert content(table.read()) == [(0, "a"), (1, "a"), (2, "a")]
 
 

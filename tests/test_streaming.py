@@ -38,7 +38,7 @@ def deliver_with_a_stop(job, connection, last_table, in_order):
         rows = connection.sql(f"FROM {name}").to_arrow_table().to_pylist()
         random.Random(2).shuffle(rows)
         if in_order:
-            rows.sort(key=lambda row: (row["received_at"], row["note_id"]))
+            rows.sort(key=lambda row: row["received_at"])
         parts.append(batched(rows, len(rows) // N_DELIVERIES + 1))
     for number, delivery in enumerate(zip(*parts, strict=True)):
         if number == 1:
@@ -84,7 +84,7 @@ def test_notifications_survive_a_stop(spark, folder, awkward_dir):
     assert_matches_sql(job.result(), connection, streams_sql.WARNING_NOTIFICATIONS)
 
 
-def test_a_stop_after_the_write_loses_no_aggregation_state(spark, folder, monkeypatch):
+def test_a_stop_after_the_write_counts_no_note_twice(spark, folder, monkeypatch):
     job = DailyRollupStream(spark, folder)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
         patch.setattr(job.days, "compact_if_due", lambda: 1 / 0)
@@ -93,6 +93,15 @@ def test_a_stop_after_the_write_loses_no_aggregation_state(spark, folder, monkey
     assert job.result().select("n_notes", "coffee_cups").collect() == [(2, 3)]
 
 
+def test_a_stop_after_the_write_loses_no_hourly_counts(spark, folder, monkeypatch):
+    job = ArrivalMonitor(spark, folder)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(job.hours, "compact_if_due", lambda: 1 / 0)
+        deliver(job, [note(1, 0, "a")])
+    deliver(job, [note(2, 0, "b")])
+    assert job.result().first().n_rows == 2
+
+
 def test_undated_notes_are_quarantined_once(spark, folder):
     job = ParsedNoteStream(spark, folder)
     undated = [note(1, 0, "a", note_date=None), note(2, 0, "b", note_date="soon")]
@@ -117,6 +126,23 @@ def test_a_redelivered_coffee_raises_no_alert(spark, folder):
     assert job.result().collect() == [(1, day(0), 2, moment(9), 3, 2)]
 
 
+@pytest.mark.parametrize("batches", [[[1, 2, 3]], [[3], [2], [1]], [[2], [1, 3]]], ids=str)
+def test_notes_sent_together_give_the_same_alert_however_they_are_split(spark, folder, batches):
+    job = CoffeeAlerts(spark, folder, table(spark, "user_goals", [goal(1, "coffee_cups", 2.0, 0)]))
+    earlier, cups = note(9, 0, "coffee 1 cup", received_at=moment(0, 8)), {1: 2, 2: 1, 3: 4}
+    for note_ids in batches:
+        deliver(job, [earlier, *(note(note_id, 0, f"coffee {cups[note_id]} cups") for note_id in note_ids)])
+    assert job.result().collect() == [(1, day(0), 1, moment(0), 3, 2)]
+
+
+def test_the_rollup_streams_the_files_of_the_table_itself_and_keeps_no_state(spark, folder, awkward_dir):
+    read_table(spark, awkward_dir, "diary_notes").repartition(6).write.parquet(f"{folder}-tables/diary_notes.parquet")
+    job = DailyRollupStream(spark, folder)
+    assert_matches_sql(job.backfill(f"{folder}-tables"), connect(awkward_dir), days_sql.DAILY_ROLLUP)
+    assert job.days.batches() == [0, 1, 2]
+    assert not any(Path(folder, name).exists() for name in ("inbox", "progress/state"))
+
+
 def test_the_crossing_note_is_found_in_a_crowded_minute(spark, folder):
     job = CoffeeAlerts(spark, folder, table(spark, "user_goals", [goal(1, "coffee_cups", 14_000.5, 0)]))
     moments = (moment(0), moment(0).replace(second=30))
