@@ -8,13 +8,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from daybook.functions.dates import ISO
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
-from daybook.jobs import csv_diaries, note_log, training
-from daybook.jobs.corrections import FeatureStore, NoteStore
+from daybook.jobs import csv_diaries, evaluation, note_log, training
+from daybook.jobs.corrections import DateRecovery, FeatureStore, NoteStore
 from daybook.limits import LIMIT_NAMES, Limits
 from daybook.operators import daily
+from daybook.operators.extractors import KINDS, Extractor
 from daybook.operators.insights import REPORT_DAYS
 from daybook.operators.terms import load_vocabulary
+from daybook.operators.uploads import GUESS
 from daybook.plans import days, insights, models, notes, population, steps, streams, uploads
 from daybook.runtime import build_session
 from daybook.sources import csv_files
@@ -60,11 +63,17 @@ class Run:
     def vocabulary(self) -> Vocabulary:
         return load_vocabulary(self.table("terms")) if self.options.terms else BUILT_IN
 
+    def extractor(self, default_layout: str = ISO) -> Extractor:
+        return Extractor(self.options.extraction, self.vocabulary(), self.options.dates or default_layout)
+
     def settings(self) -> dict:
+        return {"limits": self.limits(), "extractor": self.extractor()}
+
+    def stream_settings(self) -> dict:
         return {"limits": self.limits(), "vocabulary": self.vocabulary()}
 
     def rated_days(self) -> DataFrame:
-        return daily.rated_days(self.notes(), vocabulary=self.vocabulary())
+        return daily.rated_days(self.notes(), extractor=self.extractor())
 
     def follow(self, job: StreamJob, *other_folders: str) -> DataFrame:
         folders = zip((self.options.input, *other_folders), job.inputs, strict=True)
@@ -107,6 +116,8 @@ _OPTIONS = {
     "--window-days": {"type": int, "default": REPORT_DAYS, "help": "logged days that a report covers"},
     "--limit": {"type": _limit, "action": "append", "default": [], "metavar": "NAME=VALUE", "help": "change a limit"},
     "--terms": {"help": "Parquet table of extra synonyms and units"},
+    "--extraction": {"choices": KINDS, "default": KINDS[0], "help": "how amounts are read from the notes"},
+    "--dates": {"metavar": "LAYOUT", "help": "iso, day_first, month_first, a Spark format or, per CSV file, guess"},
     "--strict": {"action": "store_true", "help": "fail on a malformed date"},
     "--readings": {"required": True, "help": "Parquet wearable readings"},
     "--reviews": {"required": True, "help": "Parquet intent labels"},
@@ -117,8 +128,10 @@ _OPTIONS = {
     "--max-files": {"type": int, "help": "most new files per micro-batch"},
     "--check-through": {"type": dt.date.fromisoformat, "metavar": "DAY", "help": "treat this day as over at the end"},
 }
-_SETTINGS = ("--limit", "--terms")
-_STREAMING = ("--every", "--max-files", *_SETTINGS)
+_READING = ("--terms", "--extraction", "--dates")
+_SETTINGS = ("--limit", *_READING)
+_STREAMING = ("--every", "--max-files", "--limit", "--terms")
+_RELAY_SECONDS = 60
 
 
 @command("csv-report", "--window-days", *_SETTINGS)
@@ -127,38 +140,44 @@ def _csv_report(run: Run) -> DataFrame:
     return csv_diaries.report_files(run.files(), run.output, run.options.window_days, **run.settings())
 
 
-@command("csv-validate")
+@command("csv-spreadsheets", *_SETTINGS)
+def _csv_spreadsheets(run: Run) -> DataFrame:
+    """Work out how every CSV diary in a folder writes its dates, and report on it."""
+    return csv_diaries.report_spreadsheets(run.files(), run.output, run.limits(), run.extractor(GUESS))
+
+
+@command("csv-validate", "--dates")
 def _csv_validate(run: Run) -> DataFrame:
     """Say of every CSV diary in a folder whether it can be used."""
-    return csv_diaries.validate_files(run.files(), run.output)
+    return csv_diaries.validate_files(run.files(), run.output, run.options.dates or ISO)
 
 
-@command("csv-import")
+@command("csv-import", "--dates")
 def _csv_import(run: Run) -> DataFrame:
     """Add the new CSV diaries of a folder to a note table."""
-    table = csv_diaries.ImportedNotes(run.spark, run.output)
+    table = csv_diaries.ImportedNotes(run.spark, run.output, run.options.dates or ISO)
     table.add(run.files())
     return table.read()
 
 
-@command("csv-upsert", "--terms")
+@command("csv-upsert", *_READING)
 def _csv_upsert(run: Run) -> DataFrame:
     """Upsert the CSV diaries of a folder into a daily table."""
-    table = csv_diaries.UploadedDays(run.spark, run.output, run.vocabulary())
+    table = csv_diaries.UploadedDays(run.spark, run.output, run.extractor())
     table.add(run.files())
     return table.read()
 
 
-@command("csv-train", "--terms")
+@command("csv-train", *_READING)
 def _csv_train(run: Run) -> DataFrame:
     """Fit and test a wellbeing model for every CSV diary in a folder."""
-    return training.train_each_file(run.files(), run.output, run.vocabulary())
+    return training.train_each_file(run.files(), run.output, run.extractor())
 
 
-@command("validate", "--strict")
+@command("validate", "--strict", "--dates")
 def _validate(run: Run) -> DataFrame:
     """Check a note log and quarantine malformed dates."""
-    return note_log.validate(run.table("input"), run.output, run.options.strict)
+    return note_log.validate(run.table("input"), run.output, run.options.strict, run.options.dates or ISO)
 
 
 @command("features", "--format", "--strict", *_SETTINGS)
@@ -186,16 +205,16 @@ def _history(run: Run) -> DataFrame:
     return note_log.build_history(run.notes(), run.output, **run.settings())
 
 
-@command("cards", "--format", "--terms")
+@command("cards", "--format", *_READING)
 def _cards(run: Run) -> DataFrame:
     """Write each person's dashboard cards."""
-    return note_log.build_cards(run.notes(), run.output, run.vocabulary())
+    return note_log.build_cards(run.notes(), run.output, run.extractor())
 
 
-@command("wearables", "--format", "--terms", "--readings")
+@command("wearables", "--format", "--readings", *_READING)
 def _wearables(run: Run) -> DataFrame:
     """Join logged days with device readings."""
-    return note_log.merge_wearables(run.notes(), run.table("readings"), run.output, run.vocabulary())
+    return note_log.merge_wearables(run.notes(), run.table("readings"), run.output, run.extractor())
 
 
 @command("load-notes")
@@ -230,43 +249,59 @@ def _refresh_features(run: Run) -> DataFrame:
     return table.read()
 
 
-@command("train", "--format", "--terms")
+@command("recover", *_SETTINGS)
+def _recover(run: Run) -> DataFrame:
+    """Add notes to a stored feature table, and release those whose malformed date can be repaired."""
+    table = DateRecovery(run.spark, run.output, **run.settings())
+    table.load(run.table("input"))
+    table.release()
+    return table.read()
+
+
+@command("compare-extractors", "--terms", "--readings")
+def _compare_extractors(run: Run) -> DataFrame:
+    """Judge strict, markless and tolerant extraction by device steps and predicted wellbeing."""
+    notes = spread(run.table("input"))
+    return evaluation.compare_extractors(notes, run.table("readings"), run.output, run.vocabulary())
+
+
+@command("train", "--format", *_READING)
 def _train(run: Run) -> DataFrame:
     """Choose, fit and test the pooled wellbeing models."""
     return training.train_baseline(run.rated_days(), run.output)
 
 
-@command("train-regression", "--format", "--terms")
+@command("train-regression", "--format", *_READING)
 def _train_regression(run: Run) -> DataFrame:
     """Fit and save the pooled linear model."""
     return training.train_regression(run.rated_days(), run.output)
 
 
-@command("train-classifier", "--format", "--terms")
+@command("train-classifier", "--format", *_READING)
 def _train_classifier(run: Run) -> DataFrame:
     """Fit, save and test the pooled logistic model."""
     return training.train_classifier(run.rated_days(), run.output)
 
 
-@command("train-per-diary", "--format", "--terms")
+@command("train-per-diary", "--format", *_READING)
 def _train_per_diary(run: Run) -> DataFrame:
     """Fit and test one model per person."""
     return training.train_each_diary(run.rated_days(), run.output)
 
 
-@command("train-forecast", "--format", "--terms")
+@command("train-forecast", "--format", *_READING)
 def _train_forecast(run: Run) -> DataFrame:
     """Fit and save the next-day model."""
     return training.train_forecast(run.rated_days(), run.output)
 
 
-@command("segments", "--format", "--terms")
+@command("segments", "--format", *_READING)
 def _segments(run: Run) -> DataFrame:
     """Cluster people into lifestyles."""
     return training.segment_people(run.rated_days(), run.output)
 
 
-@command("score", "--format", "--terms", "--model")
+@command("score", "--format", "--model", *_READING)
 def _score(run: Run) -> DataFrame:
     """Predict the days that have no score."""
     return training.score_unrated_days(run.rated_days(), run.output, run.options.model)
@@ -278,61 +313,69 @@ def _intents(run: Run) -> DataFrame:
     return training.classify_intents(spread(run.table("input")), run.table("reviews"), run.output)
 
 
-@command("watch-csv", "--every", *_SETTINGS)
+@command("remove-noise", "--reviews", *_READING)
+def _remove_noise(run: Run) -> DataFrame:
+    """Roll up the days without plans, questions and chatter."""
+    return training.remove_noise(spread(run.table("input")), run.table("reviews"), run.output, run.extractor())
+
+
+@command("watch-csv", "--every", "--limit", "--terms")
 def _watch_csv(run: Run) -> DataFrame:
     """Keep the report of each person's newest CSV diary in an inbox."""
-    files = csv_files.watch_upload_folder(run.spark, run.options.input)
-    job = CsvInbox(run.spark, run.output, **run.settings())
-    job.start(files, every=run.options.every).awaitTermination()
+    inbox = (run.spark, run.options.input, f"{run.output}/relay")
+    job = CsvInbox(run.spark, run.output, **run.stream_settings())
+    query = job.start(csv_files.watch_upload_folder(*inbox), every=run.options.every)
+    while not query.awaitTermination(_RELAY_SECONDS):
+        csv_files.relay_skipped_uploads(*inbox)
     return job.result()
 
 
 @command("watch-notes", *_STREAMING)
 def _watch_notes(run: Run) -> DataFrame:
     """Parse arriving notes into a table, each once."""
-    return run.follow(ParsedNoteStream(run.spark, run.output, **run.settings()))
+    return run.follow(ParsedNoteStream(run.spark, run.output, **run.stream_settings()))
 
 
 @command("watch-arrivals", *_STREAMING)
 def _watch_arrivals(run: Run) -> DataFrame:
     """Count arriving notes and their faults by the hour."""
-    return run.follow(ArrivalMonitor(run.spark, run.output, **run.settings()))
+    return run.follow(ArrivalMonitor(run.spark, run.output, **run.stream_settings()))
 
 
 @command("watch-days", *_STREAMING)
 def _watch_days(run: Run) -> DataFrame:
     """Keep the daily metrics current."""
-    return run.follow(DailyRollupStream(run.spark, run.output, **run.settings()))
+    return run.follow(DailyRollupStream(run.spark, run.output, **run.stream_settings()))
 
 
 @command("watch-features", *_STREAMING)
 def _watch_features(run: Run) -> DataFrame:
     """Keep each person's latest features current."""
-    return run.follow(LatestFeatureStream(run.spark, run.output, **run.settings()))
+    return run.follow(LatestFeatureStream(run.spark, run.output, **run.stream_settings()))
 
 
 @command("watch-reports", "--edits", *_STREAMING)
 def _watch_reports(run: Run) -> DataFrame:
     """Keep the reports current as notes and edits arrive."""
-    return run.follow(WeeklyReportStream(run.spark, run.output, **run.settings()), run.options.edits)
+    return run.follow(WeeklyReportStream(run.spark, run.output, **run.stream_settings()), run.options.edits)
 
 
 @command("watch-workouts", "--readings", *_STREAMING)
 def _watch_workouts(run: Run) -> DataFrame:
     """Pair workout notes with heart rates."""
-    return run.follow(WorkoutHeartRates(run.spark, run.output, **run.settings()), run.options.readings)
+    return run.follow(WorkoutHeartRates(run.spark, run.output, **run.stream_settings()), run.options.readings)
 
 
 @command("watch-coffee", "--goals", *_STREAMING)
 def _watch_coffee(run: Run) -> DataFrame:
     """Alert people who go over their coffee limit."""
-    return run.follow(CoffeeAlerts(run.spark, run.output, run.table("goals"), **run.settings()))
+    return run.follow(CoffeeAlerts(run.spark, run.output, run.table("goals"), **run.stream_settings()))
 
 
 @command("watch-warnings", "--check-through", *_STREAMING)
 def _watch_warnings(run: Run) -> DataFrame:
     """Notify people of warnings that newly apply."""
-    job = WarningNotifications(run.spark, run.output, **run.settings())
+    job = WarningNotifications(run.spark, run.output, **run.stream_settings())
     run.follow(job)
     if run.options.check_through:
         job.check_through(run.options.check_through)

@@ -1,24 +1,35 @@
 """Jobs that fit, test and save models. Test rows never take part in a fit.
 
 The wellbeing jobs take ``daily.rated_days``: all logged days, with their ratings where there are any.
-A run with too few ratings to fit saves no model, and leaves that of an earlier run in place.
+A run with too few ratings to fit saves no model, and leaves that of an earlier run in place. Days with
+a feature that overflowed are written to ``unusable_days``, and are neither used nor counted.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from daybook.columns import FEATURES, USER_DAY
-from daybook.functions.vocabulary import BUILT_IN, Vocabulary
-from daybook.models import dataset, forecast, intent, linear, logistic, per_diary, segments
+from daybook.columns import FEATURES, METRICS, USER, USER_DAY
+from daybook.functions.sql import exprs, quote
+from daybook.models import dataset, forecast, intent, labels, linear, logistic, per_diary, segments
 from daybook.models.dataset import IN_TEST, IN_TRAINING, LABEL, REGRESSION, SCORE
 from daybook.models.linear import TOP_FEATURES_DDL, LinearModel
 from daybook.operators import daily, uploads
-from daybook.operators.notes import with_metrics, with_text
+from daybook.operators.extractors import STRICT, Extractor
 from daybook.runtime import checkpoint
 from daybook.sources.tables import small_table, write_table
 
 
+def usable_days(days: DataFrame, output: str, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Store ``days`` as the ``training_set``, list its ``unusable_days`` with the reason, and return the others.
+
+    Fitting reads its input several times, and the stored table records what a model has seen.
+    """
+    stored, reason = write_table(days, output, "training_set"), dataset.non_finite(features)
+    write_table(stored.selectExpr(*USER_DAY, f"{reason} AS non_finite").dropna(), output, "unusable_days")
+    return stored.where(f"{reason} IS NULL")
+
+
 def train_baseline(rated: DataFrame, output: str, targets: Sequence[str] = (SCORE, LABEL)) -> DataFrame:
     """Choose, fit and test one pooled model for the score and one for the label; write their ``scores``.
 
@@ -26,11 +37,13 @@ def train_baseline(rated: DataFrame, output: str, targets: Sequence[str] = (SCOR
     """
     training = _store_training_set(rated, output)
     results = []
-    for row in dataset.describe_targets(training, targets).collect():
-        folder = f"{output}/{row.target}"
-        r2 = _regression_r2(training, folder) if row.task == REGRESSION else None
-        accuracy = _classifier_accuracy(training, row.target, folder) if row.task != REGRESSION else None
-        results.append((row.target, row.task, row.n_train, row.n_test, r2, accuracy))
+    sides = "array(count({0}) FILTER (WHERE {1}), count({0}) FILTER (WHERE {2}))"
+    sizes = training.agg(*exprs(*(sides.format(target, IN_TRAINING, IN_TEST) for target in targets))).first()
+    for target, (n_train, n_test) in zip(targets, sizes, strict=True):
+        task, folder = dataset.choose_task(training, target), f"{output}/{target}"
+        r2 = _regression_r2(training, folder) if task == REGRESSION else None
+        accuracy = _classifier_accuracy(training, target, folder) if task != REGRESSION else None
+        results.append((target, task, n_train, n_test, r2, accuracy))
     ddl = "target string, task string, n_train bigint, n_test bigint, r2 double, accuracy double"
     return write_table(dataset.round_measures(small_table(rated.sparkSession, results, ddl)), output, "scores")
 
@@ -50,7 +63,8 @@ def score_unrated_days(rated: DataFrame, output: str, model_folder: str | None =
     days = dataset.model_days(rated)
     if model_folder is None:
         days = write_table(days, output, "days")
-        model_folder = output if _fit_and_save(days.where(IN_TRAINING), output) else None
+        train = usable_days(days.where(f"{SCORE} IS NOT NULL AND {IN_TRAINING}"), output)
+        model_folder = output if _fit_and_save(train, output) else None
     model = LinearModel.load(rated.sparkSession, model_folder) if model_folder else None
     predictions = linear.predict(model, days.where(f"{SCORE} IS NULL")).select(*USER_DAY, "predicted")
     return write_table(predictions, output, "predictions")
@@ -66,7 +80,7 @@ def train_classifier(rated: DataFrame, output: str) -> DataFrame:
     else:
         tested = labelled.where("false").selectExpr("*", f"{LABEL} AS predicted_label", "double(NULL) AS probability")
     predictions = write_table(tested.select(*USER_DAY, LABEL, "predicted_label", "probability"), output, "predictions")
-    write_table(logistic.accuracy(predictions, LABEL), output, "accuracy")
+    write_table(labels.accuracy(predictions, LABEL), output, "accuracy")
     return predictions
 
 
@@ -75,10 +89,10 @@ def train_each_diary(rated: DataFrame, output: str) -> DataFrame:
     return _store_diary_models(per_diary.fit_each_diary(rated), "user_id", output)
 
 
-def train_each_file(files: DataFrame, output: str, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
+def train_each_file(files: DataFrame, output: str, extractor: Extractor = STRICT) -> DataFrame:
     """``train_each_diary`` with every usable CSV file that has ratings as a diary of its own."""
-    records = uploads.rated_records(uploads.check_files(files))
-    rated = daily.rollup_with_ratings(with_metrics(records, vocabulary), ["file_id"])
+    records = uploads.rated_records(uploads.check_files(files, extractor.date_layout))
+    rated = daily.rollup_with_ratings(extractor.with_metrics(records), ["file_id"])
     return _store_diary_models(per_diary.fit_each_diary(rated, "file_id"), "file_id", output)
 
 
@@ -102,32 +116,57 @@ def segment_people(days: DataFrame, output: str) -> DataFrame:
 def classify_intents(notes: DataFrame, reviews: DataFrame, output: str) -> DataFrame:
     """Fit and save the intent ``model``; write every note's intent to ``intents``, and the test ``accuracy``."""
     verdicts = write_table(intent.final_verdicts(reviews), output, "verdicts")
-    examples = notes.dropDuplicates(["note_id"]).join(verdicts.where(IN_TRAINING), "note_id")
-    classifier = intent.fit(checkpoint(with_text(examples).select("text", "intent")))
-    if classifier:
-        classifier.save(output)
-        guesses = classifier.predict(with_text(notes)).selectExpr("note_id", "predicted_label AS predicted_intent")
-    else:
-        guesses = notes.selectExpr("note_id", "string(NULL) AS predicted_intent")
+    guesses = intent.predict(_fit_intents(notes, verdicts, output), notes.select("note_id", "note")).drop("note")
     joined = guesses.distinct().join(verdicts, "note_id", "left")
     intents = write_table(
         joined.selectExpr("note_id", "intent", "coalesce(split_name, 'unreviewed') AS split_name", "predicted_intent"),
         output,
         "intents",
     )
-    write_table(logistic.accuracy(intents.where(IN_TEST), "intent", "predicted_intent"), output, "accuracy")
+    write_table(labels.accuracy(intents.where(IN_TEST), "intent", "predicted_intent"), output, "accuracy")
     return intents
 
 
+def remove_noise(notes: DataFrame, reviews: DataFrame, output: str, extractor: Extractor = STRICT) -> DataFrame:
+    """Write ``cleaned_days``, in which plans, questions and chatter no longer count as habits.
+
+    The intent ``model`` is fitted, saved and loaded again, and the notes that it takes for noise go to
+    ``set_aside`` with their text. Each note counts once, and a day keeps its row even if all its notes go.
+    """
+    verdicts = write_table(intent.final_verdicts(reviews), output, "verdicts")
+    model = _fit_intents(notes, verdicts, output) and intent.IntentModel.load(notes.sparkSession, output)
+    parsed = extractor.parse(notes).where("date IS NOT NULL").select("note_id", *USER_DAY, "note", *METRICS)
+    is_noise = f"(predicted_intent IN ({', '.join(map(quote, intent.NOISE))})) IS TRUE"
+    # Only the text of the noise goes through the shuffle.
+    judged = intent.predict(model, parsed).selectExpr("* EXCEPT (note)", f"if({is_noise}, note, NULL) AS note")
+    judged = checkpoint(judged.distinct())
+    write_table(judged.where(is_noise).drop(*METRICS), output, "set_aside")
+    days = daily.per_day(
+        judged,
+        USER,
+        "count(*) AS n_notes",
+        f"sort_array(collect_list(note_id) FILTER (WHERE {is_noise})) AS set_aside_ids",
+        *(f"coalesce({daily.day_value(name, f'if({is_noise}, NULL, {name})')}, 0) AS {name}" for name in METRICS),
+    )
+    return write_table(days, output, "cleaned_days")
+
+
+def _fit_intents(notes: DataFrame, verdicts: DataFrame, output: str) -> intent.IntentModel | None:
+    model = intent.fit(checkpoint(intent.training_notes(notes, verdicts)))
+    if model:
+        model.save(output)
+    return model
+
+
 def _store_training_set(rated: DataFrame, output: str) -> DataFrame:
-    """Fitting reads its input several times, and the stored table records what a model has seen."""
-    return write_table(dataset.training_set(rated), output, "training_set")
+    return usable_days(dataset.training_set(rated), output)
 
 
 def _store_diary_models(fitted: DataFrame, key: str, output: str) -> DataFrame:
     scores = write_table(fitted, output, "scores")
     write_table(scores.selectExpr(key, "inline(top_features)"), output, "top_features")
-    return scores.drop("top_features")
+    write_table(scores.selectExpr(key, "inline(unusable_days)"), output, "unusable_days")
+    return scores.drop("top_features", "unusable_days")
 
 
 def _fit_and_save(
@@ -156,4 +195,4 @@ def _classifier_accuracy(training: DataFrame, target: str, folder: str) -> float
     if classifier is None:
         return None
     classifier.save(folder)
-    return logistic.accuracy(classifier.predict(labelled.where(IN_TEST)), target).first().accuracy
+    return labels.accuracy(classifier.predict(labelled.where(IN_TEST)), target).first().accuracy

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from daybook.columns import FEATURES, USER, Keys
 from daybook.functions.splits import split_of
-from daybook.functions.sql import exprs, quote
+from daybook.functions.sql import exprs, is_finite, quote
 from daybook.operators import daily, uploads
 from daybook.operators.ranking import count_below
 
@@ -27,15 +27,26 @@ def model_days(rated: DataFrame, keys: Keys = USER) -> DataFrame:
         *(f"double({name}) AS {name}" for name in FEATURES),
         SCORE,
         LABEL,
-        f"{split_of(*keys, 'date')} AS split_name",
+        split_name(keys),
     )
 
 
+def split_name(keys: Keys = USER) -> str:
+    """SQL for the column that says on which side of the split a day is."""
+    return f"{split_of(*keys, 'date')} AS split_name"
+
+
 def training_set(rated: DataFrame, keys: Keys = USER) -> DataFrame:
     """The ``model_days`` with a rating. The others are dropped last, so they still feed frames and streaks."""
     return model_days(rated, keys).where(f"{SCORE} IS NOT NULL OR {LABEL} IS NOT NULL")
 
 
+def non_finite(features: Sequence[str] = FEATURES) -> str:
+    """SQL for the first of the features that overflowed, or null. One amount reaches seven days' frames."""
+    branches = (f"WHEN NOT {is_finite(f'double({name})')} THEN {quote(name)}" for name in features)
+    return f"CASE {' '.join(branches)} END"
+
+
 def task_of(is_numeric: str, n_distinct: str) -> str:
     """SQL for the kind of model that a target calls for."""
     return f"if({is_numeric} AND {n_distinct} > {MOST_NUMERIC_CLASSES}, '{REGRESSION}', '{CLASSIFICATION}')"
@@ -54,6 +65,13 @@ def describe_targets(training: DataFrame, targets: Sequence[str] = (SCORE, LABEL
     return training.agg(*exprs(f"array({descriptions}) AS targets")).selectExpr("inline(targets)")
 
 
+def choose_task(training: DataFrame, target: str) -> str:
+    """The kind of model for one target, from no more distinct values than it takes to tell."""
+    enough = MOST_NUMERIC_CLASSES + 1
+    is_scale = target == SCORE and training.select(target).dropna().distinct().limit(enough).count() == enough
+    return REGRESSION if is_scale else CLASSIFICATION
+
+
 def round_measures(results: DataFrame) -> DataFrame:
     """Round ``r2`` and ``accuracy`` for reporting: three decimals, half to even."""
     return results.withColumns({name: F.bround(name, 3) for name in ("r2", "accuracy")})

@@ -1,13 +1,25 @@
 """Tells notes that report something from plans, questions and chatter."""
 
-from pyspark.ml import Pipeline
+from dataclasses import dataclass
+
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.splits import split_of
 from daybook.functions.sql import exprs
-from daybook.models.logistic import Classifier, class_labels, code_table, with_codes
+from daybook.models.dataset import IN_TRAINING
+from daybook.models.labels import code_table, describe_classes, with_codes, with_predicted_labels
+from daybook.operators.notes import with_text
+from daybook.sources import storage
+from daybook.sources.tables import write_table
+
+# The intents of notes that report nothing.
+NOISE = ("plan", "question", "chatter")
+
+# The optimiser keeps about twenty vectors with a number for each intent and hash bucket.
+MAX_INTENTS = 100
 
 # Thai has no spaces between words, so it is cut into rough syllables: a leading vowel, up to three
 # consonants, then vowels and tone marks. Other scripts give whole words, and a number its last digit.
@@ -16,7 +28,34 @@ _TOKEN = rf"[a-z]+|{_THAI_SYLLABLE}|[0-9](?![0-9])|[\p{{L}}&&\P{{IsThai}}]+"
 
 _HASH_BUCKETS = 1 << 14
 _PENALTY = 0.05
-_MAX_ITERATIONS = 15
+# Only a guard: the penalty makes the fit converge in a few dozen passes, and it is an error if it does not.
+_MAX_ITERATIONS = 2000
+
+
+@dataclass(frozen=True)
+class IntentModel:
+    """A fitted MLlib pipeline, and the table that turns its label codes into intents."""
+
+    stages: PipelineModel
+    codes: DataFrame
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "IntentModel":
+        """Read ``model`` and ``label_codes`` from a folder."""
+        return cls(PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/label_codes"))
+
+    def save(self, folder: str) -> None:
+        """Write ``model`` and ``label_codes`` into a folder."""
+        self.stages.write().overwrite().save(storage.claim(self.codes.sparkSession, folder, "model"))
+        write_table(self.codes, folder, "label_codes")
+
+
+def predict(model: IntentModel | None, notes: DataFrame) -> DataFrame:
+    """Add each note's ``predicted_intent``, which is null without a model."""
+    if model is None:
+        return notes.selectExpr("*", "string(NULL) AS predicted_intent")
+    scored = model.stages.transform(with_text(notes)).selectExpr(*notes.columns, "int(prediction) AS label_code")
+    return with_predicted_labels(scored, model.codes).selectExpr(*notes.columns, "predicted_label AS predicted_intent")
 
 
 def final_verdicts(reviews: DataFrame) -> DataFrame:
@@ -28,12 +67,18 @@ def final_verdicts(reviews: DataFrame) -> DataFrame:
     )
 
 
-def fit(train: DataFrame) -> Classifier | None:
+def training_notes(notes: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The ``text`` and ``intent`` of each training note. Only reviewed notes are searched for repeated rows."""
+    reviewed = notes.select("note_id", "note").join(verdicts.where(IN_TRAINING), "note_id")
+    return with_text(reviewed.distinct()).select("text", "intent")
+
+
+def fit(train: DataFrame) -> IntentModel | None:
     """Learn ``intent`` from TF-IDF features of the whole normalised ``text``; None without rows.
 
     ``train`` is read several times, so it should be cached or stored.
     """
-    labels = class_labels(train, "intent")
+    labels = [label for label, _ in describe_classes(train, "intent", MAX_INTENTS)]
     if not labels:
         return None
     codes = code_table(train, "intent", labels)
@@ -43,4 +88,7 @@ def fit(train: DataFrame) -> Classifier | None:
         IDF(inputCol="counts", outputCol="features", minDocFreq=2),
         LogisticRegression(labelCol="label_code", regParam=_PENALTY, maxIter=_MAX_ITERATIONS),
     ]
-    return Classifier(Pipeline(stages=stages).fit(with_codes(train, "intent", codes)), codes)
+    fitted = Pipeline(stages=stages).fit(with_codes(train, "intent", codes))
+    if fitted.stages[-1].summary.totalIterations >= _MAX_ITERATIONS:
+        raise RuntimeError(f"the intent model did not converge in {_MAX_ITERATIONS} iterations")
+    return IntentModel(fitted, codes)

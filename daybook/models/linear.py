@@ -18,7 +18,6 @@ from daybook.functions.splits import fold_of
 from daybook.functions.sql import ALL_ROWS, exprs, over
 from daybook.models.dataset import SCORE
 from daybook.models.numerics import Summary, largest_coefficients
-from daybook.runtime import checkpoint
 from daybook.sources.tables import small_table, write_table
 
 TOP_FEATURES = 10
@@ -119,9 +118,9 @@ def predict(model: LinearModel | None, rows: DataFrame) -> DataFrame:
 
 
 def grouped_cross_validation(training: DataFrame) -> DataFrame:
-    """Test the model on people it has never seen. One summary per fold serves every fit and every test."""
+    """Test the model on people it has never seen, from stored days. One summary per fold serves all fits and tests."""
     with_folds = training.selectExpr("user_id", f"{fold_of('user_id')} AS fold", *FEATURES, SCORE)
-    scored = checkpoint(with_folds.where(f"{SCORE} IS NOT NULL"))
+    scored = with_folds.where(f"{SCORE} IS NOT NULL")
     summaries = summarize(scored, FEATURES, SCORE, part="fold")
     sizes = scored.groupBy("fold").agg(*exprs("count(DISTINCT user_id) AS n_users", "count(*) AS n_days")).collect()
     results = []
@@ -141,9 +140,10 @@ def within_user_regression(rated: DataFrame) -> DataFrame:
     """The shared slope of each metric when everyone has an intercept of their own.
 
     Subtracting each person's means gives the same slopes as one indicator column per person.
+    ``rated`` is read twice, so it should be stored.
     """
     from_own_mean = (f"{name} - avg({name}) {over(USER, ALL_ROWS)} AS {name}" for name in (*METRICS, SCORE))
-    deviations = checkpoint(rated.where(f"{SCORE} IS NOT NULL").selectExpr("user_id", *from_own_mean))
+    deviations = rated.where(f"{SCORE} IS NOT NULL").selectExpr("user_id", *from_own_mean)
     model = fit(deviations, METRICS)
     size = deviations.agg(*exprs("count(*)", "count(DISTINCT user_id)")).first()
     slopes = zip(METRICS, model.coefficients, strict=True) if model else ()

@@ -1,120 +1,178 @@
-"""Logistic regression over everyone's days, with MLlib."""
+"""Logistic regression over everyone's days, fitted to its optimum.
 
-from collections.abc import Sequence
+The features are collinear, differ in scale by four orders of magnitude, and some labels are rare,
+so MLlib's L-BFGS needs hundreds of passes over the data. Here every task sums the loss, gradient and
+curvature of its rows instead, and Newton's method needs about a dozen.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import PCA, VectorAssembler, VectorSlicer
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.columns import FEATURES
 from daybook.functions.sql import exprs
-from daybook.sources import storage
+from daybook.models.labels import code_table, describe_classes, with_codes, with_predicted_labels
+from daybook.models.numerics import log_softmax, require_finite
+from daybook.runtime import cached
 from daybook.sources.tables import small_table, write_table
 
 # A model holds coefficients per class, and its label codes are broadcast.
 MAX_CLASSES = 10_000
 
-# Each iteration is a pass over the data. Past this tolerance only the rarest classes still move.
-MAX_ITERATIONS = 1000
-TOLERANCE = 1e-3
+# The curvature between classes is kept for this many of the commonest. Leaving out the rest, which
+# is slight, bounds what a task returns; it can cost passes but does not move the optimum.
+_COUPLED_CLASSES = 32
 
-# Along an axis with a smaller sum of squares, the penalty holds the coefficient at zero anyway.
-_LEAST_SPREAD = 1e-4
+# The fit ends when a further step promises less than this share of the loss.
+_TOLERANCE = 1e-12
+_DAMPING = 1e-13
 
-# Squares of larger amounts overflow, so days that hold one cannot take part in a fit.
-_LARGEST = 1e140
+_MODEL_DDL = "features array<string>, weights array<array<double>>"
 
 
 @dataclass(frozen=True)
-class Classifier:
-    """A fitted MLlib model, and the table that turns its ``label_code`` into ``predicted_label``."""
+class LogisticModel:
+    """A row of ``weights`` per label code: the intercept, then a raw coefficient per feature."""
 
-    stages: PipelineModel
+    features: tuple[str, ...]
+    weights: np.ndarray
     codes: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Classifier":
+    def load(cls, spark: SparkSession, folder: str) -> "LogisticModel":
         """Read ``model`` and ``label_codes`` from a folder."""
-        return cls(PipelineModel.load(f"{folder}/model"), spark.read.parquet(f"{folder}/label_codes"))
+        row = spark.read.schema(_MODEL_DDL).parquet(f"{folder}/model").first()
+        return cls(tuple(row.features), np.array(row.weights), spark.read.parquet(f"{folder}/label_codes"))
 
     def save(self, folder: str) -> None:
         """Write ``model`` and ``label_codes`` into a folder."""
-        self.stages.write().overwrite().save(storage.claim(self.codes.sparkSession, folder, "model"))
+        row = (self.features, self.weights.tolist())
+        write_table(small_table(self.codes.sparkSession, [row], _MODEL_DDL), folder, "model")
         write_table(self.codes, folder, "label_codes")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the most probable ``predicted_label`` and its ``probability``."""
-        scored = self.stages.transform(rows).withColumn("label_code", F.expr("int(prediction)"))
-        best = F.array_max(vector_to_array(F.col("probability"))).alias("probability")
-        # An inner join would add a null filter on the code, and that would run the model a second time.
-        named = scored.join(F.broadcast(self.codes), "label_code", "left")
-        return named.select(*rows.columns, F.col("label").alias("predicted_label"), best)
-
-
-def class_labels(train: DataFrame, target: str) -> list:
-    """The distinct labels in ascending order, which is the order of their codes."""
-    labels = [row[0] for row in train.select(target).distinct().limit(MAX_CLASSES + 1).collect()]
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"{target} has more than {MAX_CLASSES} distinct values, too many to be classes")
-    return sorted(labels)
-
+        weights = self.weights
 
-def code_table(train: DataFrame, target: str, labels: Sequence) -> DataFrame:
-    """The labels with their codes."""
-    ddl = f"label_code int, label {train.schema[target].dataType.simpleString()}"
-    return small_table(train.sparkSession, enumerate(labels), ddl)
+        @F.arrow_udf("label_code int, probability double")
+        def likeliest(points: pa.Array) -> pa.Array:
+            logs = log_softmax(points.flatten().to_numpy().reshape(-1, weights.shape[1]) @ weights.T)
+            best = [logs.argmax(axis=1).astype(np.int32), np.exp(logs.max(axis=1))]
+            return pa.StructArray.from_arrays(best, ["label_code", "probability"])
 
+        scored = rows.withColumn("best", likeliest(_point(self.features))).selectExpr("* EXCEPT (best)", "best.*")
+        return with_predicted_labels(scored, self.codes).select(*rows.columns, "predicted_label", "probability")
 
-def with_codes(train: DataFrame, target: str, codes: DataFrame) -> DataFrame:
-    """Add each row's ``label_code``."""
-    return train.join(F.broadcast(codes.withColumnRenamed("label", target)), target)
+    def terms(self) -> DataFrame:
+        """Per label, the intercept and the coefficient of each feature. Of two labels, only the second has any."""
+        rows = [
+            (code, term, weight)
+            for code in range(len(self.weights) == 2, len(self.weights))
+            for term, weight in zip(("intercept", *self.features), self.weights[code].tolist(), strict=True)
+        ]
+        table = small_table(self.codes.sparkSession, rows, "label_code int, term string, coefficient double")
+        return table.join(self.codes, "label_code").select("label", "term", "coefficient")
 
 
-def fit(
-    train: DataFrame, target: str, features: Sequence[str] = FEATURES, tolerance: float = TOLERANCE
-) -> Classifier | None:
+def fit(train: DataFrame, target: str, features: Sequence[str] = FEATURES) -> LogisticModel | None:
     """Minimise the summed log loss plus half the squared raw coefficients; None under two classes.
 
-    The features are first rotated onto their principal axes. A rotation changes neither the
-    penalty nor the optimum, but it removes the collinearity that would cost L-BFGS hundreds of
-    passes. ``train`` is read several times, so it should be cached or stored.
+    Every row with a target takes part, however large its amounts. A non-finite one is an error.
     """
-    train = train.where(" AND ".join([f"{target} IS NOT NULL", *(f"abs({name}) < {_LARGEST}" for name in features)]))
-    labels = class_labels(train, target)
-    if len(labels) < 2:
+    train = train.where(f"{target} IS NOT NULL")
+    classes = describe_classes(train, target, MAX_CLASSES, *(f"max(abs(double({name})))" for name in features))
+    if len(classes) < 2:
         return None
+    labels, counts, *magnitudes = zip(*classes, strict=True)
     codes = code_table(train, target, labels)
-    assembler = VectorAssembler(inputCols=list(features), outputCol="raw_features", handleInvalid="keep")
-    points = assembler.transform(with_codes(train, target, codes))
-    rotation = PCA(k=len(features), inputCol="raw_features", outputCol="axes").fit(points)
-    rotated = rotation.transform(points)
-    n_rows, variances = rotated.select(Summarizer.metrics("count", "variance").summary(F.col("axes"))).first()[0]
-    varying = [axis for axis, variance in enumerate(variances) if n_rows * variance > _LEAST_SPREAD] or [0]
-    slicer = VectorSlicer(inputCol="axes", outputCol="features", indices=varying)
-    estimator = LogisticRegression(
-        labelCol="label_code", regParam=1 / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance
-    )
-    return Classifier(PipelineModel([assembler, rotation, slicer, estimator.fit(slicer.transform(rotated))]), codes)
-
-
-def raw_coefficients(classifier: Classifier) -> DataFrame:
-    """Per label, the coefficient of each original feature of a ``fit``. Of two labels, only the second has any."""
-    assembler, rotation, slicer, model = classifier.stages.stages
-    weights = model.coefficientMatrix.toArray() @ rotation.pc.toArray()[:, slicer.getIndices()].T
-    rows = [
-        (code, feature, weight)
-        for code, own in enumerate(weights.tolist(), start=model.numClasses - len(weights))
-        for feature, weight in zip(assembler.getInputCols(), own, strict=True)
-    ]
-    table = small_table(classifier.codes.sparkSession, rows, "label_code int, feature string, coefficient double")
-    return table.join(classifier.codes, "label_code").select("label", "feature", "coefficient")
-
-
-def accuracy(predictions: DataFrame, actual: str, predicted: str = "predicted_label") -> DataFrame:
-    """One row with ``n_test`` and the share of rows that were predicted right."""
-    return predictions.agg(*exprs("count(*) AS n_test", f"avg(double({actual} = {predicted})) AS accuracy"))
+    # On these scales no product overflows. The penalty stays on the raw coefficients, and two classes
+    # share one vector of them, which is the two-class softmax at twice the penalty.
+    scale = np.r_[1.0, require_finite(np.array(magnitudes)).max(axis=1, initial=1.0)]
+    penalty = np.r_[0.0, (2.0 if len(labels) == 2 else 1.0) / scale[1:] / scale[1:]]
+    weights = np.zeros((len(labels), len(scale)))
+    weights[:, 0] = np.log(counts) - np.log(counts).mean()
+    *coupled, commonest = np.argsort(counts, kind="stable")[-_COUPLED_CLASSES:].tolist()
+
+    with cached(with_codes(train, target, codes).select("label_code", _point(features).alias("point"))) as points:
+        objective = _Objective(points, points.rdd.getNumPartitions(), scale, penalty, coupled, commonest)
+        loss, step, promised = objective.at(weights)
+        while promised > _TOLERANCE * (1 + loss):
+            trial = objective.at(weights + step)
+            if trial[0] <= loss - 0.1 * promised:
+                weights, (loss, step, promised) = weights + step, trial
+            else:
+                step, promised = step / 2, promised / 2
+    return LogisticModel(tuple(features), (weights - (weights[0] if len(labels) == 2 else 0)) / scale, codes)
+
+
+@dataclass(frozen=True)
+class _Objective:
+    """The penalised loss of ``points`` as a function of the weights of their scaled features."""
+
+    points: DataFrame
+    n_tasks: int
+    scale: np.ndarray
+    penalty: np.ndarray
+    coupled: list[int]
+    commonest: int
+
+    def at(self, weights: np.ndarray) -> tuple[float, np.ndarray, float]:
+        """From one pass: the loss, the Newton step, and the fall in loss that the slope promises for it."""
+        loss, gradient, own, between = self._sums(weights)
+        gradient += self.penalty * weights
+        # What all classes share changes no probability. Steps are found relative to the commonest class,
+        # and then centred, which makes the penalty least.
+        step = -_solve(own + np.diag(self.penalty), gradient)
+        penalties = np.kron(np.eye(len(self.coupled)) - 1 / len(weights), np.diag(self.penalty))
+        step[self.coupled] = -_solve(between + penalties, gradient[self.coupled].ravel()).reshape(len(self.coupled), -1)
+        step[self.commonest] = 0
+        step -= step.mean(axis=0)
+        return loss + 0.5 * np.sum(self.penalty * weights**2), step, -np.sum(gradient * step)
+
+    def _sums(self, weights: np.ndarray) -> list[np.ndarray]:
+        """Over all points: the loss, its gradient, each class's own curvature, and that of the coupled classes."""
+        (n_classes, width), scale, coupled = weights.shape, self.scale, self.coupled
+        shapes = [(), weights.shape, (n_classes, width, width), (len(coupled) * width,) * 2]
+        rows_at_once = max(2**22 // (n_classes + len(coupled) * width), 1)
+
+        def terms(rows: pa.RecordBatch) -> np.ndarray:
+            design = rows["point"].flatten().to_numpy().reshape(-1, width) / scale
+            logs, actual = log_softmax(design @ weights.T), rows["label_code"].to_numpy()[:, None] == range(n_classes)
+            chances = np.exp(logs)
+            own = np.stack([(design.T * spread) @ design for spread in (-chances * np.expm1(logs)).T])
+            weighted = (chances[:, coupled, None] * design[:, None, :]).reshape(len(design), -1)
+            between = -(weighted.T @ weighted).reshape(len(coupled), width, len(coupled), width)
+            between[range(len(coupled)), :, range(len(coupled))] = own[coupled]
+            gradient = np.where(actual, np.expm1(logs), chances).T @ design
+            return np.concatenate([-logs[actual].sum(), gradient, own, between], axis=None)
+
+        def add_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (rows.slice(at, rows_at_once) for rows in batches for at in range(0, len(rows), rows_at_once))
+            yield pa.record_batch({"sums": [sum(map(terms, parts), np.zeros(1)).tobytes()]})
+
+        def add_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (np.frombuffer(sums) for batch in batches for sums in batch["sums"].to_pylist())
+            yield pa.record_batch({"sums": [sum(parts, np.zeros(1)).tobytes()]})
+
+        sums = self.points.mapInArrow(add_rows, "sums binary")
+        if (n_mergers := min(math.isqrt(self.n_tasks), 32)) > 4:
+            sums = sums.repartition(n_mergers).mapInArrow(add_sums, "sums binary")
+        total = sum(np.frombuffer(row.sums) for row in sums.collect())
+        parts = np.split(total, np.cumsum([math.prod(shape) for shape in shapes[:-1]]))
+        return [part.reshape(shape) for part, shape in zip(parts, shapes, strict=True)]
+
+
+def _point(features: Sequence[str]) -> Column:
+    return F.array(*exprs("1D", *(f"double({name})" for name in features)))
+
+
+def _solve(curvature: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve on a unit diagonal, damped just enough for the directions in which nothing changes."""
+    unit = np.sqrt(np.maximum(np.diagonal(curvature, axis1=-2, axis2=-1), 1e-300))
+    balanced = curvature / unit[..., None] / unit[..., None, :] + _DAMPING * np.eye(unit.shape[-1])
+    return np.linalg.solve(balanced, (gradient / unit)[..., None])[..., 0] / unit

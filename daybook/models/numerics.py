@@ -29,9 +29,8 @@ class Summary:
 
     @classmethod
     def of(cls, rows: np.ndarray) -> "Summary":
-        """Summarise rows of features and target. No finite model fits a row with an infinite amount."""
-        finite = rows[np.isfinite(rows).all(axis=1)]
-        return cls.merge([np.column_stack([np.ones(len(finite)), finite])])
+        """Summarise rows of features and target."""
+        return cls.merge([np.column_stack([np.ones(len(rows)), require_finite(rows)])])
 
     @classmethod
     def merge(cls, blocks: Sequence[np.ndarray]) -> "Summary":
@@ -94,6 +93,19 @@ class Summary:
         return _NOISE**2 * max(float(np.sum(self.triangle[:, -1] ** 2)), self.n_rows)
 
 
+def require_finite(values: np.ndarray) -> np.ndarray:
+    """No finite model fits an amount that overflowed, and no fit may pass over one in silence."""
+    if not np.isfinite(values).all():
+        raise ValueError("a day has a feature that is not finite; set it aside with jobs.training.usable_days")
+    return values
+
+
+def log_softmax(logits: np.ndarray) -> np.ndarray:
+    """The log probabilities of the classes (columns) in each row."""
+    shifted = logits - logits.max(axis=1, keepdims=True)
+    return shifted - np.logaddexp.reduce(shifted, axis=1, keepdims=True)
+
+
 def largest_coefficients(
     names: Sequence[str], coefficients: Sequence[float], count: int
 ) -> list[tuple[str, int, float]]:
@@ -109,14 +121,14 @@ def logistic_classes(train: np.ndarray, codes: np.ndarray, test: np.ndarray) ->
     share one coefficient vector, which is the two-class softmax at twice the penalty.
     """
     n_classes = codes.max() + 1
-    centre, scale = train.mean(axis=0), np.maximum(train.std(axis=0), 1.0)
+    centre = np.median(train, axis=0)
+    scale = np.abs(train - centre).max(axis=0, initial=1.0)
     design = np.column_stack([np.ones(len(train)), (train - centre) / scale])
     penalty = np.r_[0.0, (2.0 if n_classes == 2 else 1.0) / scale**2]
     actual = np.eye(n_classes)[codes]
 
     def evaluate(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        logits = design @ weights.T
-        log_chances = logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)
+        log_chances = log_softmax(design @ weights.T)
         return 0.5 * np.sum(penalty * weights**2) - np.sum(actual * log_chances), np.exp(log_chances)
 
     weights = np.zeros((n_classes, design.shape[1]))

@@ -17,6 +17,7 @@ from daybook.models.dataset import (
     MOST_NUMERIC_CLASSES,
     REGRESSION,
     SCORE,
+    non_finite,
     round_measures,
     training_set,
 )
@@ -26,14 +27,15 @@ from daybook.runtime import task_count
 
 _RESULT_DDL = (
     "target string, task string, n_train bigint, n_test bigint, r2 double, accuracy double, "
-    f"top_features array<struct<{TOP_FEATURES_DDL}>>"
+    f"top_features array<struct<{TOP_FEATURES_DDL}>>, unusable_days array<struct<date date, non_finite string>>"
 )
 
 
 def fit_each_diary(rated: DataFrame, key: str = "user_id") -> DataFrame:
     """Choose, fit and test each diary's model on its own days, preferring scores to labels.
 
-    A diary that cannot be fitted or tested keeps its row, with null measures.
+    A diary that cannot be fitted or tested keeps its row, with null measures. Days with a feature
+    that overflowed are listed in ``unusable_days``, and are neither used nor counted.
     """
     schema = StructType([rated.schema[key], *StructType.fromDDL(_RESULT_DDL)])
     arrow_schema = to_arrow_schema(schema)
@@ -55,22 +57,24 @@ def fit_each_diary(rated: DataFrame, key: str = "user_id") -> DataFrame:
 
     def fit_diary(days: pa.Table) -> pa.Table:
         target = SCORE if days[SCORE].null_count < len(days) else LABEL
-        used = days.filter(days[target].is_valid()).sort_by("date")
+        rated = days.filter(days[target].is_valid()).sort_by("date")
+        used = rated.filter(rated["non_finite"].is_null())
         features = np.column_stack([used[name].to_numpy() for name in FEATURES])
         ratings, in_test = used[target].to_numpy(), used["in_test"].to_numpy()
-        in_fit = ~in_test & np.isfinite(features).all(axis=1)
+        in_fit = ~in_test
         is_scale = target == SCORE and len(np.unique(ratings)) > MOST_NUMERIC_CLASSES
         result = {
             key: days[key][0].as_py(),
             "target": target,
             "task": REGRESSION if is_scale else CLASSIFICATION,
-            "n_train": int(np.sum(~in_test)),
+            "n_train": int(np.sum(in_fit)),
             "n_test": int(np.sum(in_test)),
+            "unusable_days": rated.select(["date", "non_finite"]).drop_null().to_pylist(),
         }
         if in_fit.any():
             result |= (regress if is_scale else classify)(features, ratings, in_fit, in_test)
         return pa.Table.from_pylist([result], arrow_schema)
 
     training = training_set(rated.repartition(task_count(rated.sparkSession), key), [key])
-    inputs = training.selectExpr("* EXCEPT (split_name)", f"{IN_TEST} AS in_test")
+    inputs = training.selectExpr("* EXCEPT (split_name)", f"{IN_TEST} AS in_test", f"{non_finite()} AS non_finite")
     return round_measures(inputs.groupBy(key).applyInArrow(fit_diary, schema))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from daybook.functions.splits import SEED
 from daybook.functions.sql import exprs
 from daybook.limits import DEFAULT_LIMITS, Limits
-from daybook.runtime import checkpoint, task_count
+from daybook.runtime import checkpoint
 from daybook.sources.tables import small_table
 
 SHARES = ("sleep_share", "steps_share", "exercise_share", "coffee_share", "water_share", "alcohol_share", "junk_share")
 
 _MAX_ITERATIONS = 300
 _ATTEMPTS = 20
+_PEOPLE_IN_A_TASK = 200_000
+_FEWEST_TASKS = 4
 
 
 def habit_profiles(days: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
@@ -35,11 +37,13 @@ def habit_profiles(days: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
 def assign_segments(profiles: DataFrame, n_segments: int = 4) -> DataFrame:
     """Add a k-means ``segment``. None is empty; with few distinct profiles, each gets its own.
 
-    MLlib draws its first centres partition by partition. People are therefore laid out by id
-    alone, so that a rerun gives the same grouping whatever the order and files of the input.
+    MLlib draws its first centres partition by partition. People are therefore laid out by their
+    ids and their number alone, so that the grouping is the same for any order of the input and any cluster.
     """
     spark = profiles.sparkSession
-    people = checkpoint(profiles.repartition(task_count(spark), F.xxhash64("user_id")).sortWithinPartitions("user_id"))
+    profiles = checkpoint(profiles)
+    n_tasks = max(profiles.count() // _PEOPLE_IN_A_TASK, _FEWEST_TASKS)
+    people = checkpoint(profiles.repartition(n_tasks, F.xxhash64("user_id")).sortWithinPartitions("user_id"))
     examples = people.select(*SHARES).distinct().limit(n_segments + 1).collect()
     if len(examples) <= n_segments:
         ddl = ", ".join(f"{name} double" for name in SHARES) + ", segment int"

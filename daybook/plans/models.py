@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs import training
+from daybook.columns import METRICS
+from daybook.jobs import evaluation, training
 from daybook.models import dataset, linear, suggestions
+from daybook.operators.terms import load_vocabulary
 from daybook.plans.days import attach_wellbeing, daily_rollup
 from daybook.runtime import work_folder
 from daybook.sources.tables import read_notes, read_table, small_table
@@ -36,7 +38,8 @@ def wellbeing_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten features with the largest coefficients in the linear model."""
-    model = linear.fit(training_set(spark, data_dir).where(dataset.IN_TRAINING))
+    train = training_set(spark, data_dir).where(dataset.IN_TRAINING)
+    model = linear.fit(training.usable_days(train, work_folder(spark, "top-features")))
     return small_table(spark, model.top_features() if model else [], linear.TOP_FEATURES_DDL)
 
 
@@ -52,12 +55,14 @@ def score_unrated_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grouped_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the linear model on unseen people, since overlapping frames flatter a split by day."""
-    return linear.grouped_cross_validation(training_set(spark, data_dir))
+    days = training.usable_days(training_set(spark, data_dir), work_folder(spark, "cross-validation"))
+    return linear.grouped_cross_validation(days)
 
 
 def within_user_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each habit goes with wellbeing within a person, whatever their own level of rating."""
-    return linear.within_user_regression(attach_wellbeing(spark, data_dir))
+    scored = attach_wellbeing(spark, data_dir).where(f"{dataset.SCORE} IS NOT NULL")
+    return linear.within_user_regression(training.usable_days(scored, work_folder(spark, "within-person"), METRICS))
 
 
 def wellbeing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +84,16 @@ def note_intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from labelled notes to tell logs from plans, questions and chatter, and classify every note."""
     reviews = read_table(spark, data_dir, "intent_reviews")
     return training.classify_intents(read_notes(spark, data_dir), reviews, work_folder(spark, "intents"))
+
+
+def intent_noise_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily metrics without the notes that the intent model takes for plans, questions or chatter."""
+    reviews = read_table(spark, data_dir, "intent_reviews")
+    return training.remove_noise(read_notes(spark, data_dir), reviews, work_folder(spark, "noise"))
+
+
+def extractor_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict, markless and tolerant extraction, judged by device steps and by how well they predict wellbeing."""
+    vocabulary = load_vocabulary(read_table(spark, data_dir, "vocabulary_terms"))
+    notes, readings = read_notes(spark, data_dir), read_table(spark, data_dir, "wearable_readings")
+    return evaluation.compare_extractors(notes, readings, work_folder(spark, "extractors"), vocabulary)

@@ -20,7 +20,7 @@ from daybook.plans.days import attach_wellbeing, daily_rollup
 from daybook.plans.insights import week_stats
 from daybook.plans.models import training_set
 from daybook.rules import RULES
-from daybook.runtime import checkpoint, work_folder
+from daybook.runtime import work_folder
 from daybook.sources.tables import read_notes, read_table, small_table
 
 AMBITIOUS_LIMITS = Limits(exercise_min=30, streak_days=5, sleep_hours=8, steps=10_000, water_ml=2000)
@@ -257,7 +257,7 @@ def label_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercept and all coefficients of the pooled linear model."""
-    model = linear.fit(training_set(spark, data_dir).where(dataset.IN_TRAINING))
+    model = linear.fit(_training_days(spark, data_dir))
     terms = [("intercept", model.intercept), *zip(model.features, model.coefficients, strict=True)] if model else []
     return small_table(spark, terms, "term string, coefficient double")
 
@@ -268,11 +268,9 @@ def regression_r2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The coefficients of the pooled logistic model, per label."""
-    classifier = logistic.fit(checkpoint(training_set(spark, data_dir).where(dataset.IN_TRAINING)), LABEL)
-    if classifier is None:
-        return small_table(spark, [], "label string, feature string, coefficient double")
-    return logistic.raw_coefficients(classifier)
+    """The intercept and all coefficients of the pooled logistic model, per label."""
+    model = logistic.fit(_training_days(spark, data_dir), LABEL)
+    return model.terms() if model else small_table(spark, [], "label string, term string, coefficient double")
 
 
 def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,6 +278,10 @@ def classification_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_baseline(attach_wellbeing(spark, data_dir), work_folder(spark, "label-model"), [LABEL])
 
 
+def _training_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return training.usable_days(training_set(spark, data_dir).where(dataset.IN_TRAINING), work_folder(spark, "fit"))
+
+
 def _rewritten(spark: SparkSession, data_dir: str, step: Callable[[Column], Column]) -> DataFrame:
     return read_notes(spark, data_dir).select("note_id", step(F.col("note")).alias("text"))
 

@@ -40,6 +40,38 @@ def test_csv_report(spark, inbox, folder):
     assert [spark.read.csv(f"{folder}/{name}", header=True).count() for name in ("daily_features", "preview")] == [7, 3]
 
 
+def test_empty_files_and_hidden_names_get_verdicts_too(spark, tmp_path, folder):
+    inbox = tmp_path / "inbox"
+    (inbox / "_old").mkdir(parents=True)
+    texts = {"a.csv": WEEK, "empty.csv": "", "_my [1].csv": WEEK, "_old/b.csv": "oops", "_note.txt": ""}
+    for name, text in texts.items():
+        (inbox / name).write_text(text)
+    main(["csv-validate", "--input", str(inbox), "--output", folder])
+    verdicts = {Path(row.file_name).name: row.status for row in spark.read.parquet(f"{folder}/verdicts").collect()}
+    assert verdicts == {"a.csv": "ok", "empty.csv": "empty", "_my [1].csv": "ok", "b.csv": "missing_column"}
+    assert {row.reason for row in spark.read.parquet(f"{folder}/rejected").collect()} == {"empty", "missing_column"}
+    for _ in range(2):
+        main(["watch-csv", "--input", str(inbox), "--output", f"{folder}-live"])
+    assert CsvInbox(spark, f"{folder}-live").result().groupBy().sum("n_files", "n_rejected").first() == (4, 2)
+
+
+@pytest.mark.parametrize(
+    ("options", "steps"),
+    [([], 9000), (["--extraction", "markless"], 0), (["--extraction", "tolerant"], 12_000)],
+    ids=["strict", "markless", "tolerant"],
+)
+def test_a_day_first_diary_under_each_kind_of_extraction(spark, tmp_path, folder, options, steps):
+    diary = tmp_path / "diary.csv"
+    diary.write_text("date,note\n02/05/2024,เดิน 9000; 12k steps")
+    options = ["--input", str(diary), *options]
+    main(["csv-report", "--output", folder, "--dates", "day_first", *options])
+    main(["report", "--format", "csv", "--output", f"{folder}-log", "--dates", "d/M/y", *options])
+    (features,) = spark.read.csv(f"{folder}/daily_features", header=True).collect()
+    assert (features.date, float(features.steps)) == ("2024-05-02", steps)
+    of_file, of_log = (spark.read.parquet(f"{output}/reports").first().report for output in (folder, f"{folder}-log"))
+    assert of_file == of_log and ("7,000" in of_file) == (steps < 7000)
+
+
 def test_csv_import_twice(spark, inbox, folder):
     for _ in range(2):
         main(["csv-import", "--input", inbox, "--output", folder])

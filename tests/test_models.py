@@ -7,12 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from daybook import runtime
 from daybook.columns import FEATURES, METRICS
-from daybook.jobs import training
-from daybook.models import dataset, linear, logistic, numerics, segments, suggestions
+from daybook.jobs import evaluation, training
+from daybook.models import dataset, intent, linear, logistic, numerics, segments, suggestions
 from daybook.models.linear import LinearModel
-from daybook.operators.daily import logged_days, rated_days
-from daybook.operators.notes import with_text
+from daybook.operators import wearables
+from daybook.operators.daily import add_features, logged_days, rated_days
+from daybook.operators.extractors import KINDS, Extractor
+from daybook.operators.insights import weekly_reports
 from daybook.plans import models, models_sql, steps
 from daybook.plans.days import attach_wellbeing
 from daybook.sources.tables import read_notes, read_table, small_table
@@ -51,7 +54,13 @@ def r_squared(actual, predicted):
 
 
 def exact_logistic(train, test, target):
-    """Each test day's label and probability at the optimum, by damped Newton steps on the full Hessian."""
+    """Each test day's label and probability at the optimum."""
+    classes, _, chances = logistic_optimum(train, test, target)
+    return classes[chances.argmax(axis=1)], chances.max(axis=1)
+
+
+def logistic_optimum(train, test, target):
+    """The classes, their raw intercepts and coefficients, and the test days' probabilities, by damped Newton steps."""
     classes, codes = np.unique(train[target], return_inverse=True)
     centre, scale = train[COLUMNS].mean(), train[COLUMNS].std() + 1
     x, x_test = (np.c_[np.ones(len(days)), (days[COLUMNS] - centre) / scale] for days in (train, test))
@@ -72,7 +81,9 @@ def exact_logistic(train, test, target):
         distance = math.sqrt(abs(step @ gradient[free]))
         weights[free] -= step / (1 + distance)
         if distance < 1e-6:
-            return classes[chances(x_test).argmax(axis=1)], chances(x_test).max(axis=1)
+            by_class = weights.reshape(len(classes), -1)
+            raw = by_class[:, 1:] / scale.to_numpy()
+            return classes, np.c_[by_class[:, 0] - raw @ centre.to_numpy(), raw], chances(x_test)
     raise AssertionError("the direct solution did not converge")
 
 
@@ -117,8 +128,33 @@ def test_one_absurd_amount_does_not_spoil_everyones_model(spark, folder, n_digit
     assert scores == [(1, None), (None, 1)]
 
 
+def test_a_label_that_occurs_only_on_a_day_with_a_huge_amount_keeps_its_class(spark):
+    huge = rated_days(note_log(spark, note(0, 0, f"water {'9' * 200} ml", user_id=2, wellbeing_label="odd")))
+    days = dataset.training_set(rated_diary(spark, ["bad", "good"], "wellbeing_label").unionByName(huge))
+    predictions = logistic.fit(days, "wellbeing_label").predict(days).collect()
+    assert len(predictions) == 121 and all(row.predicted_label == row.wellbeing_label for row in predictions)
+
+
+def test_overflowed_days_are_listed_and_not_counted_and_stop_nobody_else(spark, folder):
+    def rated_notes(user_id, first_text):
+        texts = [f"sleep {n % 5} h {'' if n else first_text}" for n in range(40)]
+        return [note(100 * user_id + n, n, text, user_id, wellbeing=n % 5.0) for n, text in enumerate(texts)]
+
+    days = rated_days(note_log(spark, *rated_notes(1, f"water {'9' * 400} ml"), *rated_notes(2, "")))
+    pooled = training.train_baseline(days, f"{folder}/pooled", ["wellbeing"])
+    each = training.train_each_diary(days, f"{folder}/each").orderBy("user_id")
+    for name, result, expected in (("pooled", pooled, [(73, 1)]), ("each", each, [(33, 1), (40, 1)])):
+        assert result.selectExpr("n_train + n_test", "r2").collect() == expected
+        listed = sorted(spark.read.parquet(f"{folder}/{name}/unusable_days").collect())
+        assert listed == [(1, day(n), "water_ml_roll7_mean" if n else "water_ml") for n in range(7)]
+    with pytest.raises(ValueError, match="not finite"):
+        logistic.fit(dataset.training_set(days), "wellbeing")
+
+
 def test_degenerate_summaries():
-    constant = numerics.Summary.of(np.array([[7.1, 1e-15, 70.0], [7.1, -1e-15, 70.0], [np.inf, 0, 1]]))
+    constant = numerics.Summary.of(np.array([[7.1, 1e-15, 70.0], [7.1, -1e-15, 70.0]]))
+    with pytest.raises(ValueError, match="not finite"):
+        numerics.Summary.of(np.array([[np.inf, 0, 1]]))
     intercept, coefficients = constant.least_squares()
     assert constant.n_rows == 2 and intercept == pytest.approx(70) and list(coefficients) == [0, 0]
     assert (constant.r_squared(70, [0, 0]), constant.r_squared(71, [0, 0])) == (1, 0)
@@ -163,14 +199,24 @@ def test_the_classifier_reaches_the_optimum_and_loads_again(spark, tables, folde
     found = in_order(training.train_classifier(rated_days(notes), folder))
     days = spark.read.parquet(f"{folder}/training_set").where("wellbeing_label IS NOT NULL")
     predicted, probability = exact_logistic(*sides(in_order(days)), "wellbeing_label")
-    assert np.mean(found.predicted_label == predicted) >= 0.95
-    assert np.mean(np.abs(found.probability - probability)) < 0.02
+    assert list(found.predicted_label) == list(predicted)
+    assert found.probability.to_numpy() == pytest.approx(probability, abs=1e-3)
     reported = spark.read.parquet(f"{folder}/accuracy").first().accuracy
     assert reported == pytest.approx(np.mean(found.predicted_label == found.wellbeing_label))
-    again = logistic.Classifier.load(spark, folder).predict(days.where(dataset.IN_TEST))
+    again = logistic.LogisticModel.load(spark, folder).predict(days.where(dataset.IN_TEST))
     assert list(in_order(again).predicted_label) == list(found.predicted_label)
 
 
+@pytest.mark.parametrize("n_coupled", [32, 4], ids=["full curvature", "rare classes uncoupled"])
+def test_logistic_terms_are_those_of_the_exact_optimum(spark, data_dir, monkeypatch, n_coupled):
+    monkeypatch.setattr(logistic, "_COUPLED_CLASSES", n_coupled)
+    classes, expected, _ = logistic_optimum(*sides(rated(data_dir, "wellbeing_label")), "wellbeing_label")
+    terms = {row[:2]: row.coefficient for row in steps.logistic_regression(spark, data_dir).collect()}
+    found = np.array([[terms[label, term] for term in ("intercept", *FEATURES)] for label in classes])
+    assert np.linalg.norm((found - expected)[:, 1:]) < 1e-3 * np.linalg.norm(expected[:, 1:])
+    assert found[:, 0] == pytest.approx(expected[:, 0] - expected[:, 0].mean(), abs=1e-2)
+
+
 def test_the_baseline_reports_both_targets(spark, data_dir, folder):
     score, label = training.train_baseline(attach_wellbeing(spark, data_dir), folder).orderBy("target").collect()
     train, test = sides(rated(data_dir, "wellbeing"))
@@ -207,9 +253,11 @@ def test_numeric_classes_are_coded_in_numeric_order(spark):
 
 def test_logistic_coefficients_are_given_in_the_original_features(spark):
     days = dataset.training_set(rated_diary(spark, ["bad", "good"], "wellbeing_label"))
-    rows = logistic.raw_coefficients(logistic.fit(days, "wellbeing_label")).collect()
-    weights = {row.feature: row.coefficient for row in rows if row.label == "good"}
-    assert len(rows) == len(weights) == len(FEATURES)
+    model = logistic.fit(days, "wellbeing_label")
+    rows = model.terms().collect()
+    weights = {row.term: row.coefficient for row in rows if row.label == "good"}
+    assert len(rows) == len(weights) == len(FEATURES) + 1
+    assert logistic.fit(days.repartition(30), "wellbeing_label").weights == pytest.approx(model.weights, abs=1e-6)
     assert weights["sleep_hours"] > 1 and weights["steps"] == pytest.approx(0, abs=1e-9)
 
 
@@ -294,8 +342,10 @@ def test_segments_are_a_fixed_point_and_repeatable(spark, data_dir, folder):
     assert len(centres) == 4 and centres == pytest.approx(people.groupby("segment")[shares].mean().to_numpy())
     nearest = np.linalg.norm(people[shares].to_numpy()[:, None] - centres, axis=2).argmin(axis=1)
     assert np.mean(nearest == people.segment) >= 0.98
-    again = training.segment_people(logged_days(notes.repartition(3)), f"{folder}-again")
-    assert column(again, "segment", "user_id") == list(people.segment)
+    for n_partitions in (4, 12):
+        with setting(spark, "spark.sql.shuffle.partitions", n_partitions):
+            again = training.segment_people(logged_days(notes.repartition(3)), f"{folder}-{n_partitions}")
+        assert column(again, "segment", "user_id") == list(people.segment)
 
 
 @pytest.mark.parametrize("n_profiles", [1, 3, 4, 5])
@@ -317,13 +367,50 @@ def test_intents_are_learned_from_the_training_notes_only(spark, data_dir, folde
     assert_same_rows(found.drop("predicted_intent").collect(), connect(data_dir).sql(expected).fetchall())
     assert spark.read.parquet(f"{folder}/accuracy").first().accuracy > 0.88
     predictions = found.select("note_id", "predicted_intent").collect()
-    loaded = logistic.Classifier.load(spark, folder).predict(with_text(notes))
-    assert_same_rows(loaded.select("note_id", "predicted_label").distinct().collect(), predictions)
+    loaded = intent.predict(intent.IntentModel.load(spark, folder), notes)
+    assert_same_rows(loaded.select("note_id", "predicted_intent").distinct().collect(), predictions)
     without_test_notes = reviews.join(found.where(dataset.IN_TEST), "note_id", "anti")
     blind = training.classify_intents(notes, without_test_notes, f"{folder}-blind")
     assert_same_rows(blind.select("note_id", "predicted_intent").collect(), predictions)
 
 
+def test_noise_is_set_aside_and_the_days_are_rolled_up_without_it(spark, data_dir, folder):
+    notes, reviews = read_notes(spark, data_dir), read_table(spark, data_dir, "intent_reviews")
+    cleaned = training.remove_noise(notes, reviews, folder)
+    set_aside = spark.read.parquet(f"{folder}/set_aside")
+    ids = [row.set_aside_ids for row in cleaned.collect()]
+    assert all(own == sorted(own) for own in ids) and sorted(sum(ids, [])) == column(set_aside, "note_id", "note_id")
+    assert {row.predicted_intent for row in set_aside.collect()} == set(intent.NOISE)
+    others = logged_days(notes.distinct().join(set_aside, "note_id", "anti")).drop("n_notes")
+    expected = logged_days(notes.distinct()).select(*DAY, "n_notes").join(others, DAY, "left").fillna(0)
+    assert_same_rows(cleaned.drop("set_aside_ids").collect(), expected.collect())
+    tested = intent.final_verdicts(reviews).where(dataset.IN_TEST).join(notes, "note_id", "semi").toPandas()
+    is_noise = tested.intent.isin(intent.NOISE)
+    assert (tested.note_id.isin(sum(ids, [])) != is_noise).sum() < 0.3 * is_noise.sum()
+
+
+def test_extractors_are_compared_as_their_own_jobs_would_measure_them(spark, data_dir, folder):
+    notes, readings = read_notes(spark, data_dir), read_table(spark, data_dir, "wearable_readings")
+    found, reports = evaluation.compare_extractors(notes, readings, folder).collect(), {}
+    for kind in KINDS:
+        days = runtime.checkpoint(rated_days(notes.distinct(), extractor=Extractor(kind)))
+        reports[kind] = set(weekly_reports(add_features(days)).collect())
+        agreement = wearables.step_agreement(wearables.merge_with_diary(days, readings)).toPandas()
+        train, test = sides(dataset.training_set(days).where("wellbeing IS NOT NULL").toPandas())
+        r2 = pytest.approx(r_squared(test.wellbeing, pseudo_inverse_fit(train)[1](test)))
+        n_values = (days.select(*METRICS).toPandas() > 0).to_numpy().sum()
+        steps_and_sides = (agreement.n_days.sum(), agreement.n_close.sum(), len(train), len(test))
+        assert (kind, days.count(), n_values, len(reports[kind] - reports["strict"]), *steps_and_sides, r2) in found
+
+
+def test_an_overflowed_amount_voids_only_the_scores_of_the_extractors_that_read_it(spark, folder):
+    texts = [f"water {'9' * 400} ml", *(f"sleep {n % 5} h" for n in range(1, 40))]
+    log = note_log(spark, *(note(n, n, text, wellbeing=n % 5.0) for n, text in enumerate(texts)))
+    found = evaluation.compare_extractors(log, table(spark, "wearable_readings", []), folder)
+    expected = [("markless", 40, None), ("strict", 40, None), ("tolerant", 40, pytest.approx(1))]
+    assert sorted(found.selectExpr("extractor", "n_train + n_test", "r2").collect()) == expected
+
+
 def test_a_single_known_intent_is_predicted_for_every_note(spark, folder):
     log = note_log(spark, *(note(number, 0, None if number % 2 else "sleep 7 h") for number in range(20)))
     reviews = table(spark, "intent_reviews", [{"review_id": n, "note_id": n, "intent": "log"} for n in range(10)])

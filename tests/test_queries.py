@@ -163,5 +163,7 @@ def test_on_empty_tables(spark, empty_dir, name):
         assert_matches_sql(result, connect(empty_dir), STATEMENTS[query])
     elif "target" in result.columns:
         assert all(row.n_train == 0 and row.r2 is None and row.accuracy is None for row in result.collect())
+    elif "extractor" in result.columns:
+        assert [set(row[1:]) for row in result.collect()] == [{0, None}] * 3
     else:
         assert result.collect() == []

@@ -3,8 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from daybook import runtime
+from daybook.columns import METRICS
 from daybook.jobs.corrections import ParsedNotes
+from daybook.models import intent
 from daybook.operators import daily, insights, uploads
 from daybook.operators.edits import edited_versions, first_versions
 from daybook.plans import days, notes, population, steps
@@ -99,15 +103,29 @@ def test_a_crowded_day_is_split_when_an_edit_touches_it(spark, folder, plan_of):
         "double(NULL) AS wellbeing",
         "string(NULL) AS wellbeing_label",
     )
-    parsed = ParsedNotes(spark, folder)
+    parsed, deletion = ParsedNotes(spark, folder), table(spark, "note_edits", [edit(1, 5, 1)])
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
-        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
-        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
     ):
-        parsed.merge(first_versions(crowd), 0)
-        parsed.merge(edited_versions(table(spark, "note_edits", [edit(1, 5, 1)])), 1)
-        changed = parsed.changed_days(1)
+        for batch, versions in enumerate((first_versions(crowd), edited_versions(deletion))):
+            parsed.merge(versions, batch)
+            changed = parsed.changed_days(batch)
         assert [row.coffee_cups for row in changed.collect()] == [39_999]
-    assert "skew=true" in plan_of(changed)
+        notes_of_the_day = parsed.by_day.lookup(parsed.by_day.read_batch(1))
+        before_the_join, last = shuffle_keys(plan_of(notes_of_the_day))[-2:]
+        per_task = notes_of_the_day.groupBy(F.spark_partition_id()).count().collect()
+    assert before_the_join == ["user_id", "date", "salt"] and last == ["user_id", "date", "note_id"]
+    assert max(row["count"] for row in per_task) < 8000
+
+
+def test_tolerant_extraction_shuffles_only_numbers(spark, small_data_dir, plan_of):
+    plan = plan_of(notes.slang_tolerant_extraction(spark, small_data_dir))
+    assert list(map(set, shuffle_keys(plan))) == [{"note_id", "user_id", "date", *METRICS}]
+    assert not any(node in plan for node in ("- Sort ", "- Window ", "Python"))
+
+
+def test_only_reviewed_notes_are_searched_for_repeated_rows(spark, small_data_dir, plan_of):
+    verdicts = runtime.checkpoint(intent.final_verdicts(read_table(spark, small_data_dir, "intent_reviews")))
+    plan = plan_of(intent.training_notes(read_notes(spark, small_data_dir), verdicts))
+    assert plan.rindex("Aggregate") < plan.index("Join")
