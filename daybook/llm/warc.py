@@ -24,6 +24,7 @@ ENTRY_DDL = (
 
 # A gzip member ends with the top byte of its inflated size, which is 0 for less than 16 MiB.
 _MEMBER_END = b"\x00"
+_HEADER_BYTES = 512
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
 
@@ -38,7 +39,7 @@ def write_archives(
     """Write one record per row of ``pages`` (``page_id``, ``url``, ``html``) into a folder that does not exist yet.
 
     Of equal payloads with at least ``revisit_bytes``, the page with the largest id is the response and
-    the others are revisits of it. Archives hold about ``archive_bytes`` of payload, with a gzip member
+    the others are revisits of it. An archive holds up to about ``archive_bytes``, with a gzip member
     per record unless ``gzip_level`` is None. ``crawled_at`` defaults to now.
 
     A null html is an empty payload and a null url is ``about:blank``. A page without an id is a response
@@ -54,11 +55,9 @@ def write_archives(
     responses = with_summary(large, "digest", "page_id", F.max("page_id").alias("refers_to"))
     revisits = responses.where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
-    total_bytes = sizes.agg(F.sum("size")).first()[0] or 0
-    n_archives = max(-(-total_bytes // archive_bytes), spark.sparkContext.defaultParallelism)
-    planned = rows.repartition(n_archives, "page_id", "digest").join(
-        revisits.repartition(n_archives, "page_id", "digest").hint("shuffle_hash"), ["page_id", "digest"], "left"
-    )
+    # The join mixes the pages by a hash, so any run of them has about the mean size.
+    planned = rows.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
+    records_per_archive = int(archive_bytes / ((sizes.agg(F.avg("size")).first()[0] or 0) + _HEADER_BYTES)) + 1
     date = f"{(crawled_at or dt.datetime.now()).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
     ending = RECORD_END if gzip_level is None else _MEMBER_END
 
@@ -71,7 +70,7 @@ def write_archives(
     # Spark's text writer copies the bytes and puts the ending back after each row. Through it, archives
     # reach any Hadoop file system, and the files of a lost or repeated task never become visible.
     records = planned.mapInArrow(serialise, "value binary").select(F.col("value").cast("string"))
-    records.write.text(folder, compression="none", lineSep=ending.decode())
+    records.write.option("maxRecordsPerFile", records_per_archive).text(folder, "none", lineSep=ending.decode())
     extension = ".warc" if gzip_level is None else ".warc.gz"
     for name in storage.list_names(spark, folder):
         if name.endswith(".txt"):
