@@ -21,14 +21,16 @@ from daybook.llm.text import Words, chunks, mix, run_sums, to_buckets, with_text
 TOXIC_SCORE = 0.5
 
 _BUCKET_BITS = 20
-# A word has three rows in the embedding table: two for itself, so that one collision with an insult
-# does not make it one, and one for its stem, which its inflected forms share.
-_HASHES = 3
-_STEM_LETTERS = 6
+# A word has four rows in the embedding table: two for itself, so that one collision with an insult
+# does not make it one, and two that its inflected forms share: its start, and all but its ending.
+_STEM_ENDS = (6, -2)
+_HASHES = 2 + len(_STEM_ENDS)
 _ROW_DIMENSIONS = 4
 # The last row stays zero and stands for what lies past the end of a text.
 _PADDING = 1 << _BUCKET_BITS
 _WINDOWS_AT_ONCE = 1 << 13
+# Fixed and positive, so that no filter falls silent and stops learning.
+_FILTER_BIAS = 0.3
 _LEARNING_RATE = 0.02
 _CALIBRATION_FOLDS = 3
 # How far, in log odds, a language's threshold is expected to lie from the common one.
@@ -41,7 +43,6 @@ class Network:
 
     embeddings: np.ndarray
     filters: np.ndarray
-    filter_bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
 
@@ -57,7 +58,7 @@ class Network:
             windows = np.concatenate([vectors[shift : shift + n_windows] for shift in range(width)], axis=1)
             responses = self.filters.reshape(n_filters, -1) @ windows.T
             at = responses.argmax(axis=1)
-            strongest = responses[np.arange(n_filters), at] + self.filter_bias
+            strongest = responses[np.arange(n_filters), at] + _FILTER_BIAS
             places = np.where(strongest > pooled, start + at, places)
             pooled = np.maximum(strongest, pooled)
         return pooled, padded[places[:, None] + np.arange(width)]
@@ -160,8 +161,9 @@ def calibrate(
 def _buckets_by_text(words: Words) -> list[np.ndarray]:
     """For each text, a matrix with the embedding rows of each of its words."""
     whole = word_hashes(words.distinct)
-    stems = ~word_hashes(pc.utf8_slice_codeunits(words.distinct, 0, _STEM_LETTERS))
-    buckets = to_buckets(np.column_stack([whole, mix(whole), stems]), _BUCKET_BITS).take(words.codes, axis=0)
+    stems = (word_hashes(pc.utf8_slice_codeunits(words.distinct, 0, end)) for end in _STEM_ENDS)
+    hashes = mix(np.column_stack([whole, whole, *stems]) + np.arange(_HASHES, dtype=np.uint64))
+    buckets = to_buckets(hashes, _BUCKET_BITS).take(words.codes, axis=0)
     return [buckets[start:end] for start, end in pairwise(words.offsets)]
 
 
@@ -190,7 +192,6 @@ def _silent_network(shapes: np.ndarray) -> Network:
     return Network(
         embeddings=np.zeros((_PADDING + 1, _ROW_DIMENSIONS), np.float32),
         filters=np.zeros((len(shapes), shapes.max(), _HASHES, _ROW_DIMENSIONS), np.float32),
-        filter_bias=np.zeros(len(shapes), np.float32),
         output=np.zeros(len(shapes), np.float32),
         output_bias=np.zeros((), np.float32),
     )
@@ -209,9 +210,8 @@ def _fit(
     network.filters[:] = random.normal(0, 0.1, network.filters.shape)
     network.filters[..., 0] += 1 / (_HASHES * np.sqrt(shapes))[:, None, None]
     network.filters[:] *= inside
-    network.filter_bias[:] = -0.3
     network.output[:] = 12 / len(shapes)
-    network.output_bias[...] = -3
+    network.output_bias[...] = -10
 
     order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
     for rate, example in zip(np.linspace(_LEARNING_RATE, 0, len(order)), order, strict=True):
@@ -222,17 +222,16 @@ def _fit(
         np.subtract.at(network.embeddings, windows, by_filter[:, None, None, None] * network.filters)
         network.embeddings[_PADDING] = 0
         network.filters[:] -= by_filter[:, None, None, None] * vectors * inside
-        network.filter_bias[:] -= by_filter
         network.output[:] -= step * pooled
         network.output_bias[...] -= step
     return network
 
 
 def _association(texts: Sequence[np.ndarray], marks: np.ndarray) -> np.ndarray:
-    """For each bucket, a cautious estimate of how much more often toxic texts have it than others do."""
+    """For each bucket, from 0 to 1: how far its toxic texts outnumber what chance could explain."""
     found = np.zeros((2, _PADDING + 1), np.float32)
     for text, mark in zip(texts, marks, strict=True):
         found[mark][text.ravel()] += 1
-    share = (marks.sum() + 1) / (len(marks) + 2)
-    toxic = (found[1] + 10 * share) / (found.sum(axis=0) + 10)
-    return np.maximum(toxic - share, 0) / (1 - share)
+    share, n_texts = float((marks.sum() + 1) / (len(marks) + 2)), found.sum(axis=0)
+    by_chance = n_texts * share + 2 * np.sqrt(n_texts * share * (1 - share))
+    return np.maximum(found[1] - by_chance, 0) / ((n_texts + 4) * (1 - share))
