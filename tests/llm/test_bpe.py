@@ -25,7 +25,7 @@ def packed(ids):
 
 
 def expected_ids(vocabulary, texts):
-    encoding = tiktoken.Encoding("test", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
+    encoding = tiktoken.Encoding("own", pat_str=vocabulary.pattern, mergeable_ranks=vocabulary.ranks, special_tokens={})
     return [packed(encoding.encode_ordinary(text or "")) for text in texts]
 
 

@@ -56,7 +56,8 @@ def test_expectation_maximisation_reaches_the_maximum_of_a_grid():
     likelihoods = np.random.default_rng(9).random((2, 100)) ** 4
     found = estimate_shares(likelihoods, np.array([30, 70]), np.full((2, 2), 0.5))
     grid = np.linspace(0, 1, 2001)[:, None]
-    best = [grid[np.log(grid * one + (1 - grid) * other).sum(axis=1).argmax(), 0] for one, other in np.hsplit(likelihoods, [30])]
+    logs = np.log(grid * likelihoods[0] + (1 - grid) * likelihoods[1])
+    best = [grid[words.sum(axis=1).argmax(), 0] for words in np.hsplit(logs, [30])]
     assert found[0] == pytest.approx(best, abs=0.002) and found.sum(axis=0) == pytest.approx([1, 1])
 
 
