@@ -21,6 +21,7 @@ from daybook.llm.text import (
     Words,
     character_ngrams,
     chunks,
+    in_small_batches,
     offsets_of,
     run_sums,
     whole_text,
@@ -76,7 +77,8 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"cell": (row << _BUCKET_BITS) + seen, "n": counts[seen]})
 
-    cells = labelled.mapInArrow(count_ngrams, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    by_task = in_small_batches(labelled).mapInArrow(count_ngrams, "cell long, n long")
+    cells = by_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), 1 << _BUCKET_BITS))
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     frequencies = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)

@@ -18,6 +18,7 @@ from daybook.llm.frames import spare_name
 
 CHUNK_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_BYTES = 64
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
@@ -28,6 +29,16 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """``rows``, with their session set to send Python a few chunks at a time, unless it has a limit of its own.
+
+    Spark's default is 64 MB, which an executor holds several times over for each of its tasks.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES)
+    return rows
+
+
 def with_text_columns(
     docs: DataFrame, compute: Callable[[pa.Array], Sequence], ddl: str, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
@@ -45,7 +56,7 @@ def with_text_columns(
 
     result = spare_name(docs)
     # Calling it nondeterministic stops the optimiser from running it once more for a filter on its result.
-    rows = docs.withColumn(result, F.arrow_udf(computed, schema).asNondeterministic()(whole_text()))
+    rows = in_small_batches(docs).withColumn(result, F.arrow_udf(computed, schema).asNondeterministic()(whole_text()))
     return rows.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
@@ -56,7 +67,8 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array
 
 def spans(sizes: np.ndarray, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Runs of consecutive rows whose ``sizes`` add up to about ``chunk_bytes``."""
-    chunk_of = np.cumsum(sizes + _ROW_BYTES, dtype=np.int64) // chunk_bytes
+    offsets = offsets_of(sizes + _ROW_BYTES)
+    chunk_of = offsets[:-1] * max(round(offsets[-1] / chunk_bytes), 1) // max(offsets[-1], 1)
     starts = np.flatnonzero(np.diff(chunk_of, prepend=-1)).tolist()
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 

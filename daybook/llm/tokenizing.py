@@ -13,12 +13,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from daybook.llm.text import CHUNK_BYTES, Words, join_runs, spans, whole_text
+from daybook.llm.text import CHUNK_BYTES, Words, in_small_batches, join_runs, spans, whole_text
 
 PIECE_DDL = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
 _ID_BYTES = 4
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 300_000
 # A plain word is a run of Latin-1 letters, and then perhaps of marks.
 _LETTERS = "".join(filter(str.isalpha, map(chr, (*range(0x80), *range(0xC0, 0x100)))))
 _MARKS = '.,;:!?#$%&*)"'
@@ -49,12 +49,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
         encoder, ending = None, _pack([end_id])
         for batch in batches:
             encoder = encoder or _Encoder(definition)
-            for span in spans(pc.binary_length(batch["text"]).to_numpy(), 4 * CHUNK_BYTES):
+            for span in spans(pc.binary_length(batch["text"]).to_numpy(), 2 * CHUNK_BYTES):
                 encoded = zip(batch["doc_id"][span].to_pylist(), encoder.encode(batch["text"][span]), strict=True)
                 rows = [row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + ending)]
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema)
 
-    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(cut, PIECE_DDL)
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return in_small_batches(texts).mapInArrow(cut, PIECE_DDL)
 
 
 class _Encoder(dict):
