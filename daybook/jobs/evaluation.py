@@ -31,8 +31,8 @@ def compare_extractors(
     extractors = (STRICT, Extractor("markless"), Extractor("tolerant", tolerant_vocabulary))
     quarantine(notes, output)
     parsed = (
-        extractor.parse(notes).selectExpr(f"{quote(extractor.kind)} AS extractor", "note_id", *USER_DAY, *METRICS, SCORE)
-        for extractor in extractors
+        each.parse(notes).selectExpr(f"{quote(each.kind)} AS extractor", "note_id", *USER_DAY, *METRICS, SCORE)
+        for each in extractors
     )
     rated = daily.rollup_with_ratings(reduce(DataFrame.union, parsed).distinct(), _DIARY)
     featured = daily.add_features(rated, _DIARY).selectExpr(*_DIARY, "date", *FEATURES, SCORE, dataset.split_name())
