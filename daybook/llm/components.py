@@ -1,14 +1,18 @@
 """Connected components by alternating star contractions.
 
 The method (Kiveris et al., "Connected Components in MapReduce and Beyond") never adds to the number of
-edges, and a long chain takes a logarithmic number of passes. The joins are salted, since the smallest
-node of a large component ends up as the parent of all the others.
+edges, and a long chain takes a logarithmic number of passes. Each task first contracts the edges that
+it holds, so no node has many parents in a shuffle, and the join for a parent's many children is salted.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import look_up, stage, with_summary
+from daybook.llm.frames import look_up, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,11 +20,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots themselves have no row. Null ids, loops and repeated links make no difference.
     """
-    ends = links.columns
-    pointing_down = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).where("node > root")
-    edges = stage(pointing_down.distinct(), "edges")
+    edges = stage(_join_parents(stage(links.toDF("node", "root").dropna(), "links")), "edges")
     while not _is_stars(edges):
-        edges = stage(_join_parents(stage(_skip_to_grandparents(edges), "edges")), "edges")
+        edges = stage(_join_parents(_skip_to_grandparents(edges)), "edges")
     return edges
 
 
@@ -32,12 +34,31 @@ def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
 
 def _join_parents(edges: DataFrame) -> DataFrame:
     """Point each node, and its other parents, at its smallest parent."""
-    summarised = with_summary(edges, "node", "root", F.min("root").alias("smallest"))
-    return summarised.selectExpr("if(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    by_parent = Window.partitionBy("node").orderBy("root")
+    return (
+        edges.mapInArrow(_contract, "node bigint, root bigint")
+        .withColumns({"smallest": F.min("root").over(by_parent), "previous": F.lag("root").over(by_parent)})
+        .where("root IS DISTINCT FROM previous")
+        .selectExpr("if(root = smallest, node, root) AS node", "smallest AS root")
+    )
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of edges as stars around the smallest node of each of its own components."""
+    for batch in batches:
+        ids, ends = np.unique([column.to_numpy() for column in batch.columns], return_inverse=True)
+        roots = np.arange(len(ids))
+        while (apart := np.not_equal(*roots[ends])).any():
+            lower, higher = np.sort(roots[ends[:, apart]], axis=0)
+            np.minimum.at(roots, higher, lower)
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+        children = roots != np.arange(len(ids))
+        yield pa.record_batch({"node": ids[children], "root": ids[roots[children]]})
 
 
 def _is_stars(edges: DataFrame) -> bool:
     """Whether no node has two parents, or a parent and a child."""
     roles = edges.selectExpr("stack(2, node, 1, 0, root, 0, 1) AS (id, as_child, as_parent)")
     counted = roles.groupBy("id").agg(F.expr("sum(as_child) + max(as_parent) AS n_roles"))
-    return counted.where("n_roles > 1").count() == 0
+    return counted.where("n_roles > 1").isEmpty()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.functions.sql import exprs
-from daybook.llm.frames import join_salted, look_up, salts_of, stage, with_summary
+from daybook.llm.frames import join_salted, salts_of, stage, with_summary
 from daybook.llm.minhash import MinHash, surviving
 from daybook.llm.text import offsets_of, spans
 from daybook.llm.verification import CELL_WEIGHT, WEIGHED_DDL, confirm
@@ -21,46 +21,52 @@ _TILE_ROWS_IN_A_GROUP = 50_000
 _PAIRS_AT_ONCE = 1 << 17
 
 
-def links_across_groups(sketches: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """Links that join the groups which some candidate pair with two different ``component_id`` would join.
+def links_across_groups(sketches: DataFrame, roots: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """Links that join those of the groups in ``roots`` which some candidate pair would join.
 
     One link between two groups is enough. So a surviving pair only names its two parcels, and an outsider
     that resembles all of a large group costs a row for each parcel of it, not for each member.
     """
-    members = _in_mixed_buckets(_bucket_members(sketches, minhash))
+    grouped = stage(_in_parcels(sketches, roots), "parcels")
     # In a crowd, such as the documents around one shared passage, most have too much of their own to
     # reach anyone. Finding that out takes linear time and spares all their pairs.
-    in_crowd = F.col("n_members") > _CROWD
-    crowd = members.where(in_crowd).select("doc_id", "component_id").distinct()
-    own = _own_shingles(texts.join(crowd, "doc_id"), minhash)
-    sketches = stage(_in_parcels(sketches).join(own, "doc_id", "left"), "parcels")
+    own = _own_shingles(texts.join(_crowd(_bucket_members(grouped, minhash)), "doc_id"), minhash)
     numerator, denominator = minhash.exact_threshold.as_integer_ratio()
-    aloof = sketches.where(f"(n_shingles - n_own) * {denominator} < n_shingles * {numerator}")
-    hopeful = members.join(aloof.selectExpr("doc_id AS id"), (F.col("doc_id") == F.col("id")) & in_crowd, "left_anti")
-    tiles = stage(_tiles(_in_mixed_buckets(hopeful.select("doc_id", "component_id", "bucket"))), "tiles")
-    by_parcel = texts.join(sketches.select("doc_id", "parcel"), "doc_id").selectExpr("parcel AS doc_id", "text")
-    return confirm(_surviving_parcels(tiles, sketches, minhash), by_parcel, minhash)
+    is_aloof = f"(n_shingles - coalesce(n_own, 0)) * {denominator} < n_shingles * {numerator} AS is_aloof"
+    judged = stage(grouped.join(own, "doc_id", "left").selectExpr("*", is_aloof), "own-shingles")
+    tiles = stage(_tiles(_bucket_members(judged, minhash, "is_aloof")), "tiles")
+    by_parcel = texts.join(grouped, "doc_id").selectExpr("parcel AS doc_id", "text", "component_id AS node")
+    return confirm(_surviving_parcels(tiles, judged, minhash), by_parcel, minhash)
+
+
+def _in_parcels(sketches: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each document's ``component_id``, and its ``parcel``: a part of that group of about a cell's weight."""
+    joined = sketches.join(roots.toDF("doc_id", "root"), "doc_id", "left")
+    grouped = joined.selectExpr("* EXCEPT (root)", "coalesce(root, doc_id) AS component_id")
+    n_parcels = f"ceil(weight / {CELL_WEIGHT})"
+    return with_summary(grouped, "component_id", "doc_id", F.sum("n_shingles").alias("weight")).selectExpr(
+        "* EXCEPT (weight)",
+        f"xxhash64(component_id, pmod(xxhash64(doc_id), {n_parcels})) AS parcel",
+        f"weight div {n_parcels} AS parcel_weight",
+    )
+
 
+def _bucket_members(sketches: DataFrame, minhash: MinHash, *carried: str) -> DataFrame:
+    names = ["doc_id", "component_id", *carried]
 
-def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     def list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.select(["doc_id", "component_id"]).take(np.repeat(np.arange(len(batch)), minhash.n_bands))
+            rows = batch.select(names).take(np.repeat(np.arange(len(batch)), minhash.n_bands))
             yield rows.append_column("bucket", pa.array(minhash.buckets(minhash.matrix(batch["signature"])).ravel()))
 
-    return stage(sketches.mapInArrow(list_buckets, "doc_id bigint, component_id bigint, bucket bigint"), "buckets")
+    return stage(sketches.mapInArrow(list_buckets, f"{sketches.select(names).schema.toDDL()}, bucket long"), "buckets")
 
 
-def _in_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with several groups, with ``n_members`` and the ``largest`` group's id and size."""
-    mixed = (
-        members.groupBy("bucket", "component_id")
-        .agg(F.count("*").alias("n"), salts_of("doc_id"))
-        .groupBy("bucket")
-        .agg(*exprs("sum(n) AS n_members", "max(struct(n, component_id)) AS largest", "bit_or(salt_bits) AS salt_bits"))
-        .where("n_members > largest.n")
-    )
-    return stage(join_salted(members, mixed, "bucket", "doc_id"), "mixed-buckets")
+def _crowd(members: DataFrame) -> DataFrame:
+    """The documents in any large bucket with several groups."""
+    is_crowded = F.expr(f"count(*) > {_CROWD} AND min(component_id) < max(component_id) AS is_crowded")
+    crowded = members.groupBy("bucket").agg(is_crowded, salts_of("doc_id")).where("is_crowded")
+    return join_salted(members, crowded, "bucket", "doc_id").select("doc_id", "component_id").dropDuplicates(["doc_id"])
 
 
 def _own_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -85,29 +91,33 @@ def _own_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return held.groupBy("doc_id").agg(F.count_if("is_own").alias("n_own"))
 
 
-def _in_parcels(sketches: DataFrame) -> DataFrame:
-    """Cut each group into parcels of about a cell's weight, each named by its smallest id."""
-    n_parcels = F.ceil(F.sum("n_shingles") / CELL_WEIGHT).alias("n_parcels")
-    parcel = Window.partitionBy("component_id", F.pmod(F.xxhash64("doc_id"), "n_parcels"))
-    narrow = with_summary(sketches.drop("signature"), "component_id", "doc_id", n_parcels).select(
-        "doc_id", F.min("doc_id").over(parcel).alias("parcel"), F.sum("n_shingles").over(parcel).alias("parcel_weight")
-    )
-    return sketches.join(narrow, "doc_id")
-
-
 def _tiles(members: DataFrame) -> DataFrame:
-    """For each mixed ``bucket``, the documents of the tile between its blocks ``low`` and ``high``.
+    """For each ``bucket`` with several groups, the documents of the tile between its blocks ``low`` and ``high``.
 
-    The largest group gets the last blocks, and tiles among those are left out.
+    A small bucket is one tile. A crowded one loses its aloof members; its largest group gets the last
+    blocks, and tiles among those are left out.
     """
-    is_inner, draw = "component_id = largest.component_id", "xxhash64(doc_id)"
-    n_inner, n_outer = f"ceil(largest.n / {_TILE_SIDE})", f"ceil((n_members - largest.n) / {_TILE_SIDE})"
-    return members.selectExpr(
-        "doc_id",
-        "bucket",
-        f"if({is_inner}, {n_outer} + pmod({draw}, {n_inner}), pmod({draw}, {n_outer})) AS block",
-        f"explode(sequence(0, {n_outer} - 1 + if({is_inner}, 0, {n_inner}))) AS partner",
-    ).selectExpr("doc_id", "bucket", "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    sizes = ("sum(n_all) AS n_all", "sum(n) - max(n) AS n_outer", "max(struct(n, component_id)) AS largest")
+    mixed = (
+        members.groupBy("bucket", "component_id")
+        .agg(*exprs("count(*) AS n_all", "count_if(NOT is_aloof) AS n"), salts_of("doc_id"))
+        .groupBy("bucket")
+        .agg(*exprs(*sizes, "count(*) AS n_groups", "bit_or(salt_bits) AS salt_bits"))
+        .where(f"if(n_all > {_CROWD}, n_outer > 0, n_groups > 1)")
+    )
+    is_inner, draw = f"n_all > {_CROWD} AND component_id = largest.component_id", "xxhash64(doc_id)"
+    inner_blocks, outer_blocks = f"ceil(largest.n / {_TILE_SIDE})", f"(n_outer div {_TILE_SIDE} + 1)"
+    return (
+        join_salted(members, mixed, "bucket", "doc_id")
+        .where(f"n_all <= {_CROWD} OR NOT is_aloof")
+        .selectExpr(
+            "doc_id",
+            "bucket",
+            f"if({is_inner}, {outer_blocks} + pmod({draw}, {inner_blocks}), pmod({draw}, {outer_blocks})) AS block",
+            f"explode(sequence(0, {outer_blocks} - 1 + if({is_inner}, 0, {inner_blocks}))) AS partner",
+        )
+        .selectExpr("doc_id", "bucket", "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    )
 
 
 def _surviving_parcels(tiles: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -130,9 +140,9 @@ def _surviving_parcels(tiles: DataFrame, sketches: DataFrame, minhash: MinHash)
         (weights, ids), (lighter, heavier) = parcels, np.divmod(np.unique(np.concatenate(found)), len(rows))
         return pa.table({"doc_id": ids[lighter], "other_id": ids[heavier], "weight": weights[lighter]})
 
-    n_groups = max(tiles.count() // _TILE_ROWS_IN_A_GROUP, 4 * task_count(sketches.sparkSession))
+    n_groups = max(tiles.count() // _TILE_ROWS_IN_A_GROUP, task_count(sketches.sparkSession))
     group = F.pmod(F.xxhash64(*tile), F.lit(n_groups))
-    filled = look_up(tiles, sketches, "doc_id", "bucket").withColumn("group", group)
+    filled = tiles.join(sketches.drop("is_aloof"), "doc_id").withColumn("group", group)
     return filled.groupBy("group").applyInArrow(test, WEIGHED_DDL).distinct()
 
 

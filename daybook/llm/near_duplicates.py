@@ -41,8 +41,9 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     firsts = (F.min(name).alias(name) for name in ("doc_id", "n_shingles", "signature"))
     distinct = stage(sketches.where(takes_part).groupBy("fingerprint").agg(*firsts, salts_of("doc_id")), "sets")
 
-    grouped = _in_components(distinct, _link(distinct.select("doc_id", "n_shingles", "signature"), texts, minhash))
-    by_set = grouped.select("fingerprint", "component_id", "salt_bits")
+    roots = _link(distinct.select("doc_id", "n_shingles", "signature"), texts, minhash).toDF("doc_id", "root")
+    grouped = distinct.join(roots, "doc_id", "left")
+    by_set = grouped.selectExpr("fingerprint", "coalesce(root, doc_id) AS component_id", "salt_bits")
     members = join_salted(sketches.where(takes_part), by_set, "fingerprint", "doc_id")
     loners = sketches.where(~takes_part).withColumn("component_id", F.col("doc_id"))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
@@ -65,9 +66,9 @@ def _link(distinct: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     ids = broadcast_if_few(sketches.select("doc_id"), sketches.count())
     texts = stage(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
 
-    roots = connected_components(confirm(prune(led, sketches, minhash), texts, minhash))
-    grouped = stage(_in_components(sketches, roots), "grouped-sketches")
-    return connected_components(roots.union(links_across_groups(grouped, texts, minhash)))
+    survivors = prune(led, sketches, minhash)
+    roots = connected_components(confirm(survivors, texts.selectExpr("*", "doc_id AS node"), minhash))
+    return connected_components(roots.union(links_across_groups(sketches, roots, texts, minhash)))
 
 
 def _pairs_with_leaders(sketches: DataFrame, minhash: MinHash) -> DataFrame:
@@ -98,8 +99,3 @@ def _pairs_with_leaders(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     leader = F.first("doc_id").over(Window.partitionBy("bucket").orderBy("lone_bands", "doc_id"))
     pairs = local.select("doc_id", F.coalesce("other_id", leader).alias("other_id"))
     return pairs.where("doc_id != other_id").distinct()
-
-
-def _in_components(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    joined = rows.join(roots.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return joined.withColumn("component_id", F.coalesce("root", "doc_id")).drop("root")

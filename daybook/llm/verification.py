@@ -2,13 +2,12 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from daybook.llm.frames import stage, with_summary
 from daybook.llm.minhash import MinHash, surviving
-from daybook.llm.text import offsets_of
 from daybook.runtime import task_count
 
 PAIR_DDL = "doc_id bigint, other_id bigint"
@@ -31,32 +30,37 @@ def prune(pairs: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
         kept = kept[surviving(minhash.matrix(rows["signature"]), *places[:, kept], fewest)]
         return pairs.select(_PAIR).append_column("weight", [sizes[0]]).take(kept)
 
-    return _in_cells(pairs.withColumn("weight", F.lit(minhash.n_bands)), sketches).applyInArrow(test, WEIGHED_DDL)
+    cell = F.pmod(F.xxhash64("doc_id"), _n_cells(pairs, F.lit(minhash.n_bands)))
+    return _in_cells(pairs.withColumn("cell", cell), sketches).applyInArrow(test, WEIGHED_DDL)
 
 
 def confirm(pairs: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs of ids under which ``texts`` has two whose full sets are similar enough."""
+    """Links between the ``node`` of two ids, for the pairs under which ``texts`` has two with similar full sets.
+
+    The pairs of one ``other_id`` stay in one cell unless they outweigh it.
+    """
 
     def test(pairs: pa.Table, rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("doc_id")
-        ids, counts = np.unique(rows["doc_id"].to_numpy(), return_counts=True)
-        linked = minhash.linked(rows["text"].combine_chunks(), offsets_of(counts), _places(pairs, ids))
-        return pairs.select(_PAIR).filter(linked)
+        ids, firsts = np.unique(rows["doc_id"].to_numpy(), return_index=True)
+        places = _places(pairs, ids)
+        linked = minhash.linked(rows["text"].combine_chunks(), np.append(firsts, len(rows)), places)
+        return pa.table(list(rows["node"].to_numpy()[firsts[places[:, linked]]]), _PAIR)
 
-    return _in_cells(stage(pairs, "surviving-pairs"), texts.select("doc_id", "text")).applyInArrow(test, PAIR_DDL)
+    pairs = stage(pairs, "surviving-pairs")
+    weighed = with_summary(pairs, "other_id", "doc_id", F.ceil(F.sum("weight") / CELL_WEIGHT).alias("n_parts"))
+    cell = F.pmod(F.xxhash64("other_id", F.pmod(F.hash("doc_id"), "n_parts")), _n_cells(pairs, F.col("weight")))
+    return _in_cells(weighed.withColumn("cell", cell), texts).applyInArrow(test, PAIR_DDL)
 
 
-def _in_cells(pairs: DataFrame, table: DataFrame) -> PandasCogroupedOps:
-    """The ``pairs`` in cells of bounded ``weight``, each with one copy of the rows of ``table`` that they name.
+def _n_cells(pairs: DataFrame, weight: Column) -> Column:
+    return F.lit(max((pairs.agg(F.sum(weight)).first()[0] or 0) // CELL_WEIGHT, task_count(pairs.sparkSession)))
 
-    The pairs of one ``other_id`` stay together unless they outweigh a cell.
-    """
-    n_cells = max((pairs.agg(F.sum("weight")).first()[0] or 0) // CELL_WEIGHT, 4 * task_count(pairs.sparkSession))
-    weighed = with_summary(pairs, "other_id", "doc_id", F.ceil(F.sum("weight") / CELL_WEIGHT).alias("n_parts"))
-    cell = F.pmod(F.xxhash64("other_id", F.pmod(F.hash("doc_id"), "n_parts")), F.lit(n_cells)).alias("cell")
-    dealt = stage(weighed.select(cell, *_PAIR), "cells")
-    needed = dealt.selectExpr("cell AS cell", "explode(array(doc_id, other_id)) AS doc_id").distinct()
-    return dealt.groupBy("cell").cogroup(needed.join(table, "doc_id").groupBy("cell"))
+
+def _in_cells(pairs: DataFrame, table: DataFrame) -> PandasCogroupedOps:
+    """The pairs of each ``cell``, with one copy of the rows of ``table`` that they name."""
+    needed = pairs.selectExpr("cell AS cell", "explode(array(doc_id, other_id)) AS doc_id").distinct()
+    return pairs.select("cell", *_PAIR).groupBy("cell").cogroup(needed.join(table, "doc_id").groupBy("cell"))
 
 
 def _places(pairs: pa.Table, ids: np.ndarray) -> np.ndarray:

@@ -32,11 +32,14 @@ def smallest_reachable(n_nodes, links):
     return roots
 
 
+def all_links(texts):
+    pairs = combinations(enumerate(map(shingles, texts)), 2)
+    return [(a, b) for (a, one), (b, other) in pairs if one and 4 * len(one & other) >= 3 * len(one | other)]
+
+
 def all_pairs_groups(texts):
-    sets = list(map(shingles, texts))
-    pairs = combinations(enumerate(sets), 2)
-    links = [(a, b) for (a, one), (b, other) in pairs if one and 4 * len(one & other) >= 3 * len(one | other)]
-    return [(n, len(sets[n]), root, n == root) for n, root in enumerate(smallest_reachable(len(sets), links))]
+    roots = smallest_reachable(len(texts), all_links(texts))
+    return [(n, len(shingles(texts[n])), root, n == root) for n, root in enumerate(roots)]
 
 
 def edited(text, n_edits, rng):
@@ -79,10 +82,9 @@ def test_tiles_alone_find_every_link(spark, monkeypatch):
     texts, minhash = list(dict.fromkeys(crowds())), MinHash()
     docs = documents(spark, texts)
     sketches = with_text_columns(docs, minhash.sketch, "n_shingles bigint, fingerprint binary, signature binary")
-    alone = sketches.selectExpr("doc_id", "n_shingles", "signature", "doc_id AS component_id")
-    found = {frozenset(link) for link in mixed_buckets.links_across_groups(alone, docs, minhash).collect()}
-    pairs = combinations(enumerate(map(shingles, texts)), 2)
-    assert found == {frozenset((a, b)) for (a, one), (b, other) in pairs if 4 * len(one & other) >= 3 * len(one | other)}
+    no_roots = small_table(spark, [], "node bigint, root bigint")
+    found = mixed_buckets.links_across_groups(sketches.drop("text", "fingerprint"), no_roots, docs, minhash)
+    assert sorted(tuple(sorted(link)) for link in found.collect()) == all_links(texts)
 
 
 def test_a_large_group_and_its_outsiders_are_confirmed_with_few_pairs(spark, monkeypatch):
