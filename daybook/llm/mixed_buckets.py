@@ -15,6 +15,7 @@ from daybook.llm.text import offsets_of, spans
 from daybook.llm.verification import CELL_WEIGHT, WEIGHED_DDL, confirm
 from daybook.runtime import task_count
 
+# A bucket with more members than this is crowded.
 _CROWD = 16
 _TILE_SIDE = 512
 _TILE_ROWS_IN_A_GROUP = 50_000
@@ -30,10 +31,10 @@ def links_across_groups(sketches: DataFrame, roots: DataFrame, texts: DataFrame,
     grouped = stage(_in_parcels(sketches, roots), "parcels")
     # In a crowd, such as the documents around one shared passage, most have too much of their own to
     # reach anyone. Finding that out takes linear time and spares all their pairs.
-    own = _own_shingles(texts.join(_crowd(_bucket_members(grouped, minhash)), "doc_id"), minhash)
+    shared = _shared_shingles(texts.join(_crowd(_bucket_members(grouped, minhash)), "doc_id"), minhash)
     numerator, denominator = minhash.exact_threshold.as_integer_ratio()
-    is_aloof = f"(n_shingles - coalesce(n_own, 0)) * {denominator} < n_shingles * {numerator} AS is_aloof"
-    judged = stage(grouped.join(own, "doc_id", "left").selectExpr("*", is_aloof), "own-shingles")
+    is_aloof = f"coalesce(n_shared * {denominator} < n_shingles * {numerator}, false) AS is_aloof"
+    judged = stage(grouped.join(shared, "doc_id", "left").selectExpr("*", is_aloof), "shared-shingles")
     tiles = stage(_tiles(_bucket_members(judged, minhash, "is_aloof")), "tiles")
     by_parcel = texts.join(grouped, "doc_id").selectExpr("parcel AS doc_id", "text", "component_id AS node")
     return confirm(_surviving_parcels(tiles, judged, minhash), by_parcel, minhash)
@@ -69,8 +70,8 @@ def _crowd(members: DataFrame) -> DataFrame:
     return join_salted(members, crowded, "bucket", "doc_id").select("doc_id", "component_id").dropDuplicates(["doc_id"])
 
 
-def _own_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each document, ``n_own``: how many of its shingles no other group among ``texts`` has.
+def _shared_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
+    """For each document, ``n_shared``: how many of its shingles another group among ``texts`` has too.
 
     A chunk of texts sends one row for each of its distinct shingles, so a common passage is no hot key.
     """
@@ -85,10 +86,10 @@ def _own_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     ddl = "shingle bigint, component_id_min bigint, component_id_max bigint, doc_id_list array<bigint>"
     everywhere = Window.partitionBy("shingle")
-    is_own = F.min("component_id_min").over(everywhere) == F.max("component_id_max").over(everywhere)
-    holders = texts.mapInArrow(list_holders, ddl).select("doc_id_list", is_own.alias("is_own"))
-    held = holders.select(F.explode("doc_id_list").alias("doc_id"), "is_own")
-    return held.groupBy("doc_id").agg(F.count_if("is_own").alias("n_own"))
+    is_shared = F.min("component_id_min").over(everywhere) < F.max("component_id_max").over(everywhere)
+    holders = texts.mapInArrow(list_holders, ddl).select("doc_id_list", is_shared.alias("is_shared"))
+    held = holders.select(F.explode("doc_id_list").alias("doc_id"), "is_shared")
+    return held.groupBy("doc_id").agg(F.count_if("is_shared").alias("n_shared"))
 
 
 def _tiles(members: DataFrame) -> DataFrame:
@@ -130,9 +131,9 @@ def _surviving_parcels(tiles: DataFrame, sketches: DataFrame, minhash: MinHash)
         signatures, found = minhash.matrix(rows["signature"]), []
         parcels, ranks = np.unique([column["parcel_weight"], column["parcel"]], axis=1, return_inverse=True)
         for pairs in _pairs_in_tiles(np.array([column[name] for name in tile]), column["block"]):
-            sizes, n_own = column["n_shingles"][pairs], column["n_own"][pairs]
+            sizes, n_shared = column["n_shingles"][pairs], column["n_shared"][pairs]
             # What a document has to itself within the crowd, one from outside may share.
-            most_shared = (sizes - n_own * (n_own >= 0).all(axis=0)).min(axis=0)
+            most_shared = np.where((n_shared >= 0).all(axis=0), np.minimum(n_shared, sizes), sizes).min(axis=0)
             apart = np.not_equal(*column["component_id"][pairs])
             pairs = pairs[:, apart & minhash.is_similar(most_shared, sizes.sum(axis=0))]
             lighter, heavier = np.sort(ranks[pairs[:, surviving(signatures, *pairs, fewest)]], axis=0)

@@ -83,7 +83,8 @@ def test_tiles_alone_find_every_link(spark, monkeypatch):
     docs = documents(spark, texts)
     sketches = with_text_columns(docs, minhash.sketch, "n_shingles bigint, fingerprint binary, signature binary")
     no_roots = small_table(spark, [], "node bigint, root bigint")
-    found = mixed_buckets.links_across_groups(sketches.drop("text", "fingerprint"), no_roots, docs, minhash)
+    partly_repeated = docs.union(docs.where("doc_id % 3 = 0"))
+    found = mixed_buckets.links_across_groups(sketches.drop("text", "fingerprint"), no_roots, partly_repeated, minhash)
     assert sorted(tuple(sorted(link)) for link in found.collect()) == all_links(texts)
 
 
