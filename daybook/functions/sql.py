@@ -46,7 +46,8 @@ def one_row_each(records: Iterable[Mapping[str, str]]) -> str:
 def let(result: str, **values: str) -> str:
     """``result`` with names for ``values``, each computed once. The optimiser would inline aliases into lambdas."""
     for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
+        # With [0] instead, Spark would work out the type of everything inside again for each row.
+        result = f"element_at(transform(array({value}), {name} -> {result}), 1)"
     return result
 
 
