@@ -11,7 +11,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.functions.sql import quote
+from daybook.functions.sql import let, quote
 from daybook.llm.frames import spare_name
 from daybook.llm.stop_words import STOP_WORDS
 
@@ -85,10 +85,11 @@ def compile_rules(rules: Sequence[Rule], stop_words: Iterable[str] | None = None
     failed = f"array_compact(array({', '.join([*failures, 'string(NULL)'])})) AS failed_rules"
     counted = f"struct({', '.join(f'bigint({count}) AS {name}' for name, count in counts.items())})"
     return F.expr(
-        _let(
+        let(
             f"struct({', '.join(f'counts.{name} AS {name}' for name in counts)}, {failed})",
             content="make_valid_utf8(coalesce(string(text), ''))",
-            words=f"regexp_extract_all(content, {quote(f'[^{_SPACE}]+')}, 0)",
+            words=f"array_remove(split(content, {quote(f'[{_SPACE}]')}), '')",
+            unusual="filter(words, word -> word < 'a' OR word >= '{')",
             lines=f"filter(split(content, '\\n'), line -> line RLIKE {quote(f'[^{_SPACE}]')})",
             counts=counted,
         )
@@ -96,7 +97,7 @@ def compile_rules(rules: Sequence[Rule], stop_words: Iterable[str] | None = None
 
 
 def _counts(stop_words: Iterable[str]) -> dict[str, str]:
-    """Each count in terms of the ``content``, its ``words`` and its ``lines``."""
+    """Each count from the ``content``, its ``lines``, its ``words`` and the ``unusual`` ones, not starting with a-z."""
     spellings = sorted({form + mark for word in stop_words for form in (word, word.title()) for mark in ("", ",", ".")})
     is_stop_word = f"item IN ({', '.join(map(quote, ['', *spellings]))})"
     return {
@@ -105,8 +106,8 @@ def _counts(stop_words: Iterable[str]) -> dict[str, str]:
         "n_symbols": "regexp_count(content, '[#*$%&|<>]')",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": _repeat_words(),
-        "n_letter_words": _matching("words", r"\p{L}"),
-        "n_capital_words": _matching("words", r"^\p{Lu}{2}\P{Ll}*+$"),
+        "n_letter_words": "size(words) - size(unusual) + " + _matching("unusual", r"\p{L}"),
+        "n_capital_words": _matching("unusual", r"^\p{Lu}{2}\P{Ll}*+$"),
         "n_stop_words": f"size(filter(words, item -> {is_stop_word}))",
         "n_lines": "size(lines)",
         "n_bullet_lines": _matching("lines", r"^\s*+[-*•‣◦]\s"),
@@ -115,16 +116,19 @@ def _counts(stop_words: Iterable[str]) -> dict[str, str]:
 
 
 def _repeat_words() -> str:
-    """Sorting the runs of three brings equal ones together, so a long text costs n log n and not n squared."""
-    places = "sequence(0, size(words) - 3)"
-    run = "struct(concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS run, place AS place)"
-    covered = "flatten(transform(twins, twin -> concat({}, {})))".format(
-        *(f"sequence(runs[{rank}].place, runs[{rank}].place + 2)" for rank in ("twin", "twin + 1"))
-    )
-    count = _let(
-        f"size(array_distinct({covered}))",
-        runs=f"sort_array(transform({places}, place -> {run}))",
-        twins=f"filter({places}, rank -> runs[rank].run = get(runs, rank + 1).run)",
+    """Sorting brings equal runs of three together, so a long text costs n log n and not n squared.
+
+    Each run is first a number, with its hash above its place. Only those that share a hash are spelled out.
+    """
+    numbered = "shiftleft(bigint(hash(words[place], words[place + 1], words[place + 2])), 31) + place"
+    shares_hash = " OR ".join(f"shiftright(number ^ get(sorted, rank {side} 1), 31) = 0" for side in "-+")
+    spelled = "struct(array_join(slice(words, place + 1, 3), ' ') AS words, place AS place)"
+    count = let(
+        "size(array_distinct(flatten(transform(repeated, run -> sequence(run.place, run.place + 2)))))",
+        sorted=f"sort_array(transform(sequence(0, size(words) - 3), place -> {numbered}))",
+        places=f"transform(filter(sorted, (number, rank) -> {shares_hash}), number -> int(number & {2**31 - 1}))",
+        runs=f"sort_array(transform(places, place -> {spelled}))",
+        repeated="filter(runs, (run, rank) -> run.words IN (get(runs, rank - 1).words, get(runs, rank + 1).words))",
     )
     return f"if(size(words) < 4, 0, {count})"
 
@@ -136,10 +140,3 @@ def _matching(items: str, pattern: str) -> str:
 def _passes(rule: Rule, measure: str) -> str:
     bounds = ((">=", rule.at_least), ("<=", rule.at_most))
     return " AND ".join(f"{measure} {sign} double('{bound}')" for sign, bound in bounds if bound is not None) or "true"
-
-
-def _let(result: str, **values: str) -> str:
-    """``result`` with names for ``values``, each computed once. The optimiser would inline aliases into lambdas."""
-    for name, value in reversed(values.items()):
-        result = f"transform(array({value}), {name} -> {result})[0]"
-    return result

@@ -83,6 +83,6 @@ def test_any_rows(spark):
     assert_adds_columns_to_any_rows(spark, apply_quality_rules, ["n_words", "failed_rules", "kept"])
 
 
-def test_the_plan_splits_each_text_once_without_python_or_a_shuffle(spark, small_data_dir):
+def test_the_plan_splits_once_into_words_and_once_into_lines_without_python_or_a_shuffle(spark, small_data_dir):
     plan = plan_of(apply_quality_rules(spark.read.parquet(f"{small_data_dir}/documents.parquet")))
-    assert plan.count("split(") == 1 and not any(node in plan for node in ("Python", "Exchange", "Generate"))
+    assert plan.count("split(") == 2 and not any(node in plan for node in ("Python", "Exchange", "Generate"))
