@@ -49,7 +49,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
         encoder, ending = None, _pack([end_id])
         for batch in batches:
             encoder = encoder or _Encoder(definition)
-            for span in spans(pc.binary_length(batch["text"]).to_numpy(), 2 * CHUNK_BYTES):
+            for span in spans(pc.binary_length(batch["text"]).to_numpy(), 4 * CHUNK_BYTES):
                 encoded = zip(batch["doc_id"][span].to_pylist(), encoder.encode(batch["text"][span]), strict=True)
                 rows = [row for doc_id, ids in encoded for row in pieces_of(doc_id, ids + ending)]
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema)
@@ -84,15 +84,15 @@ class _Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         """Normalising and splitting take two thirds of the tokenizer's time, and are trivial for a plain word."""
         plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
-            ids = self._text(word)
-        elif plain[2]:
-            ids = self[plain[1]] + self[plain[2]]
-        elif not word.islower():
-            ids = self[word.lower()]
-        else:
+        if plain and plain[2]:
+            return self[plain[1]] + self[plain[2]]
+        if plain and not word.islower():
+            return self[word.lower()]
+        if plain:
             tokens = self._model.tokenize(word if word.isascii() else word.translate(self._alphabet))
             ids = _pack([token.id for token in tokens])
+        else:
+            ids = self._text(word)
         self[word] = ids
         return ids
 
