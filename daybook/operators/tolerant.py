@@ -45,7 +45,7 @@ _GRAMMAR = (
     # A wish runs to the end of its sentence, and so does a question from its question word.
     (r"W|Q(?=[^;/?]{0,99}+\?)|\G(?!^)(?<!\?)[^;/]", "x"),
     # Without a question word, it is the last statement that is asked about.
-    (r"[KUT](?=[^KUT;/?]*+(?:(?<=[#n])U[^KUT;/?]*+)?\?)|\G(?!^)[^;/?]", "x"),
+    (r"[KUT](?=(?:[^KUT;/?,&]*+(?<=[#n])U)?[^KUT;/?]*+\?)|\G(?!^)[^;/?]", "x"),
     # "Not much sleep", "didn't sleep well" and "no coffee, only one cup" deny nothing.
     (r"N(?=[_v]*+(?:d|[KU]++(?:[_v]*+d|,?o[_v]*+[#nah])))", "_"),
     # A negation runs along a list, up to a habit with an amount. A comma continues only a list that "or" ends.
