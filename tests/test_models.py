@@ -64,7 +64,8 @@ def logistic_optimum(train, test, target):
     classes, codes = np.unique(train[target], return_inverse=True)
     centre, scale = train[COLUMNS].mean(), train[COLUMNS].std() + 1
     x, x_test = (np.c_[np.ones(len(days)), (days[COLUMNS] - centre) / scale] for days in (train, test))
-    penalty = np.tile(np.r_[1e-9, 1 / scale**2], len(classes))
+    penalty = np.tile(np.r_[0, 1 / scale**2], len(classes))
+    damped = np.where(penalty, penalty, 1e-9)
     free = slice(x.shape[1] if len(classes) == 2 else 0, None)
     weights = np.zeros(len(penalty))
 
@@ -77,7 +78,7 @@ def logistic_optimum(train, test, target):
         gradient = ((p - np.eye(len(classes))[codes]).T @ x).ravel() + penalty * weights
         every = range(len(classes))
         blocks = [[(x.T * p[:, a] * ((a == b) - p[:, b])) @ x for b in every] for a in every]
-        step = np.linalg.solve((np.block(blocks) + np.diag(penalty))[free, free], gradient[free])
+        step = np.linalg.solve((np.block(blocks) + np.diag(damped))[free, free], gradient[free])
         distance = math.sqrt(abs(step @ gradient[free]))
         weights[free] -= step / (1 + distance)
         if distance < 1e-6:
