@@ -4,13 +4,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from daybook.columns import METRICS, SUMMED_IN_NOTE
+from daybook.functions import matching
 from daybook.functions.dates import ISO
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
-from daybook.operators.notes import with_date, with_metrics
+from daybook.operators.notes import with_date, with_metrics, with_text
 from daybook.operators.tolerant import with_meant_metrics
 
 KINDS = ("strict", "markless", "tolerant")
 
+# These metrics are 0 in a note that does not state them; the others are null.
+_ZERO_UNLESS_STATED = (*SUMMED_IN_NOTE, "junk_food")
+
 
 @dataclass(frozen=True)
 class Extractor:
@@ -26,15 +31,27 @@ class Extractor:
         if self.kind not in KINDS:
             raise ValueError(f"unknown kind of extraction {self.kind!r}; choose from {', '.join(KINDS)}")
 
+    def with_date(self, notes: DataFrame) -> DataFrame:
+        """Add ``date`` and ``date_status`` from each row's ``note_date``."""
+        return with_date(notes, self.date_layout)
+
     def with_metrics(self, notes: DataFrame) -> DataFrame:
         """Add the eight metrics of each row's ``note``, without a shuffle."""
         if self.kind == "tolerant":
             return with_meant_metrics(notes, self.vocabulary)
         return with_metrics(notes, self.vocabulary, keep_thai_marks=self.kind == "strict")
 
+    def with_outcome(self, notes: DataFrame) -> DataFrame:
+        """Add ``parsed``: whether anything is read from each row's ``note``."""
+        if self.kind == "tolerant":
+            stated = (f"{name} > 0" if name in _ZERO_UNLESS_STATED else f"{name} IS NOT NULL" for name in METRICS)
+            return self.with_metrics(notes).selectExpr("*", f"{' OR '.join(stated)} AS parsed").drop(*METRICS)
+        texts = with_text(notes, keep_thai_marks=self.kind == "strict")
+        return texts.selectExpr("* EXCEPT (text)", f"{matching.yields_anything('text', self.vocabulary)} AS parsed")
+
     def parse(self, notes: DataFrame) -> DataFrame:
         """Add the date and the metrics to every row of a note log."""
-        return self.with_metrics(with_date(notes, self.date_layout))
+        return self.with_metrics(self.with_date(notes))
 
 
 STRICT = Extractor()

@@ -6,8 +6,6 @@ from daybook.columns import DAYS_DDL, METRICS, ROLLING_METRICS, USER, USER_DAY
 from daybook.jobs.corrections import ParsedNotes
 from daybook.operators import daily, insights
 from daybook.operators.edits import edited_versions, first_versions
-from daybook.operators.extractors import Extractor
-from daybook.operators.notes import parse_notes
 from daybook.runtime import checkpoint
 from daybook.sources.stored import UpsertTable
 from daybook.streaming.job import StreamJob
@@ -25,7 +23,7 @@ class DailyRollupStream(StreamJob):
         self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY, found_by=USER)
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        return parse_notes(notes, self.vocabulary).select(*USER_DAY, *METRICS)
+        return self.extractor.parse(notes).select(*USER_DAY, *METRICS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = checkpoint(daily.rollup(rows))
@@ -65,7 +63,7 @@ class WeeklyReportStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
         super().__init__(spark, folder, **settings)
         ddl = "user_id bigint, first_date date, last_date date, report string"
-        self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", Extractor(vocabulary=self.vocabulary))
+        self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", self.extractor)
         self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY, found_by=USER)
         self.reports = UpsertTable(spark, f"{folder}/reports", ddl, USER)
 

@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.columns import METRICS, METRICS_DDL, USER
-from daybook.functions import matching
 from daybook.functions.sql import exprs
 from daybook.jobs.csv_diaries import REJECTED_DDL
 from daybook.operators import daily, insights, uploads, wearables
-from daybook.operators.notes import parse_notes, with_date, with_metrics, with_text
 from daybook.runtime import cached
 from daybook.sources.stored import AppendTable, UpsertTable
 from daybook.sources.tables import SCHEMAS
@@ -27,12 +25,12 @@ class ParsedNoteStream(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", undated, "received_at")
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        return with_date(notes)
+        return self.extractor.with_date(notes)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         period = Period.of(rows, "received_at")
         append_unseen(self.quarantine, rows.where("date IS NULL"), batch, "note_id", period)
-        parsed = with_metrics(rows.where("date IS NOT NULL"), self.vocabulary)
+        parsed = self.extractor.with_metrics(rows.where("date IS NOT NULL"))
         narrow = parsed.select("note_id", "user_id", "date", "received_at", *METRICS)
         append_unseen(self.notes, narrow, batch, "note_id", period)
 
@@ -51,8 +49,7 @@ class ArrivalMonitor(StreamJob):
         self.hours = UpsertTable(spark, f"{folder}/hours", f"hour_start timestamp_ntz, {counts}", ["hour_start"])
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        parsed = matching.yields_anything("text", self.vocabulary)
-        outcomes = with_text(with_date(notes)).selectExpr("*", f"{parsed} AS parsed")
+        outcomes = self.extractor.with_outcome(self.extractor.with_date(notes))
         counts = outcomes.groupBy(F.window("received_at", "1 hour")).agg(
             *exprs(
                 "count(*) AS n_rows",
@@ -92,7 +89,7 @@ class WorkoutHeartRates(StreamJob):
         self.pairs = AppendTable(spark, f"{folder}/pairs", pair)
 
     def prepare(self, notes: DataFrame, readings: DataFrame) -> DataFrame:
-        workouts = wearables.workout_notes(parse_notes(notes, self.vocabulary), self.limits)
+        workouts = wearables.workout_notes(self.extractor.parse(notes), self.limits)
         pulses = readings.where("heart_rate > 0")
         return workouts.selectExpr("struct(note_id, user_id, received_at, exercise_min) AS workout").unionByName(
             pulses.selectExpr("struct(reading_id, user_id, measured_at, heart_rate) AS reading"),
@@ -131,12 +128,12 @@ class CsvInbox(StreamJob):
         self.rejected = AppendTable(spark, f"{folder}/rejected", REJECTED_DDL)
 
     def prepare(self, files: DataFrame) -> DataFrame:
-        return uploads.check_files(files)
+        return uploads.check_files(files, self.extractor.date_layout)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows) as checked:
             self.rejected.write(uploads.rejected_files(checked), batch)
-            days = daily.rollup(with_metrics(uploads.file_records(checked), self.vocabulary), uploads.FILE)
+            days = daily.rollup(self.extractor.with_metrics(uploads.file_records(checked)), uploads.FILE)
             features = daily.add_features(days, uploads.FILE, self.limits)
             reports = insights.weekly_reports(features, uploads.FILE, limits=self.limits)
             candidates = reports.selectExpr("user_id", "struct(uploaded_at, file_id, last_date, report) AS newest")

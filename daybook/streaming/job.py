@@ -8,8 +8,8 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.limits import DEFAULT_LIMITS, Limits
+from daybook.operators.extractors import STRICT, Extractor
 from daybook.sources.deliveries import DEFAULT_DELIVERIES, deliveries
 from daybook.sources.stored import AppendTable
 from daybook.sources.tables import SCHEMAS, read_table
@@ -30,12 +30,12 @@ class StreamJob(ABC):
     needs_arrival_order = False
 
     def __init__(
-        self, spark: SparkSession, folder: str, *, limits: Limits = DEFAULT_LIMITS, vocabulary: Vocabulary = BUILT_IN
+        self, spark: SparkSession, folder: str, *, limits: Limits = DEFAULT_LIMITS, extractor: Extractor = STRICT
     ) -> None:
         self.spark = spark
         self.folder = folder
         self.limits = limits
-        self.vocabulary = vocabulary
+        self.extractor = extractor
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:

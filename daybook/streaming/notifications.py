@@ -12,7 +12,6 @@ from daybook.columns import USER, USER_DAY
 from daybook.functions.sql import exprs
 from daybook.operators import alerts, daily
 from daybook.operators.goals import with_goals
-from daybook.operators.notes import parse_notes
 from daybook.runtime import cached, checkpoint
 from daybook.sources.deliveries import DEFAULT_DELIVERIES
 from daybook.sources.stored import AppendTable, UpsertTable
@@ -43,7 +42,7 @@ class CoffeeAlerts(StreamJob):
         self._goals = goals
 
     def prepare(self, notes: DataFrame) -> DataFrame:
-        return parse_notes(notes, self.vocabulary).select(*USER_DAY, "note_id", "received_at", "coffee_cups")
+        return self.extractor.parse(notes).select(*USER_DAY, "note_id", "received_at", "coffee_cups")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         with cached(rows.where("date IS NOT NULL AND coffee_cups > 0")) as coffees:
@@ -98,7 +97,7 @@ class WarningNotifications(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         # A straggler from a day that is already checked joins the first open day.
         received_on = f"greatest(date(received_at), DATE '{_first_open_day(self.known)}') AS received_on"
-        arrived = daily.rollup(parse_notes(rows.selectExpr("*", received_on), self.vocabulary), (*USER, "received_on"))
+        arrived = daily.rollup(self.extractor.parse(rows.selectExpr("*", received_on)), (*USER, "received_on"))
         newest = _newest_arrival(self.arrivals.write(arrived, batch))
         if newest and newest > dt.date.min:
             self.check_through(newest - _ONE_DAY)

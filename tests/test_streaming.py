@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from daybook.functions.vocabulary import BUILT_IN, Term
 from daybook.limits import Limits
+from daybook.operators.extractors import Extractor
 from daybook.plans import days_sql, streams_sql
 from daybook.sources import stored
 from daybook.sources.tables import read_table
@@ -16,7 +17,18 @@ from daybook.streaming.diaries import DailyRollupStream, LatestFeatureStream, We
 from daybook.streaming.intake import ArrivalMonitor, CsvInbox, ParsedNoteStream, WorkoutHeartRates
 from daybook.streaming.job import watch_table
 from daybook.streaming.notifications import CoffeeAlerts, WarningNotifications
-from tests.support import assert_matches_sql, connect, day, edit, goal, moment, note, stop_before_finishing, table
+from tests.support import (
+    assert_matches_sql,
+    connect,
+    day,
+    edit,
+    goal,
+    moment,
+    note,
+    stop_before_finishing,
+    table,
+    upload,
+)
 
 N_DELIVERIES = 4
 
@@ -161,8 +173,8 @@ def test_a_day_is_only_judged_once_it_is_over(spark, folder):
 
 
 def test_a_running_stream_applies_its_own_limits_and_vocabulary(spark, folder):
-    vocabulary = BUILT_IN.extended([Term("exercise", "rowing")])
-    job = LatestFeatureStream(spark, folder, limits=Limits(exercise_min=10), vocabulary=vocabulary)
+    extractor = Extractor(vocabulary=BUILT_IN.extended([Term("exercise", "rowing")]))
+    job = LatestFeatureStream(spark, folder, limits=Limits(exercise_min=10), extractor=extractor)
     inbox = Path(f"{folder}-inbox")
     inbox.mkdir()
     query = job.start(watch_table(spark, str(inbox), "diary_notes", max_files=1), every="100 milliseconds")
@@ -179,3 +191,52 @@ def test_starting_a_stream_leaves_the_session_as_it_was(spark, folder):
     before = spark.conf.getAll
     deliver(ArrivalMonitor(spark, folder), [note(1, 0, "a")])
     assert spark.conf.getAll == before
+
+
+TOLERANT_DAY_FIRST = Extractor("tolerant", date_layout="day_first")
+
+
+def day_first_note(note_id, offset, text):
+    return note(note_id, offset, text, note_date=f"{day(offset):%d/%m/%Y}")
+
+
+@pytest.mark.parametrize(
+    ("job_type", "expected"),
+    [
+        (ParsedNoteStream, {"date": day(1), "steps": 8000}),
+        (DailyRollupStream, {"date": day(1), "steps": 8000}),
+        (LatestFeatureStream, {"last_date": day(1), "steps_roll7_mean": 8000}),
+        (WeeklyReportStream, {"last_date": day(1)}),
+    ],
+)
+def test_streams_read_notes_with_their_extractor(spark, folder, job_type, expected):
+    job = job_type(spark, folder, extractor=TOLERANT_DAY_FIRST)
+    deliver(job, [day_first_note(1, 1, "8000 steps")], *([] for _ in job.inputs[1:]))
+    assert [row.asDict() for row in job.result().select(*expected).collect()] == [expected]
+
+
+@pytest.mark.parametrize(("kind", "n_unparsed"), [("tolerant", 1), ("strict", 2), ("markless", 3)])
+def test_the_monitor_counts_what_its_extractor_cannot_read(spark, folder, kind, n_unparsed):
+    job = ArrivalMonitor(spark, folder, extractor=Extractor(kind, date_layout="day_first"))
+    texts = ["sleep 7 h", "น้ำ 900 ml", "8000 steps", "a quiet day"]
+    deliver(job, [day_first_note(note_id, 1, text) for note_id, text in enumerate(texts)])
+    assert job.result().select("n_rows", "n_undated", "n_unparsed").collect() == [(4, 0, n_unparsed)]
+
+
+def test_alerts_and_notifications_read_notes_with_their_extractor(spark, folder):
+    notes = [day_first_note(offset, offset, "five hours of sleep, nine cups of coffee") for offset in range(2)]
+    coffee = CoffeeAlerts(spark, f"{folder}/coffee", table(spark, "user_goals", []), extractor=TOLERANT_DAY_FIRST)
+    warnings = WarningNotifications(spark, f"{folder}/warnings", extractor=TOLERANT_DAY_FIRST)
+    for job in (coffee, warnings):
+        deliver(job, notes)
+    warnings.check_through(day(1))
+    assert sorted(coffee.result().select("date", "cups_so_far").collect()) == [(day(0), 9), (day(1), 9)]
+    assert warnings.result().collect() == [(1, day(1), "warn_short_sleep", day(1))]
+
+
+def test_the_inbox_works_out_the_dates_of_each_file(spark, folder):
+    job = CsvInbox(spark, folder, extractor=Extractor(date_layout="guess"))
+    late_in_the_month = day(0).replace(day=28)
+    texts = [f"date,note\n{late_in_the_month:{layout}},sleep 7 h\n" for layout in ("%d/%m/%Y", "%m/%d/%Y")]
+    deliver(job, [upload(number, text, user_id=number) for number, text in enumerate(texts)])
+    assert job.result().select("n_rejected", "last_date").collect() == [(0, late_in_the_month)] * 2
