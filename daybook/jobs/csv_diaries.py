@@ -44,10 +44,7 @@ def report_files(
         features = checkpoint(_features(checked, limits, extractor))
     write_csv(daily.feature_table(features, _DIARY), output, "daily_features")
     write_csv(daily.feature_table(daily.last_n_days(features, daily.PREVIEW_DAYS, _DIARY), _DIARY), output, "preview")
-    reports = insights.weekly_reports(features, _DIARY, window_days, limits).select(*_DIARY, "report")
-    summary = daily.latest_features(features, _DIARY).join(reports, _DIARY)
-    columns = [*_DIARY, "n_days", "last_date", "streak_exercise", "sleep_deficit_7d", "report"]
-    return write_table(summary.select(*columns), output, "reports")
+    return write_table(insights.diary_summaries(features, _DIARY, window_days, limits), output, "reports")
 
 
 def report_spreadsheets(

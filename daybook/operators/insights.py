@@ -97,6 +97,17 @@ def weekly_reports(
     return add_report(stats, limits).select(*keys, "first_date", "last_date", "report")
 
 
+def diary_summaries(
+    features: DataFrame, keys: Keys = USER, n_days: int = REPORT_DAYS, limits: Limits = DEFAULT_LIMITS
+) -> DataFrame:
+    """One report per diary, with the length of the whole diary and its newest streak and sleep deficit."""
+    newest = {"diary_days": "max(day_index) + 1L", "streak_exercise": "max_by(streak_exercise, date)"}
+    stats = _window_stats(daily.last_n_days(features, n_days, keys), keys, limits, **newest)
+    return add_report(stats, limits).selectExpr(
+        *keys, "diary_days AS n_days", "last_date", "streak_exercise", "latest_deficit AS sleep_deficit_7d", "report"
+    )
+
+
 def markless_reports(notes: DataFrame) -> DataFrame:
     """Each person's report when Thai marks are lost, and whether that changes it.
 
@@ -167,7 +178,7 @@ def _day_counts(limits: Limits) -> dict[str, str]:
     }
 
 
-def _window_stats(window: DataFrame, keys: Keys, limits: Limits) -> DataFrame:
+def _window_stats(window: DataFrame, keys: Keys, limits: Limits, **further: str) -> DataFrame:
     aggregates = {
         "n_days": "count(*)",
         "first_date": "min(date)",
@@ -176,6 +187,7 @@ def _window_stats(window: DataFrame, keys: Keys, limits: Limits) -> DataFrame:
         "short_sleep_pairs": "count_if(short_sleep_pair)",
         **_day_counts(limits),
         "latest_deficit": "max_by(sleep_deficit_7d, date)",
+        **further,
     }
     marked = mark_short_sleep_pairs(window, keys, limits)
     return marked.groupBy(*keys).agg(*exprs(*(f"{aggregate} AS {name}" for name, aggregate in aggregates.items())))

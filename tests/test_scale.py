@@ -53,6 +53,11 @@ def test_notes_are_scanned_once_and_reduced_to_days_before_they_meet_by_person(s
     assert plan.count("FileScan") == 1 and "Python" not in plan
 
 
+def test_a_diary_is_summarised_without_a_join(spark, small_data_dir, plan_of):
+    plan = plan_of(insights.diary_summaries(daily.daily_features(read_notes(spark, small_data_dir))))
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_the_whole_report_needs_one_sort(spark, small_data_dir, plan_of):
     assert plan_of(steps.insight_report(spark, small_data_dir)).count("- Sort ") == 1
 
