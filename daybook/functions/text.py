@@ -1,5 +1,7 @@
 """Normalisation of Thai and English note text."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,13 +15,13 @@ WHITE_SPACE = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
 THAI_CHARACTER = r"[\u0E01-\u0E4E]"
 WORD_CHARACTER = rf"[\p{{L}}{THAI_MARKS}]"
 
+# The first four planes hold every letter and number.
+_CHARACTERS = "".join(map(chr, range(0x40000)))
+_ALPHANUMERIC = "".join(f"{run[0]}-{run[-1]}" for run in re.findall(r"[^\W_]+", _CHARACTERS))
+
 # The lower case of sigma depends on its neighbours, and that of the dotted I is two characters.
 _SIGMA, _DOTTED_I = "Σ", "İ"
-_CAPITALS = "".join(
-    character
-    for character in map(chr, range(0x20000))
-    if character.lower() != character and character not in (_SIGMA, _DOTTED_I)
-)
+_CAPITALS = "".join(letter for letter in _CHARACTERS if letter.lower() != letter and letter not in (_SIGMA, _DOTTED_I))
 
 
 def strip_white_space(note: Column) -> Column:
@@ -39,7 +41,7 @@ def ascii_digits(text: Column) -> Column:
 
 def strip_symbols(text: Column) -> Column:
     """A space for each character that is not a letter, number, Thai mark, kept symbol or white space."""
-    return F.regexp_replace(text, rf"[\P{{L}}&&[^\p{{N}}{THAI_MARKS}{KEPT_SYMBOLS}{WHITE_SPACE}]]", " ")
+    return F.regexp_replace(text, _symbol(THAI_MARKS + WHITE_SPACE), " ")
 
 
 def collapse_white_space(text: Column) -> Column:
@@ -50,7 +52,7 @@ def collapse_white_space(text: Column) -> Column:
 def blank_symbols(text: Column, keep_thai_marks: bool = True) -> Column:
     """``strip_symbols`` and ``collapse_white_space`` in one pass."""
     marks = THAI_MARKS if keep_thai_marks else ""
-    return F.regexp_replace(text, rf"[\P{{L}}&&[^\p{{N}}{marks}{KEPT_SYMBOLS}]]+", " ")
+    return F.regexp_replace(text, f"{_symbol(marks)}+", " ")
 
 
 def searchable(note: Column, keep_thai_marks: bool = True) -> Column:
@@ -91,3 +93,11 @@ def lower_and_translate(text: Column, characters: str, replacements: str) -> Col
     irregular = text.contains(_SIGMA) | text.contains(_DOTTED_I)
     regular = F.when(irregular, F.lower(text)).otherwise(text)
     return F.translate(regular, characters + _CAPITALS, replacements + _CAPITALS.lower())
+
+
+def _symbol(also_kept: str) -> str:
+    """The regex class of what is not a letter, a number, a kept symbol or ``also_kept``.
+
+    The JVM's Unicode tables can be older than Python's, which decide for the characters that it does not know.
+    """
+    return rf"[\P{{L}}&&[^\p{{N}}{KEPT_SYMBOLS}{also_kept}]&&[\P{{Cn}}[^{_ALPHANUMERIC}]]]"

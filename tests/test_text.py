@@ -3,7 +3,7 @@
 import random
 import sys
 import unicodedata
-from itertools import groupby
+from itertools import batched, groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +61,12 @@ def test_every_cased_character_is_lowered(spark):
     assert applied(spark, text.lower_case, [capitals, regular]) == [capitals.lower(), regular.lower()]
 
 
+def test_every_letter_and_number_is_kept_however_new(spark):
+    characters = (chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code <= 0xDFFF)
+    notes = ["".join(run) for run in batched(characters, 4096)]
+    assert applied(spark, text.normalize, notes) == [character_by_character(note, THAI_MARKS) for note in notes]
+
+
 def test_single_steps_add_up_to_the_whole(spark):
     def step_by_step(note):
         folded = text.ascii_digits(text.lower_case(text.strip_white_space(note)))
