@@ -4,8 +4,9 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 RECORD_END = b"\r\n\r\n"
 MAX_MEMBER_BYTES = 1 << 30
@@ -14,6 +15,7 @@ _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
 _VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_FIELD_LINES = re.compile(rb"(?:(?:[^\s:]++:|[ \t]).*+\n)*+")
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII)
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
@@ -39,6 +41,14 @@ class Gap:
     reason: str
 
 
+class _Found(NamedTuple):
+    """The entries up to ``end``, and the fault of the bytes that follow, if that is known already."""
+
+    entries: list[Record | Gap]
+    end: int
+    fault: str | None = None
+
+
 class _FailedCheck(Exception):
     pass
 
@@ -65,13 +75,16 @@ def salvage(archive: bytes, inside_member: bool = False) -> Iterator[Record | Ga
     After a failed check the search goes on from the next byte, and not from where the record claims to
     end, so a wrong length cannot swallow its successors. The price is that an archive nested in a
     damaged plain record is taken for records of its own.
+
+    A gzip member that is cut off, such as a broken download of a file compressed as a whole, gives the
+    records that it holds in full. One that is corrupt gives none, since no digest covers their headers.
     """
     starts = _VERSION_LINE if inside_member else _POSSIBLE_START
     position, gap_start, reason = 0, 0, None
     while position < len(archive):
         zipped = not inside_member and archive.startswith(_GZIP_MAGIC, position)
         try:
-            entries, end = _member_at(archive, position) if zipped else _record_at(archive, position)
+            entries, end, fault = _member_at(archive, position) if zipped else _record_at(archive, position)
         except _FailedCheck as failure:
             reason = reason or str(failure)
             found = starts.search(archive, position + 1)
@@ -80,18 +93,18 @@ def salvage(archive: bytes, inside_member: bool = False) -> Iterator[Record | Ga
         if reason:
             yield Gap(gap_start, position - gap_start, reason)
         yield from entries
-        position, gap_start, reason = end, end, None
+        position, gap_start, reason = end, end, fault
     if reason:
         yield Gap(gap_start, position - gap_start, reason)
 
 
-def _member_at(archive: bytes, start: int) -> tuple[list[Record | Gap], int]:
+def _member_at(archive: bytes, start: int) -> _Found:
     """What a gzip member holds, each with the member's byte range, and where the member ends."""
     inflater, content, position = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
     while not inflater.eof:
         piece = archive[position : position + _INFLATE_BYTES]
         if not piece:
-            raise _FailedCheck("truncated_member")
+            return _before_the_cut(archive, start, bytes(content))
         try:
             content += inflater.decompress(piece)
         except zlib.error as error:
@@ -100,16 +113,35 @@ def _member_at(archive: bytes, start: int) -> tuple[list[Record | Gap], int]:
             raise _FailedCheck("oversized_member")
         position += len(piece)
     end = position - len(inflater.unused_data)
-    return [replace(entry, offset=start, length=end - start) for entry in salvage(bytes(content), True)], end
+    return _Found(_located(salvage(bytes(content), True), start, end), end)
+
+
+def _before_the_cut(archive: bytes, start: int, content: bytes) -> _Found:
+    """The entries of an unfinished member up to its last whole record, and where their compressed bytes end."""
+    entries = list(salvage(content, True))
+    if entries and isinstance(entries[-1], Gap):
+        entries.pop()
+    if not entries:
+        raise _FailedCheck("truncated_member")
+    inflater = zlib.decompressobj(_GZIP_FORMAT)
+    inflater.decompress(archive[start:], entries[-1].offset + entries[-1].length)
+    end = len(archive) - len(inflater.unconsumed_tail)
+    return _Found(_located(entries, start, end), end, "truncated_member")
+
+
+def _located(entries: Iterable[Record | Gap], start: int, end: int) -> list[Record | Gap]:
+    return [replace(entry, offset=start, length=end - start) for entry in entries]
 
 
-def _record_at(archive: bytes, start: int) -> tuple[list[Record], int]:
+def _record_at(archive: bytes, start: int) -> _Found:
     version = _VERSION_LINE.match(archive, start)
     if not version:
         raise _FailedCheck("no_version_line")
-    header_end = archive.find(RECORD_END, version.end())
-    if header_end < 0:
-        raise _FailedCheck("truncated_header")
+    # Stopping at the first line that is no field keeps a run of false starts from taking quadratic time.
+    lines_end = _FIELD_LINES.match(archive, version.end()).end()
+    header_end = lines_end - len(b"\r\n")
+    if not archive.startswith(RECORD_END, header_end):
+        raise _FailedCheck("truncated_header" if archive.find(b"\n", lines_end) < 0 else "bad_header")
     fields = _fields(archive[version.end() : header_end])
     block_start = header_end + len(RECORD_END)
     block_end = block_start + int(fields["content-length"])
@@ -126,7 +158,7 @@ def _record_at(archive: bytes, start: int) -> tuple[list[Record], int]:
     partial = fields["warc-type"] == "revisit" or "warc-truncated" in fields or "warc-segment-number" in fields
     if not partial and not _has_digest(payload, fields.get("warc-payload-digest", "")):
         raise _FailedCheck("bad_payload_digest")
-    return [Record(start, end - start, fields, payload)], end
+    return _Found([Record(start, end - start, fields, payload)], end)
 
 
 def _fields(header: bytes) -> dict[str, str]:

@@ -4,6 +4,7 @@ import datetime as dt
 import gzip
 import hashlib
 import random
+import zlib
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,20 @@ def test_cut_off_archives():
     assert outcomes(record(0, True) + record(1, True)[:-20]) == [0, "truncated_member"]
 
 
+@pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
+def test_a_file_compressed_as_a_whole_keeps_the_records_before_any_cut(level):
+    records = [record(number) for number in range(4)]
+    archive = gzip_member(b"".join(records), level)
+    for length in range(3, len(archive)):
+        inflated = zlib.decompressobj(wbits=31).decompress(archive[:length])
+        whole = [number for number, written in enumerate(records) if written in inflated]
+        assert outcomes(archive[:length]) == [*whole, "truncated_member"]
+
+
+def test_a_flood_of_version_lines_is_one_gap():
+    assert outcomes(record(0) + b"WARC/1.1\r\n" * 200_000 + record(1)) == [0, "bad_header", 1]
+
+
 @either_form
 @given(start=st.integers(0, 2800), n_lost=st.integers(0, 700), noise=st.binary(max_size=40))
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
