@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import SALTS, look_up, stage
+from daybook.llm.frames import SALTS, broadcast_if_few, look_up, stage
 from daybook.llm.neighbour_graph import NeighbourGraph, as_matrix, random_nodes, usable_vectors
 from daybook.llm.text import offsets_of
 
@@ -42,9 +42,15 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: i
     pending = F.array_union(entries, F.array_compact(F.array("node"))).alias("pending")
     nothing = F.array().cast("array<struct<score double, node bigint>>").alias("beam")
     walks = [stage(located.select("query_id", "vector", nothing, pending), "walks")]
-    while n_walking := (walking := walks[-1].where("size(pending) > 0")).count():
+    while True:
+        walking = walks[-1].where("size(pending) > 0")
+        n_walking, n_visits = walking.selectExpr("count(*)", "sum(size(pending))").first()
+        if not n_walking:
+            break
         n_lanes = min(-(-n_walking // _QUERIES_IN_A_LANE), SALTS)
-        walks.append(stage(_step(graph, walking, beam, n_lanes), "walks"))
+        laned = walking.withColumn("lane", F.pmod(F.hash("query_id"), F.lit(n_lanes)))
+        copies = _copies_for_lanes(graph, laned, n_lanes, n_visits)
+        walks.append(stage(_step(copies, laned, beam, graph.n_blocks), "walks"))
 
     ended = reduce(DataFrame.union, walks).where("size(pending) = 0")
     front = stage(ended.selectExpr("query_id", f"inline(slice(beam, 1, {k + 1}))"), "nearest-nodes")
@@ -81,9 +87,20 @@ def measure_recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.selectExpr("coalesce(try_divide(count(hit), count(*)), 1D)").first()[0]
 
 
-def _step(graph: NeighbourGraph, walks: DataFrame, beam: int, n_lanes: int) -> DataFrame:
+def _copies_for_lanes(graph: NeighbourGraph, walks: DataFrame, n_lanes: int, n_visits: int) -> DataFrame:
+    """The nodes for each ``lane``: all of them in a busy step, and otherwise just those that it visits.
+
+    Most steps serve the few queries that are still walking, and these must not pay for a shuffle of the graph.
+    """
+    nodes = graph.nodes.selectExpr("node", "vector", "links", f"node % {graph.n_blocks} AS block")
+    if n_visits >= graph.n_nodes * n_lanes:
+        return nodes.selectExpr("*", _each("lane", n_lanes))
+    visited = walks.selectExpr("explode(pending) AS node", "lane AS lane").distinct()
+    return nodes.join(broadcast_if_few(visited, n_visits), "node")
+
+
+def _step(copies: DataFrame, walks: DataFrame, beam: int, n_blocks: int) -> DataFrame:
     """Visit each query's ``pending`` nodes; the links of those that enter its beam are pending next."""
-    n_blocks = graph.n_blocks
 
     def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,7 +109,7 @@ def _step(graph: NeighbourGraph, walks: DataFrame, beam: int, n_lanes: int) -> D
             cells = owners * n_blocks + nodes % n_blocks
             distinct, counts = np.unique(cells, return_counts=True)
             wanted = pa.ListArray.from_arrays(offsets_of(counts), nodes[np.lexsort((nodes, cells))])
-            rows = batch.select(["query_id", "vector", "bar"]).take(distinct // n_blocks)
+            rows = batch.select(["query_id", "lane", "vector", "bar"]).take(distinct // n_blocks)
             yield rows.append_column("block", pa.array(distinct % n_blocks)).append_column("wanted", wanted)
 
     def visit(requests: pa.Table, nodes: pa.Table) -> pa.Table:
@@ -112,9 +129,8 @@ def _step(graph: NeighbourGraph, walks: DataFrame, beam: int, n_lanes: int) -> D
         return pa.table({"query_id": requests["query_id"], "hits": nested})
 
     asking = walks.selectExpr("* EXCEPT (beam)", f"coalesce(get(beam, {beam - 1}).score, double('inf')) AS bar")
-    ddl = f"query_id bigint, vector {dict(walks.dtypes)['vector']}, bar double, block bigint, wanted array<bigint>"
-    requests = asking.mapInArrow(by_block, ddl).selectExpr("*", f"pmod(hash(query_id), {n_lanes}) AS lane")
-    copies = graph.nodes.selectExpr("node", "vector", "links", f"node % {n_blocks} AS block", _each("lane", n_lanes))
+    query = f"query_id bigint, lane int, vector {dict(walks.dtypes)['vector']}, bar double"
+    requests = asking.mapInArrow(by_block, f"{query}, block bigint, wanted array<bigint>")
     answers = requests.groupBy("block", "lane").cogroup(copies.groupBy("block", "lane")).applyInArrow(visit, _HITS_DDL)
 
     # The old beam competes as hits whose links have been followed already.

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from daybook.llm import neighbour_search, queries
-from daybook.llm.neighbour_graph import build_graph
+from daybook.llm.neighbour_graph import NeighbourGraph, build_graph
 from daybook.llm.neighbour_search import measure_recall, search_exactly, search_graph
 from daybook.sources.tables import small_table
 from tests.llm.support import TABLES
@@ -54,6 +54,14 @@ def test_descent_finds_true_neighbours_and_a_narrow_beam_follows_them(spark, mon
     assert measure_recall(search_graph(graph, unseen, beam=20), search_exactly(indexed, unseen)) >= 0.95
 
 
+def test_a_quiet_step_moves_only_the_nodes_that_it_visits(spark):
+    nodes = spark.range(1000).selectExpr("id AS node", "array(float(id)) AS vector", "array(id) AS links")
+    graph = NeighbourGraph(nodes, n_nodes=1000, n_blocks=4, max_results=10)
+    walks = small_table(spark, [(0, [1, 2]), (0, [2, 3]), (1, [2])], "lane int, pending array<bigint>")
+    copies = neighbour_search._copies_for_lanes(graph, walks, n_lanes=2, n_visits=5)
+    assert sorted(copies.select("lane", "node").collect()) == [(0, 1), (0, 2), (0, 3), (1, 2)]
+
+
 def test_unusable_vectors_copies_ties_and_repeated_rows(spark):
     usable = {0: [1.0, 1.0], 1: [1.0, 2.0], 2: [2.0, 1.0], 3: [1.0], -4: [2.0**100, 1.0]}
     usable |= dict.fromkeys(range(100, 400), [5.0, 5.0])
