@@ -20,6 +20,9 @@ QUERIES = {
         queries.token_round_trips,
         queries.packed_sequences,
         queries.document_shards,
+        queries.url_verdicts,
+        queries.importance_ranks,
+        queries.token_alignments,
     )
 }
 

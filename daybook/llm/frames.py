@@ -13,13 +13,13 @@ SALTS = 64
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
+def stage(rows: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back.
 
     Unlike a checkpoint, the table can be read column by column and has its true size in later plans.
     """
     path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -21,7 +21,6 @@ from daybook.llm.text import (
     Words,
     character_ngrams,
     chunks,
-    in_small_batches,
     offsets_of,
     run_sums,
     whole_text,
@@ -77,7 +76,7 @@ def train_language_model(docs: DataFrame) -> LanguageModel:
             seen = np.flatnonzero(counts)
             yield pa.record_batch({"cell": (row << _BUCKET_BITS) + seen, "n": counts[seen]})
 
-    by_task = in_small_batches(labelled).mapInArrow(count_ngrams, "cell long, n long")
+    by_task = labelled.mapInArrow(count_ngrams, "cell long, n long")
     cells = by_task.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((len(languages), 1 << _BUCKET_BITS))
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()

@@ -1,8 +1,9 @@
 """Each operator with its production settings on a folder of tables, as ``(spark, data_dir) -> DataFrame``.
 
 The tables are ``documents`` (``doc_id``, ``text``, ``lang``, ``source``), ``labels`` (``doc_id``, ``quality``,
-``toxic``), ``pages`` (``page_id``, ``url``, ``html``) and ``embeddings`` (``vec_id``, ``embedding``).
-Vocabularies come from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR`` names.
+``toxic``), ``pages`` (``page_id``, ``url``, ``html``), ``embeddings`` (``vec_id``, ``embedding``) and
+``benchmark`` (``text``). Vocabularies come from ``tokenizer_dir``, or else from the folder that ``TOKENIZER_DIR``
+names. These are entry points: those that work on texts call ``use_small_batches`` on the session.
 """
 
 import os
@@ -11,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.llm import bpe, warc
+from daybook.llm.alignment import align_tokens, count_links, score_links
 from daybook.llm.frames import stage
+from daybook.llm.importance import draw, fit_importance, weigh_documents
 from daybook.llm.language import LanguageModel, identify_languages, train_language_model
 from daybook.llm.near_duplicates import near_duplicate_groups
 from daybook.llm.neighbour_graph import build_graph
@@ -21,15 +24,25 @@ from daybook.llm.quality_model import KEEP_SCORE, QualityModel, score_quality, t
 from daybook.llm.quality_rules import apply_quality_rules
 from daybook.llm.samples import held_out
 from daybook.llm.sharding import assign_shards, text_size
+from daybook.llm.text import use_small_batches
+from daybook.llm.tokenizer_pair import TokenizerPair
 from daybook.llm.tokenizing import cut_into_pieces
 from daybook.llm.toxicity import TOXIC_SCORE, score_toxicity, train_toxicity_model
+from daybook.llm.url_filter import ALLOW, BLOCK, RULE_DDL, judge_urls
 from daybook.runtime import work_folder
-from daybook.sources.tables import spread
+from daybook.sources.tables import small_table, spread
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 N_SHARDS = 8
 QUERY_EVERY = 100
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +135,42 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's host and path, the longest of ``URL_RULES`` that fits them, and whether it is allowed."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, small_table(spark, URL_RULES, RULE_DDL)).drop("url")
+
+
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark texts, and its rank if it is in the tenth that is drawn."""
+    docs = read_documents(spark, data_dir)
+    weighed = weigh_documents(docs, fit_importance(docs, _table(spark, data_dir, "benchmark")))
+    return draw(weighed.select("doc_id", "n_words", "n_features", "weight")).drop("n_words")
+
+
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens overlap, and how usual those links are."""
+    files = (_vocabulary_file(tokenizer_dir, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read_documents(spark, data_dir), TokenizerPair.from_files(*files)).selectExpr(
+        "doc_id", "a_ids", "b_ids", "path", "n_groups", "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256"
+    )
+    # Tokenising takes most of the time, and both the counts and the scores need its result.
+    stored = stage(aligned, "alignments", "zstd")
+    return score_links(stored, count_links(stored)).select(
+        "doc_id",
+        bpe.token_count("a_ids").alias("n_a"),
+        bpe.token_count("b_ids").alias("n_b"),
+        "n_groups",
+        F.length("path").cast("long").alias("n_links"),
+        "n_best",
+        "count_sum",
+        "groups_sha256",
+    )
+
+
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents, ready for work on their text."""
+    use_small_batches(spark)
     return spread(_table(spark, data_dir, "documents"))
 
 

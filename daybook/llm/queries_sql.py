@@ -40,3 +40,56 @@ WITH RECURSIVE worded AS (
 SELECT doc_id, n_shingles, min(other_id) AS component_id, doc_id = min(other_id) AS kept
 FROM sizes JOIN reached USING (doc_id) GROUP BY doc_id, n_shingles
 """
+
+URL_VERDICTS = """
+WITH rules(verdict, host, path) AS (
+    VALUES ('allow', 'com', '/'), ('block', 'example.com', '/en/'), ('allow', 'www.example.com', '/en/'),
+           ('block', 'net', '/es/'), ('block', 'net', '/fr/')
+), parsed AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, parsed.host, parsed.path, rules.host || rules.path AS rule, coalesce(verdict, 'allow') AS verdict
+FROM parsed LEFT JOIN rules ON ends_with('.' || parsed.host, '.' || rules.host) AND starts_with(parsed.path, rules.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
+# DuckDB has no CRC-32, so this works it out bit by bit with the reflected polynomial.
+IMPORTANCE_RANKS = r"""
+WITH texts AS (
+    SELECT doc_id, text, false AS in_target FROM documents UNION ALL SELECT NULL, text, true FROM benchmark
+), words AS (
+    SELECT doc_id, in_target, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    )) AS word
+    FROM texts
+), spelled AS (
+    SELECT word, bin(word) AS bits FROM (SELECT DISTINCT word FROM words)
+), hashed AS (
+    SELECT word, xor(list_reduce(
+        list_transform(range(length(bits)), lambda place: bits[xor(place, 7) + 1]::BIGINT),
+        lambda crc, bit: xor(crc >> 1, 3988292384 * (xor(crc, bit) & 1)),
+        4294967295
+    ), 4294967295) % 10000 AS bucket
+    FROM spelled
+), features AS (
+    FROM words JOIN hashed USING (word)
+), counted AS (
+    SELECT bucket, count_if(NOT in_target)::DOUBLE AS s, count_if(in_target)::DOUBLE AS t FROM features GROUP BY bucket
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM counted
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight, weight + floor(
+        -1000 * ln(-ln((('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296))
+    )::BIGINT AS score
+    FROM documents LEFT JOIN (features JOIN gains USING (bucket)) USING (doc_id) GROUP BY doc_id
+), ranked AS (
+    SELECT doc_id, row_number() OVER (ORDER BY score DESC, doc_id) AS rank FROM scored WHERE n_features >= 20
+    QUALIFY rank <= 10 * count(*) OVER () // 100
+)
+FROM scored LEFT JOIN ranked USING (doc_id)
+"""

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -29,14 +29,14 @@ def whole_text(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
-def in_small_batches(rows: DataFrame) -> DataFrame:
-    """``rows``, with their session set to send Python a few chunks at a time, unless it has a limit of its own.
+def use_small_batches(spark: SparkSession) -> None:
+    """Set a session to send Python a few chunks at a time, unless it has a limit of its own.
 
-    Spark's default is 64 MB, which an executor holds several times over for each of its tasks.
+    Spark's default is 64 MB, which an executor holds several times over for each of its tasks. Entry points
+    call this; the operators leave a session's settings alone.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES)
-    return rows
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, 4 * CHUNK_BYTES)
 
 
 def with_text_columns(
@@ -56,7 +56,7 @@ def with_text_columns(
 
     result = spare_name(docs)
     # Calling it nondeterministic stops the optimiser from running it once more for a filter on its result.
-    rows = in_small_batches(docs).withColumn(result, F.arrow_udf(computed, schema).asNondeterministic()(whole_text()))
+    rows = docs.withColumn(result, F.arrow_udf(computed, schema).asNondeterministic()(whole_text()))
     return rows.withColumns({name: F.col(result)[name] for name in schema.names}).drop(result)
 
 
@@ -138,6 +138,18 @@ def join_runs(parts: pa.Array, codes: np.ndarray | pa.Array, offsets: np.ndarray
     return pc.binary_join(runs, pa.scalar(b"", parts.type))
 
 
+def as_numbers(strings: pa.Array, dtype: np.dtype) -> np.ndarray:
+    """Byte strings one after the other, as numbers. A null one adds none."""
+    whole = pa.LargeListArray.from_arrays([0, len(strings)], strings.fill_null(b""))
+    return np.frombuffer(pc.binary_join(whole, pa.scalar(b"", strings.type))[0].as_buffer(), dtype)
+
+
+def as_strings(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each run of ``numbers`` as a byte string."""
+    buffers = [np.asarray(offsets, np.int64) * numbers.itemsize, np.ascontiguousarray(numbers).view(np.uint8)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit integers, by the finaliser of SplitMix64."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

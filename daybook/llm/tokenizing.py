@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from daybook.llm.text import CHUNK_BYTES, Words, in_small_batches, join_runs, spans, whole_text
+from daybook.llm.text import CHUNK_BYTES, Words, join_runs, spans, whole_text
 
 PIECE_DDL = "doc_id bigint, piece int, start bigint, length bigint, token_ids binary"
 
@@ -46,7 +46,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
             yield doc_id, piece, start, len(part) // _ID_BYTES, part
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, ending = None, _pack([end_id])
+        encoder, ending = None, pack_ids([end_id])
         for batch in batches:
             encoder = encoder or _Encoder(definition)
             for span in spans(pc.binary_length(batch["text"]).to_numpy(), 4 * CHUNK_BYTES):
@@ -55,7 +55,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
                 yield pa.record_batch(list(zip(*rows, strict=True)), schema)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return in_small_batches(texts).mapInArrow(cut, PIECE_DDL)
+    return texts.mapInArrow(cut, PIECE_DDL)
 
 
 class _Encoder(dict):
@@ -90,15 +90,16 @@ class _Encoder(dict):
             return self[word.lower()]
         if plain:
             tokens = self._model.tokenize(word if word.isascii() else word.translate(self._alphabet))
-            ids = _pack([token.id for token in tokens])
+            ids = pack_ids([token.id for token in tokens])
         else:
             ids = self._text(word)
         self[word] = ids
         return ids
 
     def _text(self, text: str) -> bytes:
-        return _pack(self._tokenizer.encode(text, add_special_tokens=False).ids)
+        return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
 
-def _pack(ids: Sequence[int]) -> bytes:
+def pack_ids(ids: Sequence[int]) -> bytes:
+    """Token ids as little-endian unsigned 32-bit integers."""
     return struct.pack(f"<{len(ids)}I", *ids)

@@ -16,6 +16,7 @@ TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>",
+    "benchmark": "item_id bigint, text string",
 }
 
 ODD_TEXTS = (
