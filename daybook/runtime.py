@@ -36,6 +36,23 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/daybook/{label}-{uuid.uuid4().hex}"
 
 
+class Scratch:
+    """A new ``path`` in the shared folder, for a table that its maker may give up once nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._path = work_folder(spark, label)
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def release(self) -> None:
+        """Remove what this run wrote there."""
+        path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._path)
+        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to use where adaptive execution cannot tell the work from its bytes."""
     configured = spark.conf.get("spark.sql.shuffle.partitions", None)
