@@ -13,6 +13,7 @@ DIGITS, SPELLED, ARTICLE, HALF, RANGE = "#", "n", "a", "h", "~"
 NEGATION, DEGREE, ONLY, WISH, ACHIEVED, ASKING, QUESTION_END = "N", "d", "o", "W", "A", "Q", "?"
 AND, OR, PAUSE, LINE_BREAK, BOUNDARY = "&", "|", ",", "/", ";"
 FILLER, VERB, OTHER = "_", "v", "w"
+TRANSITIVE, FUTURE, CONTRAST, PREPOSITION, CIRCUMSTANCE, PLURAL = "V", "F", "b", "p", "t", "z"
 
 # Everyday ways of naming each habit.
 _KEYWORDS = {
@@ -20,7 +21,8 @@ _KEYWORDS = {
     "steps": "steps, walk, walked, walking",
     "exercise_min": (
         "exercise, exercised, workout, worked out, work out, gym, run, ran, running, jog, jogged, jogging, swim, "
-        "swam, swimming, yoga, cardio, cycling, biked, hiit, ออกกำลัง, ว่ายน้ำ, ฟิตเนส, เวท, จ๊อกกิ้ง, แอโรบิก"
+        "swam, swimming, yoga, cardio, cycling, biked, hiit, warmup, cooldown, stretching, "
+        "ออกกำลัง, ว่ายน้ำ, ฟิตเนส, เวท, จ๊อกกิ้ง, แอโรบิก"
     ),
     "coffee_cups": "coffee, latte, espresso, americano, cappuccino, mocha, อเมริกาโน่, คาปูชิโน่, มอคค่า, โอเลี้ยง",
     "water_ml": "water, h2o, aqua",
@@ -31,6 +33,9 @@ _KEYWORDS = {
     ),
 }
 
+# These keywords mean something else if they have an object: one runs a shop, waters a lawn, phones a friend.
+_TRANSITIVE = "run, ran, running, work out, worked out, water, screen, phone"
+
 # Units, and what one of each is worth in the metrics that it can measure.
 _HOURS = "h, hr, hour, ชม, ชม., ชั่วโมง"
 _UNITS = {
@@ -53,7 +58,15 @@ _NUMBERS = {
 }
 
 _WORDS = {
-    FILLER: "the, my, any, of, x, for, about, around, total, time, more, daily, ประมาณ, เลย",
+    FILLER: "the, my, any, of, x, for, about, around, total, time, more, daily, over, almost, ประมาณ, เลย, อีก",
+    PREPOSITION: "at, by, in, on, with, from, until, till, since, before, after, during, near, along, through",
+    # When, how and how much. These may stand between a habit and its amount, as may any adverb in -ly.
+    CIRCUMSTANCE: (
+        "today, tonight, yesterday, last, this, all, morning, afternoon, evening, night, day, overnight, breakfast, "
+        "lunch, dinner, later, again, also, already, so far, maybe, was, were, intake, count, use, usage, session, "
+        "hard, easy, fast, slow, outside, outdoors, indoors, home, treadmill, trail, marathon, intervals, "
+        "วันนี้, เมื่อคืน, เช้า, บ่าย, เย็น, รวม, ทั้งหมด, แล้ว"
+    ),
     VERB: "have, had, eat, ate, drank, get, got, do, go, touch, ได้, กิน, ดื่ม, แตะ, มี, ไป",
     NEGATION: (
         "no, not, zero, never, neither, without, skip, skipped, avoided, didn't, didnt, don't, dont, haven't, "
@@ -61,27 +74,27 @@ _WORDS = {
     ),
     DEGREE: "well, much, enough, long, properly, ค่อย, พอ, เยอะ",
     ONLY: "only, just, except, แค่",
-    WISH: (
-        "tomorrow, plan, goal, target, aim, want, hope, will, should, going to, gonna, need to, "
-        "พรุ่งนี้, ตั้งใจจะ, ว่าจะ, อยาก, เป้า, เป้าหมาย, ควร, ทำไม"
-    ),
+    WISH: "goal, target, aim, want, hope, will, should, going to, gonna, need to, อยาก, เป้า, เป้าหมาย, ควร, ทำไม",
+    FUTURE: "tomorrow, plan, next week, พรุ่งนี้, ตั้งใจจะ, ว่าจะ, สัปดาห์หน้า",
     ACHIEVED: "hit, reached, met, beat, smashed, achieved, ครบ, ตาม, ทะลุ",
     ASKING: "how, why, what, is, are, am i, do i, did i, can i, was that, was it, does",
     QUESTION_END: "?, from now on, ไหม, มั้ย, หรือเปล่า, ให้ได้",
     FOREIGN_UNIT: (
-        "km, mile, miles, kg, kcal, set, sets, reps, laps, am, pm, baht, %, "
-        "กม, กม., กิโล, เมตร, เซ็ต, รอบ, ครั้ง, โมง, ทุ่ม, บาท"
+        "km, mile, miles, kg, kcal, set, sets, reps, laps, am, pm, a.m., p.m., o'clock, baht, %, out of, "
+        "กม, กม., กิโล, เมตร, เซ็ต, รอบ, ครั้ง, โมง, ทุ่ม, บาท, คน, คืน, คะแนน"
     ),
+    PLURAL: "people, men, women, children",
     RANGE: "-, –, ~, to, ถึง",
     AND: "and, &, และ",
     OR: "or, nor, หรือ",
-    PAUSE: ",, but, then, plus, แต่",
+    PAUSE: ",, then, plus",
+    CONTRAST: "but, instead, แต่",
     LINE_BREAK: "\n",
     BOUNDARY: "., ;, !, |, •, /, +",
     # Ordinary words that contain a keyword, a cue or a number, or that are one slip of the finger from a keyword.
     OTHER: (
         "sheep, steep, sweep, sleet, sleek, sleepy, seep, swept, sweeping, stops, stems, stews, waiter, wafer, wager, "
-        "late, later, latter, phony, prone, walker, waking, sneeze, ruining, cinder, tomorrow's, ของพรุ่งนี้, "
+        "late, latter, phony, prone, walker, waking, sneeze, ruining, cinder, tomorrow's, ของพรุ่งนี้, "
         "coffee shop, coffee table, coffee machine, ถึงเป้า, น้ำปลา, น้ำตาล, น้ำหนัก, น้ำมัน, น้ำแข็ง, อาบน้ำ, "
         "ห้องน้ำ, จอด, จอง, เจอ, ขนมปัง, ขนมจีน, เดินทาง, ตื่นเต้น, ตลอด, ทอด, เรียบร้อย"
     ),
@@ -108,7 +121,8 @@ def lexicon(vocabulary: Vocabulary) -> dict[str, Meaning]:
     for (kind, number), words in _NUMBERS.items():
         meanings |= {word: Meaning(kind, number=number) for word in words.split(", ")}
     for word, metric in _keywords(vocabulary):
-        meanings |= {form: Meaning(KEYWORD, metric) for form in _forms(word)}
+        kind = TRANSITIVE if word in _TRANSITIVE.split(", ") else KEYWORD
+        meanings |= {form: Meaning(kind, metric) for form in _forms(word)}
     for word, worth in _units(vocabulary):
         for meaning in (meanings[form] for form in _forms(word)):
             meaning.worth |= worth

@@ -2,8 +2,9 @@
 
 A note is cut into tokens with meanings. Their kinds spell its shape, in which regexes mark plans,
 questions and negations. Each number then goes to the nearby habit that its unit and size fit. Unlike
-strict extraction, this accepts slang, typos, ranges, spelled numbers and either word order, skips
-impossible amounts, and adds up several mentions of one habit. It all happens inside the note's row.
+strict extraction, this accepts slang, typos, ranges, spelled numbers, spans of clock time and either
+word order. It skips impossible amounts and numbers that count something else, and adds up several
+mentions of one habit. It all happens inside the note's row.
 """
 
 import json
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.columns import METRICS, PLAUSIBLE_MAXIMUM, SUMMED_IN_NOTE
-from daybook.functions import numbers, slang
+from daybook.functions import clock, numbers, slang
 from daybook.functions.matching import any_of
 from daybook.functions.sql import let, quote
 from daybook.functions.text import ASCII_DIGITS, THAI_CHARACTER, THAI_DIGITS, lower_and_translate
@@ -25,25 +26,40 @@ from daybook.operators.notes import with_date
 
 _WIDE_DIGITS = "０１２３４５６７８９"
 
-# Thai vowels typed as two characters, a unit before its "one", and a duration written like a time of day.
+# Thai vowels typed as two characters, a unit before its "one", a duration written like a time of day, and a
+# comma that turns to what has happened.
 _SPELLINGS = {
     "ํ([่-๋]?)า": "$1ำ",
     "เเ": "แ",
     "(แก้ว|ถ้วย|ขวด|กระป๋อง|ชั่วโมง)(?:นึง|เดียว|หนึ่ง(?![ก-ไ]))": " 1$1",
     "([0-9]):([0-5][0-9]) ?(?:h(?:ou)?rs?|h|ชม|ชั่วโมง)(?![a-z])": "$1h$2,",
+    ",(?= ?(?:i |only |just )*+(?:actual|today|so far|slept|ran |drank|ate |had |got |did|walked|วันนี้))": " but ",
 }
 
 _WORD = r"[a-z][\p{IsLatin}\p{No}]*"
-_TIME_OR_DATE = r"[0-9]+:[0-9]{2}|[0-9]{4}-[0-9]{2}-[0-9]{2}"
+# Times of day, dates, marks out of ten and the like, and how long ago something was.
+_NO_AMOUNT = r"[0-9]++(?::[0-9]{2}|-[0-9]{2}-[0-9]{2}|/(?:5|100?)(?![0-9])|[0-9.]*+ ?[a-z]++ ago(?![a-z]))"
 _MEANING_DDL = "struct<kind string, metric string, worth map<string, double>, number double>"
 
-# Rewrites of a note's shape, in order; ``functions.slang`` has the kinds. Each keeps the length, and \G
-# carries one along a run of tokens. They add x (ignored), k (denied), + (and a half) and m (minutes).
+# Rewrites of a note's shape, in order; ``functions.slang`` has the kinds, besides s (a span of clock time) and
+# y (unknown Thai). Each keeps the length, and \G carries one along a run of tokens. They add x and O (ignored),
+# k (denied), + (and a half) and m (minutes).
 _GRAMMAR = (
-    # A goal that was hit is no wish.
+    # Before a plural, a verb names no habit and a number counts none. Nor does a verb reach across another object.
+    (r"V(?=_*+z)|[#n](?=z)", "O"),
+    (r"(V[_a]*+)w", "$1O"),
+    (r"V", "K"),
+    # A span of clock time next to a stated duration only repeats it.
+    (r"([#n][uH][_,]*+)sH(?!_*+[KT](?!_*+[#n]))|sH(?=[_,]*+[#n][uH](?!_*+[KT](?!_*+[#n])))", "$1__"),
+    # A goal that was hit is no wish, and one with just an amount belongs to the habit before it.
     (r"(A_*+[KU]?)W|W(?=A)", "$1_"),
-    # A wish runs to the end of its sentence, and so does a question from its question word.
-    (r"W|Q(?=[^;/?]{0,99}+\?)|\G(?!^)(?<!\?)[^;/]", "x"),
+    (r"W([_t]*+)[#n](?=[uH]?[KUT]_*+[#n])", "x$1x"),
+    # A comma ends a wish that heads no list of habits with amounts, or that is an aside in a report.
+    (r"([WF](?:(?<=[wz]_.)|(?![WF_t]{0,9}+,))(?!(?=[^,;/]{0,30}?[KUT])[^,;/]{0,30}?[#nas])[^,;/]{0,30}+),", "$1;"),
+    (r"((?:\G|(?<=[;/]))[^;/WF#ns]*+[#ns][^;/WF]*+W(?![_t]*+,)[^,;/F]*+),", "$1;"),
+    # Any other runs to a "but" or the end of its sentence, and so does a question from its question word.
+    (r"[WF]|Q(?=[^;/?]{0,99}+\?)|\G(?!^)(?<!\?)[^;/b]", "x"),
+    (r"b", ","),
     # Without a question word, it is the last statement that is asked about.
     (r"[KUT](?=(?:[^KUT;/?,&]*+(?<=[#n])U)?[^KUT;/?]*+\?)|\G(?!^)[^;/?]", "x"),
     # "Not much sleep", "didn't sleep well" and "no coffee, only one cup" deny nothing.
@@ -51,15 +67,15 @@ _GRAMMAR = (
     # A negation runs along a list, up to a habit with an amount. A comma continues only a list that "or" ends.
     (r"(N[_vau~]*+|\G(?!^)(?:[|&][_a]*+|,(?=[KU_a,]*+\|)[|_a]*+)?(?!.[_v]*+[#n]))[KU]", "$1k"),
     # A number word that runs into an unknown one is part of it, and an article counts only before a unit.
-    (r"n(?=w)|a(?![uUH])", "_"),
+    (r"n(?=[wy])|a(?![uUH])", "_"),
     (r"(?<=[#n])h|(?<=[#na][uUH])h(?![uUH])", "+"),
     (r"(?<=#H)#(?=[,&;/?KT]|U#|$)", "m"),
 )
-_SKIPPED = "_vdoAQ+m"
+_SKIPPED = "_vdotAQ+m"
 _PAUSES = "|,&/"
 _ENDINGS = ";?x"
 
-# A number without a unit can be a step count from here up, or, next to its keyword, one of these.
+# Next to its keyword, a number without a unit can be a step count from here up, or one of these.
 _FEWEST_STEPS = 100
 _COUNTED_WITHOUT_UNIT = ("sleep_hours", "coffee_cups", "alcohol_units")
 
@@ -79,6 +95,8 @@ def with_meant_metrics(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> D
     for typed, meant in _SPELLINGS.items():
         text = F.regexp_replace(text, typed, meant)
     meanings = slang.lexicon(vocabulary)
+    units = _by_initial(sorted(word for word, meaning in meanings.items() if meaning.worth))
+    text = F.regexp_replace(text, clock.span_regex(units), f" {clock.MARKED_SPAN} h ")
     shape = "array_join(tokens.kind, '')"
     for pattern, replacement in _GRAMMAR:
         shape = f"regexp_replace({shape}, {quote(pattern)}, {quote(replacement)})"
@@ -102,7 +120,8 @@ def _token_regex(known: Iterable[str]) -> str:
     others = _by_initial(phrase for phrase in phrases if phrase not in english)
     unknown_thai = f"(?:(?!{others}|{numbers.THAI_NUMBER}){THAI_CHARACTER})++"
     whole = f"(?=[!-~]){_by_initial(english)}(?![a-z]|(?<=[0-9])[0-9/])"
-    return f"(?! )(?:{whole}|{_TIME_OR_DATE}|(?![a-z0-9]){others}|{numbers.NUMBER}|{_WORD}|{unknown_thai})"
+    choices = whole, _NO_AMOUNT, f"(?![a-z0-9]){others}", numbers.NUMBER, _WORD, unknown_thai, clock.SPAN_TOKEN
+    return f"(?! )(?:{'|'.join(choices)})"
 
 
 def _by_initial(phrases: Iterable[str]) -> str:
@@ -124,11 +143,14 @@ def _meaning(meanings: Mapping[str, slang.Meaning]) -> str:
     # People rarely miss the first letter.
     alike = f"{_constant(keywords, 'map<string, array<struct<spelling string, metric string>>>')}[left(word, 1)]"
     typo_of = f"get(filter({alike}, keyword -> levenshtein(word, keyword.spelling, 1) = 1), 0).metric"
+    unknown = """CASE WHEN meant IS NOT NULL THEN 'T' WHEN word > '~' THEN 'y' WHEN endswith(word, 'ly') THEN 't'
+                      WHEN word RLIKE '..[^su]s$' THEN 'z' ELSE 'w' END"""
     return f"""coalesce(
         {lexicon}[int(crc32(word) % {len(shelves)})][word],
         CASE WHEN word RLIKE {quote(f"^{numbers.NUMBER}$")}
              THEN {_token("if(word RLIKE '^[0-9]', '#', 'n')", number=numbers.value_of("word"))}
-             ELSE {let(_token("if(meant IS NULL, 'w', 'T')", metric="meant"), meant=typo_of)} END)"""
+             WHEN word RLIKE {quote(f"^{clock.SPAN_TOKEN}")} THEN {_token("'s'", number=clock.hours_of("word"))}
+             ELSE {let(_token(unknown, metric="meant"), meant=typo_of)} END)"""
 
 
 def _as_marked() -> str:
@@ -137,7 +159,7 @@ def _as_marked() -> str:
     more = f"""CASE WHEN '+' IN (get(kinds, i + 1), get(kinds, i + 2)) THEN 0.5D
                     WHEN {minutes} THEN get(tokens, i + 2).number / 60 ELSE 0D END"""
     ignored, marked = _token("'x'"), _token("kinds[i]", "token.metric", "token.worth", f"token.number + {more}")
-    return f"if(kinds[i] = 'x', {ignored}, {marked})"
+    return f"if(kinds[i] IN ('x', 'O'), {ignored}, {marked})"
 
 
 def _as_term() -> str:
@@ -163,15 +185,20 @@ def _reading() -> str:
 
     A number may belong to a unit that names the habit (``8000 steps``), to the keyword behind it
     (``workout 30 min``) or to the keyword ahead (``30 min workout``). It goes to the first of these
-    that its unit and size fit, preferring those that have no other number to go with.
+    that its unit and size fit, preferring those that have no other number to go with. After a word of
+    its own (``sleep 7 h, meeting 2 h``), it does not fall back on a keyword that is done with.
     """
     is_ending = f"contains('{_ENDINGS}', other.kind)"
     counted = ", ".join(map(quote, _COUNTED_WITHOUT_UNIT))
+    near_steps = "(distance = 1 OR distance = 2 AND contains(if(keyword.kind = 'U', 'wy', 'y'), get(back, 0).kind))"
     needs_no_unit = f"""is_unanswered AND contains('uHf', get(phrase, 0).kind) IS NOT TRUE AND term.kind <> 'a'
-                        AND if(keyword.metric = 'steps', term.number >= {_FEWEST_STEPS},
-                               keyword.metric IN ({counted}) AND distance <= 2)"""
-    worth_behind = f"if(keyword.kind = 'k', NULL, coalesce(unit[keyword.metric], if({needs_no_unit}, 1D, NULL)))"
+                        AND if(keyword.metric = 'steps', term.number >= {_FEWEST_STEPS} AND {near_steps},
+                               keyword.metric IN ({counted}) AND distance = 1)"""
     in_same_phrase = "NOT term.opens AND NOT array_contains(slice(back, 1, distance - 1).opens, true)"
+    has_own_subject = f"""contains('wyz', get(back, 0).kind) AND NOT term.opens AND (
+        exists(slice(back, 1, distance - 1), other -> other.worth IS NOT NULL) OR NOT ({in_same_phrase}))"""
+    worth_behind = f"""if(keyword.kind = 'k' OR ({has_own_subject}), NULL,
+                          coalesce(unit[keyword.metric], if({needs_no_unit}, 1D, NULL)))"""
     bound = let(
         f"""coalesce(if(get(phrase, 1).number IS NULL, named, NULL),
                      if(is_unanswered AND {in_same_phrase}, behind, NULL),

@@ -192,6 +192,73 @@ def test_a_goal_that_was_hit_or_a_closing_question_wipes_nothing(spark):
     assert_means(spark, cases)
 
 
+def test_times_of_day_and_numbers_that_count_something_else(spark):
+    texts = (
+        *("coffee at 7", "went to sleep at 10", "beer after 9", "sleep by 11", "sleep 11 o'clock"),
+        *("นอนตี 2", "นอนตีสอง"),
+        *("coffee with 3 friends", "beer with 2 friends", "wine for 4 guests", "coffee for 6 people", "กาแฟ 3 คน"),
+        *("sleep score 8", "sleep quality 7", "sleep 8/10", "slept 9 out of 10", "walked to room 305"),
+        *("ran 2 hours ago", "went to sleep at 10-11", "coffee 9:00-10:00"),
+    )
+    cases = {
+        **dict.fromkeys(texts, {}),
+        "coffee at 7, 2 cups": {"coffee_cups": 2},
+        "2 beers with 3 friends": {"alcohol_units": 2},
+        "sleep last night 7, step count 9000, coffee today 2": {"sleep_hours": 7, "steps": 9000, "coffee_cups": 2},
+        "sleep 7 h, meeting 2 hours": {"sleep_hours": 7},
+        "นอน 7 ชม. ประชุม 2 ชม.": {"sleep_hours": 7},
+        "coffee 2 cups tea 3 cups": {"coffee_cups": 2},
+    }
+    assert_means(spark, cases)
+
+
+def test_a_verb_does_not_reach_across_its_object(spark):
+    texts = (
+        *("ran errands for 2 hours", "ran a meeting for 90 min", "running late 20 min", "2 hours running errands"),
+        *("water the plants 2 l", "water my garden with 5 l", "worked out the budget for 1 h", "phone call 20 min"),
+    )
+    minutes = ("ran slowly for 30 min", "ran in the park for 30 min", "30 min run felt good", "ran this morning 30 min")
+    cases = {**dict.fromkeys(texts, {}), **dict.fromkeys(minutes, {"exercise_min": 30})}
+    assert_means(spark, cases | dict.fromkeys(("water so far 2 l", "water intake 2 l"), {"water_ml": 2000}))
+
+
+def test_a_span_of_clock_time_is_a_duration(spark):
+    nights = (
+        *("slept from 11pm to 7am", "slept 23:00-07:00", "slept from 11 to 7", "sleep 10.30 pm until 6:30 a.m."),
+        *("slept midnight to 8", "went to sleep at 10, woke up at 6", "slept between 1am and 9am", "23:00–7:00 sleep"),
+        *("นอน 5 ทุ่มถึง 7 โมงเช้า", "นอนตี 1 ตื่น 9 โมง", "นอน 22.00-06.00 น.", "นอนเที่ยงคืนครึ่งถึง 8 โมงครึ่ง"),
+        *("slept 23:00-07:00 (8 h)", "sleep 8 h, 22:30-07:00", "sleep 8 h, meeting 9:00-10:00"),
+    )
+    cases = {
+        **dict.fromkeys(nights, {"sleep_hours": 8}),
+        "sleep 7 h, 18:00-18:45 gym": {"sleep_hours": 7, "exercise_min": 45},
+        "tv 8-10pm, nap 13:00-13:30": {"screen_time_min": 120, "sleep_hours": 0.5},
+        "no screen 22:00-07:00": {"screen_time_min": 0},
+        "slept from 6 to 7 hours": {"sleep_hours": 6.5},
+    }
+    assert_means(spark, cases)
+
+
+def test_a_wish_ends_at_a_new_statement(spark):
+    cases = {
+        "sleep 7 h, goal 8 h, steps 9000, water 2 l": {"sleep_hours": 7, "steps": 9000, "water_ml": 2000},
+        "sleep 7 h, will see, coffee 2 cups": {"sleep_hours": 7, "coffee_cups": 2},
+        "steps 6000, target 10000 steps, 2 beers, want 1 beer, sleep 7 h": {
+            "steps": 6000,
+            "alcohol_units": 2,
+            "sleep_hours": 7,
+        },
+        "should sleep more, coffee 4 cups": {"coffee_cups": 4},
+        "want to sleep 8 h but slept 6 h": {"sleep_hours": 6},
+        "goal sleep 8 h, only slept 6 h": {"sleep_hours": 6},
+        "นอน 7 ชม. เป้า 8 ชม. เดิน 9000 ก้าว": {"sleep_hours": 7, "steps": 9000},
+        "goal: sleep 8 h, steps 9000, water 2 l": {},
+        "tomorrow, sleep 8 h, steps 9000": {},
+        "slept 6 h, tomorrow sleep 8 h, steps 9000": {"sleep_hours": 6},
+    }
+    assert_means(spark, cases)
+
+
 def test_a_very_long_note_is_read_to_its_end(spark):
     assert_means(spark, {"no soda, or is it how one walks " * 4000 + ". 2 beers": {"alcohol_units": 2}})
 
