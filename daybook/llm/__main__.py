@@ -1,9 +1,12 @@
-"""The command line: ``python -m daybook.llm <query> --input ... --output ...``."""
+"""The command line: ``python -m daybook.llm <command> --input ... --output ...``."""
 
 import argparse
 from collections.abc import Sequence
 
-from daybook.llm import queries
+from pyspark.sql import SparkSession
+
+from daybook.llm import queries, warc
+from daybook.llm.frames import stage
 from daybook.runtime import build_session
 from daybook.sources.tables import write_table
 
@@ -27,14 +30,24 @@ QUERIES = {
 }
 
 
+def salvage(spark: SparkSession, archives: str, output: str) -> None:
+    """Write the sound ``records`` of a folder of WARC archives, and the byte ranges between them to ``quarantine``."""
+    entries = stage(warc.read_archives(spark, archives), "archive-entries")
+    write_table(entries.where("gap_reason IS NULL").drop("gap_reason"), output, "records")
+    write_table(warc.gaps(entries), output, "quarantine")
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one query and store its result under its name."""
+    """Salvage archives, or run one query and store its result under its name."""
     parser = argparse.ArgumentParser(prog="daybook.llm", description="Prepare a corpus for training language models.")
-    parser.add_argument("query", choices=QUERIES)
-    parser.add_argument("--input", required=True, help="folder of the input tables")
+    parser.add_argument("command", choices=[salvage.__name__, *QUERIES])
+    parser.add_argument("--input", required=True, help="folder of the input tables, or of the archives to salvage")
     parser.add_argument("--output", required=True, help="folder in which the result is written")
     options = parser.parse_args(arguments)
-    write_table(QUERIES[options.query](build_session(), options.input), options.output, options.query)
+    if options.command in QUERIES:
+        write_table(QUERIES[options.command](build_session(), options.input), options.output, options.command)
+    else:
+        salvage(build_session(), options.input, options.output)
 
 
 if __name__ == "__main__":

@@ -3,27 +3,28 @@
 import datetime as dt
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyarrow.fs import FileType
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from daybook.llm.frames import look_up, stage, with_summary
 from daybook.llm.text import CHUNK_BYTES, spans
-from daybook.llm.warc_format import RECORD_END, Gap, gzip_member, labelled_digest, record_bytes, salvage
-from daybook.sources import storage
+from daybook.llm.warc_files import locate, open_paged, plan_ranges
+from daybook.llm.warc_format import Gap, Record, gzip_member, labelled_digest, record_bytes, salvage
 
 ENTRY_DDL = (
-    "archive string, offset bigint, length bigint, gap_reason string, fields map<string, string>, payload binary"
+    "archive string, offset bigint, length bigint, gap_reason string, fields map<string, string>, payload binary, "
+    "member_fault string"
 )
 
-# A gzip member ends with the top byte of its inflated size, which is 0 for less than 16 MiB.
-_MEMBER_END = b"\x00"
 _HEADER_BYTES = 512
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f]")
 
@@ -40,12 +41,15 @@ def write_archives(
 
     Of equal payloads with at least ``revisit_bytes``, the page with the largest id is the response and
     the others are revisits of it. An archive holds up to about ``archive_bytes``, with a gzip member
-    per record unless ``gzip_level`` is None. ``crawled_at`` defaults to now.
+    per record unless ``gzip_level`` is None. ``crawled_at`` defaults to now. A task gives an archive its
+    name once it is whole, and a repeated task writes the same bytes. The table ``_manifest`` comes last.
 
     A null html is an empty payload and a null url is ``about:blank``. A page without an id is a response
-    that nothing refers to. A repeated row is written again. No pages give an empty archive.
+    that nothing refers to. A repeated row is written again, other columns are ignored, and no pages give no archives.
     """
-    spark = pages.sparkSession
+    files, path = locate(pages.sparkSession, folder)
+    if files.get_file_info(path).type != FileType.NotFound:
+        raise FileExistsError(f"{folder} already exists")
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     url = F.make_valid_utf8(F.coalesce(F.col("url").cast("string"), F.lit("about:blank")))
     rows = pages.select(F.col("page_id").cast("long"), url.alias("url"), payload.alias("payload"))
@@ -53,59 +57,71 @@ def write_archives(
     sizes = stage(rows.select("page_id", "digest", F.length("payload").alias("size")), "payload-sizes")
     large = sizes.where(F.col("page_id").isNotNull() & (F.col("size") >= revisit_bytes))
     responses = with_summary(large, "digest", "page_id", F.max("page_id").alias("refers_to"))
-    revisits = responses.where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
-
-    # The join mixes the pages by a hash, so any run of them has about the mean size.
-    planned = rows.join(revisits.hint("shuffle_hash"), ["page_id", "digest"], "left")
-    records_per_archive = int(archive_bytes / ((sizes.agg(F.avg("size")).first()[0] or 0) + _HEADER_BYTES)) + 1
+    revisits = responses.where("page_id < refers_to").select("page_id", "digest", "refers_to")
+
+    total_bytes = sizes.agg(F.sum(F.col("size") + _HEADER_BYTES)).first()[0] or 0
+    n_to_fill_the_cores = min(pages.sparkSession.sparkContext.defaultParallelism, total_bytes // CHUNK_BYTES)
+    n_archives = max(total_bytes // archive_bytes + 1, n_to_fill_the_cores)
+    archive = F.pmod(F.xxhash64("page_id", "digest", F.when(F.isnull("page_id"), F.col("url"))), F.lit(n_archives))
+    # The revisits reach their pages in the shuffle that forms the archives, so the payloads move only once.
+    page = ("archive", "page_id", "digest")
+    planned = (
+        rows.unionByName(revisits, allowMissingColumns=True)
+        .withColumn("archive", archive)
+        .repartition(2 * n_archives, "archive")
+        .sortWithinPartitions(*page, "url")
+        .withColumn("refers_to", F.max("refers_to").over(Window.partitionBy(*page)))
+        .where("payload IS NOT NULL")
+        .sortWithinPartitions(*page, "url")
+    )
     date = f"{(crawled_at or dt.datetime.now()).astimezone(dt.UTC):%Y-%m-%dT%H:%M:%SZ}"
-    ending = RECORD_END if gzip_level is None else _MEMBER_END
-
-    def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for span in spans(pc.binary_length(batch["payload"]).to_numpy()):
-                stored = (_stored(_page_record(date, **page), gzip_level) for page in batch[span].to_pylist())
-                yield pa.record_batch({"value": pa.array([record.removesuffix(ending) for record in stored])})
-
-    # Spark's text writer copies the bytes and puts the ending back after each row. Through it, archives
-    # reach any Hadoop file system, and the files of a lost or repeated task never become visible.
-    records = planned.mapInArrow(serialise, "value binary").select(F.col("value").cast("string"))
-    records.write.option("maxRecordsPerFile", records_per_archive).text(folder, "none", lineSep=ending.decode())
-    extension = ".warc" if gzip_level is None else ".warc.gz"
-    for name in storage.list_names(spark, folder):
-        if name.endswith(".txt"):
-            storage.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{extension}")
+    extension = "warc" if gzip_level is None else "warc.gz"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunks = (batch[span] for batch in batches for span in spans(pc.binary_length(batch["payload"]).to_numpy()))
+        in_order = (row for chunk in chunks for row in chunk.to_pylist())
+        for number, own in groupby(in_order, key=lambda row: row.pop("archive")):
+            unfinished, name = f"{path}/_unfinished-{uuid.uuid4().hex}", f"part-{number:05}.{extension}"
+            with files.open_output_stream(unfinished, None, CHUNK_BYTES) as file:
+                for record in (_page_record(date, **row) for row in own):
+                    file.write(record if gzip_level is None else gzip_member(record, gzip_level))
+                size = file.tell()
+            files.move(unfinished, f"{path}/{name}")
+            yield pa.record_batch({"archive": [name], "size": [size]})
+
+    files.create_dir(path)
+    planned.mapInArrow(write, "archive string, size bigint").write.parquet(f"{folder}/_manifest")
+
+
+def read_archives(spark: SparkSession, path: str, range_bytes: int | None = None) -> DataFrame:
+    """One row of ``ENTRY_DDL`` per sound record or damaged byte range of a file, or of the archives under a folder.
+
+    An archive is any file with ``.warc`` among its endings, in any case, hidden or not; an empty one gives no
+    rows. A gap has a ``gap_reason``. A record has header ``fields`` by lower-case name, a ``payload`` without
+    HTTP headers, and a ``member_fault`` if its gzip member was damaged elsewhere. Tasks read ranges of about
+    ``range_bytes`` through a small window, so their memory follows the largest record and no size is too large.
+    """
+    (files, root), schema = locate(spark, path), to_arrow_schema(StructType.fromDDL(ENTRY_DDL))
 
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Record | Gap]]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with open_paged(files, row["archive"], row["size"]) as archive:
+                yield from ((row["archive"], entry) for entry in salvage(archive, row["start"], row["stop"]))
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The records and gaps of all ``*.warc`` and ``*.warc.gz`` files under ``path``; see ``salvage_archives``."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    return salvage_archives(reader.load(path))
+    ranges = plan_ranges(spark, files, root, range_bytes)
+    return ranges.mapInArrow(lambda batches: _in_batches(entries(batches), schema), ENTRY_DDL)
 
 
 def salvage_archives(files: DataFrame) -> DataFrame:
-    """One row of ``ENTRY_DDL`` per sound record or damaged byte range of ``files`` (``path``, ``content``).
-
-    A gap has a ``gap_reason``; a record has header ``fields`` by lower-case name and a ``payload``, which
-    excludes HTTP headers. Null or empty content gives no rows. A task holds one archive at a time as
-    it is stored, and passes its records on in small batches.
-    """
+    """``read_archives`` for archives held in a table (``path``, ``content``). Null content gives no rows."""
     schema = to_arrow_schema(StructType.fromDDL(ENTRY_DDL))
 
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, held_bytes = [], 0
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Record | Gap]]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                for entry in salvage(content.as_py() or b""):
-                    found = {"gap_reason": entry.reason} if isinstance(entry, Gap) else vars(entry)
-                    rows.append({"archive": path, "offset": entry.offset, "length": entry.length, **found})
-                    held_bytes += entry.length + len(found.get("payload", b""))
-                    if held_bytes >= CHUNK_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held_bytes = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
+                yield from ((path, entry) for entry in salvage(content.as_py() or b""))
 
-    return files.select("path", "content").mapInArrow(scan, ENTRY_DDL)
+    return files.select("path", "content").mapInArrow(lambda batches: _in_batches(entries(batches), schema), ENTRY_DDL)
 
 
 def gaps(entries: DataFrame) -> DataFrame:
@@ -121,6 +137,7 @@ def index_archives(entries: DataFrame) -> DataFrame:
         "offset",
         "length",
         "gap_reason",
+        "member_fault",
         fields["warc-type"].alias("record_type"),
         fields["warc-record-id"].alias("record_id"),
         fields["warc-refers-to"].alias("original_id"),
@@ -167,8 +184,12 @@ def _record_id(page: int | str, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page} {digest}').urn}>"
 
 
-def _stored(record: bytes, gzip_level: int | None) -> bytes:
-    if gzip_level is None:
-        return record
-    member = gzip_member(record, gzip_level)
-    return member if member.endswith(_MEMBER_END) else member + gzip_member(b"", gzip_level)
+def _in_batches(entries: Iterable[tuple[str, Record | Gap]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    rows, held_bytes = [], 0
+    for archive, entry in entries:
+        rows.append({"archive": archive, "gap_reason": getattr(entry, "reason", None), **vars(entry)})
+        held_bytes += _HEADER_BYTES + len(rows[-1].get("payload", b""))
+        if held_bytes >= CHUNK_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, held_bytes = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)

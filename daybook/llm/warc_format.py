@@ -4,48 +4,60 @@ import base64
 import hashlib
 import re
 import zlib
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
+from daybook.llm.paging import GZIP_FORMAT, Inflater, Member, Paged
+
 RECORD_END = b"\r\n\r\n"
-MAX_MEMBER_BYTES = 1 << 30
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
-_GZIP_FORMAT = 31
+# The flags of a gzip header (RFC 1952).
+_HEADER_CRC, _EXTRA, _NAME, _COMMENT, _RESERVED = 0x02, 0x04, 0x08, 0x10, 0xE0
 _VERSION_LINE = re.compile(rb"WARC/[01]\.\d{1,2}\r\n")
+_VERSION_BYTES = len(b"WARC/0.18\r\n")
 _POSSIBLE_START = re.compile(re.escape(_GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
-_FIELD_LINES = re.compile(rb"(?:(?:[^\s:]++:|[ \t]).*+\n)*+")
+_BREAK_BEFORE_NO_FIELD = re.compile(rb"\n(?![^\s:]{1,500}+:|[ \t])")
+_LINE_FEED, _NUL = re.compile(b"\n"), re.compile(b"\0")
 _FIELD = re.compile(r"([\w!#$%&'*+.^`|~-]+):(.*)", re.ASCII)
 _MANDATORY_FIELDS = ("warc-type", "warc-record-id", "warc-date", "content-length")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
-_INFLATE_BYTES = 1 << 14
+_GLANCE_BYTES = 1 << 10
 
 
 @dataclass(frozen=True)
 class Record:
-    """A record that passed all checks, at the byte range of itself or its gzip member. Field names are lower case."""
+    """A record that passed all checks, at the byte range of itself or its gzip member. Field names are lower case.
+
+    If the member was cut off or failed its own check, ``member_fault`` says so. Nothing then vouches for the
+    fields, since a record's digests cover only its block.
+    """
 
     offset: int
     length: int
     fields: Mapping[str, str]
     payload: bytes
+    member_fault: str | None = None
 
 
 @dataclass(frozen=True)
 class Gap:
-    """A byte range without a sound record, and the first check that failed in it."""
+    """A byte range without a sound record, or the member that holds such bytes, and the first check that failed."""
 
     offset: int
     length: int
     reason: str
+    member_fault: str | None = None
 
 
-class _Found(NamedTuple):
-    """The entries up to ``end``, and the fault of the bytes that follow, if that is known already."""
+class _Unit(NamedTuple):
+    """A plain record or a gzip member, and the fault of the bytes that follow, if that is known already."""
 
-    entries: list[Record | Gap]
+    start: int
     end: int
+    entries: Iterable[Record | Gap]
     fault: str | None = None
 
 
@@ -61,7 +73,7 @@ def record_bytes(fields: Mapping[str, str], block: bytes) -> bytes:
 
 
 def gzip_member(data: bytes, level: int) -> bytes:
-    return zlib.compress(data, level, _GZIP_FORMAT)
+    return zlib.compress(data, level, GZIP_FORMAT)
 
 
 def labelled_digest(sha1: bytes) -> str:
@@ -69,112 +81,158 @@ def labelled_digest(sha1: bytes) -> str:
     return f"sha1:{base64.b32encode(sha1).decode()}"
 
 
-def salvage(archive: bytes, inside_member: bool = False) -> Iterator[Record | Gap]:
-    """Every sound record of an archive, plain, gzipped or both, and a gap for each run of other bytes.
+def salvage(archive: Paged | bytes, start: int = 0, stop: int | None = None) -> Iterator[Record | Gap]:
+    """Every sound record that starts in a range of an archive, plain, gzipped or both, and a gap for all other bytes.
 
     After a failed check the search goes on from the next byte, and not from where the record claims to
     end, so a wrong length cannot swallow its successors. The price is that an archive nested in a
-    damaged plain record is taken for records of its own.
+    damaged plain record is taken for records of its own. A gzip member of any size gives all its records
+    that pass their checks, even if it is cut off or corrupt.
 
-    A gzip member that is cut off, such as a broken download of a file compressed as a whole, gives the
-    records that it holds in full. One that is corrupt gives none, since no digest covers their headers.
+    Memory follows the largest record or run of header lines. Time is linear, except that each whole
+    header with a fitting length costs one reading of its block, whether the digest then holds or not.
     """
-    starts = _VERSION_LINE if inside_member else _POSSIBLE_START
-    position, gap_start, reason = 0, 0, None
-    while position < len(archive):
-        zipped = not inside_member and archive.startswith(_GZIP_MAGIC, position)
-        try:
-            entries, end, fault = _member_at(archive, position) if zipped else _record_at(archive, position)
-        except _FailedCheck as failure:
-            reason = reason or str(failure)
-            found = starts.search(archive, position + 1)
-            position = found.start() if found else len(archive)
-            continue
+    data = archive if isinstance(archive, Paged) else Paged.of(archive)
+    for found in _Scanner(data).units(start, data.size if stop is None else stop):
+        yield from [found] if isinstance(found, Gap) else found.entries
+
+
+def sound_span(archive: Paged, start: int, stop: int) -> tuple[int | None, int | None]:
+    """Of the records and members that ``salvage`` finds in a range: where the first starts and the last ends."""
+    first = last = None
+    for found in _Scanner(archive).units(start, stop):
+        if isinstance(found, _Unit):
+            first, last = found.start if first is None else first, found.end
+    return first, last
+
+
+class _Scanner:
+    """Tries each possible start, and remembers what failures ruled out so that no run of them is read twice."""
+
+    def __init__(self, data: Paged) -> None:
+        self._data, self._is_inflated = data, isinstance(data, Member)
+        self._no_header_before = self._overrun_to = 0
+        self._failed_body = None
+        self._long_strings = deque(maxlen=8)
+
+    def units(self, position: int, stop: int) -> Iterator[_Unit | Gap]:
+        gap_start, reason = position, None
+        while position < stop:
+            self._data.slide_to(position)
+            zipped = not self._is_inflated and self._data.read(position, position + len(_GZIP_MAGIC)) == _GZIP_MAGIC
+            try:
+                unit = self._member_at(position) if zipped else self._record_at(position)
+            except _FailedCheck as failure:
+                reason = reason or str(failure)
+                position = self._data.find(_VERSION_LINE if self._is_inflated else _POSSIBLE_START, position + 1, stop)
+                continue
+            if reason:
+                yield Gap(gap_start, position - gap_start, reason)
+            yield unit
+            position, gap_start, reason = unit.end, unit.end, unit.fault
         if reason:
             yield Gap(gap_start, position - gap_start, reason)
-        yield from entries
-        position, gap_start, reason = end, end, fault
-    if reason:
-        yield Gap(gap_start, position - gap_start, reason)
-
-
-def _member_at(archive: bytes, start: int) -> _Found:
-    """What a gzip member holds, each with the member's byte range, and where the member ends."""
-    inflater, content, position = zlib.decompressobj(_GZIP_FORMAT), bytearray(), start
-    while not inflater.eof:
-        piece = archive[position : position + _INFLATE_BYTES]
-        if not piece:
-            return _before_the_cut(archive, start, bytes(content))
+
+    def _member_at(self, start: int) -> _Unit:
+        body = self._body_of(start)
+        # Bytes that a failed member ran over are inflated again only for what begins like a record.
+        if body == self._failed_body or (start < self._overrun_to and not self._opens_a_record(body)):
+            raise _FailedCheck("bad_member")
+        member = Member(self._data, body)
+        size, end = member.size, member.end
+        if member.fault:
+            self._overrun_to = max(self._overrun_to, end)
+            records = (entry for entry in salvage(member) if isinstance(entry, Record))
+            size = max((record.offset + record.length for record in records), default=0)
+            if not size:
+                self._failed_body = body
+                raise _FailedCheck(member.fault)
+            end = member.end_of(size)
+        located = {"offset": start, "length": end - start, "member_fault": member.fault}
+        return _Unit(start, end, (replace(entry, **located) for entry in salvage(member, 0, size)), member.fault)
+
+    def _body_of(self, start: int) -> int:
+        """Where the compressed bytes begin, after a gzip header and its optional parts."""
+        head = self._data.read(start, start + 12).ljust(12, b"\0")
+        flags, position = head[3], start + 10
+        if flags & _RESERVED:
+            raise _FailedCheck("bad_member")
+        if flags & _EXTRA:
+            position += 2 + int.from_bytes(head[10:], "little")
+        for _ in range((flags & (_NAME | _COMMENT)).bit_count()):
+            position = self._string_end(position) + 1
+        return position + (2 if flags & _HEADER_CRC else 0)
+
+    def _string_end(self, start: int) -> int:
+        for first, end in self._long_strings:
+            if first <= start <= end:
+                return end
+        end = self._data.find(_NUL, start)
+        if end - start > _GLANCE_BYTES:
+            self._long_strings.append((start, end))
+        return end
+
+    def _opens_a_record(self, body: int) -> bool:
+        opening = Inflater(Paged.of(self._data.read(body, body + _GLANCE_BYTES)), 0).take(_VERSION_BYTES)
+        return _VERSION_LINE.match(opening) is not None
+
+    def _record_at(self, start: int) -> _Unit:
+        data = self._data
+        version = _VERSION_LINE.match(data.read(start, start + _VERSION_BYTES))
+        if not version or start < self._no_header_before:
+            raise _FailedCheck("bad_header" if version else "no_version_line")
+        # A version line within this run of field lines would have its header end here too.
+        self._no_header_before = header_end = data.find(_BREAK_BEFORE_NO_FIELD, start) - 1
+        block_start = header_end + len(RECORD_END)
+        if data.read(header_end, block_start) != RECORD_END:
+            is_cut_off = data.find(_LINE_FEED, header_end + 2) == data.size
+            raise _FailedCheck("truncated_header" if is_cut_off else "bad_header")
+        header = data.read(start + version.end(), header_end)
         try:
-            content += inflater.decompress(piece)
-        except zlib.error as error:
-            raise _FailedCheck("bad_member") from error
-        if len(content) > MAX_MEMBER_BYTES:
-            raise _FailedCheck("oversized_member")
-        position += len(piece)
-    end = position - len(inflater.unused_data)
-    return _Found(_located(salvage(bytes(content), True), start, end), end)
-
-
-def _before_the_cut(archive: bytes, start: int, content: bytes) -> _Found:
-    """The entries of an unfinished member up to its last whole record, and where their compressed bytes end."""
-    entries = list(salvage(content, True))
-    if entries and isinstance(entries[-1], Gap):
-        entries.pop()
-    if not entries:
-        raise _FailedCheck("truncated_member")
-    inflater = zlib.decompressobj(_GZIP_FORMAT)
-    inflater.decompress(archive[start:], entries[-1].offset + entries[-1].length)
-    end = len(archive) - len(inflater.unconsumed_tail)
-    return _Found(_located(entries, start, end), end, "truncated_member")
-
-
-def _located(entries: Iterable[Record | Gap], start: int, end: int) -> list[Record | Gap]:
-    return [replace(entry, offset=start, length=end - start) for entry in entries]
-
-
-def _record_at(archive: bytes, start: int) -> _Found:
-    version = _VERSION_LINE.match(archive, start)
-    if not version:
-        raise _FailedCheck("no_version_line")
-    # Stopping at the first line that is no field keeps a run of false starts from taking quadratic time.
-    lines_end = _FIELD_LINES.match(archive, version.end()).end()
-    header_end = lines_end - len(b"\r\n")
-    if not archive.startswith(RECORD_END, header_end):
-        raise _FailedCheck("truncated_header" if archive.find(b"\n", lines_end) < 0 else "bad_header")
-    fields = _fields(archive[version.end() : header_end])
-    block_start = header_end + len(RECORD_END)
-    block_end = block_start + int(fields["content-length"])
-    end = block_end + len(RECORD_END)
-    if archive[block_end:end] != RECORD_END:
-        raise _FailedCheck("truncated_block" if end > len(archive) else "bad_length")
-    block = payload = archive[block_start:block_end]
-    if not _has_digest(block, fields.get("warc-block-digest", "")):
-        raise _FailedCheck("bad_block_digest")
-    if fields.get("content-type", "").lower().startswith("application/http"):
-        blank_line = re.search(rb"\r?\n\r?\n", block)
-        payload = block[blank_line.end() :] if blank_line else b""
-    # The payload digest of these kinds of record describes more than they hold.
-    partial = fields["warc-type"] == "revisit" or "warc-truncated" in fields or "warc-segment-number" in fields
-    if not partial and not _has_digest(payload, fields.get("warc-payload-digest", "")):
-        raise _FailedCheck("bad_payload_digest")
-    return _Found([Record(start, end - start, fields, payload)], end)
+            fields = _fields(header)
+            end = block_start + int(fields["content-length"]) + len(RECORD_END)
+            if data.read(end - len(RECORD_END), end) != RECORD_END:
+                raise _FailedCheck("truncated_block" if end > data.size else "bad_length")
+            payload = _checked_payload(fields, data.read(block_start, end - len(RECORD_END)))
+        except _FailedCheck:
+            self._no_header_before = start + version.end() + _last_whole_header(header)
+            raise
+        return _Unit(start, end, [Record(start, end - start, fields, payload)])
+
+
+def _last_whole_header(lines: bytes) -> int:
+    """Where the last version line is that all mandatory fields follow, as after a cut-off header; else the end."""
+    lowered = lines.lower()
+    limit = min(lowered.rfind(f"\n{name}:".encode()) for name in _MANDATORY_FIELDS)
+    return max((found.start() for found in _VERSION_LINE.finditer(lines, 0, limit + 1)), default=len(lines))
 
 
 def _fields(header: bytes) -> dict[str, str]:
     """The named fields, with folded lines joined and the values of a repeatable field separated by commas."""
-    fields = {}
+    values = defaultdict(list)
     for line in re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n"):
         field = _FIELD.fullmatch(line)
         if not field:
             raise _FailedCheck("bad_header")
-        name, value = field[1].lower(), field[2].strip(" \t")
-        if name in fields and name in _MANDATORY_FIELDS:
-            raise _FailedCheck("bad_header")
-        fields[name] = f"{fields[name]}, {value}" if name in fields else value
-    if not all(map(fields.get, _MANDATORY_FIELDS)) or not re.fullmatch("[0-9]{1,18}", fields["content-length"]):
+        values[field[1].lower()].append(field[2].strip(" \t"))
+    is_complete = all(len(values[name]) == 1 and values[name][0] for name in _MANDATORY_FIELDS)
+    if not is_complete or not re.fullmatch("[0-9]{1,18}", values["content-length"][0]):
         raise _FailedCheck("bad_header")
-    return fields
+    return {name: ", ".join(stated) for name, stated in values.items()}
+
+
+def _checked_payload(fields: Mapping[str, str], block: bytes) -> bytes:
+    if not _has_digest(block, fields.get("warc-block-digest", "")):
+        raise _FailedCheck("bad_block_digest")
+    payload = block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        blank_line = re.search(rb"\r?\n\r?\n", block)
+        payload = block[blank_line.end() :] if blank_line else b""
+    # The payload digest of these kinds of record describes more than they hold.
+    partial = fields["warc-type"] == "revisit" or "warc-truncated" in fields or "warc-segment-number" in fields
+    if not partial and not _has_digest(payload, fields.get("warc-payload-digest", "")):
+        raise _FailedCheck("bad_payload_digest")
+    return payload
 
 
 def _has_digest(data: bytes, stated: str) -> bool:

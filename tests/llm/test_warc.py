@@ -1,21 +1,26 @@
 """Archives are written and read back, then damaged on purpose. All pages are made up."""
 
+import base64
 import datetime as dt
+import email
 import gzip
 import hashlib
+import io
 import random
+import tracemalloc
 import zlib
 from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import AnalysisException
 
-from daybook.llm import queries, queries_sql, warc, warc_format
+from daybook.llm import paging, queries, queries_sql, warc
+from daybook.llm.__main__ import main
+from daybook.llm.paging import Paged
 from daybook.llm.warc_format import Gap, Record, gzip_member, record_bytes, salvage
 from daybook.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, TABLES, connect, write_corpus
+from tests.llm.support import ODD_TEXTS, TABLES, connect, prose, write_corpus
 from tests.support import assert_matches_sql
 
 either_form = pytest.mark.parametrize("zipped", [False, True], ids=["plain", "gzip"])
@@ -50,7 +55,8 @@ def read_back(spark, folder):
         (record(1)[:25], "bad_header"),
         (record(1, block=b"good").replace(b"good", b"evil"), "bad_block_digest"),
         (record(1, **{"WARC-Payload-Digest": "sha256:00"}), "bad_payload_digest"),
-        (record(1, True)[:-8] + bytes(8), "bad_member"),
+        (record(1, True)[:10] + b"\xff" * 40, "bad_member"),
+        (record(1)[:45], "bad_header"),
         (gzip_member(b"a sound member without a record", 6), "no_version_line"),
         (b"WARC/1.1\r\n\x1f\x8b\x08" * 50, "bad_header"),
     ],
@@ -65,6 +71,27 @@ def test_cut_off_archives():
     assert outcomes(b"") == []
     assert outcomes(record(0) + record(1)[:30]) == [0, "truncated_header"]
     assert outcomes(record(0, True) + record(1, True)[:-20]) == [0, "truncated_member"]
+    assert outcomes(record(0, True)[:-8] + record(1, True)) == [0, "bad_member", 1]
+
+
+def test_a_record_whose_member_fails_its_checksum_is_marked():
+    archive = record(0, True)[:-8] + bytes(8) + record(1, True)
+    assert outcomes(archive) == [0, "bad_member", 1]
+    assert [entry.member_fault for entry in salvage(archive) if isinstance(entry, Record)] == ["bad_member", None]
+
+
+@pytest.mark.parametrize("share", [0.1, 0.5, 0.9, 1])
+def test_a_file_compressed_as_a_whole_keeps_the_records_before_a_flipped_byte(share, monkeypatch):
+    monkeypatch.setattr(paging, "PAGE_BYTES", 3000)
+    records = [record(number, block=prose(number, 40).encode()) for number in range(300)]
+    archive = bytearray(gzip.compress(b"".join(records)))
+    place = int(share * (len(archive) - 6))
+    inflated = zlib.decompressobj(wbits=31).decompress(archive[:place])
+    archive[place] ^= 0xFF
+    *found, last = salvage(bytes(archive))
+    before = [entry.payload for written in records if written in inflated for entry in salvage(written)]
+    assert [entry.payload for entry in found[: len(before)]] == before and len(before) > 200 * share
+    assert all(entry.member_fault for entry in found) and last.reason.endswith("_member")
 
 
 @pytest.mark.parametrize("level", [0, 6], ids=["stored", "deflated"])
@@ -77,8 +104,33 @@ def test_a_file_compressed_as_a_whole_keeps_the_records_before_any_cut(level):
         assert outcomes(archive[:length]) == [*whole, "truncated_member"]
 
 
-def test_a_flood_of_version_lines_is_one_gap():
-    assert outcomes(record(0) + b"WARC/1.1\r\n" * 200_000 + record(1)) == [0, "bad_header", 1]
+@pytest.mark.parametrize(
+    "false_start",
+    [
+        b"WARC/1.1\r\n",
+        b"a:WARC/1.0\r\n",
+        b"\x1f\x8b\x08\x08",
+        b"\x1f\x8b\x08\x1e",
+        # Each of these members is a chain of stored blocks that runs through all the later ones.
+        b"\x1f\x8b\x08" + bytes(8) + b"\x0a\x00\xf5\xff",
+    ],
+    ids=["version", "field", "name", "options", "stored"],
+)
+@pytest.mark.parametrize("ending", [b"", b"\r\n"], ids=["open", "closed"])
+def test_a_flood_of_false_starts_is_one_gap_and_takes_linear_time(false_start, ending, monkeypatch):
+    sizes_read, read = [], Paged.read
+
+    def counted(data, start, end):
+        found = read(data, start, end)
+        sizes_read[-1] += len(found)
+        return found
+
+    monkeypatch.setattr(Paged, "read", counted)
+    for n_starts in (5000, 10_000):
+        sizes_read.append(0)
+        first, gap, last = outcomes(record(0) + false_start * n_starts + ending + record(1))
+        assert (first, type(gap), last) == (0, str, 1)
+    assert sizes_read[1] < 2.5 * sizes_read[0]
 
 
 @either_form
@@ -102,9 +154,66 @@ def test_foreign_forms():
     assert outcomes(gzip.compress(record(0) + b"noise" + record(1))) == [0, "no_version_line", 1]
 
 
-def test_a_member_that_inflates_without_bound_is_quarantined(monkeypatch):
-    monkeypatch.setattr(warc_format, "MAX_MEMBER_BYTES", 10_000)
-    assert outcomes(record(0, True, bytes(50_000)) + record(1, True)) == ["oversized_member", 1]
+def test_gzip_headers_with_every_option():
+    member = record(0, True)
+    head = b"\x1f\x8b\x08\x1e" + member[4:10] + b"\x04\x00sl\x00\x00" + b"name\x00" + b"comment" * 999 + b"\x00"
+    assert outcomes(head + (zlib.crc32(head) & 0xFFFF).to_bytes(2, "little") + member[10:] + record(1)) == [0, 1]
+
+
+@either_form
+def test_memory_follows_the_largest_record_and_not_the_archive_or_a_false_length(zipped, monkeypatch):
+    monkeypatch.setattr(paging, "PAGE_BYTES", 1 << 18)
+    overlong = record(0).replace(b"Length: 300", b"Length: 5000000")
+    archive = overlong + record(1, block=bytes(300_000)) * 200
+    archive = gzip_member(archive, 1) if zipped else archive
+    tracemalloc.start()
+    found = [getattr(entry, "reason", "record") for entry in salvage(archive)]
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == ["bad_length", *["record"] * 200] and peak_bytes < 5_000_000
+
+
+def test_byte_ranges_give_what_one_reader_from_the_start_gives(spark, tmp_path):
+    nested = record(50, block=b"".join(record(number, number % 2) for number in range(51, 70)))
+    whole = gzip_member(b"".join(map(record, range(30, 40))), 0)
+    parts = [record(0), nested, record(1, True), b"noise" * 900, record(2)[:-9], whole, record(3), nested, b"cut"]
+    (tmp_path / "mixed.warc").write_bytes(archive := b"".join(parts))
+    expected = [(entry.offset, entry.length, getattr(entry, "payload", b"")) for entry in salvage(archive)]
+    found = warc.read_archives(spark, str(tmp_path), range_bytes=1500).collect()
+    assert sorted((row.offset, row.length, row.payload or b"") for row in found) == sorted(expected)
+    assert outcomes(archive) == [0, 50, 1, "no_version_line", *range(30, 40), 3, 50, "no_version_line"]
+
+
+def test_the_command_line_reads_or_logs_every_archive_of_a_folder(spark, tmp_path, folder):
+    crawl = tmp_path / "a crawl" / "_hidden"
+    crawl.mkdir(parents=True)
+    names = ["a.warc", "_b.warc", ".c.warc.gz", "d.WARC.GZ", "e%20.warc.gz.open", "notes.txt", ".a.warc.crc"]
+    for number, name in enumerate(names):
+        (crawl / name).write_bytes(record(number, ".gz" in name.lower()))
+    (crawl / "f.warc.zst").write_bytes(b"another compression")
+    (crawl / "empty.warc").touch()
+    main(["salvage", "--input", str(crawl.parent), "--output", folder])
+    stored = (spark.read.parquet(f"{folder}/{name}").collect() for name in ("records", "quarantine"))
+    assert [{Path(row.archive).name for row in rows} for rows in stored] == [set(names[:5]), {"f.warc.zst"}]
+
+
+def test_a_plain_parser_reads_what_was_written(spark, data_dir, folder):
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet")
+    warc.write_archives(pages, folder, archive_bytes=200_000)
+    stream = io.BytesIO(b"".join(gzip.decompress(file.read_bytes()) for file in Path(folder).glob("*.warc.gz")))
+    records = {}
+    while version := stream.readline():
+        fields = email.message_from_bytes(b"".join(iter(stream.readline, b"\r\n")))
+        block = stream.read(int(fields["Content-Length"]))
+        assert (version, stream.read(4)) == (b"WARC/1.1\r\n", b"\r\n\r\n")
+        assert base64.b32decode(fields["WARC-Block-Digest"].removeprefix("sha1:")) == hashlib.sha1(block).digest()
+        records[fields["WARC-Record-ID"]] = fields, block.partition(b"\r\n\r\n")[2].decode()
+    found = [
+        (int(fields["WARC-Page-ID"]), fields["WARC-Target-URI"], records[fields.get("WARC-Refers-To", name)][1])
+        for name, (fields, _) in records.items()
+    ]
+    assert sorted(found) == sorted(pages.collect())
+    assert {file.name.partition("-")[0] for file in Path(folder).iterdir()} == {"part", "_manifest"}
 
 
 def test_sample_pages_read_back_as_they_were_written(spark, data_dir):
@@ -128,7 +237,7 @@ def test_files_are_standard_even_for_null_ids_repeated_rows_and_huge_pages(spark
     found = read_back(spark, folder).orderBy("page_id").select("page_id", "payload_bytes", "refers_to").collect()
     assert found == [(None, 1000, None), (1, 1000, 2), (1, 1000, 2), (2, 1000, None), (3, 2**24, None)]
     assert warc.gaps(warc.read_archives(spark, folder)).isEmpty()
-    with pytest.raises(AnalysisException, match="already exists"):
+    with pytest.raises(FileExistsError, match="already exists"):
         warc.write_archives(pages.where("page_id = 1"), folder)
 
 
@@ -142,7 +251,7 @@ def test_a_damaged_file_is_logged_and_its_revisits_are_left_open(spark, folder):
     for file in Path(folder).glob("part-*"):
         content = bytearray(file.read_bytes())
         if lost.archive.endswith(file.name):
-            content[lost.offset + 50] ^= 1
+            content[lost.offset + 10] = 0xFF
         (damaged / file.name).write_bytes(content)
     assert warc.gaps(warc.read_archives(spark, str(damaged))).select("offset", "length").collect() == [lost[1:3]]
     found = {row.page_id: row for row in read_back(spark, str(damaged)).collect()}
