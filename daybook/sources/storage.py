@@ -66,13 +66,6 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
-def rename(spark: SparkSession, file: str, new_name: str) -> None:
-    """Give a file that this run wrote its final name."""
-    file_system, path = _open(spark, file)
-    if not file_system.rename(path, _open(spark, new_name)[1]):
-        raise OSError(f"could not rename {file} to {new_name}")
-
-
 def claim(spark: SparkSession, folder: str, name: str) -> str:
     """The path ``<folder>/<name>``, once it is certain that writing there replaces only a job's own output.
 
