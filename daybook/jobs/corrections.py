@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import FEATURES, FEATURES_DDL, METRICS, METRICS_DDL, USER, USER_DAY
+from daybook.functions.sql import ALL_ROWS, over
+from daybook.jobs.outlines import DiaryOutlines
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily
 from daybook.operators.edits import PRECEDENCE, PRECEDENCE_DDL, edited_versions, first_versions
@@ -44,7 +46,7 @@ class ParsedNotes:
     def __init__(self, spark: SparkSession, path: str, extractor: Extractor = STRICT) -> None:
         ddl = f"note_id bigint, user_id bigint, date date, {METRICS_DDL}"
         self.table = UpsertTable(spark, f"{path}/by_id", f"{ddl}, {PRECEDENCE_DDL}", ["note_id"], PRECEDENCE)
-        self.by_day = UpsertTable(spark, f"{path}/by_day", ddl, [*USER_DAY, "note_id"], found_by=USER_DAY)
+        self.by_day = UpsertTable(spark, f"{path}/by_day", ddl, [*USER_DAY, "note_id"], found_by=USER_DAY, time="date")
         self._extractor = extractor
 
     def merge(self, versions: DataFrame, batch: int) -> None:
@@ -85,7 +87,8 @@ class FeatureStore:
     ) -> None:
         ddl = f"user_id bigint, date date, {FEATURES_DDL}"
         self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", extractor)
-        self.features = UpsertTable(spark, f"{folder}/daily_features", ddl, USER_DAY, found_by=USER)
+        self.features = UpsertTable(spark, f"{folder}/daily_features", ddl, USER_DAY, time="date")
+        self.outlines = DiaryOutlines(self.features, f"{folder}/outlines", limits)
         self._limits = limits
 
     def load(self, notes: DataFrame) -> None:
@@ -103,27 +106,29 @@ class FeatureStore:
     def _merge(self, versions: DataFrame) -> None:
         newest = self.notes.table.next_batch()
         self.notes.merge(versions, newest)
-        for batch in range(self.features.next_batch(), newest + 1):
+        for batch in range(self.outlines.table.next_batch(), newest + 1):
             days = self.notes.changed_days(batch)
-            rows = self._revised_rows(checkpoint(days)) if batch else daily.add_features(days, limits=self._limits)
+            rows = self._revised(checkpoint(days), batch) if batch else daily.add_features(days, limits=self._limits)
             self.features.write(rows, batch)
+            self.outlines.update(batch)
         self.notes.compact_if_due()
         self.features.compact_if_due()
 
-    def _revised_rows(self, days: DataFrame) -> DataFrame:
+    def _revised(self, days: DataFrame, batch: int) -> DataFrame:
         """The feature rows that differ once ``days`` have changed, and removals for vanished days.
 
-        A streak reaches any distance, so the touched diaries are recomputed whole, from their
-        stored metrics, and compared with what is stored.
+        A streak reaches any distance ahead, so the touched diaries are recomputed from their earliest change
+        to their end, from their stored metrics, and compared with what is stored.
         """
         row = f"struct({', '.join(FEATURES)})"
-        stored = self.features.lookup(days).selectExpr(*USER_DAY, f"{row} AS stored")
-        diaries = (
-            stored.join(days, list(USER_DAY), "full")
-            .where("removed IS NOT TRUE")
-            .selectExpr(*USER_DAY, "stored", *(f"coalesce({name}, stored.{name}) AS {name}" for name in METRICS))
-        )
-        revised = daily.add_features(diaries, limits=self._limits).where(f"NOT ({row} <=> stored)")
+        stored = self.outlines.reached_by(days, batch).selectExpr(*USER_DAY, f"{row} AS stored")
+        earliest = f"min(if(removed IS NULL, NULL, date)) {over(USER, ALL_ROWS)} AS earliest"
+        metrics = (f"coalesce({name}, stored.{name}) AS {name}" for name in METRICS)
+        joined = stored.join(days, list(USER_DAY), "full")
+        diaries = joined.selectExpr(*USER_DAY, "stored", "removed", earliest, *metrics)
+        features = daily.add_features(diaries.where("removed IS NOT TRUE"), limits=self._limits)
+        streak_before = f"first(if(date < earliest, stored.streak_exercise - 1, 0)) {over(USER)}"
+        revised = daily.continue_streak(features, streak_before).where(f"date >= earliest AND NOT ({row} <=> stored)")
         upserts = daily.feature_table(revised).selectExpr("*", "false AS removed")
         return upserts.unionByName(days.where("removed").select(*USER_DAY, "removed"), allowMissingColumns=True)
 

@@ -80,25 +80,17 @@ def add_features(days: DataFrame, keys: Keys = USER, limits: Limits = DEFAULT_LI
     )
 
 
+def continue_streak(features: DataFrame, streak_before: str) -> DataFrame:
+    """Lengthen the opening streak of the later part of a diary by the one that ran before it, given in SQL."""
+    lengthened = f"streak_exercise + if(streak_exercise > day_index, {streak_before}, 0)"
+    return features.withColumn("streak_exercise", *exprs(lengthened))
+
+
 def feature_table(features: DataFrame, keys: Keys = USER) -> DataFrame:
     """The published columns of the daily feature table, in order."""
     return features.select(*keys, "date", *FEATURES)
 
 
-def latest_features(features: DataFrame, keys: Keys = USER) -> DataFrame:
-    """One row per diary: its length, its best streak, and the streak, deficit and means of its newest day."""
-    newest = ["sleep_deficit_7d", *(f"{metric}_roll7_mean" for metric in ROLLING_METRICS)]
-    return features.groupBy(*keys).agg(
-        *exprs(
-            "count(*) AS n_days",
-            "max(date) AS last_date",
-            "max_by(streak_exercise, date) AS streak_exercise",
-            "max(streak_exercise) AS best_streak",
-            *(f"max_by({name}, date) AS {name}" for name in newest),
-        )
-    )
-
-
 def last_n_days(days: DataFrame, n_days: int, keys: Keys = USER) -> DataFrame:
     """Each diary's newest ``n_days`` logged days. Looking ahead reuses the ascending sort of the features."""
     check_window(n_days)

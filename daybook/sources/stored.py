@@ -22,6 +22,7 @@ from daybook.sources.tables import small_table
 
 BUCKETS_SETTING = "spark.daybook.buckets"
 COMPACT_AFTER_BATCHES = 32
+PERIOD_DAYS = 28
 
 # A bucket is rewritten whole only once its later parts weigh this share of its first.
 _REWRITE_SHARE = 0.25
@@ -38,7 +39,7 @@ class AppendTable:
         self.spark = spark
         self.path = path
         self.time = time
-        self._schema = StructType.fromDDL(ddl)
+        self.schema = StructType.fromDDL(ddl)
         self._order = [time] if time else []
         self._buckets_of: dict[str, list[int]] = {}
 
@@ -138,15 +139,15 @@ class AppendTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
-            return small_table(self.spark, [], self._schema.toDDL())
-        reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)
+            return small_table(self.spark, [], self.schema.toDDL())
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _store(self, rows: DataFrame, part: str) -> None:
-        rows = rows.select(*self._schema.names).to(self._schema).withColumn("bucket", F.expr(self._bucket()))
+    def _store(self, rows: DataFrame, part: str, is_dealt: bool = False) -> None:
+        rows = rows.select(*self.schema.names).to(self.schema).withColumn("bucket", F.expr(self._bucket()))
         if self._order:
             # Unlike a plain repartition, a rebalance splits a crowded bucket over several tasks.
-            rows = rows.hint("rebalance", "bucket").sortWithinPartitions("bucket", *self._order)
+            rows = (rows if is_dealt else rows.hint("rebalance", "bucket")).sortWithinPartitions("bucket", *self._order)
         rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/{part}")
         storage.touch(self.spark, f"{self.path}/_finished/{part}")
 
@@ -157,14 +158,24 @@ class UpsertTable(AppendTable):
     A batch holds a key at most once, and removes it by setting the column ``removed``. Of a key's
     versions, the one with the greatest ``precedence`` columns is current, and after that the one
     of the latest batch. With a precedence, batches may therefore be applied in any order. Rows are
-    bucketed by the keys that lookups will give, ``found_by``, which default to all.
+    bucketed by the keys that lookups will give, ``found_by``, which default to all. If one of those is
+    named as the ``time``, each period of ``PERIOD_DAYS`` has buckets of its own, so that a batch about recent
+    days reads no older ones, however many people it concerns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, ddl: str, keys: Keys, precedence: Sequence[str] = (), found_by: Keys = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        ddl: str,
+        keys: Keys,
+        precedence: Sequence[str] = (),
+        found_by: Keys = (),
+        time: str | None = None,
     ) -> None:
-        super().__init__(spark, path, f"{ddl}, removed boolean, batch_no bigint")
-        self.keys = self._order = list(keys)
+        super().__init__(spark, path, f"{ddl}, removed boolean, batch_no bigint", time)
+        self.keys = list(keys)
+        self._order += [key for key in keys if key != time]
         self._found_by = list(found_by or keys)
         self._rank = [*precedence, "batch_no"]
 
@@ -173,7 +184,12 @@ class UpsertTable(AppendTable):
 
     def merge(self, versions: DataFrame, batch: int) -> DataFrame:
         """Write a batch that may repeat keys, keeping each key's version of highest precedence."""
-        return self.write(self._newest(self._stamped(versions, batch)), batch)
+        # Buckets use the hash of Spark's shuffles, so the one that finds those versions can serve the write too.
+        n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        is_dealt = self._found_by == self.keys and not self.time and n_partitions % self.n_buckets == 0
+        if batch not in self.batches():
+            self._store(self._newest(self._stamped(versions, batch)), f"batch-{batch}", is_dealt)
+        return self.read_batch(batch)
 
     def replace(self, affected: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
         """Give the distinct ``affected`` keys their new ``rows``, removing those that have none."""
@@ -186,23 +202,29 @@ class UpsertTable(AppendTable):
     def lookup(self, wanted: DataFrame, before: int | None = None, keys: Keys = ()) -> DataFrame:
         """The current rows whose ``found_by`` keys, or further ``keys``, are in ``wanted``, which is read twice.
 
-        Only the buckets of those keys are opened, and their range reaches the Parquet scan. Where one
+        Only the buckets of those keys are opened, and their ranges reach the Parquet scan. Where one
         key finds many rows, the join is salted so that they do not meet in one task.
         """
-        keys, leading = list(keys or self._found_by), self.keys[0]
-        wanted = wanted.select(*(F.col(key).cast(self._schema[key].dataType) for key in keys))
-        extent = exprs(f"collect_set({self._bucket()})", f"min({leading})", f"max({leading})")
-        buckets, least, greatest = wanted.agg(*extent).first() if self._folders(before) else ((), None, None)
+        keys = list(keys or self._found_by)
+        wanted = wanted.select(*(F.col(key).cast(self.schema[key].dataType) for key in keys))
+        extent = exprs(f"collect_set({self._bucket()})", *(f"array(min({key}), max({key}))" for key in keys))
+        buckets, *ranges = wanted.agg(*extent).first() if self._folders(before) else [()]
         versions = super()._current(self._folders(before, set(buckets)).values())
-        versions = versions.where(F.col(leading).between(least, greatest))
+        for key, ends in zip(keys, ranges, strict=False):
+            versions = versions.where(F.col(key).between(*ends))
         if keys != self.keys:
             versions = versions.withColumn("salt", F.pmod(F.hash(*self.keys), F.lit(_SALTS)))
             wanted = wanted.distinct().selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-        found = versions.join(wanted, wanted.columns, "left_semi").select(self._schema.names)
+        found = versions.join(wanted, wanted.columns, "left_semi").select(self.schema.names)
         return self._visible(self._newest(found))
 
     def _bucket(self) -> str:
-        return f"pmod(xxhash64({', '.join(self._found_by)}), {self.n_buckets})"
+        hashed = f"hash({', '.join(key for key in self._found_by if key != self.time)})"
+        if not self.time:
+            return f"pmod({hashed}, {self.n_buckets})"
+        # A year has about as many buckets as a table without periods.
+        n_in_period = -(-self.n_buckets * PERIOD_DAYS // 365)
+        return f"floor(unix_date({self.time}) / {PERIOD_DAYS}) * {n_in_period} + pmod({hashed}, {n_in_period})"
 
     def _current(self, buckets: Collection[list[str]]) -> DataFrame:
         """A bucket's first part is usually most of it. It is never sorted, and only its keys are read again."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import DAYS_DDL, METRICS, ROLLING_METRICS, USER, USER_DAY
 from daybook.jobs.corrections import ParsedNotes
+from daybook.jobs.outlines import DiaryOutlines
 from daybook.operators import daily, insights
 from daybook.operators.edits import edited_versions, first_versions
 from daybook.runtime import checkpoint
@@ -20,14 +21,14 @@ class DailyRollupStream(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
         super().__init__(spark, folder, **settings)
-        self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY, found_by=USER)
+        self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY, time="date")
 
     def prepare(self, notes: DataFrame) -> DataFrame:
         return self.extractor.parse(notes).select(*USER_DAY, *METRICS)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         arrived = checkpoint(daily.rollup(rows))
-        self.days.write(daily.merge_days(arrived.unionByName(self.days.lookup(arrived, batch, USER_DAY))), batch)
+        self.days.write(daily.merge_days(arrived.unionByName(self.days.lookup(arrived, batch))), batch)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -36,7 +37,7 @@ class DailyRollupStream(StreamJob):
 class LatestFeatureStream(DailyRollupStream):
     """Publishes to ``latest`` the current streak, deficit and means of everyone whom a batch touches.
 
-    A late note can join or break streaks anywhere, so touched diaries are recomputed from their days.
+    A late note can join or break streaks anywhere, which each person's outline settles without their older days.
     """
 
     def __init__(self, spark: SparkSession, folder: str, **settings) -> None:
@@ -44,12 +45,13 @@ class LatestFeatureStream(DailyRollupStream):
         means = ", ".join(f"{metric}_roll7_mean double" for metric in ROLLING_METRICS)
         streaks = "streak_exercise bigint, best_streak bigint"
         ddl = f"user_id bigint, n_days bigint, last_date date, {streaks}, sleep_deficit_7d double, {means}"
+        self.outlines = DiaryOutlines(self.days, f"{folder}/outlines", self.limits)
         self.latest = UpsertTable(spark, f"{folder}/latest", ddl, USER)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         super().process(rows, batch)
-        diaries = self.days.lookup(self.days.read_batch(batch))
-        self.latest.write(daily.latest_features(daily.add_features(diaries, limits=self.limits)), batch)
+        newest = daily.last_n_days(self.outlines.newest_features(self.outlines.update(batch)), 1)
+        self.latest.write(newest.selectExpr("*", "day_index + 1 AS n_days", "date AS last_date"), batch)
 
     def result(self) -> DataFrame:
         return self.latest.read()
@@ -64,7 +66,8 @@ class WeeklyReportStream(StreamJob):
         super().__init__(spark, folder, **settings)
         ddl = "user_id bigint, first_date date, last_date date, report string"
         self.notes = ParsedNotes(spark, f"{folder}/parsed_notes", self.extractor)
-        self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY, found_by=USER)
+        self.days = UpsertTable(spark, f"{folder}/days", DAYS_DDL, USER_DAY, time="date")
+        self.outlines = DiaryOutlines(self.days, f"{folder}/outlines", self.limits)
         self.reports = UpsertTable(spark, f"{folder}/reports", ddl, USER)
 
     def prepare(self, notes: DataFrame, edits: DataFrame) -> DataFrame:
@@ -72,9 +75,10 @@ class WeeklyReportStream(StreamJob):
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.notes.merge(rows, batch)
-        people = self.days.write(self.notes.changed_days(batch), batch).select("user_id").distinct()
-        features = daily.add_features(self.days.lookup(people), limits=self.limits)
-        self.reports.replace(people, insights.weekly_reports(features, limits=self.limits), batch)
+        self.days.write(self.notes.changed_days(batch), batch)
+        touched = self.outlines.update(batch)
+        reports = insights.weekly_reports(self.outlines.newest_features(touched), limits=self.limits)
+        self.reports.replace(touched.select("user_id"), reports, batch)
         self.notes.compact_if_due()
 
     def result(self) -> DataFrame:

@@ -36,7 +36,7 @@ class CoffeeAlerts(StreamJob):
         note = "user_id bigint, date date, note_id bigint, received_at timestamp_ntz"
         self.coffees = AppendTable(spark, f"{folder}/coffees", f"{note}, coffee_cups double", "received_at")
         total = "user_id bigint, date date, cups_before double, cups_earlier double, cups double, newest timestamp_ntz"
-        self.totals = UpsertTable(spark, f"{folder}/totals", total, USER_DAY)
+        self.totals = UpsertTable(spark, f"{folder}/totals", total, USER_DAY, time="date")
         alert = f"{note}, cups_so_far double, coffee_limit double"
         self.alerts = UpsertTable(spark, f"{folder}/alerts", alert, USER_DAY)
         self._goals = goals
