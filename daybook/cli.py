@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.functions.dates import ISO
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
-from daybook.jobs import csv_diaries, evaluation, note_log, training
+from daybook.jobs import consolidation, csv_diaries, evaluation, note_log, training
 from daybook.jobs.corrections import DateRecovery, FeatureStore, NoteStore
+from daybook.jobs.retraining import MonthlyModels
 from daybook.limits import LIMIT_NAMES, Limits
+from daybook.models.contributions import weekly_contributions
+from daybook.models.phases import habit_phases
 from daybook.operators import daily
 from daybook.operators.extractors import KINDS, Extractor
 from daybook.operators.insights import REPORT_DAYS
@@ -118,7 +121,8 @@ _OPTIONS = {
     "--strict": {"action": "store_true", "help": "fail on a malformed date"},
     "--readings": {"required": True, "help": "Parquet wearable readings"},
     "--reviews": {"required": True, "help": "Parquet intent labels"},
-    "--edits": {"required": True, "help": "folder in which Parquet note edits arrive"},
+    "--edits": {"required": True, "help": "folder of Parquet note edits"},
+    "--uploads": {"required": True, "help": "Parquet table of uploaded CSV diaries"},
     "--goals": {"required": True, "help": "Parquet personal goals"},
     "--model": {"help": "output folder of an earlier train-regression; without it, a model is fitted first"},
     "--every": {"help": "keep running at this interval, such as '1 minute'; without it, stop once caught up"},
@@ -214,6 +218,19 @@ def _wearables(run: Run) -> DataFrame:
     return note_log.merge_wearables(run.notes(), run.table("readings"), run.output, run.extractor())
 
 
+@command("consolidate", "--edits", "--uploads", "--readings", *_SETTINGS)
+def _consolidate(run: Run) -> DataFrame:
+    """Combine corrected notes, uploads and device steps into one feature table and report per person."""
+    others = map(run.table, ("edits", "uploads", "readings"))
+    return consolidation.consolidate(spread(run.table("input")), *others, run.output, **run.settings())
+
+
+@command("phases", "--format", *_READING)
+def _phases(run: Run) -> DataFrame:
+    """Find when each person's sleep, steps, water or screen time moved to a new level."""
+    return write_table(habit_phases(run.rated_days()), run.output, "phases")
+
+
 @command("load-notes")
 def _load_notes(run: Run) -> DataFrame:
     """Add notes to a stored note log."""
@@ -292,6 +309,18 @@ def _train_forecast(run: Run) -> DataFrame:
     return training.train_forecast(run.rated_days(), run.output)
 
 
+@command("retrain", *_READING)
+def _retrain(run: Run) -> DataFrame:
+    """Add the missing monthly versions of the linear model, and test each on the month that it served."""
+    return MonthlyModels(run.spark, run.output, run.extractor()).retrain(spread(run.table("input")))
+
+
+@command("explain", "--format", "--window-days", *_READING)
+def _explain(run: Run) -> DataFrame:
+    """Write how many points each habit adds to each person's predicted wellbeing."""
+    return write_table(weekly_contributions(run.rated_days(), run.options.window_days), run.output, "contributions")
+
+
 @command("segments", "--format", *_READING)
 def _segments(run: Run) -> DataFrame:
     """Cluster people into lifestyles."""

@@ -42,6 +42,11 @@ class Summary:
     def n_rows(self) -> int:
         return round(self.triangle[0, 0] ** 2)
 
+    @property
+    def means(self) -> np.ndarray:
+        """The mean of each feature, and then of the target."""
+        return self.triangle[0, 1:] / self.triangle[0, 0]
+
     def feature_variances(self) -> np.ndarray:
         """The population variance of each feature."""
         return np.sum(self.triangle[1:, 1:-1] ** 2, axis=0) / self.n_rows
@@ -66,8 +71,7 @@ class Summary:
         neutral[free] = -recipes * scale[~free] / scale[free, None]
         coefficients = _shortened(coefficients, neutral)
 
-        means = self.triangle[0, 1:] / self.triangle[0, 0]
-        return float(means[-1] - means[:-1] @ coefficients), coefficients
+        return float(self.means[-1] - self.means[:-1] @ coefficients), coefficients
 
     def squared_error(self, intercept: float, coefficients: Sequence[float]) -> float:
         """The sum of squared errors of a linear model over the summarised rows."""
@@ -106,6 +110,30 @@ def log_softmax(logits: np.ndarray) -> np.ndarray:
     return shifted - np.logaddexp.reduce(shifted, axis=1, keepdims=True)
 
 
+def cheapest_cuts(values: np.ndarray, shortest: int) -> list[int]:
+    """The bounds, from 0 to the length, of the runs of positive ``values`` with the least penalised squared error.
+
+    This is optimal partitioning. No run is below ``shortest``, so that many ends can be settled at once.
+    """
+    n_values = len(values)
+    if n_values < 2 * shortest or values.min() == values.max():
+        return [0, n_values]
+    scaled = (values - values.min()) / np.ptp(values)
+    sums = np.append(0, np.cumsum((scaled - scaled.mean()) / scaled.std()))
+    # The squares add up alike under any cuts, so a run's cost is just what its mean explains, negated.
+    costs, previous = np.append(0, np.full(n_values, np.inf)), np.zeros(n_values + 1, int)
+    for first in range(shortest, n_values + 1, shortest):
+        ends = np.arange(first, min(first + shortest, n_values + 1))
+        lengths = ends[:, None] - np.arange(first)
+        explained = (sums[ends, None] - sums[:first]) ** 2 / lengths
+        options = np.where(lengths >= shortest, costs[:first] - explained, np.inf)
+        costs[ends], previous[ends] = options.min(axis=1) + 2 * np.log(n_values), options.argmin(axis=1)
+    bounds = [n_values]
+    while bounds[-1]:
+        bounds.append(int(previous[bounds[-1]]))
+    return bounds[::-1]
+
+
 def largest_coefficients(
     names: Sequence[str], coefficients: Sequence[float], count: int
 ) -> list[tuple[str, int, float]]:

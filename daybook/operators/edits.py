@@ -6,6 +6,8 @@ nulls there, so every edit beats it, and a deletion is a version too, so no olde
 
 from pyspark.sql import DataFrame
 
+from daybook.functions.sql import over
+
 PRECEDENCE = ("edited_at", "edit_id")
 PRECEDENCE_DDL = "edited_at timestamp_ntz, edit_id bigint"
 
@@ -22,3 +24,9 @@ def first_versions(notes: DataFrame) -> DataFrame:
 def edited_versions(edits: DataFrame) -> DataFrame:
     """The rows of an edit log as versions."""
     return edits.selectExpr(*_CONTENT, *PRECEDENCE, "is_deleted AS removed")
+
+
+def current_versions(versions: DataFrame) -> DataFrame:
+    """The surviving notes, each in its current version."""
+    recency = f"row_number() {over(['note_id'], order=', '.join(f'{name} DESC' for name in PRECEDENCE))} AS recency"
+    return versions.selectExpr("*", recency).where("recency = 1 AND NOT removed").drop("recency", "removed")

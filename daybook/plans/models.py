@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import METRICS
 from daybook.jobs import evaluation, training
-from daybook.models import dataset, linear, suggestions
+from daybook.jobs.retraining import MonthlyModels
+from daybook.models import contributions, dataset, linear, phases, suggestions
 from daybook.operators.terms import load_vocabulary
 from daybook.plans.days import attach_wellbeing, daily_rollup
 from daybook.runtime import work_folder
@@ -70,6 +71,21 @@ def wellbeing_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_forecast(attach_wellbeing(spark, data_dir), work_folder(spark, "forecast"))
 
 
+def monthly_model_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and keep a linear model for each month from what had arrived before it, and test it on that month."""
+    return MonthlyModels(spark, work_folder(spark, "monthly-models")).retrain(read_notes(spark, data_dir))
+
+
+def weekly_wellbeing_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many points each habit adds to the wellbeing that the linear model predicts for each person's week."""
+    return contributions.weekly_contributions(attach_wellbeing(spark, data_dir))
+
+
+def habit_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phases between the days on which a person's sleep, steps, water or screen time moved to a new level."""
+    return phases.habit_phases(daily_rollup(spark, data_dir))
+
+
 def personal_goal_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each person, the goals within reach, ranked by the wellbeing that they promise."""
     return suggestions.suggest_goals(attach_wellbeing(spark, data_dir), read_table(spark, data_dir, "user_goals"))

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from daybook.jobs import csv_diaries, training
+from daybook.jobs import consolidation, csv_diaries, training
 from daybook.models.dataset import select_file_tasks
 from daybook.operators.uploads import check_files
 from daybook.runtime import work_folder
 from daybook.sources.deliveries import deliveries
-from daybook.sources.tables import read_uploads
+from daybook.sources.tables import read_notes, read_table, read_uploads
 
 
 def diary_csv_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,13 @@ def diary_reupload_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.read()
 
 
+def consolidated_diary_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combine each person's corrected notes, uploads and device steps into one feature table and one report."""
+    notes, edits = read_notes(spark, data_dir), read_table(spark, data_dir, "note_edits")
+    files, readings = read_uploads(spark, data_dir), read_table(spark, data_dir, "wearable_readings")
+    return consolidation.consolidate(notes, edits, files, readings, work_folder(spark, "consolidated"))
+
+
 def select_task(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each uploaded diary's ratings call for regression, classification or no model."""
     return select_file_tasks(check_files(read_uploads(spark, data_dir)))

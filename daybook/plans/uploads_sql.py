@@ -1,6 +1,6 @@
 """DuckDB statements of the queries on uploaded CSV diaries."""
 
-from daybook.plans.days_sql import features_of, rollup_of
+from daybook.plans.days_sql import METRIC_NAMES, NOTE_EDITS_MERGE, WEARABLE_DAILY_MERGE, features_of, rollup_of
 from daybook.plans.insights_sql import reports_of
 from daybook.plans.notes_sql import METRICS, day_of, each, parsed
 
@@ -80,6 +80,29 @@ FROM diary_files JOIN ({_FILE_DAYS}) AS days ON days.user_id = file_id
 QUALIFY row_number() OVER (PARTITION BY diary_files.user_id, date ORDER BY uploaded_at DESC, file_id DESC) = 1
 """
 
+_CONFLICT = "(min({0}) > 0 AND min({0}) < max({0}) AND max({0}) - min({0}) > 0.000001)"
+
+CONSOLIDATED_DIARY_RUN = f"""
+WITH sources AS (
+    SELECT user_id, date, {METRICS}, true AS is_note FROM ({rollup_of(parsed(f"({NOTE_EDITS_MERGE})"))})
+    UNION ALL
+    SELECT user_id, date, {METRICS}, false FROM ({DIARY_REUPLOAD_UPSERT})
+), written AS (
+    SELECT user_id, date, {each(METRIC_NAMES, "max({0}) AS {0}")}, bool_or(is_note) AS from_notes,
+           bool_or(NOT is_note) AS from_upload, {each(METRIC_NAMES, _CONFLICT, " OR ")} AS has_conflict
+    FROM sources GROUP BY user_id, date
+), combined AS (
+    SELECT written.* REPLACE (coalesce(device_steps, written.steps) AS steps), device_steps
+    FROM written LEFT JOIN ({WEARABLE_DAILY_MERGE}) USING (user_id, date)
+), features AS ({features_of("FROM combined")}), reports AS ({reports_of("FROM features")})
+SELECT user_id, count(*) AS n_days, count(*) FILTER (from_notes) AS n_note_days,
+       count(*) FILTER (from_upload) AS n_upload_days, count(device_steps) AS n_device_days,
+       count(*) FILTER (has_conflict) AS n_conflict_days, last_date, arg_max(streak_exercise, date) AS streak_exercise,
+       arg_max(sleep_deficit_7d, date) AS sleep_deficit_7d, report
+FROM combined JOIN features USING (user_id, date) JOIN reports USING (user_id)
+GROUP BY ALL
+"""
+
 SELECT_TASK = rf"""
 WITH imported AS ({DIARY_CSV_IMPORT}),
      kinds AS (SELECT file_id, bool_and(regexp_full_match(trim(wellbeing, ' '), '[+-]?\d+(\.\d+)?')) AS is_numeric

@@ -15,6 +15,7 @@ TABLE_OPTIONS = {
     "--readings": "wearable_readings",
     "--reviews": "intent_reviews",
     "--edits": "note_edits",
+    "--uploads": "diary_files",
     "--goals": "user_goals",
 }
 

@@ -75,6 +75,7 @@ STATEMENTS = {
     uploads.diary_csv_validation: uploads_sql.DIARY_CSV_VALIDATION,
     uploads.diary_csv_import: uploads_sql.DIARY_CSV_IMPORT,
     uploads.diary_reupload_upsert: uploads_sql.DIARY_REUPLOAD_UPSERT,
+    uploads.consolidated_diary_run: uploads_sql.CONSOLIDATED_DIARY_RUN,
     uploads.select_task: uploads_sql.SELECT_TASK,
     models.training_set: models_sql.TRAINING_SET,
     models.encode_labels: models_sql.ENCODE_LABELS,
