@@ -2,14 +2,15 @@
 
 The distinct pieces of a chunk of texts are grouped by length into padded matrices. In each round
 every row merges its leftmost pair of lowest rank, found in a hash table, and the matrix is compacted
-by one column and by its finished rows. Token ids are stored as little-endian unsigned 32-bit integers.
+by one column and by its finished rows. A piece too long for one row takes several that overlap.
+Token ids are stored as little-endian unsigned 32-bit integers.
 """
 
 import base64
-import heapq
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from itertools import chain, pairwise
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,16 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.llm.text import CHUNK_BYTES, chunks, join_runs, offsets_of, to_buckets, with_text_columns
+from daybook.llm.text import (
+    CHUNK_BYTES,
+    as_numbers,
+    as_strings,
+    chunks,
+    join_runs,
+    offsets_of,
+    to_buckets,
+    with_text_columns,
+)
 
 # Contractions, words, numbers, symbols and white space, as the public 50k vocabularies split them.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,7 +38,8 @@ TOKEN_ID = np.dtype("<u4")
 # Both the padding and the rank of a pair that does not merge; it sorts after every rank.
 _NOTHING = np.iinfo(np.int32).max
 _FREE_SLOT = np.iinfo(np.uint64).max
-_MATRIX_WIDTHS = (0, 4, 8, 12, 16, 24, 32, 64, 128, 256, 512, 1024)
+_MATRIX_WIDTHS = (0, 4, 8, 12, 16, 24, *(1 << power for power in range(5, 32)))
+_WINDOW_BYTES, _WINDOW_STRIDE = 127, 96
 
 
 @dataclass(frozen=True)
@@ -95,7 +106,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, round_trip: bool = False) ->
     """Add or replace ``token_ids``, the packed ids of the whole ``text``. No token is special.
 
     With ``round_trip``, the same pass also decodes the ids into the bytes ``decoded``. A null or empty
-    text has no ids. Every row stays, repeated or not.
+    text has no ids. Every row stays, with its other columns, repeated or not, and no documents give no
+    rows. A task's memory grows with the longest text.
     """
 
     def encoded(texts: pa.Array) -> list[pa.Array]:
@@ -136,18 +148,24 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 def _encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The packed ids of each piece. One that is a token already needs no merging."""
     as_token = pc.index_in(pieces, vocabulary.tokens).fill_null(-1).to_numpy()
-    lengths = np.where(as_token < 0, pc.binary_length(pieces).to_numpy(), 0)
+    fits_a_row = pc.binary_length(pieces).to_numpy() <= _WINDOW_BYTES
+    known, short, long = map(np.flatnonzero, (as_token >= 0, (as_token < 0) & fits_a_row, (as_token < 0) & ~fits_a_row))
+    merged = _merge(pieces.take(short), vocabulary), _merge_in_windows(pieces.take(long).to_pylist(), vocabulary)
+    encoded = pa.concat_arrays([_packed(as_token[known, None]), *merged])
+    return encoded.take(np.argsort(np.concatenate([known, short, long])))
+
+
+def _merge(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    """The packed ids of each piece, from one padded matrix for each range of lengths."""
+    lengths = pc.binary_length(pieces).to_numpy()
     byte_ids = np.array([vocabulary.ranks[bytes([byte])] for byte in range(256)], np.int32)
-    places, encoded = [np.flatnonzero(as_token >= 0)], [_packed(as_token[as_token >= 0, None])]
+    places, encoded = [lengths[:0]], [pieces[:0]]
     for shorter, width in pairwise(_MATRIX_WIDTHS):
-        bucket = np.flatnonzero((as_token < 0) & (shorter <= lengths) & (lengths < width))
-        matrix = np.full((len(bucket), width), _NOTHING, np.int32)
-        matrix[np.arange(width) < lengths[bucket, None]] = byte_ids[_contents(pieces.take(bucket), np.uint8)]
-        places.append(bucket)
-        encoded.append(_packed(_merge_rows(matrix, vocabulary.pairs)))
-    for place in np.flatnonzero(lengths >= _MATRIX_WIDTHS[-1]):
-        places.append([place])
-        encoded.append(_packed(np.array([_merge_long(pieces[place].as_py(), vocabulary.ranks)])))
+        if len(bucket := np.flatnonzero((shorter <= lengths) & (lengths < width))):
+            matrix = np.full((len(bucket), width), _NOTHING, np.int32)
+            matrix[np.arange(width) < lengths[bucket, None]] = byte_ids[as_numbers(pieces.take(bucket), np.uint8)]
+            places.append(bucket)
+            encoded.append(_packed(_merge_rows(matrix, vocabulary.pairs)))
     return pa.concat_arrays(encoded).take(np.argsort(np.concatenate(places)))
 
 
@@ -170,43 +188,50 @@ def _merge_rows(ids: np.ndarray, pairs: PairTable) -> np.ndarray:
     return merged
 
 
-def _merge_long(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """The same merges from a heap, for a piece on which one round per merge would take quadratic time."""
-    end_of = {start: start + 1 for start in range(len(piece))}
-    start_of = {end: start for start, end in end_of.items()}
-    heap = []
-
-    def offer(joint: int) -> None:
-        if 0 < joint < len(piece) and (rank := ranks.get(piece[start_of[joint] : end_of[joint]])) is not None:
-            heapq.heappush(heap, (rank, start_of[joint], joint, end_of[joint]))
+def _merge_in_windows(pieces: list[bytes], vocabulary: Vocabulary) -> pa.Array:
+    """``_merge`` in linear time, where a round per merge on one long row would be quadratic.
 
-    for joint in range(len(piece)):
-        offer(joint)
-    while heap:
-        _, start, joint, end = heapq.heappop(heap)
-        if start_of.get(joint) == start and end_of[joint] == end:
-            del start_of[joint], end_of[joint]
-            end_of[start], start_of[end] = end, start
-            offer(start)
-            offer(end)
-    return [ranks[piece[start:end]] for start, end in end_of.items()]
+    Tokens are the encoding of their bytes exactly if each two adjacent ones are. So the encodings of two
+    overlapping windows can be joined at any token that they have in common. If they have none, as in a run of
+    one letter, the second window is merged again from further and further back in the first.
+    """
+    windows = (piece[at : at + _WINDOW_BYTES] for piece in pieces for at in range(0, len(piece), _WINDOW_STRIDE))
+    merged, sizes = {}, pc.binary_length(vocabulary.tokens).fill_null(0).to_numpy()
+    for rows in chunks(pa.array(list(dict.fromkeys(windows)), pa.large_binary())):
+        merged.update(zip(rows.to_pylist(), _merge(rows, vocabulary).to_pylist(), strict=True))
+
+    def extend(ids: list[int], bounds: list[int], start: int, window: bytes) -> bool:
+        """Join the tokens of a window to those before, if that can be done."""
+        if window not in merged:
+            merged[window] = _merge(pa.array([window], pa.large_binary()), vocabulary)[0].as_py()
+        more_ids = np.frombuffer(merged[window], TOKEN_ID)
+        more_bounds = list(accumulate(sizes[more_ids].tolist(), initial=start))
+        for place, span in enumerate(pairwise(more_bounds)):
+            joint = bisect_left(bounds, span[0])
+            if not start or tuple(bounds[joint : joint + 2]) == span:
+                ids[joint:], bounds[joint:] = more_ids[place:].tolist(), more_bounds[place:]
+                return True
+        return False
+
+    def encoded(piece: bytes) -> bytes:
+        ids, bounds = [], [0]
+        for start in range(0, len(piece), _WINDOW_STRIDE):
+            end, n_back = start + _WINDOW_BYTES, 4
+            while bounds[-1] < len(piece) and not extend(ids, bounds, start, piece[start:end]):
+                start, n_back = bounds[max(len(ids) - n_back, 0)], 2 * n_back
+        return np.array(ids, TOKEN_ID).tobytes()
+
+    return pa.array(map(encoded, pieces), pa.large_binary())
 
 
 def _decode(packed: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     counts = pc.binary_length(packed).fill_null(0).to_numpy() // TOKEN_ID.itemsize
     # The last token is null, and one null makes the whole text null.
-    ids = np.minimum(_contents(packed.fill_null(b""), TOKEN_ID), len(vocabulary.tokens) - 1)
+    ids = np.minimum(as_numbers(packed, TOKEN_ID), len(vocabulary.tokens) - 1)
     return pc.if_else(packed.is_valid(), join_runs(vocabulary.tokens, ids, offsets_of(counts)), None)
 
 
 def _packed(matrix: np.ndarray) -> pa.Array:
     """Each row's ids without the padding, as one byte string."""
     filled = matrix != _NOTHING
-    buffers = [offsets_of(filled.sum(axis=1)) * TOKEN_ID.itemsize, matrix[filled].astype(TOKEN_ID)]
-    return pa.Array.from_buffers(pa.large_binary(), len(matrix), [None, *map(pa.py_buffer, buffers)])
-
-
-def _contents(strings: pa.Array, dtype: np.dtype) -> np.ndarray:
-    """Byte strings one after the other, as numbers."""
-    whole = pa.LargeListArray.from_arrays([0, len(strings)], strings)
-    return np.frombuffer(pc.binary_join(whole, pa.scalar(b"", strings.type))[0].as_buffer(), dtype)
+    return as_strings(matrix[filled].astype(TOKEN_ID), offsets_of(filled.sum(axis=1)))
