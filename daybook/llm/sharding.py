@@ -1,7 +1,8 @@
 """Shards of near-equal bytes that are the leaves of a k-d tree over the documents' metadata.
 
 Every shard is a box in metadata space, so a reader who wants one language, source or range of lengths
-opens few of them. Only DataFrame functions are used.
+opens few of them. Only the few heaviest groups of rows may lie outside their shard's box, where the balance
+needs that. Only DataFrame functions are used.
 """
 
 from collections.abc import Sequence
@@ -10,12 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from daybook.functions.sql import ALL_ROWS, BEFORE, over
 from daybook.llm.frames import broadcast_if_few, look_up, stage, unwrap, with_summary
 from daybook.operators.ranking import count_below
 
-# A group stays together up to this share of a shard; keeping a heavier one whole would unbalance them.
-WHOLE_GROUP_SHARE = 0.1
+# The least share of a shard that a point of each heavy class weighs, heaviest class first.
+HEAVY_SHARES = (1 / 2, 1 / 8, 1 / 32)
 
+_LIGHT = len(HEAVY_SHARES)
+_LEFT_SHARE = "((leaves >> 1) / leaves)"
+_GOES_LEFT = f"n_below + weight / 2 < n_total * {_LEFT_SHARE} - coalesce(surplus, 0)"
+_SURPLUS = f"sum(weight * (int(goes_left) - {_LEFT_SHARE}))"
 _ORDERED_TYPES = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
@@ -39,10 +45,14 @@ def assign_shards(
     table; with an odd number of leaves below it, the cut moves in proportion. Numbers and times are as
     wide as their range, and other columns as their number of values. ``size`` defaults to ``text_size()``.
 
-    Rows that are equal in ``group`` share a shard unless they outweigh ``WHOLE_GROUP_SHARE`` of one.
+    Rows that are equal in ``group`` share a shard if they fit into one of the mean size. A node cuts such
+    indivisible points class by class, the heaviest first, and each class moves its median to make up for
+    what those before it left uneven.
+
     Ties in a dimension are cut by a hash, so a dominant source is split like any other. Null, NaN and
     infinite metadata sort first, and a size that is null or below 1 counts as 1. Repeated rows get
-    slots of their own. With too few rows some shards stay empty.
+    slots of their own, and other columns are kept. With too few rows some shards stay empty, and no
+    documents give no rows. A text is only measured and hashed, however long it is.
     """
     if not dimensions or (target_bytes is None) == (n_shards is None) or (target_bytes or n_shards or 0) < 1:
         raise ValueError("give at least one dimension, and either target_bytes or n_shards as a positive number")
@@ -60,11 +70,13 @@ def assign_shards(
     n_shards = n_shards or max(-(-total_bytes // target_bytes), 1)
 
     weighed = with_summary(rows.drop("row"), "group", "row_id", F.sum("size").alias("group_bytes"))
-    stays_whole = F.col("group_bytes") <= WHOLE_GROUP_SHARE * total_bytes / n_shards
+    stays_whole = F.col("group_bytes") <= total_bytes // n_shards
     point = F.when(stays_whole, F.col("group")).otherwise(F.xxhash64("group", "doc_id"))
     members = stage(weighed.select("row_id", "doc_id", "size", point.alias("point"), *ordered), "shard-members")
     points = members.groupBy("point").agg(F.sum("size").alias("weight"), *(F.min(axis).alias(axis) for axis in ordered))
-    placed = look_up(members.drop(*ordered), _grow_tree(points, ordered, n_shards), "point", "row_id")
+    lighter = ((F.col("weight") <= share * total_bytes / n_shards).cast("int") for share in HEAVY_SHARES)
+    classed = points.withColumn("weight_class", sum(lighter))
+    placed = look_up(members.drop(*ordered), _grow_tree(classed, ordered, n_shards), "point", "row_id")
 
     in_order = placed.select("shard", F.struct("doc_id", "row_id").alias("place"), F.lit(1).alias("n_equal"))
     slots = count_below(in_order, "shard", "place").selectExpr("place.row_id", "shard", "n_below AS slot")
@@ -96,7 +108,8 @@ def _grow_tree(points: DataFrame, ordered: dict[str, bool], n_shards: int) -> Da
         for axis, is_ordered in ordered.items()
     ]
     nodes = stage(points.withColumns({"shard": F.lit(0), "leaves": F.lit(n_shards)}), "tree-root")
-    whole = nodes.agg(*extents).first()
+    whole = nodes.agg(*extents, F.collect_set("weight_class").alias("classes")).first()
+    heavy_classes = sorted(set(whole.classes) - {_LIGHT})
     widths = F.array(*(F.coalesce(F.col(axis) / (whole[axis] or 1.0), F.lit(0.0)) for axis in ordered))
     widest = (F.array_position(widths, F.array_max(widths)) - 1).cast("int").alias("widest")
 
@@ -104,12 +117,32 @@ def _grow_tree(points: DataFrame, ordered: dict[str, bool], n_shards: int) -> Da
         choices = nodes.groupBy("shard").agg(*extents).select("shard", widest)
         along = F.struct(F.array(*ordered)[F.col("widest")].alias("coordinate"), "point")
         lined_up = nodes.join(broadcast_if_few(choices, 2**level), "shard").withColumn("along", along)
-        summed = count_below(lined_up.withColumn("n_equal", F.col("weight")), "shard", "along")
-        left_leaves = F.shiftright("leaves", 1)
-        goes_left = F.col("n_below") + F.col("weight") / 2 < F.col("n_total") * (left_leaves / F.col("leaves"))
+        light = lined_up.where(f"weight_class = {_LIGHT}").withColumn("n_equal", F.col("weight"))
+        light = count_below(light, "shard", "along")
+        if heavy_classes:
+            heavy = stage(_cut_heavy(lined_up.where(f"weight_class < {_LIGHT}"), heavy_classes), "heavy-points")
+            surpluses = broadcast_if_few(heavy.groupBy("shard").agg(F.expr(f"{_SURPLUS} AS surplus")), 2**level)
+            filling = light.join(surpluses, "shard", "left").withColumn("goes_left", F.expr(_GOES_LEFT))
+            sided = heavy.unionByName(filling.select(heavy.columns))
+        else:
+            sided = light.withColumn("surplus", F.lit(0)).withColumn("goes_left", F.expr(_GOES_LEFT))
         halves = {
-            "shard": F.when(goes_left, F.col("shard")).otherwise(F.col("shard") + left_leaves),
-            "leaves": F.when(goes_left, left_leaves).otherwise(F.col("leaves") - left_leaves),
+            "shard": F.expr("if(goes_left, shard, shard + (leaves >> 1))"),
+            "leaves": F.expr("if(goes_left, leaves >> 1, leaves - (leaves >> 1))"),
         }
-        nodes = stage(summed.withColumns(halves).select(nodes.columns), "tree-level")
+        nodes = stage(sided.withColumns(halves).select(nodes.columns), "tree-level")
     return nodes.select("point", "shard")
+
+
+def _cut_heavy(points: DataFrame, classes: Sequence[int]) -> DataFrame:
+    """Add ``goes_left``. A window can hold a node's heavy points, since their weight allows only a few per leaf."""
+    before, in_node = (over(["shard"], frame, "along") for frame in (BEFORE, ALL_ROWS))
+    points = points.withColumn("goes_left", F.lit(None).cast("boolean"))
+    for weight_class in classes:
+        in_class = f"sum(if(weight_class = {weight_class}, weight, 0))"
+        sums = f"coalesce({in_class} {before}, 0) AS n_below", f"{in_class} {in_node} AS n_total"
+        points = points.selectExpr("*", *sums, f"{_SURPLUS} {in_node} AS surplus").selectExpr(
+            "* EXCEPT (goes_left, n_below, n_total, surplus)",
+            f"if(weight_class = {weight_class}, {_GOES_LEFT}, goes_left) AS goes_left",
+        )
+    return points

@@ -46,9 +46,11 @@ def test_leaves_equal_those_of_a_recursive_tree(spark):
     assert_gapless(found)
 
 
-def test_sample_documents_are_balanced_with_equal_texts_together(spark, large_data_dir):
-    docs = queries.read_documents(spark, large_data_dir).toPandas()
-    found = queries.document_shards(spark, large_data_dir).toPandas().merge(docs, validate="one_to_one")
+@pytest.mark.parametrize("tables", ["small_data_dir", "large_data_dir"])
+def test_sample_documents_are_balanced_with_equal_texts_together(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    docs = queries.read_documents(spark, data_dir).toPandas()
+    found = queries.document_shards(spark, data_dir).toPandas().merge(docs, validate="one_to_one")
     assert len(found) == len(docs) and set(found.law) == {"bytes"} and found.grown_shard.isna().all()
     assert list(found["size"]) == [len(text.encode()) + 1 for text in found.text]
     assert list(found.text_crc32) == [zlib.crc32(text.encode()) for text in found.text]
@@ -58,6 +60,14 @@ def test_sample_documents_are_balanced_with_equal_texts_together(spark, large_da
     assert_gapless(found)
 
 
+def test_neighbouring_groups_up_to_a_whole_shard_stay_whole_and_the_shards_even(spark):
+    copies = [100, 90, 60, 60, 60, 30, 20, 11, 5]
+    groups = [group for group, n in enumerate(copies + [1] * (800 - sum(copies))) for _ in range(n)]
+    rows = small_table(spark, enumerate(groups), "doc_id bigint, kind bigint")
+    found = assign_shards(rows, ["kind"], n_shards=8, size=F.lit(1), group="kind").toPandas()
+    assert found.groupby("kind").shard.nunique().max() == 1 and list(found.groupby("shard").size()) == [100] * 8
+
+
 def test_a_third_of_the_rows_in_one_group_and_source_is_split_alike_in_any_layout(spark):
     text = "if(id % 3 = 0, 'copy', string(id + 1000)) AS text"
     docs = spark.range(3000).selectExpr("id AS doc_id", text, "'a' AS source")
