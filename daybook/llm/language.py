@@ -96,7 +96,8 @@ def identify_languages(
     likelihood of ``n`` words by ``penalty + log(n) / 2 + penalty_per_word * n``.
 
     A null text, one without a letter, and any text under a model without languages get ``und``, the
-    score 0 and no shares. Every row stays, repeated or not.
+    score 0 and no shares. Every row stays, with its other columns, repeated or not, and no documents give
+    no rows. A task's memory grows with the words of the longest text times the number of languages.
     """
     names = pa.array([*model.languages, UNDETERMINED])
 

@@ -25,7 +25,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pool_size: int = 20_000) -> Da
     Pieces are dealt by a hash into pools of about ``pool_size``, which are packed in parallel from their
     lengths alone; a pool costs at most its one part-filled sequence. Of equal lengths the smaller
     ``doc_id`` goes first, so partitioning does not matter. A repeated row is packed again. A null length
-    takes no room, and one that is negative or above ``capacity`` is an error.
+    takes no room, and one that is negative or above ``capacity`` is an error. Other columns are kept, and
+    no pieces give no rows.
     """
     numbered = stage(pieces.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS row_id"), "pieces")
     n_pools = max(-(-numbered.count() // pool_size), 1)

@@ -63,7 +63,8 @@ def apply_quality_rules(
     ``n_repeat_words`` counts the words in any run of three that occurs twice or more. ``stop_words``
     default to those of English, German, French and Spanish; a corpus in other languages needs its own.
 
-    A null text is empty: its counts are 0, as is any ratio to nothing. Every row stays, repeated or not.
+    A null text is empty: its counts are 0, as is any ratio to nothing. Every row stays, with its other
+    columns, repeated or not, and no documents give no rows. A task's memory grows with the longest text.
     """
     verdict = spare_name(docs)
     judged = docs.withColumn(verdict, compile_rules(rules, stop_words))

@@ -33,7 +33,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_i
     A document is the ids of its whole text, without added special tokens, and then ``end_id``. Only one
     with more than ``max_tokens`` is cut, into full pieces and a rest. ``start`` counts the document's ids
     before the piece, and ``token_ids`` are little-endian unsigned 32-bit integers. A null or empty text
-    is the end id alone. A null id stays null, and a repeated row gives its pieces again.
+    is the end id alone. A null id stays null, and a repeated row gives its pieces again. Other columns are
+    dropped, and no documents give no pieces. A task's memory grows with the longest text.
     """
     if max_tokens < 1:
         raise ValueError("max_tokens must be at least 1")

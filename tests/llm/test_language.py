@@ -1,6 +1,11 @@
 """Language mixtures on held-out documents and on invented languages mixed in known proportions."""
 
+import math
+from collections import Counter
+from itertools import combinations
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -61,6 +66,38 @@ def test_expectation_maximisation_reaches_the_maximum_of_a_grid():
     assert found[0] == pytest.approx(best, abs=0.002) and found.sum(axis=0) == pytest.approx([1, 1])
 
 
+def test_word_likelihoods_are_those_of_plainly_counted_ngrams(spark):
+    def ngrams(word):
+        return [f" {word} "[at : at + n] for n in (1, 2, 3, 4) for at in range(len(word) + 3 - n)]
+
+    texts, words = {"aa": "tako mine ko ne", "bb": "schür eine ne ei"}, ["ne", "eine", "ko", "mi"]
+    counts = [Counter(gram for word in text.split() for gram in ngrams(word)) for text in texts.values()]
+    logs = np.array(
+        [
+            [sum(math.log(0.99 * own[gram] / own.total() + 0.01 / 2**16) for gram in ngrams(one)) / 4 for one in words]
+            for own in counts
+        ]
+    )
+    found = train(spark, texts.items()).word_log_likelihoods(pa.array(words))
+    assert found == pytest.approx(np.maximum(logs - logs.max(axis=0), -12), abs=1e-4)
+
+
+def test_the_chosen_set_is_the_best_of_all_sets(model):
+    rng = np.random.default_rng(10)
+    for seed in range(40):
+        n_words = {name: int(rng.choice([0, 1, 2, 4, 30])) for name in SYLLABLES}
+        logs = model.word_log_likelihoods(pa.array(f"ne {written(seed, **n_words)}".split())).astype(float)
+        penalised = {}
+        for chosen in (list(some) for size in (1, 2, 3) for some in combinations(range(3), size)):
+            likelihoods, shares = np.exp(logs[chosen]), np.full(len(chosen), 1 / len(chosen))
+            for _ in range(300):
+                shares = shares * (likelihoods / (shares @ likelihoods)).mean(axis=1)
+            penalised[np.log(shares @ likelihoods).sum() - 12 * len(chosen)] = dict(zip(chosen, shares, strict=True))
+        found = language.select_mixtures(logs, np.array([logs.shape[1]]), np.array([12.0]))[0][:, 0]
+        best = penalised[max(penalised)]
+        assert {n: share for n, share in enumerate(found) if share} == pytest.approx(best, abs=1e-3)
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     texts = [*ODD_TEXTS, "½ ² ★ ́", "中", "4x4"]
     docs = documents(spark, texts)
