@@ -21,6 +21,8 @@ KEEP_SCORE = 0.3
 _BUCKET_BITS = 19
 _NGRAM_ORDERS = (3, 4)
 _LEARNING_RATE = 0.5
+# Every document moves the bias, so it takes this much smaller steps.
+_BIAS_STEP = 0.02
 # A small sample gets more epochs, until it has had this many steps.
 _FEWEST_STEPS = 4000
 
@@ -46,8 +48,9 @@ def train_quality_model(
 ) -> QualityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id`` and the 0/1 column ``label``).
 
-    The fit takes a sample of whole texts, bounded by ``max_rows`` and ``max_bytes``. Without examples
-    of both labels, the model gives every text the smoothed share of label 1: 0.5 if there are none at all.
+    The fit takes a sample of whole texts, bounded by ``max_rows`` and ``max_bytes``, and weights each
+    label back to its share of all labelled documents. Without examples of both labels, the model gives every
+    text the smoothed share of label 1: 0.5 if there are none at all.
     """
     sample = labelled_sample(docs, labels, label, max_rows, max_bytes)
     random = np.random.default_rng(seed)
@@ -64,7 +67,8 @@ def train_quality_model(
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """Add or replace ``quality_score``, the probability of label 1 given the whole ``text``.
 
-    A null or blank text has no features and gets the share of label 1. Every row stays, repeated or not.
+    A null or blank text has no features and is scored by the bias alone. Every row stays, with its other
+    columns, repeated or not, and no documents give no rows. A task's memory grows with the longest text.
     """
     # The layers are linear, so a bucket's vector and the softmax weights fold into its share of the log odds.
     evidence = model.embeddings @ (model.output[:, 1] - model.output[:, 0])
@@ -113,19 +117,25 @@ class _Features:
 
 
 def _descend(model: QualityModel, sample: Sample, epochs: int, random: np.random.Generator) -> None:
-    """Lower the cross-entropy one document at a time, with a step that falls linearly to zero."""
-    bags = [bag for texts in chunks(sample.texts) for bag in _Features.of(texts).bags()]
+    """Lower the weighted cross-entropy one document at a time, with a step that falls linearly to zero."""
+    bags, weights = [bag for texts in chunks(sample.texts) for bag in _Features.of(texts).bags()], sample.weights
     epochs = max(epochs, -(-_FEWEST_STEPS // len(bags)))
     order = np.concatenate([random.permutation(len(bags)) for _ in range(epochs)])
-    for rate, example in zip(np.linspace(_LEARNING_RATE, 0, len(order), dtype=np.float32), order, strict=True):
+    rates = (np.linspace(_LEARNING_RATE, 0, len(order)) * weights[order]).astype(np.float32)
+    for rate, example in zip(rates, order, strict=True):
         buckets, shares = bags[example]
-        if not len(buckets):
-            continue
         vectors = model.embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
-        logits = hidden @ model.output + model.bias
-        error = np.exp(logits - np.logaddexp(*logits))
-        error[sample.labels[example]] -= 1
+        by_hidden, by_output, by_bias = _slopes(model, hidden, sample.labels[example])
         # Dividing by the squared shares moves the mean as far for a long text as for a short one.
-        model.embeddings[buckets] = vectors - np.outer(shares * (rate / (shares @ shares)), model.output @ error)
-        model.output[:] -= np.outer(hidden, error) * (rate / (1 + hidden @ hidden))
+        model.embeddings[buckets] = vectors - np.outer(shares * (rate / (shares @ shares or 1)), by_hidden)
+        model.output[:] -= by_output * (rate / (1 + hidden @ hidden))
+        model.bias[:] -= by_bias * (rate * _BIAS_STEP)
+
+
+def _slopes(model: QualityModel, hidden: np.ndarray, label: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How a document's cross-entropy changes with its mean vector, with the softmax weights and with the biases."""
+    logits = hidden @ model.output + model.bias
+    error = np.exp(logits - np.logaddexp(*logits))
+    error[label] -= 1
+    return model.output @ error, np.outer(hidden, error), error

@@ -27,6 +27,12 @@ class Sample:
         """The smoothed odds of label 1 among all labelled documents."""
         return float(np.log((self.population[1] + 1) / (self.population[0] + 1)))
 
+    @property
+    def weights(self) -> np.ndarray:
+        """For each text, what restores its label's share of all labelled documents. The mean is 1."""
+        shares = self.population / self.population.sum()
+        return shares[self.labels] * len(self.labels) / np.bincount(self.labels)[self.labels]
+
     @property
     def has_both_labels(self) -> bool:
         return 0 < self.labels.sum() < len(self.labels)

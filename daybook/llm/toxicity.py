@@ -14,60 +14,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from daybook.llm.convolution import BUCKET_BITS, ROWS_OF_A_WORD, Network, fit
 from daybook.llm.samples import labelled_sample, sigmoid
 from daybook.llm.stop_words import STOP_WORDS
 from daybook.llm.text import Words, chunks, mix, run_sums, to_buckets, with_text_columns, word_hashes
 
 TOXIC_SCORE = 0.5
 
-_BUCKET_BITS = 20
 # A word has four rows in the embedding table: two for itself, so that one collision with an insult
 # does not make it one, and two that its inflected forms share: its start, and all but its ending.
 _STEM_ENDS = (6, -2)
-_HASHES = 2 + len(_STEM_ENDS)
-_ROW_DIMENSIONS = 4
-# The last row stays zero and stands for what lies past the end of a text.
-_PADDING = 1 << _BUCKET_BITS
-_WINDOWS_AT_ONCE = 1 << 13
-# Fixed and positive, so that no filter falls silent and stops learning.
-_FILTER_BIAS = 0.3
-_LEARNING_RATE = 0.02
 _CALIBRATION_FOLDS = 3
 # How far, in log odds, a language's threshold is expected to lie from the common one.
 _THRESHOLD_SPREAD = 1.0
 
 
-@dataclass(frozen=True)
-class Network:
-    """Embeddings by bucket, filters padded with zeros to the widest, and a logistic output layer."""
-
-    embeddings: np.ndarray
-    filters: np.ndarray
-    output: np.ndarray
-    output_bias: np.ndarray
-
-    def strongest_windows(self, buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each filter's pooled, rectified response to a text's words, and the buckets of the window that gave it."""
-        n_filters, width = self.filters.shape[:2]
-        padded = np.concatenate([buckets, np.full((width, _HASHES), _PADDING, buckets.dtype)])
-        pooled, places = np.zeros(n_filters, np.float32), np.full(n_filters, len(buckets))
-        for start in range(0, len(buckets), _WINDOWS_AT_ONCE):
-            n_windows = min(_WINDOWS_AT_ONCE, len(buckets) - start)
-            vectors = self.embeddings.take(padded[start : start + n_windows + width], axis=0)
-            vectors = vectors.reshape(len(vectors), -1)
-            windows = np.concatenate([vectors[shift : shift + n_windows] for shift in range(width)], axis=1)
-            responses = self.filters.reshape(n_filters, -1) @ windows.T
-            at = responses.argmax(axis=1)
-            strongest = responses[np.arange(n_filters), at] + _FILTER_BIAS
-            places = np.where(strongest > pooled, start + at, places)
-            pooled = np.maximum(strongest, pooled)
-        return pooled, padded[places[:, None] + np.arange(width)]
-
-    def log_odds(self, texts: Sequence[np.ndarray]) -> np.ndarray:
-        """The uncalibrated output for each text, given as the buckets of its words."""
-        return np.array([self.strongest_windows(text)[0] @ self.output for text in texts], float) + self.output_bias
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
     """A network, and the output at which toxic is as likely as not: for each language, then for any other."""
@@ -91,43 +52,42 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit on ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id`` and the 0/1 column ``label``).
 
-    The fit takes a sample of whole texts, bounded by ``max_rows`` and ``max_bytes``. The thresholds
-    are calibrated by cross-validation on that sample. A text's language is the one whose ``stop_words``
-    it uses most, so no metadata is read. Without examples of both labels, the model gives every text
-    the smoothed share of label 1, and 0 if none has that label.
+    The fit takes a sample of whole texts, bounded by ``max_rows`` and ``max_bytes``, and uses all of it.
+    The thresholds are calibrated by cross-validation on that sample. A text's language is the one whose
+    ``stop_words`` it uses most, so no metadata is read. Without examples of both labels, the model gives
+    every text the smoothed share of label 1, and 0 if none has that label.
     """
     sample = labelled_sample(docs, labels, label, max_rows, max_bytes)
     shapes = np.repeat(widths, filters_per_width)
     if not sample.has_both_labels:
         threshold = -sample.prior_log_odds if sample.population[1] else np.inf
-        return ToxicityModel(_silent_network(shapes), stop_words, np.full(len(stop_words) + 1, threshold))
+        return ToxicityModel(Network.silent(shapes), stop_words, np.full(len(stop_words) + 1, threshold))
 
     texts, languages = [], []
     for words in map(Words.folded, chunks(sample.texts)):
         texts += _buckets_by_text(words)
         languages += _languages(words, stop_words).tolist()
-    examples = _without_near_copies(texts, sample.labels)
-    texts, languages, marks = [texts[i] for i in examples], np.array(languages)[examples], sample.labels[examples]
+    marks = sample.labels
 
-    def fit(chosen: np.ndarray) -> Network:
-        return _fit([texts[i] for i in chosen], marks[chosen], shapes, epochs, np.random.default_rng(seed))
+    def fitted(chosen: np.ndarray) -> Network:
+        return fit([texts[i] for i in chosen], marks[chosen], shapes, epochs, np.random.default_rng(seed))
 
     # Dealing the examples out in the order of their labels gives every fold its share of each.
     fold_of = np.argsort(np.argsort(marks, kind="stable")) % _CALIBRATION_FOLDS
     unseen = np.zeros(len(texts))
     for fold in range(_CALIBRATION_FOLDS):
         tested = np.flatnonzero(fold_of == fold)
-        unseen[tested] = fit(np.flatnonzero(fold_of != fold)).log_odds([texts[i] for i in tested])
-    weights = (sample.population / sample.population.sum() * len(marks) / np.bincount(marks))[marks]
-    thresholds = calibrate(unseen, marks, weights, languages, len(stop_words) + 1)
-    return ToxicityModel(fit(np.arange(len(texts))), stop_words, thresholds)
+        unseen[tested] = fitted(np.flatnonzero(fold_of != fold)).log_odds([texts[i] for i in tested])
+    thresholds = calibrate(unseen, marks, sample.weights, np.array(languages), len(stop_words) + 1)
+    return ToxicityModel(fitted(np.arange(len(texts))), stop_words, thresholds)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add or replace ``toxicity_score``, from 0 to 1, of the whole ``text``; 0.5 is its language's threshold.
 
     A null text, or one without words, gets the score of a text that no filter responds to. Every row
-    stays, repeated or not.
+    stays, with its other columns, repeated or not, and no documents give no rows. A task's memory grows
+    with the longest text.
     """
 
     def scores(texts: pa.Array) -> list[np.ndarray]:
@@ -162,8 +122,8 @@ def _buckets_by_text(words: Words) -> list[np.ndarray]:
     """For each text, a matrix with the embedding rows of each of its words."""
     whole = word_hashes(words.distinct)
     stems = (word_hashes(pc.utf8_slice_codeunits(words.distinct, 0, end)) for end in _STEM_ENDS)
-    hashes = mix(np.column_stack([whole, whole, *stems]) + np.arange(_HASHES, dtype=np.uint64))
-    buckets = to_buckets(hashes, _BUCKET_BITS).take(words.codes, axis=0)
+    hashes = mix(np.column_stack([whole, whole, *stems]) + np.arange(ROWS_OF_A_WORD, dtype=np.uint64))
+    buckets = to_buckets(hashes, BUCKET_BITS).take(words.codes, axis=0)
     return [buckets[start:end] for start, end in pairwise(words.offsets)]
 
 
@@ -172,66 +132,3 @@ def _languages(words: Words, stop_words: Mapping[str, Sequence[str]]) -> np.ndar
     listed = [pc.is_in(words.distinct, pa.array(terms, words.distinct.type)) for terms in stop_words.values()]
     hits = [run_sums(found.to_numpy(zero_copy_only=False)[words.codes], words.offsets) for found in listed]
     return np.argmax([*hits, np.full(len(words.counts), 0.5)], axis=0)
-
-
-def _without_near_copies(texts: Sequence[np.ndarray], marks: np.ndarray) -> np.ndarray:
-    """The first of the examples that share a label and a smallest hash of five words running.
-
-    Otherwise the harmless words of a much-copied toxic text would look as telling as its insults.
-    """
-    first = {}
-    for place, text in enumerate(texts):
-        hashes = np.zeros(max(len(text) - 4, 1), np.uint64)
-        for shift in range(min(len(text), 5)):
-            hashes = mix(hashes + text[shift : shift + len(hashes), 0].astype(np.uint64))
-        first.setdefault((hashes.min(), marks[place]), place)
-    return np.array(list(first.values()))
-
-
-def _silent_network(shapes: np.ndarray) -> Network:
-    return Network(
-        embeddings=np.zeros((_PADDING + 1, _ROW_DIMENSIONS), np.float32),
-        filters=np.zeros((len(shapes), shapes.max(), _HASHES, _ROW_DIMENSIONS), np.float32),
-        output=np.zeros(len(shapes), np.float32),
-        output_bias=np.zeros((), np.float32),
-    )
-
-
-def _fit(
-    texts: Sequence[np.ndarray], marks: np.ndarray, shapes: np.ndarray, epochs: int, random: np.random.Generator
-) -> Network:
-    """Lower the cross-entropy one text at a time, by backpropagation through the pooled windows."""
-    network = _silent_network(shapes)
-    inside = (np.arange(shapes.max()) < shapes[:, None])[:, :, None, None]
-    # Pooling passes gradients to one window of hundreds, so from a random start the filters would
-    # memorise rare words. They start out looking for the words that go with the label instead.
-    network.embeddings[:-1] = (random.random((_PADDING, _ROW_DIMENSIONS), np.float32) - 0.5) / 10
-    network.embeddings[:, 0] = _association(texts, marks)
-    network.filters[:] = random.normal(0, 0.1, network.filters.shape)
-    network.filters[..., 0] += 1 / (_HASHES * np.sqrt(shapes))[:, None, None]
-    network.filters[:] *= inside
-    network.output[:] = 12 / len(shapes)
-    network.output_bias[...] = -10
-
-    order = np.concatenate([random.permutation(len(texts)) for _ in range(epochs)])
-    for rate, example in zip(np.linspace(_LEARNING_RATE, 0, len(order)), order, strict=True):
-        pooled, windows = network.strongest_windows(texts[example])
-        step = np.float32(rate * (sigmoid(pooled @ network.output + network.output_bias) - marks[example]))
-        by_filter = step * network.output * (pooled > 0)
-        vectors = network.embeddings[windows]
-        np.subtract.at(network.embeddings, windows, by_filter[:, None, None, None] * network.filters)
-        network.embeddings[_PADDING] = 0
-        network.filters[:] -= by_filter[:, None, None, None] * vectors * inside
-        network.output[:] -= step * pooled
-        network.output_bias[...] -= step
-    return network
-
-
-def _association(texts: Sequence[np.ndarray], marks: np.ndarray) -> np.ndarray:
-    """For each bucket, from 0 to 1: how far its toxic texts outnumber what chance could explain."""
-    found = np.zeros((2, _PADDING + 1), np.float32)
-    for text, mark in zip(texts, marks, strict=True):
-        found[mark][text.ravel()] += 1
-    share, n_texts = float((marks.sum() + 1) / (len(marks) + 2)), found.sum(axis=0)
-    by_chance = n_texts * share + 2 * np.sqrt(n_texts * share * (1 - share))
-    return np.maximum(found[1] - by_chance, 0) / ((n_texts + 4) * (1 - share))

@@ -4,11 +4,14 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
-from daybook.llm import queries, toxicity
-from daybook.llm.quality_model import score_quality, train_quality_model
+from daybook.llm import convolution, queries, toxicity
+from daybook.llm.convolution import Batch, Network, loss_and_gradient
+from daybook.llm.quality_model import QualityModel, _slopes, score_quality, train_quality_model
 from daybook.llm.samples import held_out, labelled_sample, sigmoid
+from daybook.llm.text import mix
 from daybook.llm.toxicity import score_toxicity, train_toxicity_model
 from daybook.sources.tables import small_table
 from tests.llm.support import ODD_TEXTS, TABLES, assert_adds_columns_to_any_rows, by_id, documents, prose
@@ -27,6 +30,41 @@ def labels(spark, marks):
     return small_table(spark, [(doc_id, mark, mark) for doc_id, mark in enumerate(marks)], TABLES["labels"])
 
 
+def assert_slopes(loss, parameters, slopes):
+    """The slopes are the central differences of the loss in every one of the parameters."""
+    for place in np.ndindex(parameters.shape):
+        sides, value = [], parameters[place]
+        for change in (1e-6, -1e-6, 0):
+            parameters[place] = value + change
+            sides.append(loss())
+        assert np.asarray(slopes)[place] == pytest.approx((sides[0] - sides[1]) / 2e-6, abs=1e-6)
+
+
+def plain_features(text):
+    """The bucket of every word, pair and character 3-gram and 4-gram, in Python's integers."""
+    odd, hashes = 0x9E3779B97F4A7C15, [xxhash.xxh3_64_intdigest(word.encode()) for word in text.split()]
+    steps = [(word - following) % 2**64 for word, following in zip(hashes, [*hashes[1:], 1], strict=False)]
+    hashes += mix(np.array(steps, np.uint64)).tolist()
+    for word in text.split():
+        for gram in (f" {word} "[at : at + n] for n in (3, 4) for at in range(len(word) + 3 - n)):
+            value = sum(point * odd**power for power, point in enumerate([*map(ord, reversed(gram)), 1])) % 2**64
+            hashes.append(value ^ value >> 29)
+    return [value * odd % 2**64 >> 45 for value in hashes]
+
+
+def random_network(rng):
+    return Network(*(rng.normal(size=layer.shape) for layer in vars(Network.silent(np.array([3, 3]))).values()))
+
+
+def plain_convolution(network, text):
+    vectors = [np.concatenate([network.embeddings[row] for row in word]) for word in text]
+    responses = [
+        [sum(tap @ vector for tap, vector in zip(taps, vectors[at:], strict=False)) for at in range(len(text))]
+        for taps in network.filters
+    ]
+    return network.output @ [max([0, *own]) for own in responses] + network.output_bias
+
+
 @pytest.fixture(scope="module")
 def quality_model(spark, data_dir):
     return queries.quality_model(spark, data_dir)
@@ -47,7 +85,68 @@ def test_held_out_accuracy(spark, large_data_dir, query, label, threshold):
     assert (found.predicted == (found.score >= threshold)).all()
     tested = found[found.held_out].merge(spark.read.parquet(f"{large_data_dir}/labels.parquet").toPandas())
     right = tested.predicted == tested[label]
-    assert right.mean() > 0.98 and right.groupby(tested[label]).mean().min() > 0.85
+    assert right.mean() > 0.98 and right.groupby(tested[label]).mean().min() >= 0.88
+    assert right[tested.predicted == 1].mean() >= 0.94
+
+
+def test_quality_scores_are_a_softmax_over_the_plain_mean_of_vectors(spark):
+    rng, texts = np.random.default_rng(1), ["a", "Déjà vu, vu, vu!  中文", prose(1, 50)]
+    model = QualityModel(*(rng.normal(size=shape) for shape in ((1 << 19, 3), (3, 2), 2)))
+    odds = [np.exp(model.embeddings[plain_features(text)].mean(axis=0) @ model.output + model.bias) for text in texts]
+    found = by_id(score_quality(documents(spark, texts).coalesce(1), model), "quality_score")
+    assert found == pytest.approx([good / (bad + good) for bad, good in odds])
+
+
+def test_the_quality_gradients_are_finite_differences():
+    rng = np.random.default_rng(2)
+    model, hidden = QualityModel(None, rng.normal(size=(4, 2)), rng.normal(size=2)), rng.normal(size=4)
+
+    def loss():
+        odds = np.exp(hidden @ model.output + model.bias)
+        return -np.log(odds[1] / odds.sum())
+
+    for parameters, slopes in zip((hidden, model.output, model.bias), _slopes(model, hidden, 1), strict=True):
+        assert_slopes(loss, parameters, slopes)
+
+
+def test_quality_scores_refer_to_all_labels_and_not_to_the_balanced_sample(spark):
+    docs, marks = documents(spark, ["says nothing"] * 1000), labels(spark, [int(n % 10 > 0) for n in range(1000)])
+    model = train_quality_model(docs, marks, max_rows=100)
+    assert score_quality(docs.limit(1), model).first().quality_score == pytest.approx(0.9, abs=0.03)
+
+
+def test_the_network_is_a_plain_convolution_which_cold_pooling_approaches(monkeypatch):
+    monkeypatch.setattr(convolution, "_WINDOWS_AT_ONCE", 4)
+    rng = np.random.default_rng(3)
+    network, texts = random_network(rng), [rng.integers(0, 50, (n_words, 4)) for n_words in (5, 0, 1, 2, 9, 30)]
+    network.embeddings[-1] = 0
+    expected = np.array([plain_convolution(network, text) for text in texts])
+    assert network.log_odds(texts) == pytest.approx(expected)
+    cold = loss_and_gradient(network, Batch.of(texts, np.zeros(6), width=3), temperature=1e-9)[0]
+    assert cold == pytest.approx(np.log1p(np.exp(expected)).sum())
+
+
+def test_the_convolution_gradients_are_finite_differences():
+    rng = np.random.default_rng(4)
+    network, texts = random_network(rng), [rng.integers(0, 8, (n_words, 4)) for n_words in (6, 0, 1, 9)]
+    network.embeddings[-1] = 0
+    batch = Batch.of(texts, np.array([1, 1, 0, 0]), width=3)
+    slopes = loss_and_gradient(network, batch, 2.0)[1]
+    for name, parameters in (vars(network) | {"embeddings": network.embeddings[:8]}).items():
+        assert_slopes(lambda: loss_and_gradient(network, batch, 2.0)[0], parameters, getattr(slopes, name))
+
+
+def test_the_network_knows_nothing_until_it_is_trained():
+    rng, marks = np.random.default_rng(5), (np.arange(2400) % 4 == 0).astype(int)
+    words = rng.integers(20, 3000, (2400, 40))
+    words[marks == 1, 7] = rng.integers(0, 20, 600)
+    texts = list(4 * words[:, :, None] + np.arange(4))
+
+    def accuracy(epochs):
+        scores = convolution.fit(texts[400:], marks[400:], np.array([1, 2, 3]), epochs, rng).log_odds(texts[:400])
+        return np.mean((scores > np.quantile(scores, 0.75)) == marks[:400])
+
+    assert accuracy(epochs=0) < 0.7 and accuracy(epochs=2) > 0.97
 
 
 @both_queries
