@@ -3,6 +3,7 @@
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from daybook.columns import require_columns
@@ -20,6 +21,7 @@ _DIALECT = {
 }
 _WHOLE_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "recursiveFileLookup": True}
 _WHOLE_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_UPLOADED_AT = "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
 _HIDDEN = re.compile(r"(?:^|/)(?:\.|_[^=/]*(?:/|$))")
 
 
@@ -31,7 +33,7 @@ def read_upload_folder(spark: SparkSession, folder: str) -> DataFrame:
     Any other file gets an owner of its own, derived from its path.
     """
     files = spark.read.format("binaryFile").options(**_WHOLE_FILES).load(folder)
-    return _as_uploads(files).unionByName(_skipped_uploads(spark, folder))
+    return _as_uploads(files).unionByName(_from_copies(_skipped_files(spark, folder)))
 
 
 def watch_upload_folder(spark: SparkSession, folder: str, relay: str) -> DataFrame:
@@ -46,12 +48,14 @@ def watch_upload_folder(spark: SparkSession, folder: str, relay: str) -> DataFra
 
 def relay_skipped_uploads(spark: SparkSession, folder: str, relay: str) -> None:
     """Append to ``relay`` the skipped files that it lacks. Call it now and then while the stream runs."""
-    skipped = _skipped_uploads(spark, folder)
-    if storage.list_names(spark, relay):
-        skipped = skipped.join(spark.read.schema(skipped.schema).parquet(relay), "file_id", "left_anti")
-        if skipped.isEmpty():
-            return
-    skipped.write.mode("append").parquet(relay)
+    skipped = _skipped_files(spark, folder)
+    if not storage.list_names(spark, relay):
+        _from_copies(skipped).write.mode("append").parquet(relay)
+        return
+    relayed = spark.read.schema(SCHEMAS["diary_files"]).parquet(relay)
+    changed = skipped.join(relayed, F.expr(f"path = file_name AND {_UPLOADED_AT} = uploaded_at"), "left_anti")
+    if not changed.isEmpty():
+        _from_copies(changed).join(relayed, "file_id", "left_anti").write.mode("append").parquet(relay)
 
 
 def read_note_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -94,21 +98,28 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return spark.read.schema(schema).options(**_DIALECT).csv(path, enforceSchema=False, mode="FAILFAST")
 
 
-def _skipped_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV files that Spark's readers pass over: those of no bytes, and those with hidden names.
-
-    No reader opens a name that starts with a dot or an underscore, so such files are read from copies.
-    """
-    root, copies, skipped = storage.full_path(spark, folder), work_folder(spark, "hidden-uploads"), []
-    for path, size, modified in storage.list_files(spark, folder):
-        if path.lower().endswith(".csv") and (size == 0 or _HIDDEN.search(path.removeprefix(f"{root}/"))):
-            skipped.append((len(skipped), path, modified))
-            storage.copy(spark, path, f"{copies}/copy={skipped[-1][0]}/diary.csv")
-    if not skipped:
-        return small_table(spark, [], SCHEMAS["diary_files"])
+def _skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files that Spark's readers pass over: those of no bytes, and those with hidden names."""
+    root = storage.full_path(spark, folder)
+    skipped = [
+        (path, size, modified)
+        for path, size, modified in storage.list_files(spark, folder)
+        if path.lower().endswith(".csv") and (size == 0 or _HIDDEN.search(path.removeprefix(f"{root}/")))
+    ]
+    listed = small_table(spark, skipped, "path string, length bigint, modified bigint")
+    return listed.selectExpr("path", "length", "timestamp_millis(modified) AS modificationTime")
+
+
+def _from_copies(skipped: DataFrame) -> DataFrame:
+    """Skipped files as uploads. No reader opens a name that starts with a dot or an underscore, hence the copies."""
+    spark, numbered = skipped.sparkSession, skipped.withColumn("copy", F.xxhash64("path"))
+    copies, hidden = work_folder(spark, "hidden-uploads"), numbered.where("length > 0").select("path", "copy").collect()
+    if not hidden:
+        return _as_uploads(skipped.withColumn("content", F.lit(None).cast("binary")))
+    for path, number in hidden:
+        storage.copy(spark, path, f"{copies}/copy={number}/diary.csv")
     contents = spark.read.format("binaryFile").load(copies).select("copy", "content")
-    files = small_table(spark, skipped, "copy int, path string, modified bigint").join(contents, "copy", "left")
-    return _as_uploads(files.selectExpr("path", "timestamp_millis(modified) AS modificationTime", "content"))
+    return _as_uploads(numbered.join(contents, "copy", "left"))
 
 
 def _as_uploads(files: DataFrame) -> DataFrame:
@@ -118,5 +129,5 @@ def _as_uploads(files: DataFrame) -> DataFrame:
         f"coalesce({owner}, xxhash64(path)) AS user_id",
         "path AS file_name",
         "string(content) AS csv_text",
-        "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01') AS uploaded_at",
+        f"{_UPLOADED_AT} AS uploaded_at",
     )

@@ -6,6 +6,7 @@ import pytest
 
 from daybook.cli import COMMANDS, main
 from daybook.jobs.csv_diaries import ImportedNotes
+from daybook.sources import storage
 from daybook.streaming.intake import CsvInbox
 
 RECORDS = [f'2024-05-0{number},"นอน 8 ชม., workout 30 min",7{number}' for number in range(1, 8)]
@@ -41,7 +42,7 @@ def test_csv_report(spark, inbox, folder):
     assert [spark.read.csv(f"{folder}/{name}", header=True).count() for name in ("daily_features", "preview")] == [7, 3]
 
 
-def test_empty_files_and_hidden_names_get_verdicts_too(spark, tmp_path, folder):
+def test_empty_files_and_hidden_names_get_verdicts_too(spark, tmp_path, folder, monkeypatch):
     inbox = tmp_path / "inbox"
     (inbox / "_old").mkdir(parents=True)
     texts = {"a.csv": WEEK, "empty.csv": "", "_my [1].csv": WEEK, "_old/b.csv": "oops", "_note.txt": ""}
@@ -53,6 +54,7 @@ def test_empty_files_and_hidden_names_get_verdicts_too(spark, tmp_path, folder):
     assert {row.reason for row in spark.read.parquet(f"{folder}/rejected").collect()} == {"empty", "missing_column"}
     for _ in range(2):
         main(["watch-csv", "--input", str(inbox), "--output", f"{folder}-live"])
+        monkeypatch.setattr(storage, "copy", lambda *_: pytest.fail("a relayed file was copied again"))
     assert CsvInbox(spark, f"{folder}-live").result().groupBy().sum("n_files", "n_rejected").first() == (4, 2)
 
 
