@@ -59,7 +59,7 @@ _NUMBERS = {
 
 _WORDS = {
     FILLER: "the, my, any, of, x, for, about, around, total, time, more, daily, over, almost, ประมาณ, เลย, อีก",
-    PREPOSITION: "at, by, in, on, with, from, until, till, since, before, after, during, near, along, through",
+    PREPOSITION: "at, by, in, on, with, from, until, till, since, before, after, during, near, along, through, ตอน",
     # When, how and how much. These may stand between a habit and its amount, as may any adverb in -ly.
     CIRCUMSTANCE: (
         "today, tonight, yesterday, last, this, all, morning, afternoon, evening, night, day, overnight, breakfast, "

@@ -49,6 +49,8 @@ _GRAMMAR = (
     (r"V(?=_*+z)|[#n](?=z)", "O"),
     (r"(V[_a]*+)w", "$1O"),
     (r"V", "K"),
+    # The object of a preposition says where or when, and starts no new subject.
+    (r"(p[_at]*+)[wyz]", "$1p"),
     # A span of clock time next to a stated duration only repeats it.
     (r"([#n][uH][_,]*+)sH(?!_*+[KT](?!_*+[#n]))|sH(?=[_,]*+[#n][uH](?!_*+[KT](?!_*+[#n])))", "$1__"),
     # A goal that was hit is no wish, and one with just an amount belongs to the habit before it.

@@ -207,6 +207,8 @@ def test_times_of_day_and_numbers_that_count_something_else(spark):
         "sleep last night 7, step count 9000, coffee today 2": {"sleep_hours": 7, "steps": 9000, "coffee_cups": 2},
         "sleep 7 h, meeting 2 hours": {"sleep_hours": 7},
         "นอน 7 ชม. ประชุม 2 ชม.": {"sleep_hours": 7},
+        "coffee 1 cup, at work 2 cups": {"coffee_cups": 3},
+        "กาแฟ 1 แก้ว ตอนบ่ายอีก 2 แก้ว": {"coffee_cups": 3},
         "coffee 2 cups tea 3 cups": {"coffee_cups": 2},
     }
     assert_means(spark, cases)
