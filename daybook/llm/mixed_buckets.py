@@ -4,13 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.functions.sql import exprs
 from daybook.llm.frames import join_salted, salts_of, stage, with_summary
 from daybook.llm.minhash import MinHash, surviving
+from daybook.llm.prefix_index import prefix_postings
 from daybook.llm.text import offsets_of, spans
 from daybook.llm.verification import CELL_WEIGHT, WEIGHED_DDL, confirm
 from daybook.runtime import task_count
@@ -18,6 +18,8 @@ from daybook.runtime import task_count
 # A bucket with more members than this is crowded.
 _CROWD = 16
 _TILE_SIDE = 512
+# The bits of a member's role in its bucket. Two members that have a bit in common need no comparison.
+_LARGER_ONLY, _IN_LARGEST_GROUP, _N_ROLES = 1, 2, 4
 _TILE_ROWS_IN_A_GROUP = 50_000
 _PAIRS_AT_ONCE = 1 << 17
 
@@ -29,15 +31,16 @@ def links_across_groups(sketches: DataFrame, roots: DataFrame, texts: DataFrame,
     that resembles all of a large group costs a row for each parcel of it, not for each member.
     """
     grouped = stage(_in_parcels(sketches, roots), "parcels")
-    # In a crowd, such as the documents around one shared passage, most have too much of their own to
-    # reach anyone. Finding that out takes linear time and spares all their pairs.
-    shared = _shared_shingles(texts.join(_crowd(_bucket_members(grouped, minhash)), "doc_id"), minhash)
-    numerator, denominator = minhash.exact_threshold.as_integer_ratio()
-    is_aloof = f"coalesce(n_shared * {denominator} < n_shingles * {numerator}, false) AS is_aloof"
-    judged = stage(grouped.join(shared, "doc_id", "left").selectExpr("*", is_aloof), "shared-shingles")
-    tiles = stage(_tiles(_bucket_members(judged, minhash, "is_aloof")), "tiles")
+    banded = stage(_in_mixed_buckets(_bucket_members(grouped, minhash)), "mixed-buckets")
+    # The pairs of a crowd, such as the documents around one shared passage, are far too many. Its members
+    # are sorted anew, into a bucket for each shingle at which they could still begin a link.
+    in_crowds = grouped.join(banded.where("is_crowded"), "doc_id", "left_semi").groupBy("doc_id")
+    crowd = stage(in_crowds.agg(*(F.min(name).alias(name) for name in ("component_id", "n_shingles"))), "crowd")
+    by_shingle = prefix_postings(crowd, texts, minhash).withColumnRenamed("shingle", "bucket")
+    uncrowded = banded.where("NOT is_crowded").selectExpr("* EXCEPT (is_crowded)", "false AS larger_only")
+    tiles = stage(_tiles(stage(by_shingle.unionByName(uncrowded), "candidates")), "tiles")
     by_parcel = texts.join(grouped, "doc_id").selectExpr("parcel AS doc_id", "text", "component_id AS node")
-    return confirm(_surviving_parcels(tiles, judged, minhash), by_parcel, minhash)
+    return confirm(_surviving_parcels(tiles, grouped, minhash), by_parcel, minhash)
 
 
 def _in_parcels(sketches: DataFrame, roots: DataFrame) -> DataFrame:
@@ -52,72 +55,58 @@ def _in_parcels(sketches: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _bucket_members(sketches: DataFrame, minhash: MinHash, *carried: str) -> DataFrame:
-    names = ["doc_id", "component_id", *carried]
-
+def _bucket_members(sketches: DataFrame, minhash: MinHash) -> DataFrame:
     def list_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.select(names).take(np.repeat(np.arange(len(batch)), minhash.n_bands))
+            members = batch.select(["doc_id", "component_id"]).append_column("most_shared", batch["n_shingles"])
+            rows = members.take(np.repeat(np.arange(len(batch)), minhash.n_bands))
             yield rows.append_column("bucket", pa.array(minhash.buckets(minhash.matrix(batch["signature"])).ravel()))
 
-    return stage(sketches.mapInArrow(list_buckets, f"{sketches.select(names).schema.toDDL()}, bucket long"), "buckets")
-
-
-def _crowd(members: DataFrame) -> DataFrame:
-    """The documents in any large bucket with several groups."""
-    is_crowded = F.expr(f"count(*) > {_CROWD} AND min(component_id) < max(component_id) AS is_crowded")
-    crowded = members.groupBy("bucket").agg(is_crowded, salts_of("doc_id")).where("is_crowded")
-    return join_salted(members, crowded, "bucket", "doc_id").select("doc_id", "component_id").dropDuplicates(["doc_id"])
-
-
-def _shared_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """For each document, ``n_shared``: how many of its shingles another group among ``texts`` has too.
+    ddl = "doc_id bigint, component_id bigint, most_shared bigint, bucket bigint"
+    return stage(sketches.mapInArrow(list_buckets, ddl), "buckets")
 
-    A chunk of texts sends one row for each of its distinct shingles, so a common passage is no hot key.
-    """
-
-    def list_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in (batch[span] for batch in batches for span in spans(pc.binary_length(batch["text"]).to_numpy())):
-            sets = minhash.hashed_sets(rows["text"])
-            held = rows.select(["doc_id", "component_id"]).take(np.repeat(np.arange(len(rows)), list(map(len, sets))))
-            table = pa.table(held).append_column("shingle", [np.concatenate(sets).view(np.int64)])
-            summary = [("component_id", "min"), ("component_id", "max"), ("doc_id", "list")]
-            yield from table.group_by("shingle", use_threads=False).aggregate(summary).to_batches()
 
-    ddl = "shingle bigint, component_id_min bigint, component_id_max bigint, doc_id_list array<bigint>"
-    everywhere = Window.partitionBy("shingle")
-    is_shared = F.min("component_id_min").over(everywhere) < F.max("component_id_max").over(everywhere)
-    holders = texts.mapInArrow(list_holders, ddl).select("doc_id_list", is_shared.alias("is_shared"))
-    held = holders.select(F.explode("doc_id_list").alias("doc_id"), "is_shared")
-    return held.groupBy("doc_id").agg(F.count_if("is_shared").alias("n_shared"))
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets with several groups, and whether the bucket ``is_crowded``."""
+    summary = exprs("min(component_id) < max(component_id) AS is_mixed", f"count(*) > {_CROWD} AS is_crowded")
+    mixed = members.groupBy("bucket").agg(*summary, salts_of("doc_id")).where("is_mixed").drop("is_mixed")
+    return join_salted(members, mixed, "bucket", "doc_id")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
-    """For each ``bucket`` with several groups, the documents of the tile between its blocks ``low`` and ``high``.
+    """For each ``bucket``, the documents of the tile between its blocks ``low`` and ``high``.
 
-    A small bucket is one tile. A crowded one loses its aloof members; its largest group gets the last
-    blocks, and tiles among those are left out.
+    A block has members of one role, which is its number modulo ``_N_ROLES``. Only roles that need comparing get tiles.
     """
-    sizes = ("sum(n_all) AS n_all", "sum(n) - max(n) AS n_outer", "max(struct(n, component_id)) AS largest")
-    mixed = (
+    counts = ("count_if(NOT larger_only) AS n_any", "count_if(larger_only) AS n_larger")
+    largest = "max(struct(n_any + n_larger, component_id, n_any, n_larger)) AS largest"
+    by_role = "array(n_any - largest.n_any, n_larger - largest.n_larger, largest.n_any, largest.n_larger)"
+    buckets = (
         members.groupBy("bucket", "component_id")
-        .agg(*exprs("count(*) AS n_all", "count_if(NOT is_aloof) AS n"), salts_of("doc_id"))
+        .agg(*exprs(*counts), salts_of("doc_id"))
         .groupBy("bucket")
-        .agg(*exprs(*sizes, "count(*) AS n_groups", "bit_or(salt_bits) AS salt_bits"))
-        .where(f"if(n_all > {_CROWD}, n_outer > 0, n_groups > 1)")
+        .agg(*exprs("sum(n_any) AS n_any", "sum(n_larger) AS n_larger", largest, "bit_or(salt_bits) AS salt_bits"))
+        .selectExpr(
+            "bucket",
+            "salt_bits",
+            "largest.component_id AS largest_id",
+            f"transform({by_role}, n -> ceil(n / {_TILE_SIDE})) AS n_blocks",
+        )
     )
-    is_inner, draw = f"n_all > {_CROWD} AND component_id = largest.component_id", "xxhash64(doc_id)"
-    inner_blocks, outer_blocks = f"ceil(largest.n / {_TILE_SIDE})", f"(n_outer div {_TILE_SIDE} + 1)"
+    role = f"if(larger_only, {_LARGER_ONLY}, 0) + if(component_id = largest_id, {_IN_LARGEST_GROUP}, 0)"
+    other_roles = f"filter(sequence(0, {_N_ROLES - 1}), other -> (other & role) = 0 AND n_blocks[other] > 0)"
+    their_blocks = f"sequence(bigint(other), {_N_ROLES} * n_blocks[other] - 1, {_N_ROLES}L)"
     return (
-        join_salted(members, mixed, "bucket", "doc_id")
-        .where(f"n_all <= {_CROWD} OR NOT is_aloof")
+        join_salted(members, buckets, "bucket", "doc_id")
+        .selectExpr("*", f"{role} AS role")
         .selectExpr(
             "doc_id",
+            "most_shared",
             "bucket",
-            f"if({is_inner}, {outer_blocks} + pmod({draw}, {inner_blocks}), pmod({draw}, {outer_blocks})) AS block",
-            f"explode(sequence(0, {outer_blocks} - 1 + if({is_inner}, 0, {inner_blocks}))) AS partner",
+            f"role + {_N_ROLES} * pmod(xxhash64(doc_id), n_blocks[role]) AS block",
+            f"explode(flatten(transform({other_roles}, other -> {their_blocks}))) AS partner",
         )
-        .selectExpr("doc_id", "bucket", "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+        .selectExpr("* EXCEPT (partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
 
 
@@ -127,13 +116,11 @@ def _surviving_parcels(tiles: DataFrame, sketches: DataFrame, minhash: MinHash)
 
     def test(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in [*tile, "block"]])
-        column = {name: rows[name].fill_null(-1).to_numpy() for name in rows.column_names if name != "signature"}
+        column = {name: rows[name].to_numpy() for name in rows.column_names if name != "signature"}
         signatures, found = minhash.matrix(rows["signature"]), []
         parcels, ranks = np.unique([column["parcel_weight"], column["parcel"]], axis=1, return_inverse=True)
         for pairs in _pairs_in_tiles(np.array([column[name] for name in tile]), column["block"]):
-            sizes, n_shared = column["n_shingles"][pairs], column["n_shared"][pairs]
-            # What a document has to itself within the crowd, one from outside may share.
-            most_shared = np.where((n_shared >= 0).all(axis=0), np.minimum(n_shared, sizes), sizes).min(axis=0)
+            sizes, most_shared = column["n_shingles"][pairs], column["most_shared"][pairs].min(axis=0)
             apart = np.not_equal(*column["component_id"][pairs])
             pairs = pairs[:, apart & minhash.is_similar(most_shared, sizes.sum(axis=0))]
             lighter, heavier = np.sort(ranks[pairs[:, surviving(signatures, *pairs, fewest)]], axis=0)
@@ -143,7 +130,7 @@ def _surviving_parcels(tiles: DataFrame, sketches: DataFrame, minhash: MinHash)
 
     n_groups = max(tiles.count() // _TILE_ROWS_IN_A_GROUP, task_count(sketches.sparkSession))
     group = F.pmod(F.xxhash64(*tile), F.lit(n_groups))
-    filled = tiles.join(sketches.drop("is_aloof"), "doc_id").withColumn("group", group)
+    filled = tiles.join(sketches, "doc_id").withColumn("group", group)
     return filled.groupBy("group").applyInArrow(test, WEIGHED_DDL).distinct()
 
 

@@ -6,7 +6,8 @@ no more than its size, candidates are taken in three steps:
 
 1. Documents with equal sets are replaced by one representative.
 2. Each is compared with the leader of its buckets, which connects almost every group.
-3. Buckets that still hold several groups are compared across groups, in tiles of bounded size.
+3. Buckets that still hold several groups are compared across groups, in tiles of bounded size. The
+   members of crowded ones are paired through an index of their rarest shingles.
 
 A pair is skipped only if it is connected already, or if counting proves that it shares too few
 shingles. The groups are therefore those that all candidates would give.
@@ -32,7 +33,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
 
     ``component_id`` is the smallest id that links lead to, and that document is the one kept. A null or
     wordless text has no shingles and is linked with nothing. A row without an id is kept, with a null
-    component. A repeated row is the same document, and gets its row again.
+    component. A repeated row is the same document, and gets its row again. Other columns are ignored, and
+    no documents give no rows. A task's memory grows with the longest text.
     """
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
     sketched = with_text_columns(texts, minhash.sketch, "n_shingles bigint, fingerprint binary, signature binary")

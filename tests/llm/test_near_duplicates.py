@@ -7,8 +7,9 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from daybook.llm import mixed_buckets, queries, queries_sql, verification
+from daybook.llm import mixed_buckets, prefix_index, queries, queries_sql, verification
 from daybook.llm.components import connected_components
 from daybook.llm.minhash import MinHash, surviving
 from daybook.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -102,6 +103,38 @@ def test_a_large_group_and_its_outsiders_are_confirmed_with_few_pairs(spark, mon
     assert {row.component_id for row in found} == {0} and sum(n_pairs) < 15 * len(texts)
 
 
+def test_doubling_a_group_and_its_outsiders_at_most_doubles_the_comparisons(spark, monkeypatch):
+    minhash, base, n_pairs = MinHash(), prose("base", 200).split(), []
+
+    def count_pairs(tiles, *_):
+        sides = F.expr("count_if(block = low) AS n"), F.expr("count_if(block = high) AS m")
+        sized = tiles.groupBy("bucket", "low", "high").agg(*sides)
+        n_pairs.append(sized.selectExpr("sum(if(low = high, n * (n - 1) div 2, n * m))").first()[0])
+
+    monkeypatch.setattr(mixed_buckets, "_surviving_parcels", count_pairs)
+    monkeypatch.setattr(mixed_buckets, "confirm", lambda *_: None)
+    for size in (300, 600):
+        # With 36 words of their own, texts are 0.69 similar to the group and to each other. The last does reach it.
+        n_own = [2] * size + [36] * size + [26]
+        texts = [" ".join([*base[:-own], numbered(50 * n, 50 * n + own)]) for n, own in enumerate(n_own)]
+        docs = documents(spark, texts)
+        sketches = with_text_columns(docs, minhash.sketch, "n_shingles bigint, fingerprint binary, signature binary")
+        roots = spark.range(1, size).selectExpr("id AS node", "0L AS root")
+        mixed_buckets.links_across_groups(sketches.drop("text", "fingerprint"), roots, docs, minhash)
+    assert 300 <= n_pairs[0] < 10 * 300 and n_pairs[1] <= 2.1 * n_pairs[0]
+
+
+def test_no_task_gets_all_holders_of_a_common_shingle(spark):
+    texts = spark.range(40_000).selectExpr("id AS doc_id", "id AS component_id", "concat('a b c d e ', id) AS text")
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "500"),
+    ):
+        ids_per_task = prefix_index._shared_shingles(texts, MinHash()).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row[1] for row in ids_per_task) == 40_000 and max(row[1] for row in ids_per_task) < 12_000
+
+
 def test_the_prune_limits_are_those_of_the_beta_posterior():
     minhash = MinHash(miss_probability=1e-3)
     fewest, similarity = minhash.fewest_matches(), np.linspace(0, 1, 400_001)
