@@ -91,7 +91,7 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def score_links(aligned: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add or replace ``n_best``, a row's links that are best in ``counts``, and ``count_sum``, their ``n_links`` in all.
+    """Add or replace ``n_best``, a row's links that are best in ``counts``, and ``count_sum`` over all its links.
 
     ``counts`` may come from another corpus; a pair that it lacks adds nothing, and a row without links gets
     zeros. Up to ``MAX_BROADCAST_PAIRS`` pairs are broadcast, and more are joined with the links.

@@ -19,7 +19,7 @@ from daybook.runtime import task_count
 _CROWD = 16
 _TILE_SIDE = 512
 # The bits of a member's role in its bucket. Two members that have a bit in common need no comparison.
-_LARGER_ONLY, _IN_LARGEST_GROUP, _N_ROLES = 1, 2, 4
+_PASSIVE, _IN_LARGEST_GROUP, _N_ROLES = 1, 2, 4
 _TILE_ROWS_IN_A_GROUP = 50_000
 _PAIRS_AT_ONCE = 1 << 17
 
@@ -36,8 +36,11 @@ def links_across_groups(sketches: DataFrame, roots: DataFrame, texts: DataFrame,
     # are sorted anew, into a bucket for each shingle at which they could still begin a link.
     in_crowds = grouped.join(banded.where("is_crowded"), "doc_id", "left_semi").groupBy("doc_id")
     crowd = stage(in_crowds.agg(*(F.min(name).alias(name) for name in ("component_id", "n_shingles"))), "crowd")
-    by_shingle = prefix_postings(crowd, texts, minhash).withColumnRenamed("shingle", "bucket")
-    uncrowded = banded.where("NOT is_crowded").selectExpr("* EXCEPT (is_crowded)", "false AS larger_only")
+    postings = prefix_postings(crowd, texts, minhash)
+    by_shingle = postings.withColumnsRenamed({"shingle": "bucket", "larger_only": "is_passive"})
+    # That covers all pairs within the crowd, so elsewhere its members only wait for documents from outside it.
+    marked = banded.where("NOT is_crowded").join(crowd.selectExpr("doc_id", "true AS is_passive"), "doc_id", "left")
+    uncrowded = marked.drop("is_crowded").fillna(False, ["is_passive"])
     tiles = stage(_tiles(stage(by_shingle.unionByName(uncrowded), "candidates")), "tiles")
     by_parcel = texts.join(grouped, "doc_id").selectExpr("parcel AS doc_id", "text", "component_id AS node")
     return confirm(_surviving_parcels(tiles, grouped, minhash), by_parcel, minhash)
@@ -78,14 +81,15 @@ def _tiles(members: DataFrame) -> DataFrame:
 
     A block has members of one role, which is its number modulo ``_N_ROLES``. Only roles that need comparing get tiles.
     """
-    counts = ("count_if(NOT larger_only) AS n_any", "count_if(larger_only) AS n_larger")
-    largest = "max(struct(n_any + n_larger, component_id, n_any, n_larger)) AS largest"
-    by_role = "array(n_any - largest.n_any, n_larger - largest.n_larger, largest.n_any, largest.n_larger)"
+    counts = ("count_if(NOT is_passive) AS n_active", "count_if(is_passive) AS n_passive")
+    totals = ("sum(n_active) AS n_active", "sum(n_passive) AS n_passive", "bit_or(salt_bits) AS salt_bits")
+    largest = "max(struct(n_active + n_passive, component_id, n_active, n_passive)) AS largest"
+    by_role = "array(n_active - largest.n_active, n_passive - largest.n_passive, largest.n_active, largest.n_passive)"
     buckets = (
         members.groupBy("bucket", "component_id")
         .agg(*exprs(*counts), salts_of("doc_id"))
         .groupBy("bucket")
-        .agg(*exprs("sum(n_any) AS n_any", "sum(n_larger) AS n_larger", largest, "bit_or(salt_bits) AS salt_bits"))
+        .agg(*exprs(*totals, largest))
         .selectExpr(
             "bucket",
             "salt_bits",
@@ -93,7 +97,7 @@ def _tiles(members: DataFrame) -> DataFrame:
             f"transform({by_role}, n -> ceil(n / {_TILE_SIDE})) AS n_blocks",
         )
     )
-    role = f"if(larger_only, {_LARGER_ONLY}, 0) + if(component_id = largest_id, {_IN_LARGEST_GROUP}, 0)"
+    role = f"if(is_passive, {_PASSIVE}, 0) + if(component_id = largest_id, {_IN_LARGEST_GROUP}, 0)"
     other_roles = f"filter(sequence(0, {_N_ROLES - 1}), other -> (other & role) = 0 AND n_blocks[other] > 0)"
     their_blocks = f"sequence(bigint(other), {_N_ROLES} * n_blocks[other] - 1, {_N_ROLES}L)"
     return (
