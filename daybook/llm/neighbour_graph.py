@@ -1,200 +1,106 @@
 """A nearest-neighbour graph, built by NN-descent.
 
-Every node starts with random neighbours. In each pass, Spark joins bring together the neighbours and
-reverse neighbours of every node; these are compared with one another, since a neighbour's neighbour is
-likely to be near, and each node keeps the best that it was offered (Dong, Charikar and Li, "Efficient
-K-Nearest Neighbor Graph Construction for Generic Similarity Measures").
+In each pass, Spark joins bring together the neighbours and reverse neighbours of every node. These are
+compared with one another, since a neighbour's neighbour is likely to be near, and each node keeps the best
+that it was offered (Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for Generic
+Similarity Measures").
 
-Nodes are numbered from 0 and handled in blocks of bounded size. A vector travels once to each block
-that needs it, and not once for each comparison.
+Nodes are numbered by locality and stored in blocks of bounded size, so near nodes mostly share a block.
+No join moves a block; ``descent`` describes what travels between them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import look_up, stage
+from daybook.llm.blocks import BlockStore, deliver, of_kind
+from daybook.llm.descent import ASKS, CHANGES, LISTS, Descent, Layout
+from daybook.llm.frames import stage
 from daybook.llm.text import offsets_of
+from daybook.llm.vectors import SplitTree, as_matrix, usable_vectors
 from daybook.operators.ranking import count_below
 
-_BLOCK_NUMBERS = 1 << 19
-_NUMBERS_AT_ONCE = 1 << 20
-_OFFERS_PER_MEETING = 4
-# Random links that the search graph keeps, so that it can leave one cluster for another.
-_FAR_LINKS = 2
-_LISTS_DDL = "node bigint, neighbours array<bigint>, distances array<float>"
+# About so many numbers make a block, and so many are sampled for the tree that orders the nodes.
+BLOCK_NUMBERS = SAMPLE_NUMBERS = 1 << 20
+_MOST_BLOCK_NODES = 1 << 14
 
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """A stored table with each ``node``'s ``vector``, the smallest ``vec_ids`` that have it, and its ``links``."""
+    """The stored ``blocks`` of linked nodes, and a table with each ``node``'s ``vector`` and smallest ``vec_ids``.
 
+    ``changed_shares`` tells how many of the neighbours each pass replaced.
+    """
+
+    blocks: DataFrame
     nodes: DataFrame
-    n_nodes: int
-    n_blocks: int
+    layout: Layout
     max_results: int
+    changed_shares: tuple[float, ...]
 
 
 def build_graph(
-    embeddings: DataFrame, degree: int = 24, max_passes: int = 6, settled_share: float = 0.02, max_results: int = 10
+    embeddings: DataFrame, degree: int = 24, settled_share: float = 0.02, max_results: int = 10
 ) -> NeighbourGraph:
     """Index all ``usable_vectors`` of ``embeddings`` for searches with up to ``max_results`` results.
 
-    Equal vectors are one node. Each node gets ``degree`` neighbours; the passes end after ``max_passes``
-    or when less than ``settled_share`` of the neighbours changed. A node links to its neighbours, to the
-    nearest ``degree`` nodes whose neighbour it is, and to a few random ones.
+    Equal vectors are one node, and a table without usable ones gives an empty graph. Each node gets
+    ``degree`` neighbours. The passes go on until one replaces at most ``settled_share`` of them. A node then
+    links to its neighbours, to the nearest ``degree`` others whose neighbour it is, and to a few random nodes.
     """
-    # Ties go to the smaller id, so further copies of a vector could never be among the results.
+    if degree < 2 or settled_share < 0:
+        raise ValueError("degree must be at least 2, and settled_share must not be negative")
+    nodes, layout = _number_by_locality(stage(_distinct_vectors(embeddings, max_results), "vectors"), degree)
+    descent = Descent(layout)
+    graph_store, list_store = BlockStore("graph", layout.n_blocks), BlockStore("neighbours", layout.n_blocks)
+    by_block = nodes.selectExpr("node", "first_id", "vector", f"node div {layout.block_size} AS block")
+    unlinked = graph_store.pack(by_block, descent.pack_nodes)
+    no_mail = unlinked.limit(0)
+
+    state, changed_shares = list_store.keep(deliver(unlinked, no_mail, descent.start)), []
+    while layout.n_nodes and (not changed_shares or changed_shares[-1] > settled_share):
+        lists = of_kind(state, LISTS)
+        guests = deliver(lists, of_kind(state, ASKS), descent.introduce)
+        offers = deliver(lists, guests, descent.meet)
+        state = list_store.keep(deliver(lists, offers, descent.accept))
+        n_changed = of_kind(state, CHANGES).agg(F.sum(F.length("records"))).first()[0]
+        changed_shares.append(n_changed / (degree * layout.n_nodes))
+
+    admirers = deliver(of_kind(state, LISTS), no_mail, descent.reverse)
+    blocks = graph_store.keep(deliver(unlinked, admirers, descent.link))
+    list_store.release()
+    return NeighbourGraph(blocks, nodes, layout, max_results, tuple(changed_shares))
+
+
+def _distinct_vectors(embeddings: DataFrame, max_results: int) -> DataFrame:
+    """Ties go to the smaller id, so further copies of a vector could never be among the results."""
     place = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     leading = usable_vectors(embeddings).withColumn("place", place).where(F.col("place") <= max_results + 1)
-    distinct = leading.groupBy("vector").agg(F.sort_array(F.collect_list("vec_id")).alias("vec_ids"))
-    counted = distinct.selectExpr("*", "0 AS everything", "vec_ids[0] AS first_id", "1 AS n_equal")
-    numbered = count_below(stage(counted, "vectors"), "everything", "first_id")
-    nodes = stage(numbered.selectExpr("n_below AS node", "vector", "vec_ids"), "nodes")
-    n_nodes, width = nodes.agg(F.count("*"), F.max(F.size("vector"))).first()
-    n_blocks = max(n_nodes * (width or 0) // _BLOCK_NUMBERS, embeddings.sparkSession.sparkContext.defaultParallelism)
-
-    unmeasured = nodes.select("node", random_nodes("node", degree, n_nodes).alias("neighbours")).selectExpr(
-        "*",
-        "array_repeat(float('inf'), size(neighbours)) AS distances",
-        "array_repeat(true, size(neighbours)) AS fresh",
-    )
-    lists = stage(unmeasured, "neighbours")
-    for _ in range(max_passes):
-        lists = stage(_descend(lists, nodes, degree, n_blocks), "neighbours")
-        n_changed = lists.selectExpr("sum(size(array_remove(fresh, false)))").first()[0] or 0
-        if n_changed <= settled_share * degree * n_nodes:
-            break
-
-    near = _both_ways(lists, degree, F.col("distance")).groupBy("node").agg(F.collect_list("neighbour").alias("near"))
-    links = F.sort_array(F.array_union("near", random_nodes("node", _FAR_LINKS, n_nodes))).alias("links")
-    linked = nodes.join(near, "node").select("node", "vector", "vec_ids", links)
-    return NeighbourGraph(stage(linked, "graph"), n_nodes, n_blocks, max_results)
-
-
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id`` and ``vector`` of the rows (``vec_id``, ``embedding``) that take part.
-
-    Rows without an id do not, nor do vectors that are null, empty, zero, or hold a null or non-finite
-    number. A repeated id counts once, with its least vector. A shorter vector is read as ending in zeros.
-    """
-    finite = "forall(embedding, number -> coalesce(abs(number) < double('inf'), false))"
-    usable = embeddings.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, number -> number != 0)")
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("vector"))
-
-
-def random_nodes(seed: str, count: int, n_nodes: int) -> Column:
-    """Up to ``count`` nodes drawn by a hash of the column ``seed``; all of them if there are no more."""
-    if n_nodes <= count:
-        return F.lit(list(range(n_nodes))).cast("array<bigint>")
-    return F.expr(f"array_distinct(transform(sequence(1, {count}), draw -> pmod(xxhash64({seed}, draw), {n_nodes}L)))")
-
-
-def as_matrix(vectors: pa.ChunkedArray, width: int = 0) -> np.ndarray:
-    """Vectors as the rows of a matrix of at least ``width`` columns, padded with zeros."""
-    lengths, numbers = pc.list_value_length(vectors).to_numpy(), pc.list_flatten(vectors).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=width)), numbers.dtype)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = numbers
-    return matrix
-
-
-def unnest(rows: pa.Table, key: str, *lists: str) -> list[np.ndarray]:
-    """The ``key`` of each element of some equally long list columns, and the elements of each."""
-    keys = np.repeat(rows[key].to_numpy(), pc.list_value_length(rows[lists[0]]).to_numpy())
-    return [keys, *(pc.list_flatten(rows[name]).to_numpy() for name in lists)]
-
-
-def nearest(owners: np.ndarray, others: np.ndarray, distances: np.ndarray, count: int) -> np.ndarray:
-    """The places of each owner's ``count`` nearest others, in order. Of a repeated pair, the first counts."""
-    order = np.lexsort((others, owners))
-    order = order[(np.diff(owners[order], prepend=-1) != 0) | (np.diff(others[order], prepend=-1) != 0)]
-    order = order[np.lexsort((distances[order], owners[order]))]
-    return order[np.arange(len(order)) - np.searchsorted(owners[order], owners[order]) < count]
-
-
-def _both_ways(lists: DataFrame, degree: int, preference: Column) -> DataFrame:
-    """A row for each ``node`` and ``neighbour``, and for up to ``degree`` of the nodes whose neighbour it is.
-
-    Spark applies that limit in each task before it shuffles, so a node that is near to all is no hot key.
-    """
-    edges = lists.selectExpr("node", "inline(arrays_zip(neighbours, distances, fresh)) AS (neighbour, distance, fresh)")
-    place = F.row_number().over(Window.partitionBy("neighbour").orderBy(preference, "node"))
-    reverse = edges.withColumn("place", place).where(F.col("place") <= degree)
-    return edges.union(reverse.select("neighbour", "node", "distance", "fresh"))
-
-
-def _descend(lists: DataFrame, nodes: DataFrame, degree: int, n_blocks: int) -> DataFrame:
-    """One pass. ``fresh`` marks the neighbours that it found, since two old ones have met before."""
-    block = (F.col("node") % n_blocks).alias("block")
-    meetings = _both_ways(lists, degree, F.xxhash64("node", "neighbour")).select(block, "node", "neighbour", "fresh")
-    meetings = stage(meetings, "meetings")
-    bar = F.coalesce(F.get("distances", degree - 1), F.lit(float("inf"))).alias("bar")
-    known = nodes.join(lists, "node").select(F.col("node").alias("neighbour"), "vector", bar)
-    guests = look_up(meetings.select("block", "neighbour").distinct(), known, "neighbour", "block")
-
-    def meet(meetings: pa.Table, guests: pa.Table) -> pa.Table:
-        return _offers(meetings.sort_by([("node", "ascending"), ("neighbour", "ascending")]), guests, degree)
-
-    def accept(lists: pa.Table, offers: pa.Table) -> pa.Table:
-        old, new = (unnest(rows, "node", "neighbours", "distances") for rows in (lists, offers))
-        measured = np.isfinite(old[2])
-        # An offer takes the place of a random first neighbour that was never measured.
-        owners, others, distances = (
-            np.concatenate([had[measured], got, had[~measured]]) for had, got in zip(old, new, strict=True)
-        )
-        best = nearest(owners, others, distances, degree)
-        fresh = (best >= measured.sum()) & np.isfinite(distances[best])
-        return _nest(owners[best], neighbours=others[best], distances=distances[best], fresh=fresh)
-
-    # Naming the columns anew tells Spark that they are not those of the meetings.
-    seated = meetings.groupBy("block").cogroup(guests.toDF(*guests.columns).groupBy("block"))
-    offers = seated.applyInArrow(meet, _LISTS_DDL)
-    paired = lists.select(block, "*").groupBy("block").cogroup(offers.select(block, "*").groupBy("block"))
-    return paired.applyInArrow(accept, f"{_LISTS_DDL}, fresh array<boolean>")
-
-
-def _offers(meetings: pa.Table, guests: pa.Table, degree: int) -> pa.Table:
-    """For each guest, the nearest guests that it met at any node and that beat its farthest neighbour."""
-    guests = guests.sort_by("neighbour")
-    ids, vectors, bars = guests["neighbour"].to_numpy(), as_matrix(guests["vector"]), guests["bar"].to_numpy()
-    seats, fresh = _seating(meetings, ids)
-    n_seats, found = seats.shape[1], []
-    n_offers = min(_OFFERS_PER_MEETING, n_seats)
-    step = _NUMBERS_AT_ONCE // (n_seats * max(vectors.shape[1], n_seats)) + 1
-    for start in range(0, len(seats), step):
-        seated, new = seats[start : start + step], fresh[start : start + step]
-        # Centring on one guest keeps a large common offset from cancelling the differences.
-        points = vectors[seated].astype(np.float64) - vectors[seated[:, :1]]
-        norms = np.where(seated < 0, np.inf, np.einsum("msd,msd->ms", points, points))
-        squares = norms[:, :, None] + norms[:, None, :] - 2 * (points @ points.transpose(0, 2, 1))
-        squares[~(new[:, :, None] | new[:, None, :]) | np.eye(n_seats, dtype=bool)] = np.inf
-        partners = np.argpartition(squares, n_offers - 1, axis=2)[:, :, :n_offers]
-        distances = np.sqrt(np.maximum(np.take_along_axis(squares, partners, axis=2), 0)).astype(np.float32)
-        meeting, seat, offer = np.nonzero(distances < bars[seated][:, :, None])
-        chosen = meeting, seat, offer
-        found.append((seated[meeting, seat], seated[meeting, partners[chosen]], distances[chosen]))
-    owners, others, distances = map(np.concatenate, zip(*found, strict=True))
-    best = nearest(owners, others, distances, degree)
-    return _nest(ids[owners[best]], neighbours=ids[others[best]], distances=distances[best])
-
-
-def _seating(meetings: pa.Table, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A row per node: its distinct guests as places in ``ids``, padded with -1, and which of them are fresh."""
-    hosts, guests = meetings["node"].to_numpy(), np.searchsorted(ids, meetings["neighbour"].to_numpy())
-    firsts = np.flatnonzero((np.diff(hosts, prepend=-1) != 0) | (np.diff(guests, prepend=-1) != 0))
-    counts = np.unique(hosts[firsts], return_counts=True)[1]
-    taken = np.arange(counts.max()) < counts[:, None]
-    seats, fresh = np.full(taken.shape, -1, np.int32), np.zeros(taken.shape, bool)
-    seats[taken], fresh[taken] = guests[firsts], np.logical_or.reduceat(meetings["fresh"].to_numpy(), firsts)
-    return seats, fresh
-
-
-def _nest(nodes: np.ndarray, **lists: np.ndarray) -> pa.Table:
-    """One row for each of the sorted ``nodes``, with its elements as lists."""
-    distinct, counts = np.unique(nodes, return_counts=True)
-    nested = {name: pa.ListArray.from_arrays(offsets_of(counts), values) for name, values in lists.items()}
-    return pa.table({"node": distinct, **nested})
+    return leading.groupBy("vector").agg(F.collect_list("vec_id").alias("vec_ids"), F.min("vec_id").alias("first_id"))
+
+
+def _number_by_locality(vectors: DataFrame, degree: int) -> tuple[DataFrame, Layout]:
+    """Add ``node``, from 0 in the order of the leaves of a tree that is fitted on a bounded sample."""
+    n_nodes, width = vectors.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    n_sampled = max(SAMPLE_NUMBERS // width, 1)
+    sampled = vectors.where(F.pmod(F.xxhash64("first_id"), F.lit(n_nodes + 1)) < n_sampled).limit(2 * n_sampled)
+    tree = SplitTree.fit(as_matrix(sampled.select("first_id", "vector").toArrow().sort_by("first_id")["vector"], width))
+
+    def find_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.select(["first_id"]).append_column("leaf", tree.leaves(as_matrix(batch["vector"], width)))
+
+    leaves = stage(vectors.mapInArrow(find_leaves, "first_id bigint, leaf int"), "leaves")
+    sizes = dict(leaves.groupBy("leaf").count().collect())
+    leaf_starts = offsets_of([sizes.get(leaf, 0) for leaf in range(len(tree.centres))])
+    in_order = leaves.selectExpr("0 AS everything", "struct(leaf, first_id) AS place", "1 AS n_equal")
+    numbers = count_below(in_order, "everything", "place").selectExpr("place.first_id", "n_below AS node")
+
+    n_blocks = -(-n_nodes // min(max(BLOCK_NUMBERS // width, 1), _MOST_BLOCK_NODES))
+    block_size = -(-n_nodes // n_blocks) if n_nodes else 1
+    number = np.dtype(np.float32 if dict(vectors.dtypes)["vector"] == "array<float>" else np.float64)
+    return stage(vectors.join(numbers, "first_id"), "nodes"), Layout(tree, leaf_starts, block_size, degree, number)

@@ -1,169 +1,159 @@
-"""Greedy search of a neighbour graph for many queries at once, and its recall against brute force.
+"""Greedy search of a neighbour graph for many queries at once, widened until its measured recall suffices.
 
-Each query holds a beam of the nearest nodes seen. In one step it visits the links of the nodes that
-just entered its beam: it sends its vector to the blocks that hold them, and gets back those that beat
-the end of the beam. It stops when a step brings none. Neither graph nor queries leave the cluster.
+Queries walk in lanes, which are stored like the blocks of the graph. A step shuffles only their calls to the
+blocks and the answers; ``walking`` describes both. Neither graph nor queries leave the cluster, apart from
+the bounded sample that is also searched exactly.
 """
 
+import math
 from collections.abc import Iterator
-from functools import reduce
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import SALTS, broadcast_if_few, look_up, stage
-from daybook.llm.neighbour_graph import NeighbourGraph, as_matrix, random_nodes, usable_vectors
-from daybook.llm.text import offsets_of
+from daybook.llm.blocks import BlockStore, deliver, of_kind
+from daybook.llm.frames import broadcast_if_few, look_up, stage
+from daybook.llm.neighbour_graph import NeighbourGraph
+from daybook.llm.vectors import as_matrix, distances, usable_vectors
+from daybook.llm.walking import CALLS, HITS, LEFT, VISITED, VISITS, WALKERS, Walking
+from daybook.sources.tables import small_table
 
-_ENTRY_POINTS = 64
-# Queries are dealt into lanes, each with its own copy of the blocks, so a popular block is not one task.
-_QUERIES_IN_A_LANE = 2048
-_EXACT_BLOCK_ROWS = 4096
-_HITS_DDL = "query_id bigint, hits array<struct<score double, node bigint, links array<bigint>>>"
+MAX_EXACT_QUERIES = 4096
 
+_BEAM_PLACES_IN_A_LANE = 1 << 15
+# A query leaves so many nodes in its first step and twice as many in each further one, the nearest first.
+_FIRST_STRIDE = 16
+# A block with more calls than this is copied, so that a popular one is not a single task.
+_CALL_BYTES_IN_A_TASK = 64 << 20
+_MOST_LISTED_BLOCKS = 1000
+_FOUND_DDL = "query_id bigint, node bigint, score double"
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 320) -> DataFrame:
-    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest rows found for each query.
 
-    ``queries`` has ``vec_id`` and ``embedding``; only its ``usable_vectors`` are searched for, and none
-    finds the row with its own id. The score is the Euclidean distance in double precision, and ties go to
-    the smaller id. A graph no larger than the ``beam`` is searched whole, and an empty one gives no rows.
-    A wider beam is slower and finds more; check it with ``measure_recall``.
+@dataclass(frozen=True)
+class MeasuredSearch:
+    """The rows of ``search_graph``, and the recall on the sample by each beam tried. The last gave the rows."""
+
+    neighbours: DataFrame
+    recall_by_beam: dict[int, float]
+
+
+def search_with_recall(
+    graph: NeighbourGraph, queries: DataFrame, k: int = 10, recall: float = 0.95, n_sampled: int = 200, beam: int = 256
+) -> MeasuredSearch:
+    """``search_graph`` with a beam that is widened until it reaches ``recall`` on ``n_sampled`` of the queries.
+
+    There is no widest beam. One as large as the graph searches it whole, so the recall is always reached.
     """
-    if not 1 <= k <= min(graph.max_results, beam - 1):
-        raise ValueError(f"k must be at least 1, below the beam, and at most the graph's {graph.max_results}")
-    asked = usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
-    # A query whose vector is in the graph starts at that node too.
-    located = look_up(asked, graph.nodes.select("vector", "node"), "vector", "query_id", "left")
-    entries = random_nodes("query_id", beam if graph.n_nodes <= beam else _ENTRY_POINTS, graph.n_nodes)
-    pending = F.array_union(entries, F.array_compact(F.array("node"))).alias("pending")
-    nothing = F.array().cast("array<struct<score double, node bigint>>").alias("beam")
-    walks = [stage(located.select("query_id", "vector", nothing, pending), "walks")]
+    if not 0 < recall < 1:
+        raise ValueError("recall must lie between 0 and 1")
+    starts = _starts(graph, queries)
+    drawn = starts.orderBy(F.xxhash64("query_id"), "query_id").limit(n_sampled)
+    exact = stage(search_exactly(graph, drawn.selectExpr("query_id AS vec_id", "vector AS embedding"), k), "exact")
+    reached = {}
     while True:
-        walking = walks[-1].where("size(pending) > 0")
-        n_walking, n_visits = walking.selectExpr("count(*)", "sum(size(pending))").first()
-        if not n_walking:
-            break
-        n_lanes = min(-(-n_walking // _QUERIES_IN_A_LANE), SALTS)
-        laned = walking.withColumn("lane", F.pmod(F.hash("query_id"), F.lit(n_lanes)))
-        copies = _copies_for_lanes(graph, laned, n_lanes, n_visits)
-        walks.append(stage(_step(copies, laned, beam, graph.n_blocks), "walks"))
-
-    ended = reduce(DataFrame.union, walks).where("size(pending) = 0")
-    front = stage(ended.selectExpr("query_id", f"inline(slice(beam, 1, {k + 1}))"), "nearest-nodes")
-    found = look_up(front, graph.nodes.select("node", "vec_ids"), "node", "query_id")
-    return _ranked(found.selectExpr("query_id", "explode(vec_ids) AS vec_id", "score"), k)
-
-
-def search_exactly(embeddings: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
-    """What ``search_graph`` approximates, from every block of the queries against every block of the rows."""
-    rows, asked = stage(usable_vectors(embeddings), "vectors"), stage(usable_vectors(queries), "queries")
-    n_blocks, n_lanes = (table.count() // _EXACT_BLOCK_ROWS + 1 for table in (rows, asked))
-    rows = rows.selectExpr("*", f"pmod(hash(vec_id), {n_blocks}) AS block", _each("lane", n_lanes))
-    asked = asked.selectExpr("*", f"pmod(hash(vec_id), {n_lanes}) AS lane", _each("block", n_blocks))
-
-    def compare(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by("vec_id")
-        targets, vectors = _same_width(asked, rows)
-        n_best = min(k + 1, len(rows))
-        best, scores = np.empty((len(asked), n_best), np.int64), np.empty((len(asked), n_best))
-        for place, target in enumerate(targets):
-            distances = _distances(vectors, target)
-            best[place] = np.argsort(distances, kind="stable")[:n_best]
-            scores[place] = distances[best[place]]
-        query_ids = np.repeat(asked["vec_id"].to_numpy(), n_best)
-        return pa.table({"query_id": query_ids, "vec_id": rows["vec_id"].take(best.ravel()), "score": scores.ravel()})
-
-    cells = asked.groupBy("block", "lane").cogroup(rows.groupBy("block", "lane"))
-    return _ranked(cells.applyInArrow(compare, "query_id bigint, vec_id bigint, score double"), k)
+        found = stage(_search(graph, starts, k, beam), "neighbours")
+        reached[beam] = measure_recall(found, exact)
+        if reached[beam] >= recall or beam >= graph.layout.n_nodes:
+            return MeasuredSearch(found, reached)
+        # The logarithm of the share missed grows about as the beam to the power of two thirds.
+        shortfall = math.log1p(-recall) / math.log1p(-max(reached[beam], 0.5))
+        beam = math.ceil(beam * max(1.25 * shortfall**1.5, 2))
 
 
-def measure_recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the ``exact`` neighbours that were ``found``; 1 if there are none."""
-    marked = exact.join(found.selectExpr("query_id", "vec_id", "1 AS hit"), ["query_id", "vec_id"], "left")
-    return marked.selectExpr("coalesce(try_divide(count(hit), count(*)), 1D)").first()[0]
+def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int = 10, beam: int = 256) -> DataFrame:
+    """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of the ``k`` nearest rows found for each query.
+
+    ``queries`` has ``vec_id`` and ``embedding``; its other columns are ignored. Only its ``usable_vectors`` are
+    searched for, and none finds the row with its own id. The score is the Euclidean distance in double
+    precision, and ties go to the smaller id. A graph no larger than the ``beam`` is searched whole. An empty
+    graph, or no queries, give no rows.
+    """
+    return _search(graph, _starts(graph, queries), k, beam)
 
 
-def _copies_for_lanes(graph: NeighbourGraph, walks: DataFrame, n_lanes: int, n_visits: int) -> DataFrame:
-    """The nodes for each ``lane``: all of them in a busy step, and otherwise just those that it visits.
+def search_exactly(graph: NeighbourGraph, queries: DataFrame, k: int = 10) -> DataFrame:
+    """What ``search_graph`` approximates, for up to ``MAX_EXACT_QUERIES``, from one scan of the graph's vectors."""
+    layout, asked = graph.layout, usable_vectors(queries).limit(MAX_EXACT_QUERIES + 1).toArrow()
+    if len(asked) > MAX_EXACT_QUERIES:
+        raise ValueError(f"at most {MAX_EXACT_QUERIES} queries can be searched exactly at once")
+    query_ids, targets = asked["vec_id"].to_numpy(), as_matrix(asked["vector"], layout.width)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            nodes = np.frombuffer(row["records"], layout.node)
+            by_id, n_best = np.argsort(nodes["first_id"]), min(k + 1, len(nodes))
+            vectors, numbers = nodes["vector"][by_id], row["block"] * layout.block_size + by_id
+            best, scores = np.empty((len(targets), n_best), np.int64), np.empty((len(targets), n_best))
+            for place, target in enumerate(targets):
+                measured = distances(vectors, target)
+                near = np.flatnonzero(measured <= np.partition(measured, n_best - 1)[n_best - 1])
+                near = near[np.argsort(measured[near], kind="stable")[:n_best]]
+                best[place], scores[place] = numbers[near], measured[near]
+            yield pa.record_batch({"query_id": query_ids.repeat(n_best), "node": best.ravel(), "score": scores.ravel()})
+
+    return _ranked(graph, stage(graph.blocks.mapInArrow(compare, _FOUND_DDL), "nearest-nodes"), k)
 
-    Most steps serve the few queries that are still walking, and these must not pay for a shuffle of the graph.
-    """
-    nodes = graph.nodes.selectExpr("node", "vector", "links", f"node % {graph.n_blocks} AS block")
-    if n_visits >= graph.n_nodes * n_lanes:
-        return nodes.selectExpr("*", _each("lane", n_lanes))
-    visited = walks.selectExpr("explode(pending) AS node", "lane AS lane").distinct()
-    return nodes.join(broadcast_if_few(visited, n_visits), "node")
-
-
-def _step(copies: DataFrame, walks: DataFrame, beam: int, n_blocks: int) -> DataFrame:
-    """Visit each query's ``pending`` nodes; the links of those that enter its beam are pending next."""
-
-    def by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners = pc.list_parent_indices(batch["pending"]).to_numpy()
-            nodes = batch["pending"].flatten().to_numpy()
-            cells = owners * n_blocks + nodes % n_blocks
-            distinct, counts = np.unique(cells, return_counts=True)
-            wanted = pa.ListArray.from_arrays(offsets_of(counts), nodes[np.lexsort((nodes, cells))])
-            rows = batch.select(["query_id", "lane", "vector", "bar"]).take(distinct // n_blocks)
-            yield rows.append_column("block", pa.array(distinct % n_blocks)).append_column("wanted", wanted)
-
-    def visit(requests: pa.Table, nodes: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("node").combine_chunks()
-        ids, (targets, vectors) = nodes["node"].to_numpy(), _same_width(requests, nodes)
-        places, scores = [np.empty(0, np.int64)], [np.empty(0)]
-        for target, bar, wanted in zip(targets, requests["bar"].to_numpy(), requests["wanted"].to_numpy(), strict=True):
-            visited = np.searchsorted(ids, wanted)
-            distances = _distances(vectors[visited], target)
-            best = np.argsort(distances, kind="stable")[: min(beam, np.count_nonzero(distances <= bar))]
-            places.append(visited[best])
-            scores.append(distances[best])
-        met = nodes.select(["node", "links"]).take(np.concatenate(places))
-        hits = met.add_column(0, "score", [np.concatenate(scores)])
-        flat = pa.StructArray.from_arrays([column.combine_chunks() for column in hits.columns], hits.column_names)
-        nested = pa.ListArray.from_arrays(offsets_of(list(map(len, places[1:]))), flat)
-        return pa.table({"query_id": requests["query_id"], "hits": nested})
-
-    asking = walks.selectExpr("* EXCEPT (beam)", f"coalesce(get(beam, {beam - 1}).score, double('inf')) AS bar")
-    query = f"query_id bigint, lane int, vector {dict(walks.dtypes)['vector']}, bar double"
-    requests = asking.mapInArrow(by_block, f"{query}, block bigint, wanted array<bigint>")
-    answers = requests.groupBy("block", "lane").cogroup(copies.groupBy("block", "lane")).applyInArrow(visit, _HITS_DDL)
-
-    # The old beam competes as hits whose links have been followed already.
-    followed = "transform(beam, hit -> struct(hit.score AS score, hit.node AS node, array() AS links)) AS hits"
-    together = walks.selectExpr("query_id", followed, "vector").unionByName(answers, allowMissingColumns=True)
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("hits"))), 1, beam).alias("best")
-    return (
-        together.repartition("query_id")
-        .groupBy("query_id")
-        .agg(F.first("vector", ignorenulls=True).alias("vector"), best)
-        .selectExpr(
-            "query_id",
-            "vector",
-            "transform(best, hit -> struct(hit.score AS score, hit.node AS node)) AS beam",
-            "array_except(flatten(best.links), best.node) AS pending",
-        )
-    )
-
-
-def _each(name: str, count: int) -> str:
-    """A generator that copies a row for each of ``count`` blocks or lanes."""
-    return f"explode(sequence(0, {count - 1})) AS {name}"
-
-
-def _ranked(scored: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
-    return scored.where("vec_id != query_id").select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+
+def measure_recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the ``exact`` neighbours that were ``found``, or others just as near; 1 if there are none."""
+    wanted = exact.groupBy("query_id").agg(F.max("score").alias("farthest"), F.count("*").alias("n_wanted"))
+    hits = F.count_if(F.col("score") <= F.col("farthest")).alias("n_found")
+    counted = wanted.join(found, "query_id", "left").groupBy("query_id", "n_wanted").agg(hits)
+    return counted.selectExpr("coalesce(sum(least(n_found, n_wanted)) / sum(n_wanted), 1D)").first()[0]
 
 
-def _same_width(*tables: pa.Table) -> list[np.ndarray]:
-    width = max(pc.max(pc.list_value_length(table["vector"])).as_py() or 0 for table in tables)
-    return [as_matrix(table["vector"], width) for table in tables]
+def _starts(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """``query_id``, ``vector``, and a ``node`` whose vector has the same hash, if the graph has one."""
+    asked = usable_vectors(queries).selectExpr("vec_id AS query_id", "vector", "xxhash64(vector) AS fingerprint")
+    own = graph.nodes.groupBy(F.xxhash64("vector").alias("fingerprint")).agg(F.min("node").alias("node"))
+    return stage(look_up(asked, own, "fingerprint", "query_id", "left"), "queries")
 
 
-def _distances(vectors: np.ndarray, target: np.ndarray) -> np.ndarray:
-    return np.sqrt(np.square(vectors - target.astype(np.float64)).sum(axis=1))
+def _search(graph: NeighbourGraph, starts: DataFrame, k: int, beam: int) -> DataFrame:
+    if not 1 <= k <= min(graph.max_results, beam - 1):
+        raise ValueError(f"k must be at least 1, below the beam, and at most the graph's {graph.max_results}")
+    layout = graph.layout
+    n_queries, width = starts.selectExpr("count(*)", f"greatest(max(size(vector)), {layout.width})").first()
+    n_lanes = -(-n_queries * min(beam, layout.n_nodes) // _BEAM_PLACES_IN_A_LANE)
+    if not n_lanes:
+        return _ranked(graph, small_table(starts.sparkSession, [], _FOUND_DDL), k)
+
+    walking, store, stride = Walking(layout, width, beam, k + 1), BlockStore("walks", n_lanes), _FIRST_STRIDE
+    lanes = store.pack(starts.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_lanes))), walking.start)
+    while (hits := _answer(graph, of_kind(lanes, CALLS, VISITS), walking)) is not None:
+        state = of_kind(lanes, WALKERS, LEFT, HITS, VISITED)
+        lanes, stride = store.keep(deliver(state, hits, partial(walking.advance, stride=stride))), min(2 * stride, beam)
+
+    ended = of_kind(lanes, WALKERS, LEFT).groupBy("sender")
+    found = stage(ended.applyInArrow(lambda lane: walking.nearest(lane), _FOUND_DDL), "nearest-nodes")
+    store.release()
+    return _ranked(graph, found, k)
+
+
+def _answer(graph: NeighbourGraph, calls: DataFrame, walking: Walking) -> DataFrame | None:
+    """The hits for some calls, or None if there are no calls. A quiet step reads only the blocks that it visits."""
+    loads = calls.groupBy("block").agg(F.ceil(F.sum(F.length("records")) / _CALL_BYTES_IN_A_TASK).alias("n_copies"))
+    busiest, blocks = loads.orderBy(F.desc("n_copies")).limit(_MOST_LISTED_BLOCKS).collect(), graph.blocks
+    if not busiest:
+        return None
+    if len(busiest) < min(graph.layout.n_blocks, _MOST_LISTED_BLOCKS):
+        blocks = blocks.where(F.col("sender").isin([load.block for load in busiest]))
+    if busiest[0].n_copies == 1:
+        return deliver(blocks, calls, walking.visit)
+
+    crowded = broadcast_if_few(stage(loads.where("n_copies > 1"), "crowded-blocks"), graph.layout.n_blocks)
+    copies = blocks.join(crowded, "block").withColumn("copy", F.explode(F.expr("sequence(0L, n_copies - 1)")))
+    dealt = calls.join(crowded, "block").withColumn("copy", F.col("sender") % F.col("n_copies"))
+    others = calls.join(crowded, "block", "left_anti").select(calls.columns)
+    return deliver(blocks, others, walking.visit).union(deliver(copies, dealt, walking.visit, "copy"))
+
+
+def _ranked(graph: NeighbourGraph, found: DataFrame, k: int) -> DataFrame:
+    rows = look_up(found, graph.nodes.select("node", "vec_ids"), "node", "query_id")
+    scored = rows.selectExpr("query_id", "explode(vec_ids) AS vec_id", "score").where("vec_id != query_id")
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
+    return scored.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)

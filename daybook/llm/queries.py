@@ -18,8 +18,8 @@ from daybook.llm.importance import draw, fit_importance, weigh_documents
 from daybook.llm.language import LanguageModel, identify_languages, train_language_model
 from daybook.llm.near_duplicates import near_duplicate_groups
 from daybook.llm.neighbour_graph import build_graph
-from daybook.llm.neighbour_search import search_graph
-from daybook.llm.packing import pack_pieces
+from daybook.llm.neighbour_search import search_with_recall
+from daybook.llm.packing import assemble_sequences, pack_pieces
 from daybook.llm.quality_model import KEEP_SCORE, QualityModel, score_quality, train_quality_model
 from daybook.llm.quality_rules import apply_quality_rules
 from daybook.llm.samples import held_out
@@ -82,9 +82,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten nearest embeddings to each one whose id is divisible by ``QUERY_EVERY``."""
+    """The ten nearest embeddings to each one whose id is divisible by ``QUERY_EVERY``.
+
+    Every row also has the ``beam`` of the search, and its ``sample_recall`` on the queries searched exactly.
+    """
     embeddings = _table(spark, data_dir, "embeddings")
-    return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    search = search_with_recall(build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0))
+    beam, recall = max(search.recall_by_beam.items())
+    return search.neighbours.withColumns({"beam": F.lit(beam).cast("long"), "sample_recall": F.lit(recall)})
 
 
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -186,11 +191,19 @@ def language_model(spark: SparkSession, data_dir: str) -> LanguageModel:
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of ``docs``, with a checksum in place of their token ids."""
-    tokenizer_file = _vocabulary_file(tokenizer_dir, "word_bpe_49k.json")
-    pieces = cut_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def token_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences of ``packing_plan`` with their token ids, ready for training."""
+    return assemble_sequences(pack_pieces(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_into_pieces(docs, _vocabulary_file(tokenizer_dir, "word_bpe_49k.json"), SEQUENCE_TOKENS, END_OF_DOCUMENT)
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 

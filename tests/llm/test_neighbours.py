@@ -1,15 +1,20 @@
 """Graph search against brute force."""
 
 import math
+from itertools import batched
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from daybook.llm import neighbour_search, queries
-from daybook.llm.neighbour_graph import NeighbourGraph, build_graph
-from daybook.llm.neighbour_search import measure_recall, search_exactly, search_graph
+from daybook.llm import neighbour_graph, neighbour_search, queries
+from daybook.llm.blocks import BlockStore, deliver, of_kind, post, unpack
+from daybook.llm.neighbour_graph import build_graph
+from daybook.llm.neighbour_search import measure_recall, search_exactly, search_graph, search_with_recall
+from daybook.llm.walking import CALLS, VISITS, Walking
+from daybook.runtime import shared_folder
 from daybook.sources.tables import small_table
-from tests.llm.support import TABLES
+from tests.llm.support import TABLES, plan_of
 
 
 def embeddings(spark, rows):
@@ -28,38 +33,76 @@ def in_order(found):
     return [tuple(row) for row in found.orderBy("query_id", "rank").collect()]
 
 
-def test_recall_and_scores_on_the_sample_embeddings(spark, large_data_dir, monkeypatch):
-    monkeypatch.setattr(neighbour_search, "_EXACT_BLOCK_ROWS", 15)
-    table = spark.read.parquet(f"{large_data_dir}/embeddings.parquet")
-    vectors = dict(table.select("vec_id", "embedding").collect())
-    exact = search_exactly(table, table.where("vec_id % 100 = 0"))
-    assert in_order(exact) == list(brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0]))
-    found = queries.nearest_neighbours(spark, large_data_dir)
-    assert measure_recall(found, exact) >= 0.95 and measure_recall(exact.where("rank <= 4"), exact) == 0.4
-    for query_id, _, vec_id, score in found.collect():
-        assert score == pytest.approx(math.dist(vectors[query_id], vectors[vec_id]), rel=1e-12)
-
-
-def test_descent_finds_true_neighbours_and_a_narrow_beam_follows_them(spark, monkeypatch):
-    monkeypatch.setattr(neighbour_search, "_QUERIES_IN_A_LANE", 20)
+@pytest.fixture(scope="module")
+def clusters(spark):
+    """Points in six far-off clusters, a graph of the first 3000 in three blocks, and the other rows."""
     rng = np.random.default_rng(7)
     points = (1000 + 30 * rng.normal(size=(6, 8))[np.arange(3050) % 6] + rng.normal(size=(3050, 8))).astype(np.float32)
     table = embeddings(spark, enumerate(points.tolist()))
-    indexed, unseen = table.where("vec_id < 3000"), table.where("vec_id >= 3000")
-    graph = build_graph(indexed, degree=12)
-    links = dict(graph.nodes.select("node", "links").collect())
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(neighbour_graph, "BLOCK_NUMBERS", 8000)
+        return points, build_graph(table.where("vec_id < 3000"), degree=12), table.where("vec_id >= 3000")
+
+
+def test_recall_and_scores_on_the_sample_embeddings(spark, large_data_dir):
+    vectors = dict(spark.read.parquet(f"{large_data_dir}/embeddings.parquet").select("vec_id", "embedding").collect())
+    exact = {(row[0], row[2]) for row in brute_force(vectors, [vec_id for vec_id in vectors if vec_id % 100 == 0])}
+    found = queries.nearest_neighbours(spark, large_data_dir).collect()
+    recall = len(exact & {(row.query_id, row.vec_id) for row in found}) / len(exact)
+    assert recall >= 0.95 and found[0].sample_recall == recall
+    for row in found:
+        assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]), rel=1e-12)
+
+
+def test_descent_settles_on_true_neighbours_that_mostly_share_a_block(clusters):
+    points, graph, _ = clusters
+    nodes = unpack(graph.blocks.toArrow(), "nodes", graph.layout.node)
+    links = dict(zip(nodes["first_id"], nodes["first_id"][nodes["links"]], strict=True))
     true = {node: np.argsort(np.linalg.norm(points[:3000] - points[node], axis=1))[1:6] for node in range(300)}
     assert len(links) == 3000 and max(map(len, links.values())) <= 2 * 12 + 2
     assert np.mean([np.isin(nearest, links[node]) for node, nearest in true.items()]) > 0.9
-    assert measure_recall(search_graph(graph, unseen, beam=20), search_exactly(indexed, unseen)) >= 0.95
+    assert min(graph.changed_shares[:-1]) > 0.02 >= graph.changed_shares[-1]
+    assert graph.layout.n_blocks == 3 and np.mean(nodes["links"] // 1000 == np.arange(3000)[:, None] // 1000) > 0.7
+
+
+def test_a_narrow_beam_visits_no_node_twice_in_any_lane_or_copy_of_a_block(clusters, monkeypatch):
+    monkeypatch.setattr(neighbour_search, "_BEAM_PLACES_IN_A_LANE", 400)
+    monkeypatch.setattr(neighbour_search, "_CALL_BYTES_IN_A_TASK", 7000)
+    (_, graph, unseen), visits, keep = clusters, [], BlockStore.keep
+
+    def recorded(store, mail):
+        stored = keep(store, mail)
+        for calls, slots in batched(sorted(of_kind(stored, CALLS, VISITS).collect()), 2):
+            made = np.frombuffer(calls.records, Walking(graph.layout, 8, 20, 11)._call)
+            pairs = zip(made["walker"].repeat(made["n_visits"]), np.frombuffer(slots.records, "<u2"), strict=True)
+            visits.extend((calls.sender, calls.block, *pair) for pair in pairs)
+        return stored
+
+    monkeypatch.setattr(BlockStore, "keep", recorded)
+    exact = search_exactly(graph, unseen)
+    assert measure_recall(search_graph(graph, unseen, beam=20), exact) >= 0.95
+    assert measure_recall(exact.where("rank <= 4"), exact) == 0.4
+    assert 50 * 20 < len(set(visits)) == len(visits) < 50 * 500
+
+
+def test_the_beam_widens_until_the_sample_reaches_the_recall(spark):
+    points = np.random.default_rng(8).normal(size=(300, 40)).astype(np.float32)
+    table = embeddings(spark, enumerate(points.tolist()))
+    search = search_with_recall(build_graph(table, degree=2, settled_share=1), table.where("vec_id < 12"), beam=11)
+    *narrow, widest = search.recall_by_beam.values()
+    exact = {(row[0], row[2]) for row in brute_force(dict(enumerate(points.tolist())), range(12))}
+    assert max(narrow) < 0.95 <= widest == len(exact & {row[::2] for row in search.neighbours.collect()}) / 120
+
 
+def test_stored_blocks_are_joined_without_a_shuffle_and_replace_one_another(spark):
+    def note(block, _):
+        return [post(block, "note", np.zeros(1, np.uint8))]
 
-def test_a_quiet_step_moves_only_the_nodes_that_it_visits(spark):
-    nodes = spark.range(1000).selectExpr("id AS node", "array(float(id)) AS vector", "array(id) AS links")
-    graph = NeighbourGraph(nodes, n_nodes=1000, n_blocks=4, max_results=10)
-    walks = small_table(spark, [(0, [1, 2]), (0, [2, 3]), (1, [2])], "lane int, pending array<bigint>")
-    copies = neighbour_search._copies_for_lanes(graph, walks, n_lanes=2, n_visits=5)
-    assert sorted(copies.select("lane", "node").collect()) == [(0, 1), (0, 2), (0, 3), (1, 2)]
+    store = BlockStore("successive", 3)
+    blocks = store.keep(store.pack(spark.range(3).selectExpr("id AS block"), note))
+    assert plan_of(deliver(blocks, blocks, note)).count("Exchange") == 1 and blocks.count() == 3
+    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob("daybook/successive-*"))) == 1
+    assert spark.catalog.listTables() == []
 
 
 def test_unusable_vectors_copies_ties_and_repeated_rows(spark):
@@ -71,7 +114,8 @@ def test_unusable_vectors_copies_ties_and_repeated_rows(spark):
     asked = table.where("vec_id < 101 OR vec_id = 399")
     graph = build_graph(table)
     expected = list(brute_force(usable | {3: [1.0, 0.0]}, [-4, 0, 1, 2, 3, 100, 399]))
-    assert graph.n_nodes == 6 and in_order(search_graph(graph, asked)) == expected
+    assert graph.layout.n_nodes == 6 and in_order(search_graph(graph, asked)) == expected
+    assert in_order(search_exactly(graph, asked)) == expected
     with pytest.raises(ValueError, match="k must"):
         search_graph(graph, asked, k=11)
 
