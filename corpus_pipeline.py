@@ -1,9 +1,15 @@
 """From raw documents to packed training sequences: filter by quality and language, deduplicate, pack.
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the tables
-from which the models learn. All but the last return documents.
+from which the models learn. All but the last return documents. Every stage reads its texts whole, so a
+task's memory grows with the longest, and calls ``use_small_batches`` on the session.
+
+``python corpus_pipeline.py --input tables/ --output out/`` writes the token sequences themselves.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,31 +18,51 @@ from daybook.llm.frames import stage, unwrap
 from daybook.llm.language import UNDETERMINED, identify_languages
 from daybook.llm.near_duplicates import drop_near_duplicates
 from daybook.llm.quality_model import KEEP_SCORE, score_quality
+from daybook.llm.text import use_small_batches
+from daybook.runtime import build_session
+from daybook.sources.tables import write_table
 
 # A document stays if one known language accounts for at least this much of it.
 MAIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the quality classifier accepts. A null text is scored as an empty one."""
+    """The documents that the quality classifier accepts, with all their columns.
+
+    A null text is scored as an empty one. Repeated rows stay or go together, and no documents give none.
+    """
+    use_small_batches(spark)
     scored = score_quality(_wrapped(docs), queries.quality_model(spark, sf_dir))
     return unwrap(scored.where(F.col("quality_score") >= KEEP_SCORE), "row", {})
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with a main language. Null texts and those without a letter have none."""
+    """The documents with a main language, with all their columns.
+
+    Null texts and those without a letter have none. Repeated rows stay or go together, and no documents give none.
+    """
+    use_small_batches(spark)
     identified = identify_languages(_wrapped(docs), queries.language_model(spark, sf_dir))
     known = (F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= MAIN_LANGUAGE_SCORE)
     return unwrap(identified.where(known), "row", {})
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id. Wordless texts are in no group."""
+    """Of each group of near copies, the document with the smallest id, with all its columns.
+
+    Null ids and null or wordless texts are in no group. Repeated rows stay or go together, and no documents give none.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences. A null text is an empty document."""
+    """Where each piece of each document lies in the training sequences; columns other than ``doc_id`` are dropped.
+
+    A null text is an empty document, a long one has several pieces, and a repeated row is packed again. No
+    documents give no pieces.
+    """
+    use_small_batches(spark)
     return queries.packing_plan(docs)
 
 
@@ -50,8 +76,26 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table, storing each one's result in the shared folder."""
+    return _through(STAGES, spark, sf_dir)
+
+
+def training_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The sequences that ``run`` plans, with their ``token_ids`` and their pieces' ``doc_ids`` and ``offsets``."""
+    return queries.token_sequences(_through(STAGES[:-1], spark, sf_dir))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Filter, deduplicate and pack a corpus, and write the table ``sequences``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="folder with the documents and labels tables")
+    parser.add_argument("--output", required=True, help="folder in which the sequences are written")
+    options = parser.parse_args(arguments)
+    write_table(training_sequences(build_session(), options.input), options.output, "sequences")
+
+
+def _through(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = queries.read_documents(spark, sf_dir)
-    for name, apply in STAGES:
+    for name, apply in stages:
         docs = stage(apply(spark, docs, sf_dir), name)
     return docs
 
@@ -59,3 +103,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row, so that a score cannot replace a column of the same name."""
     return docs.select(F.struct("*").alias("row"), "text")
+
+
+if __name__ == "__main__":
+    main()
