@@ -1,13 +1,19 @@
 """The corpus pipeline, stage by stage, and every query on empty tables."""
 
+import hashlib
+import re
+import zlib
+
 import pytest
 
 import corpus_pipeline
 from daybook.llm import queries
 from daybook.llm.__main__ import QUERIES, main
 from daybook.llm.frames import stage
+from daybook.llm.text import with_text_columns
 from daybook.sources.tables import small_table
-from tests.llm.support import ODD_TEXTS, TABLES, write_corpus
+from tests.llm.support import ODD_TEXTS, TABLES, documents, write_corpus
+from tests.support import setting
 
 JUNK, NO_LETTERS, COPY, NEAR_COPY = range(10**6, 10**6 + 4)
 
@@ -55,3 +61,63 @@ def test_the_command_line_stores_a_result(spark, small_data_dir, folder):
     main(["token_round_trips", "--input", small_data_dir, "--output", folder])
     stored = spark.read.parquet(f"{folder}/token_round_trips")
     assert ids_of(stored) == ids_of(queries.read_documents(spark, small_data_dir))
+
+
+def test_the_command_line_writes_the_sequences_that_the_pipeline_plans(spark, small_data_dir, folder):
+    corpus_pipeline.main(["--input", small_data_dir, "--output", folder])
+    sequences = dict(spark.read.parquet(f"{folder}/sequences").select("sequence_id", "token_ids").collect())
+    pieces = corpus_pipeline.run(spark, small_data_dir).collect()
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
+def test_an_operator_leaves_the_session_alone(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    with setting(spark, key, "1000"):
+        spark.conf.unset(key)
+        with_text_columns(documents(spark, ["a"]), lambda texts: [texts], "copy string")
+        assert spark.conf.get(key, None) is None
+
+
+@pytest.fixture(scope="module")
+def long_corpus(spark, small_data_dir, tmp_path_factory):
+    """The labelled sample documents, and as ``COPY`` a clean one repeated to 10 MB. Gives the folder and that text."""
+    docs, labels = (spark.read.parquet(f"{small_data_dir}/{name}.parquet") for name in ("documents", "labels"))
+    labelled = docs.join(labels, "doc_id").orderBy("doc_id").collect()
+    clean = next(row.text for row in labelled if row.quality and not row.toxic and row.n_chars > 1000)
+    text = "\n".join([clean] * (10**7 // len(clean) + 1))
+    tables = {"documents": [*labelled, (COPY, text)], "labels": labels.collect(), "benchmark": [(0, clean)]}
+    return write_corpus(tmp_path_factory.mktemp("long"), **tables, pages=[(COPY, "u", text)]), text
+
+
+@pytest.mark.parametrize(
+    ("query", "holds"),
+    [
+        (queries.archived_pages, lambda row, text: row.payload_digest == hashlib.sha1(text.encode()).hexdigest()),
+        (queries.quality_scores, lambda row, _: row.predicted == 1),
+        (queries.near_duplicates, lambda row, _: not row.kept),
+        (queries.document_languages, lambda row, _: row.score > 0.9),
+        (queries.token_round_trips, lambda row, text: row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()),
+        (queries.quality_rule_verdicts, lambda row, text: row.n_words == row.n_repeat_words == len(text.split())),
+        (queries.toxicity_scores, lambda row, _: row.predicted == 0),
+        (queries.document_shards, lambda row, text: row.text_crc32 == zlib.crc32(text.encode())),
+        (queries.importance_ranks, lambda row, text: row.n_features == len(re.findall(r"[^\W_]+", text))),
+        (queries.token_alignments, lambda row, _: row.n_links == row.n_a + row.n_b - row.n_groups > 10**6),
+    ],
+    ids=lambda value: value.__name__.strip("<>"),
+)
+def test_every_query_takes_a_text_of_ten_megabytes(spark, long_corpus, query, holds):
+    data_dir, text = long_corpus
+    (row,) = (row for row in query(spark, data_dir).collect() if row[0] == COPY)
+    assert holds(row, text)
+
+
+@pytest.mark.parametrize(("name", "apply"), corpus_pipeline.STAGES)
+def test_every_stage_takes_a_text_of_ten_megabytes(spark, long_corpus, name, apply):
+    data_dir, text = long_corpus
+    result = apply(spark, queries.read_documents(spark, data_dir).where(f"doc_id = {COPY}"), data_dir).collect()
+    if name == corpus_pipeline.STAGES[-1][0]:
+        assert sum(piece.length for piece in result) > len(text.split())
+    else:
+        assert [row.text == text for row in result] == [True]
