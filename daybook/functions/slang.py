@@ -63,7 +63,7 @@ _WORDS = {
     # When, how and how much. These may stand between a habit and its amount, as may any adverb in -ly.
     CIRCUMSTANCE: (
         "today, tonight, yesterday, last, this, all, morning, afternoon, evening, night, day, overnight, breakfast, "
-        "lunch, dinner, later, again, also, already, so far, maybe, was, were, intake, count, use, usage, session, "
+        "lunch, dinner, later, again, also, already, so, far, maybe, was, were, intake, count, use, usage, session, "
         "hard, easy, fast, slow, outside, outdoors, indoors, home, treadmill, trail, marathon, intervals, "
         "วันนี้, เมื่อคืน, เช้า, บ่าย, เย็น, รวม, ทั้งหมด, แล้ว"
     ),
@@ -75,7 +75,7 @@ _WORDS = {
     DEGREE: "well, much, enough, long, properly, ค่อย, พอ, เยอะ",
     ONLY: "only, just, except, แค่",
     WISH: "goal, target, aim, want, hope, will, should, going to, gonna, need to, อยาก, เป้า, เป้าหมาย, ควร, ทำไม",
-    FUTURE: "tomorrow, plan, next week, พรุ่งนี้, ตั้งใจจะ, ว่าจะ, สัปดาห์หน้า",
+    FUTURE: "tomorrow, plan, พรุ่งนี้, ตั้งใจจะ, ว่าจะ",
     ACHIEVED: "hit, reached, met, beat, smashed, achieved, ครบ, ตาม, ทะลุ",
     ASKING: "how, why, what, is, are, am i, do i, did i, can i, was that, was it, does",
     QUESTION_END: "?, from now on, ไหม, มั้ย, หรือเปล่า, ให้ได้",

@@ -57,7 +57,7 @@ _GRAMMAR = (
     (r"(A_*+[KU]?)W|W(?=A)", "$1_"),
     (r"W([_t]*+)[#n](?=[uH]?[KUT]_*+[#n])", "x$1x"),
     # A comma ends a wish that heads no list of habits with amounts, or that is an aside in a report.
-    (r"([WF](?:(?<=[wz]_.)|(?![WF_t]{0,9}+,))(?!(?=[^,;/]{0,30}?[KUT])[^,;/]{0,30}?[#nas])[^,;/]{0,30}+),", "$1;"),
+    (r"([WF](?:(?<=[wz]__?.)|(?![WF_t]{0,9}+,))(?!(?=[^,;/]{0,30}?[KUT])[^,;/]{0,30}?[#nas])[^,;/]{0,30}+),", "$1;"),
     (r"((?:\G|(?<=[;/]))[^;/WF#ns]*+[#ns][^;/WF]*+W(?![_t]*+,)[^,;/F]*+),", "$1;"),
     # Any other runs to a "but" or the end of its sentence, and so does a question from its question word.
     (r"[WF]|Q(?=[^;/?]{0,99}+\?)|\G(?!^)(?<!\?)[^;/b]", "x"),

@@ -221,7 +221,7 @@ def test_a_verb_does_not_reach_across_its_object(spark):
     )
     minutes = ("ran slowly for 30 min", "ran in the park for 30 min", "30 min run felt good", "ran this morning 30 min")
     cases = {**dict.fromkeys(texts, {}), **dict.fromkeys(minutes, {"exercise_min": 30})}
-    assert_means(spark, cases | dict.fromkeys(("water so far 2 l", "water intake 2 l"), {"water_ml": 2000}))
+    assert_means(spark, cases | dict.fromkeys(("water so\u3000far 2 l", "water intake 2 l"), {"water_ml": 2000}))
 
 
 def test_a_span_of_clock_time_is_a_duration(spark):
@@ -250,6 +250,7 @@ def test_a_wish_ends_at_a_new_statement(spark):
             "alcohol_units": 2,
             "sleep_hours": 7,
         },
+        "we argued over the plan for tomorrow, water 2 l": {"water_ml": 2000},
         "should sleep more, coffee 4 cups": {"coffee_cups": 4},
         "want to sleep 8 h but slept 6 h": {"sleep_hours": 6},
         "goal sleep 8 h, only slept 6 h": {"sleep_hours": 6},
