@@ -75,6 +75,13 @@ def test_a_large_table_is_pruned_by_person_within_a_period(spark, folder):
     assert found.count() == len(found.inputFiles()) == 1 and len(written.inputFiles()) == 3 * 4
 
 
+def test_days_at_the_ends_of_the_calendar_are_found_again(spark, folder):
+    days = UpsertTable(spark, folder, DAYS_DDL, USER_DAY, time="date")
+    typed = ("1678-01-01", "1969-12-31", "1970-01-01", "2261-12-31")
+    written = days.write(daily.logged_days(note_log(spark, *(note(1, 0, "a", note_date=text) for text in typed))), 0)
+    assert [days.lookup(written.where(f"year(date) >= {year}")).count() for year in (1678, 1969, 2262)] == [4, 3, 0]
+
+
 def test_one_shuffle_serves_both_the_merge_and_its_write(spark, folder, monkeypatch, capsys):
     writer = type(spark.range(1).write)
     monkeypatch.setattr(writer, "parquet", lambda self, _: self._df.explain())
