@@ -195,33 +195,37 @@ def _merge_in_windows(pieces: list[bytes], vocabulary: Vocabulary) -> pa.Array:
     overlapping windows can be joined at any token that they have in common. If they have none, as in a run of
     one letter, the second window is merged again from further and further back in the first.
     """
-    windows = (piece[at : at + _WINDOW_BYTES] for piece in pieces for at in range(0, len(piece), _WINDOW_STRIDE))
-    merged, sizes = {}, pc.binary_length(vocabulary.tokens).fill_null(0).to_numpy()
-    for rows in chunks(pa.array(list(dict.fromkeys(windows)), pa.large_binary())):
-        merged.update(zip(rows.to_pylist(), _merge(rows, vocabulary).to_pylist(), strict=True))
-
-    def extend(ids: list[int], bounds: list[int], start: int, window: bytes) -> bool:
-        """Join the tokens of a window to those before, if that can be done."""
-        if window not in merged:
-            merged[window] = _merge(pa.array([window], pa.large_binary()), vocabulary)[0].as_py()
-        more_ids = np.frombuffer(merged[window], TOKEN_ID)
-        more_bounds = list(accumulate(sizes[more_ids].tolist(), initial=start))
-        for place, span in enumerate(pairwise(more_bounds)):
-            joint = bisect_left(bounds, span[0])
-            if not start or tuple(bounds[joint : joint + 2]) == span:
-                ids[joint:], bounds[joint:] = more_ids[place:].tolist(), more_bounds[place:]
-                return True
-        return False
-
-    def encoded(piece: bytes) -> bytes:
-        ids, bounds = [], [0]
-        for start in range(0, len(piece), _WINDOW_STRIDE):
-            end, n_back = start + _WINDOW_BYTES, 4
-            while bounds[-1] < len(piece) and not extend(ids, bounds, start, piece[start:end]):
-                start, n_back = bounds[max(len(ids) - n_back, 0)], 2 * n_back
-        return np.array(ids, TOKEN_ID).tobytes()
-
-    return pa.array(map(encoded, pieces), pa.large_binary())
+    wanted = {piece[at : at + _WINDOW_BYTES] for piece in pieces for at in range(0, len(piece), _WINDOW_STRIDE)}
+    merged, encoded, sizes = {}, dict.fromkeys(pieces), pc.binary_length(vocabulary.tokens).fill_null(0).to_numpy()
+    while wanted:
+        for rows in chunks(pa.array(list(wanted), pa.large_binary())):
+            merged.update(zip(rows.to_pylist(), _merge(rows, vocabulary).to_pylist(), strict=True))
+        wanted = set()
+        encoded = {piece: ids or _join_windows(piece, merged, sizes, wanted) for piece, ids in encoded.items()}
+    return pa.array(map(encoded.get, pieces), pa.large_binary())
+
+
+def _join_windows(piece: bytes, merged: Mapping[bytes, bytes], sizes: np.ndarray, wanted: set[bytes]) -> bytes | None:
+    """The packed ids of a piece; or None, after adding to ``wanted`` the windows that have to be merged first.
+
+    Past a missing window it carries on as if the piece began there, so that one matrix can serve many of them.
+    """
+    ids, bounds = [], [0]
+    for first in range(0, len(piece), _WINDOW_STRIDE):
+        start, end, n_back = first, min(first + _WINDOW_BYTES, len(piece)), 4
+        while bounds[-1] < end:
+            if piece[start:end] not in merged:
+                wanted.add(piece[start:end])
+                ids, bounds, start = [], [first], first
+            more_ids = np.frombuffer(merged[piece[start:end]], TOKEN_ID)
+            more_bounds = list(accumulate(sizes[more_ids].tolist(), initial=start))
+            for place, span in enumerate(pairwise(more_bounds)):
+                joint = bisect_left(bounds, span[0])
+                if start == bounds[0] or tuple(bounds[joint : joint + 2]) == span:
+                    ids[joint:], bounds[joint:] = more_ids[place:].tolist(), more_bounds[place:]
+                    break
+            start, n_back = bounds[max(len(ids) - n_back, 0)], 2 * n_back
+    return None if bounds[0] else np.array(ids, TOKEN_ID).tobytes()
 
 
 def _decode(packed: pa.Array, vocabulary: Vocabulary) -> pa.Array:

@@ -40,6 +40,7 @@ def test_odd_texts(spark, vocabulary):
     runs = [unit * length for unit in ("a", " ", "ab", "=", "é", "\n") for length in (*range(1, 35), 1023, 1024, 3001)]
     characters = [chr(point) for point in (*range(0x370), *range(0x2000, 0x2070), *range(0x1F600, 0x1F620))]
     noise = ["".join(rng.choices(characters, k=200)) for _ in range(200)]
+    runs.append("".join(rng.choice("-=_*.#") * rng.randint(1, 300) for _ in range(40)))
     assert_round_trip(spark, vocabulary, [*ODD_TEXTS, *runs, *noise, "".join(rng.choices("etaoin", k=200_000))])
 
 
