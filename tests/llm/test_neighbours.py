@@ -3,6 +3,7 @@
 import math
 from itertools import batched
 from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -12,7 +13,6 @@ from daybook.llm.blocks import BlockStore, deliver, of_kind, post, unpack
 from daybook.llm.neighbour_graph import build_graph
 from daybook.llm.neighbour_search import measure_recall, search_exactly, search_graph, search_with_recall
 from daybook.llm.walking import CALLS, VISITS, Walking
-from daybook.runtime import shared_folder
 from daybook.sources.tables import small_table
 from tests.llm.support import TABLES, plan_of
 
@@ -99,9 +99,10 @@ def test_stored_blocks_are_joined_without_a_shuffle_and_replace_one_another(spar
         return [post(block, "note", np.zeros(1, np.uint8))]
 
     store = BlockStore("successive", 3)
-    blocks = store.keep(store.pack(spark.range(3).selectExpr("id AS block"), note))
+    first = store.pack(spark.range(3).selectExpr("id AS block"), note)
+    superseded, blocks = first.inputFiles()[0], store.keep(first)
     assert plan_of(deliver(blocks, blocks, note)).count("Exchange") == 1 and blocks.count() == 3
-    assert len(list(Path(shared_folder(spark).removeprefix("file:")).glob("daybook/successive-*"))) == 1
+    assert [Path(urlparse(file).path).exists() for file in (superseded, blocks.inputFiles()[0])] == [False, True]
     assert spark.catalog.listTables() == []
 
 
