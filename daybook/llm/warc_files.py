@@ -65,11 +65,11 @@ def plan_ranges(spark: SparkSession, files: FileSystem, path: str, range_bytes:
 def _cut(archives: DataFrame, files: FileSystem, range_bytes: int, n_tasks: int) -> DataFrame:
     """Ranges that begin where a reader from the start of the archive would begin a record.
 
-    Each range is surveyed from its first byte. That may lie inside a record, and a record may hold an archive
-    of its own, so a range whose first find lies before the end of an earlier one is surveyed again from there.
+    Each range is probed from its first byte. That may lie inside a record, and a record may hold an archive
+    of its own, so a range whose first find lies before the end of an earlier one is probed again from there.
     """
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = batch.to_pylist()
             for row in rows:
@@ -88,9 +88,9 @@ def _cut(archives: DataFrame, files: FileSystem, range_bytes: int, n_tasks: int)
     true_entry = F.expr(f"greatest(start, max(found_to) {over(['archive'], BEFORE, 'start')})")
     is_settled = F.expr("true_entry BETWEEN entry AND coalesce(found_from, true_entry)")
     while not doubtful.isEmpty():
-        surveyed = stage(settled.union(doubtful.repartition(n_tasks).mapInArrow(survey, ddl)), "archive-ranges")
-        judged = surveyed.withColumn("true_entry", true_entry)
+        probed = stage(settled.union(doubtful.repartition(n_tasks).mapInArrow(probe, ddl)), "archive-ranges")
+        judged = probed.withColumn("true_entry", true_entry)
         settled = judged.where(is_settled).drop("true_entry")
         doubtful = judged.where(~is_settled).withColumn("entry", F.col("true_entry")).drop("true_entry")
-    cuts = surveyed.selectExpr("archive", "size", "if(start = 0, 0, found_from) AS start").dropna()
+    cuts = probed.selectExpr("archive", "size", "if(start = 0, 0, found_from) AS start").dropna()
     return cuts.selectExpr("*", f"coalesce(lead(start) {over(['archive'], order='start')}, size) AS stop")
