@@ -12,17 +12,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from daybook.llm.frames import look_up, stage
+from daybook.llm.frames import WorkingTables, look_up
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two id columns: ``node`` and ``root``, the smallest id that it can reach.
 
-    Roots themselves have no row. Null ids, loops and repeated links make no difference.
+    Roots themselves have no row. Null ids, loops and repeated links make no difference. The result is a stored
+    table, and the only one left however many passes it took.
     """
-    edges = stage(_join_parents(stage(links.toDF("node", "root").dropna(), "links")), "edges")
+    tables = WorkingTables()
+    edges = tables.supersede(_join_parents(tables.stage(links.toDF("node", "root").dropna(), "links")), "edges")
     while not _is_stars(edges):
-        edges = stage(_join_parents(_skip_to_grandparents(edges)), "edges")
+        edges = tables.supersede(_join_parents(_skip_to_grandparents(edges)), "edges")
     return edges
 
 

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from daybook.runtime import work_folder
+from daybook.runtime import Scratch, work_folder
 
 # One bit of a long for each salt.
 SALTS = 64
@@ -18,9 +18,32 @@ def stage(rows: DataFrame, label: str, compression: str | None = None) -> DataFr
 
     Unlike a checkpoint, the table can be read column by column and has its true size in later plans.
     """
-    path = work_folder(rows.sparkSession, label)
-    rows.write.parquet(path, compression=compression)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _stored(rows, work_folder(rows.sparkSession, label), compression)
+
+
+class WorkingTables:
+    """Staged tables that are given up once the result made from them is stored."""
+
+    def __init__(self) -> None:
+        self._held: list[Scratch] = []
+
+    def stage(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store ``rows`` beside the tables already held."""
+        self._held.append(Scratch(rows.sparkSession, label))
+        return _stored(rows, self._held[-1].path)
+
+    def supersede(self, rows: DataFrame, label: str) -> DataFrame:
+        """Store ``rows``, which may be made from the tables held, and then give those up."""
+        scratch = Scratch(rows.sparkSession, label)
+        stored = _stored(rows, scratch.path)
+        self.release()
+        self._held.append(scratch)
+        return stored
+
+    def release(self) -> None:
+        """Give up every table held. Nothing may read them afterwards."""
+        while self._held:
+            self._held.pop().release()
 
 
 def broadcast_if_few(rows: DataFrame, n_rows: int) -> DataFrame:
@@ -62,3 +85,8 @@ def unwrap(rows: DataFrame, struct: str, added: Mapping[str, Column]) -> DataFra
     """The fields of ``struct``, in which an operator kept the caller's row, then ``added``, which win a clash."""
     kept = {name: F.col(struct)[name] for name in rows.schema[struct].dataType.names if name.lower() not in added}
     return rows.select(*(column.alias(name) for name, column in {**kept, **added}.items()))
+
+
+def _stored(rows: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(path, compression=compression)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from daybook.llm.components import connected_components
-from daybook.llm.frames import broadcast_if_few, join_salted, salts_of, spare_name, stage
+from daybook.llm.frames import WorkingTables, broadcast_if_few, join_salted, salts_of, spare_name, stage
 from daybook.llm.minhash import MinHash
 from daybook.llm.mixed_buckets import links_across_groups
 from daybook.llm.text import whole_text, with_text_columns
@@ -60,17 +60,20 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 
 def _link(distinct: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The connected components of the representatives."""
-    led = stage(_pairs_with_leaders(distinct, minhash), "leader-pairs")
+    """The connected components of the representatives. The copies of the candidates are given up at the end."""
+    tables = WorkingTables()
+    led = tables.stage(_pairs_with_leaders(distinct, minhash), "leader-pairs")
     # Whoever shares a bucket is in one of these pairs, so no other text or signature is needed again.
     sharing = led.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id")).distinct()
-    sketches = stage(distinct.join(sharing, "doc_id", "left_semi"), "candidate-sketches")
+    sketches = tables.stage(distinct.join(sharing, "doc_id", "left_semi"), "candidate-sketches")
     ids = broadcast_if_few(sketches.select("doc_id"), sketches.count())
-    texts = stage(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
+    texts = tables.stage(texts.join(ids, "doc_id", "left_semi"), "candidate-texts")
 
     survivors = prune(led, sketches, minhash)
     roots = connected_components(confirm(survivors, texts.selectExpr("*", "doc_id AS node"), minhash))
-    return connected_components(roots.union(links_across_groups(sketches, roots, texts, minhash)))
+    components = connected_components(roots.union(links_across_groups(sketches, roots, texts, minhash)))
+    tables.release()
+    return components
 
 
 def _pairs_with_leaders(sketches: DataFrame, minhash: MinHash) -> DataFrame:

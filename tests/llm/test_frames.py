@@ -1,9 +1,11 @@
-"""The joins that spread a hot key."""
+"""The joins that spread a hot key, and the tables that an operator stores for a while."""
 
 from pyspark.sql import functions as F
 
 from daybook.llm import frames
-from tests.llm.support import plan_of
+from daybook.llm.components import connected_components
+from daybook.llm.near_duplicates import near_duplicate_groups
+from tests.llm.support import by_id, documents, plan_of, prose
 from tests.support import setting
 
 
@@ -27,3 +29,16 @@ def test_only_few_rows_are_broadcast(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
         plans = [plan_of(spark.range(99).join(frames.broadcast_if_few(ids, n_rows), "id")) for n_rows in (10, 10**9)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]
+
+
+def test_a_long_chain_of_links_leaves_one_table(spark, staged_labels):
+    links = spark.range(40).selectExpr("id", "id + 1").repartition(8)
+    components = connected_components(links)
+    assert staged_labels() == ["edges"] and by_id(components, "root", "node") == [0] * 40
+
+
+def test_no_copy_of_the_texts_outlives_the_search_for_near_duplicates(spark, staged_labels):
+    docs = documents(spark, [prose(1, 200), prose(1, 201), prose(2, 200)])
+    groups = near_duplicate_groups(docs)
+    assert "sketches" in staged_labels() and "candidate-texts" not in staged_labels()
+    assert by_id(groups, "component_id") == [0, 0, 2]
