@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from daybook.functions.sql import ALL_ROWS, BEFORE, over
-from daybook.llm.frames import broadcast_if_few, look_up, stage, unwrap, with_summary
+from daybook.functions.sql import ALL_ROWS, BEFORE, exprs, over
+from daybook.llm.frames import WorkingTables, broadcast_if_few, look_up, stage, unwrap, with_summary
 from daybook.operators.ranking import count_below
 
 # The least share of a shard that a point of each heavy class weighs, heaviest class first.
 HEAVY_SHARES = (1 / 2, 1 / 8, 1 / 32)
+FILE_BYTES = 256 << 20
 
 _LIGHT = len(HEAVY_SHARES)
 _LEFT_SHARE = "((leaves >> 1) / leaves)"
@@ -83,9 +84,23 @@ def assign_shards(
     return unwrap(rows.join(slots, "row_id"), "row", {name: F.col(name) for name in ("size", "shard", "slot")})
 
 
-def write_shards(sharded: DataFrame, folder: str) -> None:
-    """Write a Parquet file per shard, in slot order, into a folder that does not exist yet."""
-    sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+def write_shards(sharded: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write the result of ``assign_shards`` as Parquet, a sub-folder per shard, into a folder that does not exist yet.
+
+    Each shard is cut into equal runs of slots, enough to bring their mean ``size`` down to ``file_bytes``. A run
+    is one task and one file, so a shard may be of any size. Read in the order of their names, a shard's files
+    give its rows in slot order. No rows give no files.
+    """
+    if file_bytes < 1:
+        raise ValueError("file_bytes must be at least 1")
+    tables = WorkingTables()
+    totals = tables.stage(sharded.groupBy("shard").agg(*exprs("count(*) AS n_rows", "sum(size) AS n_bytes")), "shards")
+    last_shard, most_bytes = totals.agg(F.max("shard"), F.max("n_bytes")).first()
+    n_shards, n_runs = (last_shard or 0) + 1, -(-(most_bytes or 1) // file_bytes)
+    rows = sharded.select(F.struct("*").alias("row"), "shard", "slot").join(broadcast_if_few(totals, n_shards), "shard")
+    runs = rows.repartitionById(n_shards * n_runs, F.expr(f"int(shard * {n_runs} + slot * {n_runs} div n_rows)"))
+    unwrap(runs, "row", {}).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    tables.release()
 
 
 def _coordinate(docs: DataFrame, name: str) -> Column:
@@ -107,7 +122,8 @@ def _grow_tree(points: DataFrame, ordered: dict[str, bool], n_shards: int) -> Da
         (F.max(axis) - F.min(axis) if is_ordered else F.approx_count_distinct(axis) - 1.0).alias(axis)
         for axis, is_ordered in ordered.items()
     ]
-    nodes = stage(points.withColumns({"shard": F.lit(0), "leaves": F.lit(n_shards)}), "tree-root")
+    tables = WorkingTables()
+    nodes = tables.stage(points.withColumns({"shard": F.lit(0), "leaves": F.lit(n_shards)}), "tree-root")
     whole = nodes.agg(*extents, F.collect_set("weight_class").alias("classes")).first()
     heavy_classes = sorted(set(whole.classes) - {_LIGHT})
     widths = F.array(*(F.coalesce(F.col(axis) / (whole[axis] or 1.0), F.lit(0.0)) for axis in ordered))
@@ -120,7 +136,7 @@ def _grow_tree(points: DataFrame, ordered: dict[str, bool], n_shards: int) -> Da
         light = lined_up.where(f"weight_class = {_LIGHT}").withColumn("n_equal", F.col("weight"))
         light = count_below(light, "shard", "along")
         if heavy_classes:
-            heavy = stage(_cut_heavy(lined_up.where(f"weight_class < {_LIGHT}"), heavy_classes), "heavy-points")
+            heavy = tables.stage(_cut_heavy(lined_up.where(f"weight_class < {_LIGHT}"), heavy_classes), "heavy-points")
             surpluses = broadcast_if_few(heavy.groupBy("shard").agg(F.expr(f"{_SURPLUS} AS surplus")), 2**level)
             filling = light.join(surpluses, "shard", "left").withColumn("goes_left", F.expr(_GOES_LEFT))
             sided = heavy.unionByName(filling.select(heavy.columns))
@@ -130,7 +146,7 @@ def _grow_tree(points: DataFrame, ordered: dict[str, bool], n_shards: int) -> Da
             "shard": F.expr("if(goes_left, shard, shard + (leaves >> 1))"),
             "leaves": F.expr("if(goes_left, leaves >> 1, leaves - (leaves >> 1))"),
         }
-        nodes = stage(sided.withColumns(halves).select(nodes.columns), "tree-level")
+        nodes = tables.supersede(sided.withColumns(halves).select(nodes.columns), "tree-level")
     return nodes.select("point", "shard")
 
 

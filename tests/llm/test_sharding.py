@@ -6,6 +6,7 @@ import zlib
 from itertools import accumulate
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,27 @@ def test_odd_rows_and_clashing_columns_are_all_written(spark, folder):
     assert_gapless(found)
 
 
+def test_a_large_shard_is_written_by_many_tasks_as_files_in_slot_order(spark, folder):
+    rows = spark.range(3000).selectExpr("int(id % 3) AS shard", "id div 3 AS slot", "10L AS size", "'mine' AS n_rows")
+    write_shards(rows.repartition(5), folder, file_bytes=900)
+    for shard in range(3):
+        files = [pq.ParquetFile(path).read() for path in sorted(Path(folder).glob(f"shard={shard}/*.parquet"))]
+        assert len(files) == 12 and max(map(len, files)) * 10 <= 900
+        assert [slot for file in files for slot in file["slot"].to_pylist()] == list(range(1000))
+        assert {value for file in files for value in file["n_rows"].to_pylist()} == {"mine"}
+
+
+def test_no_documents_give_no_files(spark, folder):
+    write_shards(assign_shards(documents(spark, []), ["doc_id"], n_shards=2), folder)
+    assert not list(Path(folder).rglob("*.parquet"))
+
+
+def test_only_the_last_level_of_the_tree_stays_stored(spark, staged_labels):
+    docs = documents(spark, [f"text {n}" for n in range(40)])
+    assert assign_shards(docs, ["doc_id"], n_shards=4).count() == 40
+    assert [label for label in staged_labels() if not label.startswith("shard-")] == ["tree-level"]
+
+
 @pytest.mark.parametrize("sizes", [{}, {"n_shards": 0}, {"n_shards": 2, "target_bytes": 9}])
 def test_exactly_one_positive_size_is_needed(spark, sizes):
     with pytest.raises(ValueError, match="either"):
