@@ -2,7 +2,6 @@
 
 import random
 import re
-from collections import Counter
 
 import duckdb
 import pyarrow as pa
@@ -78,7 +77,7 @@ def assert_adds_columns_to_any_rows(spark, operator, added):
     plain = documents(spark, ["the same words", "the same words", None], [1, 1, None])
     foreign = ["'mine' AS spare_0", "'mine' AS words", "'mine' AS content", "'mine' AS `odd.name`"]
     result = operator(plain.selectExpr("*", *foreign, *(f"'stale' AS {name}" for name in added)))
-    found, expected = (Counter(rows.select("doc_id", *added).collect()) for rows in (result, operator(plain)))
+    found, expected = (sorted(rows.select("doc_id", *added).collect(), key=repr) for rows in (result, operator(plain)))
     assert found == expected
     assert result.select("spare_0", "words", "content", "`odd.name`").collect() == [("mine",) * 4] * 3
     assert operator(documents(spark, [])).collect() == []
