@@ -28,6 +28,9 @@ PERIOD_DAYS = 28
 _REWRITE_SHARE = 0.25
 _SALTS = 16
 
+# A broadcast key takes about 130 bytes of every executor's memory, and cannot spill.
+_MOST_BROADCAST_KEYS = 500_000
+
 # A delta replaces all parts of its buckets but the first, and a snapshot replaces all.
 _KINDS = ("batch", "delta", "snapshot")
 
@@ -203,18 +206,22 @@ class UpsertTable(AppendTable):
         """The current rows whose ``found_by`` keys, or further ``keys``, are in ``wanted``, which is read twice.
 
         Only the buckets of those keys are opened, and their ranges reach the Parquet scan. Where one
-        key finds many rows, the join is salted so that they do not meet in one task.
+        key finds many rows, the join is salted so that they do not meet in one task. Many keys are
+        joined by sorting: Spark's size estimate overlooks exploded rows, so it would broadcast them all.
         """
         keys = list(keys or self._found_by)
         wanted = wanted.select(*(F.col(key).cast(self.schema[key].dataType) for key in keys))
         extent = exprs(f"collect_set({self._bucket()})", *(f"array(min({key}), max({key}))" for key in keys))
-        buckets, *ranges = wanted.agg(*extent).first() if self._folders(before) else [()]
+        n_wanted, buckets, *ranges = wanted.agg(F.count("*"), *extent).first() if self._folders(before) else (0, ())
         versions = super()._current(self._folders(before, set(buckets)).values())
         for key, ends in zip(keys, ranges, strict=False):
             versions = versions.where(F.col(key).between(*ends))
         if keys != self.keys:
             versions = versions.withColumn("salt", F.pmod(F.hash(*self.keys), F.lit(_SALTS)))
             wanted = wanted.distinct().selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+            n_wanted *= _SALTS
+        if n_wanted > _MOST_BROADCAST_KEYS:
+            wanted = wanted.hint("merge")
         found = versions.join(wanted, wanted.columns, "left_semi").select(self.schema.names)
         return self._visible(self._newest(found))
 

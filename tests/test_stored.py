@@ -94,6 +94,17 @@ def test_a_lookup_reads_a_small_share_of_a_large_table(spark, folder, capsys):
     assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,7)" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(("found_by", "n_wanted"), [(["id"], 40_000), (["id", "version"], 600_000)])
+def test_a_lookup_broadcasts_only_a_bounded_number_of_keys(spark, folder, capsys, found_by, n_wanted):
+    table = UpsertTable(spark, folder, DDL, ["id", "version"], found_by=found_by)
+    table.write(rows(spark, (1, 0, "first"), (n_wanted, 0, "last"), (n_wanted + 1, 0, "beyond")), 0)
+    for count, expected in ((3, [(1, "first")]), (n_wanted, [(1, "first"), (n_wanted, "last")])):
+        found = table.lookup(spark.range(1).selectExpr(f"explode(sequence(1, {count} + id)) AS id", "0 AS version"))
+        assert content(found) == expected
+        found.explain()
+        assert ("Broadcast" in capsys.readouterr().out) == (count == 3)
+
+
 def test_compaction_merges_small_changes_and_leaves_the_rest_alone(spark, folder):
     table = large_table(spark, folder)
     base = folders_of(table.read())
