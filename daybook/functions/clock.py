@@ -11,6 +11,8 @@ _PART_OF_DAY = r" ?(?:[ap]\.m\.?|[ap]m(?![a-z])|o'?clock|น\.|ทุ่ม|โ
 _FROM, _AT = "(?:from|between|ตั้งแต่) ?", "(?:at|around|ตอน) ?"
 _UNTIL = " ?(?:[-–~]|to|until|till?|(?:จน)?ถึง) ?"
 _WAKING = r"[,.]? ?(?:and |then )?(?:(?:woke(?: up)?|got up|up)(?: at| around)?|ตื่น(?:นอน)?(?:ตอน)?) ?"
+# Whatever links the two times of a span holds one of these.
+SPAN_CUES = ("-", "–", "~", "to", "til", "ถึง", "woke", "up", "ตื่น", "between")
 # What tells which half of the day is meant.
 _UNAMBIGUOUS = "[apn]|ตี|บ่าย|ทุ่ม|เช้า|เย็น|เที่ยง|^0|^1[3-9]|^2[0-4]"
 

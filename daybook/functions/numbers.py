@@ -21,12 +21,18 @@ _THAI_FACTORS = {"สิบ": 10, "ร้อย": 100, "พัน": 1000, "ห
 
 # A comma before three digits groups thousands; between one or two digits it is a decimal point.
 _DIGITS = r"(?:[0-9]{1,2},[0-9]{1,2}(?![0-9])|(?:[0-9]{1,3}(?:,[0-9]{3})++(?![0-9])|[0-9]++)(?:\.[0-9]+)?)"
-_SMALL = rf"(?:{any_of(_ENGLISH_TENS)}(?:[ -]?{any_of(_ENGLISH_ONES[:9])})?|{any_of(_ENGLISH_ONES)})(?![a-z])"
+# The lookaheads spare other words the trial of every number word.
+_SMALL = (
+    f"(?=[{''.join(sorted({word[0] for word in _ENGLISH_ONES + _ENGLISH_TENS}))}]"
+    f"[{''.join(sorted({word[1] for word in _ENGLISH_ONES + _ENGLISH_TENS}))}])"
+    f"(?:{any_of(_ENGLISH_TENS)}(?:[ -]?{any_of(_ENGLISH_ONES[:9])})?|{any_of(_ENGLISH_ONES)})(?![a-z])"
+)
+_THAI_AHEAD = "(?=[0-9.,]*+ ?[พ-หเแ])"
 _FACTOR = "(?:k| ?hundred| ?thousand)(?![a-z])"
 _ENGLISH = f"(?:{_DIGITS}|{_SMALL}|a(?= hundred| thousand))(?:{_FACTOR}(?: (?:and )?{_SMALL}(?:{_FACTOR})?){{0,2}})?"
 _THAI_PLACE = f"(?:{_DIGITS} ?|ยี่|{any_of(_THAI_ONES)})?{any_of(_THAI_FACTORS)}"
 
-THAI_NUMBER = f"(?:(?:{_THAI_PLACE}){{1,4}}(?:เอ็ด|{any_of(_THAI_ONES)})?|{any_of(_THAI_ONES)})"
+THAI_NUMBER = f"{_THAI_AHEAD}(?:(?:{_THAI_PLACE}){{1,4}}(?:เอ็ด|{any_of(_THAI_ONES)})?|{any_of(_THAI_ONES)})"
 NUMBER = f"(?:{THAI_NUMBER}|{_ENGLISH})"
 
 

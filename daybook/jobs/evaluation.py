@@ -1,11 +1,10 @@
 """Compares the kinds of extraction on the same notes, by evidence that does not come from the text."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from daybook.columns import FEATURES, METRICS, USER_DAY
-from daybook.functions.sql import exprs, quote
+from daybook.functions.sql import exprs, one_row_each, quote
+from daybook.functions.text import THAI_MARKS
 from daybook.functions.vocabulary import BUILT_IN, Vocabulary
 from daybook.jobs.note_log import quarantine
 from daybook.models import dataset, linear
@@ -26,15 +25,12 @@ def compare_extractors(
     Per extractor, that counts the values found, the reports that differ from the strict ones, and the
     days whose written steps are close to the device's, and gives the test R² of the linear wellbeing
     model, which is null if a scored day has a feature that overflowed. Each note counts once. The
-    extractor is one more key, so all three go through the same shuffles and the same least-squares pass.
+    extractor is one more key, so all three go through the same scan, shuffles and least-squares pass.
     """
-    extractors = (STRICT, Extractor("markless"), Extractor("tolerant", tolerant_vocabulary))
+    markless = Extractor("markless", BUILT_IN.without_marked_keywords())
+    extractors = (STRICT, markless, Extractor("tolerant", tolerant_vocabulary))
     quarantine(notes, output)
-    parsed = (
-        each.parse(notes).selectExpr(f"{quote(each.kind)} AS extractor", "note_id", *USER_DAY, *METRICS, SCORE)
-        for each in extractors
-    )
-    rated = daily.rollup_with_ratings(reduce(DataFrame.union, parsed).distinct(), _DIARY)
+    rated = daily.rollup_with_ratings(_parse_with_each(notes, *extractors).distinct(), _DIARY)
     featured = daily.add_features(rated, _DIARY).selectExpr(*_DIARY, "date", *FEATURES, SCORE, dataset.split_name())
     days = write_table(featured, output, "daily_features")
     reports = write_table(insights.weekly_reports(days, _DIARY), output, "reports")
@@ -47,6 +43,17 @@ def compare_extractors(
     return write_table(small_table(notes.sparkSession, rows, ddl), output, "comparison")
 
 
+def _parse_with_each(notes: DataFrame, strict: Extractor, markless: Extractor, tolerant: Extractor) -> DataFrame:
+    """One row per note and extractor, from one scan. A note without Thai marks reads the same when they are lost."""
+    names = {each.kind: {name: f"{each.kind}_{name}" for name in METRICS} for each in (strict, tolerant)}
+    for each in (tolerant, strict):
+        notes = each.parse(notes).withColumnsRenamed(names[each.kind])
+    marked = notes.selectExpr("* EXCEPT (note)", f"if(note RLIKE {quote(f'[{THAI_MARKS}]')}, note, NULL) AS note")
+    names[markless.kind] = {name: f"if(note IS NULL, {usual}, {name})" for name, usual in names[strict.kind].items()}
+    records = ({"extractor": quote(kind), **metrics} for kind, metrics in names.items())
+    return markless.parse(marked).selectExpr("note_id", *USER_DAY, SCORE, one_row_each(records))
+
+
 def _counts(days: DataFrame, reports: DataFrame, readings: DataFrame) -> DataFrame:
     strict = reports.where(f"extractor = {quote(STRICT.kind)}").selectExpr("user_id", "report AS strict_report")
     changed = "count_if(report <> strict_report) AS n_reports_changed"

@@ -5,52 +5,64 @@ questions and negations. Each number then goes to the nearby habit that its unit
 strict extraction, this accepts slang, typos, ranges, spelled numbers, spans of clock time and either
 word order. It skips impossible amounts and numbers that count something else, and adds up several
 mentions of one habit. It all happens inside the note's row.
+
+Spark interprets lambdas and copies each value that they return. A token therefore names its metric and
+its unit by number, and a step that few notes need runs only after a cheap check.
 """
 
 import json
 import re
 import zlib
 from collections.abc import Iterable, Mapping
-from itertools import groupby
+from itertools import batched, groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from daybook.columns import METRICS, PLAUSIBLE_MAXIMUM, SUMMED_IN_NOTE
 from daybook.functions import clock, numbers, slang
-from daybook.functions.matching import any_of
+from daybook.functions.matching import any_of, contains_any
 from daybook.functions.sql import let, quote
 from daybook.functions.text import ASCII_DIGITS, THAI_CHARACTER, THAI_DIGITS, lower_and_translate
-from daybook.functions.vocabulary import BUILT_IN, Vocabulary
+from daybook.functions.vocabulary import BUILT_IN, DECIMAL, Vocabulary
 from daybook.operators.notes import with_date
 
 _WIDE_DIGITS = "０１２３４５６７８９"
 
 # Thai vowels typed as two characters, a unit before its "one", a duration written like a time of day, and a
-# comma that turns to what has happened.
-_SPELLINGS = {
-    "ํ([่-๋]?)า": "$1ำ",
-    "เเ": "แ",
-    "(แก้ว|ถ้วย|ขวด|กระป๋อง|ชั่วโมง)(?:นึง|เดียว|หนึ่ง(?![ก-ไ]))": " 1$1",
-    "([0-9]):([0-5][0-9]) ?(?:h(?:ou)?rs?|h|ชม|ชั่วโมง)(?![a-z])": "$1h$2,",
-    ",(?= ?(?:i |only |just )*+(?:actual|today|so far|slept|ran |drank|ate |had |got |did|walked|วันนี้))": " but ",
-}
+# comma that turns to what has happened. Each has its regex, its replacement, and texts of which a match holds one.
+_SPELLINGS = (
+    ("ํ([่-๋]?)า", "$1ำ", ["ํ"]),
+    ("เเ", "แ", ["เเ"]),
+    ("(แก้ว|ถ้วย|ขวด|กระป๋อง|ชั่วโมง)(?:นึง|เดียว|หนึ่ง(?![ก-ไ]))", " 1$1", ["นึ", "เดียว"]),
+    ("([0-9]):([0-5][0-9]) ?(?:h(?:ou)?rs?|h|ชม|ชั่วโมง)(?![a-z])", "$1h$2,", [":"]),
+    (
+        ",(?= ?(?:i |only |just )*+(?:actual|today|so far|slept|ran |drank|ate |had |got |did|walked|วันนี้))",
+        " but ",
+        [","],
+    ),
+)
 
 _WORD = r"[a-z][\p{IsLatin}\p{No}]*"
 # Times of day, dates, marks out of ten and the like, and how long ago something was.
 _NO_AMOUNT = r"[0-9]++(?::[0-9]{2}|-[0-9]{2}-[0-9]{2}|/(?:5|100?)(?![0-9])|[0-9.]*+ ?[a-z]++ ago(?![a-z]))"
-_MEANING_DDL = "struct<kind string, metric string, worth map<string, double>, number double>"
+_MEANING_DDL = "struct<kind string, metric int, unit int, number double>"
+_METRIC_NO = {metric: number for number, metric in enumerate(METRICS)}
 
 # Rewrites of a note's shape, in order; ``functions.slang`` has the kinds, besides s (a span of clock time) and
 # y (unknown Thai). Each keeps the length, and \G carries one along a run of tokens. They add x and O (ignored),
 # k (denied), + (and a half) and m (minutes).
-_GRAMMAR = (
+_WORD_RULES = (
     # Before a plural, a verb names no habit and a number counts none. Nor does a verb reach across another object.
     (r"V(?=_*+z)|[#n](?=z)", "O"),
     (r"(V[_a]*+)w", "$1O"),
     (r"V", "K"),
     # The object of a preposition says where or when, and starts no new subject.
     (r"(p[_at]*+)[wyz]", "$1p"),
+)
+# Each of the next rules needs one of these kinds.
+_CLAUSE_KINDS = "[sWFb?N]"
+_CLAUSE_RULES = (
     # A span of clock time next to a stated duration only repeats it.
     (r"([#n][uH][_,]*+)sH(?!_*+[KT](?!_*+[#n]))|sH(?=[_,]*+[#n][uH](?!_*+[KT](?!_*+[#n])))", "$1__"),
     # A goal that was hit is no wish, and one with just an amount belongs to the habit before it.
@@ -68,6 +80,8 @@ _GRAMMAR = (
     (r"N(?=[_v]*+(?:d|[KU]++(?:[_v]*+d|,?o[_v]*+[#nah])))", "_"),
     # A negation runs along a list, up to a habit with an amount. A comma continues only a list that "or" ends.
     (r"(N[_vau~]*+|\G(?!^)(?:[|&][_a]*+|,(?=[KU_a,]*+\|)[|_a]*+)?(?!.[_v]*+[#n]))[KU]", "$1k"),
+)
+_NUMBER_RULES = (
     # A number word that runs into an unknown one is part of it, and an article counts only before a unit.
     (r"n(?=[wy])|a(?![uUH])", "_"),
     (r"(?<=[#n])h|(?<=[#na][uUH])h(?![uUH])", "+"),
@@ -85,6 +99,11 @@ _COUNTED_WITHOUT_UNIT = ("sleep_hours", "coffee_cups", "alcohol_units")
 _KEYWORD_REACH = 6
 _WIDEST_RANGE = 3
 
+# A number looks ahead at its unit, a keyword, and the two places where that keyword may have a number of its own.
+_PHRASE_REACH = 4
+
+_INITIALS_IN_RANGE = 7
+
 
 def tolerant_metrics(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
     """One row per distinct note with its date and the eight metrics. Only these numbers are shuffled."""
@@ -94,25 +113,43 @@ def tolerant_metrics(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> Dat
 def with_meant_metrics(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) -> DataFrame:
     """Add the metrics that each ``note`` means, with the defaults of strict extraction. Works on streams too."""
     text = lower_and_translate(F.coalesce("note", F.lit("")), f"{THAI_DIGITS}{_WIDE_DIGITS}’", f"{ASCII_DIGITS * 2}'")
-    for typed, meant in _SPELLINGS.items():
-        text = F.regexp_replace(text, typed, meant)
     meanings = slang.lexicon(vocabulary)
     units = _by_initial(sorted(word for word, meaning in meanings.items() if meaning.worth))
-    text = F.regexp_replace(text, clock.span_regex(units), f" {clock.MARKED_SPAN} h ")
-    shape = "array_join(tokens.kind, '')"
-    for pattern, replacement in _GRAMMAR:
-        shape = f"regexp_replace({shape}, {quote(pattern)}, {quote(replacement)})"
+    spans = (clock.span_regex(units), f" {clock.MARKED_SPAN} h ", clock.SPAN_CUES)
+    texts = notes.withColumn("text", text)
+    for typed, meant, cues in (*_SPELLINGS, spans):
+        respelled = f"if({contains_any('text', cues)}, {_rewritten('text', [(typed, meant)])}, text)"
+        texts = texts.withColumn("text", F.expr(respelled))
+    known, worths = _numbered(meanings)
+    remarked = let(f"transform(tokens, (token, i) -> {_as_marked()})", kinds="split(shape, '')")
+    # Only the grammar tells a verb from any other keyword.
+    marked = f"if(shape = replace(typed, 'V', 'K'), tokens, {remarked})"
+    is_term = f"NOT contains('~{_PAUSES}', get(merged, i).kind)"
     metrics = let(
         f"struct({', '.join(f'{_combined(metric)} AS {metric}' for metric in METRICS)})",
-        tokens=f"transform(regexp_extract_all(text, {quote(_token_regex(meanings))}, 0), word -> {_meaning(meanings)})",
-        kinds=f"split({shape}, '')",
-        marked=f"transform(tokens, (token, i) -> {_as_marked()})",
-        said=f"filter(marked, token -> NOT contains('{_SKIPPED}', token.kind))",
-        terms=f"filter(transform(said, (token, i) -> {_as_term()}), term -> term IS NOT NULL)",
-        readings=f"filter(transform(terms, (term, i) -> {_reading()}), reading -> reading IS NOT NULL)",
+        tokens=f"transform(regexp_extract_all(text, {quote(_token_regex(known))}, 0), word -> {_meaning(known)})",
+        typed="array_join(tokens.kind, '')",
+        shape=_after_grammar("typed"),
+        said=f"filter({marked}, token -> NOT contains('{_SKIPPED}', token.kind))",
+        merged=f"if({contains_any('shape', '~|')}, transform(said, (token, i) -> {_as_merged()}), said)",
+        terms=f"filter(merged, token -> NOT contains('~{_PAUSES}', token.kind))",
+        kinds_before=f"filter(array_prepend(merged.kind, '_'), (kind, i) -> {is_term})",
+        readings=f"filter(transform(terms, (term, i) -> {_reading(worths)}), reading -> reading IS NOT NULL)",
     )
     # As in strict extraction, the generator keeps a filter on a metric from repeating the work.
-    return notes.withColumn("text", text).selectExpr("* EXCEPT (text)", f"inline(array({metrics}))")
+    return texts.selectExpr("* EXCEPT (text)", f"inline(array({metrics}))")
+
+
+def _rewritten(text: str, rules: Iterable[tuple[str, str]]) -> str:
+    for pattern, replacement in rules:
+        text = f"regexp_replace({text}, {quote(pattern)}, {quote(replacement)})"
+    return text
+
+
+def _after_grammar(shape: str) -> str:
+    """SQL for a shape once all rules have been applied."""
+    clauses = f"if(worded RLIKE '{_CLAUSE_KINDS}', {_rewritten('worded', _CLAUSE_RULES)}, worded)"
+    return _rewritten(let(clauses, worded=_rewritten(shape, _WORD_RULES)), _NUMBER_RULES)
 
 
 def _token_regex(known: Iterable[str]) -> str:
@@ -127,31 +164,51 @@ def _token_regex(known: Iterable[str]) -> str:
 
 
 def _by_initial(phrases: Iterable[str]) -> str:
-    """A regex for any of the sorted phrases that tries only those with the right first character."""
+    """A regex for any of the sorted phrases that finds the right first character a range at a time."""
     groups = groupby(phrases, key=lambda phrase: phrase[0])
-    return f"(?:{'|'.join(re.escape(initial) + any_of(phrase[1:] for phrase in group) for initial, group in groups)})"
+    branches = [(re.escape(initial), any_of(phrase[1:] for phrase in group)) for initial, group in groups]
+    ranges = (
+        f"(?=[{some[0][0]}-{some[-1][0]}])(?:{'|'.join(map(''.join, some))})"
+        for some in batched(branches, _INITIALS_IN_RANGE)
+    )
+    return f"(?:{'|'.join(ranges)})"
 
 
-def _meaning(meanings: Mapping[str, slang.Meaning]) -> str:
-    """SQL for what ``word`` means. Spark searches a map key by key, so the lexicon is many small ones."""
-    shelves = [{} for _ in range(len(meanings) // 2)]
+def _numbered(meanings: Mapping[str, slang.Meaning]) -> tuple[dict[str, dict], str]:
+    """The token of each word, and SQL for the table of what each unit is worth in each metric."""
+    units, tokens = {}, {}
     for word, meaning in meanings.items():
-        shelves[zlib.crc32(word.encode()) % len(shelves)][word] = vars(meaning) | {"worth": meaning.worth or None}
+        unit = units.setdefault(tuple(meaning.worth.items()), len(units)) if meaning.worth else None
+        metric = _METRIC_NO.get(meaning.metric, len(METRICS)) if meaning.metric else None
+        tokens[word] = {"kind": meaning.kind, "metric": metric, "unit": unit, "number": meaning.number}
+    worths = [[dict(worth).get(metric) for metric in METRICS] for worth in units]
+    return tokens, _constant(worths, "array<array<double>>")
+
+
+def _meaning(known: Mapping[str, dict]) -> str:
+    """SQL for what ``word`` means. Spark searches a map key by key, so the lexicon is many small ones."""
+    shelves = [{} for _ in known]
+    for word, token in known.items():
+        shelves[zlib.crc32(word.encode()) % len(shelves)][word] = token
     lexicon = _constant(shelves, f"array<map<string, {_MEANING_DDL}>>")
     keywords = {
-        initial: [{"spelling": word, "metric": metric} for word, metric in group]
+        initial: [{"spelling": word, "metric": _METRIC_NO[metric]} for word, metric in group]
         for initial, group in groupby(sorted(slang.misspellable().items()), key=lambda item: item[0][0])
     }
     # People rarely miss the first letter.
-    alike = f"{_constant(keywords, 'map<string, array<struct<spelling string, metric string>>>')}[left(word, 1)]"
-    typo_of = f"get(filter({alike}, keyword -> levenshtein(word, keyword.spelling, 1) = 1), 0).metric"
+    alike = f"{_constant(keywords, 'map<string, array<struct<spelling string, metric int>>>')}[left(word, 1)]"
+    typos = f"filter({alike}, keyword -> levenshtein(word, keyword.spelling, 1) = 1)"
+    typo_of = f"if(word > '~', NULL, get({typos}, 0).metric)"
     unknown = """CASE WHEN meant IS NOT NULL THEN 'T' WHEN word > '~' THEN 'y' WHEN endswith(word, 'ly') THEN 't'
                       WHEN word RLIKE '..[^su]s$' THEN 'z' ELSE 'w' END"""
+    # In a lambda, RLIKE decodes its pattern for every word, which is slow for a long one.
     return f"""coalesce(
         {lexicon}[int(crc32(word) % {len(shelves)})][word],
-        CASE WHEN word RLIKE {quote(f"^{numbers.NUMBER}$")}
+        CASE WHEN word < ':' AND word RLIKE {quote(f"^{DECIMAL}$")} THEN {_token("'#'", number="word")}
+             WHEN regexp_extract(word, {quote(f"^{numbers.NUMBER}$")}, 0) <> ''
              THEN {_token("if(word RLIKE '^[0-9]', '#', 'n')", number=numbers.value_of("word"))}
-             WHEN word RLIKE {quote(f"^{clock.SPAN_TOKEN}")} THEN {_token("'s'", number=clock.hours_of("word"))}
+             WHEN word > '~' AND word RLIKE {quote(f"^{clock.SPAN_TOKEN}")}
+             THEN {_token("'s'", number=clock.hours_of("word"))}
              ELSE {let(_token(unknown, metric="meant"), meant=typo_of)} END)"""
 
 
@@ -160,29 +217,27 @@ def _as_marked() -> str:
     minutes = "get(kinds, i + 2) = 'm' AND get(tokens, i + 2).number < 60"
     more = f"""CASE WHEN '+' IN (get(kinds, i + 1), get(kinds, i + 2)) THEN 0.5D
                     WHEN {minutes} THEN get(tokens, i + 2).number / 60 ELSE 0D END"""
-    ignored, marked = _token("'x'"), _token("kinds[i]", "token.metric", "token.worth", f"token.number + {more}")
+    ignored, marked = _token("'x'"), _token("kinds[i]", "token.metric", "token.unit", f"token.number + {more}")
     return f"if(kinds[i] IN ('x', 'O'), {ignored}, {marked})"
 
 
-def _as_term() -> str:
-    """SQL for token ``i`` with whether it ``opens`` a phrase; null for pauses. A range becomes its middle."""
+def _as_merged() -> str:
+    """SQL for token ``i`` once the end of a range has become its middle, and its start a part of the dash."""
 
     def is_range(start: int, end: int) -> str:
         first, last = f"get(said, i + {start})", f"get(said, i + {end})"
-        same_units = " = ".join(f"string(get(said, i + {place + 1}).worth)" for place in (start, end))
+        same_units = " = ".join(f"get(said, i + {place + 1}).unit" for place in (start, end))
         return f"""(contains('~|', get(said, i + {end - 1}).kind) AND {same_units if end - start > 2 else "true"}
                     AND {first}.number < {last}.number AND {last}.number <= {_WIDEST_RANGE} * {first}.number)"""
 
     start = f"""CASE WHEN {is_range(-2, 0)} THEN said[i - 2].number
                      WHEN {is_range(-3, 0)} THEN said[i - 3].number ELSE token.number END"""
-    return f"""CASE WHEN contains('~{_PAUSES}', token.kind) THEN NULL
-                    WHEN token.number IS NOT NULL AND ({is_range(0, 2)} OR {is_range(0, 3)}) THEN NULL
-                    ELSE struct(token.kind AS kind, token.metric AS metric, token.worth AS worth,
-                                (token.number + {start}) / 2 AS number,
-                                contains('{_PAUSES}', get(said, i - 1).kind) IS TRUE AS opens) END"""
+    middle = _token("token.kind", "token.metric", "token.unit", f"(token.number + {start}) / 2")
+    return f"""CASE WHEN token.number IS NULL THEN token
+                    WHEN {is_range(0, 2)} OR {is_range(0, 3)} THEN {_token("'~'")} ELSE {middle} END"""
 
 
-def _reading() -> str:
+def _reading(worths: str) -> str:
     """SQL for the metric and amount that term ``i`` states, if any.
 
     A number may belong to a unit that names the habit (``8000 steps``), to the keyword behind it
@@ -190,66 +245,80 @@ def _reading() -> str:
     that its unit and size fit, preferring those that have no other number to go with. After a word of
     its own (``sleep 7 h, meeting 2 h``), it does not fall back on a keyword that is done with.
     """
-    is_ending = f"contains('{_ENDINGS}', other.kind)"
-    counted = ", ".join(map(quote, _COUNTED_WITHOUT_UNIT))
-    near_steps = "(distance = 1 OR distance = 2 AND contains(if(keyword.kind = 'U', 'wy', 'y'), get(back, 0).kind))"
-    needs_no_unit = f"""is_unanswered AND contains('uHf', get(phrase, 0).kind) IS NOT TRUE AND term.kind <> 'a'
-                        AND if(keyword.metric = 'steps', term.number >= {_FEWEST_STEPS} AND {near_steps},
-                               keyword.metric IN ({counted}) AND distance = 1)"""
-    in_same_phrase = "NOT term.opens AND NOT array_contains(slice(back, 1, distance - 1).opens, true)"
-    has_own_subject = f"""contains('wyz', get(back, 0).kind) AND NOT term.opens AND (
-        exists(slice(back, 1, distance - 1), other -> other.worth IS NOT NULL) OR NOT ({in_same_phrase}))"""
+
+    def is_ending(term: str) -> str:
+        return f"contains('{_ENDINGS}', {term}.kind)"
+
+    def opens(place: str) -> str:
+        return f"contains('{_PAUSES}', get(kinds_before, {place}))"
+
+    def following(place: int, field: str) -> str:
+        return f"if(n_following >= {place}, terms[i + {place}].{field}, NULL)"
+
+    def since_keyword(condition: str) -> str:
+        return f"(distance > 1 AND exists(sequence(i - distance + 1, i - 1), j -> {condition}))"
+
+    def worth_in(metric: str) -> str:
+        return f"get(worth, {metric})"
+
+    counted = ", ".join(str(_METRIC_NO[metric]) for metric in _COUNTED_WITHOUT_UNIT)
+    previous = "get(terms, i - 1).kind"
+    near_steps = f"(distance = 1 OR distance = 2 AND contains(if(keyword.kind = 'U', 'wy', 'y'), {previous}))"
+    is_unanswered = f"""NOT {since_keyword("terms[j].number IS NOT NULL")} AND NOT (keyword.unit IS NOT NULL
+        AND NOT {opens("i - distance")} AND get(terms, i - distance - 1).number IS NOT NULL)"""
+    needs_no_unit = f"""{is_unanswered} AND contains('uHf', {following(1, "kind")}) IS NOT TRUE AND term.kind <> 'a'
+        AND if(keyword.metric = {_METRIC_NO["steps"]}, term.number >= {_FEWEST_STEPS} AND {near_steps},
+               keyword.metric IN ({counted}) AND distance = 1)"""
+    in_same_phrase = f"NOT {opens('i')} AND NOT {since_keyword(opens('j'))}"
+    has_own_subject = f"""contains('wyz', {previous}) AND NOT {opens("i")}
+                          AND {since_keyword(f"terms[j].unit IS NOT NULL OR {opens('j')}")}"""
     worth_behind = f"""if(keyword.kind = 'k' OR ({has_own_subject}), NULL,
-                          coalesce(unit[keyword.metric], if({needs_no_unit}, 1D, NULL)))"""
+                          coalesce({worth_in("keyword.metric")}, if({needs_no_unit}, 1D, NULL)))"""
+    metrics_ahead = (following(place, "metric") for place in (1, 2))
+    named, ahead = (_amount(metric, f"term.number * {worth_in(metric)}") for metric in metrics_ahead)
+    behind = _amount("keyword.metric", "amount_behind")
+    forth = [f"i + {step + 1}" for step in range(_PHRASE_REACH)]
+    back = [f"get(terms, i - {step + 1})" for step in range(_KEYWORD_REACH)]
+    phrase_end = _first(f"{opens(place)} IS NOT FALSE OR {is_ending(f'terms[{place}]')}" for place in forth)
     bound = let(
-        f"""coalesce(if(get(phrase, 1).number IS NULL, named, NULL),
-                     if(is_unanswered AND {in_same_phrase}, behind, NULL),
-                     if(coalesce(get(phrase, 2).number, get(phrase, 3).number) IS NULL, ahead, NULL),
-                     named, behind, ahead)""",
-        forth="slice(terms, i + 2, 4)",
-        phrase=f"slice(forth, 1, {_first('forth', f'other.opens OR {is_ending}')} - 1)",
-        back=f"reverse(slice(terms, greatest(i - {_KEYWORD_REACH}, 0) + 1, least(i, {_KEYWORD_REACH})))",
-        distance=_first("back", f"other.metric IS NOT NULL OR {is_ending}"),
-        keyword="get(back, distance - 1)",
-        unit="get(forth, 0).worth",
-        is_unanswered="""NOT exists(slice(back, 1, distance - 1), other -> other.number IS NOT NULL) AND NOT
-            (keyword.worth IS NOT NULL AND NOT keyword.opens AND get(terms, i - distance - 1).number IS NOT NULL)""",
-        named=_amount("get(phrase, 0).metric", "unit[get(phrase, 0).metric]"),
-        behind=_amount("keyword.metric", worth_behind),
-        ahead=_amount("get(phrase, 1).metric", "unit[get(phrase, 1).metric]"),
+        f"""coalesce(if({following(2, "number")} IS NULL, {named}, NULL),
+                     if({in_same_phrase} AND {is_unanswered}, {behind}, NULL),
+                     if(coalesce({following(3, "number")}, {following(4, "number")}) IS NULL, {ahead}, NULL),
+                     {named}, {behind}, {ahead})""",
+        n_following=f"coalesce({phrase_end} - 1, {_PHRASE_REACH})",
+        distance=_first(f"{other}.metric IS NOT NULL OR {is_ending(other)}" for other in back),
+        keyword="get(terms, i - distance)",
+        worth=f"get({worths}, get(terms, i + 1).unit)",
+        amount_behind=f"term.number * {worth_behind}",
     )
     return f"""CASE WHEN term.kind = 'k' THEN struct(term.metric AS metric, 0D AS amount)
-                    WHEN term.metric = 'junk_food' THEN struct(term.metric AS metric, 1D AS amount)
+                    WHEN term.metric = {_METRIC_NO["junk_food"]} THEN struct(term.metric AS metric, 1D AS amount)
                     WHEN term.number IS NOT NULL THEN {bound} END"""
 
 
-def _first(terms: str, condition: str) -> str:
-    """SQL for the place, from 1, of the first ``other`` term that meets a condition, or else the one past the end."""
-    return f"int(array_position(array_append(transform({terms}, other -> {condition}), true), true))"
+def _first(conditions: Iterable[str]) -> str:
+    """SQL for the place, from 1, of the first condition that holds, or null. Later ones are not evaluated."""
+    return f"CASE {' '.join(f'WHEN {condition} THEN {place}' for place, condition in enumerate(conditions, 1))} END"
 
 
-def _amount(metric: str, worth: str) -> str:
-    """SQL for the metric with the term's number in its unit; null if the unit or the size does not fit."""
-    ceilings = ", ".join(f"{quote(name)}, {ceiling}D" for name, ceiling in PLAUSIBLE_MAXIMUM.items())
-    amount = f"term.number * {worth}"
-    fits = f"{amount} <= map({ceilings})[{metric}] AND ({metric} <> 'steps' OR {amount} >= {_FEWEST_STEPS})"
+def _amount(metric: str, amount: str) -> str:
+    """SQL for the metric with an amount of it; null if there is none or its size does not fit."""
+    ceilings = ", ".join(f"{PLAUSIBLE_MAXIMUM[name]}D" for name in METRICS)
+    fits = f"""{metric} IS NOT NULL AND {amount} <= get(array({ceilings}), {metric})
+               AND ({metric} <> {_METRIC_NO["steps"]} OR {amount} >= {_FEWEST_STEPS})"""
     return f"if({fits}, struct({metric} AS metric, {amount} AS amount), NULL)"
 
 
 def _combined(metric: str) -> str:
     """SQL for a metric from all the note's ``readings``."""
-    amounts = f"filter(readings, reading -> reading.metric = {quote(metric)}).amount"
-    if metric == "junk_food":
-        return f"int(coalesce(array_max({amounts}), 0))"
-    if metric == "steps":
-        return f"array_max({amounts})"
-    nothing = "0D" if metric in SUMMED_IN_NOTE else "double(NULL)"
-    return f"aggregate({amounts}, {nothing}, (total, amount) -> coalesce(total, 0) + amount)"
-
-
-def _token(kind: str, metric: str = "NULL", worth: str = "NULL", number: str = "NULL") -> str:
-    return f"""struct({kind} AS kind, string({metric}) AS metric,
-                      cast({worth} AS map<string, double>) AS worth, double({number}) AS number)"""
+    nothing = "0D" if metric in (*SUMMED_IN_NOTE, "junk_food") else "double(NULL)"
+    more = "greatest(total, found.amount)" if metric in ("steps", "junk_food") else "coalesce(total, 0) + found.amount"
+    total = f"aggregate(readings, {nothing}, (total, found) -> if(found.metric = {_METRIC_NO[metric]}, {more}, total))"
+    return f"int(coalesce({total}, 0))" if metric == "junk_food" else total
+
+
+def _token(kind: str, metric: str = "NULL", unit: str = "NULL", number: str = "NULL") -> str:
+    return f"struct({kind} AS kind, int({metric}) AS metric, int({unit}) AS unit, double({number}) AS number)"
 
 
 def _constant(value: object, ddl: str) -> str:

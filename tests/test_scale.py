@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from daybook import runtime
 from daybook.columns import METRICS
+from daybook.jobs import evaluation
 from daybook.jobs.corrections import ParsedNotes
 from daybook.models import intent
 from daybook.operators import daily, insights, uploads
 from daybook.operators.edits import edited_versions, first_versions
 from daybook.plans import days, notes, population, steps
 from daybook.plans import insights as insight_queries
-from daybook.sources.tables import read_notes, read_table, read_uploads
-from tests.support import edit, setting, table
+from daybook.sources.tables import read_notes, read_table, read_uploads, write_table
+from tests.support import edit, note, setting, table, write_tables
 
 
 @pytest.fixture
@@ -130,6 +131,29 @@ def test_tolerant_extraction_shuffles_only_numbers(spark, small_data_dir, plan_o
     assert not any(node in plan for node in ("- Sort ", "- Window ", "Python"))
 
 
+def test_compared_extractors_share_one_scan_of_the_notes(spark, tmp_path, folder, plan_of, monkeypatch):
+    # Made-up notes: with Thai marks, in Thai without any, in slang, and empty. Each is delivered twice.
+    texts = ("วิ่ง 30 นาที, coffee 2 cups", "นอน 7 h", "3 lattes", None)
+    data_dir = write_tables(tmp_path, {"diary_notes": [note(n, n, text) for n, text in enumerate(texts)] * 2})
+    plans = {}
+
+    def explain_and_write(rows, output, name):
+        plans[name] = plan_of(rows)
+        return write_table(rows, output, name)
+
+    monkeypatch.setattr(evaluation, "write_table", explain_and_write)
+    evaluation.compare_extractors(read_notes(spark, data_dir), table(spark, "wearable_readings", []), folder)
+    assert plans["daily_features"].count("FileScan") == 1
+    found = {"strict": [], "markless": [], "tolerant": []}
+    for row in spark.read.parquet(f"{folder}/daily_features").orderBy("date").collect():
+        found[row.extractor].append((row.exercise_min, row.coffee_cups, row.sleep_hours))
+    assert found == {
+        "strict": [(30, 2, 0), (0, 0, 7), (0, 0, 0), (0, 0, 0)],
+        "markless": [(0, 2, 0), (0, 0, 7), (0, 0, 0), (0, 0, 0)],
+        "tolerant": [(30, 2, 0), (0, 0, 7), (0, 3, 0), (0, 0, 0)],
+    }
+
+
 def test_only_reviewed_notes_are_searched_for_repeated_rows(spark, small_data_dir, plan_of):
     verdicts = runtime.checkpoint(intent.final_verdicts(read_table(spark, small_data_dir, "intent_reviews")))
     plan = plan_of(intent.training_notes(read_notes(spark, small_data_dir), verdicts))
