stream_weekly_insights: shuffle a batch's notes fewer times

Symptom: Keeping the weekly reports current shuffled 320 MB for 0.05 GB of notes and edits, three quarters of it in the second batch.
Evidence: That batch looked up its own notes twice by id (49 MB), then again by day with 16 salted copies of every day (4.9 million rows, 45 MB) and ranked them once more (51 MB); every changed outline was reshuffled to refill a few (12 MB).
Fix: Only what was stored before the batch is looked up. One window settles each note's winner and the day it left, the batch's own notes are rolled up in place, a large lookup sends only the salts in use, and only outlines that lack days are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1403 -> 1197 s, shuffle 3.63 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.65 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 487 -> 369 MB; at 6 GB of input CPU 5192 -> 4910 s, shuffle 21.43 -> 12.85 GB, spill 0.01 -> 0.00 GB, read 6.14 -> 9.97 GB, longest task 73 -> 80 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1461 -> 1267 s, shuffle 3.30 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.58 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 520 -> 369 MB.

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import FEATURES, FEATURES_DDL, METRICS, METRICS_DDL, USER, USER_DAY
-from daybook.functions.sql import ALL_ROWS, over
+from daybook.functions.sql import ALL_ROWS, SO_FAR, over
 from daybook.jobs.outlines import DiaryOutlines
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators import daily
@@ -62,10 +62,11 @@ class ParsedNotes:
         if batch == self.table.batches()[0]:
             filed = self.by_day.write(arrived.where("date IS NOT NULL AND NOT removed"), batch)
             return daily.rollup(filed).selectExpr("*", "false AS removed")
-        before, after = (self.table.lookup(arrived, end).where("date IS NOT NULL") for end in (batch, batch + 1))
-        left = before.join(after, self.by_day.keys, "left_anti").selectExpr("*", "true AS removed")
-        moved = self.by_day.write(after.selectExpr("*", "false AS removed").unionByName(left), batch)
-        days = daily.rollup(self.by_day.lookup(moved, before=batch + 1))
+        earlier = checkpoint(self.table.newest_versions(arrived, before=batch))
+        moved = self.by_day.write(self._moves(arrived, earlier, batch), batch)
+        # The batch's own notes are at hand, so only the other notes of its days are looked up.
+        others = self.by_day.lookup(moved, before=batch).join(earlier, self.by_day.keys, "left_anti")
+        days = daily.rollup(others.unionByName(moved.where("NOT removed").select(others.columns)))
         touched = moved.select(*USER_DAY).distinct()
         return touched.join(days, list(USER_DAY), "left").selectExpr("*", "n_notes IS NULL AS removed")
 
@@ -74,6 +75,16 @@ class ParsedNotes:
         self.table.compact_if_due()
         self.by_day.compact_if_due()
 
+    @staticmethod
+    def _moves(arrived: DataFrame, earlier: DataFrame, batch: int) -> DataFrame:
+        """Each note in its winning version, and its ``earlier`` one as ``removed`` if the note has left that day."""
+        newest_first = over(["note_id"], SO_FAR, ", ".join(f"{name} DESC" for name in (*PRECEDENCE, "batch_no")))
+        same_day = " AND ".join(f"first({name}) {newest_first} <=> {name}" for name in (*USER_DAY, "removed"))
+        versions = arrived.where("note_id IS NOT NULL").unionByName(earlier)
+        ranked = versions.selectExpr("*", f"row_number() {newest_first} = 1 AS wins", f"{same_day} AS stays")
+        moves = ranked.where(f"date IS NOT NULL AND NOT removed AND (wins OR batch_no < {batch:d} AND NOT stays)")
+        return moves.withColumn("removed", ~moves.wins)
+
 
 class FeatureStore:
     """The daily feature table, in ``daily_features``, refreshed only for the people whom edits touch.

@@ -45,18 +45,23 @@ class DiaryOutlines:
             )
         )
         old_codes = "flatten(transform(touched, day -> array(2 * unix_date(day), 2 * unix_date(day) + 1)))"
+        known = "filter(coalesce(newest, array()), day -> NOT array_contains(touched, day.date)) || new_rows"
         merged = changes.join(self.table.lookup(changed, before=batch), "user_id", "left").selectExpr(
             "user_id",
             f"sort_array(array_except(coalesce(calendar, array()), {old_codes}) || new_codes) AS calendar",
-            "filter(coalesce(newest, array()), day -> NOT array_contains(touched, day.date)) || new_rows AS known",
+            f"{_newest(known)} AS newest",
         )
         if not changed.where("removed").isEmpty():
-            merged = checkpoint(merged)
-            moved_up = self._stored_rows(merged, f"array_except({_last(_DATES, NEWEST_DAYS)}, known.date)", batch + 1)
+            missing = f"array_except({_last(_DATES, NEWEST_DAYS)}, newest.date) AS missing"
+            merged = checkpoint(merged.selectExpr("*", missing))
+            short = merged.where("size(missing) > 0")
+            moved_up = self._stored_rows(short, "missing", batch + 1)
             older = moved_up.groupBy("user_id").agg(F.expr(f"collect_list({row}) AS older"))
-            merged = merged.join(older, "user_id", "left").withColumn("known", F.expr("nvl(older, array()) || known"))
-        newest = f"{_last('sort_array(known)', NEWEST_DAYS)} AS newest"
-        stored = self.table.write(merged.selectExpr("*", newest, "size(calendar) = 0 AS removed"), batch)
+            refilled = short.join(older, "user_id", "left").withColumn(
+                "newest", F.expr(_newest("nvl(older, array()) || newest"))
+            )
+            merged = merged.where("size(missing) = 0").unionByName(refilled.drop("older"))
+        stored = self.table.write(merged.selectExpr("*", "size(calendar) = 0 AS removed"), batch)
         self.table.compact(_COMPACT_AFTER_BATCHES)
         return stored
 
@@ -92,6 +97,11 @@ class DiaryOutlines:
         return self._days.lookup(outlines.selectExpr("user_id", f"explode({dates}) AS date"), before)
 
 
+def _newest(rows: str) -> str:
+    """SQL for the ``NEWEST_DAYS`` of an array of rows, in date order."""
+    return _last(f"sort_array({rows})", NEWEST_DAYS)
+
+
 def _last(values: str, count: int | str) -> str:
     """SQL for the last ``count`` elements of an array, or all if it has fewer."""
     return f"reverse(slice(reverse({values}), 1, {count}))"

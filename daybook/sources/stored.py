@@ -209,6 +209,10 @@ class UpsertTable(AppendTable):
         key finds many rows, the join is salted so that they do not meet in one task. Many keys are
         joined by sorting: Spark's size estimate overlooks exploded rows, so it would broadcast them all.
         """
+        return self._visible(self.newest_versions(wanted, before, keys))
+
+    def newest_versions(self, wanted: DataFrame, before: int | None = None, keys: Keys = ()) -> DataFrame:
+        """What ``lookup`` finds, and the removals too, with their ``removed`` and ``batch_no``."""
         keys = list(keys or self._found_by)
         wanted = wanted.select(*(F.col(key).cast(self.schema[key].dataType) for key in keys))
         extent = exprs(f"collect_set({self._bucket()})", *(f"array(min({key}), max({key}))" for key in keys))
@@ -218,12 +222,11 @@ class UpsertTable(AppendTable):
             versions = versions.where(F.col(key).between(*ends))
         if keys != self.keys:
             versions = versions.withColumn("salt", F.pmod(F.hash(*self.keys), F.lit(_SALTS)))
-            wanted = wanted.distinct().selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
             n_wanted *= _SALTS
+            wanted = self._salted(wanted.distinct(), n_wanted, versions)
         if n_wanted > _MOST_BROADCAST_KEYS:
             wanted = wanted.hint("merge")
-        found = versions.join(wanted, wanted.columns, "left_semi").select(self.schema.names)
-        return self._visible(self._newest(found))
+        return self._newest(versions.join(wanted, wanted.columns, "left_semi").select(self.schema.names))
 
     def _bucket(self) -> str:
         hashed = f"hash({', '.join(key for key in self._found_by if key != self.time)})"
@@ -252,6 +255,15 @@ class UpsertTable(AppendTable):
         ranked = versions.selectExpr("*", f"row_number() {over(self.keys, order=newest_first)} AS recency")
         return ranked.where("recency = 1").drop("recency")
 
+    @staticmethod
+    def _salted(wanted: DataFrame, n_copies: int, versions: DataFrame) -> DataFrame:
+        """Each key with every salt or, if those copies would outnumber the ``versions``, with the salts in use."""
+        if n_copies <= _MOST_BROADCAST_KEYS or n_copies <= versions.count():
+            return wanted.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
+        in_use = versions.groupBy(wanted.columns).agg(F.collect_set("salt").alias("salts"))
+        found = in_use.join(wanted.hint("merge"), wanted.columns)
+        return found.selectExpr(*wanted.columns, "explode(salts) AS salt")
+
     @staticmethod
     def _stamped(rows: DataFrame, batch: int) -> DataFrame:
         removed = "removed" if "removed" in rows.columns else "false"

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import uuid
 from contextlib import contextmanager
 from unittest import mock
 
@@ -98,6 +99,20 @@ def setting(spark, key, value):
             spark.conf.set(key, before)
 
 
+def shuffled_rows(spark, run):
+    """How many rows the Spark jobs of a call write to shuffles."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    context.setJobGroup(group, "counted")
+    try:
+        run()
+    finally:
+        scheduler.clearJobGroup()
+    scheduler.listenerBus().waitUntilEmpty()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands in for the loss of the application in the middle of a job."""
 

@@ -1,17 +1,21 @@
 """How much of their history the incremental jobs read, and that reading less changes no result."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from daybook.columns import DAYS_DDL, USER_DAY
-from daybook.jobs.corrections import FeatureStore, NoteStore
+from daybook.jobs.corrections import FeatureStore, NoteStore, ParsedNotes
 from daybook.operators import daily, insights
+from daybook.operators.edits import edited_versions, first_versions
 from daybook.sources import stored
 from daybook.sources.stored import UpsertTable
 from daybook.streaming.diaries import DailyRollupStream, LatestFeatureStream, WeeklyReportStream
 from daybook.streaming.notifications import CoffeeAlerts
-from tests.support import assert_same_rows, edit, note, note_log, setting, table
+from tests.support import assert_same_rows, day, edit, note, note_log, setting, shuffled_rows, table
 
 N_PEOPLE, N_DAYS = 30, 400
 
@@ -113,3 +117,52 @@ def test_edits_and_deletions_at_any_depth_equal_a_rebuild(spark, folder):
         rebuilt = daily.daily_features(note_log(spark, *filter(None, notes.values())))
         assert_same_rows(store.read().collect(), daily.feature_table(rebuilt).collect())
         assert_same_rows(stream.result().collect(), insights.weekly_reports(rebuilt).collect())
+
+
+def test_a_large_batch_is_shuffled_only_a_few_times(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "_MOST_BROADCAST_KEYS", 100)
+    parsed, n_days = ParsedNotes(spark, folder), 50
+    parsed.merge(first_versions(daily_notes(spark, 0, n_days)), 0)
+    parsed.changed_days(0)
+    second_helping = daily_notes(spark, n_days - 1, n_days).withColumn("note_id", F.expr("note_id + 10000"))
+    parsed.merge(first_versions(second_helping), 1)
+    days = []
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        n_shuffled = shuffled_rows(spark, lambda: days.extend(parsed.changed_days(1).collect()))
+    assert Counter(row.coffee_cups for row in days) == {2: N_PEOPLE, 1: N_PEOPLE * (n_days - 1)}
+    assert n_shuffled < 8 * N_PEOPLE * n_days
+
+
+def test_a_crowded_day_is_still_split_in_a_large_lookup(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "_MOST_BROADCAST_KEYS", 100)
+    notes = UpsertTable(spark, folder, "day bigint, id bigint", ["day", "id"], found_by=["day"])
+    notes.write(spark.range(3000).selectExpr("if(id < 1000, 0, id) AS day", "id"), 0)
+    found = notes.lookup(spark.range(1500).selectExpr("id AS day"))
+    assert sorted(row.id for row in found.collect()) == list(range(1500))
+    assert re.search(r"SortMergeJoin \[day#\d+L, salt#", found._jdf.queryExecution().executedPlan().toString())
+
+
+def test_stale_repeated_and_incomplete_versions_change_only_their_days(spark, folder):
+    parsed = ParsedNotes(spark, folder)
+
+    def changed(batch, notes, edits):
+        versions = first_versions(note_log(spark, *notes)).union(edited_versions(table(spark, "note_edits", edits)))
+        parsed.merge(versions, batch)
+        return Counter(map(tuple, parsed.changed_days(batch).select(*USER_DAY, "coffee_cups", "removed").collect()))
+
+    first = [note(number, number, "coffee 1 cup") for number in range(6)] + [note(6, 0, "coffee 2 cups")]
+    changed(0, first, [edit(1, 7, 9, 7, "coffee 4 cups"), edit(2, 8, 9)])
+    notes = [first[0], first[0], note(7, 17, "beaten by its edit"), note(8, 18, "deleted before it arrived")]
+    notes += [note(9, 9, None), note(10, 10, "coffee 1 cup", user_id=None)]
+    edits = [
+        edit(3, 1, 9, 1, "coffee 5 cups", user_id=2),
+        edit(4, 2, 9, 2, "coffee 5 cups") | {"note_date": "soon"},
+        edit(5, 3, 9, 3, "coffee 5 cups") | {"is_deleted": None},
+        edit(6, 4, 9, 4, "coffee 5 cups") | {"edited_at": None},
+        edit(7, None, 9, 5, "coffee 5 cups"),
+    ]
+    kept = [(1, day(0), 3), (2, day(1), 5), (1, day(4), 5), (1, day(7), 4), (1, day(9), 0)]
+    emptied = [(1, day(1)), (1, day(2)), (1, day(3)), (None, day(10))]
+    expected = [(*row, False) for row in kept] + [(*row, None, True) for row in emptied]
+    assert changed(1, notes, edits) == Counter(expected)
+    assert changed(2, [], []) == {}
