monthly_model_retraining: copy days to months after the shuffle

Symptom: Retraining 18 monthly models shuffled 353 MB for 0.05 GB of notes.
Evidence: Each day was copied once per later month before being grouped, so 0.6 million days crossed the network as 4.6 million rows, twice (132 and 157 MB). The test days were shuffled twice as well (20 and 19 MB).
Fix: Days are shuffled once by person, rolled up once for each month that added to them, and only then copied to the months that saw them, in a number of tasks that grows with the copies. The test days take one shuffle by person too.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1416 -> 1088 s, shuffle 4.05 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.85 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 638 -> 117 MB; at 6 GB of input CPU 6600 -> 4330 s, shuffle 24.22 -> 2.82 GB, spill 3.24 -> 0.00 GB, read 3.10 -> 5.12 GB, longest task 79 -> 78 s, peak JVM execution memory of a task 1443 -> 336 MB; with hot keys, at 1 GB of input CPU 1279 -> 1070 s, shuffle 3.56 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.81 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 604 -> 104 MB.

@@ -1,6 +1,7 @@
 """Retrain the linear wellbeing model every month on what had arrived by then, and keep every version."""
 
 import datetime as dt
+import math
 from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 
@@ -8,13 +9,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from daybook.columns import FEATURES, METRICS, USER, USER_DAY
-from daybook.functions.sql import exprs
+from daybook.functions.sql import exprs, over
 from daybook.models import dataset, linear
 from daybook.models.dataset import SCORE
 from daybook.models.linear import LinearModel
 from daybook.operators import daily
 from daybook.operators.extractors import STRICT, Extractor
-from daybook.runtime import checkpoint
+from daybook.runtime import checkpoint, task_count
 from daybook.sources.stored import UpsertTable
 from daybook.sources.tables import small_table, write_table
 
@@ -23,6 +24,8 @@ FEWEST_TRAINING_DAYS = 100
 _VERSION_DDL = "month_start date, n_train bigint, is_final boolean, intercept double, coefficients array<double>"
 # Each month sees its own copy of the days, so a long backfill is done in several passes.
 _MONTHS_IN_A_PASS = 24
+# The copies are made after the shuffle, so adaptive execution cannot size the tasks that sort them.
+_COPIES_IN_A_TASK = 500_000
 _EPOCH = dt.date(1970, 1, 1)
 
 
@@ -44,7 +47,8 @@ class MonthlyModels:
         version before it would have made there. A month with too few training days has no model and no errors.
         """
         arrivals = checkpoint(self._arrivals(notes))
-        tests = checkpoint(_scored_days(arrivals).withColumn("month_start", F.trunc("date", "month")))
+        days = daily.rollup_with_ratings(arrivals.repartition(*USER))
+        tests = checkpoint(_scored_days(days).withColumn("month_start", F.trunc("date", "month")))
         months = sorted(row.month_start for row in tests.select("month_start").distinct().collect())
         stored = {row.month_start: row for row in self.versions.read().collect()}
         if due := [month for month in months if month not in stored or not stored[month].is_final]:
@@ -98,18 +102,36 @@ class MonthlyModels:
         )
 
 
-def _scored_days(arrivals: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
-    days = dataset.model_days(daily.rollup_with_ratings(arrivals, keys), keys)
+def _scored_days(rated: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
+    days = dataset.model_days(rated, keys)
     return days.where(f"{SCORE} IS NOT NULL AND {dataset.non_finite()} IS NULL").select(*keys, "date", *FEATURES, SCORE)
 
 
+def _days_known_before(arrivals: DataFrame, starts: Sequence[int], n_tasks: int) -> DataFrame:
+    """The logged days as they were known before each of the ``starts``, its ``month_no``, in one shuffle by person.
+
+    A day is rolled up once for each month that added to it, and only then copied to the months that saw it so.
+    """
+    from_here = over(USER_DAY, "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING", order="became_known")
+    states = (
+        arrivals.where(f"became_known < {max(starts)}")
+        .repartition(n_tasks, *USER)
+        .selectExpr("*", f"collect_list(became_known) {from_here} AS additions")
+        .selectExpr("*", "posexplode(additions) AS (place, since)")
+        .selectExpr("*", f"coalesce(get(additions, place + 1), {max(starts)}) AS until")
+    )
+    seen_by = f"filter(array({', '.join(map(str, starts))}), start -> start > since AND start <= until)"
+    days = daily.rollup_with_ratings(states, (*USER, "since", "until"))
+    return days.selectExpr("*", f"explode({seen_by}) AS month_no")
+
+
 def _fit(arrivals: DataFrame, months: Sequence[dt.date]) -> Iterator[tuple]:
     """The rows of ``_VERSION_DDL`` for some months."""
-    newest = arrivals.agg(F.max("last_received")).first()[0]
+    newest, n_arrivals = arrivals.agg(F.max("last_received"), F.count("*")).first()
     for some in batched(months, _MONTHS_IN_A_PASS):
         starts = [(month - _EPOCH).days for month in some]
-        seen_by = f"explode(filter(array({', '.join(map(str, starts))}), start -> start > became_known)) AS month_no"
-        training = _scored_days(arrivals.selectExpr("*", seen_by), (*USER, "month_no"))
+        n_tasks = max(task_count(arrivals.sparkSession), math.ceil(n_arrivals * len(starts) / _COPIES_IN_A_TASK))
+        training = _scored_days(_days_known_before(arrivals, starts, n_tasks), (*USER, "month_no"))
         summaries = linear.summarize(training, FEATURES, SCORE, part="month_no")
         for month, start in zip(some, starts, strict=True):
             n_train = summaries[start].n_rows if start in summaries else 0

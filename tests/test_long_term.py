@@ -7,14 +7,29 @@ from itertools import groupby, pairwise
 import numpy as np
 import pytest
 
-from daybook.columns import EVERYDAY_METRICS, FEATURES
+from daybook.columns import EVERYDAY_METRICS, FEATURES, USER_DAY
+from daybook.jobs import retraining
 from daybook.jobs.consolidation import consolidate
 from daybook.jobs.retraining import MonthlyModels
+from daybook.models import dataset, linear
 from daybook.models.numerics import cheapest_cuts
 from daybook.models.phases import habit_phases
+from daybook.operators import daily
 from daybook.plans import days_sql, models, models_sql
-from daybook.sources.tables import read_notes
-from tests.support import connect, day, edit, logged, moment, note, note_log, table, upload
+from daybook.sources.tables import read_notes, small_table
+from tests.support import (
+    assert_same_rows,
+    connect,
+    day,
+    edit,
+    logged,
+    moment,
+    note,
+    note_log,
+    shuffled_rows,
+    table,
+    upload,
+)
 from tests.test_models import COLUMNS, pseudo_inverse_fit
 
 
@@ -109,6 +124,45 @@ def test_each_month_is_fitted_once_on_what_had_arrived(spark, data_dir, folder):
     assert job.model_of(june).coefficients == pytest.approx(coefficients, abs=1e-6)
 
 
+def test_days_are_not_shuffled_once_per_later_month(spark, folder):
+    rows = [note(400 * user + n, n, "sleep 7 h", user, wellbeing=float(n % 9)) for user in range(5) for n in range(366)]
+    job, scores = MonthlyModels(spark, folder), []
+    n_shuffled = shuffled_rows(spark, lambda: scores.extend(job.retrain(note_log(spark, *rows)).collect()))
+    assert len(scores) == 12 and max(row.n_train for row in scores) == 5 * 335
+    assert n_shuffled < 4 * len(rows)
+
+
+def test_late_repeated_and_incomplete_notes_train_as_in_a_rebuild(spark, folder, monkeypatch):
+    rows = [note(n, 9 * n, f"workout 15 min sleep {n % 9} h", wellbeing=float(n)) for n in range(20)]
+    rows += [
+        rows[2],
+        note(30, 9, "workout 10 min", wellbeing=70.0, received_at=moment(40)),
+        note(31, 9, "sleep 12 h", received_at=moment(100)),
+        note(-1, 9, "coffee 2 cups", wellbeing=5.0, received_at=moment(130)),
+        note(32, 10, None, wellbeing=60.0, received_at=moment(70)),
+        note(33, 95, "written ahead", wellbeing=50.0, received_at=moment(0)),
+        note(34, 11, "never on time", wellbeing=40.0, received_at=moment(900)),
+        note(35, 12, "steps 4000", user_id=None, wellbeing=30.0),
+        note(36, 13, "steps 5000", wellbeing=20.0, received_at=None),
+        note(37, 14, "steps 6000", wellbeing=10.0, note_date=None),
+    ]
+    notes, trained, summarize = note_log(spark, *rows), [], linear.summarize
+
+    def recorded(training, *arguments, **options):
+        trained.extend(training.select("month_no", *USER_DAY, *COLUMNS, "wellbeing").collect())
+        return summarize(training, *arguments, **options)
+
+    monkeypatch.setattr(linear, "summarize", recorded)
+    monkeypatch.setattr(retraining, "_MONTHS_IN_A_PASS", 4)
+    months = [(row.month_start,) for row in MonthlyModels(spark, folder).retrain(notes).collect()]
+    known = notes.crossJoin(small_table(spark, months, "start date")).selectExpr("*", "unix_date(start) AS month_no")
+    known = known.where("note_date < string(start) AND (received_at < start) IS NOT FALSE")
+    keys = ("month_no", "user_id")
+    rebuilt = dataset.model_days(daily.rated_days(known, keys), keys).where("wellbeing IS NOT NULL")
+    assert len(months) == 6
+    assert_same_rows(trained, rebuilt.select("month_no", *USER_DAY, *COLUMNS, "wellbeing").collect())
+
+
 def test_consolidation_writes_sources_conflicts_and_quarantines(spark, folder):
     notes = note_log(
         spark,
