vocabulary_candidates: judge each number by the words around it

Symptom: Finding the words around unread numbers took 1080 CPU seconds a GB, several times what normalising the notes costs.
Evidence: The stage that scans the notes used 47 of about 49 JVM seconds. Timed step by step, over half went into rewriting each note once per pattern to mark the numbers that are read, and a quarter into two more word scans and the grouping.
Fix: A note is cut once at its numbers, and plain prefix, suffix and substring tests on the pieces tell which are read. Words are taken only beside unread numbers. Notes whose keywords and units overlap, as in "5 minscreen", still get the pattern scans.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 675 -> 422 s, shuffle 0.17 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 53 -> 29 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 3449 -> 1749 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 96 -> 51 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 586 -> 418 s, shuffle 0.16 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 44 -> 28 s, peak JVM execution memory of a task 80 -> 80 MB.

@@ -11,7 +11,7 @@ from daybook.columns import AMOUNT_METRICS, SUMMED_IN_DAY
 from daybook.functions import matching
 from daybook.functions.sql import exprs, one_row_each, over, quote
 from daybook.functions.text import WORD_CHARACTER, script_of
-from daybook.functions.vocabulary import ANY_GAP, BUILT_IN, DECIMAL, Vocabulary
+from daybook.functions.vocabulary import ANY_GAP, BUILT_IN, DECIMAL, Pattern, Vocabulary
 from daybook.limits import DEFAULT_LIMITS, Limits
 from daybook.operators.notes import with_text
 from daybook.runtime import checkpoint
@@ -61,14 +61,16 @@ def extraction_coverage(notes: DataFrame, vocabulary: Vocabulary = BUILT_IN) ->
 
 def vocabulary_candidates(notes: DataFrame) -> DataFrame:
     """The words on both sides of numbers that no built-in pattern reads, with how often they occur."""
-    around = quote(rf"(?<!{WORD_CHARACTER})({WORD_CHARACTER}*+) ?{DECIMAL}(?= ?({WORD_CHARACTER}*))")
-    before, after = (f"if(has_number, regexp_extract_all(text, {around}, {group}), NULL)" for group in (1, 2))
+    word = quote(f"^{WORD_CHARACTER}*")
     unread = (
-        _without_read_numbers(with_text(notes))
-        .selectExpr("*", "text RLIKE '[0-9]' AS has_number")
-        .selectExpr("note_id", "user_id", f"{before} AS word_before", f"{after} AS word_after")
-        .selectExpr("note_id", "user_id", "posexplode(arrays_zip(word_before, word_after)) AS (place, words)")
-        .selectExpr("note_id", "user_id", "place", "words.*")
+        _unread_numbers(with_text(notes))
+        .selectExpr(
+            "note_id",
+            "user_id",
+            "place",
+            f"reverse(regexp_extract(reverse(rtrim(lead_in)), {word}, 0)) AS word_before",
+            f"regexp_extract(follow_up, {word}, 0) AS word_after",
+        )
         .distinct()
     )
     return unread.groupBy("word_before", "word_after").agg(
@@ -196,16 +198,66 @@ def _with_script(notes: DataFrame) -> DataFrame:
     return with_text(notes).withColumn("script", script_of(F.col("text")))
 
 
-def _without_read_numbers(texts: DataFrame) -> DataFrame:
+def _unread_numbers(texts: DataFrame) -> DataFrame:
+    """One row per number that no built-in pattern reads, with the text from and to the numbers beside it.
+
+    That ``lead_in`` and ``follow_up`` tell whether a number is read, so a text is only cut at its numbers.
+    Where words overlap, as in ``5 minscreen``, it also depends on the match before, which takes a scan.
+    """
+    overlaps = sorted({words for pattern in BUILT_IN.patterns for words in _overlaps(pattern)})
+    flagged = texts.selectExpr("*", f"{matching.contains_any('text', overlaps)} AS needs_scan")
+    is_read = " OR ".join(_reads(pattern, "found") for pattern in BUILT_IN.patterns)
+    unread = f"filter(arrays_zip(lead_in, number, follow_up), found -> needs_scan OR NOT ({is_read}))"
+    return (
+        _without_read_numbers(flagged, only_if="needs_scan")
+        .selectExpr(
+            "*",
+            f"regexp_extract_all(text, {quote(DECIMAL)}, 0) AS number",
+            f"split(text, {quote(f'{DECIMAL} ?')}) AS pieces",
+        )
+        .selectExpr("*", "slice(pieces, 1, size(number)) AS lead_in", "slice(pieces, 2, size(number)) AS follow_up")
+        .selectExpr("note_id", "user_id", f"posexplode({unread}) AS (place, found)")
+        .selectExpr("note_id", "user_id", "place", "found.*")
+    )
+
+
+def _reads(pattern: Pattern, found: str) -> str:
+    """SQL that is true if the pattern fits a struct of ``lead_in``, ``number`` and ``follow_up``."""
+    has_unit = " OR ".join(f"startswith({found}.follow_up, {quote(unit)})" for unit in pattern.units) or "true"
+    if pattern.gap == ANY_GAP:
+        has_keyword = matching.contains_any(f"{found}.lead_in", pattern.keywords)
+    else:
+        endings = (word + gap for word in pattern.keywords for gap in (" ", ""))
+        has_keyword = " OR ".join(f"endswith({found}.lead_in, {quote(ending)})" for ending in endings)
+    # Without a unit to reach, a pattern may take just the first digits.
+    digits = f"^{pattern.number}$" if pattern.units else f"^{pattern.number}"
+    return f"({has_unit}) AND ({has_keyword}) AND {found}.number RLIKE {quote(digits)}"
+
+
+def _overlaps(pattern: Pattern) -> set[str]:
+    """The texts in which a keyword starts within a word that a scan for the pattern has just passed over."""
+    passed = [(unit, cut) for unit in pattern.units for cut in range(len(unit))]
+    if pattern.gap != ANY_GAP:
+        passed += [(word, cut) for word in pattern.keywords for cut in range(1, len(word))]
+    return {
+        word[:cut] + keyword
+        for word, cut in passed
+        for keyword in pattern.keywords
+        if keyword.startswith(word[cut:]) or word.startswith(keyword, cut)
+    }
+
+
+def _without_read_numbers(texts: DataFrame, only_if: str) -> DataFrame:
     """Replace each number of ``text`` that a built-in pattern reads by ``<``, which no normalised text holds.
 
     Each pattern in turn brackets what it reads after a keyword, and only the opening brackets
     of real matches are kept. An open gap passes over them, so patterns without one go first.
+    Rows in which the column ``only_if`` is false keep their text.
     """
     for pattern in sorted(BUILT_IN.patterns, key=lambda pattern: pattern.gap == ANY_GAP):
         unit = f" ?{matching.any_of(pattern.units)}" if pattern.units else ""
         match = f"({matching.any_of(pattern.keywords)}{pattern.gap})({pattern.number}{unit})?"
         marked = f"replace(replace(regexp_replace(text, {quote(match)}, '$1<$2>'), '<>'), '>')"
         named = matching.contains_any("text", pattern.keywords)
-        texts = texts.withColumn("text", F.expr(f"if({named}, {marked}, text)"))
-    return texts.withColumn("text", F.regexp_replace("text", f"<{DECIMAL}", "<"))
+        texts = texts.withColumn("text", F.expr(f"if({only_if} AND {named}, {marked}, text)"))
+    return texts.withColumn("text", F.expr(f"if({only_if}, regexp_replace(text, {quote(f'<{DECIMAL}')}, '<'), text)"))

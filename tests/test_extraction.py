@@ -1,6 +1,7 @@
 """Dates and metrics of single notes, which are made up for the tests."""
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -91,6 +92,31 @@ def test_a_huge_note_that_repeats_keywords_is_read_to_its_end(spark):
     assert audit.vocabulary_candidates(log).select("word_before", "word_after").collect() == [("น้ำ", "x")]
 
 
+def test_numbers_are_judged_by_the_words_around_them(spark):
+    # Made-up notes, some with deliberately run-together words.
+    cases = {
+        "sleep 7.5 h steps 1234.5 water 2 l น้ำ 300ml": [],
+        "sleep well 7 h, steps 12": [("well", "h"), ("steps", "")],
+        "workout 1.5 min": [("workout", "min")],
+        "coffee 1 then 2 cups": [("coffee", "then"), ("then", "cups")],
+        "1.2.3 4": [("", ""), ("", ""), ("", "")],
+        "อ่าน๒เล่ม": [("อ่าน", "เล่ม")],
+        "screen 5 minscreen 10 minscreen 15 m": [("minscreen", "minscreen")],
+        "workout 5 minscreen 10 m": [],
+        "no number": [],
+        "": [],
+        None: [],
+    }
+    for text, expected in cases.items():
+        found = audit.vocabulary_candidates(note_log(spark, note(1, 0, text), note(1, 0, text))).collect()
+        assert Counter({(row.word_before, row.word_after): row.n_numbers for row in found}) == Counter(expected), text
+
+
+def test_candidates_count_a_note_once_and_only_known_people(spark):
+    rows = [note(2, 0, "read 3 pages read 4 pages")] * 2 + [note(1, 0, "read 5 pages", user_id=None, note_date=None)]
+    assert audit.vocabulary_candidates(note_log(spark, *rows)).collect() == [("read", "pages", 3, 1, 1)]
+
+
 def test_mentions_are_numbered_per_pattern_and_unconverted(spark):
     mentions = notes.metric_mentions(diary(spark, "water 2 x water 1.5 l water 300 ml water 2 l", None))
     assert_same_rows(mentions.collect(), [(0, "water_l", 1, 1.5), (0, "water_l", 2, 2.0), (0, "water_ml", 1, 300.0)])

@@ -72,6 +72,13 @@ def test_text_is_normalised_once_even_under_filters(spark, small_data_dir, plan_
     assert plan_of(query(spark, small_data_dir)).count("translate(") == 1
 
 
+def test_only_notes_with_overlapping_words_are_rewritten_to_find_unread_numbers(spark, small_data_dir, plan_of):
+    plan = plan_of(notes.vocabulary_candidates(spark, small_data_dir))
+    rewrites = [line for line in plan.splitlines() if "regexp_replace(text#" in line]
+    assert rewrites and all(re.search(r"if \(+needs_scan#", line) for line in rewrites)
+    assert plan.count("regexp_extract_all(") == plan.count("split(") == 1
+
+
 def test_a_filter_on_the_person_reaches_the_scan(spark, small_data_dir, plan_of):
     reports = insights.weekly_reports(daily.daily_features(read_notes(spark, small_data_dir)))
     assert "EqualTo(user_id,7)" in plan_of(reports.where("user_id = 7"))
