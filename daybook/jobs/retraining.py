monthly_model_retraining: shuffle the days by person once

Symptom: Retraining shuffled 64 MB for 0.05 GB of notes, and the tasks that make the test days held 61 MB each.
Evidence: The same 0.6 million days were shuffled by person and rolled up twice, for the test days (20 MB) and for training (19 MB), each time in the tasks that also sort them for their features.
Fix: Days are shuffled and rolled up once, and kept on the executors' disks with that partitioning until the models are fitted. Test days and every training pass read them in place.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1416 -> 1088 s, shuffle 4.05 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.85 GB, longest task 46 -> 42 s, peak JVM execution memory of a task 638 -> 117 MB; at 6 GB of input CPU 6600 -> 4330 s, shuffle 24.22 -> 2.82 GB, spill 3.24 -> 0.00 GB, read 3.10 -> 5.12 GB, longest task 79 -> 78 s, peak JVM execution memory of a task 1443 -> 336 MB; with hot keys, at 1 GB of input CPU 1279 -> 1070 s, shuffle 3.56 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.81 GB, longest task 46 -> 46 s, peak JVM execution memory of a task 604 -> 104 MB.

@@ -5,6 +5,7 @@ import math
 from collections.abc import Iterator, Sequence
 from itertools import batched, pairwise
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,16 +48,27 @@ class MonthlyModels:
         version before it would have made there. A month with too few training days has no model and no errors.
         """
         arrivals = checkpoint(self._arrivals(notes))
-        days = daily.rollup_with_ratings(arrivals.repartition(*USER))
-        tests = checkpoint(_scored_days(days).withColumn("month_start", F.trunc("date", "month")))
-        months = sorted(row.month_start for row in tests.select("month_start").distinct().collect())
         stored = {row.month_start: row for row in self.versions.read().collect()}
-        if due := [month for month in months if month not in stored or not stored[month].is_final]:
-            fitted = small_table(self._spark, _fit(arrivals, due), _VERSION_DDL)
-            added = self.versions.write(fitted, self.versions.next_batch())
-            stored |= {row.month_start: row for row in added.collect()}
-
-        predicted = self._predictions(tests, [stored[month] for month in months])
+        final = {month for month, row in stored.items() if row.is_final}
+        scored_months = f"collect_set(trunc(date, 'month')) FILTER (WHERE {SCORE} IS NOT NULL)"
+        newest, n_arrivals, scored = arrivals.agg(*exprs("max(last_received)", "count(*)", scored_months)).first()
+        n_copies = n_arrivals * min(len(set(scored) - final), _MONTHS_IN_A_PASS)
+        n_tasks = max(task_count(self._spark), math.ceil(n_copies / _COPIES_IN_A_TASK))
+
+        # Unlike a checkpoint, a persisted table keeps its partitioning, so one shuffle serves tests and training.
+        states = _day_states(arrivals.repartition(n_tasks, *USER)).persist(StorageLevel.DISK_ONLY)
+        try:
+            days = _scored_days(states.where("until IS NULL"))
+            tests = checkpoint(days.withColumn("month_start", F.trunc("date", "month")))
+            months = sorted(row.month_start for row in tests.select("month_start").distinct().collect())
+            if due := [month for month in months if month not in final]:
+                fitted = small_table(self._spark, _fit(states, due, newest), _VERSION_DDL)
+                added = self.versions.write(fitted, self.versions.next_batch())
+                stored |= {row.month_start: row for row in added.collect()}
+        finally:
+            states.unpersist()
+
+        predicted = self._predictions(tests.coalesce(task_count(self._spark)), [stored[month] for month in months])
         predictions = write_table(predicted, self._folder, "predictions")
         scores = predictions.groupBy("month_start", "n_train").agg(
             *exprs(
@@ -107,31 +119,29 @@ def _scored_days(rated: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
     return days.where(f"{SCORE} IS NOT NULL AND {dataset.non_finite()} IS NULL").select(*keys, "date", *FEATURES, SCORE)
 
 
-def _days_known_before(arrivals: DataFrame, starts: Sequence[int], n_tasks: int) -> DataFrame:
-    """The logged days as they were known before each of the ``starts``, its ``month_no``, in one shuffle by person.
-
-    A day is rolled up once for each month that added to it, and only then copied to the months that saw it so.
-    """
+def _day_states(arrivals: DataFrame) -> DataFrame:
+    """Each logged day as it stood ``since`` a month that added to it, ``until`` the next such month if there is one."""
     from_here = over(USER_DAY, "ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING", order="became_known")
-    states = (
-        arrivals.where(f"became_known < {max(starts)}")
-        .repartition(n_tasks, *USER)
-        .selectExpr("*", f"collect_list(became_known) {from_here} AS additions")
+    parts = (
+        arrivals.selectExpr("*", f"collect_list(became_known) {from_here} AS additions")
         .selectExpr("*", "posexplode(additions) AS (place, since)")
-        .selectExpr("*", f"coalesce(get(additions, place + 1), {max(starts)}) AS until")
+        .selectExpr("*", "get(additions, place + 1) AS until")
     )
-    seen_by = f"filter(array({', '.join(map(str, starts))}), start -> start > since AND start <= until)"
-    days = daily.rollup_with_ratings(states, (*USER, "since", "until"))
-    return days.selectExpr("*", f"explode({seen_by}) AS month_no")
+    return daily.rollup_with_ratings(parts, (*USER, "since", "until"))
+
+
+def _days_known_before(states: DataFrame, starts: Sequence[int]) -> DataFrame:
+    """The logged days as they were known before each of the ``starts``, its ``month_no``."""
+    saw_it = "start > since AND (until IS NULL OR start <= until)"
+    seen_by = f"filter(array({', '.join(map(str, starts))}), start -> {saw_it})"
+    return states.selectExpr("*", f"explode({seen_by}) AS month_no")
 
 
-def _fit(arrivals: DataFrame, months: Sequence[dt.date]) -> Iterator[tuple]:
-    """The rows of ``_VERSION_DDL`` for some months."""
-    newest, n_arrivals = arrivals.agg(F.max("last_received"), F.count("*")).first()
+def _fit(states: DataFrame, months: Sequence[dt.date], newest: dt.date) -> Iterator[tuple]:
+    """The rows of ``_VERSION_DDL`` for some months, given the day on which the ``newest`` note arrived."""
     for some in batched(months, _MONTHS_IN_A_PASS):
         starts = [(month - _EPOCH).days for month in some]
-        n_tasks = max(task_count(arrivals.sparkSession), math.ceil(n_arrivals * len(starts) / _COPIES_IN_A_TASK))
-        training = _scored_days(_days_known_before(arrivals, starts, n_tasks), (*USER, "month_no"))
+        training = _scored_days(_days_known_before(states, starts), (*USER, "month_no"))
         summaries = linear.summarize(training, FEATURES, SCORE, part="month_no")
         for month, start in zip(some, starts, strict=True):
             n_train = summaries[start].n_rows if start in summaries else 0

@@ -132,6 +132,32 @@ def test_days_are_not_shuffled_once_per_later_month(spark, folder):
     assert n_shuffled < 4 * len(rows)
 
 
+def test_one_shuffle_by_person_serves_the_test_days_and_every_pass(spark, folder, monkeypatch):
+    monkeypatch.setattr(retraining, "_MONTHS_IN_A_PASS", 2)
+    rows = [note(400 * user + n, n, "sleep 7 h", user, wellbeing=float(n % 9)) for user in range(9) for n in range(120)]
+    job, scores = MonthlyModels(spark, folder), []
+    n_kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    n_shuffled = shuffled_rows(spark, lambda: scores.extend(job.retrain(note_log(spark, *rows)).collect()))
+    assert sorted(row.n_train for row in scores) == [0, 9 * 31, 9 * 60, 9 * 91]
+    assert n_shuffled < 2.5 * len(rows)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= n_kept
+
+
+def test_a_day_is_tested_once_with_all_its_notes(spark, folder):
+    rows = [note(1, 0, "sleep 7 h", wellbeing=10.0)] * 2 + [
+        note(2, 0, None, wellbeing=20.0, received_at=moment(40)),
+        note(3, 0, "", received_at=moment(900)),
+        note(4, 1, "steps 4000", user_id=None, wellbeing=30.0),
+        note(5, 35, "steps 5000", wellbeing=40.0, received_at=None),
+        note(6, 36, "steps 6000", wellbeing=50.0, note_date=None),
+    ]
+    job = MonthlyModels(spark, folder)
+    assert job.retrain(note_log(spark)).collect() == []
+    job.retrain(note_log(spark, *rows))
+    tested = spark.read.parquet(f"{folder}/predictions").select(*USER_DAY, "wellbeing")
+    assert_same_rows(tested.collect(), [(1, day(0), 20.0), (None, day(1), 30.0), (1, day(35), 40.0)])
+
+
 def test_late_repeated_and_incomplete_notes_train_as_in_a_rebuild(spark, folder, monkeypatch):
     rows = [note(n, 9 * n, f"workout 15 min sleep {n % 9} h", wellbeing=float(n)) for n in range(20)]
     rows += [
