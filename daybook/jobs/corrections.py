stream_weekly_insights: shuffle a batch by note id only once

Symptom: Keeping the weekly reports current shuffled 204 MB for 0.05 GB of notes and edits.
Evidence: A batch was shuffled by note id to be stored, then read back and shuffled by id twice more: to find the earlier versions of its notes (3 MB) and to rank 618,000 notes against the 9,000 found (20 MB).
Fix: Every batch after the first stays on the executors' disks, partitioned by id, until its days are written. Only the earlier versions move to meet it, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1403 -> 1197 s, shuffle 3.63 -> 2.20 GB, spill 0.00 -> 0.00 GB, read 1.07 -> 1.65 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 487 -> 369 MB; at 6 GB of input CPU 5192 -> 4910 s, shuffle 21.43 -> 12.85 GB, spill 0.01 -> 0.00 GB, read 6.14 -> 9.97 GB, longest task 73 -> 80 s, peak JVM execution memory of a task 906 -> 772 MB; with hot keys, at 1 GB of input CPU 1461 -> 1267 s, shuffle 3.30 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 1.58 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 520 -> 369 MB.

@@ -1,5 +1,7 @@
 """Stored tables that follow people's corrections, additions and deletions of notes."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import FEATURES, FEATURES_DDL, METRICS, METRICS_DDL, USER, USER_DAY
@@ -49,21 +51,25 @@ class ParsedNotes:
         self.by_day = UpsertTable(spark, f"{path}/by_day", ddl, [*USER_DAY, "note_id"], found_by=USER_DAY, time="date")
         self._extractor = extractor
 
-    def merge(self, versions: DataFrame, batch: int) -> None:
-        """Parse and store one batch of note versions."""
-        self.table.merge(self._extractor.parse(versions), batch)
+    def merge(self, versions: DataFrame, batch: int, scope: ExitStack | None = None) -> DataFrame:
+        """Parse and store one batch of note versions. A ``scope`` keeps any batch but the first at hand."""
+        return self.table.merge(self._extractor.parse(versions), batch, scope if self.table.batches() else None)
 
-    def changed_days(self, batch: int) -> DataFrame:
+    def changed_days(self, batch: int, merged: DataFrame | None = None) -> DataFrame:
         """The rollup, as of a batch, of each day that its notes entered or left; ``removed`` if now empty.
 
-        This files the batch's notes under their days, so call it for every batch in turn.
+        This files the batch's notes under their days, so call it for every batch in turn. Passing
+        the notes as they were ``merged`` in an open scope spares shuffling them by id again.
         """
-        arrived = self.table.read_batch(batch)
+        arrived = self.table.read_batch(batch) if merged is None else merged
         if batch == self.table.batches()[0]:
             filed = self.by_day.write(arrived.where("date IS NOT NULL AND NOT removed"), batch)
             return daily.rollup(filed).selectExpr("*", "false AS removed")
         earlier = checkpoint(self.table.newest_versions(arrived, before=batch))
-        moved = self.by_day.write(self._moves(arrived, earlier, batch), batch)
+        # A union keeps a partitioning that both sides have, so only the earlier versions need to move.
+        n_partitions = int(arrived.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rivals = earlier if merged is None else earlier.repartition(n_partitions, "note_id")
+        moved = self.by_day.write(self._moves(arrived, rivals, batch), batch)
         # The batch's own notes are at hand, so only the other notes of its days are looked up.
         others = self.by_day.lookup(moved, before=batch).join(earlier, self.by_day.keys, "left_anti")
         days = daily.rollup(others.unionByName(moved.where("NOT removed").select(others.columns)))
@@ -80,8 +86,8 @@ class ParsedNotes:
         """Each note in its winning version, and its ``earlier`` one as ``removed`` if the note has left that day."""
         newest_first = over(["note_id"], SO_FAR, ", ".join(f"{name} DESC" for name in (*PRECEDENCE, "batch_no")))
         same_day = " AND ".join(f"first({name}) {newest_first} <=> {name}" for name in (*USER_DAY, "removed"))
-        versions = arrived.where("note_id IS NOT NULL").unionByName(earlier)
-        ranked = versions.selectExpr("*", f"row_number() {newest_first} = 1 AS wins", f"{same_day} AS stays")
+        wins = f"note_id IS NOT NULL AND row_number() {newest_first} = 1"
+        ranked = arrived.unionByName(earlier).selectExpr("*", f"{wins} AS wins", f"{same_day} AS stays")
         moves = ranked.where(f"date IS NOT NULL AND NOT removed AND (wins OR batch_no < {batch:d} AND NOT stays)")
         return moves.withColumn("removed", ~moves.wins)
 

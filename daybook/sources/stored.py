@@ -8,8 +8,10 @@ A table has one writer at a time.
 
 from collections import defaultdict
 from collections.abc import Collection, Container, Sequence
+from contextlib import ExitStack
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -185,14 +187,23 @@ class UpsertTable(AppendTable):
     def write(self, rows: DataFrame, batch: int) -> DataFrame:
         return super().write(self._stamped(rows, batch), batch)
 
-    def merge(self, versions: DataFrame, batch: int) -> DataFrame:
-        """Write a batch that may repeat keys, keeping each key's version of highest precedence."""
+    def merge(self, versions: DataFrame, batch: int, scope: ExitStack | None = None) -> DataFrame:
+        """Write a batch that may repeat keys, keeping each key's version of highest precedence.
+
+        With a ``scope``, newly written rows stay on the executors' disks until it closes. They are still
+        partitioned by key there, so joining or ranking them by key takes no further shuffle.
+        """
         # Buckets use the hash of Spark's shuffles, so the one that finds those versions can serve the write too.
         n_partitions = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         is_dealt = self._found_by == self.keys and not self.time and n_partitions % self.n_buckets == 0
-        if batch not in self.batches():
-            self._store(self._newest(self._stamped(versions, batch)), f"batch-{batch}", is_dealt)
-        return self.read_batch(batch)
+        if batch in self.batches():
+            return self.read_batch(batch)
+        rows = self._newest(self._stamped(versions, batch))
+        if scope:
+            rows = rows.select(*self.schema.names).to(self.schema).persist(StorageLevel.DISK_ONLY)
+            scope.callback(rows.unpersist)
+        self._store(rows, f"batch-{batch}", is_dealt)
+        return rows if scope else self.read_batch(batch)
 
     def replace(self, affected: DataFrame, rows: DataFrame, batch: int) -> DataFrame:
         """Give the distinct ``affected`` keys their new ``rows``, removing those that have none."""

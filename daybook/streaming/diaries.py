@@ -1,5 +1,7 @@
 """Streams that keep each person's days, features and report current."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from daybook.columns import DAYS_DDL, METRICS, ROLLING_METRICS, USER, USER_DAY
@@ -74,8 +76,9 @@ class WeeklyReportStream(StreamJob):
         return first_versions(notes).unionByName(edited_versions(edits))
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        self.notes.merge(rows, batch)
-        self.days.write(self.notes.changed_days(batch), batch)
+        with ExitStack() as scope:
+            merged = self.notes.merge(rows, batch, scope)
+            self.days.write(self.notes.changed_days(batch, merged), batch)
         touched = self.outlines.update(batch)
         reports = insights.weekly_reports(self.outlines.newest_features(touched), limits=self.limits)
         self.reports.replace(touched.select("user_id"), reports, batch)

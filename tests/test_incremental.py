@@ -3,6 +3,7 @@
 import random
 import re
 from collections import Counter
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from daybook.operators import daily, insights
 from daybook.operators.edits import edited_versions, first_versions
 from daybook.sources import stored
 from daybook.sources.stored import UpsertTable
+from daybook.sources.tables import write_table
 from daybook.streaming.diaries import DailyRollupStream, LatestFeatureStream, WeeklyReportStream
 from daybook.streaming.notifications import CoffeeAlerts
 from tests.support import assert_same_rows, day, edit, note, note_log, setting, shuffled_rows, table
@@ -133,6 +135,22 @@ def test_a_large_batch_is_shuffled_only_a_few_times(spark, folder, monkeypatch):
     assert n_shuffled < 8 * N_PEOPLE * n_days
 
 
+def test_a_kept_batch_is_not_shuffled_by_id_again(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored, "_MOST_BROADCAST_KEYS", 100)
+    parsed, n_days, days = ParsedNotes(spark, folder), 50, []
+    parsed.merge(first_versions(daily_notes(spark, 0, 1)), 0)
+    parsed.changed_days(0)
+    arrived = write_table(daily_notes(spark, 0, n_days), folder, "inbox")
+    with ExitStack() as scope:
+        merged = parsed.merge(first_versions(arrived), 1, scope)
+        n_shuffled = shuffled_rows(spark, lambda: days.append(parsed.changed_days(1, merged)))
+        assert merged.storageLevel.useDisk and not merged.storageLevel.useMemory
+    assert not merged.storageLevel.useDisk
+    assert Counter(row.coffee_cups for row in days[0].collect()) == {1: N_PEOPLE * n_days}
+    # Filing the notes under their days takes one shuffle.
+    assert n_shuffled < 1.5 * N_PEOPLE * n_days
+
+
 def test_a_crowded_day_is_still_split_in_a_large_lookup(spark, folder, monkeypatch):
     monkeypatch.setattr(stored, "_MOST_BROADCAST_KEYS", 100)
     notes = UpsertTable(spark, folder, "day bigint, id bigint", ["day", "id"], found_by=["day"])
@@ -142,13 +160,16 @@ def test_a_crowded_day_is_still_split_in_a_large_lookup(spark, folder, monkeypat
     assert re.search(r"SortMergeJoin \[day#\d+L, salt#", found._jdf.queryExecution().executedPlan().toString())
 
 
-def test_stale_repeated_and_incomplete_versions_change_only_their_days(spark, folder):
+@pytest.mark.parametrize("is_kept", [False, True])
+def test_stale_repeated_and_incomplete_versions_change_only_their_days(spark, folder, is_kept):
     parsed = ParsedNotes(spark, folder)
 
     def changed(batch, notes, edits):
         versions = first_versions(note_log(spark, *notes)).union(edited_versions(table(spark, "note_edits", edits)))
-        parsed.merge(versions, batch)
-        return Counter(map(tuple, parsed.changed_days(batch).select(*USER_DAY, "coffee_cups", "removed").collect()))
+        with ExitStack() as scope:
+            merged = parsed.merge(versions, batch, scope if is_kept else None)
+            days = parsed.changed_days(batch, merged if is_kept else None)
+            return Counter(map(tuple, days.select(*USER_DAY, "coffee_cups", "removed").collect()))
 
     first = [note(number, number, "coffee 1 cup") for number in range(6)] + [note(6, 0, "coffee 2 cups")]
     changed(0, first, [edit(1, 7, 9, 7, "coffee 4 cups"), edit(2, 8, 9)])
